@@ -1,0 +1,132 @@
+"""Partitioned Parquet tables that jobs update in place and that survive a stop at any moment.
+
+Overwriting a Parquet partition first deletes it, and a stop at that point loses rows. Here new data goes
+to a new folder, and a small journal note then says which folders make up each partition. Readers see the
+table before or after a write, never in between. A table has one writer at a time.
+"""
+
+import uuid
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from stockwright.sources.folders import Folder, Journal
+from stockwright.sources.schemas import conform
+from stockwright.sources.workspace import materialize, small_frame
+
+
+def by_week(column: str = "date") -> str:
+    """A partition per planning week."""
+    return f"date_sub(next_day({column}, 'TUE'), 7)"
+
+
+def by_month(column: str = "date") -> str:
+    """A partition per calendar month."""
+    return f"trunc({column}, 'month')"
+
+
+def by_hash(column: str, buckets: int = 16) -> str:
+    """Partitions for a table without dates. A large bucket is still written and read by many tasks."""
+    return f"pmod(xxhash64({column}), {buckets})"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A table's columns, a SQL expression that names a row's partition, and its unique key if it has one."""
+
+    schema: StructType
+    partition: str
+    key: Sequence[str] = ()
+
+
+class StoredTable:
+    """A table at ``path``. Writes touch only the partitions that they change.
+
+    Streaming jobs pass their micro-batch number as ``batch``. A batch that the table has already taken is
+    ignored, which makes a replay after a restart harmless.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+        self.spark, self.path, self.layout = spark, path, layout
+        self._journal = Journal(spark, f"{path}/journal")
+
+    def exists(self) -> bool:
+        return self._journal.latest()[0] > 0
+
+    def partitions(self) -> list[str]:
+        """Every partition written so far, also those written without rows."""
+        return sorted(self._folders())
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that some rows belong to: at most one per date or bucket."""
+        partitions = rows.selectExpr(f"{self.layout.partition} AS part").distinct()
+        return [str(row.part) for row in partitions.collect()]
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The table, or some partitions, as of now. Later writes do not change the returned frame."""
+        folders = self._folders()
+        wanted = folders if partitions is None else partitions
+        paths = [f"{self.path}/data/{write}/part={part}" for part in wanted for write in folders.get(part, [])]
+        if not paths:
+            return small_frame(self.spark, [], self.layout.schema)
+        return self.spark.read.schema(self.layout.schema).option("recursiveFileLookup", True).parquet(*paths)
+
+    def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
+        """Make ``rows`` the content of the given partitions, or of the whole table."""
+        self._write(rows, self.partitions() if partitions is None else partitions)
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add rows, leaving all stored files as they are."""
+        if not self._has_taken(batch):
+            self._write(rows, [], batch)
+
+    def upsert(self, rows: DataFrame, scope: DataFrame | None = None, batch: int | None = None) -> None:
+        """Replace or add ``rows`` by key. Keys in ``scope`` that ``rows`` lacks are removed.
+
+        ``scope`` must include the keys of ``rows``, and is read twice.
+        """
+        if self._has_taken(batch):
+            return
+        if scope is None:
+            scope = rows = materialize(rows)
+        if touched := self.partitions_of(scope):
+            kept = self.read(touched).join(scope, list(self.layout.key), "left_anti")
+            self._write(kept.unionByName(conform(rows, self.layout.schema)), touched, batch)
+
+    def accumulate(self, rows: DataFrame, combine: Sequence[Column], batch: int | None = None) -> None:
+        """Fold ``rows`` into the stored rows of the same key.
+
+        ``combine`` has an aggregate for each other column, such as a sum, that also merges its own results.
+        """
+        if self._has_taken(batch):
+            return
+        rows = materialize(rows.groupBy(*self.layout.key).agg(*combine))
+        if touched := self.partitions_of(rows):
+            self._write(self.read(touched).unionByName(rows).groupBy(*self.layout.key).agg(*combine), touched, batch)
+
+    def unused_folders(self) -> list[str]:
+        """Data folders that the table no longer refers to, for a retention policy to remove."""
+        used = {write for writes in self._folders().values() for write in writes}
+        data = Folder(self.spark, f"{self.path}/data")
+        return [f"{data.path}/{write}" for write in data.names() if write not in used]
+
+    def _folders(self) -> dict[str, list[str]]:
+        return self._journal.latest()[1].get("partitions", {})
+
+    def _has_taken(self, batch: int | None) -> bool:
+        return batch is not None and batch <= self._journal.latest()[1].get("batch", -1)
+
+    def _write(self, rows: DataFrame, replaced: Iterable[str], batch: int | None = None) -> None:
+        version, note = self._journal.latest()
+        write = f"{version + 1:010d}-{uuid.uuid4().hex[:8]}"
+        target = f"{self.path}/data/{write}"
+        placed = conform(rows, self.layout.schema).withColumn("part", F.expr(self.layout.partition))
+        placed.hint("rebalance", "part").write.partitionBy("part").parquet(target)
+
+        folders = note.get("partitions", {}) | {part: [] for part in replaced}
+        for name in Folder(self.spark, target).names():
+            folders.setdefault(name.removeprefix("part="), []).append(write)
+        self._journal.write(version + 1, note | {"partitions": folders} | ({} if batch is None else {"batch": batch}))
