@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.operators.csv_lines import sort_out_lines
@@ -54,15 +54,15 @@ def publish_book_stock(inputs: Inputs, folder: str) -> DataFrame:
     return published.snapshot
 
 
-def _digest(df: DataFrame) -> list[Column]:
-    """Aggregates for the row count and a checksum that ignores row order and takes empty text for null."""
+def _digest(df: DataFrame) -> Row:
+    """The row count, and a checksum of all values that ignores row order and takes empty text for null."""
     values = [F.nullif(field.name, F.lit("")) if field.dataType == TEXT else F.col(field.name) for field in df.schema]
-    return [F.count("*").alias("rows"), F.sum(F.hash(*values)).alias("checksum")]
+    return df.agg(F.count("*").alias("rows"), F.sum(F.hash(*values) % 2**16).alias("checksum")).first()
 
 
 def _export_checked(df: DataFrame, copies: Inputs, table: str) -> None:
-    df, written = conform(df, INPUTS[table]), Observation()
-    write_csv(df.observe(written, *_digest(df)), copies.path(table))
-    found = copies.read(table).agg(*_digest(df)).first().asDict()
-    if found != written.get:
-        raise ValueError(f"{copies.path(table)} does not read back as written: {found} instead of {written.get}")
+    df = conform(df, INPUTS[table])
+    write_csv(df, copies.path(table))
+    written, found = _digest(df), _digest(copies.read(table))
+    if found != written:
+        raise ValueError(f"{copies.path(table)} does not read back as written: {found} instead of {written}")

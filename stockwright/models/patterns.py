@@ -53,10 +53,12 @@ def demand_pattern_clusters(shapes: DataFrame, clusters: int = 6, restarts: int
 
 def _assign_clusters(shapes: DataFrame, clusters: int, seeds: range) -> DataFrame:
     """Add ``cluster_id`` from the best of several starts, since k-means only finds a local optimum."""
-    training = training_set(shapes, SHAPE, None, ["sku_id"])
-    if not training.row_count:
+    # MLlib fails unless its seeding finds k different centers, so it gets enough shapes and a step for each.
+    k = shapes.select(SHAPE).distinct().limit(clusters).count()
+    if k < 2:
         return shapes.withColumn("cluster_id", F.lit(0))
-    starts = [KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_id") for seed in seeds]
+    training = training_set(shapes, SHAPE, None, ["sku_id"])
+    starts = [KMeans(k=k, initSteps=k - 1, seed=seed, maxIter=50, predictionCol="cluster_id") for seed in seeds]
     models = side_by_side(shapes.sparkSession, [partial(start.fit, training.rows) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(shapes.select("*", as_vector(SHAPE)))

@@ -2,8 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,7 +93,9 @@ def stockout_risk_model(
 ) -> DataFrame:
     """Score the last Monday and the ``holdout_weeks`` before it with a forest trained on all earlier ones.
 
-    With nothing to train on, the risk is the share of the pair's recent weeks that had a stockout.
+    The classifier is a probability forest: regression trees on the 0/1 outcome, which split like Gini trees
+    and also cope with a history that has only one outcome. With nothing to train on, the risk is the share
+    of the pair's recent weeks that had a stockout.
     """
     as_of = latest_date(sales)
     cases = materialize(weekly_cases(sales, catalog, as_of))
@@ -105,8 +106,6 @@ def stockout_risk_model(
     if not training.row_count:
         return scored.select(*reported, F.col("stockout_week_share").alias("risk"))
 
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=10, seed=seed)
-    # A forest that has never seen a stockout has no probability for one.
-    risk = F.zeroifnull(F.get(vector_to_array(F.col("probability")), 1))
+    forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, minInstancesPerNode=10, seed=seed)
     predicted = forest.fit(training.rows).transform(scored.select("*", as_vector(RISK_INPUTS)))
-    return predicted.select(*reported, risk.alias("risk"))
+    return predicted.select(*reported, F.col("prediction").alias("risk"))

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from stockwright.plans.directory import named_queries, sql_of
 from stockwright.sources.schemas import INPUTS
 
 
@@ -20,6 +21,11 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def expected_result(folder: str, query: str) -> pa.Table:
+    """What the SQL of a ready-made query gives over the tables in a folder."""
+    return run_sql(folder, sql_of(named_queries()[query]))
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     exact_columns_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_columns_first])

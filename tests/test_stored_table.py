@@ -1,0 +1,55 @@
+"""Stored tables change all at once, only where needed, and once per batch."""
+
+import pytest
+
+from stockwright.functions.measures import totals
+from stockwright.sources.schemas import LONG, schema
+from stockwright.sources.stored_table import Layout, StoredTable
+from tests.stops import stopped_before_commit
+from tests.tables import frame, values
+
+
+@pytest.fixture
+def rows(spark):
+    return lambda units: frame(spark, "id long, units long", units.items())
+
+
+@pytest.fixture
+def stored(spark, tmp_path, rows):
+    table = StoredTable(spark, str(tmp_path), Layout(schema(id=LONG, units=LONG), "id div 10", ["id"]))
+    table.replace(rows({1: 1, 2: 2, 11: 3}))
+    return table
+
+
+def content(df):
+    return values(df, "id", "units", by="id")
+
+
+def test_upsert_rewrites_only_touched_partitions_and_spares_earlier_readers(stored, rows):
+    before, untouched = stored.read(), stored.read(["1"]).inputFiles()
+    stored.upsert(rows({2: 20, 21: 4}))
+    assert content(stored.read()) == [(1, 1), (2, 20), (11, 3), (21, 4)]
+    assert content(before) == [(1, 1), (2, 2), (11, 3)]
+    assert stored.read(["1"]).inputFiles() == untouched
+
+
+def test_keys_in_scope_without_a_new_row_are_removed(stored, rows):
+    stored.upsert(rows({1: 10}), scope=rows({1: None, 11: None}))
+    assert content(stored.read()) == [(1, 10), (2, 2)]
+
+
+def test_a_replayed_batch_is_ignored(stored, rows):
+    for _ in range(2):
+        stored.accumulate(rows({1: 100, 3: 5}), totals("units"), batch=0)
+    for _ in range(2):
+        stored.append(rows({4: 6}), batch=1)
+    assert content(stored.read()) == [(1, 101), (2, 2), (3, 5), (4, 6), (11, 3)]
+
+
+def test_a_stop_before_the_commit_changes_nothing(stored, rows):
+    with stopped_before_commit("journal"):
+        stored.upsert(rows({1: 10, 11: 30}))
+    assert content(stored.read()) == [(1, 1), (2, 2), (11, 3)]
+    assert len(stored.unused_folders()) == 1
+    stored.upsert(rows({1: 10, 11: 30}))
+    assert content(stored.read()) == [(1, 10), (2, 2), (11, 30)]
