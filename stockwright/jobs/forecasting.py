@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from stockwright.models.selection import CANDIDATES, select_model
-from stockwright.models.trees import Learner
+from stockwright.models.trees import TreeLearner
 from stockwright.operators.baselines import baseline_accuracy, baseline_next_week_forecast
 from stockwright.operators.demand import weekly_demand
 from stockwright.operators.features import forecast_features, history_features
@@ -12,7 +12,7 @@ from stockwright.sources.results import Results
 from stockwright.sources.workspace import materialize
 
 
-def run_forecasting(inputs: Inputs, results: Results, candidates: Sequence[Learner] = CANDIDATES) -> None:
+def run_forecasting(inputs: Inputs, results: Results, candidates: Sequence[TreeLearner] = CANDIDATES) -> None:
     """Train and compare the models, and publish the forecast of the best one with the evidence for it."""
     selection = select_model(forecast_features(weekly_demand(inputs.sales), inputs.catalog), candidates)
     results.publish(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import week_start
-from stockwright.operators.changes import CATALOG_UPDATES, SALES_CORRECTIONS, apply_corrections, distinct_sales
+from stockwright.operators.changes import CATALOG_UPDATES, SALES_CORRECTIONS, apply_corrections
 from stockwright.operators.demand import weekly_demand
 from stockwright.operators.joins import lookup
 from stockwright.operators.periods import date_span
@@ -28,7 +28,7 @@ class CorrectedSales:
     def start_from(self, sales: DataFrame) -> None:
         """Store the reported rows, once each, unless the table already exists."""
         if not self.table.exists():
-            reported = distinct_sales(sales).withColumn("was_reported", F.lit(True))
+            reported = sales.select(SALES.names).distinct().withColumn("was_reported", F.lit(True))
             self.table.replace(SALES_CORRECTIONS.unchanged(reported))
 
     def merge(self, corrections: DataFrame) -> None:
@@ -78,7 +78,7 @@ class WeeklyDemandTable:
     def start_from(self, sales: DataFrame) -> None:
         """Build the table from the sales unless it already exists."""
         if not self.table.exists():
-            self.table.replace(weekly_demand(distinct_sales(sales)))
+            self.table.replace(weekly_demand(sales, count_copies=False))
 
     def refresh(self, sales: DataFrame, corrections: DataFrame) -> DataFrame:
         """Redo the SKU-weeks that ``corrections`` touch, and drop those left without rows.
@@ -91,7 +91,7 @@ class WeeklyDemandTable:
         first_week, last_week = date_span(touched, "week_start")
         in_reach = sales.where(F.col("date").between(first_week, F.date_add(F.lit(last_week), 6)))
         affected = lookup(in_reach.withColumn("week_start", week_start()), touched, SKU_WEEK, "left_semi")
-        self.table.upsert(weekly_demand(apply_corrections(affected, corrections)), scope=touched)
+        self.table.upsert(weekly_demand(apply_corrections(affected, corrections), count_copies=False), scope=touched)
         return (
             self.table.read()
             .join(before, SKU_WEEK, "left")

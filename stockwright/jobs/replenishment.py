@@ -8,7 +8,7 @@ from stockwright.jobs.automation import run_automation
 from stockwright.jobs.forecasting import run_baseline_forecasting, run_forecasting
 from stockwright.jobs.report import Report, report_datasets
 from stockwright.models.selection import CANDIDATES
-from stockwright.models.trees import Learner
+from stockwright.models.trees import TreeLearner
 from stockwright.sources.folders import Folder, Journal
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.results import Results
@@ -26,7 +26,11 @@ class ReplenishmentRun:
     """
 
     def __init__(
-        self, inputs: Inputs, output: str, candidates: Sequence[Learner] = CANDIDATES, report_format: str = "parquet"
+        self,
+        inputs: Inputs,
+        output: str,
+        candidates: Sequence[TreeLearner] = CANDIDATES,
+        report_format: str = "parquet",
     ):
         self.inputs, self.candidates, self.report_format = inputs, tuple(candidates), report_format
         self.results = Results(inputs.spark, f"{output}/results")

@@ -1,7 +1,6 @@
 """Weeks in which a SKU's demand was unusual against its own history."""
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +11,6 @@ from stockwright.operators.ranking import top_rows
 from stockwright.operators.trend import DROP, SPIKE, trend_ratio
 from stockwright.sources.schemas import RESULTS, SKU_WEEK
 
-# The scorer travels with its tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(isolation)
-
 MOST_ABNORMAL_FIRST = ["anomaly_score", *SKU_WEEK]
 
 

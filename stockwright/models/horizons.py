@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.dates import WEEK
 from stockwright.functions.measures import wmape
-from stockwright.models.trees import LIGHT_FOREST, Learner, demand_training_set
+from stockwright.models.linear import LinearDemand
+from stockwright.models.training import Learner
+from stockwright.models.trees import RandomForest
 from stockwright.operators.features import HOLDOUT_WEEKS, LABEL, advance_week, holdout_split
 from stockwright.operators.joins import stack
 from stockwright.operators.periods import latest_date
@@ -17,6 +19,8 @@ from stockwright.session import side_by_side
 from stockwright.sources.schemas import DATE, DOUBLE, INT, LONG, TEXT, conform, schema
 from stockwright.sources.workspace import materialize, small_frame
 
+LIGHT_FOREST = RandomForest(trees=8, depth=8, min_leaf=5)
+
 HORIZON = schema(
     sku_id=TEXT, horizon=INT, forecast_week=DATE, is_promo_week=INT, lag_1=DOUBLE, forecast_demand_units=DOUBLE
 )
@@ -32,16 +36,15 @@ FOLD = schema(
 
 
 def multi_week_forecast(
-    features: DataFrame, promotions: DataFrame, weeks: int = 4, learner: Learner = LIGHT_FOREST
+    features: DataFrame, promotions: DataFrame, weeks: int = 4, learner: Learner = LinearDemand()
 ) -> DataFrame:
     """Forecast ``weeks`` ahead for the SKUs active in the latest week.
 
     Each week's forecast becomes history for the next, and promotion weeks come from the calendar.
     """
-    training = demand_training_set(features)
-    if not training.row_count:
+    if features.isEmpty():
         return small_frame(features.sparkSession, [], HORIZON)
-    model = learner.fit(training)
+    model = learner.fit(features)
 
     known = features.where(F.col("week_start") == latest_date(features, "week_start"))
     horizons = []
@@ -71,14 +74,14 @@ def rolling_origin_evaluation(
 
 def _evaluate_fold(features: DataFrame, fold: int, cutoff: date, weeks: int, learner: Learner) -> dict | None:
     train, test = holdout_split(features.where(F.col("week_start") <= cutoff + weeks * WEEK), cutoff)
-    training = demand_training_set(train)
-    if not training.row_count or test.isEmpty():
+    train_rows = train.count()
+    if not train_rows or test.isEmpty():
         return None
-    scored = learner.fit(training).predict(test)
+    scored = learner.fit(train).predict(test)
     errors = scored.agg(
         F.count("*").alias("test_rows"),
         wmape(LABEL, "lag_1").alias("naive_wmape_pct"),
         wmape(LABEL, "roll_mean_4").alias("moving_average_wmape_pct"),
         wmape(LABEL, "forecast_units").alias("model_wmape_pct"),
     )
-    return {"fold": fold, "cutoff_week": cutoff, "train_rows": training.row_count, **errors.first().asDict()}
+    return {"fold": fold, "cutoff_week": cutoff, "train_rows": train_rows, **errors.first().asDict()}

@@ -4,8 +4,13 @@ MLlib has no isolation forest. This runs inside Spark tasks, once per SKU.
 """
 
 import math
+import sys
 
 import numpy as np
+from pyspark import cloudpickle
+
+# This code travels with its tasks, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_SAMPLE = 256
 

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.measures import wmape
-from stockwright.models.training import TrainingSet
-from stockwright.models.trees import Forecaster, GradientBoosting, Learner, RandomForest, demand_training_set
+from stockwright.models.trees import GradientBoosting, RandomForest, TreeForecaster, TreeLearner
 from stockwright.operators.baselines import (
     MOVING_AVERAGE,
     NAIVE,
@@ -31,18 +30,15 @@ def _nothing_scored(test: DataFrame) -> DataFrame:
     return test.withColumn("forecast_units", F.lit(0.0)).select(SCORED).where(F.lit(False))
 
 
-def _fit_and_score(learner: Learner, training: TrainingSet, test: DataFrame) -> tuple[Forecaster, DataFrame]:
-    model = learner.fit(training)
+def _fit_and_score(learner: TreeLearner, train: DataFrame, test: DataFrame) -> tuple[TreeForecaster, DataFrame]:
+    model = learner.fit(train)
     return model, materialize(model.predict(test).select(SCORED))
 
 
-def forecast_holdout(features: DataFrame, learner: Learner) -> DataFrame:
+def forecast_holdout(features: DataFrame, learner: TreeLearner) -> DataFrame:
     """Train on all but the last eight weeks and forecast those. Empty without training rows."""
     train, test = holdout_split(features)
-    training = demand_training_set(train)
-    if not training.row_count:
-        return _nothing_scored(test)
-    return _fit_and_score(learner, training, test)[1]
+    return _nothing_scored(test) if train.isEmpty() else _fit_and_score(learner, train, test)[1]
 
 
 @dataclass(frozen=True)
@@ -51,7 +47,7 @@ class Selection:
 
     features: DataFrame
     ranking: list[dict]
-    model: Forecaster | None
+    model: TreeForecaster | None
     scored: DataFrame
 
     def _result(self, name: str, rows: Sequence[dict]) -> DataFrame:
@@ -82,17 +78,16 @@ class Selection:
         return as_next_week_forecast(self.model.predict(next_week_features(self.features, exact_features)))
 
 
-def select_model(features: DataFrame, candidates: Sequence[Learner] = CANDIDATES) -> Selection:
+def select_model(features: DataFrame, candidates: Sequence[TreeLearner] = CANDIDATES) -> Selection:
     """Train the candidates without the last eight weeks and rank them, with both baselines, on those weeks.
 
     The best candidate is chosen even if a baseline beats it. Ties keep the order of listing.
     """
     train, test = holdout_split(features)
-    training = demand_training_set(train)
-    if not training.row_count:
+    if train.isEmpty():
         return Selection(features, [], None, _nothing_scored(test))
 
-    fits = side_by_side(features.sparkSession, [partial(_fit_and_score, each, training, test) for each in candidates])
+    fits = side_by_side(features.sparkSession, [partial(_fit_and_score, each, train, test) for each in candidates])
     fitted = {model.name: (model, scored) for model, scored in fits}
     learned = [scored.withColumn("model", F.lit(model.name)) for model, scored in fits]
     ranking = _rank_models(stack([baseline_predictions(test), *learned]), [NAIVE, MOVING_AVERAGE, *fitted])

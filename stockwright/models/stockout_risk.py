@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import WEEK, last_monday, week_start
-from stockwright.functions.measures import total
+from stockwright.functions.weekdays import days_with, total_without_copies
 from stockwright.models.training import as_vector, training_set
 from stockwright.operators.features import HOLDOUT_WEEKS
 from stockwright.operators.joins import enrich_with_catalog
@@ -40,14 +40,12 @@ def weekly_cases(sales: DataFrame, catalog: DataFrame, as_of: date) -> DataFrame
     stock = F.col("closing_stock_units")
     is_monday = F.weekday("date") == 0
     weeks = (
-        sales.select(*SALES_KEY, "demand_units", (F.col("lost_sales_units") > 0).alias("ran_out"), stock)
-        .distinct()
-        .groupBy(*PAIR, F.date_add(week_start(), 6).alias("date"))
+        sales.groupBy(*PAIR, F.date_add(week_start(), 6).alias("date"))
         .agg(
             F.bool_or(is_monday).alias("is_case"),
             F.max(F.when(is_monday, stock)).alias("closing_stock_units"),
-            total(F.greatest("demand_units", F.lit(0))).alias("demand"),
-            F.count_if("ran_out").alias("stockout_days"),
+            total_without_copies(F.greatest("demand_units", F.lit(0))).alias("demand"),
+            days_with(F.col("lost_sales_units") > 0).alias("stockout_days"),
         )
         .withColumn("day", F.unix_date("date"))
     )

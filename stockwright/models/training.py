@@ -1,8 +1,9 @@
-"""Laying out rows for MLlib."""
+"""What the models have in common: their interface, and laying out rows for MLlib."""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,18 @@ ROWS_PER_TASK = 100_000
 TASKS_PER_CORE = 2
 
 
-def as_vector(inputs: Sequence[str]) -> Column:
-    """The named columns as MLlib's ``features`` vector, all taken as plain numbers."""
+class Forecaster(Protocol):
+    def predict(self, features: DataFrame) -> DataFrame:
+        """Add ``forecast_units`` to rows of the feature table, unrounded and never negative."""
+
+
+class Learner(Protocol):
+    def fit(self, features: DataFrame) -> Forecaster:
+        """Learn from all given rows of the feature table, of which there is at least one."""
+
+
+def as_vector(inputs: Sequence[Column | str]) -> Column:
+    """Columns as MLlib's ``features`` vector, all taken as plain numbers."""
     return array_to_vector(F.array(*inputs).cast("array<double>")).alias("features")
 
 

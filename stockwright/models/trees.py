@@ -11,7 +11,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.models.training import TrainingSet, as_vector, training_set
+from stockwright.models.training import as_vector, training_set
 from stockwright.operators.features import FEATURES, LABEL
 from stockwright.session import side_by_side
 from stockwright.sources.schemas import SKU_WEEK
@@ -20,13 +20,8 @@ TREES_PER_GROVE = 20
 FOREST_TASKS = 16
 
 
-def demand_training_set(features: DataFrame) -> TrainingSet:
-    """Rows of the feature table, ready for the ``fit`` of either ensemble."""
-    return training_set(features, FEATURES, LABEL, SKU_WEEK)
-
-
 @dataclass(frozen=True)
-class Forecaster:
+class TreeForecaster:
     """A fitted ensemble. Its ``members`` are averaged in proportion to their number of trees."""
 
     name: str
@@ -62,12 +57,13 @@ class RandomForest:
     bins: int = 64
     seed: int = 42
 
-    def fit(self, training: TrainingSet) -> Forecaster:
+    def fit(self, features: DataFrame) -> TreeForecaster:
         """Grow the forest.
 
         MLlib runs one task per partition, which leaves most cores idle on a modest training set. The trees
         are independent, so they are then grown in several groves at once, each from all the rows.
         """
+        spark, training = features.sparkSession, training_set(features, FEATURES, LABEL, SKU_WEEK)
         groves = min(math.ceil(FOREST_TASKS / training.partitions), math.ceil(self.trees / TREES_PER_GROVE))
         estimators = [
             RandomForestRegressor(
@@ -82,7 +78,9 @@ class RandomForest:
             for grove in range(groves)
         ]
         fits = [partial(estimator.fit, training.rows) for estimator in estimators]
-        return Forecaster(self.name, side_by_side(training.rows.sparkSession, fits))
+        # Some cores stay free, so that the many short jobs of boosting do not queue behind these long ones.
+        at_once = max(1, spark.sparkContext.defaultParallelism // training.partitions - 2)
+        return TreeForecaster(self.name, side_by_side(spark, fits, at_once))
 
 
 @dataclass(frozen=True)
@@ -96,15 +94,12 @@ class GradientBoosting:
     bins: int = 256
     seed: int = 42
 
-    def fit(self, training: TrainingSet) -> Forecaster:
+    def fit(self, features: DataFrame) -> TreeForecaster:
         """Add the trees one after the other."""
         estimator = GBTRegressor(
             maxIter=self.trees, maxDepth=self.depth, stepSize=self.learning_rate, maxBins=self.bins, seed=self.seed
         )
-        return Forecaster(self.name, [estimator.fit(training.rows)])
-
+        return TreeForecaster(self.name, [estimator.fit(training_set(features, FEATURES, LABEL, SKU_WEEK).rows)])
 
-Learner = RandomForest | GradientBoosting
 
-# For analyses that fit many models or score one many times.
-LIGHT_FOREST = RandomForest(trees=20, depth=9, min_leaf=5)
+TreeLearner = RandomForest | GradientBoosting

@@ -7,12 +7,15 @@ start from their recorded stock and order from the forecast, in proportion to th
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import WEEK, last_complete_week, week_start
 from stockwright.functions.measures import percent, total, totals, wmape
-from stockwright.models.trees import LIGHT_FOREST, Learner, demand_training_set
+from stockwright.functions.weekdays import per_day
+from stockwright.models.linear import LinearDemand
+from stockwright.models.training import Learner
+from stockwright.operators import replay
 from stockwright.operators.alerts import EXTRA_COVER_DAYS
 from stockwright.operators.baselines import forecast_moving_average
 from stockwright.operators.demand import weekly_demand
@@ -22,7 +25,7 @@ from stockwright.operators.periods import latest_date
 from stockwright.operators.policy_history import reorder_points_on
 from stockwright.operators.promotions import with_planned_promotions
 from stockwright.session import side_by_side
-from stockwright.sources.schemas import PAIR, SALES_KEY, SKU_WEEK
+from stockwright.sources.schemas import PAIR, SKU_WEEK
 from stockwright.sources.workspace import materialize
 
 SHARE_WEEKS = 13
@@ -30,7 +33,7 @@ OUTCOME = ["demand_units", "actual_sold_units", "replay_sold_units", "ordered_un
 
 
 def walk_forward_policy_backtest(
-    sales: DataFrame, catalog: DataFrame, promotions: DataFrame, weeks: int = 12, learner: Learner = LIGHT_FOREST
+    sales: DataFrame, catalog: DataFrame, promotions: DataFrame, weeks: int = 12, learner: Learner = LinearDemand()
 ) -> DataFrame:
     """Per class and each of the last complete ``weeks``: forecast error, and replayed against recorded service.
 
@@ -56,10 +59,11 @@ def walk_forward_policy_backtest(
     )
 
 
-def _earlier_demand(*series: str) -> Column:
-    """A series' demand in the weeks before the row's own, which decides a site's share of its SKU."""
-    earlier = Window.partitionBy(*series).orderBy(F.unix_date("week_start")).rangeBetween(-7 * SHARE_WEEKS, -7)
-    return F.zeroifnull(F.sum(F.greatest("demand_units", F.lit(0))).over(earlier))
+def _with_earlier_demand(weeks: DataFrame, name: str, series: list[str]) -> DataFrame:
+    """Add a series' demand in the weeks before the row's own, which decides a site's share of its SKU."""
+    earlier = Window.partitionBy(*series).orderBy("first_day").rangeBetween(-7 * SHARE_WEEKS, -7)
+    demand = F.zeroifnull(F.sum(F.greatest("demand_units", F.lit(0))).over(earlier))
+    return weeks.withColumn("first_day", F.unix_date("week_start")).withColumn(name, demand)
 
 
 def weekly_plans(
@@ -76,35 +80,32 @@ def weekly_plans(
         points.withColumn("week_start", F.date_add("as_of", 1))
         .select(*SKU_WEEK, "abc_class", "safety_stock_units", "supplier_lead_time_days", "moq_units")
         .join(stack(forecasts), SKU_WEEK)
-        .join(weekly.select(*SKU_WEEK, _earlier_demand("sku_id").alias("sku_demand")), SKU_WEEK)
+        .join(_with_earlier_demand(weekly, "sku_demand", ["sku_id"]).select(*SKU_WEEK, "sku_demand"), SKU_WEEK)
     ).where("safety_stock_units IS NOT NULL")
 
 
 def _forecast_week(features: DataFrame, upcoming: DataFrame, origin: date, learner: Learner) -> DataFrame:
     """One week's forecast from a model of the weeks before it, or the moving average if there are none."""
-    week = upcoming.where(F.col("week_start") == origin)
-    training = demand_training_set(features.where(F.col("week_start") < origin))
-    if not training.row_count:
+    known, week = features.where(F.col("week_start") < origin), upcoming.where(F.col("week_start") == origin)
+    if known.isEmpty():
         return week.select(*SKU_WEEK, F.greatest(forecast_moving_average(), F.lit(0.0)).alias("forecast_units"))
-    return materialize(learner.fit(training).predict(week).select(*SKU_WEEK, "forecast_units"))
+    return learner.fit(known).predict(week).select(*SKU_WEEK, "forecast_units")
 
 
 def site_weeks(sales: DataFrame, origins: list[date]) -> DataFrame:
     """Per pair and week in ``origins``: daily demand, recorded sales, and the demand and book stock before it."""
-    before = Window.partitionBy(*PAIR).orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*PAIR).orderBy("first_day").rowsBetween(Window.unboundedPreceding, -1)
+    stock_date = F.when(F.isnotnull("closing_stock_units"), F.col("date"))
     return (
         sales.where(F.col("date").between(origins[0] - SHARE_WEEKS * WEEK, origins[-1] + timedelta(days=6)))
-        .groupBy(*SALES_KEY)
-        .agg(total("demand_units").alias("demand"), *totals("sold_units"), F.max("closing_stock_units").alias("stock"))
-        .repartition(*PAIR)
         .groupBy(*PAIR, week_start().alias("week_start"))
         .agg(
-            F.sort_array(F.collect_list(F.struct(F.unix_date("date").alias("day"), "demand"))).alias("days"),
-            F.sum("demand").alias("demand_units"),
-            F.sum("sold_units").alias("actual_sold_units"),
-            F.max_by("stock", F.when(F.isnotnull("stock"), F.col("date"))).alias("stock"),
+            F.array(per_day(F.sum, F.col("demand_units"))).alias("days"),
+            *totals("demand_units"),
+            total("sold_units").alias("actual_sold_units"),
+            F.max_by("closing_stock_units", stock_date).alias("stock"),
         )
-        .withColumn("site_demand", _earlier_demand(*PAIR))
+        .transform(_with_earlier_demand, "site_demand", PAIR)
         .withColumn("stock", F.greatest(F.last("stock", ignorenulls=True).over(before), F.lit(0)))
         .where(F.col("week_start") >= origins[0])
     )
@@ -121,55 +122,27 @@ def replay_sites(planned: DataFrame) -> DataFrame:
     daily, lead_time = F.col("forecast_units") / 7, F.col("supplier_lead_time_days").cast("long")
     trigger = daily * lead_time + F.col("safety_stock_units")
     plan = F.struct(
-        "week_start",
-        "days",
-        "stock",
-        "demand_units",
-        "actual_sold_units",
-        lead_time.alias("lead_time"),
-        F.zeroifnull("moq_units").alias("minimum"),
+        F.unix_date("week_start").cast("long").alias("first_day"),
+        F.col("stock").alias("opening"),
         (share * trigger).alias("trigger"),
         F.ceil(share * (trigger + daily * EXTRA_COVER_DAYS)).alias("target"),
+        F.zeroifnull("moq_units").alias("minimum"),
+        lead_time.alias("lead_time"),
     )
-    opening = _state(F.col("week")[0]["stock"])
+    week = F.struct("week_start", "days", "demand_units", "actual_sold_units", plan.alias("plan"))
+    replayed = F.arrow_udf(replay.weekly_targets, replay.WEEKLY)
     return (
         planned.groupBy(*PAIR)
-        .agg(F.sort_array(F.collect_list(plan)).alias("week"))
-        .withColumn("end", F.slice(F.aggregate("week", F.array(opening), _next_week), 2, F.size("week")))
-        .select(*PAIR, F.inline_outer(F.arrays_zip("week", "end")))
+        .agg(F.sort_array(F.collect_list(week)).alias("week"))
+        .withColumn("outcome", replayed(F.flatten("week.days"), "week.plan"))
+        .select(*PAIR, F.inline_outer(F.arrays_zip("week", "outcome")))
         .selectExpr(
             *PAIR,
             "week.week_start",
             "week.demand_units",
             "week.actual_sold_units",
-            "end.sold AS replay_sold_units",
-            "end.ordered AS ordered_units",
-            "end.stock AS closing_stock_units",
+            "outcome.sold AS replay_sold_units",
+            "outcome.ordered AS ordered_units",
+            "outcome.stock AS closing_stock_units",
         )
     )
-
-
-def _state(stock, due=None, incoming=0, sold=0, ordered=0) -> Column:
-    """A site's stock, its open order if any, and the units sold and ordered so far this week."""
-    fields = {"stock": stock, "due": due, "incoming": incoming, "sold": sold, "ordered": ordered}
-    return F.struct(*[F.lit(value).cast("long").alias(name) for name, value in fields.items()])
-
-
-def _next_week(week_ends: Column, week: Column) -> Column:
-    """Append the state at the end of ``week`` to those of the weeks before."""
-
-    def next_day(held: Column, today: Column) -> Column:
-        available = held["stock"] + F.when(held["due"] <= today["day"], held["incoming"]).otherwise(0)
-        stock = F.greatest(available - today["demand"], F.lit(0))
-        sold = held["sold"] + F.least(available, today["demand"])
-        order = F.greatest(week["target"] - stock, week["minimum"])
-        reordered = _state(stock, today["day"] + week["lead_time"], order, sold, held["ordered"] + order)
-        return (
-            F.when(held["due"] > today["day"], _state(stock, held["due"], held["incoming"], sold, held["ordered"]))
-            .when((stock <= week["trigger"]) & (stock < week["target"]), reordered)
-            .otherwise(_state(stock, sold=sold, ordered=held["ordered"]))
-        )
-
-    last = F.element_at(week_ends, -1)
-    start = _state(last["stock"], last["due"], last["incoming"])
-    return F.array_append(week_ends, F.aggregate(week["days"], start, next_day))

@@ -1,20 +1,23 @@
 """What an ordering policy would have sold and lost against recorded demand.
 
-Today's stock depends on earlier orders, so no window function can express a replay. Each SKU-site pair
-is gathered into one row, with at most one entry per calendar day, and folded there with ``aggregate``.
-Pairs are independent, so a SKU sold at very many sites spreads over the cluster like any other.
+Each SKU-site pair becomes one row, with one entry per calendar day, and is joined to its policy. Pairs
+are independent, so a SKU sold at very many sites spreads over the cluster like any other.
 
-Every day runs in the same order: receive what is due, sell what stock allows, decide on an order.
-Unmet demand is lost, not back-ordered.
+A site's share of a SKU's figures is a fraction. It is counted in ticks of ``1 / (10 * site_count)`` units,
+which keeps every sum and comparison exact.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.functions.dates import week_start
 from stockwright.functions.exact import divide_half_even, scaled
-from stockwright.functions.measures import total
+from stockwright.functions.measures import totals
+from stockwright.functions.weekdays import per_day
+from stockwright.operators import replay
 from stockwright.operators.joins import lookup
 from stockwright.operators.periods import date_span, trailing_window
 from stockwright.operators.policy import COVER_DAYS
@@ -24,19 +27,31 @@ from stockwright.sources.schemas import PAIR
 from stockwright.sources.workspace import materialize
 
 REVIEW_DAYS = 7
-RECEIVE, SELL, REVIEW = range(3)
 
 
 def demand_series(sales: DataFrame) -> DataFrame:
-    """Per SKU and site: total ``demand_units``, and ``days``, an array of day number and demand in date order."""
-    return (
-        sales.groupBy(*PAIR, F.unix_date("date").alias("day"))
-        .agg(total("demand_units").alias("demand"))
-        .groupBy(*PAIR)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("day", "demand"))).alias("days"),
-            F.sum("demand").alias("demand_units"),
-        )
+    """Per SKU and site: total ``demand_units``, and ``daily_demand`` from ``first_date`` to its last date.
+
+    A recorded day sums its rows with null as 0; a day without rows is null.
+    """
+    weeks = sales.groupBy(*PAIR, F.unix_date(week_start()).alias("week")).agg(
+        F.array(per_day(F.sum, F.zeroifnull("demand_units"))).alias("days"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        *totals("demand_units"),
+    )
+    pairs = weeks.groupBy(*PAIR).agg(
+        F.map_from_entries(F.collect_list(F.struct("week", "days"))).alias("recorded"),
+        F.sequence(F.min("week"), F.max("week"), F.lit(7)).alias("weeks"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        *totals("demand_units"),
+    )
+    no_rows = F.array_repeat(F.lit(None).cast("long"), 7)
+    whole_weeks = F.flatten(F.transform("weeks", lambda week: F.ifnull(F.try_element_at("recorded", week), no_rows)))
+    skipped, length = F.datediff("first_date", week_start("first_date")), F.datediff("last_date", "first_date") + 1
+    return pairs.select(
+        *PAIR, "demand_units", "first_date", F.slice(whole_weeks, skipped + 1, length).alias("daily_demand")
     )
 
 
@@ -58,42 +73,22 @@ def backtest_reorder_point(inputs: DataFrame) -> DataFrame:
 
     A site opens with an equal share of reorder point plus safety stock. Whenever its stock is at or below
     its share of the reorder point and no order is open, it orders that opening stock again, or the minimum
-    order if that is more. Shares are fractions, so stock is counted in ticks of ``1 / (10 * site_count)``
-    units, which keeps every comparison exact. The fractional totals are returned as decimals.
+    order if that is more. Only recorded days are replayed. The fractional totals are returned as decimals.
     """
-    ticks, opening, lot, trigger = F.col("_ticks"), F.col("_opening"), F.col("_lot"), F.col("_trigger")
-    no_order = F.lit(None).cast("long")
-
-    def state(stock: Column, due: Column, orders: Column) -> Column:
-        return F.struct(stock.alias("stock"), due.alias("due"), orders.alias("orders"))
-
-    def next_day(held: Column, today: Column) -> Column:
-        day, due, orders = today["day"], held["due"], held["orders"]
-        available = held["stock"] + F.when(due <= day, lot).otherwise(0)
-        stock = F.greatest(available - today["demand"] * ticks, F.lit(0))
-        return (
-            F.when(due > day, state(stock, due, orders))
-            .when(stock <= trigger, state(stock, day + F.col("supplier_lead_time_days").cast("long"), orders + 1))
-            .otherwise(state(stock, no_order, orders))
-        )
+    ticks, trigger = F.col("site_count") * 10, scaled("reorder_point_units", 1)
+    opening = trigger + scaled("safety_stock_units", 1)
+    lot = F.greatest(divide_half_even(opening, ticks, 0).cast("long"), F.zeroifnull("moq_units")) * ticks
 
     def in_units(amount: Column) -> Column:
         return amount.cast("decimal(19,0)") / ticks.cast("decimal(19,0)")
 
-    received = (F.col("_end.orders") - F.isnotnull("_end.due").cast("long")) * lot
-    sold = opening + received - F.col("_end.stock")
-    return (
-        inputs.withColumns({"_ticks": F.col("site_count") * 10, "_trigger": scaled("reorder_point_units", 1)})
-        .withColumn("_opening", trigger + scaled("safety_stock_units", 1))
-        .withColumn("_lot", _order_size(opening, ticks) * ticks)
-        .withColumn("_end", F.aggregate("days", state(opening, no_order, F.lit(0).cast("long")), next_day))
-        .select(
-            *[name for name in inputs.columns if name != "days"],
-            in_units(sold).alias("sold_units"),
-            in_units(F.col("demand_units") * ticks - sold).alias("lost_units"),
-            in_units(F.col("_end.stock")).alias("closing_stock_units"),
-            F.col("_end.orders").alias("orders_placed"),
-        )
+    outcome = _replayed(replay.reorder_point, opening=opening, trigger=trigger, lot=lot, ticks=ticks)
+    return inputs.withColumn("outcome", outcome).select(
+        *[name for name in inputs.columns if name not in ("first_date", "daily_demand")],
+        in_units(F.col("outcome.sold")).alias("sold_units"),
+        in_units(F.col("demand_units") * ticks - F.col("outcome.sold")).alias("lost_units"),
+        in_units(F.col("outcome.stock")).alias("closing_stock_units"),
+        F.col("outcome.orders").alias("orders_placed"),
     )
 
 
@@ -106,74 +101,35 @@ def backtest_periodic_review(
     table's first date, it orders what lifts stock and open orders to the planned demand of one lead time
     and one review period. Several orders can be open at once.
     """
-    ticks, opening, lead_time = F.col("ticks"), F.col("opening"), F.col("supplier_lead_time_days").cast("long")
+    plans = sku_locations(catalog, "supplier_lead_time_days", "moq_units")
+    ticks = F.col("site_count") * 10
     rate = F.rint(F.col("daily_rate") * ticks).cast("long")
-    zero = F.lit(0).cast("long")
-    plans = (
-        sku_locations(catalog, "supplier_lead_time_days", "moq_units")
-        .where("daily_rate IS NOT NULL AND supplier_lead_time_days >= 0")
-        .withColumn("ticks", F.col("site_count") * 10)
-        .withColumn("opening", divide_half_even(rate * opening_days, ticks, 0).cast("long"))
-        .withColumn("target", rate * (lead_time + review_days))
+    outcome = _replayed(
+        replay.periodic_review,
+        opening=divide_half_even(rate * opening_days, ticks, 0),
+        target=rate * F.col("supplier_lead_time_days") + rate * review_days,
+        ticks=ticks,
+        minimum=F.zeroifnull("moq_units"),
+        first_review=F.pmod(F.datediff(F.lit(date_span(sales)[0]), "first_date"), review_days),
+        period=F.lit(review_days),
     )
-
-    def state(stock: Column, pipeline: Column, received: Column, orders: Column) -> Column:
-        return F.struct(
-            stock.alias("stock"), pipeline.alias("pipeline"), received.alias("received"), orders.alias("orders")
-        )
-
-    def next_event(held: Column, event: Column) -> Column:
-        stock, pipeline, received, orders = held["stock"], held["pipeline"], held["received"], held["orders"]
-        gap = F.col("target") - F.aggregate(pipeline, stock, lambda units, order: units + order) * ticks
-        arrival, later = pipeline[0], F.slice(pipeline, 2, F.size(pipeline))
-        return (
-            F.when(event["kind"] == SELL, state(F.greatest(stock - event["demand"], zero), pipeline, received, orders))
-            .when(event["kind"] == RECEIVE, state(stock + arrival, later, received + arrival, orders))
-            .when(gap > 0, state(stock, F.array_append(pipeline, _order_size(gap, ticks)), received, orders + 1))
-            .otherwise(state(stock, F.array_append(pipeline, zero), received, orders))
-        )
-
-    events = _review_timeline(date_span(sales)[0], review_days, lead_time)
-    sold = opening + F.col("end.received") - F.col("end.stock")
     return (
         demand_series(sales)
-        .join(plans, PAIR)
-        .withColumn("end", F.aggregate(events, state(opening, F.array().cast("array<long>"), zero, zero), next_event))
-        .select(
+        .join(plans.where("daily_rate IS NOT NULL AND supplier_lead_time_days >= 0"), PAIR)
+        .withColumn("outcome", outcome)
+        .selectExpr(
             *PAIR,
             "demand_units",
-            sold.alias("sold_units"),
-            (F.col("demand_units") - sold).alias("lost_units"),
-            F.col("end.stock").alias("closing_stock_units"),
-            F.col("end.orders").alias("orders_placed"),
+            "outcome.sold AS sold_units",
+            "demand_units - outcome.sold AS lost_units",
+            "outcome.stock AS closing_stock_units",
+            "outcome.orders AS orders_placed",
         )
     )
 
 
-def _order_size(wanted_ticks: Column, ticks_per_unit: Column) -> Column:
-    """Whole units to order: the wanted amount rounded, or the minimum order if that is more."""
-    return F.greatest(divide_half_even(wanted_ticks, ticks_per_unit, 0).cast("long"), F.zeroifnull("moq_units"))
-
-
-def _review_timeline(first_review: date, review_days: int, lead_time: Column) -> Column:
-    """A pair's sales days, reviews and deliveries in the order in which they happen.
-
-    Every review is followed by one delivery, empty if nothing was ordered, so open orders form a queue.
-    Goods are received in the morning, which makes a lead time of 0 arrive on the next day.
-    """
-    first, last = F.element_at("days", 1)["day"], F.element_at("days", -1)["day"]
-    cycle_start = first - F.pmod(first - F.unix_date(F.lit(first_review)), review_days)
-    reviews = F.filter(F.sequence(cycle_start, last, F.lit(review_days)), lambda day: day >= first)
-    transit = F.greatest(lead_time, F.lit(1))
-    arrivals = F.filter(F.transform(reviews, lambda day: day + transit), lambda day: day <= last)
-
-    def event(day: Column, kind: int, demand: Column | int = 0) -> Column:
-        return F.struct(day.alias("day"), F.lit(kind).alias("kind"), F.lit(demand).cast("long").alias("demand"))
-
-    return F.sort_array(
-        F.concat(
-            F.transform(arrivals, lambda day: event(day.cast("int"), RECEIVE)),
-            F.transform("days", lambda today: event(today["day"], SELL, today["demand"])),
-            F.transform(reviews, lambda day: event(day, REVIEW)),
-        )
-    )
+def _replayed(policy: Callable, **plan: Column) -> Column:
+    """The totals of a row's ``daily_demand`` under one of the policies in :mod:`replay`."""
+    plan["lead_time"] = F.col("supplier_lead_time_days")
+    settings = F.struct(*[value.cast("long").alias(name) for name, value in plan.items()])
+    return F.arrow_udf(policy, replay.TOTALS)("daily_demand", settings)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.operators.joins import lookup
 from stockwright.sources.schemas import SALES, SALES_KEY
 
 
@@ -42,13 +43,8 @@ SALES_CORRECTIONS = ChangeFeed(key=SALES_KEY, version=("corrected_at", "correcti
 CATALOG_UPDATES = ChangeFeed(key=("sku_id",), version=("changed_at", "update_id"))
 
 
-def distinct_sales(sales: DataFrame) -> DataFrame:
-    """One row per date, SKU and site; rows that share these are re-sent copies."""
-    return sales.select(SALES.names).distinct()
-
-
 def apply_corrections(sales: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The sales as they stand after all corrections, one row per date, SKU and site."""
+    """The sales as they stand after all corrections. Copies of uncorrected rows stay."""
     winners = SALES_CORRECTIONS.latest(corrections)
-    untouched = distinct_sales(sales).join(winners, SALES_KEY, "left_anti")
+    untouched = lookup(sales.select(SALES.names), winners.select(*SALES_KEY), SALES_KEY, "left_anti", derived=True)
     return untouched.unionByName(winners.where("NOT is_deleted").select(SALES.names))

@@ -14,7 +14,7 @@ from stockwright.sources.workspace import materialize
 
 HEADER_START = "date,"
 DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-NUMBER_PATTERN = r"\A(-?[0-9]{1,9})?\z"
+NUMBERS_PATTERN = r"\A[^,]*+,[^,]*+,[^,]*+(?:,(?:-?[0-9]{1,9})?){6}\z"
 NUMBERS = [name for name in SALES.names if name not in SALES_KEY]
 
 
@@ -23,23 +23,30 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
     Empty lines and headers are skipped. An empty number is null; nothing is trimmed. Works on streams too.
     """
-    fields = F.col("fields")
-    parsed = {field.name: F.get(fields, index).try_cast(field.dataType) for index, field in enumerate(SALES)}
-    number_fields = F.slice(fields, len(SALES_KEY) + 1, len(NUMBERS))
+    text = {name: F.get("fields", index) for index, name in enumerate(SALES.names)}
+    # Only text of the right shape is cast: a failing cast costs far more than the match that prevents it.
+    parsed = {
+        "date": F.when(text["date"].rlike(DATE_PATTERN), text["date"]).try_cast("date"),
+        "sku_id": text["sku_id"],
+        "fc_id": text["fc_id"],
+    }
+    for name in NUMBERS:
+        parsed[name] = F.when(F.col("numeric") & (text[name] != ""), text[name]).cast(SALES[name].dataType)
     reason = (
-        F.when(F.size(fields) != len(SALES), "field_count")
-        .when(~fields[0].rlike(DATE_PATTERN) | F.isnull("date"), "bad_date")
+        F.when(F.size("fields") != len(SALES), "field_count")
+        .when(F.isnull("date"), "bad_date")
         .when((F.col("sku_id") == "") | (F.col("fc_id") == ""), "missing_id")
-        .when(~F.forall(number_fields, lambda text: text.rlike(NUMBER_PATTERN)), "bad_number")
+        .when(~F.col("numeric"), "bad_number")
         .when(has_negative_units(), "negative_units")
         .when(is_unbalanced(), "unbalanced")
     )
+    line = F.col("line")
     return (
-        lines.where((F.col("line") != "") & ~F.col("line").startswith(HEADER_START))
-        .select("file_name", "line", F.split("line", ",").alias("fields"))
+        lines.where((line != "") & ~line.startswith(HEADER_START))
+        .select("file_name", line, F.split(line, ",").alias("fields"), line.rlike(NUMBERS_PATTERN).alias("numeric"))
         .withColumns(parsed)
         .withColumn("reason", reason)
-        .drop("fields")
+        .drop("fields", "numeric")
     )
 
 

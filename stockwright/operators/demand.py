@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.dates import week_start
 from stockwright.functions.exact import WIDE, divide_half_up, doubled_root
-from stockwright.functions.measures import total
+from stockwright.functions.measures import totals
+from stockwright.functions.weekdays import total_without_copies
 from stockwright.operators.periods import trailing_window
 from stockwright.operators.ranking import top_rows
-from stockwright.sources.schemas import FLOW_UNITS
+from stockwright.sources.schemas import FLOW_UNITS, PAIR
 
 STATS_DAYS = 90
 MOMENTS = ("days_observed", "days_valued", "demand_sum", "demand_squares")
@@ -26,14 +27,18 @@ def daily_demand(sales: DataFrame, by: Sequence[str] = ("sku_id",)) -> DataFrame
     return sales.groupBy("date", *by).agg(*[F.sum(name).alias(name) for name in FLOW_UNITS])
 
 
-def weekly_totals() -> list[Column]:
-    """Aggregates that turn a week's sales rows into its demand and promotion flag, null counting as 0."""
-    return [total("demand_units").alias("demand_units"), F.max(F.zeroifnull("is_promo_day")).alias("is_promo_week")]
+def weekly_demand(sales: DataFrame, *, count_copies: bool = True) -> DataFrame:
+    """Demand and promotion flag per SKU and week, null counting as 0.
 
-
-def weekly_demand(sales: DataFrame) -> DataFrame:
-    """Demand and promotion flag per SKU and week. Partial weeks stay; empty weeks are not filled in."""
-    return sales.groupBy("sku_id", week_start().alias("week_start")).agg(*weekly_totals())
+    Partial weeks stay, and empty weeks are not filled in. Without ``count_copies`` a re-sent row counts once.
+    """
+    if not count_copies:
+        sales = sales.groupBy(*PAIR, week_start().alias("date")).agg(
+            total_without_copies(F.col("demand_units")).alias("demand_units"),
+            F.max(F.zeroifnull("is_promo_day")).alias("is_promo_day"),
+        )
+    promoted = F.max(F.zeroifnull("is_promo_day")).alias("is_promo_week")
+    return sales.groupBy("sku_id", week_start().alias("week_start")).agg(*totals("demand_units"), promoted)
 
 
 def day_moments() -> dict[str, Column]:

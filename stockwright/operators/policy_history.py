@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,5 +58,6 @@ def _window_totals(sales: DataFrame, dates: list[date]) -> DataFrame:
 def _stretch_start(dates: list[date]) -> Column:
     """The latest day, on or before ``date``, on which some window opens or has just closed."""
     opens = {window_start(day, length) for day in dates for length in (STATS_DAYS, REVENUE_DAYS)}
-    edges = sorted(opens | {day + timedelta(days=1) for day in dates}, reverse=True)
-    return F.coalesce(*[F.when(F.col("date") >= edge, edge) for edge in edges])
+    edges = sorted(opens | {day + timedelta(days=1) for day in dates})
+    by_day = F.concat(*[F.array_repeat(F.lit(start), (end - start).days) for start, end in pairwise(edges)])
+    return F.get(by_day, F.datediff("date", F.lit(edges[0])))

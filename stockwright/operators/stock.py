@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.functions.dates import month_start
+from stockwright.functions.dates import month_start, week_start
 from stockwright.functions.measures import percent
+from stockwright.functions.weekdays import per_day
 from stockwright.operators.joins import enrich_with_catalog
 from stockwright.operators.periods import trailing_window
 from stockwright.sources.schemas import PAIR, SALES_KEY
@@ -55,10 +56,13 @@ def snapshot_reconciliation(sales: DataFrame, snapshot: DataFrame, as_of: date |
 def site_capacity_use(sales: DataFrame, sites: DataFrame) -> DataFrame:
     """Each site's peak stock per month and its days over capacity. Null and negative stock take no room."""
     daily = (
-        sales.select(*SALES_KEY, F.greatest("closing_stock_units", F.lit(0)).alias("units"))
-        .distinct()
-        .groupBy("fc_id", "date")
-        .agg(F.sum("units").alias("units"))
+        sales.groupBy(*PAIR, week_start().alias("week_start"))
+        .agg(F.array(per_day(F.max, F.greatest("closing_stock_units", F.lit(0)))).alias("stock"))
+        .groupBy("fc_id", "week_start")
+        .agg(F.array([F.sum(F.col("stock")[day]) for day in range(7)]).alias("stock"))
+        .select("fc_id", "week_start", F.posexplode("stock").alias("day", "units"))
+        .where("units IS NOT NULL")
+        .withColumn("date", F.date_add("week_start", "day"))
     )
     capacity = F.when(F.col("capacity_units") > 0, F.col("capacity_units"))
     return (

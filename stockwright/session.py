@@ -24,12 +24,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 12) -> list[T]:
     """Run independent Spark actions at once, so that one's small stages do not idle the cluster.
 
     Results keep the order of ``actions``. The caller's job group and scheduler pool carry over.
     """
-    actions = list(actions)
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

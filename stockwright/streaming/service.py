@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.dates import week_start
 from stockwright.functions.measures import totals
+from stockwright.functions.weekdays import days_with, total_without_copies
 from stockwright.operators.changes import SALES_CORRECTIONS
 from stockwright.operators.joins import lookup
 from stockwright.operators.periods import date_span
 from stockwright.operators.service import with_fill_rate
-from stockwright.sources.schemas import DATE, FLAG, FLOW_UNITS, LONG, SALES_KEY, TEXT, TIMESTAMP, schema
+from stockwright.sources.schemas import DATE, FLAG, FLOW_UNITS, LONG, PAIR, SALES_KEY, TEXT, TIMESTAMP, schema
 from stockwright.sources.stored_table import Layout, by_hash, by_month
 from stockwright.sources.workspace import materialize
 from stockwright.streaming.job import StreamingJob
@@ -69,8 +70,11 @@ class CorrectedFillRate(StreamingJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if not self.totals.exists():
-            per_sku = self.sales.distinct().groupBy("sku_id")
-            self.totals.replace(per_sku.agg(F.count("*").alias("row_count"), *totals(*FLOW_UNITS)))
+            site_weeks = self.sales.groupBy(*PAIR, week_start()).agg(
+                days_with(F.lit(True)).alias("row_count"),
+                *[total_without_copies(F.col(name)).alias(name) for name in FLOW_UNITS],
+            )
+            self.totals.replace(site_weeks.groupBy("sku_id").agg(*totals("row_count", *FLOW_UNITS)))
         return stream.select(CORRECTED_ROWS.schema.names)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:

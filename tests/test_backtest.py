@@ -52,10 +52,10 @@ def replay_by_hand(weeks):
         trigger = daily * week["supplier_lead_time_days"] + week["safety_stock_units"]
         target = math.ceil(share * (trigger + daily * 14))
         sold = ordered = 0
-        for today, demand in week["days"]:
+        for today, demand in enumerate(week["days"], start=week["week_start"].toordinal()):
             if order and order[0] <= today:
                 stock, order = stock + order[1], None
-            served = min(stock, demand)
+            served = min(stock, demand or 0)
             stock, sold = stock - served, sold + served
             if order is None and stock <= share * trigger and stock < target:
                 order = (today + week["supplier_lead_time_days"], max(target - stock, week["moq_units"] or 0))
@@ -69,9 +69,7 @@ def test_forecast_driven_replay_matches_a_day_by_day_calculation(spark):
         "sku_id string": lambda site, week: "S",
         "fc_id string": lambda site, week: f"F{site:02d}",
         "week_start date": lambda site, week: day(7 * week),
-        "days array<struct<day:int,demand:long>>": lambda site, week: [
-            (7 * week + offset, chance.randint(-1, 9)) for offset in sorted(chance.sample(range(7), 5))
-        ],
+        "days array<long>": lambda site, week: [chance.choice([None, *range(-1, 9)]) for _ in range(7)],
         "stock long": lambda site, week: chance.randint(0, 30),
         "demand_units long": lambda site, week: 0,
         "actual_sold_units long": lambda site, week: 0,
@@ -83,7 +81,7 @@ def test_forecast_driven_replay_matches_a_day_by_day_calculation(spark):
         "moq_units long": lambda site, week: chance.choice([None, 12]),
     }
     sites = [
-        [{name.split()[0]: make(site, week) for name, make in columns.items()} for week in (0, 1, 2, 4, 5)]
+        [{name.split()[0]: make(site, week) for name, make in columns.items()} for week in (0, 1, 2, 4, 5)[site % 5 :]]
         for site in range(40)
     ]
     planned = frame(spark, ", ".join(columns), [week.values() for weeks in sites for week in reversed(weeks)])
