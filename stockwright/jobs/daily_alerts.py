@@ -12,7 +12,7 @@ from stockwright.operators.stock import book_stock
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.schemas import DATE, DOUBLE, LONG, TEXT, schema
 from stockwright.sources.stored_table import Layout, StoredTable
-from stockwright.sources.workspace import materialize
+from stockwright.sources.workspace import materialize, short_lived_scratch
 
 HISTORY = Layout(
     schema(
@@ -61,7 +61,8 @@ def run_daily_alerts(
     pending = [day for day in wanted if str(day) not in finished]
     for start in range(0, len(pending), dates_per_pass):
         dates = pending[start : start + dates_per_pass]
-        history.replace(alerts_on(inputs.sales, inputs.catalog, dates), [str(day) for day in dates])
+        with short_lived_scratch():
+            history.replace(alerts_on(inputs.sales, inputs.catalog, dates), [str(day) for day in dates])
     return pending
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stockwright.operators.csv_lines import sort_out_lines
 from stockwright.operators.stock import inventory_snapshot
 from stockwright.session import side_by_side
-from stockwright.sources.csv_files import write_csv
+from stockwright.sources.csv_files import read_csv, write_csv
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.landing import read_landing
 from stockwright.sources.schemas import INPUTS, LONG, SALES, TEXT, conform, schema
@@ -49,9 +49,9 @@ def export_source_tables(inputs: Inputs, folder: str, tables: Sequence[str] = SO
 def publish_book_stock(inputs: Inputs, folder: str) -> DataFrame:
     """Publish the last day's book stock as the CSV table ``inventory_snapshot``, and return it as written."""
     stock = inventory_snapshot(inputs.sales, inputs.catalog, inputs.as_of)
-    published = Inputs(inputs.spark, folder, "csv")
-    write_csv(conform(stock, INPUTS["inventory_snapshot"]), published.path("inventory_snapshot"))
-    return published.snapshot
+    path, layout = Inputs(inputs.spark, folder, "csv").path("inventory_snapshot"), INPUTS["inventory_snapshot"]
+    write_csv(conform(stock, layout), path)
+    return read_csv(inputs.spark, path, layout)
 
 
 def _digest(df: DataFrame) -> Row:

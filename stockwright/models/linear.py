@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.models.training import as_vector
-from stockwright.operators.features import FEATURES, LABEL
+from stockwright.operators.features import DEMAND_FEATURES, FEATURES, LABEL
 
-DEMAND_FEATURES = [name for name in FEATURES if name.startswith(("lag_", "roll_"))]
 # Weekly demand varies like a count, and by about this share of its level on top of that.
 RELATIVE_NOISE = 0.1
 

@@ -98,7 +98,7 @@ def stockout_risk_model(
     as_of = latest_date(sales)
     cases = materialize(weekly_cases(sales, catalog, as_of))
     is_training = F.col("date") < last_monday(as_of) - holdout_weeks * WEEK
-    training = training_set(cases.where(is_training), RISK_INPUTS, "stocked_out", SALES_KEY)
+    training = training_set(cases.where(is_training), RISK_INPUTS, F.col("stocked_out"), SALES_KEY)
     scored = cases.where(~is_training)
     reported = [*SALES_KEY, "closing_stock_units", "stocked_out"]
     if not training.row_count:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from stockwright.sources.workspace import enable_checkpoints
 
-ROWS_PER_TASK = 100_000
-TASKS_PER_CORE = 2
+ROWS_PER_TASK = 25_000
+MOST_ROWS_PER_TASK = 2_000_000
 
 
 class Forecaster(Protocol):
@@ -39,18 +39,23 @@ class TrainingSet:
     partitions: int
 
 
-def training_set(df: DataFrame, inputs: Sequence[str], label: str | None, key: Sequence[str]) -> TrainingSet:
-    """Spread all rows evenly over as many tasks as their number justifies.
+def training_set(
+    df: DataFrame,
+    inputs: Sequence[Column | str],
+    label: Column | None,
+    key: Sequence[str],
+    rows_per_task: int = ROWS_PER_TASK,
+) -> TrainingSet:
+    """Spread all rows evenly over the cores, but over no more tasks than their number justifies.
 
-    Every task of a tree trainer ships a histogram per tree node, so needless tasks cost more than they
-    bring. Rows are placed and ordered by ``key``, which makes seeded fits independent of how the input
-    happened to be partitioned.
+    Rows are placed and ordered by ``key``, which makes seeded fits independent of how the input happened to
+    be partitioned.
     """
     spark = df.sparkSession
     row_count = df.count()
-    most_tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-    partitions = max(1, min(math.ceil(row_count / ROWS_PER_TASK), most_tasks))
-    columns = [as_vector(inputs), *([F.col(label).cast("double").alias("label")] if label else [])]
+    one_wave = min(math.ceil(row_count / rows_per_task), spark.sparkContext.defaultParallelism)
+    partitions = max(1, one_wave, math.ceil(row_count / MOST_ROWS_PER_TASK))
+    columns = [as_vector(inputs)] if label is None else [as_vector(inputs), label.cast("double").alias("label")]
     enable_checkpoints(spark)
     rows = df.repartition(partitions, *key).sortWithinPartitions(*key).select(*columns).checkpoint()
     return TrainingSet(rows, row_count, partitions)

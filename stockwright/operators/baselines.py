@@ -1,5 +1,7 @@
 """Forecasts that need no training. They set the bar for the models, and stand in when there is none."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from stockwright.functions.exact import round_half_even
 from stockwright.functions.measures import wmape
 from stockwright.operators.features import LABEL, holdout_split, latest_per_sku
 from stockwright.operators.ranking import top_rows
+from stockwright.sources.schemas import SKU_WEEK
 from stockwright.sources.workspace import materialize
 
 NAIVE = "Naive (last week)"
@@ -34,12 +37,18 @@ def baseline_predictions(features: DataFrame) -> DataFrame:
     return features.select("*", F.explode(by_model).alias("model", "forecast_units"))
 
 
+def baseline_holdout(features: DataFrame) -> DataFrame:
+    """:func:`baseline_predictions` for the held-out weeks."""
+    described = [*SKU_WEEK, "category", LABEL]
+    _, test = holdout_split(materialize(features.select(*described, "lag_1", "roll_mean_4")))
+    return baseline_predictions(test).select("model", *described, "forecast_units")
+
+
 def baseline_accuracy(features: DataFrame) -> DataFrame:
     """Holdout error of both baselines, overall (``level`` is ``all``) and per category."""
-    _, test = holdout_split(materialize(features.select("week_start", "category", LABEL, "lag_1", "roll_mean_4")))
     level = F.when(F.grouping("category") == 1, "all").otherwise("category")
     return (
-        baseline_predictions(test)
+        baseline_holdout(features)
         .groupingSets([["model", "category"], ["model"]], "model", "category")
         .agg(level.alias("level"), F.count("*").alias("test_rows"), wmape(LABEL, "forecast_units").alias("wmape_pct"))
         .select("model", "level", "category", "test_rows", "wmape_pct")
@@ -66,3 +75,21 @@ def baseline_next_week_forecast(features: DataFrame) -> DataFrame:
 def top_forecasts(forecast: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` SKUs with the largest forecast."""
     return top_rows(forecast, [F.desc("forecast_demand_units"), "sku_id"], k)
+
+
+def forecast_bias(predictions: DataFrame, by: Sequence[str] = ("sku_id",), limit: float = 4.0) -> DataFrame:
+    """Whether ``forecast_units`` keeps missing on one side, which a pooled absolute error cannot show.
+
+    The tracking signal is the summed error over the mean absolute error. Beyond ``limit`` either way, the
+    forecast counts as too high or too low.
+    """
+    error, signal = F.col("forecast_units") - F.col(LABEL), F.col("tracking_signal")
+    return (
+        predictions.groupBy(*by)
+        .agg(
+            F.count("*").alias("weeks"),
+            F.sum(error).alias("excess_units"),
+            F.try_divide(F.sum(error) * F.count("*"), F.sum(F.abs(error))).alias("tracking_signal"),
+        )
+        .withColumn("bias", F.when(signal > limit, "too high").when(signal < -limit, "too low").otherwise("none"))
+    )

@@ -10,15 +10,17 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwright.functions.dates import week_start
+from stockwright.functions.dates import last_monday, week_start
 from stockwright.functions.exact import WIDE, divide_half_up, doubled_root
 from stockwright.functions.measures import totals
 from stockwright.functions.weekdays import total_without_copies
-from stockwright.operators.periods import trailing_window
+from stockwright.operators.periods import latest_date, trailing_window
 from stockwright.operators.ranking import top_rows
 from stockwright.sources.schemas import FLOW_UNITS, PAIR
 
 STATS_DAYS = 90
+# Where demand counts as rare and as uneven (Syntetos, Boylan and Croston, JORS 2005).
+RARE_INTERVAL, UNEVEN_VARIATION = 1.32, 0.49
 MOMENTS = ("days_observed", "days_valued", "demand_sum", "demand_squares")
 
 
@@ -110,3 +112,30 @@ def rolling_demand_stats(sales: DataFrame, days: int = STATS_DAYS) -> DataFrame:
             F.try_divide(F.sqrt(_scatter()), "days_valued").alias("stddev_daily_demand"),
         )
     )
+
+
+def demand_variability(sales: DataFrame, weeks: int = 52, as_of: date | None = None) -> DataFrame:
+    """Label each selling SKU smooth, erratic, intermittent or lumpy from its last complete ``weeks``.
+
+    Safety stock assumes bell-shaped demand, which only smooth SKUs have. ``demand_interval`` is the weeks
+    from a SKU's first to its last recorded one per week with demand, and ``squared_variation`` is the
+    variance of those weeks' demand over its squared mean.
+    """
+    recent = trailing_window(sales, 7 * weeks, last_monday(as_of or latest_date(sales)))
+    size = F.when(F.col("demand_units") > 0, F.col("demand_units").cast(WIDE))
+    selling_weeks, squared_sum = F.count(size), F.sum(size) * F.sum(size)
+    rare, uneven = F.col("demand_interval") >= RARE_INTERVAL, F.col("squared_variation") >= UNEVEN_VARIATION
+    pattern = F.when(rare & uneven, "lumpy").when(rare, "intermittent").when(uneven, "erratic").otherwise("smooth")
+    life = F.datediff(F.max("week_start"), F.min("week_start")) / 7 + 1
+    scatter = selling_weeks * F.sum(size * size) - squared_sum
+    return (
+        weekly_demand(recent)
+        .groupBy("sku_id")
+        .agg(
+            selling_weeks.alias("selling_weeks"),
+            F.try_divide(life, selling_weeks).alias("demand_interval"),
+            F.try_divide(scatter.cast("double"), squared_sum.cast("double")).alias("squared_variation"),
+        )
+        .where("selling_weeks > 0")
+        .withColumn("pattern", pattern)
+    )

@@ -39,6 +39,7 @@ FEATURES = [
     "is_promo_week",
     "category_enc",
 ]
+DEMAND_FEATURES = [name for name in FEATURES if name.startswith(("lag_", "roll_"))]
 FEATURE_TABLE = [*SKU_WEEK, "category", LABEL, *FEATURES]
 
 
@@ -68,9 +69,13 @@ def drop_warmup(lagged: DataFrame) -> DataFrame:
     return lagged.where(F.isnotnull(f"lag_{HISTORY_WEEKS}"))
 
 
+def _full_histories(weekly: DataFrame, catalog: DataFrame) -> DataFrame:
+    return drop_warmup(lag_features(weekly)).join(catalog.select("sku_id", "category"), "sku_id")
+
+
 def history_features(weekly: DataFrame, catalog: DataFrame) -> DataFrame:
     """All features but the category code, for the weeks of catalog SKUs that have a full history."""
-    return _derived_features(drop_warmup(lag_features(weekly)).join(catalog.select("sku_id", "category"), "sku_id"))
+    return _derived_features(_full_histories(weekly, catalog))
 
 
 def encode_category(df: DataFrame) -> DataFrame:
@@ -83,7 +88,7 @@ def encode_category(df: DataFrame) -> DataFrame:
 
 def forecast_features(weekly: DataFrame, catalog: DataFrame) -> DataFrame:
     """The ``FEATURE_TABLE`` columns and the remaining lags, stored once for the many passes that follow."""
-    return encode_category(materialize(history_features(weekly, catalog)))
+    return _derived_features(encode_category(materialize(_full_histories(weekly, catalog))))
 
 
 def holdout_cutoff(features: DataFrame, weeks: int = HOLDOUT_WEEKS) -> date:

@@ -29,6 +29,8 @@ def lookup(
     compute. ``how`` is an inner or a left join of any kind.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if rows.select(keys).dtypes != table.select(keys).dtypes:
+        raise TypeError(f"the keys {keys} must have the same types on both sides")
     if not fits_broadcast(table):
         table = materialize(table)
     if fits_broadcast(table):

@@ -55,7 +55,7 @@ def _action(stock: str) -> Column:
     return F.when(F.col(stock) <= F.col("reorder_point_units"), REORDER_NOW).otherwise("OK").alias("action")
 
 
-def _target_hundredths(cover_days: int) -> Column:
+def target_hundredths(cover_days: int) -> Column:
     """The level that an order restores: ``cover_days`` of mean demand on top of the safety stock."""
     return scaled("avg_daily_demand", 2) * cover_days + scaled("safety_stock_units", 2)
 
@@ -83,7 +83,7 @@ def policy_from_sales(sales: DataFrame, catalog: DataFrame, as_of: date | None =
 
 def reorder_actions(points: DataFrame, snapshot: DataFrame, cover_days: int = COVER_DAYS) -> DataFrame:
     """Whether each counted SKU must be reordered now, and the quantity that restores its cover."""
-    shortfall = _target_hundredths(cover_days) - F.col("on_hand_units") * 100
+    shortfall = target_hundredths(cover_days) - F.col("on_hand_units") * 100
     return (
         points.join(network_on_hand(snapshot), "sku_id")
         .withColumn("_needed", divide_half_up(shortfall, 100, 0).cast("long"))
@@ -151,7 +151,7 @@ def excess_stock(points: DataFrame, catalog: DataFrame, snapshot: DataFrame, cov
     A SKU without a policy has target 0 and is ``dead``. One whose policy is incomplete cannot be judged
     and is left out.
     """
-    targets = points.select("sku_id", _target_hundredths(cover_days).alias("level"), F.lit(True).alias("has_policy"))
+    targets = points.select("sku_id", target_hundredths(cover_days).alias("level"), F.lit(True).alias("has_policy"))
     target = F.greatest("level", F.lit(0))
     excess = F.col("on_hand_units") * 100 - target
     return (

@@ -80,6 +80,24 @@ FROM {sales} GROUP BY 1, 2
 WEEKLY_DEMAND_SQL = weekly_demand_sql()
 
 
+def demand_variability(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each SKU's weekly demand is smooth, erratic, intermittent or lumpy."""
+    return demand.demand_variability(Inputs(spark, folder).sales)
+
+
+DEMAND_VARIABILITY_SQL = f"""
+WITH weeks AS (
+    SELECT sku_id, week_start, if(demand_units > 0, demand_units::HUGEINT, NULL) AS size
+    FROM ({WEEKLY_DEMAND_SQL}) WHERE {LAST_DAY} - (week_start + 6) BETWEEN 0 AND 363)
+SELECT sku_id, count(size) AS selling_weeks,
+       ((max(week_start) - min(week_start)) / 7 + 1) / count(size) AS demand_interval,
+       (count(size) * sum(size * size) - sum(size) * sum(size)) / (sum(size) * sum(size)) AS squared_variation,
+       if(demand_interval >= 1.32, if(squared_variation >= 0.49, 'lumpy', 'intermittent'),
+          if(squared_variation >= 0.49, 'erratic', 'smooth')) AS pattern
+FROM weeks GROUP BY sku_id HAVING count(size) > 0
+"""
+
+
 def promo_uplift(spark: SparkSession, folder: str) -> DataFrame:
     """Each promotion's real lift in demand and its fill rate per category, next to the planned lift."""
     inputs = Inputs(spark, folder)

@@ -1,38 +1,23 @@
 """Finding the ready-made queries by name."""
 
 import inspect
+import pkgutil
 from collections.abc import Callable
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwright.plans import (
-    alerts,
-    anomalies,
-    backtests,
-    demand,
-    estimates,
-    forecasting,
-    jobs,
-    policy,
-    preparation,
-    revenue,
-    service,
-    streams,
-)
+from stockwright import plans
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (
-    *(preparation, demand, revenue, policy, service, forecasting),
-    *(anomalies, alerts, backtests, estimates, jobs, streams),
-)
-
 
 def named_queries() -> dict[str, Query]:
-    """Every public function of ``(spark, folder)`` in the topic modules."""
+    """Every public function of ``(spark, folder)`` in the modules of this package."""
+    topics = [import_module(module.name) for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
     return {
         name: function
-        for topic in TOPICS
+        for topic in topics
         for name, function in vars(topic).items()
         if inspect.isfunction(function)
         and function.__module__ == topic.__name__

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwright.jobs.summaries import StockoutSummaries
 from stockwright.operators import estimates
 from stockwright.plans.revenue import earned
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.schemas import decimals_as_double
-from stockwright.sources.workspace import materialize
+from stockwright.sources.workspace import scratch_folder
 
 
 def approx_sales_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,5 +28,6 @@ def approx_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_stockout_reach(spark: SparkSession, folder: str) -> DataFrame:
     """How many distinct SKUs lost sales per region in each trailing 12 weeks, from stored weekly sketches."""
-    inputs = Inputs(spark, folder)
-    return estimates.stockout_reach(materialize(estimates.stockout_summaries(inputs.sales, inputs.sites)))
+    inputs, summaries = Inputs(spark, folder), StockoutSummaries(spark, scratch_folder(spark))
+    summaries.update(inputs.sales, inputs.sites)
+    return summaries.reach()

@@ -62,19 +62,40 @@ FROM sides GROUP BY ALL
 """
 
 
+def baseline_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The last-week and four-week-average forecasts for every held-out SKU-week."""
+    return baselines.baseline_holdout(history(Inputs(spark, folder)))
+
+
+BASELINE_PREDICTIONS_SQL = f"""
+SELECT unnest(['Naive (last week)', 'Moving Average (4wk)']) AS model, sku_id, week_start, category, demand_units,
+       unnest([lag_1, roll_mean_4]) AS forecast_units
+FROM ({_WITH_CUTOFF}) WHERE week_start > cutoff_week
+"""
+
+
 def baseline_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """The holdout error of the last-week and four-week-average forecasts, overall and per category."""
     return baselines.baseline_accuracy(history(Inputs(spark, folder)))
 
 
 BASELINE_ACCURACY_SQL = f"""
-WITH predictions AS (
-    SELECT category, demand_units, unnest(['Naive (last week)', 'Moving Average (4wk)']) AS model,
-           unnest([lag_1, roll_mean_4]) AS predicted
-    FROM ({_WITH_CUTOFF}) WHERE week_start > cutoff_week)
 SELECT model, if(grouping(category) = 1, 'all', 'category') AS level, category, count(*) AS test_rows,
-       100 * sum(abs(demand_units - predicted)) / nullif(sum(abs(demand_units)), 0) AS wmape_pct
-FROM predictions GROUP BY model, ROLLUP (category)
+       100 * sum(abs(demand_units - forecast_units)) / nullif(sum(abs(demand_units)), 0) AS wmape_pct
+FROM ({BASELINE_PREDICTIONS_SQL}) GROUP BY model, ROLLUP (category)
+"""
+
+
+def forecast_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """Per baseline and SKU, whether the forecast kept missing on one side during the held-out weeks."""
+    return baselines.forecast_bias(baseline_predictions(spark, folder), by=["model", "sku_id"])
+
+
+FORECAST_BIAS_SQL = f"""
+SELECT model, sku_id, count(*) AS weeks, sum(forecast_units - demand_units) AS excess_units,
+       excess_units * weeks / nullif(sum(abs(forecast_units - demand_units)), 0) AS tracking_signal,
+       CASE WHEN tracking_signal > 4 THEN 'too high' WHEN tracking_signal < -4 THEN 'too low' ELSE 'none' END AS bias
+FROM ({BASELINE_PREDICTIONS_SQL}) GROUP BY model, sku_id
 """
 
 

@@ -157,7 +157,7 @@ def automation_job(spark: SparkSession, folder: str) -> DataFrame:
             "sku_id",
             "urgency",
             "suggested_order_qty",
-            F.ifnull("alert_message", F.lit("")).alias("alert_message"),
+            "alert_message",
             F.zeroifnull("count").alias("anomaly_weeks"),
             results.read("policy_impact").select("fill_rate_after_pct").scalar().alias("fill_rate_after_pct"),
         )
@@ -197,7 +197,8 @@ def replenishment_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run all four stages with a learned forecast, and return the report's final reorder list."""
     planning = ReplenishmentRun(Inputs(spark, folder), scratch_folder(spark))
     planning.run()
-    return planning.report.read("open_alerts").drop("sku_name", "category", "supplier_lead_time_days", "alert_message")
+    shortage = ["sku_id", "position", "abc_class", "on_hand_units", "days_of_cover", "urgency"]
+    return planning.report.read("open_alerts").select(*shortage, "forecast_demand_units", "suggested_order_qty")
 
 
 def scheduled_alert_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwright.operators import allocation, lead_time_demand, policy
+from stockwright.operators import allocation, lead_time_demand, policy, transfers
 from stockwright.operators.demand import demand_stats
 from stockwright.plans.demand import DAILY_DEMAND_SQL, DEMAND_STATS_SQL, demand_stats_sql
-from stockwright.plans.preparation import NETWORK_ON_HAND_SQL
 from stockwright.plans.revenue import ABC_CLASSIFICATION_PEERS_SQL, classes_sql, classified, classified_with_peers
 from stockwright.plans.sql import LAST_DAY, half_up, last_days, scaled, total
+from stockwright.plans.stock import NETWORK_ON_HAND_SQL
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.schemas import decimals_as_double
 
@@ -182,3 +182,23 @@ SELECT sku_id, abc_class, reorder_point_units, {CLASS_TARGET} AS target_pct, cou
        100 * count(*) FILTER (demand <= reorder_point_units) / count(*) AS covered_pct
 FROM spans GROUP BY sku_id, abc_class, reorder_point_units
 """
+
+
+def stock_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Units to move from overstocked sites to short ones, before anything is ordered."""
+    return transfers.stock_transfers(site_reorder_points(spark, folder))
+
+
+STOCK_TRANSFERS_SQL = f"""
+WITH balances AS (
+    SELECT sku_id, fc_id,
+           on_hand_units - greatest(ceil({_TARGET_HUNDREDTHS} / 100), ceil(reorder_point_units), 0)::BIGINT AS surplus
+    FROM ({SITE_REORDER_POINTS_SQL})
+    WHERE reorder_point_units IS NOT NULL AND (surplus > 0 OR action = 'REORDER NOW')),
+single_units AS (
+    SELECT *, row_number() OVER (PARTITION BY sku_id, surplus > 0 ORDER BY abs(surplus) DESC, fc_id) AS unit
+    FROM (SELECT *, unnest(range(abs(surplus))) FROM balances))
+SELECT sku_id, giver.fc_id AS from_fc_id, taker.fc_id AS to_fc_id, count(*) AS transfer_units
+FROM single_units giver JOIN single_units taker USING (sku_id, unit)
+WHERE giver.surplus > 0 AND taker.surplus < 0 GROUP BY ALL
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwright.operators import prepare, promotions, quality, stock
+from stockwright.operators import prepare, promotions, quality
 from stockwright.plans.sql import DISTINCT_SALES, FIRST_DAY, LAST_DAY, WEEK_START
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.schemas import SALES_KEY
@@ -108,47 +108,3 @@ SELECT fc_id, fc_id IN (SELECT fc_id FROM fulfillment_centers) AS is_known_site,
 FROM once JOIN sent USING (fc_id) JOIN gaps USING (fc_id) LEFT JOIN sku_master USING (sku_id)
 GROUP BY fc_id, row_count, missing_days
 """
-
-
-def network_on_hand(spark: SparkSession, folder: str) -> DataFrame:
-    """Counted stock per SKU over all sites."""
-    return stock.network_on_hand(Inputs(spark, folder).snapshot)
-
-
-NETWORK_ON_HAND_SQL = "SELECT sku_id, sum(on_hand_units)::BIGINT AS on_hand_units FROM inventory_snapshot GROUP BY 1"
-
-
-def snapshot_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Counted stock against book stock per SKU and site."""
-    inputs = Inputs(spark, folder)
-    return stock.snapshot_reconciliation(inputs.sales, inputs.snapshot)
-
-
-SNAPSHOT_RECONCILIATION_SQL = f"""
-WITH books AS (SELECT DISTINCT sku_id, fc_id, closing_stock_units AS units FROM daily_sales WHERE date = {LAST_DAY}),
-counts AS (SELECT sku_id, fc_id, sum(on_hand_units)::BIGINT AS units FROM inventory_snapshot GROUP BY ALL)
-SELECT sku_id, fc_id, books.units AS book_units, counts.units AS counted_units,
-       counts.units - books.units AS difference_units,
-       CASE WHEN counts.sku_id IS NULL THEN 'not_counted' WHEN books.sku_id IS NULL THEN 'not_in_books'
-            WHEN difference_units IS NULL THEN 'unknown' WHEN difference_units = 0 THEN 'match'
-            WHEN difference_units < 0 THEN 'short' ELSE 'over' END AS status
-FROM books FULL JOIN counts USING (sku_id, fc_id)
-"""
-
-
-def site_capacity_use(spark: SparkSession, folder: str) -> DataFrame:
-    """Each site's peak stock per month against its capacity."""
-    inputs = Inputs(spark, folder)
-    return stock.site_capacity_use(inputs.sales, inputs.sites)
-
-
-SITE_CAPACITY_USE_SQL = f"""
-WITH daily AS (
-    SELECT fc_id, date, sum(greatest(closing_stock_units, 0))::BIGINT AS units FROM ({DISTINCT_SALES}) GROUP BY ALL)
-SELECT fc_id, date_trunc('month', date)::DATE AS month_start, region, capacity_units,
-       max(units) AS peak_units, first(date ORDER BY units DESC, date) AS peak_date,
-       CASE WHEN capacity_units > 0 THEN 100 * max(units) / capacity_units END AS peak_use_pct,
-       CASE WHEN capacity_units > 0 THEN count(*) FILTER (units > capacity_units) END AS days_over_capacity
-FROM daily LEFT JOIN fulfillment_centers USING (fc_id)
-GROUP BY 1, 2, 3, 4
-"""

@@ -19,11 +19,16 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, *, line_breaks: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, *, line_breaks: bool = True, empty_as_null: bool = False
+) -> DataFrame:
     """Read a file or dataset; a header or line that does not fit ``schema`` fails the read.
 
-    Empty text comes back as null. Pass ``line_breaks=False`` when no value holds a line break, which
-    lets Spark split one large file over many tasks.
+    An empty field is null, and so is quoted empty text if ``empty_as_null``. Pass ``line_breaks=False`` when
+    no value holds a line break, which lets Spark split one large file over many tasks.
     """
     options = {**DIALECT, "mode": "FAILFAST", "enforceSchema": False, "multiLine": line_breaks}
+    if not empty_as_null:
+        # Spark tells the two apart only if its spelling of null is something other than empty text.
+        options["nullValue"] = "\0"
     return spark.read.schema(schema).options(**options).csv(path)

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
@@ -52,30 +53,45 @@ class Folder:
         if self.holds(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"another writer created {self.path}/{name} first")
 
-    def new_scratch(self, prefix: str) -> str:
-        """Make a subfolder under a fresh name, which is removed again when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._child(name))
-        self._files.deleteOnExit(self._child(name))
-        return f"{self.path.rstrip('/')}/{name}"
-
     def _child(self, name: str):
         return self._jvm.org.apache.hadoop.fs.Path(self._root, name)
 
 
+class Scratch(Folder):
+    """A new folder under a fresh name in ``parent``. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/stockwright-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def discard(self) -> None:
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)
+
+
 class Journal:
-    """Numbered JSON notes in one folder. The highest number holds the current state."""
+    """JSON notes in one folder, numbered from 1 without gaps. The last one holds the current state."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
     def latest(self) -> tuple[int, dict]:
         """The current number and note, or 0 and an empty note before the first write."""
-        names = self._folder.names()
-        if not names:
-            return 0, {}
-        return int(names[-1].removesuffix(".json")), self._folder.read_note(names[-1])
+        # Probing stays cheap where listing the folder of a long-running stream would not.
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, beyond // 2 + 1, key=self._lacks) - 1
+        return number, self._folder.read_note(self._name(number)) if number else {}
 
     def write(self, number: int, note: dict) -> None:
         """Add note ``number``; fails if someone else has added it in the meantime."""
-        self._folder.add_note(f"{number:010d}.json", note)
+        self._folder.add_note(self._name(number), note)
+
+    def _lacks(self, number: int) -> bool:
+        return not self._folder.holds(self._name(number))
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:010d}.json"

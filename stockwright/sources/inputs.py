@@ -33,7 +33,8 @@ class Inputs:
     def read(self, table: str) -> DataFrame:
         """A table under its declared schema."""
         if self.format == "csv":
-            return read_csv(self.spark, self.path(table), INPUTS[table], line_breaks=table != "daily_sales")
+            has_free_text = table != "daily_sales"
+            return read_csv(self.spark, self.path(table), INPUTS[table], line_breaks=has_free_text, empty_as_null=True)
         return self.spark.read.schema(INPUTS[table]).parquet(self.path(table))
 
     def stream(self, table: str, schema: StructType | None = None) -> DataFrame:

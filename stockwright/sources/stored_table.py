@@ -17,6 +17,8 @@ from stockwright.sources.folders import Folder, Journal
 from stockwright.sources.schemas import conform
 from stockwright.sources.workspace import materialize, small_frame
 
+MOST_APPENDS = 64
+
 
 def by_week(column: str = "date") -> str:
     """A partition per planning week."""
@@ -35,7 +37,7 @@ def by_hash(column: str, buckets: int = 16) -> str:
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, a SQL expression that names a row's partition, and its unique key if it has one."""
+    """A table's columns, a SQL expression that names a row's partition, and the key that writes match on."""
 
     schema: StructType
     partition: str
@@ -79,9 +81,10 @@ class StoredTable:
         self._write(rows, self.partitions() if partitions is None else partitions)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows, leaving all stored files as they are."""
+        """Add rows. Stored files stay as they are until a partition has taken very many appends."""
         if not self._has_taken(batch):
             self._write(rows, [], batch)
+            self.compact(MOST_APPENDS)
 
     def upsert(self, rows: DataFrame, scope: DataFrame | None = None, batch: int | None = None) -> None:
         """Replace or add ``rows`` by key. Keys in ``scope`` that ``rows`` lacks are removed.
@@ -107,6 +110,11 @@ class StoredTable:
         if touched := self.partitions_of(rows):
             self._write(self.read(touched).unionByName(rows).groupBy(*self.layout.key).agg(*combine), touched, batch)
 
+    def compact(self, most_writes: int = 1) -> None:
+        """Rewrite the partitions that more than ``most_writes`` appends have left in small files."""
+        if scattered := [part for part, writes in self._folders().items() if len(writes) > most_writes]:
+            self._write(self.read(scattered), scattered)
+
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer refers to, for a retention policy to remove."""
         used = {write for writes in self._folders().values() for write in writes}

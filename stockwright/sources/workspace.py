@@ -1,17 +1,21 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stockwright.sources.folders import Folder
+from stockwright.sources.folders import Scratch
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[Scratch]] = ContextVar("short_lived")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -26,13 +30,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in the shared folder that lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).new_scratch("stockwright")
+    scratch = Scratch(spark, shared_folder(spark))
+    _short_lived.get([]).append(scratch)
+    return scratch.path
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end, so that a long-running job leaves none."""
+    made: list[Scratch] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for scratch in made:
+            scratch.discard()
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
     """Let MLlib's iterative trainers cut their lineage in the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_folder(spark))
+        spark.sparkContext.setCheckpointDir(Scratch(spark, shared_folder(spark)).path)
 
 
 def materialize(df: DataFrame) -> DataFrame:

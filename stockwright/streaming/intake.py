@@ -39,7 +39,7 @@ class SalesIngest(StreamingJob):
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         stored = self.facts.read(self.facts.partitions_of(rows))
-        self.facts.append(rows.distinct().join(stored, SALES_KEY, "left_anti"), batch)
+        self.facts.append(rows.dropDuplicates(SALES_KEY).join(stored, SALES_KEY, "left_anti"), batch)
 
     def result(self) -> DataFrame:
         return self.facts.read()

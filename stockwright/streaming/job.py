@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stockwright.sources.stored_table import Layout, StoredTable
+from stockwright.sources.workspace import short_lived_scratch
 
 
 class StreamingJob(ABC):
@@ -45,7 +46,7 @@ class StreamingJob(ABC):
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(self.apply_batch)
+            .foreachBatch(short_lived_scratch()(self.apply_batch))
             .start()
         )
 

@@ -75,6 +75,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     catalog = [_catalog_row(chance, sku) for sku in [*SKUS[:-1], "#S", "UNSOLD"] if sku not in ("s01", "S05")]
     catalog += [_catalog_row(chance, sku) | {"unit_price": Decimal("7.50")} for sku in TWINS]
     bins = [(sku, chance.choice(SITES[:4])) for sku in [*SKUS[:-2], *TWINS, "UNSOLD", "STRAY"] for _ in range(2)]
+    bins += [("HOT", site) for site in SITES * 2]
     return {
         "daily_sales": sales,
         "sku_master": catalog,

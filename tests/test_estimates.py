@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import week_start
+from stockwright.jobs.summaries import StockoutSummaries
 from stockwright.operators import estimates
 from stockwright.sources.workspace import materialize
 from tests.comparison import assert_same
-from tests.tables import frame
+from tests.tables import day, frame
 
 
 def close_to(count):
@@ -59,6 +60,14 @@ def test_reach_from_stored_summaries_is_close_to_the_exact_counts(sales, awkward
         assert found[2:] == (week.lost_sales_units.sum(), *map(close_to, exact))
 
 
+def test_updating_recent_summaries_equals_rebuilding_all(spark, awkward, tmp_path):
+    stepwise, at_once = (StockoutSummaries(spark, f"{tmp_path}/{name}") for name in ("stepwise", "at_once"))
+    stepwise.update(awkward.sales.where(F.col("date") <= day(402)), awkward.sites)
+    stepwise.update(awkward.sales, awkward.sites, since=day(403))
+    at_once.update(awkward.sales, awkward.sites)
+    assert_same(stepwise.reach(), at_once.reach())
+
+
 @pytest.mark.parametrize("tables", ["awkward", "retailer"])
 def test_quantiles_are_within_half_a_percent_in_rank(request, tables):
     inputs = request.getfixturevalue(tables)

@@ -5,12 +5,21 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from stockwright.functions.measures import wmape
 from stockwright.models import horizons
+from stockwright.models.linear import LinearDemand
 from stockwright.models.selection import forecast_holdout, select_model
-from stockwright.models.trees import GradientBoosting, RandomForest, demand_training_set
+from stockwright.models.trees import GradientBoosting, RandomForest
 from stockwright.operators.baselines import MOVING_AVERAGE, NAIVE, baseline_accuracy, baseline_next_week_forecast
 from stockwright.operators.demand import weekly_demand
-from stockwright.operators.features import FEATURES, forecast_features, holdout_cutoff, holdout_split
+from stockwright.operators.features import (
+    DEMAND_FEATURES,
+    FEATURES,
+    LABEL,
+    forecast_features,
+    holdout_cutoff,
+    holdout_split,
+)
 from stockwright.operators.periods import latest_date
 from stockwright.sources.workspace import materialize
 from tests.comparison import assert_same
@@ -74,11 +83,26 @@ def test_forecasts_depend_neither_on_held_out_labels_nor_on_partitioning(feature
 
 
 def test_groves_add_up_to_the_requested_forest_and_differ(features):
-    groves = RandomForest(trees=45, depth=2).fit(demand_training_set(features)).members
+    groves = RandomForest(trees=45, depth=2).fit(features).members
     assert sum(grove.getNumTrees for grove in groves) == 45
     assert len({tuple(grove.featureImportances) for grove in groves}) == len(groves) > 1
 
 
+@pytest.mark.parametrize("learner", [RandomForest(trees=4, depth=8), GradientBoosting(trees=8), LinearDemand()])
+def test_an_enormous_sku_is_forecast_at_its_own_level_and_harms_no_other(features, learner):
+    giant = F.col("sku_id") == features.agg(F.max_by("sku_id", "roll_mean_8")).first()[0]
+    factor = F.when(giant, 10_000).otherwise(1)
+    train, test = holdout_split(features.withColumns({n: F.col(n) * factor for n in [*DEMAND_FEATURES, LABEL]}))
+    errors = learner.fit(train).predict(test).groupBy(giant).agg(wmape(LABEL, "forecast_units")).collect()
+    assert len(errors) == 2 and all(error < 50 for _, error in errors)
+
+
+@pytest.mark.parametrize("demand", [0, 5])
+def test_the_linear_model_copes_with_constant_demand(spark, demand):
+    forecast = horizons.multi_week_forecast(flat_features(spark, 12, demand), table(spark, "promo_windows", []))
+    assert values(forecast, "forecast_demand_units") == [pytest.approx(demand)] * 4
+
+
 def test_without_demand_ties_keep_the_listed_order(spark):
     idle = select_model(flat_features(spark, 30, 0), TINY)
     assert values(idle.model_comparison(), "model", "wmape_pct", "is_chosen", by="error_rank") == [

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockwright.operators import alerts, classes, policy
 from stockwright.operators.allocation import order_allocation
 from stockwright.operators.policy_history import reorder_points_on
+from stockwright.operators.transfers import stock_transfers
 from stockwright.sources.schemas import RESULTS
 from stockwright.sources.workspace import materialize, small_frame
 from tests.comparison import assert_same
@@ -116,3 +117,14 @@ def test_allocation_gives_leftovers_to_the_largest_remainders(spread_spark, quan
     sales = table(spread_spark, "daily_sales", [sale(0, units, site=f"F{n:02d}") for n, units in enumerate(demands)])
     allocated = values(order_allocation(actions, sales), "allocated_units", by="fc_id")
     assert allocated == expected + [0] * (len(demands) - len(expected))
+
+
+def test_transfers_pair_the_largest_surplus_with_the_largest_need_within_a_region(spread_spark):
+    on_hand = {"A": 20, "B": 14, "C": 2, "D": 8, "E": 5, "F": 10, "FAR": 99}
+    columns = "sku_id string, fc_id string, on_hand_units long, action string"
+    rows = [("S", site, units, "REORDER NOW" if units <= 8 else "OK") for site, units in on_hand.items()]
+    levels = {"avg_daily_demand": F.lit(0.0), "safety_stock_units": F.lit(9.5), "reorder_point_units": F.lit(8.0)}
+    site_points = frame(spread_spark, columns, rows).withColumns(levels | {"region": F.length("fc_id")})
+    route = ["from_fc_id", "to_fc_id"]
+    moves = values(stock_transfers(site_points, within=["region"]), *route, "transfer_units", by=route)
+    assert moves == [("A", "C", 8), ("A", "E", 2), ("B", "D", 1), ("B", "E", 3)]

@@ -8,17 +8,18 @@ import pytest
 
 from stockwright.jobs.exchange import export_source_tables, load_sales_files
 from stockwright.operators.csv_lines import check_lines
+from stockwright.session import side_by_side
 from stockwright.sources.csv_files import read_csv, write_csv
 from stockwright.sources.folders import Journal
 from stockwright.sources.landing import read_landing
 from stockwright.sources.results import Results
 from stockwright.sources.schemas import CATALOG, INPUTS
-from stockwright.sources.workspace import materialize, shared_folder
+from stockwright.sources.workspace import materialize, scratch_folder, shared_folder, short_lived_scratch
 from tests.comparison import assert_same
 from tests.tables import HEADER, NAMES, frame, table, values
 
 # The lines and texts below are made up, and many are damaged on purpose.
-HARD_TEXT = [*NAMES, " ", "  both  ", "\ttab\t", '"', '""', '",', "#", "\\N", "null", "\n", "\r", "a\r\n", "x" * 70_000]
+HARD_TEXT = [*NAMES, "", " ", " a  ", "\ttab\t", '"', '""', '",', "#", "\\N", "null", "\n", "\r", "a\r\n", "x" * 70_000]
 
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
@@ -128,3 +129,19 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_only_scratch_made_inside_a_short_lived_block_is_removed(spark):
+    lasting = scratch_folder(spark)
+    with short_lived_scratch():
+        brief = [scratch_folder(spark), *side_by_side(spark, [lambda: scratch_folder(spark)])]
+        assert all(map(os.path.exists, brief))
+    assert os.path.exists(lasting) and not any(map(os.path.exists, brief))
+
+
+def test_a_journal_finds_its_last_note_at_any_length(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    assert journal.latest() == (0, {})
+    for number in range(1, 19):
+        journal.write(number, {"number": number})
+        assert journal.latest() == (number, {"number": number})

@@ -53,3 +53,11 @@ def test_a_stop_before_the_commit_changes_nothing(stored, rows):
     assert len(stored.unused_folders()) == 1
     stored.upsert(rows({1: 10, 11: 30}))
     assert content(stored.read()) == [(1, 10), (2, 2), (11, 30)]
+
+
+def test_compacting_merges_small_files_and_remembers_the_last_batch(stored, rows):
+    stored.append(rows({3: 4}), batch=0)
+    stored.compact()
+    stored.append(rows({3: 4}), batch=0)
+    assert content(stored.read()) == [(1, 1), (2, 2), (3, 4), (11, 3)]
+    assert len(stored.read(["0"]).inputFiles()) == 1
