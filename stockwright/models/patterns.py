@@ -40,7 +40,7 @@ def demand_shapes(sales: DataFrame, as_of: date | None = None) -> DataFrame:
     )
 
 
-def demand_pattern_clusters(shapes: DataFrame, clusters: int = 6, restarts: int = 4, seed: int = 42) -> DataFrame:
+def demand_pattern_clusters(shapes: DataFrame, clusters: int = 6, restarts: int = 3, seed: int = 42) -> DataFrame:
     """Cluster :func:`demand_shapes` with k-means, and give each SKU its squared distance to its group's mean."""
     assigned = _assign_clusters(materialize(shapes), clusters, range(seed, seed + restarts))
     means = assigned.groupBy("cluster_id").agg(*[F.avg(name).alias(f"mean_{name}") for name in SHAPE])

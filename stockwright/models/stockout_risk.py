@@ -85,8 +85,8 @@ def stockout_risk_model(
     sales: DataFrame,
     catalog: DataFrame,
     holdout_weeks: int = HOLDOUT_WEEKS,
-    trees: int = 16,
-    depth: int = 7,
+    trees: int = 8,
+    depth: int = 6,
     seed: int = 42,
 ) -> DataFrame:
     """Score the last Monday and the ``holdout_weeks`` before it with a forest trained on all earlier ones.

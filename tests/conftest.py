@@ -35,14 +35,14 @@ def spread_spark(spark):
 
 
 @pytest.fixture(scope="session")
-def small_folder():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def realistic_folder():
+    """Sample tables with enough SKUs for every query to have rows, and for models to be judged on."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def retailer(spark):
-    """Tables with enough SKUs for models and estimates to be judged on."""
-    return Inputs(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def retailer(spark, realistic_folder):
+    return Inputs(spark, realistic_folder)
 
 
 @pytest.fixture(scope="session")

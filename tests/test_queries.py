@@ -13,8 +13,8 @@ LEARNED = [name for name in QUERIES if name not in STATED]
 
 
 @pytest.fixture(scope="module")
-def folders(small_folder, awkward_folder, empty_folder):
-    return {"realistic": small_folder, "awkward": awkward_folder, "empty": empty_folder}
+def folders(realistic_folder, awkward_folder, empty_folder):
+    return {"realistic": realistic_folder, "awkward": awkward_folder, "empty": empty_folder}
 
 
 @pytest.fixture(scope="module")
