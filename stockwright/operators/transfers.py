@@ -36,7 +36,7 @@ def stock_transfers(site_points: DataFrame, within: Sequence[str] = (), cover_da
     own = ends.selectExpr(*pool, "fc_id", "gives", "start", "end", "position - first_peer - turn AS turn")
     others = spans.selectExpr(*pool, "NOT gives AS gives", "turn", "fc_id AS other", "start AS other_start")
     return (
-        own.join(others, [*pool, "gives", "turn"])
+        lookup(own, others, [*pool, "gives", "turn"], derived=True)
         .selectExpr(
             *pool,
             "if(gives, fc_id, other) AS from_fc_id",

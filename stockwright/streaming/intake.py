@@ -63,7 +63,7 @@ class CsvIntake(StreamingJob):
         self.staging.append(valid, batch)
         self.quarantine.append(invalid, batch)
         entries = [
-            valid.selectExpr("file_name", "1 AS valid_lines", "demand_units", "date AS first_date", "date AS last_date"),
+            valid.selectExpr("*", "1 AS valid_lines", "date AS first_date", "date AS last_date"),
             invalid.selectExpr("file_name", "1 AS invalid_lines"),
             rows.select("file_name"),
         ]

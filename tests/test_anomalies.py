@@ -69,7 +69,8 @@ def test_scores_depend_neither_on_partitioning_nor_on_other_skus(awkward):
     ratios = materialize(trend_ratio(weekly_demand(awkward.sales)))
     scores = materialize(anomalies.isolation_scores(ratios))
     assert_same(scores.drop("anomaly_score", "is_anomaly"), ratios.drop("trend_units"))
-    assert_same(scores.where("sku_id < 'S05'"), anomalies.isolation_scores(ratios.where("sku_id < 'S05'").repartition(7)))
+    some = "sku_id < 'S05'"
+    assert_same(scores.where(some), anomalies.isolation_scores(ratios.where(some).repartition(7)))
 
 
 def test_about_six_percent_of_weeks_are_flagged_and_they_lie_in_the_tails(retailer):

@@ -13,7 +13,9 @@ from stockwright.operators.impact import policy_impact
 from tests.comparison import assert_same
 from tests.tables import day, frame, sale, table, values
 
-POINTS = "sku_id string, reorder_point_units double, safety_stock_units double, supplier_lead_time_days int, moq_units long"
+POINTS = (
+    "sku_id string, reorder_point_units double, safety_stock_units double, supplier_lead_time_days int, moq_units long"
+)
 OUTCOME = ["sold_units", "lost_units", "closing_stock_units", "orders_placed"]
 TINY_FOREST = RandomForest(trees=2, depth=4)
 

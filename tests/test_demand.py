@@ -61,8 +61,9 @@ def test_features_start_with_the_ninth_week_and_stay_within_their_sku(spark):
 
 
 def test_no_feature_sees_its_own_or_a_later_week(spark):
-    calm, spiked = (feature_rows(spark, S=[*range(10), last, last]) for last in (0, 999))
-    assert values(calm, *features.FEATURES, by="week_start")[:3] == values(spiked, *features.FEATURES, by="week_start")[:3]
+    histories = (feature_rows(spark, S=[*range(10), last, last]) for last in (0, 999))
+    calm, spiked = (values(rows, *features.FEATURES, by="week_start") for rows in histories)
+    assert calm[:3] == spiked[:3] and calm[3] != spiked[3]
 
 
 @pytest.mark.parametrize(("exact", "expected"), [(False, (9, 8, 7, 5, 6.5, 4.5)), (True, (9, 8, 6, 2, 7.5, 5.5))])

@@ -118,14 +118,16 @@ def test_too_short_a_history_gives_empty_results(spark):
     short = flat_features(spark, 16, 5)
     nothing = select_model(short, TINY)
     results = [nothing.model_comparison(), nothing.feature_importance(), nothing.holdout_predictions()]
-    assert all(df.isEmpty() for df in [*results, nothing.forecast_next_week(), horizons.rolling_origin_evaluation(short)])
+    results += [nothing.forecast_next_week(), horizons.rolling_origin_evaluation(short)]
+    assert all(df.isEmpty() for df in results)
 
 
 def test_each_horizon_builds_on_the_one_before(features, retailer):
     rows = horizons.multi_week_forecast(features, retailer.promotions).toPandas()
     last_week = latest_date(features, "week_start")
     actual = features.where(F.col("week_start") == last_week).toPandas().set_index("sku_id").sort_index()
-    lag, forecast = (rows.pivot(index="sku_id", columns="horizon", values=c) for c in ("lag_1", "forecast_demand_units"))
+    by_horizon = rows.pivot(index="sku_id", columns="horizon", values=["lag_1", "forecast_demand_units"])
+    lag, forecast = by_horizon["lag_1"], by_horizon["forecast_demand_units"]
 
     assert (lag[1] == actual.demand_units).all()
     assert all((lag[horizon + 1] == forecast[horizon]).all() for horizon in (1, 2, 3))

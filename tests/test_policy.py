@@ -77,8 +77,8 @@ def test_policy_for_several_dates_equals_one_run_per_date(awkward):
     dates = [day(30), day(380), day(381), day(429)]
     together = materialize(reorder_points_on(awkward.sales, awkward.catalog, dates))
     for as_of in dates:
-        known = awkward.sales.where(F.col("date") <= as_of)
-        assert_same(together.where(F.col("as_of") == as_of).drop("as_of"), policy.policy_from_sales(known, awkward.catalog))
+        alone = policy.policy_from_sales(awkward.sales.where(F.col("date") <= as_of), awkward.catalog)
+        assert_same(together.where(F.col("as_of") == as_of).drop("as_of"), alone)
 
 
 def test_action_list_rounds_halves_up_and_alerts_to_even(spark):
@@ -101,22 +101,27 @@ def test_message_shows_unknown_values_as_nan(spark):
     ]
 
 
-@pytest.mark.parametrize(("units", "mean", "shown"), [(-1, 100.0, "= 0.0 days"), (-(10**9), 0.01, "= -100000000000.0 d")])
+@pytest.mark.parametrize(("units", "mean", "shown"), [(-1, 100.0, "0.0"), (-(10**9), 0.01, "-100000000000.0")])
 def test_message_has_no_signed_zero_and_no_exponent(spark, units, mean, shown):
     (message,) = values(alerts.open_alerts(alerts_for(spark, {"S": units}, avg_daily_demand=mean)), "alert_message")
-    assert shown in message
+    assert f"= {shown} days" in message
 
 
 @pytest.mark.parametrize(
     ("quantity", "demands", "expected"),
-    [(10, [1, 1, 1], [4, 3, 3]), (7, [0, -5, None], [3, 2, 2]), (5, [1, 0, 3, 3], [1, 0, 2, 2]), (3, [2] * 40, [1] * 3)],
+    [
+        (10, [1, 1, 1], [4, 3, 3]),
+        (7, [0, -5, None], [3, 2, 2]),
+        (5, [1, 0, 3, 3], [1, 0, 2, 2]),
+        (3, [2] * 40, [1] * 3 + [0] * 37),
+    ],
 )
 def test_allocation_gives_leftovers_to_the_largest_remainders(spread_spark, quantity, demands, expected):
     order = [("S", "REORDER NOW", quantity)]
     actions = frame(spread_spark, "sku_id string, action string, suggested_order_qty long", order)
     sales = table(spread_spark, "daily_sales", [sale(0, units, site=f"F{n:02d}") for n, units in enumerate(demands)])
     allocated = values(order_allocation(actions, sales), "allocated_units", by="fc_id")
-    assert allocated == expected + [0] * (len(demands) - len(expected))
+    assert allocated == expected
 
 
 def test_transfers_pair_the_largest_surplus_with_the_largest_need_within_a_region(spread_spark):

@@ -64,7 +64,7 @@ def test_risk_cases_and_labels_match_a_brute_force_search(awkward):
 
 def test_risk_inputs_use_no_later_rows(awkward):
     known = F.col("date") <= day(6 + 7 * 40)
-    cases = [weekly_cases(sales, awkward.catalog, awkward.as_of) for sales in (awkward.sales, awkward.sales.where(known))]
+    cases = [weekly_cases(rows, awkward.catalog, awkward.as_of) for rows in (awkward.sales, awkward.sales.where(known))]
     assert_same(*[each.where(known).drop("stocked_out") for each in cases])
 
 
