@@ -5,10 +5,10 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from stockwright.jobs import daily_alerts, exchange, merges, report
-from stockwright.jobs.replenishment import STAGES, ReplenishmentRun
+from stockwright.jobs import analytics, daily_alerts, exchange, merges, report
+from stockwright.jobs.replenishment import STAGES, TABLES, ReplenishmentRun
 from stockwright.models.selection import CANDIDATES
 from stockwright.operators.policy import policy_from_sales
 from stockwright.plans.directory import named_queries
@@ -97,13 +97,30 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one ready-made query, and show its first rows or write them all as Parquet."""
-    result = named_queries()[args.name](spark, args.input)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(named_queries()[args.name](spark, args.input), args.output)
+
+
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a Spark SQL statement over sales, catalog and stock and the seven analytics views."""
+    inputs = _inputs(spark, args)
+    for table in TABLES:
+        inputs.read(table).createOrReplaceTempView(table)
+    analytics.register_views(analytics.analyze(inputs))
+    _deliver(spark.sql(args.statement), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=80)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stockwright", description="Retail replenishment planning on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -112,7 +129,8 @@ def build_parser() -> argparse.ArgumentParser:
         options = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
         options.set_defaults(action=action)
         options.add_argument("--input", required=True, help="folder to read from")
-        options.add_argument("--output", required=action is not query, help="folder to write to")
+        options.add_argument("--output", required=action not in (query, sql), help="folder to write to")
+        options.add_argument("--conf", type=_setting, action="append", metavar="KEY=VALUE", help="a Spark setting")
         if any_format:
             options.add_argument("--format", choices=FORMATS, default="parquet", help="format of the input tables")
         return options
@@ -142,6 +160,7 @@ def build_parser() -> argparse.ArgumentParser:
     allow_crlf(options)
 
     command(query, any_format=False).add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
+    command(sql).add_argument("statement")
     return parser
 
 
@@ -149,4 +168,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("stockwright").setLevel(logging.INFO)
-    args.action(SparkSession.getActiveSession() or build_session(), args)
+    args.action(SparkSession.getActiveSession() or build_session(settings=dict(args.conf or ())), args)

@@ -5,7 +5,7 @@ from functools import partial
 
 from stockwright.models.anomalies import MOST_ABNORMAL_FIRST, anomaly_rate, find_anomalies
 from stockwright.operators.alerts import alert_message, most_urgent_first, reorder_alerts, urgency_counts
-from stockwright.operators.backtest import backtest_inputs, backtest_reorder_point
+from stockwright.operators.backtest import backtest_inputs, backtest_reorder_point, recent_series
 from stockwright.operators.demand import weekly_demand
 from stockwright.operators.impact import policy_impact
 from stockwright.session import side_by_side
@@ -35,7 +35,8 @@ def publish_alerts(inputs: Inputs, results: Results) -> None:
 
 def publish_impact(inputs: Inputs, results: Results) -> None:
     """Publish the recorded fill rate of the last 12 weeks next to the one the policy would have reached."""
-    replay = backtest_reorder_point(backtest_inputs(inputs.sales, results.read("reorder_points"), as_of=inputs.as_of))
+    points = results.read("reorder_points")
+    replay = backtest_reorder_point(backtest_inputs(recent_series(inputs.sales, as_of=inputs.as_of), points))
     results.publish(policy_impact=policy_impact(inputs.sales, replay, as_of=inputs.as_of))
 
 

@@ -10,6 +10,7 @@ from stockwright.operators.csv_lines import sort_out_lines
 from stockwright.operators.stock import inventory_snapshot
 from stockwright.session import side_by_side
 from stockwright.sources.csv_files import read_csv, write_csv
+from stockwright.sources.folders import replacing
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.landing import read_landing
 from stockwright.sources.schemas import INPUTS, LONG, SALES, TEXT, conform, schema
@@ -20,7 +21,7 @@ SOURCE_TABLES = ("daily_sales", "sku_master", "inventory_snapshot", "fulfillment
 
 def quarantine_lines(rejected: DataFrame, path: str) -> DataFrame:
     """Store rejected lines in place of those of an earlier run, and return them as stored."""
-    rejected.write.mode("overwrite").parquet(path)
+    replacing(rejected, path).parquet(path)
     return rejected.sparkSession.read.schema(QUARANTINE).parquet(path)
 
 

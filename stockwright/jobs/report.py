@@ -12,7 +12,7 @@ from stockwright.operators.impact import impact_metrics
 from stockwright.operators.policy import align_to_catalog, reorder_points_stepwise
 from stockwright.session import side_by_side
 from stockwright.sources.csv_files import read_csv, write_csv
-from stockwright.sources.folders import Journal
+from stockwright.sources.folders import Journal, replacing
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.results import Results
 from stockwright.sources.workspace import materialize
@@ -64,10 +64,11 @@ class Report:
         return self.spark.read.schema(schema).format(contents["format"]).load(path)
 
     def _write(self, name: str, df: DataFrame, format: str) -> None:
+        path = f"{self.folder}/{name}"
         if format == "csv":
-            write_csv(df, f"{self.folder}/{name}")
+            write_csv(df, path)
         else:
-            df.write.mode("overwrite").format(format).save(f"{self.folder}/{name}")
+            replacing(df, path).format(format).save(path)
 
 
 def report_datasets(inputs: Inputs, results: Results, accuracy: str = "model_comparison") -> dict[str, DataFrame]:

@@ -55,14 +55,16 @@ def demand_series(sales: DataFrame) -> DataFrame:
     )
 
 
-def backtest_inputs(
-    sales: DataFrame, points: DataFrame, days: int = RECENT_DAYS, as_of: date | None = None
-) -> DataFrame:
-    """The recent demand series of each SKU that has a reorder point, with its policy and ``site_count``.
+def recent_series(sales: DataFrame, days: int = RECENT_DAYS, as_of: date | None = None) -> DataFrame:
+    """The :func:`demand_series` of a trailing window, stored so that any number of policies can be replayed."""
+    return materialize(demand_series(trailing_window(sales, days, as_of)))
+
+
+def backtest_inputs(series: DataFrame, points: DataFrame) -> DataFrame:
+    """The :func:`recent_series` of each SKU that has a reorder point, with its policy and ``site_count``.
 
     ``points`` may hold a few scenarios per SKU, and every series then appears once for each.
     """
-    series = materialize(demand_series(trailing_window(sales, days, as_of)))
     site_counts = series.groupBy("sku_id").agg(F.count("*").alias("site_count"))
     policy = materialize(points.join(site_counts, "sku_id")).where("reorder_point_units IS NOT NULL")
     return lookup(series, policy, "sku_id")

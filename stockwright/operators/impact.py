@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.measures import percent, total, totals, translate
-from stockwright.operators.backtest import backtest_inputs, backtest_reorder_point
+from stockwright.operators.backtest import backtest_inputs, backtest_reorder_point, recent_series
 from stockwright.operators.joins import single_row
 from stockwright.operators.periods import latest_date, trailing_window
 from stockwright.operators.policy import SERVICE_TARGET_PCT, policy_from_sales, with_reorder_levels
 from stockwright.operators.service import RECENT_DAYS, recent_fill_rate, with_fill_rate
+from stockwright.session import side_by_side
 
 SWEEP_Z = (0.0, 1.28, 1.65, 2.05)
 SEARCH_Z = tuple(step / 4 for step in range(17))
@@ -22,6 +23,16 @@ def _replay_totals() -> list[Column]:
     return [*totals("demand_units"), *[F.round(total(name), 9).alias(name) for name in ("sold_units", "lost_units")]]
 
 
+def series_and_policy(
+    sales: DataFrame, catalog: DataFrame, as_of: date, policy_date: date | None = None, days: int = RECENT_DAYS
+) -> list[DataFrame]:
+    """What a replay starts from: the demand up to ``as_of``, and the policy as of then or of ``policy_date``."""
+    return side_by_side(
+        sales.sparkSession,
+        [lambda: recent_series(sales, days, as_of), lambda: policy_from_sales(sales, catalog, policy_date or as_of)],
+    )
+
+
 def policy_impact(
     sales: DataFrame, backtest: DataFrame, days: int = RECENT_DAYS, as_of: date | None = None
 ) -> DataFrame:
@@ -63,11 +74,11 @@ def out_of_sample_impact(
     :func:`policy_impact` flatters the policy, whose statistics come from the very days that it replays.
     """
     as_of = as_of or latest_date(sales)
-    points = policy_from_sales(sales, catalog, as_of - timedelta(days=days))
+    series, points = series_and_policy(sales, catalog, as_of, as_of - timedelta(days=days), days)
     recorded = trailing_window(sales, days, as_of).groupBy("sku_id").agg(total("sold_units").alias("actual"))
     demand, actual, replayed = F.sum("demand_units"), F.sum("actual"), F.sum("sold_units").cast("double")
     return (
-        backtest_reorder_point(backtest_inputs(sales, points, days, as_of))
+        backtest_reorder_point(backtest_inputs(series, points))
         .groupBy("sku_id", "abc_class")
         .agg(*totals("demand_units", "sold_units"))
         .join(recorded, "sku_id")
@@ -83,31 +94,24 @@ def out_of_sample_impact(
     )
 
 
-def _replay_scenarios(
-    sales: DataFrame, points: DataFrame, levels: Sequence[float], days: int, as_of: date | None
-) -> DataFrame:
-    """Replay totals per SKU and z, numbered from 1 in ``scenario``. The sales are read and shuffled once."""
+def _replay_scenarios(series: DataFrame, points: DataFrame, levels: Sequence[float]) -> DataFrame:
+    """Replay totals per SKU and z, numbered from 1 in ``scenario``. A series is repeated only after its join."""
     scenarios = points.select("*", F.posexplode(F.lit([float(z) for z in levels])).alias("index", "z"))
     policy = with_reorder_levels(scenarios, F.col("z")).withColumn("scenario", F.col("index") + 1).drop("index", "z")
     return (
-        backtest_reorder_point(backtest_inputs(sales, policy, days, as_of))
+        backtest_reorder_point(backtest_inputs(series, policy))
         .groupBy("sku_id", "abc_class", "scenario", "service_level_z", "safety_stock_units", "reorder_point_units")
         .agg(*_replay_totals())
     )
 
 
 def service_level_sweep(
-    sales: DataFrame,
-    points: DataFrame,
-    catalog: DataFrame,
-    levels: Sequence[float] = SWEEP_Z,
-    days: int = RECENT_DAYS,
-    as_of: date | None = None,
+    series: DataFrame, points: DataFrame, catalog: DataFrame, levels: Sequence[float] = SWEEP_Z
 ) -> DataFrame:
     """Per class and z: the replayed fill rate against the money held in safety stock."""
     safety_value = F.col("safety_stock_units").cast("decimal(24,1)") * F.col("unit_cost")
     return (
-        _replay_scenarios(sales, points, levels, days, as_of)
+        _replay_scenarios(series, points, levels)
         .join(catalog.select("sku_id", "unit_cost"), "sku_id")
         .groupBy("abc_class", "scenario", "service_level_z")
         .agg(F.count("*").alias("sku_count"), total(safety_value).alias("safety_stock_value"), *_replay_totals())
@@ -116,13 +120,7 @@ def service_level_sweep(
     )
 
 
-def service_level_search(
-    sales: DataFrame,
-    points: DataFrame,
-    candidates: Sequence[float] = SEARCH_Z,
-    days: int = RECENT_DAYS,
-    as_of: date | None = None,
-) -> DataFrame:
+def service_level_search(series: DataFrame, points: DataFrame, candidates: Sequence[float] = SEARCH_Z) -> DataFrame:
     """Per SKU: the smallest z whose replay reaches the class's target, or the largest if none does.
 
     More safety stock shifts the days on which orders fall and can lower the fill rate, so bisection would
@@ -133,7 +131,7 @@ def service_level_search(
     outcome = F.struct(z, met, "safety_stock_units", "reorder_point_units", fill_rate)
     preference = F.struct(~met, F.when(met, z).otherwise(-z))
     return (
-        with_fill_rate(_replay_scenarios(sales, points, candidates, days, as_of))
+        with_fill_rate(_replay_scenarios(series, points, candidates))
         .withColumn("target_pct", translate("abc_class", SERVICE_TARGET_PCT))
         .withColumn("target_met", (demand <= 0) | (F.col("sold_units") * 100 >= demand * F.col("target_pct")))
         .groupBy("sku_id", "abc_class", "target_pct")

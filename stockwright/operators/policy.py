@@ -14,7 +14,9 @@ from stockwright.operators.joins import lookup
 from stockwright.operators.periods import latest_date
 from stockwright.operators.revenue import sku_revenue
 from stockwright.operators.stock import network_on_hand, site_on_hand
+from stockwright.session import side_by_side
 from stockwright.sources.schemas import PAIR, RESULTS
+from stockwright.sources.workspace import materialize
 
 # Per class: the service level in percent, and the normal quantile that belongs to it.
 SERVICE_TARGET_PCT = {"A": 98, "B": 95, "C": 90}
@@ -78,7 +80,10 @@ def policy_from_sales(sales: DataFrame, catalog: DataFrame, as_of: date | None =
     """:func:`reorder_points` straight from the sales, with the default windows ending on ``as_of``."""
     as_of = as_of or latest_date(sales)
     revenue = sku_revenue(sales, catalog, as_of=as_of).select("sku_id", "revenue_12m")
-    return reorder_points(demand_stats(sales, as_of=as_of), abc_classification(revenue), catalog)
+    stats, classified = side_by_side(
+        sales.sparkSession, [lambda: materialize(demand_stats(sales, as_of=as_of)), lambda: abc_classification(revenue)]
+    )
+    return reorder_points(stats, classified, catalog)
 
 
 def reorder_actions(points: DataFrame, snapshot: DataFrame, cover_days: int = COVER_DAYS) -> DataFrame:

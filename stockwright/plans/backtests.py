@@ -4,14 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.models import walk_forward
 from stockwright.operators import backtest, impact
-from stockwright.plans.policy import (
-    CLASS_TARGET,
-    REORDER_POINT,
-    REORDER_POINTS_SQL,
-    SAFETY_STOCK,
-    current_policy,
-    reorder_points_sql,
-)
+from stockwright.plans.policy import CLASS_TARGET, REORDER_POINT, REORDER_POINTS_SQL, SAFETY_STOCK, reorder_points_sql
 from stockwright.plans.preparation import SKU_LOCATIONS_SQL
 from stockwright.plans.service import RECENT_FILL_RATE_SQL
 from stockwright.plans.sql import FIRST_DAY, LAST_DAY, half_even, last_days, scaled, total
@@ -21,9 +14,12 @@ from stockwright.sources.schemas import PAIR, decimals_as_double
 REPLAY_TOTALS = ["demand_units", "sold_units", "lost_units", "closing_stock_units", "orders_placed"]
 
 
+def _series_and_policy(inputs: Inputs) -> list[DataFrame]:
+    return impact.series_and_policy(inputs.sales, inputs.catalog, inputs.as_of)
+
+
 def _replayed(inputs: Inputs) -> DataFrame:
-    series = backtest.backtest_inputs(inputs.sales, current_policy(inputs), as_of=inputs.as_of)
-    return backtest.backtest_reorder_point(series)
+    return backtest.backtest_reorder_point(backtest.backtest_inputs(*_series_and_policy(inputs)))
 
 
 def _site_replay_sql(points: str) -> str:
@@ -181,8 +177,7 @@ GROUP BY abc_class
 def service_level_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Per class, the replayed fill rate and the money held in safety stock at four service levels."""
     inputs = Inputs(spark, folder)
-    sweep = impact.service_level_sweep(inputs.sales, current_policy(inputs), inputs.catalog, as_of=inputs.as_of)
-    return decimals_as_double(sweep)
+    return decimals_as_double(impact.service_level_sweep(*_series_and_policy(inputs), inputs.catalog))
 
 
 SERVICE_LEVEL_SWEEP_SQL = f"""
@@ -197,8 +192,7 @@ GROUP BY abc_class, service_level_z
 
 def service_level_search(spark: SparkSession, folder: str) -> DataFrame:
     """For each SKU, the smallest safety factor whose replay reaches its class's service target."""
-    inputs = Inputs(spark, folder)
-    return impact.service_level_search(inputs.sales, current_policy(inputs), as_of=inputs.as_of)
+    return impact.service_level_search(*_series_and_policy(Inputs(spark, folder)))
 
 
 SERVICE_LEVEL_SEARCH_SQL = f"""

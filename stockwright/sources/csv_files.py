@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stockwright.sources.folders import replacing
+
 # RFC 4180 quoting, with blanks and backslashes left alone so that any text survives a round trip.
 DIALECT = {
     "header": True,
@@ -16,7 +18,7 @@ DIALECT = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a dataset with a header in every file, in place of an earlier one."""
-    df.write.mode("overwrite").options(**DIALECT).csv(path)
+    replacing(df, path).options(**DIALECT).csv(path)
 
 
 def read_csv(

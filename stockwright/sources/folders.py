@@ -4,7 +4,7 @@ import json
 import uuid
 from bisect import bisect_left
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 class Folder:
@@ -57,6 +57,14 @@ class Folder:
         return self._jvm.org.apache.hadoop.fs.Path(self._root, name)
 
 
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier dataset at ``path``. A path that holds anything else is refused."""
+    others = [name for name in Folder(df.sparkSession, path).names() if not name.startswith("part-")]
+    if others:
+        raise FileExistsError(f"{path} holds {others[0]}, so it is not a dataset that may be replaced")
+    return df.write.mode("overwrite")
+
+
 class Scratch(Folder):
     """A new folder under a fresh name in ``parent``. It is removed when the application ends, if not before."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stockwright.models import walk_forward
 from stockwright.models.trees import RandomForest
-from stockwright.operators.backtest import backtest_inputs, backtest_periodic_review, backtest_reorder_point
+from stockwright.operators import backtest
 from stockwright.operators.impact import policy_impact
 from tests.comparison import assert_same
 from tests.tables import day, frame, sale, table, values
@@ -20,21 +20,26 @@ OUTCOME = ["sold_units", "lost_units", "closing_stock_units", "orders_placed"]
 TINY_FOREST = RandomForest(trees=2, depth=4)
 
 
+def replayed(sales, reorder_point, safety_stock, lead_time, minimum):
+    points = frame(sales.sparkSession, POINTS, [("S", reorder_point, safety_stock, lead_time, minimum)])
+    return backtest.backtest_reorder_point(backtest.backtest_inputs(backtest.recent_series(sales), points))
+
+
 def test_reorder_point_replay(spark):
     sales = table(spark, "daily_sales", [sale(offset, units) for offset, units in enumerate([3, 7, 3, 3, 6])])
-    replay = backtest_reorder_point(backtest_inputs(sales, frame(spark, POINTS, [("S", 6.0, 2.0, 2, 5)])))
+    replay = replayed(sales, 6.0, 2.0, 2, 5)
     assert values(replay, *OUTCOME) == [(20, 2, 4, 3)]
 
 
 def test_an_order_due_on_a_missing_day_arrives_with_the_next_recorded_one(spark):
     sales = table(spark, "daily_sales", [sale(0, 8), sale(5, 8)])
-    replay = backtest_reorder_point(backtest_inputs(sales, frame(spark, POINTS, [("S", 6.0, 2.0, 2, None)])))
+    replay = replayed(sales, 6.0, 2.0, 2, None)
     assert values(replay, *OUTCOME) == [(16, 0, 0, 2)]
 
 
 def test_thirds_of_a_unit_add_up_to_whole_lost_units(spark):
     sales = table(spark, "daily_sales", [sale(0, 1, site=site) for site in "ABC"])
-    replay = backtest_reorder_point(backtest_inputs(sales, frame(spark, POINTS, [("S", 2.0, 0.0, 9, 0)])))
+    replay = replayed(sales, 2.0, 0.0, 9, 0)
     impact = policy_impact(sales, replay).first()
     assert (impact.lost_sales_after_est, impact.fill_rate_after_pct, impact.improvement_pp) == (1, 66.67, -33.33)
 
@@ -43,7 +48,7 @@ def test_periodic_review_replay(spark):
     sales = table(spark, "daily_sales", [sale(offset, 3) for offset in range(8)])
     plan = {"base_daily_demand": Decimal(2), "assigned_fcs": "F", "supplier_lead_time_days": 2, "moq_units": 5}
     catalog = table(spark, "sku_master", [plan | {"sku_id": "S"}])
-    assert values(backtest_periodic_review(sales, catalog, opening_days=2), *OUTCOME) == [(21, 3, 0, 2)]
+    assert values(backtest.backtest_periodic_review(sales, catalog, opening_days=2), *OUTCOME) == [(21, 3, 0, 2)]
 
 
 def replay_by_hand(weeks):

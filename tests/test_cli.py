@@ -20,6 +20,15 @@ def test_a_query_can_be_written_out(spark, awkward_folder, tmp_path):
     assert_same(spark.read.parquet(f"{tmp_path}/stats"), expected_result(awkward_folder, "demand_stats"))
 
 
+def test_sql_can_join_input_tables_and_views(spark, awkward_folder, tmp_path):
+    statement = """
+        SELECT abc_class, sum(demand_units) AS total_demand_units
+        FROM daily_sales JOIN v_abc_classification USING (sku_id) GROUP BY abc_class"""
+    main(["sql", statement, "--input", awkward_folder, "--output", f"{tmp_path}/totals"])
+    expected = expected_result(awkward_folder, "fill_rate_by_class").select(["abc_class", "total_demand_units"])
+    assert_same(spark.read.parquet(f"{tmp_path}/totals"), expected)
+
+
 @pytest.mark.parametrize(
     ("command", "written"),
     [

@@ -33,6 +33,13 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     assert_same(read_csv(spark, str(tmp_path), CATALOG), catalog)
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(spark.range(1), str(tmp_path))
+    assert os.listdir(tmp_path) == ["notes.txt"]
+
+
 def test_exported_tables_come_back_with_the_same_rows(awkward, tmp_path):
     copies = export_source_tables(awkward, str(tmp_path))
     for name in ("daily_sales", "inventory_snapshot", "fulfillment_centers"):
