@@ -16,6 +16,11 @@ def totals(*columns: str) -> list[Column]:
     return [total(column).alias(column) for column in columns]
 
 
+def sums(*columns: str) -> list[Column]:
+    """The sum of each column under its own name, null when there is nothing to add."""
+    return [F.sum(column).alias(column) for column in columns]
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``part`` as an unrounded percentage of ``whole``; null when that is zero."""
     return F.try_divide(part, whole) * 100

@@ -11,13 +11,19 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TUESDAY_TO_MONDAY = (1, 2, 3, 4, 5, 6, 0)
+DAYS = range(7)
+# A row's day of the planning week, from 0 for Tuesday. Day 5 of the Unix epoch was a Tuesday.
+_DAY = "pmod(unix_date(date) - 5, 7)"
 
 
 def per_day(aggregate: Callable[[Column], Column], value: Column) -> list[Column]:
     """``aggregate`` of ``value`` for each day of the week in order; null for a day without rows."""
-    weekday = F.weekday("date")
-    return [aggregate(F.when(weekday == day, value)) for day in TUESDAY_TO_MONDAY]
+    return [aggregate(F.when(F.expr(f"{_DAY} = {day}"), value)) for day in DAYS]
+
+
+def by_day(column: str) -> Column:
+    """One SKU and site's seven values of a column as an array, with re-sent rows counted once."""
+    return F.array(per_day(F.max, F.col(column))).alias(column)
 
 
 def total_without_copies(value: Column) -> Column:
@@ -25,6 +31,11 @@ def total_without_copies(value: Column) -> Column:
     return reduce(add, map(F.zeroifnull, per_day(F.max, value)))
 
 
+def day_bits(condition: Column) -> Column:
+    """A number with bit ``d`` set if some row of the week's day ``d`` meets ``condition``."""
+    return F.bit_or(F.when(condition, F.expr(f"shiftleft(1, {_DAY})")).otherwise(0))
+
+
 def days_with(condition: Column) -> Column:
     """The number of the week's days on which some row meets ``condition``."""
-    return F.bit_count(F.bit_or(F.when(condition, F.expr("shiftleft(1, weekday(date))")).otherwise(0)))
+    return F.bit_count(day_bits(condition))

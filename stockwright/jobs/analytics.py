@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.operators import classes, demand, policy, revenue, service
-from stockwright.session import side_by_side
+from stockwright.operators import classes, demand, policy, service, summary
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.results import Results
 from stockwright.sources.schemas import decimals_as_double
@@ -34,17 +33,11 @@ VIEWS = {
 
 
 def analyze(inputs: Inputs) -> dict[str, DataFrame]:
-    """All results of the stage by name. They share three per-SKU summaries, each taken from the sales once."""
-    sales, catalog, as_of = inputs.sales, inputs.catalog, inputs.as_of
-    earned = revenue.sku_revenue(sales, catalog, as_of=as_of)
-    classified, stats, history = side_by_side(
-        inputs.spark,
-        [
-            lambda: materialize(classes.abc_classification(earned)),
-            lambda: materialize(demand.demand_stats(sales, as_of=as_of)),
-            lambda: materialize(service.sku_totals(sales)),
-        ],
-    )
+    """All results of the stage by name. Those that are published share a single pass over the sales."""
+    sales, catalog = inputs.sales, inputs.catalog
+    history = materialize(summary.sku_summary(sales, inputs.as_of))
+    stats, earned = summary.stats_of(history), summary.revenue_of(history, catalog)
+    classified = materialize(classes.abc_classification(earned))
     points = materialize(policy.reorder_points(stats, classified, catalog))
     actions = policy.reorder_actions(points, inputs.snapshot)
     return {

@@ -33,7 +33,8 @@ class CorrectedSales:
 
     def merge(self, corrections: DataFrame) -> None:
         """Apply updates, inserts and deletes, rewriting only the weeks in which something changes."""
-        changes = SALES_CORRECTIONS.not_yet_applied(self.table.read(self.table.partitions_of(corrections)), corrections)
+        winners = SALES_CORRECTIONS.winners(corrections)
+        changes = SALES_CORRECTIONS.not_yet_applied(self.table.read_around(winners), winners)
         was_reported = F.coalesce("replaced.was_reported", F.lit(False))
         self.table.upsert(changes.withColumn("was_reported", was_reported).drop("replaced"))
 
@@ -59,7 +60,8 @@ class UpdatedCatalog:
 
     def merge(self, updates: DataFrame) -> None:
         """Apply changes, new listings and delistings."""
-        self.table.upsert(CATALOG_UPDATES.not_yet_applied(self.table.read(), updates).drop("replaced"))
+        changes = CATALOG_UPDATES.not_yet_applied(self.table.read(), CATALOG_UPDATES.winners(updates))
+        self.table.upsert(changes.drop("replaced"))
 
     def read(self) -> DataFrame:
         """The listed SKUs, with the ``last_update_id`` of those that were changed."""

@@ -8,6 +8,7 @@ from stockwright.functions.measures import percent
 from stockwright.models import isolation
 from stockwright.operators.joins import single_row
 from stockwright.operators.ranking import top_rows
+from stockwright.operators.sizes import over_all_cores
 from stockwright.operators.trend import DROP, SPIKE, trend_ratio
 from stockwright.sources.schemas import RESULTS, SKU_WEEK
 
@@ -53,9 +54,14 @@ def demand_anomalies(scores: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def score_weeks(weekly: DataFrame) -> DataFrame:
+    """:func:`isolation_scores` straight from weekly demand, with the default settings."""
+    return isolation_scores(trend_ratio(over_all_cores(weekly, "sku_id")))
+
+
 def find_anomalies(weekly: DataFrame, catalog: DataFrame) -> DataFrame:
     """:func:`demand_anomalies` straight from weekly demand, with the default settings."""
-    return demand_anomalies(isolation_scores(trend_ratio(weekly)), catalog)
+    return demand_anomalies(score_weeks(weekly), catalog)
 
 
 def top_anomalies(anomalies: DataFrame, k: int = 8) -> DataFrame:

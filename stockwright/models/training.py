@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockwright.sources.workspace import enable_checkpoints
 
-ROWS_PER_TASK = 25_000
+ROWS_PER_TASK = 60_000
 MOST_ROWS_PER_TASK = 2_000_000
 
 
@@ -26,8 +26,9 @@ class Learner(Protocol):
 
 
 def as_vector(inputs: Sequence[Column | str]) -> Column:
-    """Columns as MLlib's ``features`` vector, all taken as plain numbers."""
-    return array_to_vector(F.array(*inputs).cast("array<double>")).alias("features")
+    """Columns as MLlib's ``features`` vector, all taken as plain numbers. Its declared size saves MLlib a job."""
+    size = {"ml_attr": {"num_attrs": len(inputs)}}
+    return array_to_vector(F.array(*inputs).cast("array<double>")).alias("features", metadata=size)
 
 
 @dataclass(frozen=True)

@@ -27,7 +27,9 @@ from stockwright.sources.workspace import materialize
 UNSCALED_SHARE = 0.99
 TREES_PER_GROVE = 25
 # Every task ships a histogram per tree node, so deep trees need more rows per task to be worth it.
-FOREST_ROWS_PER_TASK = 100_000
+FOREST_ROWS_PER_TASK = 250_000
+# A forest leaves these free, so that the many short jobs of boosting do not queue behind its long ones.
+SPARE_CORES = 2
 
 
 def _level() -> Column:
@@ -126,8 +128,7 @@ class RandomForest:
             for grove in range(groves)
         ]
         fits = [partial(estimator.fit, training.rows) for estimator in estimators]
-        # Some cores stay free, so that the many short jobs of boosting do not queue behind these long ones.
-        at_once = max(2, spark.sparkContext.defaultParallelism // training.partitions - 2)
+        at_once = max(2, (spark.sparkContext.defaultParallelism - SPARE_CORES) // training.partitions)
         return TreeForecaster(self.name, side_by_side(spark, fits, at_once), ceiling)
 
 

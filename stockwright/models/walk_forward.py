@@ -19,7 +19,7 @@ from stockwright.operators import replay
 from stockwright.operators.alerts import EXTRA_COVER_DAYS
 from stockwright.operators.baselines import forecast_moving_average
 from stockwright.operators.demand import weekly_demand
-from stockwright.operators.features import forecast_features
+from stockwright.operators.features import FEATURE_TABLE, forecast_features
 from stockwright.operators.joins import lookup, stack
 from stockwright.operators.periods import latest_date
 from stockwright.operators.policy_history import reorder_points_on
@@ -71,7 +71,7 @@ def weekly_plans(
 ) -> DataFrame:
     """Per SKU and week in ``origins``: forecast, class, safety stock and supply terms, from earlier rows only."""
     weekly = materialize(weekly_demand(sales))
-    features = forecast_features(weekly, catalog)
+    features = materialize(forecast_features(weekly, catalog).select(FEATURE_TABLE))
     upcoming = materialize(with_planned_promotions(features.where(F.col("week_start").isin(origins)), promotions))
     eves = [origin - timedelta(days=1) for origin in origins]
     refits = [partial(_forecast_week, features, upcoming, origin, learner) for origin in origins]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stockwright.operators.joins import lookup
 from stockwright.sources.schemas import SALES, SALES_KEY
+from stockwright.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -27,16 +28,20 @@ class ChangeFeed:
         winner = F.max(F.struct(*self.version, *values)).alias("winner")
         return changes.groupBy(*self.key).agg(winner).select(*self.key, "winner.*")
 
-    def not_yet_applied(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """The winning changes that are newer than the stored row, with that row in the struct ``replaced``.
+    def winners(self, changes: DataFrame) -> DataFrame:
+        """:meth:`latest`, stored so that a join knows its size and spares the other side a shuffle if it can."""
+        return materialize(self.latest(changes))
+
+    def not_yet_applied(self, stored: DataFrame, winners: DataFrame) -> DataFrame:
+        """The :meth:`winners` that are newer than the stored row, with that row in the struct ``replaced``.
 
         ``stored`` has one row per key, deleted keys included, and a null version where never changed.
         """
         key = list(self.key)
-        held = stored.join(changes.select(*key).distinct(), key, "left_semi")
+        held = stored.join(winners, key, "left_semi")
         replaced = F.struct(*[name for name in stored.columns if name not in key]).alias("replaced")
         newer = F.struct(*self.version) > F.struct(*[F.col(f"replaced.{name}").alias(name) for name in self.version])
-        return self.latest(changes).join(held.select(*key, replaced), key, "left").where(newer)
+        return winners.join(held.select(*key, replaced), key, "left").where(newer)
 
 
 SALES_CORRECTIONS = ChangeFeed(key=SALES_KEY, version=("corrected_at", "correction_id"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.dates import last_monday, week_start
 from stockwright.functions.exact import WIDE, divide_half_up, doubled_root
-from stockwright.functions.measures import totals
+from stockwright.functions.measures import sums, totals
 from stockwright.functions.weekdays import total_without_copies
 from stockwright.operators.periods import latest_date, trailing_window
 from stockwright.operators.ranking import top_rows
@@ -26,7 +26,7 @@ MOMENTS = ("days_observed", "days_valued", "demand_sum", "demand_squares")
 
 def daily_demand(sales: DataFrame, by: Sequence[str] = ("sku_id",)) -> DataFrame:
     """Demand, sales and lost sales per date and SKU. Every row counts; a sum without values is null."""
-    return sales.groupBy("date", *by).agg(*[F.sum(name).alias(name) for name in FLOW_UNITS])
+    return sales.groupBy("date", *by).agg(*sums(*FLOW_UNITS))
 
 
 def weekly_demand(sales: DataFrame, *, count_copies: bool = True) -> DataFrame:
@@ -53,11 +53,6 @@ def day_moments() -> dict[str, Column]:
     return dict(zip(MOMENTS, [F.lit(1), has_value, demand, demand.cast(WIDE) * demand], strict=True))
 
 
-def sum_moments(moments: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add up the ``MOMENTS`` of several days or periods."""
-    return moments.groupBy(*by).agg(*[F.sum(name).alias(name) for name in MOMENTS])
-
-
 def _scatter() -> Column:
     """The population variance times the squared number of values, which is a whole number."""
     return F.col("days_valued") * F.col("demand_squares") - F.col("demand_sum").cast(WIDE) * F.col("demand_sum")
@@ -83,7 +78,7 @@ def demand_stats(
     Only recorded dates count. A date whose demand is all null is observed but has no value.
     """
     daily = daily_demand(trailing_window(sales, days, as_of), by)
-    return rounded_stats(sum_moments(daily.withColumns(day_moments()), by))
+    return rounded_stats(daily.withColumns(day_moments()).groupBy(*by).agg(*sums(*MOMENTS)))
 
 
 def top_demand_skus(stats: DataFrame, k: int = 10) -> DataFrame:

@@ -6,18 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.operators.sizes import fits_broadcast
 from stockwright.sources.workspace import materialize
 
 # A key with at least this share of the rows is hot, so there are never more than 1 / HOT_SHARE of them.
 HOT_SHARE = 0.001
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether a frame's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", *, derived: bool = False
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The reorder policy: safety stock and reorder points from demand, lead time and revenue class."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 from stockwright.functions.exact import WIDE, divide_half_up, doubled_root, scaled
 from stockwright.functions.measures import translate
 from stockwright.operators.classes import abc_classification
-from stockwright.operators.demand import STATS_DAYS, demand_stats
+from stockwright.operators.demand import MOMENTS, STATS_DAYS, demand_stats, rounded_stats
 from stockwright.operators.joins import lookup
-from stockwright.operators.periods import latest_date
-from stockwright.operators.revenue import sku_revenue
+from stockwright.operators.periods import latest_date, trailing_window
+from stockwright.operators.revenue import REVENUE_DAYS, at_catalog_prices
 from stockwright.operators.stock import network_on_hand, site_on_hand
-from stockwright.session import side_by_side
+from stockwright.operators.summary import sku_summary
 from stockwright.sources.schemas import PAIR, RESULTS
-from stockwright.sources.workspace import materialize
 
 # Per class: the service level in percent, and the normal quantile that belongs to it.
 SERVICE_TARGET_PCT = {"A": 98, "B": 95, "C": 90}
 SERVICE_Z = {"A": 2.05, "B": 1.65, "C": 1.28}
 COVER_DAYS = 21
 REORDER_NOW = "REORDER NOW"
+SUPPLY_TERMS = ("supplier_lead_time_days", "moq_units")
 
 
 def with_reorder_levels(df: DataFrame, z: Column, *, stepwise: bool = False) -> DataFrame:
@@ -49,8 +49,7 @@ def with_reorder_levels(df: DataFrame, z: Column, *, stepwise: bool = False) ->
 
 
 def _supply_terms(classified: DataFrame, catalog: DataFrame) -> DataFrame:
-    terms = catalog.select("sku_id", "supplier_lead_time_days", "moq_units")
-    return classified.select("sku_id", "abc_class").join(terms, "sku_id")
+    return classified.select("sku_id", "abc_class").join(catalog.select("sku_id", *SUPPLY_TERMS), "sku_id")
 
 
 def _action(stock: str) -> Column:
@@ -76,14 +75,22 @@ def reorder_points(
     return with_reorder_levels(joined, translate("abc_class", z)).select(RESULTS["reorder_points"].names)
 
 
+def policy_from_sums(window_sums: DataFrame, catalog: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """:func:`reorder_points` from each selling SKU's ``units_sold_12m`` and demand ``MOMENTS``.
+
+    Statistics and supply terms travel through the ranking, so there is a single join. ``per`` names a
+    column that tells several dates' sums apart.
+    """
+    priced = at_catalog_prices(window_sums, catalog, *SUPPLY_TERMS)
+    classified = abc_classification(priced.select("sku_id", *per, "revenue_12m", *MOMENTS, *SUPPLY_TERMS), per=per)
+    stats = rounded_stats(classified.where("days_observed > 0"))
+    return with_reorder_levels(stats, translate("abc_class", SERVICE_Z)).select(*per, *RESULTS["reorder_points"].names)
+
+
 def policy_from_sales(sales: DataFrame, catalog: DataFrame, as_of: date | None = None) -> DataFrame:
-    """:func:`reorder_points` straight from the sales, with the default windows ending on ``as_of``."""
+    """:func:`reorder_points` from one pass over the sales, with the default windows ending on ``as_of``."""
     as_of = as_of or latest_date(sales)
-    revenue = sku_revenue(sales, catalog, as_of=as_of).select("sku_id", "revenue_12m")
-    stats, classified = side_by_side(
-        sales.sparkSession, [lambda: materialize(demand_stats(sales, as_of=as_of)), lambda: abc_classification(revenue)]
-    )
-    return reorder_points(stats, classified, catalog)
+    return policy_from_sums(sku_summary(trailing_window(sales, REVENUE_DAYS, as_of), as_of), catalog)
 
 
 def reorder_actions(points: DataFrame, snapshot: DataFrame, cover_days: int = COVER_DAYS) -> DataFrame:

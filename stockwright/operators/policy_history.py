@@ -8,22 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import window_start
-from stockwright.functions.measures import translate
-from stockwright.operators.classes import abc_classification
-from stockwright.operators.demand import MOMENTS, STATS_DAYS, daily_demand, day_moments, rounded_stats
-from stockwright.operators.policy import SERVICE_Z, with_reorder_levels
-from stockwright.operators.revenue import REVENUE_DAYS, at_catalog_prices
-from stockwright.sources.schemas import RESULTS
+from stockwright.functions.measures import sums
+from stockwright.operators.demand import MOMENTS, STATS_DAYS, daily_demand, day_moments
+from stockwright.operators.policy import policy_from_sums
+from stockwright.operators.revenue import REVENUE_DAYS
 
 
 def reorder_points_on(sales: DataFrame, catalog: DataFrame, dates: Sequence[date]) -> DataFrame:
     """``reorder_points`` for each of ``dates``, in column ``as_of``. No date sees a later row."""
-    totals = at_catalog_prices(_window_totals(sales, sorted(set(dates))), catalog)
-    classified = abc_classification(totals.select("sku_id", "as_of", "revenue_12m", *MOMENTS), per=["as_of"])
-    stats = rounded_stats(classified.where(F.col("days_observed") > 0))
-    joined = stats.join(catalog.select("sku_id", "supplier_lead_time_days", "moq_units"), "sku_id")
-    levels = with_reorder_levels(joined, translate("abc_class", SERVICE_Z))
-    return levels.select("as_of", *RESULTS["reorder_points"].names)
+    return policy_from_sums(_window_totals(sales, sorted(set(dates))), catalog, per=["as_of"])
 
 
 def _window_totals(sales: DataFrame, dates: list[date]) -> DataFrame:
@@ -41,7 +34,7 @@ def _window_totals(sales: DataFrame, dates: list[date]) -> DataFrame:
         .repartition("sku_id")
         .withColumns(day_moments())
         .groupBy("sku_id", stretch.alias("date"))
-        .agg(*[F.sum(name).alias(name) for name in ("sold_units", *MOMENTS)])
+        .agg(*sums("sold_units", *MOMENTS))
     )
     age = F.datediff("as_of", "date")
     return (

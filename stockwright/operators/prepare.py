@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockwright.functions.dates import week_start
+from stockwright.functions.weekdays import DAYS, by_day, day_bits
 from stockwright.operators.joins import enrich_with_catalog
 from stockwright.operators.periods import calendar_features, date_span
 from stockwright.sources.schemas import ALL_UNITS, FLOW_UNITS, PAIR, SALES_KEY
@@ -37,31 +39,31 @@ def enrich_sales(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 def densify_daily(sales: DataFrame) -> DataFrame:
     """One row per SKU-site pair for every date of the table, as statistics that count rows assume.
 
-    Added days have ``is_filled`` set, no demand and the pair's latest known stock. Each recorded row
-    emits the days up to the next one, so the full grid is never built and joined.
+    Added days have ``is_filled`` set, no demand and the pair's latest known stock. A pair's rows are shuffled
+    and sorted a week at a time, and each recorded week then emits the days up to the next one, so the full
+    grid is never built and joined.
     """
-    first_day, last_day = date_span(sales)
-    series = Window.partitionBy(*PAIR).orderBy("date")
-    spans = (
-        sales.select(*SALES_KEY, *ALL_UNITS)
-        .distinct()
+    first_day, last_day = (F.datediff(F.lit(day), "week_start") for day in date_span(sales))
+    series = Window.partitionBy(*PAIR).orderBy("week_start")
+    known_by = [F.coalesce(*[F.get("closing_stock_units", earlier) for earlier in range(day, -1, -1)]) for day in DAYS]
+    weeks = (
+        sales.groupBy(*PAIR, week_start().alias("week_start"))
+        .agg(day_bits(F.lit(True)).alias("recorded"), *map(by_day, ALL_UNITS))
         .select(
-            *PAIR,
-            *FLOW_UNITS,
-            F.col("date").alias("recorded"),
-            F.last("closing_stock_units", ignorenulls=True).over(series).alias("stock"),
-            F.when(F.row_number().over(series) == 1, first_day).otherwise(F.col("date")).alias("since"),
-            F.coalesce(F.date_sub(F.lead("date").over(series), 1), F.lit(last_day)).alias("until"),
+            "*",
+            F.lag("week_start").over(series).isNull().alias("is_first"),
+            F.datediff(F.lead("week_start").over(series), "week_start").alias("days_to_next"),
+            F.last(known_by[-1], True).over(series.rowsBetween(Window.unboundedPreceding, -1)).alias("carried_stock"),
         )
+        .withColumn("stock", F.array([F.coalesce(stock, "carried_stock") for stock in known_by]))
     )
-    filled = F.col("date") != F.col("recorded")
-    return (
-        spans.withColumn("day", F.explode(F.sequence(F.unix_date("since"), F.unix_date("until"))))
-        .withColumn("date", F.date_from_unix_date("day"))
-        .select(
-            *SALES_KEY,
-            *[F.when(filled, 0).otherwise(F.col(name)).alias(name) for name in FLOW_UNITS],
-            F.when(F.col("date") >= F.col("recorded"), F.col("stock")).alias("closing_stock_units"),
-            filled.alias("is_filled"),
-        )
+    since, until = F.when(F.col("is_first"), first_day).otherwise(0), F.coalesce(F.col("days_to_next") - 1, last_day)
+    day = F.col("day")
+    filled = F.when(day.between(0, 6), F.bit_get("recorded", day) == 0).otherwise(True)
+    return weeks.withColumn("day", F.explode(F.sequence(since, until))).select(
+        F.date_add("week_start", day).alias("date"),
+        *PAIR,
+        *[F.when(filled, 0).otherwise(F.get(name, day)).alias(name) for name in FLOW_UNITS],
+        F.get("stock", F.least(day, F.lit(6))).alias("closing_stock_units"),
+        filled.alias("is_filled"),
     )

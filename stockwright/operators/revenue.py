@@ -13,15 +13,19 @@ from stockwright.operators.periods import latest_date, trailing_window
 REVENUE_DAYS = 365
 
 
-def at_catalog_prices(units: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add category, revenue and gross margin to per-SKU ``units_sold_12m``. Unknown SKUs drop out."""
+def at_catalog_prices(units: DataFrame, catalog: DataFrame, *keep: str) -> DataFrame:
+    """Add category, revenue and gross margin to per-SKU ``units_sold_12m``.
+
+    Unknown SKUs drop out. ``keep`` names further catalog columns to carry.
+    """
     sold, price = F.col("units_sold_12m"), F.col("unit_price")
-    return units.join(catalog.select("sku_id", "category", "unit_price", "unit_cost"), "sku_id").select(
+    return units.join(catalog.select("sku_id", "category", "unit_price", "unit_cost", *keep), "sku_id").select(
         "sku_id",
         "category",
         *[name for name in units.columns if name != "sku_id"],
         (sold * price).alias("revenue_12m"),
         (sold * (price - F.col("unit_cost"))).alias("gross_margin_12m"),
+        *keep,
     )
 
 

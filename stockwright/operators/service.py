@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.dates import month_start
 from stockwright.functions.exact import percent_half_up
-from stockwright.functions.measures import percent, total, totals
+from stockwright.functions.measures import percent, sums, total, totals
 from stockwright.operators.joins import enrich_with_catalog, lookup
 from stockwright.operators.periods import latest_date, trailing_window
 from stockwright.sources.schemas import FLOW_UNITS, PAIR, SALES_KEY
@@ -18,10 +18,10 @@ RECENT_DAYS = 84
 def sku_totals(sales: DataFrame) -> DataFrame:
     """Demand, sales and lost sales per SKU over all history.
 
-    The three all-history fill rates below give the same result over these totals as over the sales
-    themselves, so a job that needs several of them can read the sales once.
+    The three all-history fill rates below give the same result over these totals, or over a
+    ``sku_summary``, as over the sales themselves.
     """
-    return sales.groupBy("sku_id").agg(*[F.sum(name).alias(name) for name in FLOW_UNITS])
+    return sales.groupBy("sku_id").agg(*sums(*FLOW_UNITS))
 
 
 def network_fill_rate(sales: DataFrame) -> DataFrame:

@@ -1,0 +1,25 @@
+"""Decisions that depend on how large a frame is."""
+
+from pyspark.sql import DataFrame
+
+BYTES_PER_CORE = 64 * 2**20
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size, which costs no job."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether a frame's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def over_all_cores(df: DataFrame, *keys: str) -> DataFrame:
+    """Partition a modest frame by ``keys`` over every core, ahead of a step that does much work per byte.
+
+    Adaptive execution sizes partitions by their bytes alone, and would give such a step to one or two tasks.
+    A larger frame fills the cluster by itself and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, *keys) if estimated_bytes(df) < cores * BYTES_PER_CORE else df

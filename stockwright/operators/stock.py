@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.dates import month_start, week_start
 from stockwright.functions.measures import percent
-from stockwright.functions.weekdays import per_day
+from stockwright.functions.weekdays import DAYS, per_day
 from stockwright.operators.joins import enrich_with_catalog
 from stockwright.operators.periods import trailing_window
 from stockwright.sources.schemas import PAIR, SALES_KEY
@@ -59,7 +59,7 @@ def site_capacity_use(sales: DataFrame, sites: DataFrame) -> DataFrame:
         sales.groupBy(*PAIR, week_start().alias("week_start"))
         .agg(F.array(per_day(F.max, F.greatest("closing_stock_units", F.lit(0)))).alias("stock"))
         .groupBy("fc_id", "week_start")
-        .agg(F.array([F.sum(F.col("stock")[day]) for day in range(7)]).alias("stock"))
+        .agg(F.array([F.sum(F.col("stock")[day]) for day in DAYS]).alias("stock"))
         .select("fc_id", "week_start", F.posexplode("stock").alias("day", "units"))
         .where("units IS NOT NULL")
         .withColumn("date", F.date_add("week_start", "day"))

@@ -31,7 +31,7 @@ QUALIFY ratio_to_trend IS NOT NULL AND count(*) OVER sku >= 10 AND count(ratio_t
 
 def isolation_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How unusual each week is, by one isolation forest per SKU."""
-    return anomalies.isolation_scores(trend_ratio(spark, folder))
+    return anomalies.score_weeks(weekly_demand(Inputs(spark, folder).sales))
 
 
 def demand_anomalies(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,6 +76,10 @@ class StoredTable:
             return small_frame(self.spark, [], self.layout.schema)
         return self.spark.read.schema(self.layout.schema).option("recursiveFileLookup", True).parquet(*paths)
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` belong to."""
+        return self.read(self.partitions_of(rows) if self.exists() else [])
+
     def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
         """Make ``rows`` the content of the given partitions, or of the whole table."""
         self._write(rows, self.partitions() if partitions is None else partitions)
@@ -93,6 +97,8 @@ class StoredTable:
         """
         if self._has_taken(batch):
             return
+        if not self.exists():
+            return self._write(rows, [], batch)
         if scope is None:
             scope = rows = materialize(rows)
         if touched := self.partitions_of(scope):
@@ -106,7 +112,10 @@ class StoredTable:
         """
         if self._has_taken(batch):
             return
-        rows = materialize(rows.groupBy(*self.layout.key).agg(*combine))
+        rows = rows.groupBy(*self.layout.key).agg(*combine)
+        if not self.exists():
+            return self._write(rows, [], batch)
+        rows = materialize(rows)
         if touched := self.partitions_of(rows):
             self._write(self.read(touched).unionByName(rows).groupBy(*self.layout.key).agg(*combine), touched, batch)
 

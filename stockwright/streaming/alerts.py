@@ -48,7 +48,7 @@ class LiveReorderAlerts(StreamingJob):
         reported = materialize(rows.groupBy(*PAIR).agg(*newest))
         self.site_stock.accumulate(reported, newest, batch)
         stock = (
-            self.site_stock.read(self.site_stock.partitions_of(reported))
+            self.site_stock.read_around(reported)
             .groupBy("sku_id")
             .agg(
                 F.sum("closing_stock_units").alias("on_hand_units"),

@@ -1,5 +1,7 @@
 """Streams that keep weekly demand, and what it says about each SKU's trend, current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from stockwright.functions.measures import totals
 from stockwright.operators.joins import stack
 from stockwright.operators.periods import latest_date
 from stockwright.operators.trend import trend_signals
+from stockwright.session import side_by_side
 from stockwright.sources.schemas import DATE, DOUBLE, INT, LONG, SALES_REPORTS, SKU_WEEK, TEXT, schema
 from stockwright.sources.stored_table import Layout, by_hash, by_month
 from stockwright.streaming.job import StreamingJob
@@ -15,7 +18,9 @@ from stockwright.streaming.job import StreamingJob
 GRACE_DAYS = 14
 
 WEEKS = Layout(
-    schema(sku_id=TEXT, week_start=DATE, row_count=LONG, demand_units=LONG, is_promo_week=INT), "week_start", SKU_WEEK
+    schema(sku_id=TEXT, week_start=DATE, row_count=LONG, demand_units=LONG, is_promo_week=INT),
+    by_month("week_start"),
+    SKU_WEEK,
 )
 LATE_REPORTS = Layout(SALES_REPORTS, by_month())
 TREND_HISTORY = Layout(
@@ -46,10 +51,13 @@ class WeeklyDemandStream(StreamingJob):
         return stream.withColumns({"week_start": week_start(), "on_time": on_time})
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        self.late_reports.append(rows.where("NOT on_time"), batch)
         counted = {"row_count": F.lit(1), "is_promo_week": F.zeroifnull("is_promo_day")}
         combine = [*totals("row_count", "demand_units"), F.max("is_promo_week").alias("is_promo_week")]
-        self.weeks.accumulate(rows.where("on_time").withColumns(counted), combine, batch)
+        writes = [
+            partial(self.weeks.accumulate, rows.where("on_time").withColumns(counted), combine, batch),
+            partial(self.late_reports.append, rows.where("NOT on_time"), batch),
+        ]
+        side_by_side(self.spark, writes)
 
     def result(self) -> DataFrame:
         return self.weeks.read()

@@ -1,11 +1,14 @@
 """Streams that bring site reports and CSV files into tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.measures import totals
 from stockwright.operators.csv_lines import check_lines
 from stockwright.operators.joins import stack
+from stockwright.session import side_by_side
 from stockwright.sources.schemas import DATE, FLAG, INT, LONG, SALES, SALES_KEY, TEXT, schema
 from stockwright.sources.stored_table import Layout, by_hash, by_week
 from stockwright.sources.workspace import materialize
@@ -38,8 +41,7 @@ class SalesIngest(StreamingJob):
         return stream.select(*SALES.names, delay.alias("delay_days"), (delay > USUAL_DELAY_DAYS).alias("is_late"))
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        stored = self.facts.read(self.facts.partitions_of(rows))
-        self.facts.append(rows.dropDuplicates(SALES_KEY).join(stored, SALES_KEY, "left_anti"), batch)
+        self.facts.append(rows.distinct().join(self.facts.read_around(rows), SALES_KEY, "left_anti"), batch)
 
     def result(self) -> DataFrame:
         return self.facts.read()
@@ -60,8 +62,6 @@ class CsvIntake(StreamingJob):
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         checked = materialize(check_lines(rows))
         valid, invalid = checked.where("reason IS NULL"), checked.where("reason IS NOT NULL")
-        self.staging.append(valid, batch)
-        self.quarantine.append(invalid, batch)
         entries = [
             valid.selectExpr("*", "1 AS valid_lines", "date AS first_date", "date AS last_date"),
             invalid.selectExpr("file_name", "1 AS invalid_lines"),
@@ -72,7 +72,12 @@ class CsvIntake(StreamingJob):
             F.min("first_date").alias("first_date"),
             F.max("last_date").alias("last_date"),
         ]
-        self.log.accumulate(stack(entries), combine, batch)
+        writes = [
+            partial(self.staging.append, valid, batch),
+            partial(self.quarantine.append, invalid, batch),
+            partial(self.log.accumulate, stack(entries), combine, batch),
+        ]
+        side_by_side(self.spark, writes)
 
     def result(self) -> DataFrame:
         return self.log.read()

@@ -78,10 +78,10 @@ class CorrectedFillRate(StreamingJob):
         return stream.select(CORRECTED_ROWS.schema.names)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        winners = materialize(SALES_CORRECTIONS.latest(rows))
+        winners = SALES_CORRECTIONS.winners(rows)
         in_reach = self.sales.where(F.col("date").between(*date_span(winners)))
         reported = SALES_CORRECTIONS.unchanged(lookup(in_reach, winners.select(*SALES_KEY), SALES_KEY, "left_semi"))
-        earlier = self.corrected.read(self.corrected.partitions_of(winners)).join(winners, SALES_KEY, "left_semi")
+        earlier = self.corrected.read_around(winners).join(winners, SALES_KEY, "left_semi")
         current = SALES_CORRECTIONS.latest(earlier.unionByName(reported))
         changes = materialize(SALES_CORRECTIONS.not_yet_applied(current, winners))
 

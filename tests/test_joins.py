@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stockwright.operators.joins import fits_broadcast, lookup, single_row
+from stockwright.operators.joins import lookup, single_row
+from stockwright.operators.sizes import fits_broadcast, over_all_cores
 from tests.comparison import assert_same
 
 
@@ -35,6 +36,13 @@ def test_broadcast_follows_the_sessions_size_limit(spark, spread_spark):
     assert not fits_broadcast(spread_spark.range(1))
 
 
+def test_only_a_modest_frame_is_pinned_to_the_number_of_cores(spark):
+    huge = spark.range(10**12)
+    assert over_all_cores(huge, "id") is huge
+    tasks = over_all_cores(spark.range(1000, numPartitions=1), "id").select(F.spark_partition_id()).distinct()
+    assert tasks.count() == spark.sparkContext.defaultParallelism
+
+
 def test_single_row_keeps_nulls(spark):
     first, second = spark.sql("SELECT 1 AS a, CAST(NULL AS INT) AS b"), spark.sql("SELECT 'x' AS c")
     assert [tuple(row) for row in single_row(first, second).collect()] == [(1, None, "x")]
