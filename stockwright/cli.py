@@ -15,6 +15,7 @@ from stockwright.plans.directory import named_queries
 from stockwright.session import build_session
 from stockwright.sources.inputs import FORMATS, Inputs
 from stockwright.sources.landing import watch_landing
+from stockwright.sources.stored_table import StoredTable
 from stockwright.streaming.alerts import LiveReorderAlerts
 from stockwright.streaming.demand import TrendMonitor, WeeklyDemandStream
 from stockwright.streaming.intake import CsvIntake, SalesIngest
@@ -29,7 +30,7 @@ REPORT_STREAMS = {
 
 
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
-    return Inputs(spark, args.input, args.format)
+    return Inputs(spark, args.input, args.format, dict(args.stored or ()))
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,6 +110,11 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(spark.sql(args.statement), args.output)
 
 
+def show(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the first rows of a table that a merge, a stream or the alert job keeps, or write them all as Parquet."""
+    _deliver(StoredTable(spark, args.input).live_rows(), args.output)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -129,10 +135,12 @@ def build_parser() -> argparse.ArgumentParser:
         options = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
         options.set_defaults(action=action)
         options.add_argument("--input", required=True, help="folder to read from")
-        options.add_argument("--output", required=action not in (query, sql), help="folder to write to")
+        options.add_argument("--output", required=action not in (query, sql, show), help="folder to write to")
         options.add_argument("--conf", type=_setting, action="append", metavar="KEY=VALUE", help="a Spark setting")
         if any_format:
             options.add_argument("--format", choices=FORMATS, default="parquet", help="format of the input tables")
+            stored = {"type": _setting, "action": "append", "metavar": "TABLE=PATH"}
+            options.add_argument("--stored", **stored, help="take an input table from a merge's or a stream's output")
         return options
 
     def allow_crlf(options: argparse.ArgumentParser) -> None:
@@ -161,6 +169,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(query, any_format=False).add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
     command(sql).add_argument("statement")
+    command(show, any_format=False)
     return parser
 
 

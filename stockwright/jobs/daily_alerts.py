@@ -5,14 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockwright.functions.measures import totals
-from stockwright.operators.alerts import with_urgency
-from stockwright.operators.policy_history import reorder_points_on
-from stockwright.operators.stock import book_stock
+from stockwright.operators.past_alerts import urgency_on
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.schemas import DATE, DOUBLE, LONG, TEXT, schema
 from stockwright.sources.stored_table import Layout, StoredTable
-from stockwright.sources.workspace import materialize, short_lived_scratch
+from stockwright.sources.workspace import short_lived_scratch
 
 HISTORY = Layout(
     schema(
@@ -30,14 +27,6 @@ HISTORY = Layout(
 DATES_PER_PASS = 7
 
 
-def alerts_on(sales: DataFrame, catalog: DataFrame, dates: list[date]) -> DataFrame:
-    """The SKUs that needed a reorder on each of ``dates``, by that day's policy and book stock."""
-    days = (max(dates) - min(dates)).days + 1
-    stock = book_stock(sales, days, max(dates)).groupBy("sku_id", F.col("date").alias("run_date"))
-    points = materialize(reorder_points_on(sales, catalog, dates)).withColumnRenamed("as_of", "run_date")
-    return with_urgency(points.join(stock.agg(*totals("on_hand_units")), ["sku_id", "run_date"])).where("needs_reorder")
-
-
 def run_daily_alerts(
     inputs: Inputs,
     path: str,
@@ -62,7 +51,8 @@ def run_daily_alerts(
     for start in range(0, len(pending), dates_per_pass):
         dates = pending[start : start + dates_per_pass]
         with short_lived_scratch():
-            history.replace(alerts_on(inputs.sales, inputs.catalog, dates), [str(day) for day in dates])
+            due = urgency_on(inputs.sales, inputs.catalog, dates).where("needs_reorder")
+            history.replace(due, [str(day) for day in dates])
     return pending
 
 

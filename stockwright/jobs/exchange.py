@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stockwright.operators.csv_lines import sort_out_lines
 from stockwright.operators.stock import inventory_snapshot
 from stockwright.session import side_by_side
+from stockwright.sizes import clustered_for_writing
 from stockwright.sources.csv_files import read_csv, write_csv
 from stockwright.sources.folders import replacing
 from stockwright.sources.inputs import Inputs
@@ -33,10 +34,13 @@ def load_sales_files(spark: SparkSession, landing: str, output: str, line_end: s
     leaves the same table.
     """
     accepted, rejected = sort_out_lines(read_landing(spark, landing, line_end))
-    quarantine_lines(rejected, f"{output}/quarantine")
     loaded = Inputs(spark, output)
-    writer = accepted.hint("rebalance", "date").write.partitionBy("date")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(loaded.path("daily_sales"))
+    by_date = clustered_for_writing(accepted, "date").write.option("partitionOverwriteMode", "dynamic")
+    writes = [
+        partial(by_date.parquet, loaded.path("daily_sales"), mode="overwrite", partitionBy="date"),
+        partial(quarantine_lines, rejected, f"{output}/quarantine"),
+    ]
+    side_by_side(spark, writes)
     return loaded.sales.select(SALES.names)
 
 

@@ -4,14 +4,17 @@ Stored rows remember the version of their last change, and deleted ones stay beh
 may come in any order and any number of batches, and one that is applied again changes nothing.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import week_start
+from stockwright.functions.weekdays import DAYS
 from stockwright.operators.changes import CATALOG_UPDATES, SALES_CORRECTIONS, apply_corrections
 from stockwright.operators.demand import weekly_demand
 from stockwright.operators.joins import lookup
-from stockwright.operators.periods import date_span
+from stockwright.operators.periods import dates_in, on_dates
 from stockwright.sources.schemas import CATALOG, FLAG, INPUTS, SALES, SKU_WEEK, WEEKLY_DEMAND, schema
 from stockwright.sources.stored_table import Layout, StoredTable, by_hash, by_week
 from stockwright.sources.workspace import materialize
@@ -41,8 +44,7 @@ class CorrectedSales:
     def read(self) -> DataFrame:
         """The current rows, with an ``origin`` of ``original``, ``updated`` or ``inserted``."""
         origin = F.when(F.isnull("correction_id"), "original").when(F.col("was_reported"), "updated")
-        rows = self.table.read().where("NOT is_deleted")
-        return rows.select(*SALES.names, origin.otherwise("inserted").alias("origin"))
+        return self.table.live_rows().select(*SALES.names, origin.otherwise("inserted").alias("origin"))
 
 
 class UpdatedCatalog:
@@ -65,8 +67,7 @@ class UpdatedCatalog:
 
     def read(self) -> DataFrame:
         """The listed SKUs, with the ``last_update_id`` of those that were changed."""
-        rows = self.table.read().where("NOT is_deleted")
-        return rows.select(*CATALOG.names, F.col("update_id").alias("last_update_id"))
+        return self.table.live_rows().select(*CATALOG.names, F.col("update_id").alias("last_update_id"))
 
 
 class WeeklyDemandTable:
@@ -90,8 +91,7 @@ class WeeklyDemandTable:
         """
         before = self.table.read().selectExpr(*SKU_WEEK, "demand_units AS previous_demand_units")
         touched = materialize(corrections.select("sku_id", week_start().alias("week_start")).distinct())
-        first_week, last_week = date_span(touched, "week_start")
-        in_reach = sales.where(F.col("date").between(first_week, F.date_add(F.lit(last_week), 6)))
+        in_reach = on_dates(sales, [week + timedelta(day) for week in dates_in(touched, "week_start") for day in DAYS])
         affected = lookup(in_reach.withColumn("week_start", week_start()), touched, SKU_WEEK, "left_semi")
         self.table.upsert(weekly_demand(apply_corrections(affected, corrections), count_copies=False), scope=touched)
         return (

@@ -8,8 +8,8 @@ from stockwright.functions.measures import percent
 from stockwright.models import isolation
 from stockwright.operators.joins import single_row
 from stockwright.operators.ranking import top_rows
-from stockwright.operators.sizes import over_all_cores
 from stockwright.operators.trend import DROP, SPIKE, trend_ratio
+from stockwright.sizes import over_all_cores
 from stockwright.sources.schemas import RESULTS, SKU_WEEK
 
 MOST_ABNORMAL_FIRST = ["anomaly_score", *SKU_WEEK]

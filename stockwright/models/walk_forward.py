@@ -33,13 +33,18 @@ OUTCOME = ["demand_units", "actual_sold_units", "replay_sold_units", "ordered_un
 
 
 def walk_forward_policy_backtest(
-    sales: DataFrame, catalog: DataFrame, promotions: DataFrame, weeks: int = 12, learner: Learner = LinearDemand()
+    sales: DataFrame,
+    catalog: DataFrame,
+    promotions: DataFrame,
+    weeks: int = 12,
+    learner: Learner = LinearDemand(),
+    as_of: date | None = None,
 ) -> DataFrame:
     """Per class and each of the last complete ``weeks``: forecast error, and replayed against recorded service.
 
     A SKU takes part in the weeks for which it has sales rows, eight weeks of history and a reorder point.
     """
-    last_week = last_complete_week(latest_date(sales))
+    last_week = last_complete_week(as_of or latest_date(sales))
     origins = [last_week - back * WEEK for back in reversed(range(weeks))]
     plans = weekly_plans(sales, catalog, promotions, origins, learner)
     outcomes = replay_sites(lookup(site_weeks(sales, origins), plans, SKU_WEEK, derived=True))

@@ -4,7 +4,7 @@ Sites write plain comma-separated fields without quoting. Lines are kept as text
 a rejected one can go back to its site unchanged and with a precise reason.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.operators.joins import lookup, stack
@@ -50,6 +50,12 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _has_one_value(column: str) -> Column:
+    """Aggregate: whether a column is null throughout, or the same number throughout."""
+    known = F.count(column)
+    return (known == 0) | (known == F.count("*")) & (F.min(column) == F.max(column))
+
+
 def sort_out_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The accepted sales rows, and the rejected lines with ``reason`` and number of ``copies`` per file.
 
@@ -58,11 +64,9 @@ def sort_out_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     checked = materialize(check_lines(lines))
     valid = checked.where("reason IS NULL")
-    values = F.struct(*NUMBERS)
-    verdicts = materialize(
-        valid.groupBy(*SALES_KEY).agg(F.min(values).alias("values"), (F.min(values) == F.max(values)).alias("agreed"))
-    )
-    accepted = verdicts.where("agreed").select(*SALES_KEY, "values.*")
+    agreed = F.least(*map(_has_one_value, NUMBERS)).alias("agreed")
+    verdicts = materialize(valid.groupBy(*SALES_KEY).agg(*[F.max(name).alias(name) for name in NUMBERS], agreed))
+    accepted = verdicts.where("agreed").select(SALES.names)
     disputed = lookup(valid, verdicts.where("NOT agreed").select(*SALES_KEY), SALES_KEY, "left_semi")
     rejected = stack([checked.where("reason IS NOT NULL"), disputed.withColumn("reason", F.lit("conflict"))])
     return accepted, rejected.groupBy("file_name", "line", "reason").agg(F.count("*").alias("copies"))

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.operators.sizes import fits_broadcast
+from stockwright.sizes import fits_broadcast
 from stockwright.sources.workspace import materialize
 
 # A key with at least this share of the rows is hot, so there are never more than 1 / HOT_SHARE of them.

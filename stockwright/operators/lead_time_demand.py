@@ -1,16 +1,18 @@
-"""Reorder points checked against the demand actually seen over one lead time."""
+"""Second opinions on the safety-stock formula, from the demand and the forecast errors actually seen."""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwright.functions.dates import window_start
+from stockwright.functions.dates import last_complete_week, window_start
 from stockwright.functions.measures import percent, total, translate
+from stockwright.operators.baselines import forecast_moving_average
 from stockwright.operators.periods import latest_date
 from stockwright.operators.policy import SERVICE_TARGET_PCT
 
 HISTORY_DAYS = 365
+ERROR_WEEKS = 26
 
 
 def _running_demand(sales: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -63,3 +65,34 @@ def empirical_reorder_points(
             percent(F.array_size(covered), span_count).alias("covered_pct"),
         )
     )
+
+
+def forecast_error_safety_stock(
+    features: DataFrame, points: DataFrame, as_of: date, weeks: int = ERROR_WEEKS
+) -> DataFrame:
+    """Safety stock sized for the moving average's errors in the last complete ``weeks``, next to the formula's.
+
+    The formula takes each day's demand as independent of the others, so it is too low where demand drifts or
+    comes in waves, and too high where it follows a steady weekly rhythm. Weekly forecast errors include both.
+    """
+    last_week = last_complete_week(as_of)
+    error = F.col("demand_units") - forecast_moving_average()
+    errors = (
+        features.where(F.col("week_start").between(last_week - timedelta(weeks=weeks - 1), last_week))
+        .groupBy("sku_id")
+        .agg(F.count("*").alias("error_weeks"), F.sqrt(F.avg(error * error)).alias("weekly_rmse"))
+    )
+    needed = F.col("service_level_z") * F.col("weekly_rmse") * F.sqrt(F.col("supplier_lead_time_days") / 7)
+    return (
+        points.where("supplier_lead_time_days >= 0")
+        .join(errors, "sku_id")
+        .select(
+            "sku_id",
+            "abc_class",
+            "error_weeks",
+            "weekly_rmse",
+            "safety_stock_units",
+            needed.alias("error_safety_stock_units"),
+            (needed - F.col("safety_stock_units")).alias("shortfall_units"),
+        )
+    )

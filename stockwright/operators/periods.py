@@ -3,6 +3,7 @@
 A window's ends are looked up once and used as literals, so that the filter reaches the file scan.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,17 @@ def trailing_window(df: DataFrame, days: int, as_of: date | None = None) -> Data
     return df.where(F.col("date").between(window_start(as_of, days), as_of))
 
 
+def dates_in(df: DataFrame, column: str = "date") -> list[date]:
+    """The distinct dates of a table, of which there are no more than the calendar has."""
+    return [day for (day,) in df.select(column).distinct().collect()]
+
+
+def on_dates(df: DataFrame, dates: Iterable[date]) -> DataFrame:
+    """The rows of some dates. Unlike a range, this skips the partitions between dates that lie far apart."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates))
+    return df.where(f"date IN ({listed})" if listed else "false")
+
+
 def calendar_features(df: DataFrame, column: str = "date", first_day: date | None = None) -> DataFrame:
     """Add weekday (Monday is 0), weekend flag, days since ``first_day``, week start, ISO week and month."""
     first_day = first_day or date_span(df, column)[0]

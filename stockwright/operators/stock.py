@@ -1,5 +1,6 @@
 """Stock on hand: from the books, from the physical count, and against what sites can hold."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,19 +10,18 @@ from stockwright.functions.dates import month_start, week_start
 from stockwright.functions.measures import percent
 from stockwright.functions.weekdays import DAYS, per_day
 from stockwright.operators.joins import enrich_with_catalog
-from stockwright.operators.periods import trailing_window
+from stockwright.operators.periods import latest_date, on_dates
 from stockwright.sources.schemas import PAIR, SALES_KEY
 
 
-def book_stock(sales: DataFrame, days: int = 1, as_of: date | None = None) -> DataFrame:
-    """Closing stock as ``on_hand_units`` per date, SKU and site over the last days. Re-sent rows count once."""
-    recent = trailing_window(sales, days, as_of)
-    return recent.select(*SALES_KEY, F.col("closing_stock_units").alias("on_hand_units")).distinct()
+def book_stock(sales: DataFrame, dates: Iterable[date]) -> DataFrame:
+    """Closing stock as ``on_hand_units`` per SKU and site on each of ``dates``. Re-sent rows count once."""
+    return on_dates(sales, dates).select(*SALES_KEY, F.col("closing_stock_units").alias("on_hand_units")).distinct()
 
 
 def inventory_snapshot(sales: DataFrame, catalog: DataFrame, as_of: date | None = None) -> DataFrame:
     """Book stock of catalog SKUs on exactly the last day, with their lead time and minimum order."""
-    stock = book_stock(sales, as_of=as_of).drop("date")
+    stock = book_stock(sales, [as_of or latest_date(sales)]).drop("date")
     return enrich_with_catalog(stock, catalog, "supplier_lead_time_days", "moq_units", derived=True)
 
 
@@ -37,7 +37,8 @@ def site_on_hand(snapshot: DataFrame) -> DataFrame:
 
 def snapshot_reconciliation(sales: DataFrame, snapshot: DataFrame, as_of: date | None = None) -> DataFrame:
     """Counted stock against the last day's book stock, for each SKU and site that has either."""
-    books = book_stock(sales, as_of=as_of).selectExpr(*PAIR, "on_hand_units AS book_units", "true AS in_books")
+    closing = book_stock(sales, [as_of or latest_date(sales)])
+    books = closing.selectExpr(*PAIR, "on_hand_units AS book_units", "true AS in_books")
     counts = site_on_hand(snapshot).selectExpr(*PAIR, "on_hand_units AS counted_units", "true AS counted")
     difference = F.col("counted_units") - F.col("book_units")
     status = (

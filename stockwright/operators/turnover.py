@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.dates import week_start
 from stockwright.functions.measures import total, totals
-from stockwright.functions.weekdays import days_with, total_without_copies
+from stockwright.functions.weekdays import by_day, days_with, total_without_copies
 from stockwright.operators.periods import trailing_window
 from stockwright.operators.revenue import REVENUE_DAYS
-from stockwright.sources.schemas import PAIR, SALES_KEY
+from stockwright.sources.schemas import PAIR
 
 
 def inventory_turnover(
@@ -55,20 +55,22 @@ def stock_movements(sales: DataFrame) -> DataFrame:
     Sites do not report receipts. Where two consecutive days are known, stock that rose by more than sales
     explain was delivered, and stock that fell by more went missing.
     """
-    series = Window.partitionBy(*PAIR).orderBy("date")
-    follows_on = F.lag("date").over(series) == F.date_sub("date", 1)
-    change = F.col("closing_stock_units") - F.lag("closing_stock_units").over(series) + F.col("sold_units")
-    moved = F.col("moved")
+    series = Window.partitionBy(*PAIR).orderBy("week_start")
+    follows_on = F.lag("week_start").over(series) == F.date_sub("week_start", 7)
+    day, moved = F.col("day"), F.col("moved")
+    opening = F.when(day == 0, F.col("week_opening")).otherwise(F.get("closing_stock_units", day - 1))
     return (
-        sales.select(*SALES_KEY, "sold_units", "closing_stock_units")
-        .distinct()
-        .withColumn("moved", F.when(follows_on, change))
+        sales.groupBy(*PAIR, week_start().alias("week_start"))
+        .agg(by_day("sold_units"), by_day("closing_stock_units"))
+        .withColumn("week_opening", F.when(follows_on, F.lag(F.get("closing_stock_units", 6)).over(series)))
+        .select("*", F.posexplode("sold_units").alias("day", "sold"))
+        .withColumn("moved", F.get("closing_stock_units", day) - opening + F.col("sold"))
         .groupBy(*PAIR)
         .agg(
             F.count(moved).alias("days_compared"),
             F.count_if(moved > 0).alias("deliveries"),
             total(F.when(moved > 0, moved)).alias("delivered_units"),
-            F.max(F.when(moved > 0, F.col("date"))).alias("last_delivery"),
+            F.max(F.when(moved > 0, F.date_add("week_start", day))).alias("last_delivery"),
             total(F.when(moved < 0, -moved)).alias("missing_units"),
         )
     )

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwright.operators import alerts
+from stockwright.operators import alerts, budget, past_alerts
 from stockwright.operators.baselines import baseline_next_week_forecast
 from stockwright.plans.forecasting import BASELINE_NEXT_WEEK_FORECAST_SQL, history
-from stockwright.plans.policy import REORDER_POINTS_SQL, current_policy
-from stockwright.plans.sql import half_even, scaled, total
+from stockwright.plans.policy import REORDER_POINTS_SQL, current_policy, reorder_points_sql
+from stockwright.plans.sql import DISTINCT_SALES, LAST_DAY, half_even, last_days, scaled, total
 from stockwright.session import side_by_side
 from stockwright.sources.inputs import Inputs
+from stockwright.sources.schemas import decimals_as_double
 
 URGENCY_COLUMNS = f"""
 CASE WHEN avg_daily_demand > 0 THEN {half_even("100 * on_hand_units", scaled("avg_daily_demand", 2), 1)} END
@@ -19,15 +20,18 @@ CASE WHEN NOT needs_reorder THEN 'OK' WHEN days_of_cover < supplier_lead_time_da
 """
 
 
-def reorder_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Days of cover, urgency and order quantity per SKU, from policy, stock and the baseline forecast."""
-    inputs = Inputs(spark, folder)
+def _current_alerts(inputs: Inputs) -> DataFrame:
     points, forecast = side_by_side(
-        spark, [lambda: current_policy(inputs), lambda: baseline_next_week_forecast(history(inputs))]
+        inputs.spark, [lambda: current_policy(inputs), lambda: baseline_next_week_forecast(history(inputs))]
     )
     return alerts.reorder_alerts(points, inputs.snapshot, forecast, inputs.catalog)
 
 
+def reorder_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Days of cover, urgency and order quantity per SKU, from policy, stock and the baseline forecast."""
+    return _current_alerts(Inputs(spark, folder))
+
+
 _SEVENTIETHS_NEEDED = f"""
 {scaled("forecast_demand_units", 1)} * (supplier_lead_time_days + 14)
 - 70 * on_hand_units + 7 * {scaled("safety_stock_units", 1)}
@@ -74,3 +78,49 @@ URGENCY_COUNTS_SQL = f"""
 SELECT urgency, count(*) AS sku_count, count(*) FILTER (needs_reorder) AS reorder_count
 FROM ({REORDER_ALERTS_SQL}) GROUP BY urgency
 """
+
+
+def order_budget_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """How far down the buyers' work list the money reaches that would buy back the last two weeks' sales."""
+    inputs = Inputs(spark, folder)
+    money = budget.cost_of_sales(inputs.sales, inputs.catalog, as_of=inputs.as_of)
+    return decimals_as_double(budget.order_budget_plan(_current_alerts(inputs), inputs.catalog, money))
+
+
+ORDER_BUDGET_PLAN_SQL = f"""
+WITH budget AS (SELECT coalesce(sum(sold_units * unit_cost), 0) FROM ({last_days(14)}) JOIN sku_master USING (sku_id)),
+orders AS (
+    SELECT *, if(unit_cost >= 0, suggested_order_qty * unit_cost, NULL) AS cost
+    FROM ({OPEN_ALERTS_SQL}) JOIN sku_master USING (sku_id)),
+spending AS (SELECT *, coalesce(sum(cost) OVER (ORDER BY position), 0) AS spent FROM orders)
+SELECT sku_id, position, urgency, abc_class, suggested_order_qty, cost::DOUBLE AS order_value,
+       spent::DOUBLE AS running_value, if(cost IS NULL, NULL, spent <= (FROM budget)) AS is_funded
+FROM spending
+"""
+
+
+def alert_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per urgency tier, how often SKUs lost sales in the week after each of the last four weekly checks."""
+    inputs = Inputs(spark, folder)
+    return past_alerts.alert_outcomes(inputs.sales, inputs.catalog, as_of=inputs.as_of)
+
+
+def past_checks_sql(days_back: range) -> str:
+    """Each SKU's urgency on some dates before the latest, in column ``date``."""
+    days = [f"({LAST_DAY} - {back})" for back in days_back]
+    policies = " UNION ALL ".join(f"SELECT {day} AS date, * FROM ({reorder_points_sql(day)})" for day in days)
+    stock = f"SELECT date, sku_id, {total('closing_stock_units')} AS on_hand_units FROM ({DISTINCT_SALES}) GROUP BY ALL"
+    return f"SELECT *, {URGENCY_COLUMNS} FROM ({policies}) JOIN ({stock}) USING (date, sku_id)"
+
+
+ALERT_OUTCOMES_SQL = f"""
+WITH followed AS (
+    SELECT urgency, sum(demand_units) AS demand, sum(lost_sales_units) AS lost, max(lost_sales_units) > 0 AS ran_out
+    FROM ({past_checks_sql(range(7, 29, 7))}) c
+    LEFT JOIN daily_sales s ON s.sku_id = c.sku_id AND s.date BETWEEN c.date + 1 AND c.date + 7
+    GROUP BY c.sku_id, c.date, urgency)
+SELECT urgency, count(*) AS sku_checks, count(*) FILTER (ran_out) AS stockouts, {total("demand")} AS demand_units,
+       {total("lost")} AS lost_sales_units, 100 * stockouts / sku_checks AS stockout_pct,
+       100 * lost_sales_units / nullif(demand_units, 0) AS pct_demand_lost
+FROM followed GROUP BY urgency
+"""

@@ -160,7 +160,7 @@ FROM ({POLICY_IMPACT_SQL})
 def out_of_sample_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Per class, the last 12 weeks replayed under a policy that was set from earlier data only."""
     inputs = Inputs(spark, folder)
-    return impact.out_of_sample_impact(inputs.sales, inputs.catalog)
+    return impact.out_of_sample_impact(inputs.sales, inputs.catalog, as_of=inputs.as_of)
 
 
 OUT_OF_SAMPLE_IMPACT_SQL = f"""
@@ -208,4 +208,6 @@ QUALIFY service_level_z = min(if(target_met, service_level_z, 4)) OVER (PARTITIO
 def walk_forward_policy_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Twelve weeks of ordering from a forecast, classes and reorder points that are all renewed each week."""
     inputs = Inputs(spark, folder)
-    return walk_forward.walk_forward_policy_backtest(inputs.sales, inputs.catalog, inputs.promotions)
+    return walk_forward.walk_forward_policy_backtest(
+        inputs.sales, inputs.catalog, inputs.promotions, as_of=inputs.as_of
+    )

@@ -22,7 +22,8 @@ FROM daily_sales GROUP BY date, sku_id
 
 def demand_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Each SKU's mean daily demand and its deviation over the last 90 days."""
-    return demand.demand_stats(Inputs(spark, folder).sales)
+    inputs = Inputs(spark, folder)
+    return demand.demand_stats(inputs.sales, as_of=inputs.as_of)
 
 
 def demand_stats_sql(as_of: str = LAST_DAY, by: str = "sku_id") -> str:
@@ -82,7 +83,8 @@ WEEKLY_DEMAND_SQL = weekly_demand_sql()
 
 def demand_variability(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each SKU's weekly demand is smooth, erratic, intermittent or lumpy."""
-    return demand.demand_variability(Inputs(spark, folder).sales)
+    inputs = Inputs(spark, folder)
+    return demand.demand_variability(inputs.sales, as_of=inputs.as_of)
 
 
 DEMAND_VARIABILITY_SQL = f"""
@@ -150,4 +152,5 @@ FROM seasons_10 GROUP BY category, week_of_year
 
 def demand_pattern_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """SKUs in up to six groups by the shape of their yearly demand, such as steady, seasonal or fading."""
-    return patterns.demand_pattern_clusters(patterns.demand_shapes(Inputs(spark, folder).sales))
+    inputs = Inputs(spark, folder)
+    return patterns.demand_pattern_clusters(patterns.demand_shapes(inputs.sales, inputs.as_of))

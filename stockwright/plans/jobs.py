@@ -11,7 +11,7 @@ from stockwright.jobs.replenishment import ReplenishmentRun
 from stockwright.operators.baselines import baseline_next_week_forecast
 from stockwright.operators.csv_lines import sort_out_lines
 from stockwright.operators.quality import control_totals
-from stockwright.plans.alerts import OPEN_ALERTS_SQL, URGENCY_COLUMNS
+from stockwright.plans.alerts import OPEN_ALERTS_SQL, past_checks_sql
 from stockwright.plans.backtests import IMPACT_METRICS_SQL
 from stockwright.plans.demand import DEMAND_STATS_SQL, weekly_demand_sql
 from stockwright.plans.forecasting import BASELINE_ACCURACY_SQL, TOP_FORECASTS_SQL, history
@@ -21,7 +21,6 @@ from stockwright.plans.policy import (
     REORDER_POINTS_SQL,
     REORDER_POINTS_STEPWISE_SQL,
     current_policy,
-    reorder_points_sql,
 )
 from stockwright.plans.revenue import (
     ABC_CLASSIFICATION_PEERS_SQL,
@@ -30,7 +29,7 @@ from stockwright.plans.revenue import (
     ABC_SUMMARY_SQL,
 )
 from stockwright.plans.service import FILL_RATE_BY_CLASS_SQL, NETWORK_FILL_RATE_SQL, WORST_FILL_RATE_SQL
-from stockwright.plans.sql import DISTINCT_SALES, LAST_DAY, SALES_COLUMNS, WEEK_START, total
+from stockwright.plans.sql import DISTINCT_SALES, LAST_DAY, SALES_COLUMNS, WEEK_START
 from stockwright.session import side_by_side
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.results import Results
@@ -208,16 +207,10 @@ def scheduled_alert_job(spark: SparkSession, folder: str) -> DataFrame:
     return daily_alerts.alert_history(spark, path)
 
 
-_DAILY_POLICIES = " UNION ALL ".join(
-    f"SELECT {LAST_DAY} - {back} AS date, * FROM ({reorder_points_sql(f'({LAST_DAY} - {back})')})" for back in range(7)
-)
 SCHEDULED_ALERT_JOB_SQL = f"""
-WITH stock AS (
-    SELECT date, sku_id, {total("closing_stock_units")} AS on_hand_units FROM ({DISTINCT_SALES}) GROUP BY ALL),
-judged AS (SELECT *, {URGENCY_COLUMNS} FROM ({_DAILY_POLICIES}) JOIN stock USING (date, sku_id))
 SELECT date AS run_date, sku_id, abc_class, on_hand_units, reorder_point_units, days_of_cover, urgency,
        lag(date) OVER (PARTITION BY sku_id ORDER BY date) IS DISTINCT FROM date - 1 AS is_new
-FROM judged WHERE needs_reorder
+FROM ({past_checks_sql(range(7))}) WHERE needs_reorder
 """
 
 

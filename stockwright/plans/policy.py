@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.operators import allocation, lead_time_demand, policy, transfers
 from stockwright.operators.demand import demand_stats
 from stockwright.plans.demand import DAILY_DEMAND_SQL, DEMAND_STATS_SQL, demand_stats_sql
+from stockwright.plans.forecasting import FORECAST_FEATURES_SQL, history
 from stockwright.plans.revenue import ABC_CLASSIFICATION_PEERS_SQL, classes_sql, classified, classified_with_peers
 from stockwright.plans.sql import LAST_DAY, half_up, last_days, scaled, total
 from stockwright.plans.stock import NETWORK_ON_HAND_SQL
@@ -184,6 +185,23 @@ FROM spans GROUP BY sku_id, abc_class, reorder_point_units
 """
 
 
+def forecast_error_safety_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """The safety stock that each SKU's recent forecast errors call for, next to the formula's."""
+    inputs = Inputs(spark, folder)
+    return lead_time_demand.forecast_error_safety_stock(history(inputs), current_policy(inputs), inputs.as_of)
+
+
+FORECAST_ERROR_SAFETY_STOCK_SQL = f"""
+WITH errors AS (
+    SELECT sku_id, count(*) AS error_weeks, sqrt(avg((demand_units - roll_mean_4) ^ 2)) AS weekly_rmse
+    FROM ({FORECAST_FEATURES_SQL}) WHERE {LAST_DAY} - (week_start + 6) BETWEEN 0 AND 26 * 7 - 1 GROUP BY sku_id)
+SELECT sku_id, abc_class, error_weeks, weekly_rmse, safety_stock_units,
+       service_level_z * weekly_rmse * sqrt({_LEAD_TIME} / 7) AS error_safety_stock_units,
+       error_safety_stock_units - safety_stock_units AS shortfall_units
+FROM ({REORDER_POINTS_SQL}) JOIN errors USING (sku_id) WHERE supplier_lead_time_days >= 0
+"""
+
+
 def stock_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """Units to move from overstocked sites to short ones, before anything is ordered."""
     return transfers.stock_transfers(site_reorder_points(spark, folder))

@@ -44,7 +44,8 @@ SKU_REVENUE_SQL = f"SELECT * EXCLUDE (cents) FROM ({revenue_cents_sql()})"
 def revenue_at_effective_price(spark: SparkSession, folder: str) -> DataFrame:
     """The last 365 days' sales valued at the price in force on each day, and at the catalog price."""
     inputs = Inputs(spark, folder)
-    valued = revenue.revenue_at_effective_price(inputs.sales, inputs.catalog, inputs.read("sku_updates"))
+    updates = inputs.read("sku_updates")
+    valued = revenue.revenue_at_effective_price(inputs.sales, inputs.catalog, updates, as_of=inputs.as_of)
     return decimals_as_double(valued)
 
 
@@ -133,7 +134,7 @@ GROUP BY abc_class
 def abc_migration(spark: SparkSession, folder: str) -> DataFrame:
     """How each SKU moved between classes from the previous year to the latest one."""
     inputs = Inputs(spark, folder)
-    return classes.abc_migration(inputs.sales, inputs.catalog)
+    return classes.abc_migration(inputs.sales, inputs.catalog, as_of=inputs.as_of)
 
 
 ABC_MIGRATION_SQL = f"""

@@ -3,17 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.models import stockout_risk
-from stockwright.operators import service
-from stockwright.plans.revenue import ABC_CLASSIFICATION_SQL, classified
+from stockwright.operators import classes, service, summary
+from stockwright.plans.revenue import ABC_CLASSIFICATION_SQL
 from stockwright.plans.sql import DISTINCT_SALES, LAST_DAY, half_up, last_days, total
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.schemas import FLOW_UNITS, decimals_as_double
+from stockwright.sources.workspace import materialize
 
 FLOW_TOTALS = ", ".join(f"{total(name)} AS {name}" for name in FLOW_UNITS)
 FILL_RATE = f"100 * ({total('sold_units')} / nullif(sum(demand_units), 0)) AS fill_rate_pct"
 _ROUNDED_FILL_RATE = half_up("100 * sum(sold_units)", "sum(demand_units)", 2)
 
 
+def _totals_and_classes(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    per_sku = materialize(summary.sku_summary(inputs.sales, inputs.as_of, with_moments=False))
+    return per_sku, classes.abc_classification(summary.revenue_of(per_sku, inputs.catalog))
+
+
 def network_fill_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The whole network's fill rate and share of demand lost over all history."""
     return service.network_fill_rate(Inputs(spark, folder).sales)
@@ -29,7 +35,8 @@ FROM daily_sales
 
 def recent_fill_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The whole network's totals and fill rate over the last 12 weeks."""
-    return service.recent_fill_rate(Inputs(spark, folder).sales)
+    inputs = Inputs(spark, folder)
+    return service.recent_fill_rate(inputs.sales, as_of=inputs.as_of)
 
 
 RECENT_FILL_RATE_SQL = f"SELECT {FLOW_TOTALS}, {FILL_RATE} FROM ({last_days(84)})"
@@ -37,8 +44,7 @@ RECENT_FILL_RATE_SQL = f"SELECT {FLOW_TOTALS}, {FILL_RATE} FROM ({last_days(84)}
 
 def fill_rate_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """The share of demand that was served, per class, over all history."""
-    inputs = Inputs(spark, folder)
-    return service.fill_rate_by_class(inputs.sales, classified(inputs))
+    return service.fill_rate_by_class(*_totals_and_classes(Inputs(spark, folder)))
 
 
 FILL_RATE_BY_CLASS_SQL = f"""
@@ -50,8 +56,7 @@ FROM daily_sales JOIN ({ABC_CLASSIFICATION_SQL}) USING (sku_id) GROUP BY abc_cla
 
 def worst_fill_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The 15 SKUs whose demand was served worst over all history."""
-    inputs = Inputs(spark, folder)
-    return service.worst_fill_rate(inputs.sales, classified(inputs))
+    return service.worst_fill_rate(*_totals_and_classes(Inputs(spark, folder)))
 
 
 WORST_FILL_RATE_SQL = f"""

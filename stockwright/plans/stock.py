@@ -18,7 +18,7 @@ NETWORK_ON_HAND_SQL = "SELECT sku_id, sum(on_hand_units)::BIGINT AS on_hand_unit
 def snapshot_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Counted stock against book stock per SKU and site."""
     inputs = Inputs(spark, folder)
-    return stock.snapshot_reconciliation(inputs.sales, inputs.snapshot)
+    return stock.snapshot_reconciliation(inputs.sales, inputs.snapshot, inputs.as_of)
 
 
 SNAPSHOT_RECONCILIATION_SQL = f"""
@@ -54,7 +54,7 @@ GROUP BY 1, 2, 3, 4
 def inventory_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """How often each SKU's average stock was sold in the last 365 days, and the margin that earned."""
     inputs = Inputs(spark, folder)
-    return turnover.inventory_turnover(inputs.sales, inputs.catalog)
+    return turnover.inventory_turnover(inputs.sales, inputs.catalog, as_of=inputs.as_of)
 
 
 INVENTORY_TURNOVER_SQL = f"""

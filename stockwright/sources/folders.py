@@ -58,11 +58,14 @@ class Folder:
 
 
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier dataset at ``path``. A path that holds anything else is refused."""
+    """A writer that replaces an earlier dataset at ``path``. A path that holds anything else is refused.
+
+    It always marks a finished write with ``_SUCCESS``, since readers rely on that.
+    """
     others = [name for name in Folder(df.sparkSession, path).names() if not name.startswith("part-")]
     if others:
         raise FileExistsError(f"{path} holds {others[0]}, so it is not a dataset that may be replaced")
-    return df.write.mode("overwrite")
+    return df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
 class Scratch(Folder):

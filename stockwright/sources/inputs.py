@@ -1,15 +1,18 @@
 """The retailer's input tables in one folder."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stockwright.operators.periods import latest_date
+from stockwright.operators.periods import latest_date, on_dates
 from stockwright.sources.csv_files import read_csv
-from stockwright.sources.schemas import INPUTS, SALES_REPORTS
+from stockwright.sources.folders import Folder
+from stockwright.sources.schemas import INPUTS, SALES_REPORTS, conform
+from stockwright.sources.stored_table import StoredTable
 
 FORMATS = ("parquet", "csv")
 STREAM_BATCH_BYTES = 256 * 2**30
@@ -17,21 +20,30 @@ STREAM_BATCH_BYTES = 256 * 2**30
 
 @dataclass
 class Inputs:
-    """Tables named ``<folder>/<table>.<format>``, each one file or a folder of files."""
+    """Tables named ``<folder>/<table>.<format>``, each one file or a folder of files.
+
+    ``stored`` maps a table's name to a stored table to read in its place, such as the sales with corrections
+    merged in.
+    """
 
     spark: SparkSession
     folder: str
     format: str = "parquet"
+    stored: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
         if self.format not in FORMATS:
             raise ValueError(f"input format must be one of {FORMATS}, not {self.format!r}")
+        if unknown := self.stored.keys() - INPUTS.keys():
+            raise ValueError(f"there is no input table named {min(unknown)}")
 
     def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.{self.format}"
+        return self.stored.get(table, f"{self.folder}/{table}.{self.format}")
 
     def read(self, table: str) -> DataFrame:
         """A table under its declared schema."""
+        if table in self.stored:
+            return conform(StoredTable(self.spark, self.path(table)).live_rows(), INPUTS[table])
         if self.format == "csv":
             has_free_text = table != "daily_sales"
             return read_csv(self.spark, self.path(table), INPUTS[table], line_breaks=has_free_text, empty_as_null=True)
@@ -39,8 +51,8 @@ class Inputs:
 
     def stream(self, table: str, schema: StructType | None = None) -> DataFrame:
         """A Parquet table as a stream that picks up files as they are added."""
-        if self.format != "parquet":
-            raise ValueError("only Parquet tables can be streamed; CSV files go through a landing folder")
+        if self.format != "parquet" or table in self.stored:
+            raise ValueError("only plain Parquet tables can be streamed; CSV files go through a landing folder")
         reader = self.spark.readStream.schema(schema or INPUTS[table]).option("maxBytesPerTrigger", STREAM_BATCH_BYTES)
         # The file source wants a folder or a pattern, and a pattern also matches a single file.
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
@@ -52,11 +64,16 @@ class Inputs:
     def require(self, *tables: str) -> None:
         """Fail if a table lacks a declared column, which Parquet would silently read as nulls."""
         for table in tables:
-            found = self.spark.read.format(self.format).option("header", True).load(self.path(table)).columns
+            found = self._columns(table)
             missing = [name for name in INPUTS[table].names if name not in found]
             if missing:
                 raise ValueError(f"{self.path(table)} lacks the columns {', '.join(missing)}")
 
+    def _columns(self, table: str) -> list[str]:
+        if table in self.stored:
+            return StoredTable(self.spark, self.path(table)).layout.schema.names
+        return self.spark.read.format(self.format).option("header", True).load(self.path(table)).columns
+
     @cached_property
     def sales(self) -> DataFrame:
         return self.read("daily_sales")
@@ -79,5 +96,9 @@ class Inputs:
 
     @cached_property
     def as_of(self) -> date:
-        """The latest sales date, looked up once for all trailing windows."""
+        """The latest sales date, looked up once. Sales that are partitioned by date need no scan for it."""
+        entries = Folder(self.spark, self.path("daily_sales")).names()
+        days = [date.fromisoformat(name.removeprefix("date=")) for name in entries if name.startswith("date=")]
+        if days and not on_dates(self.sales, [max(days)]).isEmpty():
+            return max(days)
         return latest_date(self.sales)

@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockwright.sizes import clustered_for_writing
 from stockwright.sources.folders import Folder, Journal
 from stockwright.sources.schemas import conform
 from stockwright.sources.workspace import materialize, small_frame
 
 MOST_APPENDS = 64
+# For a table that is only ever replaced as a whole, and so needs no shuffle into partitions.
+UNPARTITIONED = "'all'"
 
 
 def by_week(column: str = "date") -> str:
@@ -40,9 +43,16 @@ class Layout:
     """A table's columns, a SQL expression that names a row's partition, and the key that writes match on."""
 
     schema: StructType
-    partition: str
+    partition: str = UNPARTITIONED
     key: Sequence[str] = ()
 
+    def as_note(self) -> dict:
+        return {"schema": self.schema.jsonValue(), "partition": self.partition, "key": list(self.key)}
+
+    @classmethod
+    def from_note(cls, note: dict) -> "Layout":
+        return cls(StructType.fromJson(note["schema"]), note["partition"], note["key"])
+
 
 class StoredTable:
     """A table at ``path``. Writes touch only the partitions that they change.
@@ -51,9 +61,16 @@ class StoredTable:
     ignored, which makes a replay after a restart harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
-        self.spark, self.path, self.layout = spark, path, layout
+    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
+        """Without a ``layout`` the table must exist. With one, an existing table must have that layout."""
+        self.spark, self.path = spark, path
         self._journal = Journal(spark, f"{path}/journal")
+        recorded = self._journal.latest()[1].get("layout")
+        if not layout and not recorded:
+            raise FileNotFoundError(f"there is no stored table at {path}")
+        if layout and recorded and layout.as_note() != recorded:
+            raise ValueError(f"{path} holds a table with other columns, partitions or keys")
+        self.layout = layout or Layout.from_note(recorded)
 
     def exists(self) -> bool:
         return self._journal.latest()[0] > 0
@@ -62,11 +79,6 @@ class StoredTable:
         """Every partition written so far, also those written without rows."""
         return sorted(self._folders())
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that some rows belong to: at most one per date or bucket."""
-        partitions = rows.selectExpr(f"{self.layout.partition} AS part").distinct()
-        return [str(row.part) for row in partitions.collect()]
-
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table, or some partitions, as of now. Later writes do not change the returned frame."""
         folders = self._folders()
@@ -78,11 +90,17 @@ class StoredTable:
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` belong to."""
-        return self.read(self.partitions_of(rows) if self.exists() else [])
+        return self.read(self._partitions_of(rows) if self.exists() else [])
+
+    def live_rows(self) -> DataFrame:
+        """The whole table without the markers that a merge keeps for deleted keys."""
+        rows = self.read()
+        return rows.where("NOT is_deleted").drop("is_deleted") if "is_deleted" in rows.columns else rows
 
-    def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
+    def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, batch: int | None = None) -> None:
         """Make ``rows`` the content of the given partitions, or of the whole table."""
-        self._write(rows, self.partitions() if partitions is None else partitions)
+        if not self._has_taken(batch):
+            self._write(rows, self.partitions() if partitions is None else partitions, batch)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows. Stored files stay as they are until a partition has taken very many appends."""
@@ -95,29 +113,28 @@ class StoredTable:
 
         ``scope`` must include the keys of ``rows``, and is read twice.
         """
-        if self._has_taken(batch):
-            return
         if not self.exists():
-            return self._write(rows, [], batch)
-        if scope is None:
-            scope = rows = materialize(rows)
-        if touched := self.partitions_of(scope):
-            kept = self.read(touched).join(scope, list(self.layout.key), "left_anti")
-            self._write(kept.unionByName(conform(rows, self.layout.schema)), touched, batch)
+            self._write(rows, [], batch)
+        elif not self._has_taken(batch):
+            if scope is None:
+                scope = rows = materialize(rows)
+            if touched := self._partitions_of(scope):
+                kept = self.read(touched).join(scope, list(self.layout.key), "left_anti")
+                self._write(kept.unionByName(conform(rows, self.layout.schema)), touched, batch)
 
     def accumulate(self, rows: DataFrame, combine: Sequence[Column], batch: int | None = None) -> None:
         """Fold ``rows`` into the stored rows of the same key.
 
         ``combine`` has an aggregate for each other column, such as a sum, that also merges its own results.
         """
-        if self._has_taken(batch):
-            return
         rows = rows.groupBy(*self.layout.key).agg(*combine)
         if not self.exists():
-            return self._write(rows, [], batch)
-        rows = materialize(rows)
-        if touched := self.partitions_of(rows):
-            self._write(self.read(touched).unionByName(rows).groupBy(*self.layout.key).agg(*combine), touched, batch)
+            self._write(rows, [], batch)
+        elif not self._has_taken(batch):
+            rows = materialize(rows)
+            if touched := self._partitions_of(rows):
+                merged = self.read(touched).unionByName(rows).groupBy(*self.layout.key).agg(*combine)
+                self._write(merged, touched, batch)
 
     def compact(self, most_writes: int = 1) -> None:
         """Rewrite the partitions that more than ``most_writes`` appends have left in small files."""
@@ -126,9 +143,12 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer refers to, for a retention policy to remove."""
-        used = {write for writes in self._folders().values() for write in writes}
-        data = Folder(self.spark, f"{self.path}/data")
-        return [f"{data.path}/{write}" for write in data.names() if write not in used]
+        used = {f"{write}/part={part}" for part, writes in self._folders().items() for write in writes}
+        data, unused = f"{self.path}/data", []
+        for write in Folder(self.spark, data).names():
+            parts = {f"{write}/{part}" for part in Folder(self.spark, f"{data}/{write}").names()}
+            unused += sorted(parts - used) if parts & used else [write]
+        return [f"{data}/{folder}" for folder in unused]
 
     def _folders(self) -> dict[str, list[str]]:
         return self._journal.latest()[1].get("partitions", {})
@@ -136,14 +156,22 @@ class StoredTable:
     def _has_taken(self, batch: int | None) -> bool:
         return batch is not None and batch <= self._journal.latest()[1].get("batch", -1)
 
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that some rows belong to: at most one per date or bucket."""
+        partitions = rows.selectExpr(f"{self.layout.partition} AS part").distinct()
+        return [str(row.part) for row in partitions.collect()]
+
     def _write(self, rows: DataFrame, replaced: Iterable[str], batch: int | None = None) -> None:
         version, note = self._journal.latest()
         write = f"{version + 1:010d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.path}/data/{write}"
         placed = conform(rows, self.layout.schema).withColumn("part", F.expr(self.layout.partition))
-        placed.hint("rebalance", "part").write.partitionBy("part").parquet(target)
+        if self.layout.partition != UNPARTITIONED:
+            placed = clustered_for_writing(placed, "part")
+        placed.write.partitionBy("part").parquet(target)
 
         folders = note.get("partitions", {}) | {part: [] for part in replaced}
         for name in Folder(self.spark, target).names():
             folders.setdefault(name.removeprefix("part="), []).append(write)
-        self._journal.write(version + 1, note | {"partitions": folders} | ({} if batch is None else {"batch": batch}))
+        note |= {"layout": self.layout.as_note(), "partitions": folders}
+        self._journal.write(version + 1, note if batch is None else note | {"batch": batch})

@@ -2,17 +2,17 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import last_complete_week, week_start
 from stockwright.functions.measures import totals
 from stockwright.operators.joins import stack
 from stockwright.operators.periods import latest_date
-from stockwright.operators.trend import trend_signals
+from stockwright.operators.trend import TREND_WEEKS, trend_signals
 from stockwright.session import side_by_side
 from stockwright.sources.schemas import DATE, DOUBLE, INT, LONG, SALES_REPORTS, SKU_WEEK, TEXT, schema
-from stockwright.sources.stored_table import Layout, by_hash, by_month
+from stockwright.sources.stored_table import Layout, by_month
 from stockwright.streaming.job import StreamingJob
 
 GRACE_DAYS = 14
@@ -23,13 +23,9 @@ WEEKS = Layout(
     SKU_WEEK,
 )
 LATE_REPORTS = Layout(SALES_REPORTS, by_month())
-TREND_HISTORY = Layout(
-    schema(sku_id=TEXT, week_start=DATE, demand_units=LONG, last_date=DATE), by_month("week_start"), SKU_WEEK
-)
+RECENT_WEEKS = Layout(schema(sku_id=TEXT, week_start=DATE, demand_units=LONG, last_date=DATE))
 SIGNALS = Layout(
-    schema(sku_id=TEXT, week_start=DATE, demand_units=LONG, trend_units=DOUBLE, ratio_to_trend=DOUBLE, signal=TEXT),
-    by_hash("sku_id"),
-    ["sku_id"],
+    schema(sku_id=TEXT, week_start=DATE, demand_units=LONG, trend_units=DOUBLE, ratio_to_trend=DOUBLE, signal=TEXT)
 )
 
 
@@ -64,29 +60,33 @@ class WeeklyDemandStream(StreamingJob):
 
 
 class TrendMonitor(StreamingJob):
-    """Flags SKUs whose latest complete week is far from their trend, and revises that when late rows come."""
+    """Flags SKUs whose latest complete week is far from their trend, and revises that when late rows come.
+
+    Only the weeks of a SKU's trend and the one still running can ever affect its signal again. Nothing older
+    is kept, so the state does not grow with the length of the history.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.weeks = self.table("weeks", TREND_HISTORY)
+        self.weeks = self.table("weeks", RECENT_WEEKS)
         self.signals = self.table("signals", SIGNALS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = stream.withColumns({"week_start": week_start(), "last_date": F.col("date")})
-        return dated.select(TREND_HISTORY.schema.names)
+        return dated.select(RECENT_WEEKS.schema.names)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        self.weeks.accumulate(rows, [*totals("demand_units"), F.max("last_date").alias("last_date")], batch)
-        newest = latest_date(self.weeks.read(self.weeks.partitions()[-1:]), "last_date")
-        is_complete = F.col("week_start") <= last_complete_week(newest)
-        history = self.weeks.read().where(is_complete)
-
-        (judged_through,) = self.signals.read().agg(F.max("week_start")).first()
-        if judged_through:
-            # A signal changes when a complete week gets more rows, or when a later week has become complete.
-            changed = stack([rows.where(is_complete), history.where(F.col("week_start") > judged_through)])
-            history = history.join(changed.select("sku_id").distinct(), "sku_id", "left_semi")
-        self.signals.upsert(trend_signals(history), batch=batch)
+        recent = (
+            stack([self.weeks.read(), rows])
+            .groupBy(*SKU_WEEK)
+            .agg(*totals("demand_units"), F.max("last_date").alias("last_date"))
+            .withColumn("recency", F.row_number().over(Window.partitionBy("sku_id").orderBy(F.desc("week_start"))))
+            .where(F.col("recency") <= TREND_WEEKS + 1)
+        )
+        self.weeks.replace(recent, batch=batch)
+        weeks = self.weeks.read()
+        complete = weeks.where(F.col("week_start") <= last_complete_week(latest_date(weeks, "last_date")))
+        self.signals.replace(trend_signals(complete), batch=batch)
 
     def result(self) -> DataFrame:
         return self.signals.read()

@@ -8,7 +8,7 @@ from stockwright.functions.measures import totals
 from stockwright.functions.weekdays import days_with, total_without_copies
 from stockwright.operators.changes import SALES_CORRECTIONS
 from stockwright.operators.joins import lookup
-from stockwright.operators.periods import date_span
+from stockwright.operators.periods import dates_in, on_dates
 from stockwright.operators.service import with_fill_rate
 from stockwright.sources.schemas import DATE, FLAG, FLOW_UNITS, LONG, PAIR, SALES_KEY, TEXT, TIMESTAMP, schema
 from stockwright.sources.stored_table import Layout, by_hash, by_month
@@ -79,7 +79,7 @@ class CorrectedFillRate(StreamingJob):
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         winners = SALES_CORRECTIONS.winners(rows)
-        in_reach = self.sales.where(F.col("date").between(*date_span(winners)))
+        in_reach = on_dates(self.sales, dates_in(winners))
         reported = SALES_CORRECTIONS.unchanged(lookup(in_reach, winners.select(*SALES_KEY), SALES_KEY, "left_semi"))
         earlier = self.corrected.read_around(winners).join(winners, SALES_KEY, "left_semi")
         current = SALES_CORRECTIONS.latest(earlier.unionByName(reported))

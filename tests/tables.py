@@ -181,7 +181,7 @@ def _csv_lines(chance: random.Random) -> list[dict]:
         f"{chance.choice(dates)},{chance.choice(skus)},{chance.choice(SITES[:5])},-1,,{chance.choice(units)}"
         for _ in range(400)
     ]
-    lines += chance.sample(lines, 60) + [HEADER, HEADER, "", None, " ", "﻿" + HEADER, "x" * 20_000]
+    lines += chance.sample(lines, 60) + [HEADER, HEADER, "", None, " ", "\ufeff" + HEADER, "x" * 20_000]
     named = [(chance.choice(["a.csv", "b 1+1=2 %20 é.csv", "_c.csv"]), line) for line in lines]
     named += [("header_only.csv", HEADER)]
     return [{"line_id": n, "file_name": name, "line_no": n + 1, "line": line} for n, (name, line) in enumerate(named)]

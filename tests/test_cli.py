@@ -43,6 +43,17 @@ def test_command_writes_its_output(spark, awkward_folder, tmp_path, command, wri
     assert list(tmp_path.glob(written))
 
 
+def test_a_merged_table_can_be_shown_and_used_as_an_input(spark, awkward_folder, tmp_path):
+    merged = expected_result(awkward_folder, "merge_catalog_updates").drop("last_update_id")
+    main(["merge", "catalog", "--input", awkward_folder, "--output", f"{tmp_path}/catalog"])
+    main(["show", "--input", f"{tmp_path}/catalog", "--output", f"{tmp_path}/shown"])
+    assert_same(spark.read.parquet(f"{tmp_path}/shown").select(merged.column_names), merged)
+
+    stored = ["--stored", f"sku_master={tmp_path}/catalog"]
+    main(["sql", "SELECT * FROM sku_master", "--input", awkward_folder, *stored, "--output", f"{tmp_path}/used"])
+    assert_same(spark.read.parquet(f"{tmp_path}/used"), merged)
+
+
 def test_an_unknown_query_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["query", "nonsense", "--input", "anywhere"])

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockwright.operators.joins import lookup, single_row
-from stockwright.operators.sizes import fits_broadcast, over_all_cores
+from stockwright.sizes import fits_broadcast, over_all_cores
 from tests.comparison import assert_same
 
 
@@ -36,7 +36,7 @@ def test_broadcast_follows_the_sessions_size_limit(spark, spread_spark):
     assert not fits_broadcast(spread_spark.range(1))
 
 
-def test_only_a_modest_frame_is_pinned_to_the_number_of_cores(spark):
+def test_only_a_small_frame_is_pinned_to_the_number_of_cores(spark):
     huge = spark.range(10**12)
     assert over_all_cores(huge, "id") is huge
     tasks = over_all_cores(spark.range(1000, numPartitions=1), "id").select(F.spark_partition_id()).distinct()

@@ -5,8 +5,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from stockwright.operators import alerts, classes, policy
+from stockwright.operators import alerts, classes, demand, policy, revenue, service, summary
 from stockwright.operators.allocation import order_allocation
+from stockwright.operators.budget import order_budget_plan
+from stockwright.operators.past_alerts import alert_outcomes
 from stockwright.operators.policy_history import reorder_points_on
 from stockwright.operators.transfers import stock_transfers
 from stockwright.sources.schemas import RESULTS
@@ -45,9 +47,9 @@ def alerts_for(spark, units, forecast=70.0, **overrides):
 )
 def test_class_boundaries_and_ties(spark, revenues, ranks, in_turn, with_peers):
     rows = [(f"S{n}", "Toys", 1, None if amount is None else Decimal(amount)) for n, amount in enumerate(revenues)]
-    revenue = frame(spark, "sku_id string, category string, units_sold_12m long, revenue_12m decimal(33,2)", rows)
-    assert values(classes.abc_classification(revenue), "revenue_rank", "abc_class") == list(zip(ranks, in_turn))
-    assert values(classes.abc_classification_peers(revenue, revenue), "abc_class") == list(with_peers)
+    earned = frame(spark, "sku_id string, category string, units_sold_12m long, revenue_12m decimal(33,2)", rows)
+    assert values(classes.abc_classification(earned), "revenue_rank", "abc_class") == list(zip(ranks, in_turn))
+    assert values(classes.abc_classification_peers(earned, earned), "abc_class") == list(with_peers)
 
 
 @pytest.mark.parametrize(
@@ -81,6 +83,17 @@ def test_policy_for_several_dates_equals_one_run_per_date(awkward):
         assert_same(together.where(F.col("as_of") == as_of).drop("as_of"), alone)
 
 
+def test_one_summary_gives_what_separate_passes_do_also_for_a_past_date(awkward):
+    sales, catalog, as_of = awkward.sales, awkward.catalog, day(410)
+    per_sku = materialize(summary.sku_summary(sales, as_of))
+    stats, earned = demand.demand_stats(sales, as_of=as_of), revenue.sku_revenue(sales, catalog, as_of=as_of)
+    assert_same(summary.stats_of(per_sku), stats)
+    assert_same(summary.revenue_of(per_sku, catalog), earned)
+    assert_same(service.sku_totals(per_sku), service.sku_totals(sales))
+    step_by_step = policy.reorder_points(stats, classes.abc_classification(earned), catalog)
+    assert_same(policy.policy_from_sales(sales, catalog, as_of), step_by_step)
+
+
 def test_action_list_rounds_halves_up_and_alerts_to_even(spark):
     tie = {"avg_daily_demand": 0.0, "safety_stock_units": 12.5}
     assert values(policy.reorder_actions(points(spark, **tie), stock(spark, S=0)), "suggested_order_qty") == [13]
@@ -133,3 +146,30 @@ def test_transfers_pair_the_largest_surplus_with_the_largest_need_within_a_regio
     route = ["from_fc_id", "to_fc_id"]
     moves = values(stock_transfers(site_points, within=["region"]), *route, "transfer_units", by=route)
     assert moves == [("A", "C", 8), ("A", "E", 2), ("B", "D", 1), ("B", "E", 3)]
+
+
+def test_a_budget_funds_orders_strictly_by_urgency(spark):
+    judged = alerts_for(spark, {"A": 60, "B": 0, "C": 20, "D": 10, "E": 50, "F": 99})
+    costs = {"A": Decimal("9.00"), "B": Decimal("1.00"), "C": Decimal("0.50"), "D": None, "E": Decimal("0.01")}
+    catalog = table(spark, "sku_master", [{"sku_id": sku, "unit_cost": cost} for sku, cost in costs.items()])
+    plan = order_budget_plan(judged, catalog, Decimal("290.00"))
+    assert values(plan, "sku_id", "running_value", "is_funded", by="position") == [
+        ("B", 200, True),
+        ("D", 200, None),
+        ("C", 290, True),
+        ("A", 1550, False),
+        ("E", Decimal("1551.50"), False),
+    ]
+
+
+def test_a_check_is_judged_by_the_days_after_it_and_not_by_its_own(spark):
+    def history(sku, stock, short_day):
+        return [sale(n, 10, sku, closing_stock_units=stock, lost_sales_units=3 * (n == short_day)) for n in range(10)]
+
+    sales = table(spark, "daily_sales", history("WARNED", 0, 3) + history("RECOVERED", 0, 2) + history("MISSED", 99, 9))
+    catalog = sales.select("sku_id").distinct().withColumn("supplier_lead_time_days", F.lit(4))
+    outcomes = alert_outcomes(sales, table(spark, "sku_master", []).unionByName(catalog, True), checks=1)
+    assert values(outcomes, "urgency", "sku_checks", "stockouts", "demand_units", "lost_sales_units", by="urgency") == [
+        ("CRITICAL", 2, 1, 140, 3),
+        ("OK", 1, 1, 70, 3),
+    ]

@@ -8,15 +8,17 @@ import pytest
 
 from stockwright.jobs.exchange import export_source_tables, load_sales_files
 from stockwright.operators.csv_lines import check_lines
+from stockwright.operators.stock import book_stock
 from stockwright.session import side_by_side
 from stockwright.sources.csv_files import read_csv, write_csv
 from stockwright.sources.folders import Journal
+from stockwright.sources.inputs import Inputs
 from stockwright.sources.landing import read_landing
 from stockwright.sources.results import Results
 from stockwright.sources.schemas import CATALOG, INPUTS
 from stockwright.sources.workspace import materialize, scratch_folder, shared_folder, short_lived_scratch
 from tests.comparison import assert_same
-from tests.tables import HEADER, NAMES, frame, table, values
+from tests.tables import HEADER, NAMES, day, frame, sale, table, values
 
 # The lines and texts below are made up, and many are damaged on purpose.
 HARD_TEXT = [*NAMES, "", " ", " a  ", "\ttab\t", '"', '""', '",', "#", "\\N", "null", "\n", "\r", "a\r\n", "x" * 70_000]
@@ -106,6 +108,23 @@ def test_loading_again_leaves_the_same_table_and_keeps_other_dates(spark, tmp_pa
     assert {"date=2024-01-01", "date=2024-01-02"} <= set(os.listdir(f"{output}/daily_sales.parquet"))
 
 
+def test_sales_partitioned_by_date_are_read_only_where_needed(spark, tmp_path):
+    path = tmp_path / "daily_sales.parquet"
+    sales = table(spark, "daily_sales", [sale(offset, 1, closing_stock_units=offset) for offset in range(3)])
+    sales.write.partitionBy("date").parquet(str(path))
+    for part in path.glob(f"date={day(1)}/*.parquet"):
+        part.write_text("damaged on purpose, so that any read of this day fails")
+    inputs = Inputs(spark, str(tmp_path))
+    assert inputs.as_of == day(2)
+    assert values(book_stock(inputs.sales, [day(0), day(2)]), "on_hand_units", by="date") == [0, 2]
+
+
+def test_an_empty_partition_is_not_the_latest_date(spark, tmp_path):
+    table(spark, "daily_sales", [sale(0, 1)]).write.partitionBy("date").parquet(f"{tmp_path}/daily_sales.parquet")
+    (tmp_path / "daily_sales.parquet" / f"date={day(9)}").mkdir()
+    assert Inputs(spark, str(tmp_path)).as_of == day(0)
+
+
 def test_a_landing_folder_without_valid_lines_loads_nothing(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "a.csv").write_text(f"{HEADER}\n")

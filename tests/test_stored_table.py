@@ -61,3 +61,24 @@ def test_compacting_merges_small_files_and_remembers_the_last_batch(stored, rows
     stored.append(rows({3: 4}), batch=0)
     assert content(stored.read()) == [(1, 1), (2, 2), (3, 4), (11, 3)]
     assert len(stored.read(["0"]).inputFiles()) == 1
+
+
+def test_replaced_partitions_are_listed_as_unused_while_their_neighbors_live_on(stored, rows):
+    stored.upsert(rows({2: 20}))
+    (unused,) = stored.unused_folders()
+    assert unused.endswith("/part=0") and not any(unused in name for name in stored.read().inputFiles())
+
+
+def test_a_table_can_be_opened_by_its_path_but_not_under_another_layout(spark, stored, tmp_path):
+    assert content(StoredTable(spark, stored.path).read()) == content(stored.read())
+    with pytest.raises(ValueError, match="other columns, partitions or keys"):
+        StoredTable(spark, stored.path, Layout(stored.layout.schema, "id div 5", ["id"]))
+    with pytest.raises(FileNotFoundError):
+        StoredTable(spark, f"{tmp_path}/nothing")
+
+
+def test_an_unpartitioned_table_is_replaced_once_per_batch(spark, tmp_path, rows):
+    whole = StoredTable(spark, str(tmp_path), Layout(schema(id=LONG, units=LONG)))
+    for batch, units in [(0, {1: 1}), (1, {2: 2}), (1, {3: 3})]:
+        whole.replace(rows(units), batch=batch)
+    assert content(whole.read()) == [(2, 2)]

@@ -80,6 +80,14 @@ def test_signals_follow_late_rows_and_weeks_that_other_skus_complete(spark, tmp_
     assert signals_after([sale(27, 5, sku="OTHER")]) == [(day(21), "DEMAND DROP")]
 
 
+def test_the_trend_monitor_forgets_weeks_that_no_signal_can_depend_on(spark, tmp_path):
+    job, feed = TrendMonitor(spark, f"{tmp_path}/job"), Feed(spark, tmp_path, "daily_sales")
+    job.catch_up(feed.deliver([sale(7 * week, week) for week in range(30)]))
+    signals = job.catch_up(feed.deliver([sale(7 * 22, 1000), sale(7 * 23, 3)]))
+    assert values(signals, "week_start", "trend_units") == [(day(7 * 28), 26.0)]
+    assert values(job.weeks.read(), "week_start", by="week_start") == [day(7 * week) for week in range(23, 30)]
+
+
 def test_files_are_picked_up_from_the_landing_folder_once(spark, tmp_path):
     landing, job = tmp_path / "landing", CsvIntake(spark, f"{tmp_path}/job")
     landing.mkdir()
