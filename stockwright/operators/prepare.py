@@ -1,11 +1,13 @@
 """Shaping raw catalog and sales rows into what the analyses expect."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import week_start
 from stockwright.functions.weekdays import DAYS, by_day, day_bits
-from stockwright.operators.joins import enrich_with_catalog
+from stockwright.operators.joins import enrich_with_catalog, stack
 from stockwright.operators.periods import calendar_features, date_span
 from stockwright.sources.schemas import ALL_UNITS, FLOW_UNITS, PAIR, SALES_KEY
 
@@ -36,34 +38,49 @@ def enrich_sales(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     return calendar_features(enriched.select(*rows.columns, "category", "unit_price"), first_day=date_span(sales)[0])
 
 
-def densify_daily(sales: DataFrame) -> DataFrame:
-    """One row per SKU-site pair for every date of the table, as statistics that count rows assume.
+def densify_daily(sales: DataFrame, pairs: DataFrame | None = None, span: tuple[date, date] | None = None) -> DataFrame:
+    """One row per SKU-site pair for every date, as statistics that count rows assume.
 
-    Added days have ``is_filled`` set, no demand and the pair's latest known stock. A pair's rows are shuffled
-    and sorted a week at a time, and each recorded week then emits the days up to the next one, so the full
-    grid is never built and joined.
+    The grid has the pairs in the sales and any further ``pairs``, and runs from the first to the last day of
+    ``span``, by default those of the table. Added days have ``is_filled`` set, no demand and the pair's latest
+    known stock. Each recorded week emits the days up to the next one, so the grid is never built and joined.
     """
-    first_day, last_day = (F.datediff(F.lit(day), "week_start") for day in date_span(sales))
+    first_day, last_day = span or date_span(sales)
+    rows = sales.where(F.col("date") <= last_day).select(*SALES_KEY, *ALL_UNITS, F.lit(True).alias("recorded"))
+    if pairs is not None:
+        rows = stack([rows, pairs.select(*PAIR, F.lit(first_day).alias("date"))])
+
+    first, last = (F.datediff(F.lit(end), "week_start") for end in (first_day, last_day))
+    since = F.when(F.col("is_first"), first).otherwise(F.greatest(first, F.lit(0)))
+    until = F.coalesce(F.col("days_to_next") - 1, last)
+    day = F.col("day")
+    filled = F.when(day.between(0, 6), F.bit_get("recorded", day) == 0).otherwise(True)
+    return (
+        _recorded_weeks(rows)
+        .withColumn("day", F.explode(F.when(since <= until, F.sequence(since, until))))
+        .select(
+            F.date_add("week_start", day).alias("date"),
+            *PAIR,
+            *[F.when(filled, 0).otherwise(F.get(name, day)).alias(name) for name in FLOW_UNITS],
+            F.get("stock", F.least(day, F.lit(6))).alias("closing_stock_units"),
+            filled.alias("is_filled"),
+        )
+    )
+
+
+def _recorded_weeks(rows: DataFrame) -> DataFrame:
+    """One row per pair and week, with an array per unit count and one of the ``stock`` last known on each day."""
     series = Window.partitionBy(*PAIR).orderBy("week_start")
-    known_by = [F.coalesce(*[F.get("closing_stock_units", earlier) for earlier in range(day, -1, -1)]) for day in DAYS]
-    weeks = (
-        sales.groupBy(*PAIR, week_start().alias("week_start"))
-        .agg(day_bits(F.lit(True)).alias("recorded"), *map(by_day, ALL_UNITS))
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+    known_by = [F.coalesce(*[F.get("closing_stock_units", back) for back in range(day, -1, -1)]) for day in DAYS]
+    return (
+        rows.groupBy(*PAIR, week_start().alias("week_start"))
+        .agg(day_bits(F.col("recorded")).alias("recorded"), *map(by_day, ALL_UNITS))
         .select(
             "*",
             F.lag("week_start").over(series).isNull().alias("is_first"),
             F.datediff(F.lead("week_start").over(series), "week_start").alias("days_to_next"),
-            F.last(known_by[-1], True).over(series.rowsBetween(Window.unboundedPreceding, -1)).alias("carried_stock"),
+            F.last(known_by[-1], ignorenulls=True).over(earlier).alias("carried_stock"),
         )
         .withColumn("stock", F.array([F.coalesce(stock, "carried_stock") for stock in known_by]))
     )
-    since, until = F.when(F.col("is_first"), first_day).otherwise(0), F.coalesce(F.col("days_to_next") - 1, last_day)
-    day = F.col("day")
-    filled = F.when(day.between(0, 6), F.bit_get("recorded", day) == 0).otherwise(True)
-    return weeks.withColumn("day", F.explode(F.sequence(since, until))).select(
-        F.date_add("week_start", day).alias("date"),
-        *PAIR,
-        *[F.when(filled, 0).otherwise(F.get(name, day)).alias(name) for name in FLOW_UNITS],
-        F.get("stock", F.least(day, F.lit(6))).alias("closing_stock_units"),
-        filled.alias("is_filled"),
-    )

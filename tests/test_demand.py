@@ -9,6 +9,7 @@ from stockwright.functions.measures import wmape
 from stockwright.operators import baselines, features
 from stockwright.operators.demand import demand_stats, rolling_demand_stats, weekly_demand
 from stockwright.operators.periods import calendar_features, date_span, trailing_window
+from stockwright.operators.prepare import densify_daily
 from stockwright.operators.trend import trend_ratio, trend_signals
 from tests.tables import day, frame, sale, table, values
 
@@ -43,6 +44,23 @@ def test_weeks_run_from_tuesday_to_monday(spark):
     assert [last_complete_week(day(offset)) for offset in (5, 6, 7)] == [day(-7), day(0), day(0)]
 
 
+@pytest.mark.parametrize(("first", "last"), [(-9, 40), (4, 18), (10, 12), (19, 19), (35, 36), (5, 4)])
+def test_a_grid_over_any_span_carries_stock_in_and_includes_pairs_without_rows(spark, first, last):
+    closing = {2: None, 3: 9, 5: 7, 19: None, 20: 4}
+    sales = table(spark, "daily_sales", [sale(n, 1, closing_stock_units=units) for n, units in closing.items()] * 2)
+    pairs = frame(spark, "sku_id string, fc_id string", [("S", "F"), ("S", "NEW"), ("S", "NEW")])
+
+    def known_stock(offset):
+        return next((units for n, units in reversed(closing.items()) if n <= offset and units is not None), None)
+
+    offsets = range(first, last + 1)
+    expected = [("F", day(n), int(n in closing), known_stock(n), n not in closing) for n in offsets]
+    expected += [("NEW", day(n), 0, None, True) for n in offsets]
+    grid = densify_daily(sales, pairs, (day(first), day(last)))
+    key = ["fc_id", "date"]
+    assert values(grid, *key, "demand_units", "closing_stock_units", "is_filled", by=key) == expected
+
+
 def test_demand_statistics_use_the_population_deviation(spark):
     stats = demand_stats(daily(spark, [2, 4, 4, None, 4, 5, 5, 7, 9]))
     assert values(stats, "days_observed", "avg_daily_demand", "stddev_daily_demand") == [(9, 5.0, 2.0)]
