@@ -30,7 +30,7 @@ REPORT_STREAMS = {
 
 
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
-    return Inputs(spark, args.input, args.format, dict(args.stored or ()))
+    return Inputs(spark, args.input, args.format, dict(args.stored or ())).checked()
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -98,7 +98,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one ready-made query, and show its first rows or write them all as Parquet."""
-    _deliver(named_queries()[args.name](spark, args.input), args.output)
+    inputs = Inputs(spark, args.input).checked()
+    _deliver(named_queries()[args.name](spark, inputs.folder), args.output)
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -48,12 +48,15 @@ def isolation_score(values: np.ndarray, trees: int, seed: int) -> np.ndarray:
     for depth in range(max_depth + 1):
         first, end = sampled_before[tree_start + low], sampled_before[tree_start + high]
         smallest, largest = samples[first], samples[end - 1]
-        splits = (smallest < largest) & (depth < max_depth)
-        leaf_path = np.where(splits, 0.0, depth + remaining_depth[end - first])
+        # Any split parts two samples, and their expected depth already counts that one step.
+        splits = np.flatnonzero((smallest < largest) & (end - first > 2) & (depth < max_depth))
+        leaf_path = depth + remaining_depth[end - first]
+        leaf_path[splits] = 0.0
         path_steps += np.bincount(low, leaf_path, count + 1) - np.bincount(high, leaf_path, count + 1)
 
         smallest, largest = smallest[splits], largest[splits]
-        threshold = np.minimum(random.uniform(smallest, largest), np.nextafter(largest, -np.inf))
+        threshold = smallest + random.random(len(splits)) * (largest - smallest)
+        threshold = np.where(threshold < largest, threshold, smallest)
         cut = np.searchsorted(values, threshold, side="right")
         tree_start = np.tile(tree_start[splits], 2)
         low, high = np.concatenate([low[splits], cut]), np.concatenate([cut, high[splits]])

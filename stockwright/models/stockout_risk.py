@@ -88,6 +88,7 @@ def stockout_risk_model(
     trees: int = 8,
     depth: int = 6,
     seed: int = 42,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Score the last Monday and the ``holdout_weeks`` before it with a forest trained on all earlier ones.
 
@@ -95,8 +96,8 @@ def stockout_risk_model(
     and also cope with a history that has only one outcome. With nothing to train on, the risk is the share
     of the pair's recent weeks that had a stockout.
     """
-    as_of = latest_date(sales)
-    cases = materialize(weekly_cases(sales, catalog, as_of))
+    as_of = as_of or latest_date(sales)
+    cases = materialize(weekly_cases(sales.where(F.col("date") <= as_of), catalog, as_of))
     is_training = F.col("date") < last_monday(as_of) - holdout_weeks * WEEK
     training = training_set(cases.where(is_training), RISK_INPUTS, F.col("stocked_out"), SALES_KEY)
     scored = cases.where(~is_training)

@@ -107,4 +107,4 @@ FROM runs LEFT JOIN sku_master USING (sku_id) GROUP BY sku_id, fc_id, start_date
 def stockout_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """The learned chance that a site loses sales of a SKU in the week after each recent Monday."""
     inputs = Inputs(spark, folder)
-    return stockout_risk.stockout_risk_model(inputs.sales, inputs.catalog)
+    return stockout_risk.stockout_risk_model(inputs.sales, inputs.catalog, as_of=inputs.as_of)

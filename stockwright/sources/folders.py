@@ -22,11 +22,12 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """The visible entries, sorted; none if the folder does not exist."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The visible entries that match a glob pattern, sorted; none if the folder does not exist."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._root))
+        matches = self._files.listStatus(self._root, self._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+        names = (status.getPath().getName() for status in matches)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def fingerprint(self) -> list[int]:

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -69,6 +70,11 @@ class Inputs:
             if missing:
                 raise ValueError(f"{self.path(table)} lacks the columns {', '.join(missing)}")
 
+    def checked(self) -> Self:
+        """These inputs, after :meth:`require` for each table that is there."""
+        self.require(*[table for table in INPUTS if Folder(self.spark, self.path(table)).exists()])
+        return self
+
     def _columns(self, table: str) -> list[str]:
         if table in self.stored:
             return StoredTable(self.spark, self.path(table)).layout.schema.names
@@ -97,8 +103,8 @@ class Inputs:
     @cached_property
     def as_of(self) -> date:
         """The latest sales date, looked up once. Sales that are partitioned by date need no scan for it."""
-        entries = Folder(self.spark, self.path("daily_sales")).names()
-        days = [date.fromisoformat(name.removeprefix("date=")) for name in entries if name.startswith("date=")]
+        partitions = Folder(self.spark, self.path("daily_sales")).names("date=[0-9]*")
+        days = [date.fromisoformat(name.removeprefix("date=")) for name in partitions]
         if days and not on_dates(self.sales, [max(days)]).isEmpty():
             return max(days)
         return latest_date(self.sales)

@@ -54,13 +54,13 @@ def enable_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(Scratch(spark, shared_folder(spark)).path)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Compute a frame once and read it from the shared folder from then on.
 
     Parquet, unlike a cached or checkpointed frame, lets later readers skip columns and tells the
-    optimizer the true size.
+    optimizer the true size. The result belongs to ``session``, by default the frame's own.
     """
-    spark = df.sparkSession
+    spark = session or df.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -42,7 +42,9 @@ class SiteFillRate(StreamingJob):
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         # Rows are whole new totals, so a replay is harmless, and it must be read for Spark to rebuild its state.
-        self.site_weeks.upsert(rows)
+        # They move to the job's session, because a stateful stream's own has no adaptive execution to split skew.
+        changed = materialize(rows, self.spark)
+        self.site_weeks.upsert(changed, scope=changed)
 
     def result(self) -> DataFrame:
         days = 7 * self.window_weeks

@@ -54,6 +54,13 @@ def test_a_merged_table_can_be_shown_and_used_as_an_input(spark, awkward_folder,
     assert_same(spark.read.parquet(f"{tmp_path}/used"), merged)
 
 
+@pytest.mark.parametrize("command", ["query demand_stats", "snapshot"])
+def test_a_missing_column_is_refused_and_not_read_as_nulls(awkward, tmp_path, command):
+    awkward.sales.drop("demand_units").write.parquet(f"{tmp_path}/daily_sales.parquet")
+    with pytest.raises(ValueError, match="lacks the columns demand_units"):
+        main([*command.split(), "--input", str(tmp_path), "--output", f"{tmp_path}/out"])
+
+
 def test_an_unknown_query_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["query", "nonsense", "--input", "anywhere"])
