@@ -6,6 +6,7 @@ only what it touches. Each table records the last batch that it took, so a batch
 applied exactly once.
 """
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from stockwright.sources.stored_table import Layout, StoredTable
 from stockwright.sources.workspace import short_lived_scratch
 
+# PySpark sets up its callback channel on first use, and two jobs that start at once would both try.
+_starting = threading.Lock()
+
 
 class StreamingJob(ABC):
     """A job that keeps its checkpoint and its tables together in ``folder``."""
@@ -41,14 +45,14 @@ class StreamingJob(ABC):
 
         The query ends once it has caught up, unless ``every`` gives an interval such as ``"5 minutes"``.
         """
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(short_lived_scratch()(self.apply_batch))
-            .start()
         )
+        with _starting:
+            return writer.foreachBatch(short_lived_scratch()(self.apply_batch)).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that has arrived and return the :meth:`result`."""

@@ -3,18 +3,30 @@ import os
 import pytest
 
 from stockwright.session import build_session
+from stockwright.sources.folders import Folder
 from stockwright.sources.inputs import Inputs
+from tests.stops import add_note_or_stop
 from tests.tables import awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_jobs():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "add_note", add_note_or_stop)
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # The tests run many small plans, often the same ones on other tables, over folders that are quick to list.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

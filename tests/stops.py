@@ -6,6 +6,19 @@ import pytest
 
 from stockwright.sources.folders import Folder
 
+_add_note = Folder.add_note
+_writes_left: dict[str, int] = {}
+
+
+def add_note_or_stop(folder: Folder, name: str, content: dict) -> None:
+    """Stands in for ``Folder.add_note`` throughout the tests."""
+    for path_part, writes in list(_writes_left.items()):
+        if path_part in folder.path:
+            if not writes:
+                raise InterruptedError("stopped by the test")
+            _writes_left[path_part] = writes - 1
+    _add_note(folder, name, content)
+
 
 @contextmanager
 def stopped_before_commit(path_part: str, after: int = 0):
@@ -13,15 +26,9 @@ def stopped_before_commit(path_part: str, after: int = 0):
 
     The first ``after`` such writes go through.
     """
-    add_note, passed = Folder.add_note, []
-
-    def add_or_stop(folder, name, content):
-        if path_part in folder.path:
-            if len(passed) == after:
-                raise InterruptedError("stopped by the test")
-            passed.append(name)
-        add_note(folder, name, content)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(Folder, "add_note", add_or_stop)
-        yield
+    _writes_left[path_part] = after
+    try:
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+    finally:
+        del _writes_left[path_part]

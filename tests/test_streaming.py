@@ -1,5 +1,7 @@
 """Streaming jobs reach the batch answer whatever the order of arrival, the batches and the stops."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stockwright.operators.policy import policy_from_sales
@@ -39,26 +41,40 @@ def standalone(kind):
     return lambda spark, folder, inputs: kind(spark, folder)
 
 
-@pytest.mark.parametrize(
-    ("query", "make_job", "source", "last_table"),
-    [
-        ("stream_sales_ingest", standalone(SalesIngest), "daily_sales", "facts"),
-        ("stream_csv_intake", standalone(CsvIntake), "sales_csv_lines", "log"),
-        ("stream_weekly_demand", standalone(WeeklyDemandStream), "daily_sales", "weeks"),
-        ("stream_site_fill_rate", standalone(SiteFillRate), "daily_sales", "site_weeks"),
-        ("stream_trend_monitor", standalone(TrendMonitor), "daily_sales", "signals"),
-        ("stream_reorder_alerts", live_alerts, "daily_sales", "alerts"),
-        ("stream_corrected_fill_rate", corrected_fill_rate, "sales_corrections", "corrected_rows"),
-    ],
-)
-def test_shuffled_batches_with_a_stop_inside_one(spark, awkward, tmp_path, query, make_job, source, last_table):
-    rows, feed = awkward_tables()[source], Feed(spark, tmp_path, source)
-    job = make_job(spark, f"{tmp_path}/job", awkward)
+# Per query: how to make its job, the table that it reads, and the table before whose update it is stopped.
+SCENARIOS = {
+    "stream_sales_ingest": (standalone(SalesIngest), "daily_sales", "facts"),
+    "stream_csv_intake": (standalone(CsvIntake), "sales_csv_lines", "log"),
+    "stream_weekly_demand": (standalone(WeeklyDemandStream), "daily_sales", "weeks"),
+    "stream_site_fill_rate": (standalone(SiteFillRate), "daily_sales", "site_weeks"),
+    "stream_trend_monitor": (standalone(TrendMonitor), "daily_sales", "signals"),
+    "stream_reorder_alerts": (live_alerts, "daily_sales", "alerts"),
+    "stream_corrected_fill_rate": (corrected_fill_rate, "sales_corrections", "corrected_rows"),
+}
+
+
+def run_with_a_stop(inputs, folder, make_job, source, stopped_table):
+    rows, feed = awkward_tables()[source], Feed(inputs.spark, folder, source)
+    job = make_job(inputs.spark, f"{folder}/job", inputs)
     job.catch_up(feed.deliver(rows[0::3]))
-    with stopped_before_commit(f"job/{last_table}/"):
+    with stopped_before_commit(f"{folder}/job/{stopped_table}/"):
         job.catch_up(feed.deliver(rows[1::3]))
-    restarted = make_job(spark, f"{tmp_path}/job", awkward)
-    assert_same(restarted.catch_up(feed.deliver(rows[2::3])), expected_result(awkward.folder, query))
+    restarted = make_job(inputs.spark, f"{folder}/job", inputs)
+    return restarted.catch_up(feed.deliver(rows[2::3]))
+
+
+@pytest.fixture(scope="module")
+def final_results(request, spark, awkward_folder, tmp_path_factory):
+    """The selected scenarios, run side by side because each alone leaves most cores idle."""
+    selected = [item.callspec.params["query"] for item in request.session.items if "final_results" in item.fixturenames]
+    inputs, new_folder = Inputs(spark, awkward_folder), tmp_path_factory.mktemp
+    with ThreadPoolExecutor(len(SCENARIOS)) as pool:
+        yield {query: pool.submit(run_with_a_stop, inputs, new_folder(query), *SCENARIOS[query]) for query in selected}
+
+
+@pytest.mark.parametrize("query", SCENARIOS)
+def test_shuffled_batches_with_a_stop_inside_one(final_results, awkward_folder, query):
+    assert_same(final_results[query].result(), expected_result(awkward_folder, query))
 
 
 def test_reports_after_the_grace_period_are_set_aside(spark, tmp_path):
