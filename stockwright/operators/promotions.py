@@ -4,14 +4,16 @@ Date ranges are expanded to one row per day, which turns every range match into
 table whose size follows the calendar and not the sales.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import week_start
 from stockwright.functions.measures import percent, totals
-from stockwright.operators.joins import enrich_with_catalog, lookup
+from stockwright.operators.joins import lookup
+from stockwright.sizes import fits_broadcast
 
 BASELINE_DAYS = 28
+UPLIFT_SUMS = ("row_count", "demand_units", "sold_units")
 
 
 def _window_days(windows: DataFrame, days_before: int = 0) -> DataFrame:
@@ -44,17 +46,16 @@ def promo_uplift(
     sales: DataFrame, catalog: DataFrame, windows: DataFrame, baseline_days: int = BASELINE_DAYS
 ) -> DataFrame:
     """Per promotion and category: mean demand against the promotion-free days before it, and the fill rate."""
-    rows = sales.where("demand_units IS NOT NULL").select("sku_id", "date", "demand_units", "sold_units")
-    daily = (
-        enrich_with_catalog(rows, catalog, "category")
-        .groupBy("category", "date")
-        .agg(F.count("*").alias("row_count"), *totals("demand_units", "sold_units"))
-    )
     promoted_days = _window_days(windows).select("date", F.lit(True).alias("promoted")).distinct()
     during = F.col("date") >= F.col("start_date")
     calendar = (
         _window_days(windows, baseline_days).join(promoted_days, "date", "left").where(during | F.isnull("promoted"))
     )
+    rows = sales.where("demand_units IS NOT NULL").withColumn("row_count", F.lit(1))
+    categories = catalog.select("sku_id", "category")
+    if not fits_broadcast(categories):
+        rows = _sum_alike_days(rows, calendar.select("date", "priority", during.alias("during")))
+    daily = rows.join(categories, "sku_id").groupBy("category", "date").agg(*totals(*UPLIFT_SUMS))
 
     def summed(column: str, days: Column) -> Column:
         return F.sum(F.when(days, F.col(column)))
@@ -73,3 +74,17 @@ def promo_uplift(
         )
         .where("promo_mean_demand IS NOT NULL")
     )
+
+
+def _sum_alike_days(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Sum each SKU's rows over days that play the same part in every promotion, under the first such ``date``.
+
+    That leaves a few rows per SKU and promotion, however many sites sell it, for the shuffle to the catalog.
+    """
+    first_alike = (
+        calendar.groupBy("date")
+        .agg(F.sort_array(F.collect_list(F.struct("priority", "during"))).alias("parts"))
+        .select("date", F.min("date").over(Window.partitionBy("parts")).alias("first_alike"))
+    )
+    grouped = lookup(rows, first_alike, "date").groupBy("sku_id", F.col("first_alike").alias("date"))
+    return grouped.agg(*totals(*UPLIFT_SUMS))

@@ -46,3 +46,9 @@ def test_python_steps_run_once_and_on_arrow_batches(plan_of, name):
 
 def test_all_windows_and_groups_of_a_sku_share_one_shuffle(plan_of):
     assert len(re.findall(r"\(\d+\) Exchange", plan_of("isolation_scores"))) == 2
+
+
+def test_gap_filling_shuffles_weeks_and_joins_nothing(plan_of):
+    plan = plan_of("densify_daily")
+    keys = [re.sub(r"#\d+", "", found) for found in re.findall(r"hashpartitioning\((.*), \d+\)", plan)]
+    assert len(keys) == 2 and not any("date" in key for key in keys) and "Join" not in plan
