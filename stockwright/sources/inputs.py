@@ -7,6 +7,7 @@ from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from stockwright.operators.periods import latest_date, on_dates
@@ -16,7 +17,16 @@ from stockwright.sources.schemas import INPUTS, SALES_REPORTS, conform
 from stockwright.sources.stored_table import StoredTable
 
 FORMATS = ("parquet", "csv")
-STREAM_BATCH_BYTES = 256 * 2**30
+STREAM_OPTIONS = {
+    "maxBytesPerTrigger": 256 * 2**30,
+    # By default Spark skips a file that is dated over a week before the newest, and late files often are.
+    "maxFileAge": "36500d",
+}
+
+
+def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader that takes every new file once, and a large backlog in several batches."""
+    return spark.readStream.schema(schema).options(**STREAM_OPTIONS)
 
 
 @dataclass
@@ -54,9 +64,8 @@ class Inputs:
         """A Parquet table as a stream that picks up files as they are added."""
         if self.format != "parquet" or table in self.stored:
             raise ValueError("only plain Parquet tables can be streamed; CSV files go through a landing folder")
-        reader = self.spark.readStream.schema(schema or INPUTS[table]).option("maxBytesPerTrigger", STREAM_BATCH_BYTES)
         # The file source wants a folder or a pattern, and a pattern also matches a single file.
-        return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
+        return file_stream(self.spark, schema or INPUTS[table]).parquet(f"{self.folder}/{{{table}.parquet}}")
 
     def report_stream(self) -> DataFrame:
         """The sales rows as a stream, with the time at which each was reported."""

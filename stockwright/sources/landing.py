@@ -7,6 +7,7 @@ A file lands under its own name. One too large for that may land in parts, insid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.sources.inputs import file_stream
 from stockwright.sources.schemas import TEXT, schema
 
 RAW_LINE = schema(line=TEXT)
@@ -20,7 +21,7 @@ def read_landing(spark: SparkSession, folder: str, line_end: str = "\n") -> Data
 
 def watch_landing(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
     """:func:`read_landing` as a stream that picks up files as they land."""
-    return _with_file_name(spark.readStream.schema(RAW_LINE).text(folder, lineSep=line_end, recursiveFileLookup=True))
+    return _with_file_name(file_stream(spark, RAW_LINE).text(folder, lineSep=line_end, recursiveFileLookup=True))
 
 
 def _unescape(text: Column) -> Column:

@@ -41,7 +41,13 @@ class SalesIngest(StreamingJob):
         return stream.select(*SALES.names, delay.alias("delay_days"), (delay > USUAL_DELAY_DAYS).alias("is_late"))
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        self.facts.append(rows.distinct().join(self.facts.read_around(rows), SALES_KEY, "left_anti"), batch)
+        fresh = rows.distinct()
+        if self.facts.exists():
+            # Asking which stored rows the batch repeats lets a small batch be broadcast and spares them a shuffle.
+            fresh = materialize(fresh)
+            resent = self.facts.read_around(fresh).join(fresh, SALES_KEY, "left_semi")
+            fresh = fresh.join(resent, SALES_KEY, "left_anti")
+        self.facts.append(fresh, batch)
 
     def result(self) -> DataFrame:
         return self.facts.read()

@@ -1,5 +1,7 @@
 """Streaming jobs reach the batch answer whatever the order of arrival, the batches and the stops."""
 
+import os
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -117,3 +119,26 @@ def test_files_are_picked_up_from_the_landing_folder_once(spark, tmp_path):
     assert values(log, "valid_lines", "invalid_lines", "demand_units", by="file_name") == [(2, 1, 4), (0, 0, 0)]
     assert values(job.staging.read(), "date", "closing_stock_units") == [(day(0), 3)] * 2
     assert [tuple(row) for row in job.quarantine.read().collect()] == [("a.csv", "2024-01-", "field_count")]
+
+
+def backdate(path, days):
+    moment = time.time() - days * 86_400
+    os.utime(path, (moment, moment))
+
+
+def test_a_report_file_that_arrives_with_an_old_timestamp_still_counts(spark, tmp_path):
+    job, feed = SalesIngest(spark, f"{tmp_path}/job"), Feed(spark, tmp_path, "daily_sales")
+    job.catch_up(feed.deliver([sale(60, 1)]))
+    stream = feed.deliver([sale(0, 2)])
+    backdate(feed.path / "2.parquet", days=60)
+    assert values(job.catch_up(stream), "demand_units", by="date") == [2, 1]
+
+
+def test_a_csv_file_that_lands_with_an_old_timestamp_still_counts(spark, tmp_path):
+    landing, job = tmp_path / "landing", CsvIntake(spark, f"{tmp_path}/job")
+    landing.mkdir()
+    for name, days_old in [("new.csv", 0), ("old.csv", 60)]:
+        (landing / name).write_text(f"{HEADER}\n")
+        backdate(landing / name, days_old)
+        log = job.catch_up(watch_landing(spark, str(landing)))
+    assert values(log, "file_name", by="file_name") == ["new.csv", "old.csv"]
