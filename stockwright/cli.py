@@ -74,11 +74,13 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.table == "sales":
         sales = merges.CorrectedSales(spark, args.output)
         sales.start_from(inputs.sales)
+        if args.since:
+            sales.add_reports(inputs.sales.where(inputs.sales.date >= args.since))
         sales.merge(inputs.read("sales_corrections"))
     else:
         weekly = merges.WeeklyDemandTable(spark, args.output)
         weekly.start_from(inputs.sales)
-        weekly.refresh(inputs.sales, inputs.read("sales_corrections"))
+        weekly.refresh(inputs.sales, inputs.read("sales_corrections"), args.since)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -161,7 +163,10 @@ def build_parser() -> argparse.ArgumentParser:
     allow_crlf(command(load, any_format=False))
     command(export)
     command(snapshot)
-    command(merge).add_argument("table", choices=("sales", "catalog", "weekly-demand"))
+
+    options = command(merge)
+    options.add_argument("table", choices=("sales", "catalog", "weekly-demand"))
+    options.add_argument("--since", type=date.fromisoformat, help="also take in newly reported sales from this date on")
 
     options = command(stream, any_format=False)
     options.add_argument("job", choices=(*REPORT_STREAMS, "reorder-alerts", "corrected-fill-rate", "csv-intake"))

@@ -44,6 +44,8 @@ def run_daily_alerts(
     last = last or first
     if last < first:
         raise ValueError(f"the last run date, {last}, is before the first, {first}")
+    if last > inputs.as_of:
+        raise ValueError(f"there are no sales for {last} yet; the latest are for {inputs.as_of}")
     history = StoredTable(inputs.spark, path, HISTORY)
     finished = set() if redo else set(history.partitions())
     wanted = (first + timedelta(days=offset) for offset in range((last - first).days + 1))

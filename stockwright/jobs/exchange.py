@@ -11,7 +11,7 @@ from stockwright.operators.stock import inventory_snapshot
 from stockwright.session import side_by_side
 from stockwright.sizes import clustered_for_writing
 from stockwright.sources.csv_files import read_csv, write_csv
-from stockwright.sources.folders import replacing
+from stockwright.sources.folders import Folder, appending, replacing
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.landing import read_landing
 from stockwright.sources.schemas import INPUTS, LONG, SALES, TEXT, conform, schema
@@ -27,21 +27,23 @@ def quarantine_lines(rejected: DataFrame, path: str) -> DataFrame:
 
 
 def load_sales_files(spark: SparkSession, landing: str, output: str, line_end: str = "\n") -> DataFrame:
-    """Load the landing folder into ``<output>/daily_sales.parquet`` and return that table.
+    """Add the landing folder's new rows to ``<output>/daily_sales.parquet`` and return that table.
 
-    Rejected lines go to ``<output>/quarantine``. The landing folder must hold all files of the dates that
-    it covers: those dates' partitions are replaced and other dates stay, so a rerun, also after a stop,
-    leaves the same table.
+    The table is partitioned by date. Rows that it already has are never changed or added again, so a rerun,
+    also after a stop, leaves the same table. This load's rejected lines go to ``<output>/quarantine``.
     """
-    accepted, rejected = sort_out_lines(read_landing(spark, landing, line_end))
-    loaded = Inputs(spark, output)
-    by_date = clustered_for_writing(accepted, "date").write.option("partitionOverwriteMode", "dynamic")
+    tables = Inputs(spark, output)
+    target = Folder(spark, tables.path("daily_sales"))
+    partitions = target.names()
+    if not all(name.startswith("date=") for name in partitions):
+        raise FileExistsError(f"{target.path} is not a table partitioned by date")
+    accepted, rejected = sort_out_lines(read_landing(spark, landing, line_end), tables.sales if partitions else None)
     writes = [
-        partial(by_date.parquet, loaded.path("daily_sales"), mode="overwrite", partitionBy="date"),
+        partial(appending(clustered_for_writing(accepted, "date")).parquet, target.path, partitionBy="date"),
         partial(quarantine_lines, rejected, f"{output}/quarantine"),
     ]
     side_by_side(spark, writes)
-    return loaded.sales.select(SALES.names)
+    return tables.read("daily_sales").select(SALES.names)
 
 
 def export_source_tables(inputs: Inputs, folder: str, tables: Sequence[str] = SOURCE_TABLES) -> Inputs:

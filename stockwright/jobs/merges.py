@@ -4,7 +4,7 @@ Stored rows remember the version of their last change, and deleted ones stay beh
 may come in any order and any number of batches, and one that is applied again changes nothing.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +13,9 @@ from stockwright.functions.dates import week_start
 from stockwright.functions.weekdays import DAYS
 from stockwright.operators.changes import CATALOG_UPDATES, SALES_CORRECTIONS, apply_corrections
 from stockwright.operators.demand import weekly_demand
-from stockwright.operators.joins import lookup
+from stockwright.operators.joins import lookup, stack
 from stockwright.operators.periods import dates_in, on_dates
-from stockwright.sources.schemas import CATALOG, FLAG, INPUTS, SALES, SKU_WEEK, WEEKLY_DEMAND, schema
+from stockwright.sources.schemas import CATALOG, FLAG, INPUTS, SALES, SALES_KEY, SKU_WEEK, WEEKLY_DEMAND, schema
 from stockwright.sources.stored_table import Layout, StoredTable, by_hash, by_week
 from stockwright.sources.workspace import materialize
 
@@ -31,8 +31,17 @@ class CorrectedSales:
     def start_from(self, sales: DataFrame) -> None:
         """Store the reported rows, once each, unless the table already exists."""
         if not self.table.exists():
-            reported = sales.select(SALES.names).distinct().withColumn("was_reported", F.lit(True))
-            self.table.replace(SALES_CORRECTIONS.unchanged(reported))
+            self.add_reports(sales)
+
+    def add_reports(self, sales: DataFrame) -> None:
+        """Store the reported rows that the table lacks. A correction that came before its row still wins."""
+        reported = sales.select(SALES.names).distinct().withColumn("was_reported", F.lit(True))
+        if self.table.exists():
+            reported = materialize(reported)
+            held = self.table.read_around(reported).join(reported, SALES_KEY, "left_semi")
+            self.table.upsert(held.where("NOT was_reported").withColumn("was_reported", F.lit(True)))
+            reported = reported.join(held, SALES_KEY, "left_anti")
+        self.table.append(SALES_CORRECTIONS.unchanged(reported))
 
     def merge(self, corrections: DataFrame) -> None:
         """Apply updates, inserts and deletes, rewriting only the weeks in which something changes."""
@@ -83,14 +92,15 @@ class WeeklyDemandTable:
         if not self.table.exists():
             self.table.replace(weekly_demand(sales, count_copies=False))
 
-    def refresh(self, sales: DataFrame, corrections: DataFrame) -> DataFrame:
-        """Redo the SKU-weeks that ``corrections`` touch, and drop those left without rows.
+    def refresh(self, sales: DataFrame, corrections: DataFrame, since: date | None = None) -> DataFrame:
+        """Redo the SKU-weeks that ``corrections`` or the sales ``since`` a date touch, and drop emptied ones.
 
         ``corrections`` must hold every correction of those SKU-weeks that ``sales`` does not reflect.
         Returns the whole table, with ``previous_demand_units`` and whether a row was ``touched``.
         """
         before = self.table.read().selectExpr(*SKU_WEEK, "demand_units AS previous_demand_units")
-        touched = materialize(corrections.select("sku_id", week_start().alias("week_start")).distinct())
+        changes = stack([corrections, sales.where(F.col("date") >= since)]) if since else corrections
+        touched = materialize(changes.select("sku_id", week_start().alias("week_start")).distinct())
         in_reach = on_dates(sales, [week + timedelta(day) for week in dates_in(touched, "week_start") for day in DAYS])
         affected = lookup(in_reach.withColumn("week_start", week_start()), touched, SKU_WEEK, "left_semi")
         self.table.upsert(weekly_demand(apply_corrections(affected, corrections), count_copies=False), scope=touched)

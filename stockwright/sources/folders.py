@@ -69,6 +69,11 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     return df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
+def appending(df: DataFrame) -> DataFrameWriter:
+    """A writer that adds to a dataset. Under its own attempt number it adopts no files that a killed write left."""
+    return df.write.mode("append").option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+
+
 class Scratch(Folder):
     """A new folder under a fresh name in ``parent``. It is removed when the application ends, if not before."""
 

@@ -34,6 +34,7 @@ def test_sql_can_join_input_tables_and_views(spark, awkward_folder, tmp_path):
     [
         ("alerts --date 2025-01-06 --until 2025-01-07", "data/*/part=2025-01-07"),
         ("snapshot", "inventory_snapshot.csv/_SUCCESS"),
+        ("merge sales --since 2025-03-01", "journal/*3.json"),
         ("merge catalog", "journal/*2.json"),
         ("stream site-fill-rate", "site_weeks/journal/*1.json"),
     ],

@@ -107,6 +107,11 @@ def test_a_date_without_alerts_still_counts_as_finished(awkward, tmp_path):
     assert daily_alerts.run_daily_alerts(awkward, str(tmp_path), day(-5)) == []
 
 
+def test_a_date_whose_sales_have_not_arrived_is_refused(awkward, tmp_path):
+    with pytest.raises(ValueError, match="no sales for"):
+        daily_alerts.run_daily_alerts(awkward, str(tmp_path), day(DAYS))
+
+
 @pytest.mark.parametrize(
     ("kind", "base", "feed", "query"),
     [
@@ -140,3 +145,17 @@ def test_a_repeated_refresh_leaves_the_same_weeks(spark, awkward, tmp_path):
     expected = expected_result(awkward.folder, "refresh_weekly_demand")
     assert_same(refreshed.drop("previous_demand_units"), expected.drop("previous_demand_units"))
     assert files & set(stored.table.read().inputFiles())
+
+
+def test_stored_tables_take_in_reports_that_arrive_after_their_corrections(spark, awkward, tmp_path):
+    earlier, corrections = awkward.sales.where(F.col("date") < day(300)), awkward.read("sales_corrections")
+    sales, weekly = merges.CorrectedSales(spark, f"{tmp_path}/sales"), merges.WeeklyDemandTable(spark, f"{tmp_path}/w")
+    sales.start_from(earlier)
+    sales.merge(corrections)
+    sales.add_reports(awkward.sales.where(F.col("date") >= day(290)))
+    assert_same(sales.read(), expected_result(awkward.folder, "merge_sales_corrections"))
+
+    weekly.start_from(earlier)
+    weekly.refresh(awkward.sales, corrections, since=day(300))
+    expected = expected_result(awkward.folder, "refresh_weekly_demand")
+    assert_same(weekly.table.read(), expected.drop(["previous_demand_units", "touched"]))

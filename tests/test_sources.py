@@ -108,6 +108,31 @@ def test_loading_again_leaves_the_same_table_and_keeps_other_dates(spark, tmp_pa
     assert {"date=2024-01-01", "date=2024-01-02"} <= set(os.listdir(f"{output}/daily_sales.parquet"))
 
 
+def load_lines(spark, tmp_path, delivery, *lines):
+    (tmp_path / delivery).mkdir()
+    (tmp_path / delivery / "site.csv").write_text("\n".join(lines))
+    return load_sales_files(spark, str(tmp_path / delivery), str(tmp_path / "tables"))
+
+
+def test_late_lines_join_their_day_and_cannot_change_what_was_loaded(spark, tmp_path):
+    load_lines(spark, tmp_path, "first", "2024-01-02,A,F,1,0,1,1,0,3", "2024-01-02,B,F,1,0,2,2,0,3")
+    loaded = load_lines(spark, tmp_path, "late", "2024-01-02,B,F,1,0,9,9,0,3", "2024-01-02,C,F,1,0,3,3,0,3")
+    assert values(loaded, "sku_id", "demand_units") == [("A", 1), ("B", 2), ("C", 3)]
+    assert values(spark.read.parquet(f"{tmp_path}/tables/quarantine"), "reason", by="line") == ["conflict"]
+
+
+def test_files_that_a_killed_load_left_behind_are_not_loaded_twice(spark, tmp_path):
+    left_behind = f"{tmp_path}/tables/daily_sales.parquet/_temporary/0/task_1_0001_m_000000/date=2024-01-02"
+    table(spark, "daily_sales", [sale(0, 1, "A")]).drop("date").write.parquet(left_behind)
+    assert values(load_lines(spark, tmp_path, "again", "2024-01-02,A,F,1,0,1,1,0,3"), "sku_id") == ["A"]
+
+
+def test_a_load_refuses_a_table_that_is_not_partitioned_by_date(spark, tmp_path):
+    table(spark, "daily_sales", [sale(0, 1)]).write.parquet(f"{tmp_path}/tables/daily_sales.parquet")
+    with pytest.raises(FileExistsError, match="partitioned by date"):
+        load_lines(spark, tmp_path, "first", HEADER)
+
+
 def test_sales_partitioned_by_date_are_read_only_where_needed(spark, tmp_path):
     path = tmp_path / "daily_sales.parquet"
     sales = table(spark, "daily_sales", [sale(offset, 1, closing_stock_units=offset) for offset in range(3)])
