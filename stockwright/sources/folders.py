@@ -19,6 +19,13 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._root)
 
+    def create(self) -> None:
+        self._files.mkdirs(self._root)
+
+    def qualified(self) -> str:
+        """The path with its file system's scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._root).toString()
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
@@ -79,7 +86,7 @@ class Scratch(Folder):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent.rstrip('/')}/stockwright-{uuid.uuid4().hex}")
-        self._files.mkdirs(self._root)
+        self.create()
         self._files.deleteOnExit(self._root)
 
     def discard(self) -> None:
