@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 from stockwright.llm.batches import lists_of, text_pieces, to_numpy
 from stockwright.llm.columns import text_or_empty, unused_name
 from stockwright.llm.labelled import labelled_sample
-from stockwright.llm.toxicity_features import STRENGTHS, Lexicon, dense_features, distinct_terms
+from stockwright.llm.toxicity_features import STRENGTHS, Lexicon, dense_features, term_counts
 from stockwright.sources.workspace import enable_checkpoints, materialize
 
 FOLDS = 5
 WHOLE_EDITION = FOLDS
 CALIBRATION_FOLD = 0
-# The normal quantile of the one-sided 95% bound on a term's share of toxic texts.
+# The normal quantile of the one-sided 95% bound on a term's share of toxic uses.
 CONFIDENCE = 1.645
+# Abuse tends to repeat itself, but no single text may make a term look toxic.
+MOST_USES_PER_TEXT = 3
 # Isotonic regression gives many texts one value. This share of the trees' own probability keeps them in order.
 TIE_BREAK = 0.01
 BOOSTING = {"stepSize": 0.2, "minInstancesPerNode": 3, "maxBins": 128, "featureSubsetStrategy": "0.5"}
@@ -96,16 +98,17 @@ class ToxicityModel:
 
 
 def _learn_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
-    @F.arrow_udf("array<string>")
+    @F.arrow_udf("array<struct<term: string, uses: long>>")
     def terms_of(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([distinct_terms(texts[rows]) for rows in text_pieces(texts)])
+        return pa.concat_arrays([term_counts(texts[rows]) for rows in text_pieces(texts)])
 
     def strength(edition: int) -> Column:
-        counted = F.col("fold") != edition
-        return _wilson_lower_bound(F.count_if(counted & (F.col("label") == 1)), F.count_if(counted))
+        uses = F.when(F.col("fold") != edition, F.least("uses", F.lit(MOST_USES_PER_TEXT)))
+        bound = _wilson_lower_bound(F.sum(uses * F.col("label")), F.sum(uses))
+        return F.when(F.count_if(uses * F.col("label") > 0) > 1, bound).otherwise(0.0)
 
     strongest = (
-        sample.select("fold", "label", F.explode(terms_of("text")).alias("term"))
+        sample.select("fold", "label", F.inline(terms_of("text")))
         .groupBy("term")
         .agg(F.array(*[strength(edition) for edition in range(FOLDS + 1)]).alias("strengths"))
         .where(F.array_max("strengths") >= STRENGTHS[0])

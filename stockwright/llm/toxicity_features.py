@@ -26,7 +26,7 @@ EDGE_PUNCTUATION = string.punctuation + "“”‘’«»¿¡…"
 OBFUSCATED = "|".join([r"\pL[0-9@$!*#_.]+\pL", *[letter * 3 for letter in string.ascii_lowercase]])
 STEM_CHARS = 5
 NEAR_WORDS = 4
-# A term's strength is a lower bound on the share of toxic texts among those that hold it.
+# A term's strength is a lower bound on the share of its uses that are in toxic texts.
 STRENGTHS = (0.4, 0.6, 0.8)
 
 
@@ -43,14 +43,16 @@ class Lexicon:
         return np.pad(self.strengths, ((0, 1), (0, 0)))[rows[form], edition]
 
 
-def distinct_terms(texts: pa.Array) -> pa.Array:
-    """For each text, the list of its distinct words and stems."""
+def term_counts(texts: pa.Array) -> pa.Array:
+    """For each text, the list of its distinct words and stems, as ``term`` and number of ``uses``."""
     words = Words.of(texts)
     coded = pa.concat_arrays(_words_and_stems(_bare(words.forms))).dictionary_encode()
     term_count = max(len(coded.dictionary), 1)
     codes = to_numpy(coded.indices.fill_null(-1)).reshape(2, -1)[:, words.form]
-    owners, terms = np.divmod(np.unique((words.owner * term_count + codes)[codes >= 0]), term_count)
-    return lists_of(coded.dictionary.take(terms), np.bincount(owners, minlength=len(texts)))
+    cells, uses = np.unique((words.owner * term_count + codes)[codes >= 0], return_counts=True)
+    owners, terms = np.divmod(cells, term_count)
+    entries = pa.StructArray.from_arrays([coded.dictionary.take(terms), uses], ["term", "uses"])
+    return lists_of(entries, np.bincount(owners, minlength=len(texts)))
 
 
 def dense_features(texts: pa.Array, editions: np.ndarray, lexicon: Lexicon) -> dict[str, np.ndarray]:

@@ -8,7 +8,7 @@ import pytest
 
 from stockwright.llm.labelled import labelled_sample
 from stockwright.llm.toxicity import ToxicityModel
-from stockwright.llm.toxicity_features import Lexicon, dense_features, distinct_terms
+from stockwright.llm.toxicity_features import Lexicon, dense_features, term_counts
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, with_clashes
 
 LABELS = "doc_id long, toxic int"
@@ -23,8 +23,9 @@ def text_of(number):
 
 
 def test_terms_lose_case_punctuation_and_disguise():
-    found = distinct_terms(pa.array(["You ID10T, i.d.i.o.t! 42 --", "", "Été"])).to_pylist()
-    assert list(map(set, found)) == [{"you", "idiot", "idiot*"}, set(), {"été"}]
+    found = term_counts(pa.array(["You ID10T, i.d.i.o.t! 42 --", "", "Été"])).to_pylist()
+    counts = [{entry["term"]: entry["uses"] for entry in entries} for entries in found]
+    assert counts == [{"you": 1, "idiot": 2, "idiot*": 2}, {}, {"été": 1}]
 
 
 def test_features_of_hand_worked_texts():
