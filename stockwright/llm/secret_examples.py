@@ -37,7 +37,9 @@ RECIPES = (
     (True, "random", SECRET_LEADS, SAMPLE_PATHS + PLAIN_PATHS),
     (True, "random", ("https://deploy:", "redis://default:"), ANY_PATH),
     (True, "issued", ANY_LEAD, ANY_PATH),
+    (True, "issued", PLAIN_LEADS, PLAIN_PATHS),
     (True, "password", ('password = "', "DB_PASSWORD=", "pwd: ", "postgres://admin:"), ANY_PATH),
+    (True, "number", ('password = "', "DB_PASSWORD=", "pwd: ", "secret="), SETTINGS_PATHS + PLAIN_PATHS),
     (False, "random", HARMLESS_LEADS, ANY_PATH),
     (False, "random", PLAIN_LEADS, GENERATED_PATHS + PLAIN_PATHS),
     (False, "random", ('dummy_token = "', "fakeApiKey: ", "example secret: "), SAMPLE_PATHS),
@@ -53,7 +55,7 @@ WORDY_FORMATS = (
 )
 
 
-def starter_findings(spark: SparkSession, rows: int = 6000, seed: int = 0) -> DataFrame:
+def starter_findings(spark: SparkSession, rows: int = 8000, seed: int = 0) -> DataFrame:
     """Made-up credentials and their usual look-alikes, as ``SecretScanner.fit`` takes them."""
     recipe_type = f"struct<{', '.join(f'{name}: {kind}' for name, kind in RECIPE_FIELDS.items())}>"
     recipe = _one_of("recipe", [dict(zip(RECIPE_FIELDS, recipe)) for recipe in RECIPES], recipe_type)
@@ -67,7 +69,7 @@ def starter_findings(spark: SparkSession, rows: int = 6000, seed: int = 0) -> Da
 
 def _values() -> dict[str, Column]:
     """For each kind of value, an expression that makes one up from the row number."""
-    hexadecimal = F.left(F.sha2(_seed("hex"), 512), _one_of("hex length", (24, 32, 32, 40, 40, 64), "int"))
+    hexadecimal = F.left(F.sha2(_seed("hex"), 512), _one_of("hex length", (16, 20, 24, 32, 40, 64), "int"))
     mixed = _random_text("mixed", "[A-Za-z0-9]", 20 + _number("mixed length", 25))
     uuid = F.regexp_replace(F.md5(_seed("uuid")), "(.{8})(.{4})(.{4})(.{4})(.*)", "$1-$2-$3-$4-$5")
     issued = F.array(

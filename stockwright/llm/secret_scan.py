@@ -31,6 +31,7 @@ _ASSIGNED_VALUE = (
 CANDIDATE = rf"(?<!{_TOKEN})(?:{_KEY_BLOCK}|{_WEB_TOKEN}|{_URL_PASSWORD}|{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
 
 FINDING_COLUMNS = ("value", "before", "after", "path")
+GROWING = {"featureSubsetStrategy": "0.7", "impurity": "entropy"}
 
 
 @dataclass(frozen=True)
@@ -47,8 +48,8 @@ class SecretScanner:
         *,
         dictionary: Sequence[str] = words.DICTIONARY,
         max_findings: int = 100_000,
-        trees: int = 25,
-        depth: int = 8,
+        trees: int = 21,
+        depth: int = 12,
         seed: int = 42,
     ) -> Self:
         """Learn from at most ``max_findings`` distinct findings, chosen by hash.
@@ -65,7 +66,7 @@ class SecretScanner:
         rows = materialize(sample.select(as_vector(features), "label")).coalesce(1)
         if rows.isEmpty():
             return cls("1D", dictionary)
-        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.4", seed=seed).fit(rows)
+        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, **GROWING).fit(rows)
         votes = [_tree_as_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in forest.trees]
         return cls(f"({' + '.join(votes)}) / {trees}D", dictionary)
 
@@ -133,27 +134,31 @@ def candidate_features(
     def covered_by(pattern: str) -> Column:
         return per_char(length - F.length(F.regexp_replace(value, pattern, "")))
 
-    def small_steps(codes: Column) -> Column:
-        return F.size(F.filter(codes, lambda code, at: F.abs(code - F.get(codes, at - 1)) <= 1))
+    def continued_runs(codes: Column) -> Column:
+        """How many characters go on with a run such as xxx, 123 or abc."""
+        steps = F.transform(codes, lambda code, at: F.array(*[code - F.get(codes, at - back) for back in (1, 2)]))
+        return F.size(F.filter(steps, lambda step: step[0].between(0, 1) & (step[1] == 2 * step[0])))
 
-    chars = F.split(value, "")
+    code_points = F.transform(F.split(value, ""), lambda char: F.ascii(char))
     class_runs = F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+"))
     longest_first = "|".join(map(re.escape, sorted(dictionary, key=len, reverse=True)))
     lead = F.substring_index(F.right(before, F.lit(CONTEXT_CHARS)), "\n", -1)
     trail = F.substring_index(F.left(after, F.lit(CONTEXT_CHARS)), "\n", 1)
     last_word, last_words = (F.substring_index(_as_words(lead), " ", -count) for count in (1, 3))
-    neighbours = F.concat_ws(" ", last_words, F.substring_index(_as_words(trail), " ", 3))
+    next_words = F.substring_index(_as_words(trail), " ", 3)
+    path_kinds = words.SAMPLE_PATHS, words.SETTINGS_PATHS, words.GENERATED_PATHS
+    cue_kinds = words.SECRET_CUES, words.HARMLESS_CUES
     features = [
         length,
         per_char(class_runs - 1),
-        per_char(let(F.transform(chars, lambda char: F.ascii(char)), small_steps)),
-        F.size(F.array_distinct(chars)),
+        # In whole quarters, because random values have short runs by chance.
+        F.floor(4 * per_char(let(code_points, continued_runs))),
         *[covered_by(kind) for kind in ("[0-9]", "[0-9A-Fa-f]", "[^A-Za-z0-9]")],
         covered_by(f"(?iu){longest_first}"),
         value.rlike(f"^(?:{'|'.join(map(re.escape, words.ISSUER_PREFIXES))})"),
-        *[_has_any(_as_words(path), kind) for kind in (words.SAMPLE_PATHS, words.SETTINGS_PATHS, words.GENERATED_PATHS)],
-        *[_has_any(near, kind) for near in (last_word, last_words) for kind in (words.SECRET_CUES, words.HARMLESS_CUES)],
-        _has_any(neighbours, words.SAMPLE_CUES),
+        *[_has_any(_as_words(path), kind) for kind in path_kinds],
+        *[_has_any(near, kind) for near in (last_word, last_words) for kind in cue_kinds],
+        *[_has_any(near, words.SAMPLE_CUES) for near in (last_words, next_words)],
         lead.rlike(r"""[=:]\s*["']?$"""),
         lead.rlike(r"://[^\s/:@]+:$"),
     ]
