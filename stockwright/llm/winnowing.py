@@ -8,13 +8,13 @@ Two texts that share ``window + k - 1`` words in a row are sure to share a kept
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.llm.columns import let, text_or_empty, up_to
+from stockwright.llm.columns import let, long_array, text_or_empty, up_to
 
 # Thai, kana and Han are written without spaces, so each of their characters counts as a word.
 UNSPACED = r"\x{0E00}-\x{0E7F}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+|[{UNSPACED}]"
-# Appending to an array copies it, so the roll starts afresh after this many hashes.
 STRETCH = 16
+LOWER_HALF = 2**32 - 1
 
 
 def winnow(text: Column | str, *, k: int = 5, window: int = 8) -> Column:
@@ -27,13 +27,16 @@ def winnow(text: Column | str, *, k: int = 5, window: int = 8) -> Column:
     if not (1 <= k < 64 and window >= 1):
         raise ValueError("k must be between 1 and 63, and a window must hold a hash")
 
-    def select(hashes: Column) -> Column:
-        def rightmost_least(start: Column) -> Column:
-            backwards = F.array(*[F.get(hashes, start + ahead) for ahead in reversed(range(window))])
-            return start + window - let(backwards, lambda seen: F.array_position(seen, F.array_min(seen))).cast("int")
+    def widen(least: Column, ahead: Column) -> Column:
+        return F.zip_with(least, _skip(least, ahead), lambda here, there: F.least(here, there))
 
-        positions = F.array_distinct(F.transform(up_to(_run_count(hashes, window)), rightmost_least))
-        return F.transform(positions, lambda at: F.struct(at.alias("position"), hashes[at].alias("hash")))
+    def select(hashes: Column) -> Column:
+        # Hashes are compared by their upper half. The lower is given to the inverted position, which settles ties.
+        ranked = F.transform(hashes, lambda value, at: value.bitwiseOR(LOWER_HALF).bitwiseXOR(at))
+        doublings = [min(2**power, window - 2**power) for power in range((window - 1).bit_length())]
+        least = F.slice(F.aggregate(long_array(doublings), ranked, widen), 1, _run_count(hashes, window))
+        positions = F.transform(F.array_distinct(least), lambda rank: F.bitwise_not(rank).bitwiseAND(LOWER_HALF))
+        return F.transform(positions, lambda at: F.struct(at.cast("int").alias("position"), hashes[at].alias("hash")))
 
     return let(rolling_hashes(text, k), select)
 
@@ -41,30 +44,32 @@ def winnow(text: Column | str, *, k: int = 5, window: int = 8) -> Column:
 def rolling_hashes(text: Column | str, k: int) -> Column:
     """The cyclic-polynomial hash of every run of ``k`` words, in order.
 
-    Each hash comes from the one before it: rotate by a bit, take out the word that left and put in the next.
+    Each hash comes from the one before it: rotate by a bit, take out the word that left and put in the next. Spark
+    copies an array to append to it, so the text is rolled through in short stretches, all of which step together.
     """
 
-    def roll(words: Column) -> Column:
-        grams = _run_count(words, k)
+    def roll(words: Column, exchanges: Column) -> Column:
+        def step(hashes: Column, inputs: Column, offset: Column) -> Column:
+            return F.transform(hashes, lambda old, n: _rotated(old, 1).bitwiseXOR(F.get(inputs, n * STRETCH + offset)))
 
-        def step(hashes: Column, left: Column) -> Column:
-            shifted = _rotated(F.element_at(hashes, -1), 1)
-            return F.concat(hashes, F.array(shifted.bitwiseXOR(_rotated(words[left], k)).bitwiseXOR(words[left + k])))
+        def add_step(steps: Column, offset: Column) -> Column:
+            return F.concat(steps, F.array(step(steps[offset], exchanges, offset)))
 
-        def stretch(number: Column) -> Column:
-            start = number * STRETCH
-            first = F.aggregate(
-                F.sequence(start, F.least(start + k, F.size(words)) - 1),
-                F.lit(0).cast("long"),
-                lambda so_far, at: _rotated(so_far, 1).bitwiseXOR(words[at]),
-            )
-            steps = up_to(F.least(F.lit(STRETCH), grams - start) - 1)
-            return F.aggregate(steps, F.array(first), lambda hashes, taken: step(hashes, start + taken))
+        def in_text_order(steps: Column) -> Column:
+            return F.flatten(F.transform(steps[0], lambda _, n: F.transform(steps, lambda hashes: hashes[n])))
 
-        return F.flatten(F.transform(up_to(F.ceil(grams / STRETCH)), stretch))
+        grams = _run_count(words, k)
+        zeros = F.array_repeat(F.lit(0).cast("long"), F.ceil(grams / STRETCH).cast("int"))
+        first_words = up_to(F.least(F.size(words), F.lit(k)))
+        firsts = F.aggregate(first_words, zeros, lambda hashes, offset: step(hashes, words, offset))
+        return F.slice(F.aggregate(up_to(F.lit(STRETCH - 1)), F.array(firsts), add_step, in_text_order), 1, grams)
 
-    words = F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(WORD), 0)
-    return let(F.transform(words, lambda word: F.xxhash64(word)), roll)
+    def with_exchanges(words: Column) -> Column:
+        exchanges = F.zip_with(words, _skip(words, F.lit(k)), lambda left, new: _rotated(left, k).bitwiseXOR(new))
+        return let(exchanges, lambda bound: roll(words, bound))
+
+    spelled = F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(WORD), 0)
+    return let(F.transform(spelled, lambda word: F.xxhash64(word)), with_exchanges)
 
 
 def fingerprint_documents(
@@ -110,5 +115,9 @@ def _run_count(items: Column, length: int) -> Column:
     return F.greatest(F.size(items) - length + 1, F.least(F.size(items), F.lit(1)))
 
 
+def _skip(items: Column, count: Column) -> Column:
+    return F.slice(items, count.cast("int") + 1, F.size(items))
+
+
 def _rotated(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
