@@ -7,11 +7,11 @@ are stitched at these seams, and the stretches between seams are encoded in para
 """
 
 import base64
-import heapq
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import islice
+from heapq import heappop, heappush
 from typing import Self
 
 import numpy as np
@@ -111,29 +111,31 @@ def merge_pairs(raw: bytes, ranks: dict[bytes, int]) -> list[int]:
     """One pre-token's ids: merge the neighbours whose union ranks lowest, leftmost first, until none has a rank."""
     if raw in ranks:
         return [ranks[raw]]
-    size = len(raw)
-    end_of, start_of = {at: at + 1 for at in range(size)}, {at + 1: at for at in range(size)}
-    queue = [(ranks[pair], at, at + 1, at + 2) for at in range(size - 1) if (pair := raw[at : at + 2]) in ranks]
-    heapq.heapify(queue)
+    size, rank_of = len(raw), ranks.get
+    # By the offset of a token's first byte: where it ends, where the one before it starts, its rank with the next.
+    ends, previous = list(range(1, size + 1)), list(range(-1, size))
+    union_ranks = [rank_of(raw[at : at + 2]) for at in range(size - 1)] + [None]
+    queue = sorted([(rank, at) for at, rank in enumerate(union_ranks) if rank is not None])
     while queue:
-        _, start, middle, end = heapq.heappop(queue)
-        if end_of.get(start) != middle or end_of.get(middle) != end:
+        rank, start = heappop(queue)
+        if union_ranks[start] != rank:
             continue
-        del end_of[middle]
-        end_of[start], start_of[end] = end, start
-        if start and (union := raw[start_of[start] : end]) in ranks:
-            heapq.heappush(queue, (ranks[union], start_of[start], start, end))
-        if end < size and (union := raw[start : end_of[end]]) in ranks:
-            heapq.heappush(queue, (ranks[union], start, end, end_of[end]))
-    return [ranks[raw[start:end]] for start, end in end_of.items()]
+        middle = ends[start]
+        end = ends[start] = ends[middle]
+        previous[end], ends[middle], union_ranks[middle] = start, None, None
+        for left, right_start in (start, end), (previous[start], start):
+            union_ranks[left] = rank_of(raw[left : ends[right_start]]) if left >= 0 and right_start < size else None
+            if union_ranks[left] is not None:
+                heappush(queue, (union_ranks[left], left))
+    return [ranks[raw[start:end]] for start, end in enumerate(ends) if end]
 
 
 def _text_encoder(ranks: dict[bytes, int]) -> Callable[[str], np.ndarray]:
     @lru_cache(CACHED_PRE_TOKENS)
     def packed_ids(pre_token: str) -> bytes:
-        return np.array(merge_pairs(pre_token.encode(), ranks), np.int32).tobytes()
+        return array("i", merge_pairs(pre_token.encode(), ranks)).tobytes()
 
-    return lambda text: np.frombuffer(b"".join(map(packed_ids, PRE_TOKEN.findall(text))), np.int32)
+    return lambda text: np.frombuffer(b"".join(map(packed_ids, PRE_TOKEN.findall(text, concurrent=False))), np.int32)
 
 
 def _lengths(lists: pa.Array) -> np.ndarray:
@@ -167,7 +169,7 @@ def _stitch(chunks: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
         # How white space splits depends on what follows it, so no stretch may end in it.
         usable = [end for end in ends[trusted].tolist() if not SPACE.match(chunk, end - 1)]
         head = [end for end in usable if end < overlap]
-        return {"head": head, "tail": [end - chunk_chars for end in islice(usable, len(head), None)]}
+        return {"head": head, "tail": [end - chunk_chars for end in usable[len(head) :]]}
 
     @F.arrow_udf("head array<int>, tail array<int>")
     def boundaries(texts: pa.Array) -> pa.Array:
