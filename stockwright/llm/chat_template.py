@@ -73,10 +73,12 @@ class ChatTemplate:
         formatted = pa.StringArray.from_buffers(len(conversations), bounds, buffer)
 
         char_offsets = offsets_of(np.column_stack([pc.utf8_length(kind) for kind in segments]).ravel())
-        ends = char_offsets[1:].reshape(-1, len(segments)) - np.repeat(char_offsets[first_segments[:-1]], turn_counts)[:, None]
+        conversation_starts = np.repeat(char_offsets[first_segments[:-1]], turn_counts)
+        ends = char_offsets[1:].reshape(-1, len(segments)) - conversation_starts[:, None]
         trained = to_numpy(pc.is_in(turns.field("role"), pa.array(self.trained_roles, pa.string())))
         _, _, header_end, text_end, turn_end = ends[trained].T.astype(np.int32)
-        spans = pa.StructArray.from_arrays([header_end, turn_end if self.train_on_turn_close else text_end], ["start", "end"])
+        mask_end = turn_end if self.train_on_turn_close else text_end
+        spans = pa.StructArray.from_arrays([header_end, mask_end], ["start", "end"])
         return formatted, lists_of(spans, np.diff(offsets_of(trained)[offsets_of(turn_counts)]))
 
     def _controls(self) -> tuple[str, ...]:

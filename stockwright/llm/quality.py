@@ -25,6 +25,8 @@ MAX_GRADES = 100
 # The sample is bounded, so this many tasks do for each pass over it. Each sends back one gradient.
 GRADIENT_TASKS = 6
 
+Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -103,7 +105,9 @@ class QualityModel:
         return self.score(docs, min_grade, text=text).where(F.col("tail_probability") >= confidence)
 
 
-def ordinal_loss(scores: np.ndarray, levels: np.ndarray, thresholds: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def ordinal_loss(
+    scores: np.ndarray, levels: np.ndarray, thresholds: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The negative log-likelihood of levels 0, 1, ..., and its derivatives by each score and by each threshold."""
     bounds = np.concatenate([[-np.inf], thresholds, [np.inf]])
     above_lower, below_upper = scores - bounds[levels], bounds[levels + 1] - scores
@@ -116,7 +120,7 @@ def ordinal_loss(scores: np.ndarray, levels: np.ndarray, thresholds: np.ndarray)
     return losses.sum(), -by_lower - by_upper, by_bound[1:-1]
 
 
-def minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, iterations: int) -> np.ndarray:
+def minimize(objective: Objective, point: np.ndarray, iterations: int) -> np.ndarray:
     """L-BFGS with backtracking (Nocedal, 1980) on a function that returns its value and gradient."""
     value, gradient = objective(point)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=10)
@@ -152,7 +156,7 @@ def _unpack(point: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return point[:buckets], np.cumsum([point[buckets], *np.exp(point[buckets + 1 :])])
 
 
-def _objective(hashed: DataFrame, buckets: int, penalty: float) -> Callable[[np.ndarray], tuple[float, np.ndarray]]:
+def _objective(hashed: DataFrame, buckets: int, penalty: float) -> Objective:
     """The penalised loss and its gradient at a packed point, each time from one pass over the hashed texts."""
 
     def evaluate(point: np.ndarray) -> tuple[float, np.ndarray]:
@@ -163,7 +167,8 @@ def _objective(hashed: DataFrame, buckets: int, penalty: float) -> Callable[[np.
             sums = np.zeros(1 + buckets + len(thresholds))
             for batch in batches:
                 texts = HashedTexts.from_lists(batch["buckets"], batch["values"])
-                loss, by_score, by_threshold = ordinal_loss(texts.times(shared.value), to_numpy(batch["level"]), thresholds)
+                scores, levels = texts.times(shared.value), to_numpy(batch["level"])
+                loss, by_score, by_threshold = ordinal_loss(scores, levels, thresholds)
                 sums += np.concatenate([[loss], texts.transposed_times(by_score, buckets), by_threshold])
             yield pa.record_batch({"sums": [sums.tobytes()]})
 

@@ -34,7 +34,8 @@ def load_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> Byt
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest inner product, in steps of 1/64 per component."""
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
-    vectors = read_table(spark, folder, "embeddings").where(is_finite(F.col("embedding"))).withColumn("embedding", steps)
+    finite = read_table(spark, folder, "embeddings").where(is_finite(F.col("embedding")))
+    vectors = finite.withColumn("embedding", steps)
     found = MTreeIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), 20, skip_own_id=True)
     return found.withColumn("score", F.col("score").try_cast("long"))
 

@@ -50,8 +50,8 @@ RECIPES = (
     (False, "number", HARMLESS_LEADS + PLAIN_LEADS * 3, ANY_PATH),
 )
 # Identifiers, file names and placeholders, as formats of three words and a year.
-WORDY_FORMATS = (
-    "%s%s%s", "%s%s%sV2", "%s_%s_%s_%d", "%s/%s/v1/%s", "YOUR_%S_KEY_HERE", "${%S_TOKEN}", "%s.get%s()", "<%s-%s>", "%s%s"
+WORDY_FORMATS = tuple(
+    "%s%s%s %s%s%sV2 %s_%s_%s_%d %s/%s/v1/%s YOUR_%S_KEY_HERE ${%S_TOKEN} %s.get%s() <%s-%s> %s%s".split()
 )
 
 

@@ -105,7 +105,8 @@ class SecretScanner:
             return F.struct(*[field.alias(name) for name, field in fields.items()])
 
         def with_next_value(gap: Column, at: Column) -> Column:
-            return F.concat_ws("", gap, F.when(F.get(scores, at) >= threshold, replacement).otherwise(F.get(values, at)))
+            shown = F.when(F.get(scores, at) >= threshold, replacement).otherwise(F.get(values, at))
+            return F.concat_ws("", gap, shown)
 
         ends = running_sums(F.transform(values, lambda value, at: F.length(F.col(gaps)[at]) + F.length(value)))
         redacted = F.when(has_candidates, F.array_join(F.transform(gaps, with_next_value), "")).otherwise(F.col(text))

@@ -5,7 +5,9 @@ SECRET_CUES = tuple("apikey auth authorization bearer credential key pass passwd
 
 # Words that tend to stand just before a random-looking but public value.
 HARMLESS_CUES = tuple(
-    "cache checksum commit digest etag fingerprint guid hash id integrity md order public revision sha trace uuid".split()
+    """
+    cache checksum commit digest etag fingerprint guid hash id integrity md order public revision sha trace uuid
+    """.split()
 )
 
 # Words that mark a value as made up.

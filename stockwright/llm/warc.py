@@ -187,7 +187,7 @@ def _rows(path: str, span: Span) -> list[dict]:
     place = {"file": path, "offset": span.start, "compressed_bytes": span.end - span.start}
     contents = [(record.fields, record.payload) for record in span.records]
     return [
-        place | {"record_type": fields["warc-type"], "fields": fields, "payload": body, "payload_sha1": sha1_base32(body)}
+        dict(place, record_type=fields["warc-type"], fields=fields, payload=body, payload_sha1=sha1_base32(body))
         for fields, body in contents
     ] or [place | {"record_type": "damaged"}]
 

@@ -19,7 +19,8 @@ def tokenizer(spark):
 
 
 def library_encoder(tokenizer):
-    return tiktoken.Encoding("test", pat_str=PRE_TOKEN.pattern, mergeable_ranks=tokenizer.ranks.value, special_tokens={})
+    ranks = tokenizer.ranks.value
+    return tiktoken.Encoding("test", pat_str=PRE_TOKEN.pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.mark.parametrize("chunk_chars, overlap", [(32768, 256), (40, 16), (8, 8)])

@@ -13,7 +13,7 @@ from tests.llm.corpus import frame, with_clashes
 
 TURNS = "conv_id long, turn long, role string, text string"
 TEMPLATE = ChatTemplate()
-FRAGMENTS = ["<", "[", "\\", "/s>", "s>", "INST]", "|turn|>", "<|text|>", "</s>", "[/INST]", "assistant", "\n", "é", "😀"]
+FRAGMENTS = "< [ \\ /s> s> INST] |turn|> <|text|> </s> [/INST] assistant \n é 😀".split(" ")
 hostile = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
 
 
@@ -48,7 +48,7 @@ def test_control_strings_that_cannot_be_told_apart_are_refused(reserved):
 
 def test_odd_rows_and_a_very_long_conversation_are_formatted_in_bounded_parts(spread_spark):
     in_order = {
-        1: [(-1, "system", None), (0, None, "?"), (0, "user", "a"), (0, "user", "b"), (0, "user", "b"), (None, "assistant", "</s>")],
+        1: [(-1, "system", None), (0, None, "?"), *[(0, "user", text) for text in "abb"], (None, "assistant", "</s>")],
         2: [(0, "assistant", "é" * 1_500_000), (1, "assistant", "")],
         3: [(n, "assistant", f"turn {n}") for n in range(500)] + [(500, "user", "again")] * 100,
         None: [(0, "user", "whose?")],

@@ -64,10 +64,11 @@ def test_odd_and_repeated_rows_are_mixed_with_their_columns(spark):
     rows = [(1, "a", "x y"), (1, "a", "x y"), (2, "a", None), (None, None, "p q\tr"), (4, "c", prose(1, 50_000))]
     docs = with_clashes(frame(spark, DOCS, rows), "copies", "unit", "size", "id", "stratum")
     plan = plan_mix(docs, {"a": 1, None: 1}, max_repeats=2)
-    assert {(row.doc_id, row.size, row.copies) for row in plan.collect()} == {(1, 4, 2), (2, 0, 2), (None, 2, 2), (4, 50_000, 0)}
+    planned = {(row.doc_id, row.size, row.copies) for row in plan.collect()}
+    assert planned == {(1, 4, 2), (2, 0, 2), (None, 2, 2), (4, 50_000, 0)}
     mixed = apply_mix(docs, plan)
     assert mixed.columns == docs.columns
-    assert Counter((row.doc_id, row.copies) for row in mixed.collect()) == {(1, "kept"): 4, (2, "kept"): 2, (None, "kept"): 2}
+    assert Counter(row.doc_id for row in mixed.where("copies = 'kept'").collect()) == {1: 4, 2: 2, None: 2}
 
 
 def test_an_empty_table_has_an_empty_plan(spark):

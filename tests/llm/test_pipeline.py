@@ -19,7 +19,8 @@ def folder(spark, tmp_path_factory):
     texts = {n: prose(n, 80) + " wrex idiot wrex" * (n in TOXIC) for n in range(200)}
     texts |= {200: texts[1], 201: texts[2].title(), 202: None, 203: "", 204: prose(204, 9000)}
     texts |= {205: f'{prose(205, 50)} token = "{CREDENTIAL}" end', 206: f"{texts[204]} more"}
-    rows = [(n, text, None, "a" if n >= 150 else (None, "b")[n % 2], text and len(text) or None) for n, text in texts.items()]
+    sources = [None, "b"] * 75 + ["a"] * 57
+    rows = [(n, text, None, sources[n], None if text is None else len(text)) for n, text in texts.items()]
     docs = with_clashes(frame(spark, DOCUMENTS, rows + rows[151:152]), "toxicity", "findings", "redacted", "copies")
     path = tmp_path_factory.mktemp("corpus")
     docs.write.parquet(f"{path}/documents.parquet")

@@ -13,11 +13,13 @@ GRADES = (1, 2, 4, 5)
 def text_of(number, words=60):
     """Prose that is deliberately corrupted: the lower its grade, the more of its words are shouted."""
     shouted = (3 - number % 4) * words // 3
-    return " ".join(f"{word.upper()}!!" if at < shouted else word for at, word in enumerate(prose(number, words).split()))
+    plain = prose(number, words).split()
+    return " ".join([f"{word.upper()}!!" for word in plain[:shouted]] + plain[shouted:])
 
 
 def test_the_loss_and_its_derivatives_match_the_plain_formula():
-    scores, levels, thresholds = np.array([-2.0, 0.3, 1.0, 4.0, 0.0]), np.array([0, 1, 3, 2, 1]), np.array([-1.0, 0.5, 2.0])
+    scores, levels = np.array([-2.0, 0.3, 1.0, 4.0, 0.0]), np.array([0, 1, 3, 2, 1])
+    thresholds = np.array([-1.0, 0.5, 2.0])
 
     def plain(point):
         tails = 1 / (1 + np.exp(np.concatenate([[-np.inf], point[5:], [np.inf]]) - point[:5, None]))
@@ -26,7 +28,8 @@ def test_the_loss_and_its_derivatives_match_the_plain_formula():
     point = np.concatenate([scores, thresholds])
     loss, *derivatives = ordinal_loss(scores, levels, thresholds)
     assert loss == pytest.approx(plain(point))
-    assert np.concatenate(derivatives) == pytest.approx([(plain(point + h) - plain(point - h)) / 2e-5 for h in np.eye(8) * 1e-5])
+    slopes = [(plain(point + nudge) - plain(point - nudge)) / 2e-5 for nudge in np.eye(8) * 1e-5]
+    assert np.concatenate(derivatives) == pytest.approx(slopes)
 
 
 def test_the_optimizer_finds_the_bottom_of_a_narrow_valley():
@@ -36,7 +39,8 @@ def test_the_optimizer_finds_the_bottom_of_a_narrow_valley():
 
 
 def test_a_text_hashes_alike_whatever_stands_next_to_it():
-    alone, among = (HashedTexts.of(pa.array(texts), 1024).to_lists() for texts in (["Aa aa, 7"], ["x", "", "Aa aa, 7", "7"]))
+    batches = ["Aa aa, 7"], ["x", "", "Aa aa, 7", "7"]
+    alone, among = (HashedTexts.of(pa.array(texts), 1024).to_lists() for texts in batches)
     assert [lists[0] for lists in alone.values()] == [lists[2] for lists in among.values()]
 
 
@@ -53,7 +57,8 @@ def test_unseen_texts_get_their_grade_and_odd_ones_are_scored(spark):
     assert np.mean([abs(row.expected_grade - GRADES[row.doc_id % 4]) for row in rows[300:400]]) < 0.25
     assert rows[400].tail_probability > 0.9 and rows[401].expected_grade == rows[0].expected_grade
     assert [(row.expected_grade, row.tail_probability) for row in rows[402:405]] == [(1, 0)] * 3
-    assert {row.doc_id for row in model.select(docs, 4).where("doc_id < 400").collect()} == {n for n in range(400) if n % 4 > 1}
+    selected = model.select(docs, 4).where("doc_id < 400").collect()
+    assert {row.doc_id for row in selected} == {n for n in range(400) if n % 4 > 1}
     assert model.select(documents(spark, []), 4).count() == 0
 
 

@@ -43,7 +43,8 @@ def test_close_fingerprints_always_agree_under_some_mask(distance, fingerprints)
 
 def test_groups_match_brute_force_with_odd_and_repeated_rows(spark):
     page = prose(1, 900)
-    texts = [*ODD_TEXTS, "ONE", page, page.upper(), f"{page} end", prose(2, 70_000), *[prose(n, 30) for n in range(3, 30)]]
+    texts = [*ODD_TEXTS, "ONE", page, page.upper(), f"{page} end", prose(2, 70_000)]
+    texts += [prose(n, 30) for n in range(3, 30)]
     prints = [plain_simhash(text) for text in texts]
     roots = roots_of(range(len(texts)), close_pairs(prints))
     docs = with_clashes(documents(spark, texts), "fingerprint", "id", "node", "component_id")

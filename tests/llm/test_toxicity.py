@@ -42,8 +42,10 @@ def test_features_of_hand_worked_texts():
 def test_unseen_texts_are_told_apart_and_odd_ones_are_scored(spark):
     long_clean, long_toxic = prose(1, 200_000), " ".join(text_of(n) for n in range(0, 4000, 4))
     texts = [*map(text_of, range(700)), *ODD_TEXTS, long_clean, long_toxic, text_of(0)]
-    docs = with_clashes(documents(spark, texts), "features", "label", "toxicity", "toxicity_raw", "probabilities", "prediction")
-    labels = frame(spark, LABELS, [(n, int(n % 4 == 0)) for n in range(500)] + [(700, 0), (501, None), (None, 1), (9999, 1)])
+    clashing = "features", "label", "toxicity", "toxicity_raw", "probabilities", "prediction"
+    docs = with_clashes(documents(spark, texts), *clashing)
+    odd_labels = [(700, 0), (501, None), (None, 1), (9999, 1)]
+    labels = frame(spark, LABELS, [(n, int(n % 4 == 0)) for n in range(500)] + odd_labels)
     scored = ToxicityModel.fit(docs, labels, rounds=8).score(docs)
     assert scored.columns == docs.columns
     scores = np.array([row.toxicity for row in scored.orderBy("doc_id").collect()])

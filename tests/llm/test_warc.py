@@ -52,7 +52,8 @@ def test_damage_is_reported_alike_for_any_ranges(split):
 def test_pages_come_back_with_revisits_for_repeated_payloads(spread_spark, tmp_path):
     long = prose(1, 300_000)
     rows = [
-        (7, "https://a.example/x", "<p>é</p>\r\n\r\nWARC/1.1"), (3, "https://a.example/ü y\r\nZ: 1", "<p>é</p>\r\n\r\nWARC/1.1"),
+        (7, "https://a.example/x", "<p>é</p>\r\n\r\nWARC/1.1"),
+        (3, "https://a.example/ü y\r\nZ: 1", "<p>é</p>\r\n\r\nWARC/1.1"),
         (4, None, None), (5, "", ""), (8, "u", long), (9, "v", long), (9, "v", long), (None, "w", long),
     ]
     pages = with_clashes(frame(spread_spark, PAGES, rows), "id", "payload", "digest", "original")
@@ -81,7 +82,8 @@ def test_damage_fails_a_read_unless_it_is_asked_for(spark, tmp_path):
     (tmp_path / "a.warc.gz").write_bytes(resource(b"one") + b"junk" + resource(b"two"))
     (tmp_path / "empty.warc.gz").touch()
     found = read_warc(spark, str(tmp_path), report_damage=True).orderBy("offset").collect()
-    assert [(row.record_type, row.payload) for row in found] == [("resource", b"one"), ("damaged", None), ("resource", b"two")]
+    assert [row.record_type for row in found] == ["resource", "damaged", "resource"]
+    assert [row.payload for row in found] == [b"one", None, b"two"]
     with pytest.raises(PythonException, match="is damaged"):
         read_warc(spark, str(tmp_path)).collect()
 

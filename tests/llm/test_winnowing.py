@@ -39,7 +39,8 @@ def test_a_passage_of_the_guaranteed_length_is_found_where_it_is(spark):
 
 def test_likeness_follows_the_shared_share(spark):
     page = prose(1, 1500)
-    pairs = [(page, page), (f"{page} {prose(2, 500)}", f"{page} {prose(3, 500)}"), (page, prose(4, 900)), (None, ""), ("", page)]
+    edited = f"{page} {prose(2, 500)}", f"{page} {prose(3, 500)}"
+    pairs = [(page, page), edited, (page, prose(4, 900)), (None, ""), ("", page)]
     scores = frame(spark, "a string, b string", pairs).select(winnow("a").alias("a"), winnow("b").alias("b"))
     found = [score for (score,) in scores.select(likeness(F.col("a"), F.col("b"))).collect()]
     assert found == [1.0, pytest.approx(0.6, abs=0.05), 0.0, 1.0, 0.0]
@@ -49,6 +50,7 @@ def test_other_columns_stay_and_nothing_leaves_the_jvm(spark):
     docs = with_clashes(spark.range(2).selectExpr("id AS doc_id", "'one' AS text"), "fingerprint", "hash")
     result = fingerprint_documents(docs)
     assert result.columns == docs.columns
-    assert result.select(as_text(F.col("fingerprint")), "hash").first() == (f"0:{xxh64_intdigest(b'one', 42):X}", "kept")
+    spelled = f"0:{xxh64_intdigest(b'one', 42):X}"
+    assert result.select(as_text(F.col("fingerprint")), "hash").first() == (spelled, "kept")
     assert not regex.search("Python|Arrow|Exchange", result._jdf.queryExecution().executedPlan().toString())
     assert fingerprint_documents(documents(spark, [])).count() == 0
