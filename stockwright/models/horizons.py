@@ -1,7 +1,6 @@
 """Forecasts beyond next week, and forecast accuracy over more than one holdout."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +14,9 @@ from stockwright.operators.features import HOLDOUT_WEEKS, LABEL, advance_week, h
 from stockwright.operators.joins import stack
 from stockwright.operators.periods import latest_date
 from stockwright.operators.promotions import with_planned_promotions
-from stockwright.session import side_by_side
 from stockwright.sources.schemas import DATE, DOUBLE, INT, LONG, TEXT, conform, schema
 from stockwright.sources.workspace import materialize, small_frame
 
-LIGHT_FOREST = RandomForest(trees=8, depth=8, min_leaf=5)
-
 HORIZON = schema(
     sku_id=TEXT, horizon=INT, forecast_week=DATE, is_promo_week=INT, lag_1=DOUBLE, forecast_demand_units=DOUBLE
 )
@@ -57,7 +53,7 @@ def multi_week_forecast(
 
 
 def rolling_origin_evaluation(
-    features: DataFrame, folds: int = 4, weeks: int = HOLDOUT_WEEKS, learner: Learner = LIGHT_FOREST
+    features: DataFrame, folds: int = 4, weeks: int = HOLDOUT_WEEKS, learner: Learner = RandomForest()
 ) -> DataFrame:
     """The error of both baselines and a freshly trained model on successive holdouts, fold 1 the latest.
 
@@ -65,11 +61,10 @@ def rolling_origin_evaluation(
     """
     latest_week = latest_date(features, "week_start")
     evaluations = [
-        partial(_evaluate_fold, features, fold, latest_week - fold * weeks * WEEK, weeks, learner)
+        _evaluate_fold(features, fold, latest_week - fold * weeks * WEEK, weeks, learner)
         for fold in range(1, folds + 1)
     ]
-    spark = features.sparkSession
-    return small_frame(spark, filter(None, side_by_side(spark, evaluations)), FOLD)
+    return small_frame(features.sparkSession, filter(None, evaluations), FOLD)
 
 
 def _evaluate_fold(features: DataFrame, fold: int, cutoff: date, weeks: int, learner: Learner) -> dict | None:

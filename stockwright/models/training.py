@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockwright.sources.workspace import enable_checkpoints
 
-ROWS_PER_TASK = 60_000
+MOST_ROWS_IN_A_LONE_TASK = 20_000
 MOST_ROWS_PER_TASK = 2_000_000
 
 
@@ -37,26 +37,23 @@ class TrainingSet:
 
     rows: DataFrame
     row_count: int
-    partitions: int
 
 
-def training_set(
-    df: DataFrame,
-    inputs: Sequence[Column | str],
-    label: Column | None,
-    key: Sequence[str],
-    rows_per_task: int = ROWS_PER_TASK,
-) -> TrainingSet:
-    """Spread all rows evenly over the cores, but over no more tasks than their number justifies.
+def partition_count(row_count: int) -> int:
+    """How many tasks share a training set. MLlib seeds each partition, so the cluster must have no say in this.
 
-    Rows are placed and ordered by ``key``, which makes seeded fits independent of how the input happened to
-    be partitioned.
+    A task costs a pass over its rows and a summary of fixed size, and the root of the row count balances the two.
     """
-    spark = df.sparkSession
+    balanced = math.sqrt(row_count / MOST_ROWS_IN_A_LONE_TASK)
+    return max(1, math.ceil(balanced), math.ceil(row_count / MOST_ROWS_PER_TASK))
+
+
+def training_set(
+    df: DataFrame, inputs: Sequence[Column | str], label: Column | None, key: Sequence[str]
+) -> TrainingSet:
+    """Place and order all rows by ``key``, so that equal rows and seeds give an equal model on any cluster."""
     row_count = df.count()
-    one_wave = min(math.ceil(row_count / rows_per_task), spark.sparkContext.defaultParallelism)
-    partitions = max(1, one_wave, math.ceil(row_count / MOST_ROWS_PER_TASK))
     columns = [as_vector(inputs)] if label is None else [as_vector(inputs), label.cast("double").alias("label")]
-    enable_checkpoints(spark)
-    rows = df.repartition(partitions, *key).sortWithinPartitions(*key).select(*columns).checkpoint()
-    return TrainingSet(rows, row_count, partitions)
+    enable_checkpoints(df.sparkSession)
+    rows = df.repartition(partition_count(row_count), *key).sortWithinPartitions(*key).select(*columns)
+    return TrainingSet(rows.checkpoint(), row_count)

@@ -1,61 +1,37 @@
 """Tree ensembles that forecast weekly demand, each trained by MLlib over all SKUs together.
 
-MLlib splits only at quantiles of an input, so it cannot tell one enormous SKU from the merely large ones,
-and that SKU's demand would spoil the forecasts of them all. The few rows above a ceiling are therefore
-scaled down to it, demand inputs and label alike, and their forecasts are scaled back up.
+Trees cannot forecast beyond the demand of the rows that share a leaf, and MLlib splits only at quantiles of an
+input. For a SKU that dwarfs all others, the linear model is the better choice.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
 from typing import ClassVar
 
 import numpy as np
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.models.training import TrainingSet, as_vector, training_set
-from stockwright.operators.features import DEMAND_FEATURES, FEATURES, LABEL
-from stockwright.operators.joins import stack
+from stockwright.models.training import TrainingSet, as_vector, partition_count, training_set
+from stockwright.operators.features import FEATURES, LABEL
 from stockwright.session import side_by_side
 from stockwright.sources.schemas import SKU_WEEK
-from stockwright.sources.workspace import materialize
 
-UNSCALED_SHARE = 0.99
 TREES_PER_GROVE = 25
-# Every task ships a histogram per tree node, so deep trees need more rows per task to be worth it.
-FOREST_ROWS_PER_TASK = 250_000
+# MLlib adds the partition number to the seed, so groves with seeds closer than this could share samples.
+SEED_STRIDE = 2**20
+HISTOGRAM_MB_PER_TASK = 128
 # A forest leaves these free, so that the many short jobs of boosting do not queue behind its long ones.
 SPARE_CORES = 2
 
 
-def _level() -> Column:
-    return F.greatest(F.abs("roll_mean_8"), F.lit(1.0))
-
-
-def _level_ceiling(features: DataFrame) -> float:
-    """The lowest power of two at or above the recent demand of ``UNSCALED_SHARE`` of the rows."""
-    powers, counts = zip(*sorted(features.groupBy(F.ceil(F.log2(_level()))).count().collect()), strict=True)
-    enough = UNSCALED_SHARE * sum(counts)
-    return next(2.0**power for power, rows in zip(powers, accumulate(counts), strict=True) if rows >= enough)
-
-
-def _scale(ceiling: float) -> Column:
-    return F.greatest(_level() / ceiling, F.lit(1.0))
-
-
-def _inputs(scale: Column) -> list[Column | str]:
-    return [F.col(name) / scale if name in DEMAND_FEATURES else name for name in FEATURES]
-
-
-def _training_set(features: DataFrame, ceiling: float, **layout: int) -> TrainingSet:
-    scale = _scale(ceiling)
+def forecast_training_set(features: DataFrame) -> TrainingSet:
+    """The model inputs and the demand of every given row of the feature table, as they are."""
     # Similar rows reach the same tree nodes, so keeping them together keeps those nodes in the CPU cache.
-    order = ["is_promo_week", "roll_mean_8", *SKU_WEEK]
-    return training_set(features, _inputs(scale), F.col(LABEL) / scale, order, **layout)
+    return training_set(features, FEATURES, F.col(LABEL), ["is_promo_week", "roll_mean_8", *SKU_WEEK])
 
 
 @dataclass(frozen=True)
@@ -64,29 +40,17 @@ class TreeForecaster:
 
     name: str
     members: Sequence[RandomForestRegressionModel | GBTRegressionModel]
-    ceiling: float
 
     def _weights(self) -> list[float]:
         trees = [member.getNumTrees for member in self.members]
         return [count / sum(trees) for count in trees]
 
     def predict(self, features: DataFrame) -> DataFrame:
-        """Add ``forecast_units`` to distinct rows of the feature table, unrounded and never negative.
-
-        Shipping a large ensemble to the executors takes longer than scoring with it, so members are shipped
-        side by side. Their shares are added as decimals, which gives the same sum in any order.
-        """
-        scale = _scale(self.ceiling)
-        rows = (features if len(self.members) == 1 else materialize(features)).select("*", as_vector(_inputs(scale)))
-        scored = side_by_side(features.sparkSession, [partial(member.transform, rows) for member in self.members])
-        shares = stack(
-            each.select(*features.columns, (F.col("prediction") * weight * scale).alias("forecast_units"))
-            for each, weight in zip(scored, self._weights(), strict=True)
-        )
-        if len(self.members) > 1:
-            combined = F.sum(F.col("forecast_units").cast("decimal(38,12)")).cast("double")
-            shares = shares.groupBy(features.columns).agg(combined.alias("forecast_units"))
-        return shares.withColumn("forecast_units", F.greatest("forecast_units", F.lit(0.0)))
+        """Add ``forecast_units`` to rows of the feature table, unrounded and never negative, in one pass."""
+        scored, forecast = features.select("*", as_vector(FEATURES)), F.lit(0.0)
+        for member, weight in zip(self.members, self._weights(), strict=True):
+            scored, forecast = member.transform(scored), forecast + F.col(member.getPredictionCol()) * weight
+        return scored.select(*features.columns, F.greatest(forecast, F.lit(0.0)).alias("forecast_units"))
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the reduction in squared error; all 0 if no tree has a split."""
@@ -102,7 +66,7 @@ class RandomForest:
     trees: int = 300
     depth: int = 12
     min_leaf: int = 3
-    bins: int = 32
+    bins: int = 64
     seed: int = 42
 
     def fit(self, features: DataFrame) -> TreeForecaster:
@@ -111,10 +75,15 @@ class RandomForest:
         MLlib caches a sample count per row and tree, which groves keep small. It also runs just one task per
         partition, so on a modest training set several groves grow at once.
         """
-        spark, ceiling = features.sparkSession, _level_ceiling(features)
-        training = _training_set(features, ceiling, rows_per_task=FOREST_ROWS_PER_TASK)
+        spark, training = features.sparkSession, forecast_training_set(features)
+        fits = [partial(estimator.fit, training.rows) for estimator in self.estimators()]
+        at_once = max(3, (spark.sparkContext.defaultParallelism - SPARE_CORES) // partition_count(training.row_count))
+        return TreeForecaster(self.name, side_by_side(spark, fits, at_once))
+
+    def estimators(self) -> list[RandomForestRegressor]:
+        """One for each grove."""
         groves = math.ceil(self.trees / TREES_PER_GROVE)
-        estimators = [
+        return [
             RandomForestRegressor(
                 numTrees=len(range(grove, self.trees, groves)),
                 maxDepth=self.depth,
@@ -122,14 +91,12 @@ class RandomForest:
                 featureSubsetStrategy="all",
                 maxBins=self.bins,
                 cacheNodeIds=True,
-                # MLlib adds the partition number to the seed, so neighboring seeds would share samples.
-                seed=self.seed + grove * training.partitions,
+                maxMemoryInMB=HISTOGRAM_MB_PER_TASK,
+                seed=self.seed + grove * SEED_STRIDE,
+                predictionCol=f"grove_{grove}",
             )
             for grove in range(groves)
         ]
-        fits = [partial(estimator.fit, training.rows) for estimator in estimators]
-        at_once = max(2, (spark.sparkContext.defaultParallelism - SPARE_CORES) // training.partitions)
-        return TreeForecaster(self.name, side_by_side(spark, fits, at_once), ceiling)
 
 
 @dataclass(frozen=True)
@@ -145,11 +112,12 @@ class GradientBoosting:
 
     def fit(self, features: DataFrame) -> TreeForecaster:
         """Add the trees one after the other."""
-        estimator = GBTRegressor(
+        return TreeForecaster(self.name, [self.estimator().fit(forecast_training_set(features).rows)])
+
+    def estimator(self) -> GBTRegressor:
+        return GBTRegressor(
             maxIter=self.trees, maxDepth=self.depth, stepSize=self.learning_rate, maxBins=self.bins, seed=self.seed
         )
-        ceiling = _level_ceiling(features)
-        return TreeForecaster(self.name, [estimator.fit(_training_set(features, ceiling).rows)], ceiling)
 
 
 TreeLearner = RandomForest | GradientBoosting
