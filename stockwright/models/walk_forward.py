@@ -2,6 +2,9 @@
 
 At the start of each week the forecast is refitted, SKUs are classed again and safety stock is reset. Sites
 start from their recorded stock and order from the forecast, in proportion to their own past demand.
+
+Some sites send rows for days without demand and others do not. Here a silent day is a day without demand, so
+both kinds of site get the same plans, and stock and orders carry on through weeks without any row.
 """
 
 from datetime import date, timedelta
@@ -18,8 +21,8 @@ from stockwright.models.training import Learner
 from stockwright.operators import replay
 from stockwright.operators.alerts import EXTRA_COVER_DAYS
 from stockwright.operators.baselines import forecast_moving_average
-from stockwright.operators.demand import weekly_demand
-from stockwright.operators.features import FEATURE_TABLE, forecast_features
+from stockwright.operators.demand import daily_demand, weekly_demand
+from stockwright.operators.features import FEATURE_TABLE, history_features
 from stockwright.operators.joins import lookup, stack
 from stockwright.operators.periods import latest_date
 from stockwright.operators.policy_history import reorder_points_on
@@ -29,6 +32,7 @@ from stockwright.sources.schemas import PAIR, SKU_WEEK
 from stockwright.sources.workspace import materialize
 
 SHARE_WEEKS = 13
+CATEGORY_CODES = 1000
 OUTCOME = ["demand_units", "actual_sold_units", "replay_sold_units", "ordered_units", "closing_stock_units"]
 
 
@@ -42,7 +46,8 @@ def walk_forward_policy_backtest(
 ) -> DataFrame:
     """Per class and each of the last complete ``weeks``: forecast error, and replayed against recorded service.
 
-    A SKU takes part in the weeks for which it has sales rows, eight weeks of history and a reorder point.
+    A SKU takes part once it has a reorder point and its first demand lies eight weeks back. A site takes part in
+    every week after one in which it had demand, looking back as far as 13 weeks before the first.
     """
     last_week = last_complete_week(as_of or latest_date(sales))
     origins = [last_week - back * WEEK for back in reversed(range(weeks))]
@@ -71,16 +76,26 @@ def _with_earlier_demand(weeks: DataFrame, name: str, series: list[str]) -> Data
     return weeks.withColumn("first_day", F.unix_date("week_start")).withColumn(name, demand)
 
 
+def _every_day(sales: DataFrame, last_day: date) -> DataFrame:
+    """The SKUs' daily totals, plus a row of zeros for each day from a SKU's first demand or sale to ``last_day``."""
+    moving = sales.where("demand_units <> 0 OR sold_units <> 0").where(F.col("date") <= last_day)
+    daily = materialize(daily_demand(moving))
+    days = daily.groupBy("sku_id").agg(F.explode(F.sequence(F.min("date"), F.lit(last_day))).alias("date"))
+    return stack([daily, days]).fillna(0).withColumn("is_promo_day", F.lit(0))
+
+
 def weekly_plans(
     sales: DataFrame, catalog: DataFrame, promotions: DataFrame, origins: list[date], learner: Learner
 ) -> DataFrame:
     """Per SKU and week in ``origins``: forecast, class, safety stock and supply terms, from earlier rows only."""
-    weekly = materialize(weekly_demand(sales))
-    features = materialize(forecast_features(weekly, catalog).select(FEATURE_TABLE))
-    upcoming = materialize(with_planned_promotions(features.where(F.col("week_start").isin(origins)), promotions))
+    daily = _every_day(sales, origins[-1])
+    weekly = materialize(with_planned_promotions(weekly_demand(daily), promotions))
+    # Numbering the categories in order would let one that only appears later shift the codes of the others.
+    coded = history_features(weekly, catalog).withColumn("category_enc", F.hash("category") % CATEGORY_CODES)
+    features = materialize(coded.select(FEATURE_TABLE))
     eves = [origin - timedelta(days=1) for origin in origins]
-    refits = [partial(_forecast_week, features, upcoming, origin, learner) for origin in origins]
-    points, *forecasts = side_by_side(sales.sparkSession, [partial(reorder_points_on, sales, catalog, eves), *refits])
+    refits = [partial(_forecast_week, features, origin, learner) for origin in origins]
+    points, *forecasts = side_by_side(sales.sparkSession, [partial(reorder_points_on, daily, catalog, eves), *refits])
     return materialize(
         points.withColumn("week_start", F.date_add("as_of", 1))
         .select(*SKU_WEEK, "abc_class", "safety_stock_units", "supplier_lead_time_days", "moq_units")
@@ -89,19 +104,19 @@ def weekly_plans(
     ).where("safety_stock_units IS NOT NULL")
 
 
-def _forecast_week(features: DataFrame, upcoming: DataFrame, origin: date, learner: Learner) -> DataFrame:
+def _forecast_week(features: DataFrame, origin: date, learner: Learner) -> DataFrame:
     """One week's forecast from a model of the weeks before it, or the moving average if there are none."""
-    known, week = features.where(F.col("week_start") < origin), upcoming.where(F.col("week_start") == origin)
+    known, week = features.where(F.col("week_start") < origin), features.where(F.col("week_start") == origin)
     if known.isEmpty():
         return week.select(*SKU_WEEK, F.greatest(forecast_moving_average(), F.lit(0.0)).alias("forecast_units"))
     return learner.fit(known).predict(week).select(*SKU_WEEK, "forecast_units")
 
 
 def site_weeks(sales: DataFrame, origins: list[date]) -> DataFrame:
-    """Per pair and week in ``origins``: daily demand, recorded sales, and the demand and book stock before it."""
+    """Per week in ``origins`` and pair known by then: daily demand, recorded sales, and earlier demand and stock."""
     before = Window.partitionBy(*PAIR).orderBy("first_day").rowsBetween(Window.unboundedPreceding, -1)
     stock_date = F.when(F.isnotnull("closing_stock_units"), F.col("date"))
-    return (
+    recorded = materialize(
         sales.where(F.col("date").between(origins[0] - SHARE_WEEKS * WEEK, origins[-1] + timedelta(days=6)))
         .groupBy(*PAIR, week_start().alias("week_start"))
         .agg(
@@ -110,9 +125,20 @@ def site_weeks(sales: DataFrame, origins: list[date]) -> DataFrame:
             total("sold_units").alias("actual_sold_units"),
             F.max_by("closing_stock_units", stock_date).alias("stock"),
         )
+    )
+    taking_part = (
+        recorded.where("demand_units <> 0")
+        .groupBy(*PAIR)
+        .agg(F.min("week_start").alias("first_week"))
+        .withColumn("week_start", F.explode(F.lit(origins)))
+    )
+    return (
+        recorded.join(taking_part, [*PAIR, "week_start"], "full")
+        .fillna(0, ["demand_units", "actual_sold_units"])
+        .withColumn("days", F.coalesce("days", F.lit([0] * 7)))
         .transform(_with_earlier_demand, "site_demand", PAIR)
         .withColumn("stock", F.greatest(F.last("stock", ignorenulls=True).over(before), F.lit(0)))
-        .where(F.col("week_start") >= origins[0])
+        .where("week_start > first_week")
     )
 
 

@@ -104,10 +104,30 @@ def test_a_weeks_plan_does_not_depend_on_that_week_or_later_ones(awkward):
     }
     plans = [
         walk_forward.weekly_plans(sales, awkward.catalog, awkward.promotions, [origin], TINY_FOREST)
-        for sales in (awkward.sales, awkward.sales.withColumns(inflated))
+        for sales in (awkward.sales, awkward.sales.withColumns(inflated), awkward.sales.where(F.col("date") < origin))
     ]
     assert not plans[0].isEmpty()
-    assert_same(*plans)
+    assert_same(plans[0], plans[1])
+    assert_same(plans[0], plans[2])
+
+
+def test_silent_weeks_are_replayed_like_weeks_without_demand(spark):
+    silent = {"F": {10, 13, 14}, "G": {10, 14}}
+    rows = [
+        sale(offset, 0 if offset // 7 in weeks else 1 + offset % 5, site=site, closing_stock_units=40)
+        for site, weeks in silent.items()
+        for offset in range(7 * 16)
+    ]
+    catalog = table(spark, "sku_master", [{"sku_id": "S", "supplier_lead_time_days": 9}])
+    dense, sparse = (
+        walk_forward.walk_forward_policy_backtest(
+            table(spark, "daily_sales", sales), catalog, table(spark, "promo_windows", []), weeks=4
+        )
+        for sales in (rows, [row for row in rows if row["demand_units"]])
+    )
+    assert_same(dense, sparse)
+    weeks = values(sparse, "demand_units", "closing_stock_units", by="week_start")
+    assert len(weeks) == 4 and weeks[2][0] == 0 and weeks[2][1] >= weeks[1][1] > 0
 
 
 def test_walk_forward_backtest_serves_most_demand_without_selling_more_than_it(retailer):
