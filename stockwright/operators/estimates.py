@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import month_start, week_start
@@ -14,11 +14,16 @@ from stockwright.sources.workspace import materialize
 
 # Sketches of 2**14 entries have a standard error of 0.8%.
 SKETCH_BITS = 14
-QUANTILE_ACCURACY = 2000
+# Every input split sends a sketch per group. They are first merged in this many parts, each by its own task.
+MERGE_PARTS = 256
 QUANTILE_PCTS = (50, 90, 95, 98)
 REVENUE_BANDS = 1024
 
 
+def _with_merge_part(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merge_part", F.spark_partition_id() % MERGE_PARTS)
+
+
 def approx_sales_profile(sales: DataFrame) -> DataFrame:
     """Rows, dates and estimated distinct SKUs, sites and pairs per month and for ``all`` of the table.
 
@@ -26,7 +31,7 @@ def approx_sales_profile(sales: DataFrame) -> DataFrame:
     overall row merges the monthly sketches.
     """
     counted = {"sku_count": ["sku_id"], "site_count": ["fc_id"], "pair_count": PAIR}
-    monthly = sales.groupBy(month_start().alias("month")).agg(
+    monthly = _with_merge_part(sales).groupBy(month_start().alias("month"), "merge_part").agg(
         F.count("*").alias("row_count"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
@@ -43,16 +48,23 @@ def approx_sales_profile(sales: DataFrame) -> DataFrame:
 
 
 def approx_demand_quantiles(sales: DataFrame, catalog: DataFrame, pcts: Sequence[int] = QUANTILE_PCTS) -> DataFrame:
-    """Estimated quantiles of a site's daily demand per category, on promotion days and on other days."""
+    """Quantiles of a site's daily demand per category, on promotion days and on other days.
+
+    Demand takes few distinct values, so the summary is a count of rows per value. It is merged by many tasks, and
+    leaves the quantiles without any error.
+    """
     on_promo = F.col("is_promo_day").eqNullSafe(1).alias("on_promo")
     rows = sales.where("demand_units IS NOT NULL").select("sku_id", on_promo, "demand_units")
-    quantiles = F.percentile_approx("demand_units", [pct / 100 for pct in pcts], QUANTILE_ACCURACY)
+    group, counted = Window.partitionBy("category", "on_promo"), F.sum("count")
     return (
         enrich_with_catalog(rows, catalog, "category")
-        .groupBy("category", "on_promo")
-        .agg(F.count("*").alias("row_count"), F.map_from_arrays(F.lit(list(pcts)), quantiles).alias("quantiles"))
-        .select("*", F.explode("quantiles").alias("quantile_pct", "demand_units"))
-        .select("category", "on_promo", "quantile_pct", "row_count", "demand_units")
+        .groupBy("category", "on_promo", "demand_units")
+        .count()
+        .withColumns({"at_or_below": counted.over(group.orderBy("demand_units")), "row_count": counted.over(group)})
+        .withColumn("quantile_pct", F.explode(F.lit(list(pcts))))
+        .where("100 * at_or_below >= quantile_pct * row_count")
+        .groupBy("category", "on_promo", "quantile_pct", "row_count")
+        .agg(F.min("demand_units").alias("demand_units"))
     )
 
 
@@ -97,11 +109,14 @@ def stockout_summaries(sales: DataFrame, sites: DataFrame) -> DataFrame:
     stockouts = sales.where("lost_sales_units > 0").select(*PAIR, week_start().alias("week_start"), "lost_sales_units")
     return (
         lookup(stockouts, sites.select("fc_id", "region"), "fc_id", "left")
-        .groupBy("region", "week_start")
+        .transform(_with_merge_part)
+        .groupBy("region", "week_start", "merge_part")
         .agg(
             F.sum("lost_sales_units").alias("lost_units"),
             F.hll_sketch_agg(F.xxhash64("sku_id"), SKETCH_BITS).alias("skus"),
         )
+        .groupBy("region", "week_start")
+        .agg(F.sum("lost_units").alias("lost_units"), F.hll_union_agg("skus").alias("skus"))
     )
 
 

@@ -52,3 +52,11 @@ def test_gap_filling_shuffles_weeks_and_joins_nothing(plan_of):
     plan = plan_of("densify_daily")
     keys = [re.sub(r"#\d+", "", found) for found in re.findall(r"hashpartitioning\((.*), \d+\)", plan)]
     assert len(keys) == 2 and not any("date" in key for key in keys) and "Join" not in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "spread_by"), [("approx_sales_profile", "merge_part"), ("approx_demand_quantiles", "demand_units")]
+)
+def test_summaries_of_a_group_are_merged_by_many_tasks_first(plan_of, name, spread_by):
+    *_, spread, gathered = re.findall(r"hashpartitioning\((.*), \d+\)", plan_of(name))
+    assert spread_by in spread and spread_by not in gathered
