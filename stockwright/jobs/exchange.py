@@ -6,44 +6,65 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.operators.csv_lines import sort_out_lines
+from stockwright.operators.csv_lines import counted_lines, settle_lines
+from stockwright.operators.joins import stack
 from stockwright.operators.stock import inventory_snapshot
 from stockwright.session import side_by_side
-from stockwright.sizes import clustered_for_writing
 from stockwright.sources.csv_files import read_csv, write_csv
-from stockwright.sources.folders import Folder, appending, replacing
+from stockwright.sources.folders import Folder
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.landing import read_landing
-from stockwright.sources.schemas import INPUTS, LONG, SALES, TEXT, conform, schema
-
-QUARANTINE = schema(file_name=TEXT, line=TEXT, reason=TEXT, copies=LONG)
+from stockwright.sources.schemas import INPUTS, LONG, SALES, SALES_KEY, TEXT, conform, schema
+from stockwright.sources.stored_table import Layout, StoredTable
+from stockwright.sources.workspace import materialize
+
+LINE = schema(file_name=TEXT, line=TEXT)
+VALID_LINES = Layout(schema(LINE, SALES, copies=LONG), "date", [*LINE.names, *SALES.names], {"copies": "max(copies)"})
+LOADED_SALES = Layout(SALES, "date", SALES_KEY)
+# Conflicts are kept by the date that their line starts with, because each load judges its dates afresh.
+QUARANTINE = Layout(
+    schema(LINE, reason=TEXT, copies=LONG),
+    "if(reason = 'conflict', left(line, 10), reason)",
+    [*LINE.names, "reason"],
+    {"copies": "max(copies)"},
+)
 SOURCE_TABLES = ("daily_sales", "sku_master", "inventory_snapshot", "fulfillment_centers")
 
 
 def quarantine_lines(rejected: DataFrame, path: str) -> DataFrame:
     """Store rejected lines in place of those of an earlier run, and return them as stored."""
-    replacing(rejected, path).parquet(path)
-    return rejected.sparkSession.read.schema(QUARANTINE).parquet(path)
+    quarantine = StoredTable(rejected.sparkSession, path, QUARANTINE)
+    quarantine.replace(rejected)
+    return quarantine.read()
 
 
 def load_sales_files(spark: SparkSession, landing: str, output: str, line_end: str = "\n") -> DataFrame:
-    """Add the landing folder's new rows to ``<output>/daily_sales.parquet`` and return that table.
+    """Load a landing folder into the stored table ``<output>/daily_sales``, partitioned by date, and return that.
 
-    The table is partitioned by date. Rows that it already has are never changed or added again, so a rerun,
-    also after a stop, leaves the same table. This load's rejected lines go to ``<output>/quarantine``.
+    The valid lines of all loads are kept, and each date that gets a new one is judged again from all of them. So
+    the table and ``<output>/quarantine`` do not depend on which files came first or together: a late line that
+    contradicts a loaded row takes it out. A rerun writes no rows, and one after a stop completes the load.
     """
-    tables = Inputs(spark, output)
-    target = Folder(spark, tables.path("daily_sales"))
-    partitions = target.names()
-    if not all(name.startswith("date=") for name in partitions):
-        raise FileExistsError(f"{target.path} is not a table partitioned by date")
-    accepted, rejected = sort_out_lines(read_landing(spark, landing, line_end), tables.sales if partitions else None)
-    writes = [
-        partial(appending(clustered_for_writing(accepted, "date")).parquet, target.path, partitionBy="date"),
-        partial(quarantine_lines, rejected, f"{output}/quarantine"),
-    ]
-    side_by_side(spark, writes)
-    return tables.read("daily_sales").select(SALES.names)
+    if Folder(spark, output).holds("daily_sales.parquet"):
+        raise FileExistsError(f"{output} holds plain Parquet sales, which the loaded table would hide")
+    layouts = {"valid_lines": VALID_LINES, "daily_sales": LOADED_SALES, "quarantine": QUARANTINE}
+    known, sales, quarantine = (StoredTable(spark, f"{output}/{name}", layout) for name, layout in layouts.items())
+
+    def unseen(lines: DataFrame, table: StoredTable) -> DataFrame:
+        if not table.exists():
+            return lines
+        return lines.join(table.read_matching(lines, LINE.names), [*LINE.names, "copies"], "left_anti")
+
+    counted = counted_lines(read_landing(spark, landing, line_end))
+    valid = unseen(counted.where("reason IS NULL"), known)
+    dates = known.partitions_of(valid)
+    claims = materialize(VALID_LINES.combined(stack([known.as_written(dates), valid]))) if known.exists() else valid
+    accepted, disputed = settle_lines(claims)
+    rejected = stack([disputed, unseen(counted.where("reason IS NOT NULL"), quarantine)])
+    side_by_side(spark, [partial(sales.replace, accepted, dates), partial(quarantine.replace, rejected, dates)])
+    # Lines count as seen only now, so that a load which stopped earlier finds the same dates to judge.
+    known.append(valid)
+    return sales.read()
 
 
 def export_source_tables(inputs: Inputs, folder: str, tables: Sequence[str] = SOURCE_TABLES) -> Inputs:

@@ -15,15 +15,19 @@ from stockwright.operators.changes import CATALOG_UPDATES, SALES_CORRECTIONS, ap
 from stockwright.operators.demand import weekly_demand
 from stockwright.operators.joins import lookup, stack
 from stockwright.operators.periods import dates_in, on_dates
-from stockwright.sources.schemas import CATALOG, FLAG, INPUTS, SALES, SALES_KEY, SKU_WEEK, WEEKLY_DEMAND, schema
-from stockwright.sources.stored_table import Layout, StoredTable, by_hash, by_week
+from stockwright.sizes import estimated_bytes
+from stockwright.sources.schemas import CATALOG, FLAG, INPUTS, PAIR, SALES, SALES_KEY, SKU_WEEK, WEEKLY_DEMAND, schema
+from stockwright.sources.stored_table import Layout, StoredTable, by_hash
 from stockwright.sources.workspace import materialize
 
+# A date with more stored bytes than this is merged by several tasks, split by SKU and site.
+SLICE_BYTES = 128 * 2**20
+
 
 class CorrectedSales:
-    """The sales table with audit corrections merged in, partitioned by week."""
+    """The sales table with audit corrections merged in, partitioned by date."""
 
-    LAYOUT = Layout(schema(INPUTS["sales_corrections"], was_reported=FLAG), by_week(), SALES_CORRECTIONS.key)
+    LAYOUT = Layout(schema(INPUTS["sales_corrections"], was_reported=FLAG), "date", SALES_CORRECTIONS.key)
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, path, self.LAYOUT)
@@ -44,11 +48,26 @@ class CorrectedSales:
         self.table.append(SALES_CORRECTIONS.unchanged(reported))
 
     def merge(self, corrections: DataFrame) -> None:
-        """Apply updates, inserts and deletes, rewriting only the weeks in which something changes."""
+        """Apply updates, inserts and deletes. Only dates on which something changes are rewritten, in one shuffle."""
         winners = SALES_CORRECTIONS.winners(corrections)
-        changes = SALES_CORRECTIONS.not_yet_applied(self.table.read_around(winners), winners)
-        was_reported = F.coalesce("replaced.was_reported", F.lit(False))
-        self.table.upsert(changes.withColumn("was_reported", was_reported).drop("replaced"))
+        nearby = self.table.read_around(winners)
+        newer = SALES_CORRECTIONS.not_yet_applied(nearby.where("correction_id IS NOT NULL"), winners)
+        changes = materialize(newer.drop("replaced").withColumn("was_reported", F.lit(False)))
+        if dates := dates_in(changes):
+            slices = estimated_bytes(nearby) // (len(dates) * SLICE_BYTES) + 1
+            values = [name for name in winners.columns if name not in (*SALES_KEY, *SALES_CORRECTIONS.version)]
+            merged = (
+                stack([on_dates(nearby, dates), changes])
+                .withColumn("slice", F.pmod(F.xxhash64(*PAIR), F.lit(slices)))
+                .repartition("date", "slice")
+                .groupBy(*SALES_KEY, "slice")
+                .agg(
+                    F.max(F.struct(*SALES_CORRECTIONS.version, *values)).alias("winner"),
+                    F.bool_or("was_reported").alias("was_reported"),
+                )
+                .select(*SALES_KEY, "winner.*", "was_reported")
+            )
+            self.table.replace(merged, map(str, dates), clustered=True)
 
     def read(self) -> DataFrame:
         """The current rows, with an ``origin`` of ``original``, ``updated`` or ``inserted``."""

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.operators.joins import lookup, stack
-from stockwright.operators.periods import dates_in, on_dates
 from stockwright.operators.quality import has_negative_units, is_unbalanced
 from stockwright.sources.schemas import SALES, SALES_KEY
 from stockwright.sources.workspace import materialize
@@ -44,7 +43,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     return (
         lines.where((line != "") & ~line.startswith(HEADER_START))
-        .select("file_name", line, F.split(line, ",").alias("fields"), line.rlike(NUMBERS_PATTERN).alias("numeric"))
+        .select("*", F.split(line, ",").alias("fields"), line.rlike(NUMBERS_PATTERN).alias("numeric"))
         .withColumns(parsed)
         .withColumn("reason", reason)
         .drop("fields", "numeric")
@@ -57,26 +56,25 @@ def _has_one_value(column: str) -> Column:
     return (known == 0) | (known == F.count("*")) & (F.min(column) == F.max(column))
 
 
-def sort_out_lines(lines: DataFrame, loaded: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """The new sales rows, and the rejected lines with ``reason`` and number of ``copies`` per file.
+def counted_lines(lines: DataFrame) -> DataFrame:
+    """:func:`check_lines` with one row per file and distinct line, and the number of its ``copies`` there."""
+    return materialize(check_lines(lines.groupBy("file_name", "line").agg(F.count("*").alias("copies"))))
 
-    Valid lines with equal values count once. If valid lines of one date, SKU and site disagree, nobody can
-    tell which is right, and all are rejected as a ``conflict``. So is a line that disagrees with a row that
-    was ``loaded`` before, while one that repeats such a row is not new.
+
+def settle_lines(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sales rows on which valid lines agree, and the lines that are in ``conflict``.
+
+    Lines with equal values count once. If those of one date, SKU and site disagree, nobody can tell which is
+    right, and all are rejected.
     """
-    checked = materialize(check_lines(lines))
-    valid = checked.where("reason IS NULL")
-    claims = valid.select(*SALES.names, F.lit(True).alias("is_new"))
-    if loaded is not None:
-        claims = stack([claims, on_dates(loaded, dates_in(valid)).withColumn("is_new", F.lit(False))])
-    verdicts = materialize(
-        claims.groupBy(*SALES_KEY).agg(
-            *[F.max(name).alias(name) for name in NUMBERS],
-            F.least(*map(_has_one_value, NUMBERS)).alias("agreed"),
-            F.bool_and("is_new").alias("is_new"),
-        )
-    )
-    accepted = verdicts.where("agreed AND is_new").select(SALES.names)
+    agreed = F.least(*map(_has_one_value, NUMBERS)).alias("agreed")
+    verdicts = materialize(valid.groupBy(*SALES_KEY).agg(*[F.max(name).alias(name) for name in NUMBERS], agreed))
     disputed = lookup(valid, verdicts.where("NOT agreed").select(*SALES_KEY), SALES_KEY, "left_semi")
-    rejected = stack([checked.where("reason IS NOT NULL"), disputed.withColumn("reason", F.lit("conflict"))])
-    return accepted, rejected.groupBy("file_name", "line", "reason").agg(F.count("*").alias("copies"))
+    return verdicts.where("agreed").select(SALES.names), disputed.withColumn("reason", F.lit("conflict"))
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are invalid or in conflict, with ``reason`` and number of ``copies`` per file."""
+    counted = counted_lines(lines)
+    _, disputed = settle_lines(counted.where("reason IS NULL"))
+    return stack([counted.where("reason IS NOT NULL"), disputed]).select("file_name", "line", "reason", "copies")

@@ -3,6 +3,7 @@
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -52,14 +53,18 @@ class Folder:
 
     def add_note(self, name: str, content: dict) -> None:
         """Create a JSON file that appears whole or not at all. An existing one is never replaced."""
-        draft = self._child(f"_{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"_{uuid.uuid4().hex}"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(json.dumps(content, sort_keys=True).encode())
         finally:
             stream.close()
-        if self.holds(name) or not self._files.rename(draft, self._child(name)):
-            raise FileExistsError(f"another writer created {self.path}/{name} first")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is still free."""
+        if self.holds(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"another writer created {self.path}/{new_name} first")
 
     def _child(self, name: str):
         return self._jvm.org.apache.hadoop.fs.Path(self._root, name)
@@ -76,23 +81,28 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     return df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
-def appending(df: DataFrame) -> DataFrameWriter:
-    """A writer that adds to a dataset. Under its own attempt number it adopts no files that a killed write left."""
-    return df.write.mode("append").option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+class OwnFolder(Folder):
+    """A folder under a fresh name in ``parent``. Only what this run has put in such a folder is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
+    def discard(self, but: Collection[str] = ()) -> None:
+        """Remove the folder, or all its entries but the named ones."""
+        for path in [self._child(name) for name in self.names() if name not in but] if but else [self._root]:
+            self._files.delete(path, True)
+            self._files.cancelDeleteOnExit(path)
 
-class Scratch(Folder):
-    """A new folder under a fresh name in ``parent``. It is removed when the application ends, if not before."""
+
+class Scratch(OwnFolder):
+    """A new folder that is removed when the application ends, if not before."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/stockwright-{uuid.uuid4().hex}")
+        super().__init__(spark, parent, "stockwright")
         self.create()
         self._files.deleteOnExit(self._root)
 
-    def discard(self) -> None:
-        self._files.delete(self._root, True)
-        self._files.cancelDeleteOnExit(self._root)
-
 
 class Journal:
     """JSON notes in one folder, numbered from 1 without gaps. The last one holds the current state."""

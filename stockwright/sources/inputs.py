@@ -34,7 +34,7 @@ class Inputs:
     """Tables named ``<folder>/<table>.<format>``, each one file or a folder of files.
 
     ``stored`` maps a table's name to a stored table to read in its place, such as the sales with corrections
-    merged in.
+    merged in. A stored table at ``<folder>/<table>``, as the CSV load keeps one, needs no such entry.
     """
 
     spark: SparkSession
@@ -47,6 +47,9 @@ class Inputs:
             raise ValueError(f"input format must be one of {FORMATS}, not {self.format!r}")
         if unknown := self.stored.keys() - INPUTS.keys():
             raise ValueError(f"there is no input table named {min(unknown)}")
+        folder = Folder(self.spark, self.folder)
+        found = {table: f"{self.folder}/{table}" for table in INPUTS if folder.holds(f"{table}/journal")}
+        self.stored = found | dict(self.stored)
 
     def path(self, table: str) -> str:
         return self.stored.get(table, f"{self.folder}/{table}.{self.format}")
@@ -109,6 +112,10 @@ class Inputs:
     def promotions(self) -> DataFrame:
         return self.read("promo_windows")
 
+    @cached_property
+    def orders(self) -> DataFrame:
+        return self.read("purchase_orders")
+
     @cached_property
     def as_of(self) -> date:
         """The latest sales date, looked up once. Sales that are partitioned by date need no scan for it."""

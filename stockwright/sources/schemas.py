@@ -73,6 +73,10 @@ INPUTS = {
     "sales_csv_lines": schema(line_id=LONG, file_name=TEXT, line_no=INT, line=TEXT),
     "sales_corrections": schema(schema(correction_id=LONG, corrected_at=TIMESTAMP, is_deleted=FLAG), SALES),
     "sku_updates": schema(schema(update_id=LONG, changed_at=TIMESTAMP, is_deleted=FLAG), CATALOG),
+    "purchase_orders": schema(
+        order_id=LONG, sku_id=TEXT, fc_id=TEXT, order_date=DATE, due_date=DATE, receipt_date=DATE, ordered_units=LONG
+    ),
+    "transfer_lanes": schema(lane_id=LONG, from_fc_id=TEXT, to_fc_id=TEXT, transit_days=INT, cost_per_unit=PRICE),
 }
 
 RESULTS = {
@@ -163,4 +167,36 @@ RESULTS = {
     ),
     "anomaly_rate": schema(sku_weeks=LONG, scored_weeks=LONG, flagged_weeks=LONG, anomaly_rate_pct=DOUBLE),
     "urgency_counts": schema(urgency=TEXT, sku_count=LONG, reorder_count=LONG),
+    "open_orders": schema(
+        order_id=LONG,
+        sku_id=TEXT,
+        fc_id=TEXT,
+        order_date=DATE,
+        due_date=DATE,
+        ordered_units=LONG,
+        projected_units=DOUBLE,
+        status=TEXT,
+    ),
+    "stock_transfers": schema(
+        sku_id=TEXT,
+        from_fc_id=TEXT,
+        to_fc_id=TEXT,
+        transfer_units=LONG,
+        lane_id=LONG,
+        transit_days=INT,
+        transfer_cost=DOUBLE,
+    ),
+    "supply_plan": schema(
+        sku_id=TEXT,
+        fc_id=TEXT,
+        abc_class=TEXT,
+        reorder_point_units=DOUBLE,
+        on_hand_units=LONG,
+        on_order_units=LONG,
+        net_transfer_units=LONG,
+        position_units=LONG,
+        purchase_units=LONG,
+        due_date=DATE,
+        purchase_cost=DOUBLE,
+    ),
 }

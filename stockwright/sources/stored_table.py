@@ -5,16 +5,15 @@ to a new folder, and a small journal note then says which folders make up each p
 table before or after a write, never in between. A table has one writer at a time.
 """
 
-import uuid
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockwright.sizes import clustered_for_writing
-from stockwright.sources.folders import Folder, Journal
+from stockwright.sources.folders import Folder, Journal, OwnFolder
 from stockwright.sources.schemas import conform
 from stockwright.sources.workspace import materialize, small_frame
 
@@ -38,20 +37,42 @@ def by_hash(column: str, buckets: int = 16) -> str:
     return f"pmod(xxhash64({column}), {buckets})"
 
 
+def summed(*columns: str) -> dict[str, str]:
+    """A ``Layout.combine`` that adds up a key's rows, null counting as 0."""
+    return {name: f"zeroifnull(sum({name}))" for name in columns}
+
+
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, a SQL expression that names a row's partition, and the key that writes match on."""
+    """A table's columns, a SQL expression that names a row's partition, and the key that writes match on.
+
+    ``combine`` lets a table take changes by appending them. It maps each other column to a SQL aggregate that also
+    merges its own results, such as a sum, and a key's rows are combined when they are read or compacted.
+    """
 
     schema: StructType
     partition: str = UNPARTITIONED
     key: Sequence[str] = ()
+    combine: Mapping[str, str] = field(default_factory=dict)
+
+    def latest_by(self, version: str) -> "Layout":
+        """This layout for a table in which a key's row with the greatest ``version`` replaces the others."""
+        newest = {name: f"max_by({name}, {version})" for name in self.schema.names if name not in self.key}
+        return replace(self, combine=newest)
+
+    def combined(self, rows: DataFrame) -> DataFrame:
+        if not self.combine:
+            return rows
+        merged = rows.groupBy(*self.key).agg(*[F.expr(sql).alias(name) for name, sql in self.combine.items()])
+        return conform(merged, self.schema)
 
     def as_note(self) -> dict:
-        return {"schema": self.schema.jsonValue(), "partition": self.partition, "key": list(self.key)}
+        note = {"schema": self.schema.jsonValue(), "partition": self.partition, "key": list(self.key)}
+        return note | {"combine": dict(self.combine)} if self.combine else note
 
     @classmethod
     def from_note(cls, note: dict) -> "Layout":
-        return cls(StructType.fromJson(note["schema"]), note["partition"], note["key"])
+        return cls(**note | {"schema": StructType.fromJson(note["schema"])})
 
 
 class StoredTable:
@@ -64,6 +85,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
         """Without a ``layout`` the table must exist. With one, an existing table must have that layout."""
         self.spark, self.path = spark, path
+        self._own_writes: list[OwnFolder] = []
         self._journal = Journal(spark, f"{path}/journal")
         recorded = self._journal.latest()[1].get("layout")
         if not layout and not recorded:
@@ -79,8 +101,17 @@ class StoredTable:
         """Every partition written so far, also those written without rows."""
         return sorted(self._folders())
 
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that some rows belong to: at most one per date or bucket."""
+        partitions = rows.selectExpr(f"{self.layout.partition} AS part").distinct()
+        return [str(row.part) for row in partitions.collect()]
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table, or some partitions, as of now. Later writes do not change the returned frame."""
+        return self.layout.combined(self.as_written(partitions))
+
+    def as_written(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """:meth:`read` without combining the rows of a key, and so without a shuffle."""
         folders = self._folders()
         wanted = folders if partitions is None else partitions
         paths = [f"{self.path}/data/{write}/part={part}" for part in wanted for write in folders.get(part, [])]
@@ -90,17 +121,32 @@ class StoredTable:
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` belong to."""
-        return self.read(self._partitions_of(rows) if self.exists() else [])
+        return self.read(self.partitions_of(rows) if self.exists() else [])
+
+    def read_matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The stored rows that agree with any of ``rows`` in some key columns. Only these are combined."""
+        nearby = self.as_written(self.partitions_of(rows) if self.exists() else [])
+        return self.layout.combined(nearby.join(rows, list(on), "left_semi"))
 
     def live_rows(self) -> DataFrame:
         """The whole table without the markers that a merge keeps for deleted keys."""
         rows = self.read()
         return rows.where("NOT is_deleted").drop("is_deleted") if "is_deleted" in rows.columns else rows
 
-    def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, batch: int | None = None) -> None:
-        """Make ``rows`` the content of the given partitions, or of the whole table."""
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Iterable[str] | None = None,
+        batch: int | None = None,
+        *,
+        clustered: bool = False,
+    ) -> None:
+        """Empty the given partitions, or the whole table, and add ``rows``.
+
+        Rows that are ``clustered`` by partition already are written without a shuffle.
+        """
         if not self._has_taken(batch):
-            self._write(rows, self.partitions() if partitions is None else partitions, batch)
+            self._write(rows, self.partitions() if partitions is None else partitions, batch, clustered)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows. Stored files stay as they are until a partition has taken very many appends."""
@@ -118,28 +164,23 @@ class StoredTable:
         elif not self._has_taken(batch):
             if scope is None:
                 scope = rows = materialize(rows)
-            if touched := self._partitions_of(scope):
+            if touched := self.partitions_of(scope):
                 kept = self.read(touched).join(scope, list(self.layout.key), "left_anti")
                 self._write(kept.unionByName(conform(rows, self.layout.schema)), touched, batch)
 
-    def accumulate(self, rows: DataFrame, combine: Sequence[Column], batch: int | None = None) -> None:
-        """Fold ``rows`` into the stored rows of the same key.
-
-        ``combine`` has an aggregate for each other column, such as a sum, that also merges its own results.
-        """
-        rows = rows.groupBy(*self.layout.key).agg(*combine)
-        if not self.exists():
-            self._write(rows, [], batch)
-        elif not self._has_taken(batch):
-            rows = materialize(rows)
-            if touched := self._partitions_of(rows):
-                merged = self.read(touched).unionByName(rows).groupBy(*self.layout.key).agg(*combine)
-                self._write(merged, touched, batch)
-
     def compact(self, most_writes: int = 1) -> None:
         """Rewrite the partitions that more than ``most_writes`` appends have left in small files."""
         if scattered := [part for part, writes in self._folders().items() if len(writes) > most_writes]:
-            self._write(self.read(scattered), scattered)
+            self._write(self.as_written(scattered), scattered)
+
+    def discard_own_unused(self) -> None:
+        """Remove the files that this object wrote and the table no longer uses. Frames read earlier may need them."""
+        folders = self._folders()
+        for write in list(self._own_writes):
+            in_use = {f"part={part}" for part, writes in folders.items() if write.name in writes}
+            write.discard(but=in_use)
+            if not in_use:
+                self._own_writes.remove(write)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer refers to, for a retention policy to remove."""
@@ -156,22 +197,20 @@ class StoredTable:
     def _has_taken(self, batch: int | None) -> bool:
         return batch is not None and batch <= self._journal.latest()[1].get("batch", -1)
 
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that some rows belong to: at most one per date or bucket."""
-        partitions = rows.selectExpr(f"{self.layout.partition} AS part").distinct()
-        return [str(row.part) for row in partitions.collect()]
-
-    def _write(self, rows: DataFrame, replaced: Iterable[str], batch: int | None = None) -> None:
+    def _write(
+        self, rows: DataFrame, replaced: Iterable[str], batch: int | None = None, clustered: bool = False
+    ) -> None:
         version, note = self._journal.latest()
-        write = f"{version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        target = f"{self.path}/data/{write}"
-        placed = conform(rows, self.layout.schema).withColumn("part", F.expr(self.layout.partition))
-        if self.layout.partition != UNPARTITIONED:
+        write = OwnFolder(self.spark, f"{self.path}/data", f"{version + 1:010d}")
+        self._own_writes.append(write)
+        placed = conform(self.layout.combined(rows), self.layout.schema)
+        placed = placed.withColumn("part", F.expr(self.layout.partition))
+        if self.layout.partition != UNPARTITIONED and not clustered:
             placed = clustered_for_writing(placed, "part")
-        placed.write.partitionBy("part").parquet(target)
+        placed.write.partitionBy("part").parquet(write.path)
 
         folders = note.get("partitions", {}) | {part: [] for part in replaced}
-        for name in Folder(self.spark, target).names():
-            folders.setdefault(name.removeprefix("part="), []).append(write)
+        for name in write.names():
+            folders.setdefault(name.removeprefix("part="), []).append(write.name)
         note |= {"layout": self.layout.as_note(), "partitions": folders}
         self._journal.write(version + 1, note if batch is None else note | {"batch": batch})

@@ -9,7 +9,9 @@ from stockwright.sources.stored_table import Layout, by_hash
 from stockwright.sources.workspace import materialize
 from stockwright.streaming.job import StreamingJob
 
-SITE_STOCK = Layout(schema(sku_id=TEXT, fc_id=TEXT, date=DATE, closing_stock_units=LONG), by_hash("sku_id"), PAIR)
+SITE_STOCK = Layout(
+    schema(sku_id=TEXT, fc_id=TEXT, date=DATE, closing_stock_units=LONG), by_hash("sku_id"), PAIR
+).latest_by("date")
 ALERTS = Layout(
     schema(
         sku_id=TEXT,
@@ -21,10 +23,11 @@ ALERTS = Layout(
         days_of_cover=DOUBLE,
         needs_reorder=FLAG,
         urgency=TEXT,
+        batch=LONG,
     ),
     by_hash("sku_id"),
     ["sku_id"],
-)
+).latest_by("batch")
 
 
 class LiveReorderAlerts(StreamingJob):
@@ -44,20 +47,18 @@ class LiveReorderAlerts(StreamingJob):
         return stream.where("closing_stock_units IS NOT NULL").select(SITE_STOCK.schema.names)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        newest = [F.max("date").alias("date"), F.max_by("closing_stock_units", "date").alias("closing_stock_units")]
-        reported = materialize(rows.groupBy(*PAIR).agg(*newest))
-        self.site_stock.accumulate(reported, newest, batch)
+        reported = materialize(SITE_STOCK.combined(rows))
+        self.site_stock.append(reported, batch)
         stock = (
-            self.site_stock.read_around(reported)
+            self.site_stock.read_matching(reported.select("sku_id").distinct(), ["sku_id"])
             .groupBy("sku_id")
             .agg(
                 F.sum("closing_stock_units").alias("on_hand_units"),
                 F.count("*").alias("site_count"),
                 F.max("date").alias("stock_date"),
             )
-            .join(reported.select("sku_id").distinct(), "sku_id")
         )
-        self.alerts.upsert(with_urgency(stock.join(self.points, "sku_id")), batch=batch)
+        self.alerts.append(with_urgency(stock.join(self.points, "sku_id")).withColumn("batch", F.lit(batch)), batch)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop("batch")

@@ -2,17 +2,19 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from stockwright.functions.dates import last_complete_week, week_start
+from stockwright.functions.dates import last_monday, week_start
 from stockwright.functions.measures import totals
 from stockwright.operators.joins import stack
 from stockwright.operators.periods import latest_date
 from stockwright.operators.trend import TREND_WEEKS, trend_signals
 from stockwright.session import side_by_side
 from stockwright.sources.schemas import DATE, DOUBLE, INT, LONG, SALES_REPORTS, SKU_WEEK, TEXT, schema
-from stockwright.sources.stored_table import Layout, by_month
+from stockwright.sources.stored_table import Layout, by_hash, by_month, summed
+from stockwright.sources.workspace import materialize
 from stockwright.streaming.job import StreamingJob
 
 GRACE_DAYS = 14
@@ -21,12 +23,16 @@ WEEKS = Layout(
     schema(sku_id=TEXT, week_start=DATE, row_count=LONG, demand_units=LONG, is_promo_week=INT),
     by_month("week_start"),
     SKU_WEEK,
+    summed("row_count", "demand_units") | {"is_promo_week": "max(is_promo_week)"},
 )
 LATE_REPORTS = Layout(SALES_REPORTS, by_month())
-RECENT_WEEKS = Layout(schema(sku_id=TEXT, week_start=DATE, demand_units=LONG, last_date=DATE))
-SIGNALS = Layout(
-    schema(sku_id=TEXT, week_start=DATE, demand_units=LONG, trend_units=DOUBLE, ratio_to_trend=DOUBLE, signal=TEXT)
-)
+RECENT_WEEKS = Layout(
+    schema(sku_id=TEXT, weeks=ArrayType(schema(week_start=DATE, demand_units=LONG)), last_date=DATE, batch=LONG),
+    by_hash("sku_id"),
+    ["sku_id"],
+).latest_by("batch")
+SIGNAL = schema(sku_id=TEXT, week_start=DATE, demand_units=LONG, trend_units=DOUBLE, ratio_to_trend=DOUBLE, signal=TEXT)
+SIGNALS = Layout(schema(SIGNAL, judged_up_to=DATE, batch=LONG), by_hash("sku_id"), ["sku_id"]).latest_by("batch")
 
 
 class WeeklyDemandStream(StreamingJob):
@@ -48,9 +54,8 @@ class WeeklyDemandStream(StreamingJob):
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         counted = {"row_count": F.lit(1), "is_promo_week": F.zeroifnull("is_promo_day")}
-        combine = [*totals("row_count", "demand_units"), F.max("is_promo_week").alias("is_promo_week")]
         writes = [
-            partial(self.weeks.accumulate, rows.where("on_time").withColumns(counted), combine, batch),
+            partial(self.weeks.append, rows.where("on_time").withColumns(counted), batch),
             partial(self.late_reports.append, rows.where("NOT on_time"), batch),
         ]
         side_by_side(self.spark, writes)
@@ -63,7 +68,8 @@ class TrendMonitor(StreamingJob):
     """Flags SKUs whose latest complete week is far from their trend, and revises that when late rows come.
 
     Only the weeks of a SKU's trend and the one still running can ever affect its signal again. Nothing older
-    is kept, so the state does not grow with the length of the history.
+    is kept, so the state does not grow with the length of the history. A batch judges only the SKUs that it has
+    rows for, and those whose running week it completes.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -72,21 +78,25 @@ class TrendMonitor(StreamingJob):
         self.signals = self.table("signals", SIGNALS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        dated = stream.withColumns({"week_start": week_start(), "last_date": F.col("date")})
-        return dated.select(RECENT_WEEKS.schema.names)
+        return stream.select("sku_id", week_start().alias("week_start"), "demand_units", stream.date.alias("last_date"))
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        recent = (
-            stack([self.weeks.read(), rows])
-            .groupBy(*SKU_WEEK)
-            .agg(*totals("demand_units"), F.max("last_date").alias("last_date"))
-            .withColumn("recency", F.row_number().over(Window.partitionBy("sku_id").orderBy(F.desc("week_start"))))
-            .where(F.col("recency") <= TREND_WEEKS + 1)
-        )
-        self.weeks.replace(recent, batch=batch)
-        weeks = self.weeks.read()
-        complete = weeks.where(F.col("week_start") <= last_complete_week(latest_date(weeks, "last_date")))
-        self.signals.replace(trend_signals(complete), batch=batch)
+        last_date, number = F.max("last_date").alias("last_date"), F.lit(batch).alias("batch")
+        reported = materialize(rows.groupBy(*SKU_WEEK).agg(*totals("demand_units"), last_date))
+        skus = reported.select("sku_id")
+        known = self.weeks.read_matching(skus, ["sku_id"]).select("sku_id", F.inline("weeks"), "last_date")
+        latest_first = F.sort_array(F.collect_list(F.struct("week_start", "demand_units")), asc=False)
+        weekly = stack([known, reported]).groupBy(*SKU_WEEK).agg(*totals("demand_units"), last_date)
+        recent = F.slice(latest_first, 1, TREND_WEEKS + 1).alias("weeks")
+        self.weeks.append(weekly.groupBy("sku_id").agg(recent, last_date, number), batch)
+
+        versions = self.weeks.as_written()
+        judged_up_to = latest_date(self.signals.as_written(), "judged_up_to")
+        complete_up_to = last_monday(latest_date(versions, "last_date"))
+        completed = versions.where((versions.last_date > judged_up_to) & (versions.last_date <= complete_up_to))
+        due = self.weeks.read_matching(materialize(skus.union(completed.select("sku_id")).distinct()), ["sku_id"])
+        signals = trend_signals(due.select("sku_id", F.inline("weeks")).where(F.col("week_start") < complete_up_to))
+        self.signals.append(signals.select("*", F.lit(complete_up_to).alias("judged_up_to"), number), batch)
 
     def result(self) -> DataFrame:
-        return self.signals.read()
+        return self.signals.read().select(SIGNAL.names)

@@ -5,12 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.functions.measures import totals
 from stockwright.operators.csv_lines import check_lines
 from stockwright.operators.joins import stack
 from stockwright.session import side_by_side
 from stockwright.sources.schemas import DATE, FLAG, INT, LONG, SALES, SALES_KEY, TEXT, schema
-from stockwright.sources.stored_table import Layout, by_hash, by_week
+from stockwright.sources.stored_table import Layout, by_hash, by_week, summed
 from stockwright.sources.workspace import materialize
 from stockwright.streaming.job import StreamingJob
 
@@ -23,6 +22,8 @@ INTAKE_LOG = Layout(
     schema(file_name=TEXT, valid_lines=LONG, invalid_lines=LONG, demand_units=LONG, first_date=DATE, last_date=DATE),
     by_hash("file_name"),
     ["file_name"],
+    summed("valid_lines", "invalid_lines", "demand_units")
+    | {"first_date": "min(first_date)", "last_date": "max(last_date)"},
 )
 
 
@@ -73,15 +74,10 @@ class CsvIntake(StreamingJob):
             invalid.selectExpr("file_name", "1 AS invalid_lines"),
             rows.select("file_name"),
         ]
-        combine = [
-            *totals("valid_lines", "invalid_lines", "demand_units"),
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-        ]
         writes = [
             partial(self.staging.append, valid, batch),
             partial(self.quarantine.append, invalid, batch),
-            partial(self.log.accumulate, stack(entries), combine, batch),
+            partial(self.log.append, stack(entries), batch),
         ]
         side_by_side(self.spark, writes)
 

@@ -1,9 +1,9 @@
 """What all streaming jobs have in common.
 
 Reports arrive up to months late and must still count, so no watermark can bound a job's state. State
-that grows with the sales is therefore kept in partitioned tables, of which a micro-batch reads and writes
-only what it touches. Each table records the last batch that it took, so a batch replayed after a stop is
-applied exactly once.
+that grows with the sales is therefore kept in partitioned tables. A micro-batch appends its changes to them,
+and they are compacted now and then. Each table records the last batch that it took, so a batch replayed after
+a stop is applied exactly once.
 """
 
 import threading
@@ -24,9 +24,11 @@ class StreamingJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
+        self.tables: list[StoredTable] = []
 
     def table(self, name: str, layout: Layout) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", layout)
+        self.tables.append(StoredTable(self.spark, f"{self.folder}/{name}", layout))
+        return self.tables[-1]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming transformations that come before :meth:`apply_batch`."""
@@ -40,11 +42,20 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The job's answer as of the last finished batch."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame, every: str | None = None, *, tidy: bool = False) -> StreamingQuery:
         """Go on from where the job last stopped.
 
         The query ends once it has caught up, unless ``every`` gives an interval such as ``"5 minutes"``.
+        With ``tidy``, each batch first removes the files that this run wrote and has since compacted, so a
+        reader must finish within one interval.
         """
+
+        @short_lived_scratch()
+        def take(rows: DataFrame, batch: int) -> None:
+            for table in self.tables if tidy else ():
+                table.discard_own_unused()
+            self.apply_batch(rows, batch)
+
         writer = (
             self.prepare(stream)
             .writeStream.outputMode("update")
@@ -52,7 +63,7 @@ class StreamingJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
         with _starting:
-            return writer.foreachBatch(short_lived_scratch()(self.apply_batch)).start()
+            return writer.foreachBatch(take).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that has arrived and return the :meth:`result`."""

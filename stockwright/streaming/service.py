@@ -11,18 +11,22 @@ from stockwright.operators.joins import lookup
 from stockwright.operators.periods import dates_in, on_dates
 from stockwright.operators.service import with_fill_rate
 from stockwright.sources.schemas import DATE, FLAG, FLOW_UNITS, LONG, PAIR, SALES_KEY, TEXT, TIMESTAMP, schema
-from stockwright.sources.stored_table import Layout, by_hash, by_month
+from stockwright.sources.stored_table import Layout, by_hash, by_month, summed
 from stockwright.sources.workspace import materialize
 from stockwright.streaming.job import StreamingJob
 
 UNITS = dict.fromkeys(FLOW_UNITS, LONG)
-SITE_WEEKS = Layout(schema(fc_id=TEXT, week_start=DATE, **UNITS), by_month("week_start"), ["fc_id", "week_start"])
-SKU_TOTALS = Layout(schema(sku_id=TEXT, row_count=LONG, **UNITS), by_hash("sku_id"), ["sku_id"])
+SITE_WEEKS = Layout(
+    schema(fc_id=TEXT, week_start=DATE, **UNITS), by_month("week_start"), ["fc_id", "week_start"], summed(*UNITS)
+)
+SKU_TOTALS = Layout(
+    schema(sku_id=TEXT, row_count=LONG, **UNITS), by_hash("sku_id"), ["sku_id"], summed("row_count", *UNITS)
+)
 CORRECTED_ROWS = Layout(
     schema(date=DATE, sku_id=TEXT, fc_id=TEXT, corrected_at=TIMESTAMP, correction_id=LONG, is_deleted=FLAG, **UNITS),
     by_month(),
     SALES_KEY,
-)
+).latest_by("(corrected_at, correction_id)")
 
 
 class SiteFillRate(StreamingJob):
@@ -38,13 +42,10 @@ class SiteFillRate(StreamingJob):
         self.site_weeks = self.table("site_weeks", SITE_WEEKS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.groupBy("fc_id", week_start().alias("week_start")).agg(*totals(*FLOW_UNITS))
+        return stream.select("fc_id", week_start().alias("week_start"), *FLOW_UNITS)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        # Rows are whole new totals, so a replay is harmless, and it must be read for Spark to rebuild its state.
-        # They move to the job's session, because a stateful stream's own has no adaptive execution to split skew.
-        changed = materialize(rows, self.spark)
-        self.site_weeks.upsert(changed, scope=changed)
+        self.site_weeks.append(rows, batch)
 
     def result(self) -> DataFrame:
         days = 7 * self.window_weeks
@@ -83,7 +84,7 @@ class CorrectedFillRate(StreamingJob):
         winners = SALES_CORRECTIONS.winners(rows)
         in_reach = on_dates(self.sales, dates_in(winners))
         reported = SALES_CORRECTIONS.unchanged(lookup(in_reach, winners.select(*SALES_KEY), SALES_KEY, "left_semi"))
-        earlier = self.corrected.read_around(winners).join(winners, SALES_KEY, "left_semi")
+        earlier = self.corrected.read_matching(winners, SALES_KEY)
         current = SALES_CORRECTIONS.latest(earlier.unionByName(reported))
         changes = materialize(SALES_CORRECTIONS.not_yet_applied(current, winners))
 
@@ -92,8 +93,8 @@ class CorrectedFillRate(StreamingJob):
             "sku_id", "-1 AS row_count", *[f"-replaced.{name} AS {name}" for name in FLOW_UNITS]
         )
         # Totals go first: after a stop between the two writes, the replay still finds the same changes.
-        self.totals.accumulate(added.unionByName(taken_back), totals("row_count", *FLOW_UNITS), batch)
-        self.corrected.upsert(changes, scope=changes, batch=batch)
+        self.totals.append(added.unionByName(taken_back), batch)
+        self.corrected.append(changes, batch)
 
     def result(self) -> DataFrame:
         return with_fill_rate(self.totals.read().where("row_count > 0"))

@@ -16,8 +16,10 @@ from stockwright.sources.inputs import Inputs
 from stockwright.sources.landing import read_landing
 from stockwright.sources.results import Results
 from stockwright.sources.schemas import CATALOG, INPUTS
+from stockwright.sources.stored_table import StoredTable
 from stockwright.sources.workspace import materialize, scratch_folder, shared_folder, short_lived_scratch
 from tests.comparison import assert_same
+from tests.stops import stopped_before_commit
 from tests.tables import HEADER, NAMES, day, frame, sale, table, values
 
 # The lines and texts below are made up, and many are damaged on purpose.
@@ -103,34 +105,53 @@ def test_loading_again_leaves_the_same_table_and_keeps_other_dates(spark, tmp_pa
     for _ in range(2):
         loaded = load_sales_files(spark, str(tuesday), output)
         assert values(loaded, "sku_id", "demand_units", by="date") == [("S", 1), ("S", 2)]
-        rejected = values(spark.read.parquet(f"{output}/quarantine"), "file_name", "reason", "copies", by="line")
+        rejected = values(StoredTable(spark, f"{output}/quarantine").read(), "file_name", "reason", "copies", by="line")
         assert rejected == [("c.csv", "conflict", 1), ("b.csv", "conflict", 1), ("b.csv", "field_count", 2)]
-    assert {"date=2024-01-01", "date=2024-01-02"} <= set(os.listdir(f"{output}/daily_sales.parquet"))
+    assert StoredTable(spark, f"{output}/daily_sales").partitions() == ["2024-01-01", "2024-01-02"]
 
 
-def load_lines(spark, tmp_path, delivery, *lines):
-    (tmp_path / delivery).mkdir()
-    (tmp_path / delivery / "site.csv").write_text("\n".join(lines))
-    return load_sales_files(spark, str(tmp_path / delivery), str(tmp_path / "tables"))
+FILES = {
+    "a.csv": "2024-01-02,A,F,1,0,1,1,0,3\n2024-01-02,B,F,1,0,2,2,0,3\n2024-01-03,A,F,2,0,5,5,0,3\ncut off",
+    "b.csv": "2024-01-02,B,F,1,0,9,9,0,3\n2024-01-02,C,F,1,0,3,3,0,3\n2024-01-03,A,F,2,0,6,6,0,3",
+}
 
 
-def test_late_lines_join_their_day_and_cannot_change_what_was_loaded(spark, tmp_path):
-    load_lines(spark, tmp_path, "first", "2024-01-02,A,F,1,0,1,1,0,3", "2024-01-02,B,F,1,0,2,2,0,3")
-    loaded = load_lines(spark, tmp_path, "late", "2024-01-02,B,F,1,0,9,9,0,3", "2024-01-02,C,F,1,0,3,3,0,3")
-    assert values(loaded, "sku_id", "demand_units") == [("A", 1), ("B", 2), ("C", 3)]
-    assert values(spark.read.parquet(f"{tmp_path}/tables/quarantine"), "reason", by="line") == ["conflict"]
+def load_files(spark, tmp_path, *names):
+    landing = tmp_path / "+".join(names)
+    landing.mkdir(exist_ok=True)
+    for name in names:
+        (landing / name).write_text(FILES[name])
+    return load_sales_files(spark, str(landing), str(tmp_path / "tables"))
 
 
-def test_files_that_a_killed_load_left_behind_are_not_loaded_twice(spark, tmp_path):
-    left_behind = f"{tmp_path}/tables/daily_sales.parquet/_temporary/0/task_1_0001_m_000000/date=2024-01-02"
-    table(spark, "daily_sales", [sale(0, 1, "A")]).drop("date").write.parquet(left_behind)
-    assert values(load_lines(spark, tmp_path, "again", "2024-01-02,A,F,1,0,1,1,0,3"), "sku_id") == ["A"]
+def assert_both_files_are_settled(spark, tmp_path):
+    assert values(Inputs(spark, f"{tmp_path}/tables").sales, "sku_id", "demand_units") == [("A", 1), ("C", 3)]
+    quarantine = StoredTable(spark, f"{tmp_path}/tables/quarantine").read()
+    in_conflict = [("a.csv", "conflict", 1), ("b.csv", "conflict", 1)] * 2
+    assert values(quarantine, "file_name", "reason", "copies", by="line") == [*in_conflict, ("a.csv", "field_count", 1)]
 
 
-def test_a_load_refuses_a_table_that_is_not_partitioned_by_date(spark, tmp_path):
+@pytest.mark.parametrize("deliveries", ["a.csv b.csv", "b.csv a.csv", "a.csv+b.csv", "a.csv a.csv+b.csv"])
+def test_the_order_of_deliveries_does_not_matter(spark, tmp_path, deliveries):
+    for delivery in deliveries.split():
+        load_files(spark, tmp_path, *delivery.split("+"))
+    assert_both_files_are_settled(spark, tmp_path)
+
+
+@pytest.mark.parametrize("stopped_table", ["daily_sales", "quarantine", "valid_lines"])
+def test_a_stopped_load_keeps_undisputed_rows_and_is_completed_by_the_next(spark, tmp_path, stopped_table):
+    load_files(spark, tmp_path, "a.csv")
+    with stopped_before_commit(f"tables/{stopped_table}/"):
+        load_files(spark, tmp_path, "b.csv")
+    assert ("A", 1) in values(Inputs(spark, f"{tmp_path}/tables").sales, "sku_id", "demand_units")
+    load_files(spark, tmp_path, "b.csv")
+    assert_both_files_are_settled(spark, tmp_path)
+
+
+def test_a_load_refuses_to_hide_plain_parquet_sales(spark, tmp_path):
     table(spark, "daily_sales", [sale(0, 1)]).write.parquet(f"{tmp_path}/tables/daily_sales.parquet")
-    with pytest.raises(FileExistsError, match="partitioned by date"):
-        load_lines(spark, tmp_path, "first", HEADER)
+    with pytest.raises(FileExistsError, match="plain Parquet"):
+        load_files(spark, tmp_path, "a.csv")
 
 
 def test_sales_partitioned_by_date_are_read_only_where_needed(spark, tmp_path):

@@ -2,9 +2,8 @@
 
 import pytest
 
-from stockwright.functions.measures import totals
 from stockwright.sources.schemas import LONG, schema
-from stockwright.sources.stored_table import Layout, StoredTable
+from stockwright.sources.stored_table import Layout, StoredTable, summed
 from tests.stops import stopped_before_commit
 from tests.tables import frame, values
 
@@ -39,8 +38,8 @@ def test_keys_in_scope_without_a_new_row_are_removed(stored, rows):
 
 
 def test_a_replayed_batch_is_ignored(stored, rows):
-    for _ in range(2):
-        stored.accumulate(rows({1: 100, 3: 5}), totals("units"), batch=0)
+    for units in (101, 999):
+        stored.upsert(rows({1: units, 3: 5}), batch=0)
     for _ in range(2):
         stored.append(rows({4: 6}), batch=1)
     assert content(stored.read()) == [(1, 101), (2, 2), (3, 5), (4, 6), (11, 3)]
@@ -82,3 +81,26 @@ def test_an_unpartitioned_table_is_replaced_once_per_batch(spark, tmp_path, rows
     for batch, units in [(0, {1: 1}), (1, {2: 2}), (1, {3: 3})]:
         whole.replace(rows(units), batch=batch)
     assert content(whole.read()) == [(2, 2)]
+
+
+def test_appended_changes_are_combined_on_reading_and_for_good_by_compacting(spark, tmp_path, rows):
+    layout = Layout(schema(id=LONG, units=LONG), "id div 10", ["id"], summed("units"))
+    totals = StoredTable(spark, str(tmp_path), layout)
+    for batch, units in [(0, {1: 1, 2: None}), (1, {1: 100, 3: 5}), (1, {1: 100, 3: 5})]:
+        totals.append(rows(units), batch)
+    assert content(StoredTable(spark, totals.path).read()) == [(1, 101), (2, 0), (3, 5)]
+    assert totals.as_written().count() == 4
+    totals.compact()
+    assert content(totals.as_written()) == [(1, 101), (2, 0), (3, 5)]
+
+
+def test_a_table_discards_only_unused_files_that_it_wrote_itself(spark, stored, rows):
+    reopened = StoredTable(spark, stored.path)
+    reopened.upsert(rows({2: 20, 21: 4}))
+    from_an_earlier_run = reopened.unused_folders()
+    reopened.upsert(rows({2: 30}))
+    reopened.upsert(rows({2: 40}))
+    assert len(reopened.unused_folders()) == 3
+    reopened.discard_own_unused()
+    assert reopened.unused_folders() == from_an_earlier_run
+    assert content(reopened.read()) == [(1, 1), (2, 40), (11, 3), (21, 4)]

@@ -15,7 +15,7 @@ from stockwright.streaming.intake import CsvIntake, SalesIngest
 from stockwright.streaming.service import CorrectedFillRate, SiteFillRate
 from tests.comparison import assert_same, expected_result
 from tests.stops import stopped_before_commit
-from tests.tables import HEADER, SCHEMAS, awkward_tables, day, sale, values, write_file
+from tests.tables import HEADER, SCHEMAS, awkward_tables, day, sale, values, write_file, write_tables
 
 
 class Feed:
@@ -103,7 +103,28 @@ def test_the_trend_monitor_forgets_weeks_that_no_signal_can_depend_on(spark, tmp
     job.catch_up(feed.deliver([sale(7 * week, week) for week in range(30)]))
     signals = job.catch_up(feed.deliver([sale(7 * 22, 1000), sale(7 * 23, 3)]))
     assert values(signals, "week_start", "trend_units") == [(day(7 * 28), 26.0)]
-    assert values(job.weeks.read(), "week_start", by="week_start") == [day(7 * week) for week in range(23, 30)]
+    assert values(job.weeks.read(), "weeks.week_start") == [[day(7 * week) for week in range(29, 22, -1)]]
+
+
+@pytest.mark.parametrize(
+    "query", ["stream_site_fill_rate", "stream_trend_monitor", "stream_reorder_alerts", "stream_corrected_fill_rate"]
+)
+def test_a_small_batch_writes_little_of_a_large_state(spark, tmp_path, query):
+    def rows(skus, offsets):
+        version = {"correction_id": 10**6 - skus, "corrected_at": sale(0, 0)["reported_at"], "is_deleted": False}
+        return [sale(at, 3, f"S{n}", f"F{n}", closing_stock_units=1) | version for n in range(skus) for at in offsets]
+
+    make_job, source, _ = SCENARIOS[query]
+    history, catalog = rows(3000, [0, 7, 14, 22]), [{"sku_id": f"S{n}"} for n in range(3000)]
+    inputs = Inputs(spark, write_tables(tmp_path / "fixed", {"daily_sales": history, "sku_master": catalog}))
+    job, feed = make_job(spark, f"{tmp_path}/job", inputs), Feed(spark, tmp_path, source)
+    job.catch_up(feed.deliver(history))
+    before = [table.as_written() for table in job.tables]
+    job.start(feed.deliver(rows(100, [22])), tidy=True).awaitTermination()
+    for earlier, table in zip(before, job.tables, strict=True):
+        assert set(earlier.inputFiles()) <= set(table.as_written().inputFiles())
+        assert earlier.count() >= 3000 and table.as_written().count() - earlier.count() == 100
+    assert not (tmp_path / "job/checkpoint/state").exists()
 
 
 def test_files_are_picked_up_from_the_landing_folder_once(spark, tmp_path):
