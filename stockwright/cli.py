@@ -8,13 +8,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.jobs import analytics, daily_alerts, exchange, merges, report
+from stockwright.jobs.policy_trial import run_policy_trial
 from stockwright.jobs.replenishment import STAGES, TABLES, ReplenishmentRun
+from stockwright.jobs.supply import run_supply_plan
 from stockwright.models.selection import CANDIDATES
-from stockwright.operators.policy import policy_from_sales
+from stockwright.operators.alerts import most_urgent_first
+from stockwright.operators.classes import CLASSES
+from stockwright.operators.policy import PolicySettings, due_first, policy_from_sales
 from stockwright.plans.directory import named_queries
 from stockwright.session import build_session
 from stockwright.sources.inputs import FORMATS, Inputs
 from stockwright.sources.landing import watch_landing
+from stockwright.sources.results import Results
 from stockwright.sources.stored_table import StoredTable
 from stockwright.streaming.alerts import LiveReorderAlerts
 from stockwright.streaming.demand import TrendMonitor, WeeklyDemandStream
@@ -27,22 +32,37 @@ REPORT_STREAMS = {
     "site-fill-rate": SiteFillRate,
     "trend-monitor": TrendMonitor,
 }
+READING_ORDER = {"reorder_actions": due_first, "site_reorder_points": due_first, "reorder_alerts": most_urgent_first}
 
 
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
     return Inputs(spark, args.input, args.format, dict(args.stored or ())).checked()
 
 
+def _policy(args: argparse.Namespace) -> PolicySettings:
+    return PolicySettings(args.stats_days, args.revenue_days, tuple(args.cuts), dict(zip(CLASSES, args.z, strict=True)))
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run analytics, forecasting, automation and report, skipping stages that are already finished."""
     candidates = () if args.baseline else CANDIDATES
-    planning = ReplenishmentRun(_inputs(spark, args), args.output, candidates, args.report_format)
+    planning = ReplenishmentRun(_inputs(spark, args), args.output, candidates, args.report_format, _policy(args))
     if args.stage:
         planning.run_stage(args.stage)
     else:
         planning.run()
 
 
+def policy(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish analytics and alerts under your own settings, and show the actions next to the default policy's."""
+    run_policy_trial(_inputs(spark, args), Results(spark, args.output), _policy(args)).show()
+
+
+def supply(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the open orders, the transfers between sites, and the purchases that are still needed."""
+    run_supply_plan(_inputs(spark, args), Results(spark, args.output), _policy(args))
+
+
 def alerts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the daily reorder check for a date or a range of dates, and keep the alert history."""
     inputs = _inputs(spark, args)
@@ -91,17 +111,20 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.job == "corrected-fill-rate":
         job, source = CorrectedFillRate(spark, args.output, inputs.sales), inputs.stream("sales_corrections")
     elif args.job == "reorder-alerts":
-        points = policy_from_sales(inputs.sales, inputs.catalog)
+        points = policy_from_sales(inputs.sales, inputs.catalog, settings=_policy(args))
         job, source = LiveReorderAlerts(spark, args.output, points), inputs.report_stream()
     else:
         job, source = REPORT_STREAMS[args.job](spark, args.output), inputs.report_stream()
-    job.start(source, args.every).awaitTermination()
+    job.start(source, args.every, tidy=args.tidy).awaitTermination()
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one ready-made query, and show its first rows or write them all as Parquet."""
     inputs = Inputs(spark, args.input).checked()
-    _deliver(named_queries()[args.name](spark, inputs.folder), args.output)
+    result = named_queries()[args.name](spark, inputs.folder)
+    if args.name in READING_ORDER:
+        result = READING_ORDER[args.name](result)
+    _deliver(result.orderBy("position") if "position" in result.columns else result, args.output)
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,7 +132,7 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = _inputs(spark, args)
     for table in TABLES:
         inputs.read(table).createOrReplaceTempView(table)
-    analytics.register_views(analytics.analyze(inputs))
+    analytics.register_views(analytics.analyze(inputs, _policy(args)))
     _deliver(spark.sql(args.statement), args.output)
 
 
@@ -150,7 +173,16 @@ def build_parser() -> argparse.ArgumentParser:
         crlf = {"dest": "line_end", "action": "store_const", "const": "\r\n", "default": "\n"}
         options.add_argument("--crlf", **crlf, help="landed files end their lines with CR LF")
 
-    options = command(run)
+    def with_policy(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        usual = PolicySettings()
+        options.set_defaults(**vars(usual) | {"z": list(usual.z.values())})
+        options.add_argument("--stats-days", type=int, help="days of demand statistics")
+        options.add_argument("--revenue-days", type=int, help="days of revenue that decide the classes")
+        options.add_argument("--cuts", type=int, nargs=2, metavar=("A", "B"), help="revenue percent that ends a class")
+        options.add_argument("--z", type=float, nargs=3, metavar=CLASSES, help="safety factor of each class")
+        return options
+
+    options = with_policy(command(run))
     options.add_argument("--stage", choices=STAGES, help="run only this stage, even if it is finished")
     options.add_argument("--baseline", action="store_true", help="forecast by moving average and train no model")
     options.add_argument("--report-format", choices=report.FORMATS, default="parquet")
@@ -160,6 +192,8 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--until", type=date.fromisoformat, help="last run date of a backfill")
     options.add_argument("--redo", action="store_true", help="check finished dates again")
 
+    with_policy(command(policy))
+    with_policy(command(supply))
     allow_crlf(command(load, any_format=False))
     command(export)
     command(snapshot)
@@ -168,13 +202,14 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("table", choices=("sales", "catalog", "weekly-demand"))
     options.add_argument("--since", type=date.fromisoformat, help="also take in newly reported sales from this date on")
 
-    options = command(stream, any_format=False)
+    options = with_policy(command(stream, any_format=False))
     options.add_argument("job", choices=(*REPORT_STREAMS, "reorder-alerts", "corrected-fill-rate", "csv-intake"))
     options.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'")
+    options.add_argument("--tidy", action="store_true", help="remove files that this run wrote and has compacted")
     allow_crlf(options)
 
     command(query, any_format=False).add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
-    command(sql).add_argument("statement")
+    with_policy(command(sql)).add_argument("statement")
     command(show, any_format=False)
     return parser
 

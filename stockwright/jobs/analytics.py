@@ -1,9 +1,9 @@
 """The analytics stage: from sales, catalog and stock to statistics, classes, reorder policy and fill rates."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stockwright.operators import classes, demand, policy, service, summary
+from stockwright.operators.policy import PolicySettings
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.results import Results
 from stockwright.sources.schemas import decimals_as_double
@@ -32,13 +32,13 @@ VIEWS = {
 }
 
 
-def analyze(inputs: Inputs) -> dict[str, DataFrame]:
+def analyze(inputs: Inputs, settings: PolicySettings = PolicySettings()) -> dict[str, DataFrame]:
     """All results of the stage by name. Those that are published share a single pass over the sales."""
     sales, catalog = inputs.sales, inputs.catalog
-    history = materialize(summary.sku_summary(sales, inputs.as_of))
+    history = materialize(summary.sku_summary(sales, inputs.as_of, settings.stats_days, settings.revenue_days))
     stats, earned = summary.stats_of(history), summary.revenue_of(history, catalog)
-    classified = materialize(classes.abc_classification(earned))
-    points = materialize(policy.reorder_points(stats, classified, catalog))
+    classified = materialize(classes.abc_classification(earned, settings.cuts))
+    points = materialize(policy.reorder_points(stats, classified, catalog, settings.z))
     actions = policy.reorder_actions(points, inputs.snapshot)
     return {
         "daily_demand": demand.daily_demand(sales),
@@ -47,7 +47,7 @@ def analyze(inputs: Inputs) -> dict[str, DataFrame]:
         "abc_classification": classified.orderBy("revenue_rank", "sku_id"),
         "abc_summary": classes.abc_summary(classified).orderBy("abc_class"),
         "reorder_points": points,
-        "reorder_actions": actions.orderBy(F.desc("action"), "abc_class", "sku_id"),
+        "reorder_actions": policy.due_first(actions),
         "fill_rate_by_class": service.fill_rate_by_class(history, classified).orderBy("abc_class"),
         "network_fill_rate": service.network_fill_rate(history),
         "worst_fill_rate": service.worst_fill_rate(history, classified),
@@ -60,8 +60,8 @@ def register_views(analysis: dict[str, DataFrame]) -> None:
         decimals_as_double(analysis[name]).createOrReplaceTempView(view)
 
 
-def run_analytics(inputs: Inputs, results: Results) -> None:
+def run_analytics(inputs: Inputs, results: Results, settings: PolicySettings = PolicySettings()) -> None:
     """Register the views and publish the eight results."""
-    analysis = analyze(inputs)
+    analysis = analyze(inputs, settings)
     register_views(analysis)
     results.publish(**{name: analysis[name] for name in CONTROL_COLUMNS})

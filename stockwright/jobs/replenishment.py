@@ -9,6 +9,7 @@ from stockwright.jobs.forecasting import run_baseline_forecasting, run_forecasti
 from stockwright.jobs.report import Report, report_datasets
 from stockwright.models.selection import CANDIDATES
 from stockwright.models.trees import TreeLearner
+from stockwright.operators.policy import PolicySettings
 from stockwright.sources.folders import Folder, Journal
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.results import Results
@@ -31,8 +32,10 @@ class ReplenishmentRun:
         output: str,
         candidates: Sequence[TreeLearner] = CANDIDATES,
         report_format: str = "parquet",
+        settings: PolicySettings = PolicySettings(),
     ):
         self.inputs, self.candidates, self.report_format = inputs, tuple(candidates), report_format
+        self.settings = settings
         self.results = Results(inputs.spark, f"{output}/results")
         self.report = Report(inputs.spark, f"{output}/report")
         self._progress = Journal(inputs.spark, f"{output}/progress")
@@ -60,6 +63,7 @@ class ReplenishmentRun:
             "inputs": {path: Folder(self.inputs.spark, path).fingerprint() for path in paths},
             "candidates": repr(self.candidates),
             "report_format": self.report_format,
+            "settings": repr(self.settings),
         }
 
     def _finished(self, setup: dict) -> list[str]:
@@ -79,7 +83,7 @@ class ReplenishmentRun:
     def _execute(self, stage: str) -> None:
         inputs, results = self.inputs, self.results
         if stage == "analytics":
-            run_analytics(inputs, results)
+            run_analytics(inputs, results, self.settings)
         elif stage == "forecasting" and self.candidates:
             run_forecasting(inputs, results, self.candidates)
         elif stage == "forecasting":
@@ -88,4 +92,4 @@ class ReplenishmentRun:
             run_automation(inputs, results)
         else:
             accuracy = "model_comparison" if self.candidates else "baseline_accuracy"
-            self.report.export(report_datasets(inputs, results, accuracy), self.report_format)
+            self.report.export(report_datasets(inputs, results, accuracy, self.settings), self.report_format)

@@ -9,10 +9,10 @@ from stockwright.operators.alerts import open_alerts
 from stockwright.operators.baselines import top_forecasts
 from stockwright.operators.classes import abc_classification_peers, abc_shares
 from stockwright.operators.impact import impact_metrics
-from stockwright.operators.policy import align_to_catalog, reorder_points_stepwise
+from stockwright.operators.policy import PolicySettings, align_to_catalog, reorder_points_stepwise
 from stockwright.session import side_by_side
 from stockwright.sources.csv_files import read_csv, write_csv
-from stockwright.sources.folders import Journal, replacing
+from stockwright.sources.folders import Folder, Journal, replacing
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.results import Results
 from stockwright.sources.workspace import materialize
@@ -41,11 +41,19 @@ class Report:
         self._contents = Journal(spark, f"{folder}/_contents")
 
     def export(self, datasets: dict[str, DataFrame], format: str = "parquet") -> None:
-        """Write the datasets in place of an earlier report. Until all are written the report lists none."""
+        """Write the datasets in place of an earlier report. Until all are written the report lists none.
+
+        A dataset that only the earlier report had is not deleted, but kept under a hidden ``_retired`` name.
+        """
         if format not in FORMATS:
             raise ValueError(f"report format must be one of {FORMATS}, not {format!r}")
-        number, _ = self._contents.latest()
-        self._contents.write(number + 1, {})
+        number, earlier = self._contents.latest()
+        on_disk = sorted({*earlier.get("schemas", ()), *earlier.get("unfinished", ()), *datasets})
+        self._contents.write(number + 1, {"unfinished": on_disk})
+        folder = Folder(self.spark, self.folder)
+        for name in on_disk:
+            if name not in datasets and folder.holds(name):
+                folder.rename(name, f"_retired-{number}-{name}")
         side_by_side(self.spark, [partial(self._write, name, df, format) for name, df in datasets.items()])
         schemas = {name: df.schema.jsonValue() for name, df in datasets.items()}
         self._contents.write(number + 2, {"format": format, "schemas": schemas})
@@ -71,7 +79,9 @@ class Report:
             replacing(df, path).format(format).save(path)
 
 
-def report_datasets(inputs: Inputs, results: Results, accuracy: str = "model_comparison") -> dict[str, DataFrame]:
+def report_datasets(
+    inputs: Inputs, results: Results, accuracy: str = "model_comparison", settings: PolicySettings = PolicySettings()
+) -> dict[str, DataFrame]:
     """The nine datasets of the report. ``accuracy`` names the result that vouches for the forecast.
 
     Everything comes from per-SKU results; the sales are not read again.
@@ -81,7 +91,7 @@ def report_datasets(inputs: Inputs, results: Results, accuracy: str = "model_com
     classified, work_list = side_by_side(
         inputs.spark,
         [
-            lambda: materialize(abc_classification_peers(results.read("abc_classification"), catalog)),
+            lambda: materialize(abc_classification_peers(results.read("abc_classification"), catalog, settings.cuts)),
             lambda: open_alerts(results.read("reorder_alerts").drop("alert_message")),
         ],
     )
@@ -90,7 +100,7 @@ def report_datasets(inputs: Inputs, results: Results, accuracy: str = "model_com
         "align_to_catalog": aligned,
         "abc_classification_peers": classified,
         "abc_shares": abc_shares(classified),
-        "reorder_points_stepwise": reorder_points_stepwise(aligned, classified, catalog),
+        "reorder_points_stepwise": reorder_points_stepwise(aligned, classified, catalog, settings.z),
         "impact_metrics": impact_metrics(results.read("policy_impact")),
         accuracy: results.read(accuracy),
         "top_forecasts": top_forecasts(results.read("next_week_forecast")),

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwright.functions.dates import last_monday, week_start
+from stockwright.functions.dates import last_complete_week, week_start
 from stockwright.functions.exact import WIDE, divide_half_up, doubled_root
 from stockwright.functions.measures import sums, totals
 from stockwright.functions.weekdays import total_without_copies
@@ -109,28 +109,32 @@ def rolling_demand_stats(sales: DataFrame, days: int = STATS_DAYS) -> DataFrame:
     )
 
 
-def demand_variability(sales: DataFrame, weeks: int = 52, as_of: date | None = None) -> DataFrame:
+def demand_variability(sales: DataFrame, weeks: int = 52, as_of: date | None = None, min_weeks: int = 8) -> DataFrame:
     """Label each selling SKU smooth, erratic, intermittent or lumpy from its last complete ``weeks``.
 
-    Safety stock assumes bell-shaped demand, which only smooth SKUs have. ``demand_interval`` is the weeks
-    from a SKU's first to its last recorded one per week with demand, and ``squared_variation`` is the
-    variance of those weeks' demand over its squared mean.
+    Safety stock assumes bell-shaped demand, which only smooth SKUs have. A SKU is observed from the start of the
+    window, or its first demand ever if that is later, to the window's end, whether or not sites send rows of zeros.
+    With fewer than ``min_weeks`` of that it is ``too new`` to tell. ``demand_interval`` is the observed weeks per week
+    with demand, and ``squared_variation`` is the variance of those weeks' demand over its squared mean.
     """
-    recent = trailing_window(sales, 7 * weeks, last_monday(as_of or latest_date(sales)))
-    size = F.when(F.col("demand_units") > 0, F.col("demand_units").cast(WIDE))
+    last_week = last_complete_week(as_of or latest_date(sales))
+    weeks_back = F.datediff(F.lit(last_week), "week_start") / 7 + 1
+    size = F.when(weeks_back <= weeks, F.col("demand_units").cast(WIDE))
     selling_weeks, squared_sum = F.count(size), F.sum(size) * F.sum(size)
+    observed = F.least(F.max(weeks_back), F.lit(weeks))
+    scatter = selling_weeks * F.sum(size * size) - squared_sum
     rare, uneven = F.col("demand_interval") >= RARE_INTERVAL, F.col("squared_variation") >= UNEVEN_VARIATION
     pattern = F.when(rare & uneven, "lumpy").when(rare, "intermittent").when(uneven, "erratic").otherwise("smooth")
-    life = F.datediff(F.max("week_start"), F.min("week_start")) / 7 + 1
-    scatter = selling_weeks * F.sum(size * size) - squared_sum
     return (
-        weekly_demand(recent)
+        weekly_demand(sales)
+        .where((weeks_back >= 1) & (F.col("demand_units") > 0))
         .groupBy("sku_id")
         .agg(
+            observed.cast("long").alias("weeks_observed"),
             selling_weeks.alias("selling_weeks"),
-            F.try_divide(life, selling_weeks).alias("demand_interval"),
+            F.try_divide(observed, selling_weeks).alias("demand_interval"),
             F.try_divide(scatter.cast("double"), squared_sum.cast("double")).alias("squared_variation"),
         )
         .where("selling_weeks > 0")
-        .withColumn("pattern", pattern)
+        .withColumn("pattern", F.when(F.col("weeks_observed") < min_weeks, "too new").otherwise(pattern))
     )

@@ -1,6 +1,7 @@
 """The reorder policy: safety stock and reorder points from demand, lead time and revenue class."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.exact import WIDE, divide_half_up, doubled_root, scaled
 from stockwright.functions.measures import translate
-from stockwright.operators.classes import abc_classification
+from stockwright.operators.classes import CLASSES, CUTS, abc_classification
 from stockwright.operators.demand import MOMENTS, STATS_DAYS, demand_stats, rounded_stats
 from stockwright.operators.joins import lookup
 from stockwright.operators.periods import latest_date, trailing_window
+from stockwright.operators.ranking import rank_rows
 from stockwright.operators.revenue import REVENUE_DAYS, at_catalog_prices
 from stockwright.operators.stock import network_on_hand, site_on_hand
 from stockwright.operators.summary import sku_summary
@@ -25,6 +27,24 @@ REORDER_NOW = "REORDER NOW"
 SUPPLY_TERMS = ("supplier_lead_time_days", "moq_units")
 
 
+@dataclass(frozen=True)
+class PolicySettings:
+    """A planner's choices: the two windows in days, the percentages at which classes A and B end, and z per class."""
+
+    stats_days: int = STATS_DAYS
+    revenue_days: int = REVENUE_DAYS
+    cuts: tuple[int, int] = CUTS
+    z: Mapping[str, float] = field(default_factory=SERVICE_Z.copy)
+
+    def __post_init__(self):
+        if min(self.stats_days, self.revenue_days) < 1:
+            raise ValueError("a window needs at least one day")
+        if not 0 <= self.cuts[0] <= self.cuts[1] <= 100:
+            raise ValueError(f"the class cuts must rise from 0 to at most 100, not {self.cuts}")
+        if self.z.keys() != set(CLASSES) or min(self.z.values()) < 0:
+            raise ValueError(f"each of the classes {CLASSES} needs a z of at least 0")
+
+
 def with_reorder_levels(df: DataFrame, z: Column, *, stepwise: bool = False) -> DataFrame:
     """Set ``service_level_z``, ``safety_stock_units`` and ``reorder_point_units``, exact to 1 place.
 
@@ -75,22 +95,27 @@ def reorder_points(
     return with_reorder_levels(joined, translate("abc_class", z)).select(RESULTS["reorder_points"].names)
 
 
-def policy_from_sums(window_sums: DataFrame, catalog: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def policy_from_sums(
+    window_sums: DataFrame, catalog: DataFrame, per: Sequence[str] = (), settings: PolicySettings = PolicySettings()
+) -> DataFrame:
     """:func:`reorder_points` from each selling SKU's ``units_sold_12m`` and demand ``MOMENTS``.
 
     Statistics and supply terms travel through the ranking, so there is a single join. ``per`` names a
     column that tells several dates' sums apart.
     """
     priced = at_catalog_prices(window_sums, catalog, *SUPPLY_TERMS)
-    classified = abc_classification(priced.select("sku_id", *per, "revenue_12m", *MOMENTS, *SUPPLY_TERMS), per=per)
-    stats = rounded_stats(classified.where("days_observed > 0"))
-    return with_reorder_levels(stats, translate("abc_class", SERVICE_Z)).select(*per, *RESULTS["reorder_points"].names)
+    ranked = priced.select("sku_id", *per, "revenue_12m", *MOMENTS, *SUPPLY_TERMS)
+    stats = rounded_stats(abc_classification(ranked, settings.cuts, per).where("days_observed > 0"))
+    return with_reorder_levels(stats, translate("abc_class", settings.z)).select(*per, *RESULTS["reorder_points"].names)
 
 
-def policy_from_sales(sales: DataFrame, catalog: DataFrame, as_of: date | None = None) -> DataFrame:
-    """:func:`reorder_points` from one pass over the sales, with the default windows ending on ``as_of``."""
-    as_of = as_of or latest_date(sales)
-    return policy_from_sums(sku_summary(trailing_window(sales, REVENUE_DAYS, as_of), as_of), catalog)
+def policy_from_sales(
+    sales: DataFrame, catalog: DataFrame, as_of: date | None = None, settings: PolicySettings = PolicySettings()
+) -> DataFrame:
+    """:func:`reorder_points` from one pass over the sales, with both windows ending on ``as_of``."""
+    as_of, windows = as_of or latest_date(sales), (settings.stats_days, settings.revenue_days)
+    summary = sku_summary(trailing_window(sales, max(windows), as_of), as_of, *windows)
+    return policy_from_sums(summary.where("in_revenue_window"), catalog, settings=settings)
 
 
 def reorder_actions(points: DataFrame, snapshot: DataFrame, cover_days: int = COVER_DAYS) -> DataFrame:
@@ -106,6 +131,25 @@ def reorder_actions(points: DataFrame, snapshot: DataFrame, cover_days: int = CO
     )
 
 
+def due_first(actions: DataFrame) -> DataFrame:
+    """Actions in reading order: those to reorder now, then by class, then by SKU."""
+    return actions.orderBy(F.desc("action"), "abc_class", "sku_id")
+
+
+def compare_actions(actions: DataFrame, alerts: DataFrame, default_actions: DataFrame) -> DataFrame:
+    """One policy's actions and urgencies, numbered in reading order, next to what the default policy says."""
+    compared = ("abc_class", "reorder_point_units", "action")
+    defaults = default_actions.select("sku_id", *[F.col(name).alias(f"default_{name}") for name in compared])
+    own = ["abc_class", "safety_stock_units", "reorder_point_units", "action", "suggested_order_qty"]
+    return (
+        rank_rows(actions, "action", ["abc_class", "sku_id"])
+        .select("sku_id", "position", *own)
+        .join(alerts.select("sku_id", "urgency"), "sku_id", "left")
+        .join(defaults, "sku_id", "left")
+        .orderBy("position")
+    )
+
+
 def reorder_action_counts(actions: DataFrame) -> DataFrame:
     """The number of SKUs per class and action."""
     return actions.groupBy("abc_class", "action").agg(F.count("*").alias("sku_count"))

@@ -14,17 +14,24 @@ from stockwright.operators.revenue import REVENUE_DAYS, at_catalog_prices
 from stockwright.sources.schemas import FLOW_UNITS
 
 
-def sku_summary(sales: DataFrame, as_of: date, *, with_moments: bool = True) -> DataFrame:
+def sku_summary(
+    sales: DataFrame,
+    as_of: date,
+    stats_days: int = STATS_DAYS,
+    revenue_days: int = REVENUE_DAYS,
+    *,
+    with_moments: bool = True,
+) -> DataFrame:
     """Per SKU: its units over all history, and its sums in the two windows that end on ``as_of``.
 
     These are ``units_sold_12m`` for revenue and, ``with_moments``, the demand ``MOMENTS`` for the statistics.
     Only the days of the statistics window are kept apart on the way; older ones collapse before the shuffle.
     """
     age = F.col("age")
-    for_stats, for_revenue = age.between(0, STATS_DAYS - 1), age.between(0, REVENUE_DAYS - 1)
+    for_stats, for_revenue = age.between(0, stats_days - 1), age.between(0, revenue_days - 1)
     rows, moments = sales.withColumn("age", F.datediff(F.lit(as_of), "date")), []
     if with_moments:
-        coarse_age = F.when(age < STATS_DAYS, age).when(age < REVENUE_DAYS, STATS_DAYS).otherwise(REVENUE_DAYS)
+        coarse_age = F.when(for_stats, age).when(for_revenue, stats_days).otherwise(-1)
         rows = rows.groupBy("sku_id", coarse_age.alias("age")).agg(*sums(*FLOW_UNITS))
         moments = [F.sum(F.when(for_stats, value)).alias(name) for name, value in day_moments().items()]
     return rows.groupBy("sku_id").agg(

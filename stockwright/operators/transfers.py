@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.operators.joins import lookup
@@ -11,6 +11,12 @@ from stockwright.operators.ranking import rank_rows
 from stockwright.sources.workspace import materialize
 
 
+def level_to_hold(cover_days: int) -> Column:
+    """Whole units for ``cover_days`` of demand plus safety stock, and at least the reorder point; null without one."""
+    level = F.greatest(F.ceil(target_hundredths(cover_days) / 100), F.ceil("reorder_point_units"), F.lit(0))
+    return F.when(F.isnotnull("reorder_point_units"), level)
+
+
 def stock_transfers(site_points: DataFrame, within: Sequence[str] = (), cover_days: int = COVER_DAYS) -> DataFrame:
     """Units to move between the sites of ``site_reorder_points``, optionally only ``within`` a column like region.
 
@@ -22,8 +28,7 @@ def stock_transfers(site_points: DataFrame, within: Sequence[str] = (), cover_da
     and a request overlap. Sorting their ends together finds the overlaps without pairing all sites.
     """
     pool = ["sku_id", *within]
-    level = F.greatest(F.ceil(target_hundredths(cover_days) / 100), F.ceil("reorder_point_units"), F.lit(0))
-    surplus = F.when(F.isnotnull("reorder_point_units"), F.col("on_hand_units") - level)
+    surplus = F.col("on_hand_units") - level_to_hold(cover_days)
     imbalances = (
         materialize(site_points)
         .where((surplus > 0) | (surplus < 0) & (F.col("action") == REORDER_NOW))

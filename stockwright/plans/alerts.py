@@ -36,11 +36,14 @@ _SEVENTIETHS_NEEDED = f"""
 {scaled("forecast_demand_units", 1)} * (supplier_lead_time_days + 14)
 - 70 * on_hand_units + 7 * {scaled("safety_stock_units", 1)}
 """
-REORDER_ALERTS_SQL = f"""
+
+
+def reorder_alerts_sql(points: str) -> str:
+    return f"""
 WITH stock AS (SELECT sku_id, {total("on_hand_units")} AS on_hand_units FROM inventory_snapshot GROUP BY sku_id),
 judged AS (
     SELECT *, {URGENCY_COLUMNS}, {half_even(_SEVENTIETHS_NEEDED, "70", 0)}::BIGINT AS needed
-    FROM ({REORDER_POINTS_SQL}) JOIN stock USING (sku_id) JOIN ({BASELINE_NEXT_WEEK_FORECAST_SQL}) USING (sku_id))
+    FROM ({points}) JOIN stock USING (sku_id) JOIN ({BASELINE_NEXT_WEEK_FORECAST_SQL}) USING (sku_id))
 SELECT sku_id, sku_name, category, abc_class, on_hand_units, days_of_cover, supplier_lead_time_days, avg_daily_demand,
        forecast_demand_units, reorder_point_units, safety_stock_units, needs_reorder, urgency,
        if(needed + moq_units IS NULL, NULL, greatest(0, needed, moq_units)) AS suggested_order_qty
@@ -48,6 +51,9 @@ FROM judged JOIN (SELECT sku_id, sku_name FROM sku_master) USING (sku_id)
 """
 
 
+REORDER_ALERTS_SQL = reorder_alerts_sql(REORDER_POINTS_SQL)
+
+
 def open_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Every SKU that needs a reorder, most urgent first, with a message ready to send."""
     return alerts.open_alerts(reorder_alerts(spark, folder))

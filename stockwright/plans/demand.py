@@ -26,9 +26,9 @@ def demand_stats(spark: SparkSession, folder: str) -> DataFrame:
     return demand.demand_stats(inputs.sales, as_of=inputs.as_of)
 
 
-def demand_stats_sql(as_of: str = LAST_DAY, by: str = "sku_id") -> str:
+def demand_stats_sql(as_of: str = LAST_DAY, by: str = "sku_id", days: int = 90) -> str:
     return f"""
-WITH daily AS (SELECT {by}, sum(demand_units) AS units FROM ({last_days(90, as_of)}) GROUP BY {by}, date),
+WITH daily AS (SELECT {by}, sum(demand_units) AS units FROM ({last_days(days, as_of)}) GROUP BY {by}, date),
 sums AS (
     SELECT {by}, count(*) AS days_observed, nullif(count(units), 0) AS n, sum(units) AS s, sum(units * units) AS q
     FROM daily GROUP BY {by})
@@ -88,14 +88,18 @@ def demand_variability(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DEMAND_VARIABILITY_SQL = f"""
-WITH weeks AS (
-    SELECT sku_id, week_start, if(demand_units > 0, demand_units::HUGEINT, NULL) AS size
-    FROM ({WEEKLY_DEMAND_SQL}) WHERE {LAST_DAY} - (week_start + 6) BETWEEN 0 AND 363)
-SELECT sku_id, count(size) AS selling_weeks,
-       ((max(week_start) - min(week_start)) / 7 + 1) / count(size) AS demand_interval,
+WITH selling AS (SELECT * FROM ({WEEKLY_DEMAND_SQL}) WHERE demand_units > 0),
+lives AS (
+    SELECT sku_id, launch + 7 * unnest(range(({LAST_DAY} + 1 - launch) // 7))::INT AS week_start
+    FROM (SELECT sku_id, min(week_start) AS launch FROM selling GROUP BY sku_id)),
+weeks AS (
+    SELECT sku_id, demand_units::HUGEINT AS size FROM lives LEFT JOIN selling USING (sku_id, week_start)
+    WHERE {LAST_DAY} - (week_start + 6) <= 363)
+SELECT sku_id, count(*) AS weeks_observed, count(size) AS selling_weeks, count(*) / count(size) AS demand_interval,
        (count(size) * sum(size * size) - sum(size) * sum(size)) / (sum(size) * sum(size)) AS squared_variation,
-       if(demand_interval >= 1.32, if(squared_variation >= 0.49, 'lumpy', 'intermittent'),
-          if(squared_variation >= 0.49, 'erratic', 'smooth')) AS pattern
+       CASE WHEN weeks_observed < 8 THEN 'too new'
+            WHEN demand_interval >= 1.32 THEN if(squared_variation >= 0.49, 'lumpy', 'intermittent')
+            ELSE if(squared_variation >= 0.49, 'erratic', 'smooth') END AS pattern
 FROM weeks GROUP BY sku_id HAVING count(size) > 0
 """
 

@@ -1,13 +1,16 @@
 """Queries that build forecast features, train models and forecast weekly demand."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stockwright.models import horizons, selection
+from stockwright.functions.dates import last_complete_week
+from stockwright.models import horizons, intervals, selection
 from stockwright.models.trees import GradientBoosting, RandomForest
 from stockwright.operators import baselines, features
 from stockwright.operators.demand import weekly_demand
 from stockwright.plans.demand import WEEKLY_DEMAND_SQL
-from stockwright.plans.sql import half_even
+from stockwright.plans.revenue import classified
+from stockwright.plans.sql import LAST_DAY, half_even
 from stockwright.sources.inputs import Inputs
 
 
@@ -87,15 +90,19 @@ FROM ({BASELINE_PREDICTIONS_SQL}) GROUP BY model, ROLLUP (category)
 
 
 def forecast_bias(spark: SparkSession, folder: str) -> DataFrame:
-    """Per baseline and SKU, whether the forecast kept missing on one side during the held-out weeks."""
-    return baselines.forecast_bias(baseline_predictions(spark, folder), by=["model", "sku_id"])
+    """Per baseline and SKU, whether the forecast kept missing on one side during the held-out weeks.
+
+    A week that is not over yet is left out, since any forecast for seven days would look too high.
+    """
+    complete = F.col("week_start") <= last_complete_week(Inputs(spark, folder).as_of)
+    return baselines.forecast_bias(baseline_predictions(spark, folder).where(complete), by=["model", "sku_id"])
 
 
 FORECAST_BIAS_SQL = f"""
 SELECT model, sku_id, count(*) AS weeks, sum(forecast_units - demand_units) AS excess_units,
        excess_units * weeks / nullif(sum(abs(forecast_units - demand_units)), 0) AS tracking_signal,
        CASE WHEN tracking_signal > 4 THEN 'too high' WHEN tracking_signal < -4 THEN 'too low' ELSE 'none' END AS bias
-FROM ({BASELINE_PREDICTIONS_SQL}) GROUP BY model, sku_id
+FROM ({BASELINE_PREDICTIONS_SQL}) WHERE week_start + 6 <= {LAST_DAY} GROUP BY model, sku_id
 """
 
 
@@ -175,3 +182,9 @@ def multi_week_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def rolling_origin_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """A retrained model's error next to the baselines' over four successive holdouts."""
     return horizons.rolling_origin_evaluation(_model_inputs(spark, folder))
+
+
+def forecast_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected demand and its upper quantile per SKU, for the held-out weeks and the one to come."""
+    inputs, weeks = Inputs(spark, folder), _model_inputs(spark, folder)
+    return intervals.forecast_intervals(weeks, classified(inputs), inputs.catalog, inputs.promotions, inputs.as_of)

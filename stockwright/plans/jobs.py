@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.dates import window_start
 from stockwright.jobs import analytics, automation, daily_alerts, exchange, forecasting, merges, report
+from stockwright.jobs.policy_trial import run_policy_trial
 from stockwright.jobs.replenishment import ReplenishmentRun
 from stockwright.operators.baselines import baseline_next_week_forecast
-from stockwright.operators.csv_lines import sort_out_lines
+from stockwright.operators.csv_lines import rejected_lines
+from stockwright.operators.policy import PolicySettings
 from stockwright.operators.quality import control_totals
-from stockwright.plans.alerts import OPEN_ALERTS_SQL, past_checks_sql
+from stockwright.plans.alerts import OPEN_ALERTS_SQL, past_checks_sql, reorder_alerts_sql
 from stockwright.plans.backtests import IMPACT_METRICS_SQL
 from stockwright.plans.demand import DEMAND_STATS_SQL, weekly_demand_sql
 from stockwright.plans.forecasting import BASELINE_ACCURACY_SQL, TOP_FORECASTS_SQL, history
@@ -21,6 +23,8 @@ from stockwright.plans.policy import (
     REORDER_POINTS_SQL,
     REORDER_POINTS_STEPWISE_SQL,
     current_policy,
+    reorder_actions_sql,
+    reorder_points_sql,
 )
 from stockwright.plans.revenue import (
     ABC_CLASSIFICATION_PEERS_SQL,
@@ -35,6 +39,9 @@ from stockwright.sources.inputs import Inputs
 from stockwright.sources.results import Results
 from stockwright.sources.workspace import scratch_folder
 
+# A policy that follows recent demand more closely, and spends more of its safety stock on fewer SKUs.
+RESPONSIVE_POLICY = PolicySettings(stats_days=56, revenue_days=182, cuts=(70, 90), z={"A": 2.33, "B": 1.88, "C": 1.04})
+
 CHECKED_LINES = """
 WITH split AS (
     SELECT file_name, line, string_split(line, ',') AS f FROM sales_csv_lines
@@ -76,7 +83,7 @@ def _control_totals_sql(label: str, datasets: dict[str, tuple[str, str]]) -> str
 
 def sales_csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV lines that the load rejects, with the reason, so that sites can repair and resend them."""
-    _, rejected = sort_out_lines(Inputs(spark, folder).read("sales_csv_lines"))
+    rejected = rejected_lines(Inputs(spark, folder).read("sales_csv_lines"))
     return exchange.quarantine_lines(rejected, f"{scratch_folder(spark)}/quarantine")
 
 
@@ -130,6 +137,23 @@ SQL_ANALYTICS_JOB_SQL = _control_totals_sql(
 )
 
 
+def policy_settings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run analytics and alerts under a more responsive policy, and return its action list next to the default's."""
+    return run_policy_trial(Inputs(spark, folder), _scratch_results(spark), RESPONSIVE_POLICY)
+
+
+_RESPONSIVE_POINTS = reorder_points_sql(settings=RESPONSIVE_POLICY)
+POLICY_SETTINGS_JOB_SQL = f"""
+SELECT sku_id, row_number() OVER (ORDER BY own.action = 'OK', own.abc_class, sku_id) AS position, own.abc_class,
+       own.safety_stock_units, own.reorder_point_units, own.action, own.suggested_order_qty, urgency,
+       usual.abc_class AS default_abc_class, usual.reorder_point_units AS default_reorder_point_units,
+       usual.action AS default_action
+FROM ({reorder_actions_sql(_RESPONSIVE_POINTS)}) own
+LEFT JOIN ({reorder_alerts_sql(_RESPONSIVE_POINTS)}) USING (sku_id)
+LEFT JOIN ({REORDER_ACTIONS_SQL}) usual USING (sku_id)
+"""
+
+
 def forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the forecasting stage, and return next week's demand per SKU as published."""
     results = _scratch_results(spark)

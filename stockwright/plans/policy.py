@@ -12,7 +12,9 @@ from stockwright.plans.stock import NETWORK_ON_HAND_SQL
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.schemas import decimals_as_double
 
-CLASS_Z = "(CASE abc_class WHEN 'A' THEN 2.05 WHEN 'B' THEN 1.65 ELSE 1.28 END)::DOUBLE"
+_Z_BY_CLASS = "(CASE abc_class WHEN 'A' THEN {A} WHEN 'B' THEN {B} ELSE {C} END)::DOUBLE"
+_USUAL = policy.PolicySettings(90, 365, (80, 95), {"A": 2.05, "B": 1.65, "C": 1.28})
+CLASS_Z = _Z_BY_CLASS.format(**_USUAL.z)
 CLASS_TARGET = "CASE abc_class WHEN 'A' THEN 98 WHEN 'B' THEN 95 ELSE 90 END"
 ACTION = "if(on_hand_units <= reorder_point_units, 'REORDER NOW', 'OK')"
 
@@ -39,11 +41,13 @@ def reorder_points(spark: SparkSession, folder: str) -> DataFrame:
     return current_policy(Inputs(spark, folder))
 
 
-def reorder_points_sql(as_of: str = LAST_DAY, by: str = "sku_id") -> str:
+def reorder_points_sql(as_of: str = LAST_DAY, by: str = "sku_id", settings: policy.PolicySettings = _USUAL) -> str:
     return f"""
-SELECT {by}, abc_class, avg_daily_demand, stddev_daily_demand, supplier_lead_time_days, {CLASS_Z} AS service_level_z,
+SELECT {by}, abc_class, avg_daily_demand, stddev_daily_demand, supplier_lead_time_days,
+       {_Z_BY_CLASS.format(**settings.z)} AS service_level_z,
        {SAFETY_STOCK} AS safety_stock_units, {REORDER_POINT} AS reorder_point_units, moq_units
-FROM ({demand_stats_sql(as_of, by)}) JOIN ({classes_sql(as_of)}) USING (sku_id) JOIN sku_master USING (sku_id)
+FROM ({demand_stats_sql(as_of, by, settings.stats_days)})
+JOIN ({classes_sql(as_of, settings.revenue_days, settings.cuts)}) USING (sku_id) JOIN sku_master USING (sku_id)
 """
 
 
@@ -56,10 +60,11 @@ def reorder_actions(spark: SparkSession, folder: str) -> DataFrame:
     return policy.reorder_actions(current_policy(inputs), inputs.snapshot)
 
 
-REORDER_ACTIONS_SQL = f"""
+def reorder_actions_sql(points: str) -> str:
+    return f"""
 WITH stocked AS (
     SELECT *, {half_up(f"{_TARGET_HUNDREDTHS} - 100 * on_hand_units", "100", 0)}::BIGINT AS needed
-    FROM ({REORDER_POINTS_SQL}) JOIN ({NETWORK_ON_HAND_SQL}) USING (sku_id))
+    FROM ({points}) JOIN ({NETWORK_ON_HAND_SQL}) USING (sku_id))
 SELECT sku_id, abc_class, on_hand_units AS network_on_hand_units, reorder_point_units, safety_stock_units,
        avg_daily_demand, supplier_lead_time_days, {ACTION} AS action,
        if(needed + moq_units IS NULL, NULL, greatest(needed, moq_units)) AS suggested_order_qty
@@ -67,6 +72,9 @@ FROM stocked
 """
 
 
+REORDER_ACTIONS_SQL = reorder_actions_sql(REORDER_POINTS_SQL)
+
+
 def reorder_action_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of SKUs to reorder, and of those that are fine, per class."""
     return policy.reorder_action_counts(reorder_actions(spark, folder))
@@ -202,12 +210,12 @@ FROM ({REORDER_POINTS_SQL}) JOIN errors USING (sku_id) WHERE supplier_lead_time_
 """
 
 
-def stock_transfers(spark: SparkSession, folder: str) -> DataFrame:
-    """Units to move from overstocked sites to short ones, before anything is ordered."""
+def pooled_stock_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Units to move from overstocked sites to short ones if any site could ship to any other."""
     return transfers.stock_transfers(site_reorder_points(spark, folder))
 
 
-STOCK_TRANSFERS_SQL = f"""
+POOLED_STOCK_TRANSFERS_SQL = f"""
 WITH balances AS (
     SELECT sku_id, fc_id,
            on_hand_units - greatest(ceil({_TARGET_HUNDREDTHS} / 100), ceil(reorder_point_units), 0)::BIGINT AS surplus

@@ -28,12 +28,12 @@ def sku_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return decimals_as_double(earned(Inputs(spark, folder)))
 
 
-def revenue_cents_sql(as_of: str = LAST_DAY) -> str:
+def revenue_cents_sql(as_of: str = LAST_DAY, days: int = 365) -> str:
     return f"""
 SELECT sku_id, category, sum(sold_units)::BIGINT AS units_sold_12m,
        sum(sold_units) * (unit_price * 100)::HUGEINT AS cents, cents / 100 AS revenue_12m,
        sum(sold_units) * ((unit_price - unit_cost) * 100)::HUGEINT / 100 AS gross_margin_12m
-FROM ({last_days(365, as_of)}) JOIN sku_master USING (sku_id)
+FROM ({last_days(days, as_of)}) JOIN sku_master USING (sku_id)
 GROUP BY sku_id, category, unit_price, unit_cost
 """
 
@@ -69,15 +69,15 @@ def abc_classification(spark: SparkSession, folder: str) -> DataFrame:
     return decimals_as_double(classified(Inputs(spark, folder)))
 
 
-def classes_sql(as_of: str = LAST_DAY) -> str:
+def classes_sql(as_of: str = LAST_DAY, days: int = 365, cuts: tuple[int, int] = (80, 95)) -> str:
     return f"""
 WITH ranked AS (
     SELECT *, rank() OVER (ORDER BY cents DESC NULLS LAST) AS revenue_rank, sum(cents) OVER () AS whole,
            coalesce(sum(cents) OVER (ORDER BY cents DESC NULLS LAST, sku_id), 0) AS reached
-    FROM ({revenue_cents_sql(as_of)}))
+    FROM ({revenue_cents_sql(as_of, days)}))
 SELECT * EXCLUDE (whole, reached), {half_up("100 * reached", "whole", 2)} AS cumulative_pct_revenue,
-       CASE WHEN cumulative_pct_revenue <= 80 THEN 'A' WHEN cumulative_pct_revenue <= 95 THEN 'B' ELSE 'C' END
-           AS abc_class
+       CASE WHEN cumulative_pct_revenue <= {cuts[0]} THEN 'A' WHEN cumulative_pct_revenue <= {cuts[1]} THEN 'B'
+            ELSE 'C' END AS abc_class
 FROM ranked
 """
 

@@ -94,6 +94,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "sales_csv_lines": _csv_lines(chance),
         "sales_corrections": _corrections(chance, sales),
         "sku_updates": _updates(chance),
+        "purchase_orders": _orders(chance),
+        "transfer_lanes": _lanes(chance),
     }
 
 
@@ -172,6 +174,32 @@ def _updates(chance: random.Random) -> list[dict]:
     return rows
 
 
+def order(number: int, placed: int, due: int | None, received: int | None, units=10, sku="S", site="F") -> dict:
+    """A purchase order, with its dates as days after a Tuesday."""
+    offsets = {"order_date": placed, "due_date": due, "receipt_date": received}
+    dates = {name: day(offset) for name, offset in offsets.items() if offset is not None}
+    return {"order_id": number, "sku_id": sku, "fc_id": site, "ordered_units": units} | dates
+
+
+def _orders(chance: random.Random) -> list[dict]:
+    rows = []
+    for number in range(500):
+        placed = chance.choice([chance.randrange(DAYS), DAYS - chance.randint(0, 6)])
+        due, received = (None if chance.random() < 0.08 else placed + chance.randint(-1, 14) for _ in range(2))
+        sku, site = chance.choice(["HOT"] * 9 + SKUS + ["STRAY"]), chance.choice(SITES[:7])
+        rows.append(order(number, placed, due, received, chance.choice([None, -4, 0, 1, 1, 3, 3, 12]), sku, site))
+    return rows + chance.sample(rows, 40) + rows[:1] * 30
+
+
+def _lanes(chance: random.Random) -> list[dict]:
+    costs = [None, Decimal("0.10"), Decimal("0.10"), Decimal("2.35")]
+    return [
+        {"lane_id": number, "from_fc_id": chance.choice(SITES), "to_fc_id": chance.choice([*SITES, "X9"])}
+        | {"transit_days": chance.choice([None, -1, 0, 1, 1, 2, 12]), "cost_per_unit": chance.choice(costs)}
+        for number in range(250)
+    ]
+
+
 def _csv_lines(chance: random.Random) -> list[dict]:
     dates = ["2025-03-01"] * 8 + ["2025-03-02"] * 8 + ["2025-02-30", "2025-3-1", " 2025-03-01", "2025-03-01T00", ""]
     units = ["3,2,1,7"] * 20 + ["03,2,1,7", "3,,1,7", "3,2,2,7", "3,2,1,-1", "3,2,1", "+3,2,1,7", "3,2,1,7\r"]

@@ -4,6 +4,7 @@ import pytest
 
 from stockwright.cli import main
 from stockwright.jobs.report import Report
+from stockwright.sources.results import Results
 from tests.comparison import assert_same, expected_result
 
 
@@ -33,6 +34,7 @@ def test_sql_can_join_input_tables_and_views(spark, awkward_folder, tmp_path):
     ("command", "written"),
     [
         ("alerts --date 2025-01-06 --until 2025-01-07", "data/*/part=2025-01-07"),
+        ("supply", "supply_plan/_SUCCESS"),
         ("snapshot", "inventory_snapshot.csv/_SUCCESS"),
         ("merge sales --since 2025-03-01", "journal/*3.json"),
         ("merge catalog", "journal/*2.json"),
@@ -66,3 +68,12 @@ def test_an_unknown_query_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["query", "nonsense", "--input", "anywhere"])
     assert "reorder_actions" in capsys.readouterr().err
+
+
+def test_policy_settings_reach_the_published_actions(spark, awkward_folder, tmp_path, capsys):
+    settings = "--stats-days 56 --revenue-days 182 --cuts 70 90 --z 2.33 1.88 1.04".split()
+    main(["policy", *settings, "--input", awkward_folder, "--output", str(tmp_path)])
+    assert "default_action" in capsys.readouterr().out
+    decided = ["sku_id", "abc_class", "reorder_point_units", "action"]
+    published = Results(spark, str(tmp_path)).read("reorder_actions").select(decided)
+    assert_same(published, expected_result(awkward_folder, "policy_settings_job").select(decided))

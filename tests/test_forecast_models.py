@@ -1,15 +1,17 @@
 """The forecast models, judged on weeks that they were not trained on. Ensembles are small to save time."""
 
 from datetime import timedelta
+from inspect import signature
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stockwright.functions.measures import wmape
-from stockwright.models import horizons
+from stockwright.models import horizons, training
 from stockwright.models.linear import LinearDemand
-from stockwright.models.selection import forecast_holdout, select_model
-from stockwright.models.trees import GradientBoosting, RandomForest
+from stockwright.models.selection import CANDIDATES, forecast_holdout, select_model
+from stockwright.models.trees import GradientBoosting, RandomForest, forecast_training_set
 from stockwright.operators.baselines import MOVING_AVERAGE, NAIVE, baseline_accuracy, baseline_next_week_forecast
 from stockwright.operators.demand import weekly_demand
 from stockwright.operators.features import (
@@ -21,6 +23,7 @@ from stockwright.operators.features import (
     holdout_split,
 )
 from stockwright.operators.periods import latest_date
+from stockwright.plans.forecasting import forecast_intervals
 from stockwright.sources.workspace import materialize
 from tests.comparison import assert_same
 from tests.tables import sale, table, values
@@ -82,21 +85,62 @@ def test_forecasts_depend_neither_on_held_out_labels_nor_on_partitioning(feature
     assert_same(*[forecast_holdout(rows, learner).drop("demand_units") for rows in (features, changed.repartition(7))])
 
 
-def test_groves_add_up_to_the_requested_forest_and_differ(features):
-    groves = RandomForest(trees=45, depth=2).fit(features).members
+def test_groves_add_up_to_the_requested_forest_differ_and_score_without_a_shuffle(features, capsys):
+    forest = RandomForest(trees=45, depth=2).fit(features)
+    forest.predict(features).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    groves = forest.members
     assert sum(grove.getNumTrees for grove in groves) == 45
     assert len({tuple(grove.featureImportances) for grove in groves}) == len(groves) > 1
 
 
-@pytest.mark.parametrize("learner", [RandomForest(trees=4, depth=8), GradientBoosting(trees=8), LinearDemand()])
-def test_an_enormous_sku_is_forecast_at_its_own_level_and_harms_no_other(features, learner):
+def with_a_giant(features):
     giant = F.col("sku_id") == features.agg(F.max_by("sku_id", "roll_mean_8")).first()[0]
     factor = F.when(giant, 10_000).otherwise(1)
-    train, test = holdout_split(features.withColumns({n: F.col(n) * factor for n in [*DEMAND_FEATURES, LABEL]}))
-    errors = learner.fit(train).predict(test).groupBy(giant).agg(wmape(LABEL, "forecast_units")).collect()
+    return features.withColumns({"is_giant": giant} | {n: F.col(n) * factor for n in [*DEMAND_FEATURES, LABEL]})
+
+
+def test_the_linear_model_forecasts_an_enormous_sku_at_its_own_level_and_harms_no_other(features):
+    train, test = holdout_split(with_a_giant(features))
+    errors = LinearDemand().fit(train).predict(test).groupBy("is_giant").agg(wmape(LABEL, "forecast_units")).collect()
     assert len(errors) == 2 and all(error < 50 for _, error in errors)
 
 
+def test_trees_train_on_the_unchanged_values_of_every_row(features):
+    rows = with_a_giant(features)
+    trained_on = [(*row.features, row.label) for row in forecast_training_set(rows).rows.collect()]
+    assert sorted(trained_on) == sorted(map(tuple, rows.select(*FEATURES, LABEL).collect()))
+
+
+def test_the_shipped_models_have_the_documented_settings(spark):
+    groves, boosting = RandomForest().estimators(), GradientBoosting().estimator()
+    assert sum(grove.getNumTrees() for grove in groves) == 300 and groves[0].getSeed() == 42
+    names = ["maxDepth", "minInstancesPerNode", "featureSubsetStrategy", "subsamplingRate", "maxBins"]
+    assert {tuple(map(grove.getOrDefault, names)) for grove in groves} == {(12, 3, "all", 1.0, 64)}
+    names = ["lossType", "maxIter", "maxDepth", "stepSize", "seed", "maxBins"]
+    assert list(map(boosting.getOrDefault, names)) == ["squared", 300, 3, 0.05, 42, 256]
+    assert CANDIDATES == (RandomForest(), GradientBoosting())
+    assert signature(horizons.rolling_origin_evaluation).parameters["learner"].default == RandomForest()
+
+
+@pytest.mark.parametrize("learner", [RandomForest(trees=26, depth=2), GradientBoosting(trees=2)])
+def test_forecasts_do_not_depend_on_the_size_of_the_cluster(features, monkeypatch, learner):
+    monkeypatch.setattr(training, "MOST_ROWS_IN_A_LONE_TASK", 500)
+    settings, forecasts = features.sparkSession.sparkContext._jsc.sc().conf(), []
+    try:
+        for cores in (2, 40):
+            settings.set("spark.default.parallelism", str(cores))
+            assert features.sparkSession.sparkContext.defaultParallelism == cores
+            forecasts.append(forecast_holdout(features, learner))
+    finally:
+        settings.remove("spark.default.parallelism")
+    assert_same(*forecasts)
+
+
+def test_larger_training_sets_get_more_tasks():
+    assert [training.partition_count(rows) for rows in (0, 10**4, 10**5, 10**7, 10**10)] == [1, 1, 3, 23, 5000]
+
+
 @pytest.mark.parametrize("demand", [0, 5])
 def test_the_linear_model_copes_with_constant_demand(spark, demand):
     forecast = horizons.multi_week_forecast(flat_features(spark, 12, demand), table(spark, "promo_windows", []))
@@ -139,7 +183,7 @@ def test_each_horizon_builds_on_the_one_before(features, retailer):
 
 
 def test_the_model_beats_last_weeks_demand_over_successive_holdouts(features):
-    folds = horizons.rolling_origin_evaluation(features).toPandas()
+    folds = horizons.rolling_origin_evaluation(features, learner=RandomForest(trees=8, depth=8)).toPandas()
     rows = features.toPandas()
     assert folds.fold.tolist() == [1, 2, 3, 4]
     assert folds.model_wmape_pct.mean() < folds.naive_wmape_pct.mean()
@@ -149,3 +193,24 @@ def test_the_model_beats_last_weeks_demand_over_successive_holdouts(features):
         assert (fold.train_rows, fold.test_rows) == ((rows.week_start <= fold.cutoff_week).sum(), len(test))
         naive = 100 * (test.demand_units - test.lag_1).abs().sum() / test.demand_units.abs().sum()
         assert fold.naive_wmape_pct == pytest.approx(naive)
+
+
+def test_upper_quantiles_cover_their_share_of_held_out_weeks_and_beat_the_formula(spark, realistic_folder, features):
+    rows, last_week = forecast_intervals(spark, realistic_folder).toPandas(), latest_date(features, "week_start")
+    assert ((0 <= rows.forecast_units) & (rows.forecast_units <= rows.upper_units)).all()
+
+    test = holdout_split(features)[1].toPandas()
+    held_out = rows.merge(test.drop(columns=LABEL), on=["sku_id", "week_start"])
+    complete = held_out[held_out.week_start < last_week]
+    share, z = complete.target_pct / 100, complete.target_pct.map({98: 2.05, 95: 1.65, 90: 1.28})
+    assert (complete.demand_units <= complete.upper_units).mean() == pytest.approx(share.mean(), abs=0.04)
+
+    def pinball_loss(upper):
+        return np.maximum(share * (complete.demand_units - upper), (share - 1) * (complete.demand_units - upper)).sum()
+
+    assert pinball_loss(complete.upper_units) < pinball_loss(complete.roll_mean_4 + z * complete.roll_std_4)
+
+    coming = rows[rows.week_start > last_week].merge(baseline_next_week_forecast(features).toPandas())
+    assert len(held_out) == len(test) == len(rows) - len(coming) and coming.demand_units.isna().all()
+    assert sorted(coming.sku_id) == sorted(test.sku_id[test.week_start == last_week])
+    assert 0.5 < coming.forecast_units.sum() / coming.forecast_demand_units.sum() < 2

@@ -1,19 +1,22 @@
 """Batch jobs publish the right results, and survive reruns and stops."""
 
+import re
 from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stockwright.jobs import analytics, daily_alerts, merges, report
 from stockwright.jobs.replenishment import STAGES, ReplenishmentRun
 from stockwright.models.trees import GradientBoosting, RandomForest
 from stockwright.operators.alerts import SEVERITY
+from stockwright.plans import anomalies, jobs
 from stockwright.sources.inputs import Inputs
 from tests.comparison import assert_same, expected_result
 from tests.stops import stopped_before_commit
-from tests.tables import DAYS, awkward_tables, day, write_tables
+from tests.tables import DAYS, awkward_tables, day, sale, table, write_tables
 
 TINY = (RandomForest(trees=2, depth=3), GradientBoosting(trees=2))
 
@@ -48,11 +51,11 @@ def test_the_final_list_has_the_baselines_skus_and_the_learned_forecast(planning
 
 
 def test_published_files_are_in_reading_order(planning):
-    classes, actions, alerts, anomalies = (
+    classes, actions, alerts, abnormal = (
         in_file_order(planning.results.path(name))
         for name in ("abc_classification", "reorder_actions", "reorder_alerts", "demand_anomalies")
     )
-    assert classes.revenue_rank.is_monotonic_increasing and anomalies.anomaly_score.is_monotonic_increasing
+    assert classes.revenue_rank.is_monotonic_increasing and abnormal.anomaly_score.is_monotonic_increasing
     for order in (zip(actions.action == "OK", actions.abc_class), zip(-alerts.urgency.map(SEVERITY), alerts.abc_class)):
         order = list(order)
         assert order == sorted(order)
@@ -89,6 +92,7 @@ def test_a_report_in_any_format_replaces_the_one_before(spark, awkward, tmp_path
     exported.export({"catalog": awkward.sites, "dropped": awkward.sites})
     exported.export({"catalog": catalog, "nothing": catalog.limit(0)}, format)
     assert exported.names() == ["catalog", "nothing"] and exported.read("nothing").isEmpty()
+    assert sorted(path.name for path in tmp_path.glob("[!_]*")) == ["catalog", "nothing"]
     assert_same(exported.read("catalog"), catalog)
 
 
@@ -136,6 +140,24 @@ def test_a_merge_ignores_order_batches_stops_and_repeats(spark, awkward, tmp_pat
     assert sorted(stored.read().inputFiles()) == files
 
 
+def test_one_correction_rewrites_only_its_date_and_shuffles_it_once(spread_spark, tmp_path, monkeypatch):
+    stored = merges.CorrectedSales(spread_spark, str(tmp_path))
+    stored.start_from(table(spread_spark, "daily_sales", [sale(offset, 1, sku) for offset in range(5) for sku in "AB"]))
+    before, plans, write = set(stored.read().inputFiles()), {}, DataFrameWriter.parquet
+
+    def note_the_plan(writer, path):
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_the_plan)
+    version = {"correction_id": 1, "corrected_at": sale(9, 0)["reported_at"], "is_deleted": False}
+    stored.merge(table(spread_spark, "sales_corrections", [sale(2, 50, "A") | version]))
+    assert {Path(file).parent.name for file in before ^ set(stored.read().inputFiles())} == {f"part={day(2)}"}
+    (rewrite,) = [plan for path, plan in plans.items() if path.startswith(str(tmp_path))]
+    assert len(re.findall("Exchange", rewrite)) == 1
+    assert sorted(row.demand_units for row in stored.read().collect()) == [1] * 9 + [50]
+
+
 def test_a_repeated_refresh_leaves_the_same_weeks(spark, awkward, tmp_path):
     stored = merges.WeeklyDemandTable(spark, str(tmp_path))
     stored.start_from(awkward.sales)
@@ -159,3 +181,17 @@ def test_stored_tables_take_in_reports_that_arrive_after_their_corrections(spark
     weekly.refresh(awkward.sales, corrections, since=day(300))
     expected = expected_result(awkward.folder, "refresh_weekly_demand")
     assert_same(weekly.table.read(), expected.drop(["previous_demand_units", "touched"]))
+
+
+def test_the_automation_digest_agrees_with_the_results_behind_it(spark, realistic_folder):
+    digest = jobs.automation_job(spark, realistic_folder)
+    judged = ["sku_id", "urgency", "suggested_order_qty"]
+    assert_same(digest.select(judged), expected_result(realistic_folder, "reorder_alerts").select(judged))
+    messages = expected_result(realistic_folder, "open_alerts").select(["sku_id", "alert_message"])
+    assert_same(digest.where("NOT alert_message <=> ''").select(messages.column_names), messages)
+
+    rows = digest.toPandas().set_index("sku_id")
+    flagged = anomalies.demand_anomalies(spark, realistic_folder).toPandas().sku_id.value_counts()
+    assert rows.anomaly_weeks.any() and (rows.anomaly_weeks == flagged.reindex(rows.index, fill_value=0)).all()
+    (impact,) = expected_result(realistic_folder, "policy_impact").to_pylist()
+    assert set(rows.fill_rate_after_pct) == {impact["fill_rate_after_pct"]}
