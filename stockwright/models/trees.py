@@ -23,7 +23,8 @@ from stockwright.sources.schemas import SKU_WEEK
 TREES_PER_GROVE = 25
 # MLlib adds the partition number to the seed, so groves with seeds closer than this could share samples.
 SEED_STRIDE = 2**20
-HISTOGRAM_MB_PER_TASK = 128
+# Several groves grow at once, and all their histograms must fit in a small heap. The trees do not depend on this.
+HISTOGRAM_MB_PER_TASK = 32
 # A forest leaves these free, so that the many short jobs of boosting do not queue behind its long ones.
 SPARE_CORES = 2
 
