@@ -2,6 +2,7 @@
 
 A model gives the expected demand. Its training errors are divided by the noise that a SKU of that level and history
 should have, which makes small and large SKUs comparable, and quantiles of these scaled errors give the margins.
+Forecasts miss by more in promotions and in some seasons, so each month has its own quantiles with and without them.
 """
 
 from datetime import date
@@ -18,7 +19,7 @@ from stockwright.operators.periods import latest_date
 from stockwright.operators.policy import SERVICE_TARGET_PCT
 from stockwright.operators.promotions import with_planned_promotions
 from stockwright.sources.schemas import DATE, DOUBLE, INT, LONG, TEXT, conform, schema
-from stockwright.sources.workspace import small_frame
+from stockwright.sources.workspace import materialize, small_frame
 
 INTERVALS = schema(
     sku_id=TEXT,
@@ -31,6 +32,9 @@ INTERVALS = schema(
 )
 # Scaled errors are counted in this many bands per unit of their logarithm, a few thousand in all.
 BANDS_PER_UNIT = 200
+SEASON = ["month", "is_promo_week"]
+# A season with fewer training rows takes the quantiles of all seasons together.
+MIN_SEASON_ROWS = 100
 
 
 def forecast_intervals(
@@ -60,8 +64,12 @@ def forecast_intervals(
         "sku_id", target.alias("target_pct"), F.col("supplier_lead_time_days").alias("lead_time")
     )
     rows = model.predict(stack([test, with_planned_promotions(upcoming, promotions)])).join(terms, "sku_id")
-    margin, lead_time = F.col("quantile") * _noise(), F.col("lead_time")
-    bounded = lookup(rows, _error_quantiles(model.predict(train)), "target_pct", derived=True).withColumns(
+    errors = _error_histogram(model.predict(train))
+    seasonal = _quantiles(errors, SEASON, "seasonal", MIN_SEASON_ROWS)
+    rows = lookup(rows, seasonal, [*SEASON, "target_pct"], "left", derived=True)
+    rows = lookup(rows, _quantiles(errors, [], "usual"), "target_pct", derived=True)
+    margin, lead_time = F.coalesce("seasonal", "usual") * _noise(), F.col("lead_time")
+    bounded = rows.withColumns(
         {
             "upper_units": F.col("forecast_units") + margin,
             "safety_stock_units": F.when(lead_time >= 0, margin * F.sqrt(lead_time / 7)),
@@ -77,16 +85,19 @@ def _noise() -> Column:
     return F.sqrt(1 + level + (RELATIVE_NOISE * level) ** 2 + spread**2)
 
 
-def _error_quantiles(scored: DataFrame) -> DataFrame:
-    """Per service target, the scaled error that this share of the rows stays within; never negative."""
+def _error_histogram(scored: DataFrame) -> DataFrame:
+    """The number of rows per season and band of scaled error. Demand below the forecast is no error here."""
     error = F.greatest((F.col(LABEL) - F.col("forecast_units")) / _noise(), F.lit(0.0))
-    bands = Window.partitionBy("target_pct")
+    return materialize(scored.groupBy(*SEASON, F.ceil(F.log1p(error) * BANDS_PER_UNIT).alias("band")).count())
+
+
+def _quantiles(errors: DataFrame, by: list[str], name: str, min_rows: int = 1) -> DataFrame:
+    """Per group and service target, the scaled error that this share of the group's rows stays within."""
+    group, counted = Window.partitionBy(*by, "target_pct"), F.sum("count")
     return (
-        scored.groupBy(F.ceil(F.log1p(error) * BANDS_PER_UNIT).alias("band"))
-        .count()
-        .withColumn("target_pct", F.explode(F.lit(sorted(set(SERVICE_TARGET_PCT.values())))))
-        .withColumn("reached_pct", 100 * F.sum("count").over(bands.orderBy("band")) / F.sum("count").over(bands))
-        .where("reached_pct >= target_pct")
-        .groupBy("target_pct")
-        .agg(F.expm1(F.min("band") / BANDS_PER_UNIT).alias("quantile"))
+        errors.withColumn("target_pct", F.explode(F.lit(sorted(set(SERVICE_TARGET_PCT.values())))))
+        .withColumns({"reached": counted.over(group.orderBy("band")), "rows": counted.over(group)})
+        .where((F.col("rows") >= min_rows) & (100 * F.col("reached") >= F.col("target_pct") * F.col("rows")))
+        .groupBy(*by, "target_pct")
+        .agg(F.expm1(F.min("band") / BANDS_PER_UNIT).alias(name))
     )
