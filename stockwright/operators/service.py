@@ -95,7 +95,7 @@ def fill_rate_rollup(sales: DataFrame, catalog: DataFrame, sites: DataFrame) ->
     return with_fill_rate(rolled_up.select("level", *dimensions, *FLOW_UNITS, "lost_revenue"))
 
 
-def stockout_episodes(sales: DataFrame, catalog: DataFrame) -> DataFrame:
+def stockout_episodes(sales: DataFrame, catalog: DataFrame, as_of: date | None = None) -> DataFrame:
     """Every unbroken run of days with lost sales per SKU and site, with its length and cost.
 
     Within a run the date and the row number rise together, so their difference identifies the run.
@@ -116,5 +116,5 @@ def stockout_episodes(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     return enrich_with_catalog(episodes, catalog, "unit_price", how="left", derived=True).select(
         *episodes.columns,
         (F.col("lost_units") * F.col("unit_price")).alias("lost_revenue"),
-        (F.col("end_date") == latest_date(sales)).alias("is_open"),
+        (F.col("end_date") == (as_of or latest_date(sales))).alias("is_open"),
     )

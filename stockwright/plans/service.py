@@ -89,7 +89,7 @@ FROM labeled GROUP BY ROLLUP (region, category, month_start) HAVING count(*) > 0
 def stockout_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Every unbroken run of days with lost sales per SKU and site, with its length and cost."""
     inputs = Inputs(spark, folder)
-    return decimals_as_double(service.stockout_episodes(inputs.sales, inputs.catalog))
+    return decimals_as_double(service.stockout_episodes(inputs.sales, inputs.catalog, inputs.as_of))
 
 
 STOCKOUT_EPISODES_SQL = f"""
