@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stockwright.llm.batches import PIECE_BYTES, text_pieces
-from stockwright.llm.columns import up_to
+from stockwright.llm.columns import text_or_empty, up_to
 from stockwright.llm.warc_records import Archive, Span, compressed_record, sha1_base32
 from stockwright.operators.joins import lookup
 from stockwright.sources.folders import Folder
@@ -83,7 +83,7 @@ def write_warc(
     content = F.coalesce(F.col(payload).cast("binary"), F.lit(b""))
     captures = pages.select(
         F.col(key).cast("long").alias("id"),
-        F.col(url).alias("url"),
+        text_or_empty(url).alias("url"),
         content.alias("payload"),
         F.unhex(F.sha2(content, 256)).alias("digest"),
     )
@@ -179,7 +179,7 @@ def _record(capture: dict, date: str, content_type: str) -> bytes:
     return compressed_record(fields, http_header if original else http_header + payload)
 
 
-def _target_uri(url: str | None) -> str:
+def _target_uri(url: str) -> str:
     return quote(url, safe=URI_PUNCTUATION) if url else "about:blank"
 
 
