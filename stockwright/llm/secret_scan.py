@@ -152,10 +152,10 @@ def candidate_features(
     features = [
         length,
         per_char(class_runs - 1),
-        # In whole quarters, because random values have short runs by chance.
-        F.floor(4 * per_char(let(code_points, continued_runs))),
         *[covered_by(kind) for kind in ("[0-9]", "[0-9A-Fa-f]", "[^A-Za-z0-9]")],
-        covered_by(f"(?iu){longest_first}"),
+        # In whole quarters, because random values hold short runs and words by chance.
+        F.floor(4 * per_char(let(code_points, continued_runs))),
+        F.floor(4 * covered_by(f"(?iu){longest_first}")),
         value.rlike(f"^(?:{'|'.join(map(re.escape, words.ISSUER_PREFIXES))})"),
         *[_has_any(_as_words(path), kind) for kind in path_kinds],
         *[_has_any(near, kind) for near in (last_word, last_words) for kind in cue_kinds],
