@@ -11,13 +11,13 @@ from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from heapq import heappop, heappush
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p
 SPACE = regex.compile(r"\s")
 # A cut can make or break a contraction such as 're, so boundaries this near to a chunk's ends prove nothing.
 MARGIN = 3
-CACHED_PRE_TOKENS = 2**18
+CACHED_PRE_TOKENS = 2**16
 
 
 @dataclass(frozen=True)
@@ -107,33 +107,13 @@ class ByteBpe:
         return rows.mapInArrow(encode_batches, result.schema)
 
 
-def merge_pairs(raw: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """One pre-token's ids: merge the neighbours whose union ranks lowest, leftmost first, until none has a rank."""
-    if raw in ranks:
-        return [ranks[raw]]
-    size, rank_of = len(raw), ranks.get
-    # By the offset of a token's first byte: where it ends, where the one before it starts, its rank with the next.
-    ends, previous = list(range(1, size + 1)), list(range(-1, size))
-    union_ranks = [rank_of(raw[at : at + 2]) for at in range(size - 1)] + [None]
-    queue = sorted([(rank, at) for at, rank in enumerate(union_ranks) if rank is not None])
-    while queue:
-        rank, start = heappop(queue)
-        if union_ranks[start] != rank:
-            continue
-        middle = ends[start]
-        end = ends[start] = ends[middle]
-        previous[end], ends[middle], union_ranks[middle] = start, None, None
-        for left, right_start in (start, end), (previous[start], start):
-            union_ranks[left] = rank_of(raw[left : ends[right_start]]) if left >= 0 and right_start < size else None
-            if union_ranks[left] is not None:
-                heappush(queue, (union_ranks[left], left))
-    return [ranks[raw[start:end]] for start, end in enumerate(ends) if end]
-
-
 def _text_encoder(ranks: dict[bytes, int]) -> Callable[[str], np.ndarray]:
+    """Pre-tokenises a text and encodes its pieces. The bytes of a piece not seen lately are merged by tiktoken."""
+    merger = tiktoken.Encoding("one piece", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+
     @lru_cache(CACHED_PRE_TOKENS)
     def packed_ids(pre_token: str) -> bytes:
-        return array("i", merge_pairs(pre_token.encode(), ranks)).tobytes()
+        return array("i", merger.encode_ordinary(pre_token)).tobytes()
 
     return lambda text: np.frombuffer(b"".join(map(packed_ids, PRE_TOKEN.findall(text, concurrent=False))), np.int32)
 
