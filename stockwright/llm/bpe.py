@@ -21,6 +21,7 @@ import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockwright.llm.batches import lists_of, pieces, text_pieces, to_numpy
 from stockwright.llm.columns import let, text_or_empty, up_to
@@ -49,13 +50,20 @@ class ByteBpe:
         return cls(spark.sparkContext.broadcast(ranks))
 
     def encode(
-        self, docs: DataFrame, *, key: str = "doc_id", text: str = "text", chunk_chars: int = 32768, overlap: int = 256
+        self,
+        docs: DataFrame,
+        *,
+        key: str = "doc_id",
+        text: str = "text",
+        chunk_chars: int = 32768,
+        overlap: int = 256,
+        round_trip: bool = False,
     ) -> DataFrame:
-        """Per row: its id and ``token_ids``. Other columns are dropped.
+        """Per row: its id, ``token_ids`` and, with ``round_trip``, their ``decoded`` bytes. Other columns are dropped.
 
         Special-token strings are ordinary text, and an empty or null text has no tokens. Repeated rows and null ids
         are encoded like any other, and an empty table gives an empty result. The ids do not depend on the chunk
-        sizes. A text of one chunk is encoded where it is read; only longer ones are shuffled.
+        sizes. A text of one chunk has no seam and is encoded where it is read; only longer ones are shuffled.
         """
         if not 2 * MARGIN < overlap <= chunk_chars:
             raise ValueError(f"the overlap must exceed {2 * MARGIN} characters and fit in a chunk")
@@ -64,12 +72,14 @@ class ByteBpe:
         stretches = _stitch(_overlapping_chunks(texts.where(is_long), chunk_chars, overlap), chunk_chars, overlap)
         in_order = F.sort_array(F.collect_list(F.struct("stretch", "token_ids")))
         long_texts = (
-            self._encode_rows(stretches)
+            self._encode_rows(stretches, round_trip=False)
             .groupBy("origin", "copies")
             .agg(F.flatten(in_order["token_ids"]).alias("token_ids"))
-            .select("origin.id", "token_ids", F.explode(up_to(F.col("copies"))).alias("copy"))
+            .select("origin.id", "token_ids", F.explode(up_to(F.col("copies"))))
+            .withColumn("decoded", self.decode("token_ids"))
         )
-        return self._encode_rows(texts.where(~is_long)).unionByName(long_texts.drop("copy")).toDF(key, "token_ids")
+        short_texts = self._encode_rows(texts.where(~is_long), round_trip)
+        return short_texts.union(long_texts.select(short_texts.columns)).withColumnRenamed("id", key)
 
     def decode(self, token_ids: Column | str) -> Column:
         """The tokens' raw bytes, end to end, which need not be valid UTF-8. A null or unknown id gives null."""
@@ -77,34 +87,26 @@ class ByteBpe:
 
         @F.arrow_udf("binary")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            by_id = {rank: token for token, rank in ranks.value.items()}
-            # One null beyond the last id stands for all that are unknown.
-            tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
-
-            def join(lists: pa.Array) -> pa.Array:
-                ids = to_numpy(lists.flatten().fill_null(-1)).view(np.uint32)
-                found = lists_of(tokens.take(np.minimum(ids, len(tokens) - 1)), _lengths(lists))
-                return pc.if_else(lists.is_valid(), pc.binary_join(found, b""), None)
-
+            decode_lists = _list_decoder(ranks.value)
             for lists in batches:
-                yield pa.concat_arrays([join(lists[rows]) for rows in pieces(_lengths(lists))])
+                yield pa.concat_arrays([decode_lists(lists[rows]) for rows in pieces(_lengths(lists))])
 
-        return decoded(F.coalesce(token_ids).cast("array<int>"))
+        return decoded((F.col(token_ids) if isinstance(token_ids, str) else token_ids).cast("array<int>"))
 
-    def _encode_rows(self, rows: DataFrame) -> DataFrame:
-        """Replace the column ``text`` by ``token_ids``."""
+    def _encode_rows(self, rows: DataFrame, round_trip: bool) -> DataFrame:
+        """Replace the column ``text`` by ``token_ids``. Decoding here spares the ids a second Python worker."""
         ranks = self.ranks
 
         def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encode_text = _text_encoder(ranks.value)
-            for batch in batches:
-                for piece in (batch[span] for span in text_pieces(batch["text"])):
-                    encoded = [encode_text(text.as_py()) for text in piece["text"]]
-                    token_ids = lists_of(np.concatenate(encoded), [len(ids) for ids in encoded])
-                    yield piece.drop_columns("text").append_column("token_ids", token_ids)
+            encode_text, decode_lists = _text_encoder(ranks.value), _list_decoder(ranks.value)
+            for piece in (batch[span] for batch in batches for span in text_pieces(batch["text"])):
+                encoded = [encode_text(text.as_py()) for text in piece["text"]]
+                token_ids = lists_of(np.concatenate(encoded), [len(ids) for ids in encoded])
+                result = piece.drop_columns("text").append_column("token_ids", token_ids)
+                yield result.append_column("decoded", decode_lists(token_ids)) if round_trip else result
 
-        result = rows.drop("text").withColumn("token_ids", F.lit(None).cast("array<int>"))
-        return rows.mapInArrow(encode_batches, result.schema)
+        added = StructType.fromDDL("token_ids array<int>, decoded binary" if round_trip else "token_ids array<int>")
+        return rows.mapInArrow(encode_batches, StructType([*rows.drop("text").schema, *added]))
 
 
 def _text_encoder(ranks: dict[bytes, int]) -> Callable[[str], np.ndarray]:
@@ -118,6 +120,19 @@ def _text_encoder(ranks: dict[bytes, int]) -> Callable[[str], np.ndarray]:
     return lambda text: np.frombuffer(b"".join(map(packed_ids, PRE_TOKEN.findall(text, concurrent=False))), np.int32)
 
 
+def _list_decoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.Array]:
+    by_id = {rank: token for token, rank in ranks.items()}
+    # One null beyond the last id stands for all that are unknown.
+    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
+
+    def decode_lists(lists: pa.Array) -> pa.Array:
+        ids = to_numpy(lists.flatten().fill_null(-1)).view(np.uint32)
+        found = lists_of(tokens.take(np.minimum(ids, len(tokens) - 1)), _lengths(lists))
+        return pc.if_else(lists.is_valid(), pc.binary_join(found, b""), None)
+
+    return decode_lists
+
+
 def _lengths(lists: pa.Array) -> np.ndarray:
     return to_numpy(lists.value_lengths().fill_null(0))
 

@@ -103,12 +103,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of its token ids and of the bytes that they decode to."""
-    tokenizer = load_tokenizer(spark)
-    return tokenizer.encode(read_table(spark, folder, "documents")).select(
+    return load_tokenizer(spark).encode(read_table(spark, folder, "documents"), round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -29,11 +29,11 @@ def test_ids_match_tiktoken_and_decode_to_the_text_at_any_chunk_size(spark, toke
     runs = ["a" * 700, " " * 301 + "x", "x" + "\n" * 300, "'" * 99 + "s", "7" * 200 + " " + "ab" * 150]
     noise = ["".join(draws.choices(TRICKY, k=draws.randint(1, 200))) for _ in range(300)]
     texts = [*ODD_TEXTS, "<|endoftext|>", *runs, *noise, prose(1, 20_000)]
-    encoded = tokenizer.encode(documents(spark, texts), chunk_chars=chunk_chars, overlap=overlap)
+    encoded = tokenizer.encode(documents(spark, texts), chunk_chars=chunk_chars, overlap=overlap, round_trip=True)
     found = sorted(encoded.withColumn("raw", tokenizer.decode("token_ids")).collect())
     expected = library_encoder(tokenizer)
     assert [row.token_ids for row in found] == [expected.encode_ordinary(text or "") for text in texts]
-    assert [row.raw for row in found] == [(text or "").encode() for text in texts]
+    assert [row.raw for row in found] == [row.decoded for row in found] == [(text or "").encode() for text in texts]
 
 
 def test_repeated_rows_and_shared_or_null_ids_each_get_a_result(spark, tokenizer):
