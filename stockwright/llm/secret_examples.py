@@ -40,6 +40,8 @@ RECIPES = (
     (True, "issued", PLAIN_LEADS, PLAIN_PATHS),
     (True, "password", ('password = "', "DB_PASSWORD=", "pwd: ", "postgres://admin:"), ANY_PATH),
     (True, "number", ('password = "', "DB_PASSWORD=", "pwd: ", "secret="), SETTINGS_PATHS + PLAIN_PATHS),
+    (True, "blob", SECRET_LEADS, SETTINGS_PATHS + PLAIN_PATHS),
+    (False, "blob", ("data:image/png;base64,", *HARMLESS_LEADS, *PLAIN_LEADS * 3), ANY_PATH),
     (False, "random", HARMLESS_LEADS, ANY_PATH),
     (False, "random", PLAIN_LEADS, GENERATED_PATHS + PLAIN_PATHS),
     (False, "random", ('dummy_token = "', "fakeApiKey: ", "example secret: "), SAMPLE_PATHS),
@@ -80,13 +82,15 @@ def _values() -> dict[str, Column]:
     )
     random = F.array(hexadecimal, hexadecimal, F.upper(hexadecimal), mixed, _random_text("base64", "[^=]", 40), uuid)
     words = _one_of("first", DICTIONARY), *[F.initcap(_one_of(place, DICTIONARY)) for place in ("second", "third")]
-    filler = F.repeat(_one_of("filler", ("x", "X", "0", "*", "1234567890", "abcdef123456")), 40)
+    filler = F.repeat(_one_of("filler", ("x", "X", "0", "*", "1234567890", "abcdef123456")), 200)
+    filled = F.left(filler, _one_of("filler length", (8, 12, 16, 20, 32, 40, 200), "int"))
     return {
         "random": _pick("random", random),
+        "blob": F.repeat(_random_text("blob", "[^=]", 80), 1 + _number("blob length", 5)),
         "issued": _pick("issuer", issued),
         "password": F.translate(_random_text("password", "[^=]", 8 + _number("password length", 10)), "+/aA", "!#$%"),
         "wordy": F.printf(_one_of("format", WORDY_FORMATS), *words, 2000 + _number("year", 30)),
-        "filler": F.concat(_one_of("mask", ("", "", "sk-", "ghp_", "AKIA")), F.left(filler, 8 + _number("filled", 33))),
+        "filler": F.concat(_one_of("mask", ("", "", "sk-", "ghp_", "AKIA")), filled),
         "number": F.left(F.regexp_replace(F.sha2(_seed("number"), 512), r"\D", ""), 16 + _number("digits", 5)),
     }
 

@@ -6,6 +6,7 @@ dictionary coverage, path and neighbouring words. Its trees become one SQL expre
 """
 
 import re
+import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.llm import secret_words as words
-from stockwright.llm.columns import let, running_sums, text_or_empty, unused_name
+from stockwright.llm.columns import running_sums, text_or_empty, unused_name
 from stockwright.models.training import as_vector
 from stockwright.sources.workspace import materialize
 
@@ -29,6 +30,9 @@ _ASSIGNED_VALUE = (
     r"""(?<=[=:] ?["']?)(?<=(?i:password|passwd|pwd|secret|token|api_?key)["']? ?[=:] ?["']?)[^\s"',;]{6,}+"""
 )
 CANDIDATE = rf"(?<!{_TOKEN})(?:{_KEY_BLOCK}|{_WEB_TOKEN}|{_URL_PASSWORD}|{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
+# A repeated character, or three that follow each other in the alphabet or in counting.
+_SUCCESSIONS = [row[at : at + 3] for row in (string.ascii_lowercase, string.digits) for at in range(len(row) - 2)]
+RUN = rf"(.)\1{{2,}}+|(?i:{'|'.join(_SUCCESSIONS)})"
 
 FINDING_COLUMNS = ("value", "before", "after", "path")
 GROWING = {"featureSubsetStrategy": "0.7", "impurity": "entropy"}
@@ -135,13 +139,7 @@ def candidate_features(
     def covered_by(pattern: str) -> Column:
         return per_char(length - F.length(F.regexp_replace(value, pattern, "")))
 
-    def continued_runs(codes: Column) -> Column:
-        """How many characters go on with a run such as xxx, 123 or abc."""
-        steps = F.transform(codes, lambda code, at: F.array(*[code - F.get(codes, at - back) for back in (1, 2)]))
-        return F.size(F.filter(steps, lambda step: step[0].between(0, 1) & (step[1] == 2 * step[0])))
-
-    code_points = F.transform(F.split(value, ""), lambda char: F.ascii(char))
-    class_runs = F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+"))
+    class_runs = F.length(F.regexp_replace(value, "[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+", "."))
     longest_first = "|".join(map(re.escape, sorted(dictionary, key=len, reverse=True)))
     lead = F.substring_index(F.right(before, F.lit(CONTEXT_CHARS)), "\n", -1)
     trail = F.substring_index(F.left(after, F.lit(CONTEXT_CHARS)), "\n", 1)
@@ -154,7 +152,7 @@ def candidate_features(
         per_char(class_runs - 1),
         *[covered_by(kind) for kind in ("[0-9]", "[0-9A-Fa-f]", "[^A-Za-z0-9]")],
         # In whole quarters, because random values hold short runs and words by chance.
-        F.floor(4 * per_char(let(code_points, continued_runs))),
+        F.floor(4 * covered_by(RUN)),
         F.floor(4 * covered_by(f"(?iu){longest_first}")),
         value.rlike(f"^(?:{'|'.join(map(re.escape, words.ISSUER_PREFIXES))})"),
         *[_has_any(_as_words(path), kind) for kind in path_kinds],
