@@ -15,6 +15,7 @@ from stockwright.llm.batches import pieces, text_pieces, to_numpy
 from stockwright.llm.chat_template import ChatTemplate
 from stockwright.llm.columns import text_or_empty
 
+PART = ["id", "part", "is_whole"]
 FORMATTED = "text string, loss_spans array<struct<start: int, end: int>>"
 DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 DIGESTS_PER_BATCH = 4096
@@ -32,8 +33,8 @@ def format_conversations(
 ) -> DataFrame:
     """Each conversation's id, ``part``, formatted ``text`` and ``loss_spans``, in code points from 0, ends excluded.
 
-    A conversation is one row as long as it has at most ``part_turns`` turns, numbered below that. A longer one is
-    spread over the cluster in parts of at most that many; ordered by ``part``, their texts join up to the whole.
+    A conversation of at most ``part_turns`` turns, numbered from 0 to below that, is one row marked ``is_whole``. Any
+    other is spread over the cluster in parts of at most that many; ordered by ``part``, their texts join up.
 
     Turns are ordered by number, null last, then by role and text. Repeated rows are repeated turns. A null role or
     text is empty, rows without an id are one conversation, and an empty table gives an empty result.
@@ -51,20 +52,24 @@ def format_conversations(
         ).alias("entry"),
     )
     # Turn numbers may repeat, so a block of numbers is cut again by counting its rows.
-    place = F.row_number().over(Window.partitionBy("id", "block").orderBy("entry")) - 1
+    block = Window.partitionBy("id", "block")
+    piece = F.floor((F.row_number().over(block.orderBy("entry")) - 1) / part_turns)
+    overflowing = rows.where("block <> 0").selectExpr("id", "0L AS block", "true AS overflows").distinct()
+    is_whole = F.expr("id IS NOT NULL AND block = 0 AND overflows IS NULL") & (F.count("*").over(block) <= part_turns)
     parts = (
-        rows.withColumn("piece", F.floor(place / part_turns))
-        .groupBy("id", "block", "piece")
+        rows.join(overflowing, ["id", "block"], "left")
+        .withColumns({"piece": piece, "is_whole": is_whole})
+        .groupBy("id", "block", "piece", "is_whole")
         .agg(F.sort_array(F.collect_list("entry")).alias("entries"), F.sum(F.octet_length("entry.text")).alias("bytes"))
-        .select("id", F.struct("block", "piece").alias("part"), "entries", "bytes")
+        .select("id", F.struct("block", "piece").alias("part"), "is_whole", "entries", "bytes")
     )
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in (batch[span] for batch in batches for span in pieces(to_numpy(batch["bytes"]))):
-            formatted, spans = template.assemble(piece["entries"])
-            yield piece.select(["id", "part"]).append_column("text", formatted).append_column("loss_spans", spans)
+        for some in (batch[span] for batch in batches for span in pieces(to_numpy(batch["bytes"]))):
+            formatted, spans = template.assemble(some["entries"])
+            yield some.select(PART).append_column("text", formatted).append_column("loss_spans", spans)
 
-    layout = StructType([*parts.select("id", "part").schema, *StructType.fromDDL(FORMATTED)])
+    layout = StructType([*parts.select(PART).schema, *StructType.fromDDL(FORMATTED)])
     return parts.mapInArrow(assemble, layout).withColumnRenamed("id", key)
 
 
@@ -74,9 +79,10 @@ def digest_conversations(
     """What a trainer would read from formatted conversations, as one row of counts and digests for each.
 
     ``turns_sha256`` covers every turn's role and text, each followed by a line break. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the loss mask. Parts stream through in order, one at a time.
+    ``loss_sha256`` cover the unescaped text under the loss mask. Whole conversations are read where they are;
+    the parts of the others are brought together and stream through in order.
     """
-    parts = formatted.select(F.col(key).alias("id"), "part", "text", "loss_spans")
+    parts = formatted.select(F.col(key).alias("id"), "part", "is_whole", "text", "loss_spans")
     layout = StructType([parts.schema["id"], *StructType.fromDDL(DIGESTS)])
 
     def digest(conversation: Iterable[dict]) -> dict:
@@ -99,5 +105,6 @@ def digest_conversations(
         for some in batched(digests, DIGESTS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(some, to_arrow_schema(layout))
 
-    in_order = parts.repartition("id").sortWithinPartitions("id", "part")
-    return in_order.mapInArrow(digest_all, layout).withColumnRenamed("id", key)
+    in_order = parts.where("NOT is_whole").repartition("id").sortWithinPartitions("id", "part")
+    whole, joined_up = (rows.mapInArrow(digest_all, layout) for rows in (parts.where("is_whole"), in_order))
+    return whole.union(joined_up).withColumnRenamed("id", key)

@@ -51,12 +51,15 @@ def test_odd_rows_and_a_very_long_conversation_are_formatted_in_bounded_parts(sp
         1: [(-1, "system", None), (0, None, "?"), *[(0, "user", text) for text in "abb"], (None, "assistant", "</s>")],
         2: [(0, "assistant", "é" * 1_500_000), (1, "assistant", "")],
         3: [(n, "assistant", f"turn {n}") for n in range(500)] + [(500, "user", "again")] * 100,
+        4: [(0, "user", "echo")] * 17,
         None: [(0, "user", "whose?")],
     }
     rows = [(name, *turn) for name, turns in in_order.items() for turn in reversed(turns)]
     turns = with_clashes(frame(spread_spark, TURNS, rows), "part", "id", "block", "entry", "loss_spans")
     formatted = format_conversations(turns, part_turns=16)
-    assert max(row.text.count("<|turn|>") for row in formatted.collect()) == 16
+    parts = formatted.collect()
+    assert max(part.text.count("<|turn|>") for part in parts) == 16
+    assert [part.conv_id for part in parts if part.is_whole] == [2]
 
     found = {row.conv_id: row for row in digest_conversations(formatted).collect()}
     assert found.keys() == in_order.keys()
