@@ -3,11 +3,11 @@ import random
 from collections import Counter
 
 import pytest
-import tiktoken
 
-from stockwright.llm.bpe import PRE_TOKEN, ByteBpe
+from stockwright.llm.bpe import ByteBpe
 from stockwright.llm.queries import load_tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, with_clashes
+from tests.llm.plain import library_encoder
 
 # Pieces whose split depends on what stands next to them.
 TRICKY = ["'", "'s", "'re", "'ll", "r", "e", "l", " ", " ", "  ", "\n", "\t", " ", "\x1c", "1", "é", "😀", "!", "word"]
@@ -18,11 +18,6 @@ def tokenizer(spark):
     return load_tokenizer(spark)
 
 
-def library_encoder(tokenizer):
-    ranks = tokenizer.ranks.value
-    return tiktoken.Encoding("test", pat_str=PRE_TOKEN.pattern, mergeable_ranks=ranks, special_tokens={})
-
-
 @pytest.mark.parametrize("chunk_chars, overlap", [(32768, 256), (40, 16), (8, 8)])
 def test_ids_match_tiktoken_and_decode_to_the_text_at_any_chunk_size(spark, tokenizer, chunk_chars, overlap):
     draws = random.Random(chunk_chars)

@@ -12,8 +12,7 @@ import pytest
 from stockwright.llm import queries
 from tests.comparison import assert_same
 from tests.llm.corpus import frame
-from tests.llm.test_bpe import library_encoder
-from tests.llm.test_simhash import close_pairs, plain_simhash, roots_of
+from tests.llm.plain import close_pairs, library_encoder, plain_simhash, roots_of
 
 
 @pytest.fixture(scope="module")

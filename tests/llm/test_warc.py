@@ -54,17 +54,17 @@ def test_pages_come_back_with_revisits_for_repeated_payloads(spread_spark, tmp_p
     rows = [
         (7, "https://a.example/x", "<p>é</p>\r\n\r\nWARC/1.1"),
         (3, "https://a.example/ü y\r\nZ: 1", "<p>é</p>\r\n\r\nWARC/1.1"),
-        (4, None, None), (5, "", ""), (8, "u", long), (9, "v", long), (9, "v", long), (None, "w", long),
     ]
+    rows += [(4, None, None), (5, "", ""), (8, "u", long), (9, "v", long), (9, "v", long), (None, "w", long)]
     pages = with_clashes(frame(spread_spark, PAGES, rows), "id", "payload", "digest", "original")
     folder = tmp_path / "a b%20c"
     assert write_warc(pages, str(folder), min_revisit_bytes=1, captured_at=datetime(2024, 5, 6, tzinfo=UTC)) == 8
     found = read_warc(spread_spark, str(folder), split_bytes=200_000).collect()
 
-    assert Counter((row.fields.get("page-id"), row.record_type, row.payload.decode()) for row in found) == Counter([
-        ("3", "response", rows[1][2]), ("7", "revisit", ""), ("4", "response", ""), ("5", "response", ""),
-        ("8", "response", long), ("9", "revisit", ""), ("9", "revisit", ""), (None, "response", long),
-    ])
+    responses = {"3": rows[1][2], "4": "", "5": "", "8": long, None: long}
+    expected = [(page, "response", html) for page, html in responses.items()] + [(n, "revisit", "") for n in "799"]
+    stored = [(row.fields.get("page-id"), row.record_type, row.payload.decode()) for row in found]
+    assert Counter(stored) == Counter(expected)
     fields = {row.fields.get("page-id"): row.fields for row in found}
     assert fields["7"]["warc-refers-to"] == fields["3"]["warc-record-id"] != fields["7"]["warc-record-id"]
     assert fields["7"]["warc-payload-digest"] == fields["3"]["warc-payload-digest"]
