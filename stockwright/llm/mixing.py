@@ -83,7 +83,8 @@ def apply_mix(docs: DataFrame, plan: DataFrame, *, key: str = "doc_id", source:
     unit, copies = unused_name(docs, "unit"), unused_name(docs, "copies")
     identity = F.struct(F.col(key).alias("id"), _stratum(source).alias("stratum"))
     taken = plan.where("copies > 0").select(identity.alias(unit), F.col("copies").alias(copies))
-    chosen = lookup(docs.withColumn(unit, identity), taken, unit)
+    # The plan has a row per document, so it is never broadcast. Hashing its partitions spares the texts a sort.
+    chosen = docs.withColumn(unit, identity).join(taken.hint("shuffle_hash"), unit)
     return chosen.withColumn(copies, F.explode(up_to(F.col(copies)))).drop(unit, copies)
 
 
