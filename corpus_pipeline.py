@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables.
 All but the last return the columns that they were given, whatever their names. A null text counts as empty but stays
-null, rows with the same id share one fate, and an empty table passes through every stage as an empty table.
+null, a repeated row is a duplicate like any other, and an empty table passes through every stage as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from stockwright.llm.columns import long_array, text_or_empty, up_to
+from stockwright.llm.columns import long_array, text_or_empty, unused_name, up_to
 from stockwright.llm.components import connected_components
 from stockwright.operators.joins import lookup
 from stockwright.sources.workspace import materialize
@@ -21,6 +21,7 @@ BITS = 64
 SEED = 42
 MAX_DISTANCE = 8
 SHINGLES_AT_ONCE = 2**16
+ID_AND_PRINT = ["id", "fingerprint"]
 
 
 def simhash(text: Column | str, shingle_words: int = 4) -> Column:
@@ -55,24 +56,49 @@ def near_duplicate_groups(
     """Per row: its id, ``fingerprint`` and ``component_id``, the least id that a chain of close fingerprints reaches.
 
     Empty and null texts share fingerprint 0 and link like any other. Repeated rows are returned as often as they
-    came, rows without an id are left out, and an empty table gives an empty result. Copies are reduced to one
-    fingerprint before anything is compared, so they cost no pairs.
+    came, a shared id does not link unlike texts, rows without an id are left out, and an empty table gives an empty
+    result. Copies are reduced to one fingerprint before anything is compared, so they cost no pairs.
     """
-    identified = docs.where(F.col(key).isNotNull())
-    prints = materialize(identified.select(F.col(key).alias("id"), simhash(text, shingle_words).alias("fingerprint")))
-    nodes = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("node")))
-    roots = connected_components(close_links(nodes, max_distance))
-    groups = nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
-    return lookup(prints, groups, "fingerprint").select(F.col("id").alias(key), "fingerprint", "component_id")
+    rows = _with_leaders(docs, key, simhash(text, shingle_words), max_distance)
+    return rows.select(F.col("id").alias(key), "fingerprint", F.coalesce("leader.id", "id").alias("component_id"))
 
 
 def drop_near_duplicates(
     docs: DataFrame, *, key: str = "doc_id", text: str = "text", shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """The rows, with all their columns, whose id is the least of its group. Rows without an id stay."""
-    groups = near_duplicate_groups(docs, key=key, text=text, shingle_words=shingle_words, max_distance=max_distance)
-    surplus = groups.where(F.col(key) != F.col("component_id")).select(key).distinct()
-    return lookup(docs, surplus, key, "left_anti").to(docs.schema)
+    """One row of each group, with all its columns: that with the least id. Rows without an id stay.
+
+    Rows that share an id are judged by their own texts. So a repeated row stays once, and no text is lost because
+    another under its id is a duplicate. Which of several tied rows stays depends on their values alone.
+    """
+    fingerprint = simhash(text, shingle_words)
+    rows = _with_leaders(docs, key, fingerprint, max_distance)
+    stays = F.col("leader").isNull() | (F.col("leader") == F.struct(*ID_AND_PRINT))
+    grouped = rows.where("leader IS NOT NULL").groupBy(*ID_AND_PRINT, "leader").count()
+    surplus = materialize(grouped.where(~stays | (F.col("count") > 1)).select("id").distinct())
+    kept = lookup(docs, surplus.toDF(key), key, "left_anti").to(docs.schema)
+
+    # An id decides for all its rows, unless some go and some stay. Only those texts are fingerprinted again.
+    spared = materialize(lookup(rows.where(stays).select(ID_AND_PRINT), surplus, "id", "left_semi").distinct())
+    if spared.isEmpty():
+        return kept
+    rivals = materialize(lookup(docs, spared.select("id").distinct().toDF(key), key, "left_semi").to(docs.schema))
+    whole = rivals.select(F.col(key).alias("id"), fingerprint.alias("fingerprint"), F.struct("*").alias("row"))
+    tied = lookup(whole, spared, ID_AND_PRINT, "left_semi", derived=True)
+    return kept.union(tied.groupBy(ID_AND_PRINT).agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
+
+
+def _with_leaders(docs: DataFrame, key: str, fingerprint: Column, max_distance: int) -> DataFrame:
+    """Per row: ``id``, ``fingerprint`` and ``leader``, the least such pair in its group or null if it is alone."""
+    identified = docs.where(F.col(key).isNotNull())
+    prints = materialize(identified.select(F.col(key).alias("id"), fingerprint.alias("fingerprint")))
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    nodes = distinct.withColumn("node", F.col("fingerprint"))
+    roots = connected_components(close_links(nodes, max_distance))
+    placed = materialize(nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).drop("node"))
+    groups = placed.groupBy("root").agg(F.min(F.struct(*ID_AND_PRINT)).alias("leader"), F.sum("copies").alias("size"))
+    led = lookup(placed, groups.where("size > 1").drop("size"), "root")
+    return lookup(prints, led.select("fingerprint", "leader"), "fingerprint", "left")
 
 
 def close_links(nodes: DataFrame, max_distance: int, *, join_rows: int = 16, tile_rows: int = 512) -> DataFrame:

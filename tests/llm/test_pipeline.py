@@ -51,7 +51,7 @@ def ids(docs):
 def test_toxic_texts_and_near_copies_go_and_all_others_stay(outputs):
     clean, distinct, redacted = map(ids, outputs[:3])
     assert clean == Counter([*set(range(207)) - TOXIC, 151])
-    assert clean - distinct == Counter([200, 201, 203, 206]) and redacted == distinct
+    assert clean - distinct == Counter([151, 200, 201, 203, 206]) and redacted == distinct
 
 
 def test_only_the_credential_is_redacted(outputs):

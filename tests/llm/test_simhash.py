@@ -64,5 +64,23 @@ def test_dropping_keeps_the_least_id_and_all_columns(spark):
     assert {row.doc_id for row in kept.collect()} == {2, 9, None}
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spread_spark):
+    copied, other, third, fourth = (prose(n, 40) for n in range(4))
+    rows = [(1, copied), (5, copied), (5, other), (6, other), (7, third), (7, third), (7, third.upper()), (7, fourth)]
+    docs = with_clashes(frame(spread_spark, "doc_id long, text string", rows), "id", "row", "fingerprint", "leader")
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert sorted(row[:2] for row in kept.collect()) == [(1, copied), (5, other), (7, third.upper()), (7, fourth)]
+
+
+def test_a_shared_id_does_not_link_unlike_texts(spark):
+    page, other = prose(1, 900), prose(2, 40)
+    edits = (f"{page} end{n}" for n in range(99))
+    near = next(text for text in edits if 0 < (plain_simhash(text) ^ plain_simhash(page)).bit_count() <= 4)
+    docs = frame(spark, "doc_id long, text string", [(1, page), (5, near), (5, other), (6, other)])
+    found = sorted((row.doc_id, row.component_id) for row in near_duplicate_groups(docs).collect())
+    assert found == [(1, 1), (5, 1), (5, 5), (6, 5)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
