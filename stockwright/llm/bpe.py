@@ -25,9 +25,8 @@ from pyspark.sql.types import StructType
 
 from stockwright.llm.batches import lists_of, pieces, text_pieces, to_numpy
 from stockwright.llm.columns import let, text_or_empty, up_to
+from stockwright.llm.pre_tokens import PreTokenizer, pre_tokenizer
 
-# The published pre-token pattern of the GPT-2 family of vocabularies.
-PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 SPACE = regex.compile(r"\s")
 # A cut can make or break a contraction such as 're, so boundaries this near to a chunk's ends prove nothing.
 MARGIN = 3
@@ -95,10 +94,10 @@ class ByteBpe:
 
     def _encode_rows(self, rows: DataFrame, round_trip: bool) -> DataFrame:
         """Replace the column ``text`` by ``token_ids``. Decoding here spares the ids a second Python worker."""
-        ranks = self.ranks
+        ranks, splitter = self.ranks, pre_tokenizer()
 
         def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encode_text, decode_lists = _text_encoder(ranks.value), _list_decoder(ranks.value)
+            encode_text, decode_lists = _text_encoder(ranks.value, splitter), _list_decoder(ranks.value)
             for piece in (batch[span] for batch in batches for span in text_pieces(batch["text"])):
                 encoded = [encode_text(text.as_py()) for text in piece["text"]]
                 token_ids = lists_of(np.concatenate(encoded), [len(ids) for ids in encoded])
@@ -109,7 +108,7 @@ class ByteBpe:
         return rows.mapInArrow(encode_batches, StructType([*rows.drop("text").schema, *added]))
 
 
-def _text_encoder(ranks: dict[bytes, int]) -> Callable[[str], np.ndarray]:
+def _text_encoder(ranks: dict[bytes, int], splitter: PreTokenizer) -> Callable[[str], np.ndarray]:
     """Pre-tokenises a text and encodes its pieces. The bytes of a piece not seen lately are merged by tiktoken."""
     merger = tiktoken.Encoding("one piece", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
 
@@ -117,7 +116,7 @@ def _text_encoder(ranks: dict[bytes, int]) -> Callable[[str], np.ndarray]:
     def packed_ids(pre_token: str) -> bytes:
         return array("i", merger.encode_ordinary(pre_token)).tobytes()
 
-    return lambda text: np.frombuffer(b"".join(map(packed_ids, PRE_TOKEN.findall(text, concurrent=False))), np.int32)
+    return lambda text: np.frombuffer(b"".join(map(packed_ids, splitter.split(text))), np.int32)
 
 
 def _list_decoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.Array]:
@@ -157,9 +156,10 @@ def _stitch(chunks: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
 
     Neighbours without a common boundary in their overlap, as inside a very long word, stay in one stretch.
     """
+    splitter = pre_tokenizer()
 
     def edge_boundaries(chunk: str) -> dict[str, list[int]]:
-        ends = np.cumsum([len(pre_token) for pre_token in PRE_TOKEN.findall(chunk)])
+        ends = np.cumsum([len(pre_token) for pre_token in splitter.split(chunk)])
         trusted = (ends > MARGIN) & (ends < len(chunk) - MARGIN) & ((ends < overlap) | (ends >= chunk_chars))
         # How white space splits depends on what follows it, so no stretch may end in it.
         usable = [end for end in ends[trusted].tolist() if not SPACE.match(chunk, end - 1)]

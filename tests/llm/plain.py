@@ -5,7 +5,7 @@ from itertools import combinations
 import tiktoken
 from xxhash import xxh64_intdigest
 
-from stockwright.llm.bpe import PRE_TOKEN
+from stockwright.llm.pre_tokens import PRE_TOKEN
 
 
 def plain_simhash(text):

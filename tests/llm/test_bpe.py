@@ -1,6 +1,8 @@
 import os
 import random
+import sys
 from collections import Counter
+from itertools import batched
 
 import pytest
 
@@ -31,6 +33,15 @@ def test_ids_match_tiktoken_and_decode_to_the_text_at_any_chunk_size(spark, toke
     assert [row.raw for row in found] == [row.decoded for row in found] == [(text or "").encode() for text in texts]
 
 
+@pytest.mark.parametrize("chunk_chars", [32768, 500])
+def test_letters_and_digits_of_any_unicode_version_split_as_in_tiktoken(spark, tokenizer, chunk_chars):
+    # After a letter or digit 's is a pre-token of its own. Any other sign takes the apostrophe with it.
+    points = [point for point in range(0x80, sys.maxunicode // 4, 11) if not 0xD800 <= point <= 0xDFFF]
+    texts = ["".join(f"{chr(point)}'s " for point in some) for some in batched(points, 400)]
+    found = sorted(tokenizer.encode(documents(spark, texts), chunk_chars=chunk_chars, overlap=32).collect())
+    assert [row.token_ids for row in found] == list(map(library_encoder(tokenizer).encode_ordinary, texts))
+
+
 def test_repeated_rows_and_shared_or_null_ids_each_get_a_result(spark, tokenizer):
     long, other = prose(1, 60), prose(2, 60)
     rows = [(1, long), (1, long), (1, other), (None, long), (2, "a"), (2, "a")]
