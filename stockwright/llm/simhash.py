@@ -21,6 +21,7 @@ BITS = 64
 SEED = 42
 MAX_DISTANCE = 8
 SHINGLES_AT_ONCE = 2**16
+COMPARISONS_AT_ONCE = 2**16
 ID_AND_PRINT = ["id", "fingerprint"]
 
 
@@ -101,7 +102,7 @@ def _with_leaders(docs: DataFrame, key: str, fingerprint: Column, max_distance:
     return lookup(prints, led.select("fingerprint", "leader"), "fingerprint", "left")
 
 
-def close_links(nodes: DataFrame, max_distance: int, *, join_rows: int = 16, tile_rows: int = 512) -> DataFrame:
+def close_links(nodes: DataFrame, max_distance: int, *, join_rows: int = 16, tile_rows: int = 8192) -> DataFrame:
     """Links that connect exactly what chains of close fingerprints connect, among distinct ``fingerprint``, ``node``.
 
     Buckets of up to ``join_rows`` fingerprints are joined with themselves. A larger one, as a big family of near
@@ -145,18 +146,33 @@ def block_masks(max_distance: int, fingerprints: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def first_connected(prints: np.ndarray, max_distance: int) -> np.ndarray:
+    """For each unsigned fingerprint, the place of the first that a chain of close ones connects it with.
+
+    A group grows outwards from its first member, and is compared only with the fingerprints that no group has reached
+    yet. Memory is linear, and the denser a family is, the fewer of its pairs are looked at.
+    """
+    leader, waiting = np.arange(len(prints)), np.arange(len(prints))
+    while len(waiting):
+        first, frontier, waiting = waiting[0], prints[:1], waiting[1:]
+        prints = prints[1:]
+        while len(frontier) and len(waiting):
+            step = COMPARISONS_AT_ONCE // len(waiting) + 1
+            reached = (np.bitwise_count(frontier[:step, None] ^ prints) <= max_distance).any(axis=0)
+            frontier = frontier[step:]
+            if reached.any():
+                leader[waiting[reached]] = first
+                frontier = np.concatenate([prints[reached], frontier])
+                prints, waiting = prints[~reached], waiting[~reached]
+    return leader
+
+
 def _links_in_tiles(crowded: DataFrame, bucket: list[str], max_distance: int, tile_rows: int) -> DataFrame:
     """Cut each bucket into slices, let every two slices meet in a tile, and link each tile's connected nodes."""
 
     def spanning_links(tile: pa.Table) -> pa.Table:
-        prints = tile["fingerprint"].to_numpy().view(np.uint64)
-        close = np.bitwise_count(prints[:, None] ^ prints) <= max_distance
-        own = np.arange(len(prints), dtype=np.int32)
-        before, leader = None, own
-        while not np.array_equal(before, leader):
-            lowest = np.where(close, leader, len(prints)).min(axis=1)
-            before, leader = leader, lowest[lowest]
-        led = np.flatnonzero(leader != own)
+        leader = first_connected(tile["fingerprint"].to_numpy().view(np.uint64), max_distance)
+        led = np.flatnonzero(leader != np.arange(len(leader)))
         return pa.table({"one": tile["node"].take(leader[led]), "other": tile["node"].take(led)})
 
     slices = F.ceil(F.col("size") / tile_rows)

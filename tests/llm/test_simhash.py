@@ -1,10 +1,17 @@
 import random
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from stockwright.llm.components import connected_components
-from stockwright.llm.simhash import block_masks, close_links, drop_near_duplicates, near_duplicate_groups
+from stockwright.llm.simhash import (
+    block_masks,
+    close_links,
+    drop_near_duplicates,
+    first_connected,
+    near_duplicate_groups,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, with_clashes
 from tests.llm.plain import close_pairs, plain_simhash, roots_of
 
@@ -48,6 +55,15 @@ def test_crowded_buckets_lose_no_link_and_give_no_pair_explosion(spread_spark):
     assert len(links) < len(pairs) / 4
 
 
+@pytest.mark.parametrize("unsteady_bits", [12, 24, 64])
+def test_growing_groups_outwards_matches_comparing_all_pairs(unsteady_bits):
+    draws = random.Random(unsteady_bits)
+    center = draws.getrandbits(64)
+    prints = [flipped(center, draws.sample(range(64 - unsteady_bits, 64), draws.randint(0, 9))) for _ in range(700)]
+    roots = roots_of(range(len(prints)), close_pairs(prints))
+    assert dict(enumerate(first_connected(np.array(prints, np.uint64), 4).tolist())) == roots
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(3).sample(range(40), 40)
     links = [*pairwise(chain), *[(500, spoke) for spoke in range(100, 300)], (900, 900), (7, chain[0])]
