@@ -11,6 +11,8 @@ from stockwright.sources.workspace import materialize
 
 # A key with at least this share of the rows is hot, so there are never more than 1 / HOT_SHARE of them.
 HOT_SHARE = 0.001
+# One task merges the sketches of all others, so their number must not grow with the input. All rows are still read.
+MOST_SKETCHES = 8192
 
 
 def lookup(
@@ -33,7 +35,7 @@ def lookup(
 
     rows = materialize(rows) if derived else rows
     key_hash = F.xxhash64(*keys)
-    (hot_hashes,) = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()
+    (hot_hashes,) = rows.select(key_hash.alias("key")).coalesce(MOST_SKETCHES).freqItems(["key"], HOT_SHARE).first()
     is_hot = key_hash.isin(hot_hashes)
     hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
     return hot.unionByName(rows.where(~is_hot).join(table, keys, how))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from stockwright.operators import joins
 from stockwright.operators.joins import lookup, single_row
 from stockwright.sizes import fits_broadcast, over_all_cores
 from tests.comparison import assert_same
@@ -24,7 +25,9 @@ def test_lookup_matches_a_plain_join(spread_spark, how, derived):
     assert_same(lookup(rows, table, "key", how, derived=derived), rows.join(table, "key", how))
 
 
-def test_a_key_with_half_of_the_rows_is_not_sent_to_one_task(spread_spark):
+@pytest.mark.parametrize("most_sketches", [joins.MOST_SKETCHES, 2])
+def test_a_key_with_half_of_the_rows_is_not_sent_to_one_task(spread_spark, monkeypatch, most_sketches):
+    monkeypatch.setattr(joins, "MOST_SKETCHES", most_sketches)
     joined = lookup(skewed_rows(spread_spark), keyed_table(spread_spark), "key", "left")
     per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*"), F.max("value"))
     assert max(row[1] for row in per_task.collect()) < 20_000 / 5
