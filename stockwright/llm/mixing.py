@@ -4,6 +4,8 @@ A source that must supply 2.4 times its words gives every document two copies, a
 Tossing a coin for each would miss the target by chance. The cube method instead moves the probabilities to 0 or 1
 along directions that change neither the source's expected words nor its expected documents, until at most two
 documents per source are undecided. Only these are rounded.
+
+Large sources fly in blocks. Documents that are bulky for a block are drawn beforehand, against their whole source.
 """
 
 import random
@@ -23,10 +25,8 @@ from stockwright.sources.workspace import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 # A probability this close to 0 or 1 is decided.
 TOLERANCE = 1e-9
-# Rounding a document with this share of its block's words would spoil a small source's target.
+# A document with this share of an average block's words is balanced by its whole source.
 BULKY_SHARE = 0.02
-# The others can make up for a document if they can shift this many times the words that it needs.
-ROOM_TO_BALANCE = 4
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -67,13 +67,10 @@ def plan_mix(
     totals = units.groupBy("stratum").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     sources = _with_targets(materialize(_with_weights(totals, weights)), share, max_repeats)
 
-    blocks = F.ceil(F.col("documents") / block_rows)
     lot = F.xxhash64("id", "stratum", F.lit(seed))
     expected = F.zeroifnull(F.try_divide("target", "source_size"))
-    waiting = lookup(units, sources, "stratum").withColumns(
-        {"lot": lot, "blocks": blocks, "block": F.pmod(lot, blocks), "copies": expected}
-    )
-    decided = _draw(waiting.drop("documents", "weight"), block_rows)
+    waiting = lookup(units, sources.drop("weight"), "stratum").withColumns({"lot": lot, "copies": expected})
+    decided = _draw(materialize(_in_blocks(waiting, F.col("source_size"), 0, block_rows)), block_rows)
     named = F.col("id").alias(key), F.col("stratum.source").alias(source)
     return decided.select(*named, "size", "source_size", "target", F.col("copies").cast("int"))
 
@@ -93,29 +90,69 @@ def fly(chances: np.ndarray, sizes: np.ndarray, draws: random.Random, bulky_size
 
     ``sizes`` must descend. Each step moves along the null space of the two constraints until a chance reaches 0 or 1,
     forwards or backwards with odds that keep every expected value. Steps are aimed at the largest undecided document,
-    so those left to be rounded are small. One above ``bulky_size`` that the rest could hardly make up for is not left
-    to chance: it goes the way that they can balance best.
+    so those left to be rounded are small. If the documents are a whole source, those above ``bulky_size`` can be
+    settled before the flight, by :func:`settle`.
     """
+    settle(chances, sizes, np.ones(len(sizes)), np.count_nonzero(sizes > bulky_size), draws)
     while len(waiting := np.flatnonzero((chances > TOLERANCE) & (chances < 1 - TOLERANCE))) > 2:
         chance, size = chances[waiting], sizes[waiting]
         direction = _null_direction(chance, size)
         rising = direction > 0
         forwards, backwards = 1 / (direction / (rising - chance)).max(), 1 / (direction / (chance - ~rising)).max()
         odds = backwards / (forwards + backwards)
-        if size[0] > bulky_size:
-            room_to_take, room_to_leave = (part[1:] @ size[1:] / (1 - part[0]) for part in (chance, 1 - chance))
-            if min(room_to_take, room_to_leave) < ROOM_TO_BALANCE * size[0]:
-                odds = float(room_to_take > room_to_leave)
         chances[waiting] += direction * (forwards if draws.random() < odds else -backwards)
     return waiting
 
 
+def settle(chances: np.ndarray, sizes: np.ndarray, counts: np.ndarray, bulky: int, draws: random.Random) -> None:
+    """Decide the first ``bulky`` of a whole source's ``chances`` in place, and shift the later ones to make up for it.
+
+    A later entry may stand for ``counts`` documents with ``sizes`` words in all; words per document must descend.
+    Every expected value is kept, unless no draw could keep both these and the source's words. Such a document lands.
+    """
+    for at in range(bulky):
+        chance, size, rest, words = chances[at], sizes[at], chances[at + 1 :], sizes[at + 1 :]
+        if not TOLERANCE < chance < 1 - TOLERANCE:
+            continue
+        # How far each other chance can move against this one, and with it, whichever way this one is decided.
+        against = np.minimum(rest / (1 - chance), (1 - rest) / chance)
+        along = np.minimum((1 - rest) / (1 - chance), rest / chance)
+        taken = draws.random() < chance
+        if against @ words >= size:
+            rest += (taken - chance) * _counterweight(size, words, counts[at + 1 :], against, along)
+        else:
+            taken = _land_bulky(chance, size, rest, words, taken)
+        chances[at] = taken
+        rest.clip(0, 1, out=rest)
+
+
 def land(chances: np.ndarray, sizes: np.ndarray) -> tuple[int, ...]:
     """The landing phase: the rounding of the last few chances that keeps words, and then documents, closest."""
     roundings = product((0, 1), repeat=len(chances))
     return min(roundings, key=lambda taken: (abs((taken - chances) @ sizes), abs((taken - chances).sum())))
 
 
+def _counterweight(
+    size: float, words: np.ndarray, counts: np.ndarray, against: np.ndarray, along: np.ndarray
+) -> np.ndarray:
+    """A direction from ``-against`` to ``along`` that gives up ``size`` words and, if it can, just one document."""
+    even = -against * size / (against @ words)
+    # Lowering the longest and raising the shortest gives up as few documents as possible.
+    span = (against + along) * words
+    lowered = np.clip(size + along @ words - (span.cumsum() - span), 0, span)
+    steep = along - lowered / np.maximum(words, 1)
+    most, fewest = -even @ counts, -steep @ counts
+    return even + (steep - even) * (most - 1) / (most - fewest) if fewest <= 1 < most else even
+
+
+def _land_bulky(chance: float, size: float, rest: np.ndarray, words: np.ndarray, drawn: bool) -> bool:
+    """Whether to take a document, overruling the draw if the source could not follow both ways. Shifts ``rest``."""
+    room_to_take, room_to_leave = rest @ words / (1 - chance), (1 - rest) @ words / chance
+    taken = drawn if min(room_to_take, room_to_leave) >= size else room_to_take > room_to_leave
+    rest += ((not taken) - rest) * size / max(size, room_to_take if taken else room_to_leave)
+    return taken
+
+
 def _null_direction(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Raises the first chance, keeps both totals, and disturbs the others least, above all the nearly decided."""
     if sizes[1] == sizes[-1]:
@@ -160,25 +197,94 @@ def _with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFra
         per_weight, used_up = (share * total - supplied) / free_weight, count
 
 
+def _in_blocks(waiting: DataFrame, words: Column, tier: int, block_rows: int) -> DataFrame:
+    """Deal out a tier of ``documents`` with ``words`` in all. Fewer than half are bulky, and none in a single block."""
+    blocks = F.ceil(F.col("documents") / block_rows)
+    is_bulky = (blocks > 1) & (F.col("size") > words * F.greatest(BULKY_SHARE / blocks, 2 / F.col("documents")))
+    placed = {"tier": F.lit(tier), "blocks": blocks, "block": F.pmod("lot", blocks), "is_bulky": is_bulky}
+    return waiting.withColumns(placed).drop("documents")
+
+
+def _in_tiers(waiting: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
+    """Move documents up a tier until none is bulky among its peers. Also returns the highest tier."""
+    tier = 0
+    while not (bulky := waiting.where("is_bulky")).isEmpty():
+        tier += 1
+        totals = bulky.groupBy("stratum").agg(F.count("*").alias("documents"), F.sum("size").alias("words"))
+        raised = _in_blocks(lookup(bulky, totals, "stratum"), F.col("words"), tier, block_rows)
+        waiting = materialize(waiting.where("NOT is_bulky").unionByName(raised.drop("words")))
+    return waiting, tier
+
+
 def _draw(waiting: DataFrame, block_rows: int) -> DataFrame:
-    """Fly within blocks, then within groups of the blocks' leftovers, until each source is one block and lands."""
-    is_whole, merged = F.col("copies") == F.floor("copies"), block_rows // 2
-    decided = []
+    """Fly within blocks, then within groups of the blocks' leftovers, until each source is one block and lands.
+
+    The tiers of bulky documents go first, from the top. A tier's documents balance each other until those undecided
+    fit into one block, and these are balanced by all the lower tiers of their source.
+    """
+    waiting, top = _in_tiers(waiting, block_rows)
+    is_split, decided = F.col("blocks") > 1, []
+    for tier in range(top, 0, -1):
+        bulky = waiting.where(F.col("tier") == tier)
+        while not bulky.where(is_split).isEmpty():
+            done, left = _fly_blocks(bulky.where(is_split), block_rows)
+            decided.append(done)
+            bulky = bulky.where(~is_split).unionByName(left)
+        done, waiting = _settle_sources(bulky, waiting.where(F.col("tier") < tier))
+        decided.append(done)
     while True:
-        flown = materialize(waiting.groupBy("stratum", "block").applyInArrow(_balance_block, waiting.schema))
-        decided.append(flown.where(is_whole))
-        waiting = flown.where(~is_whole).withColumns(
-            {"block": F.floor(F.col("block") / merged), "blocks": F.ceil(F.col("blocks") / merged)}
-        )
+        done, waiting = _fly_blocks(waiting, block_rows)
+        decided.append(done)
         if waiting.isEmpty():
             return stack(decided)
 
 
+def _fly_blocks(waiting: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The documents that one flight per block decides, and the others in merged blocks."""
+    is_whole, merged = F.col("copies") == F.floor("copies"), block_rows // 2
+    flown = materialize(waiting.groupBy("stratum", "block").applyInArrow(_balance_block, waiting.schema))
+    return flown.where(is_whole), flown.where(~is_whole).withColumns(
+        {"block": F.floor(F.col("block") / merged), "blocks": F.ceil(F.col("blocks") / merged)}
+    )
+
+
+def _settle_sources(bulky: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``bulky`` documents decided, and the ``others`` with expected copies that make up for them.
+
+    The others move together in bands of like size, so a task sees at most 64 rows for them however many they are.
+    """
+    banded = others.withColumn("band", F.struct("stratum", F.ceil(F.log2(F.col("size") + 1)).alias("bits")))
+    totals = F.sum("size").alias("size"), F.count("*").alias("documents"), F.max("copies").alias("copies")
+    bands = banded.groupBy("stratum", "band").agg(*totals)
+    entries = bulky.withColumn("documents", F.lit(1)).unionByName(bands, allowMissingColumns=True)
+    entries = entries.withColumn("bits", F.col("band.bits")).drop("band")
+    settled = materialize(entries.groupBy("stratum").applyInArrow(_settle_source, entries.schema))
+    shifted = settled.where("bits IS NOT NULL").select(F.struct("stratum", "bits").alias("band"), "copies")
+    waiting = lookup(banded.drop("copies"), shifted, "band")
+    return settled.where("bits IS NULL").select(bulky.columns), waiting.select(others.columns)
+
+
+def _settle_source(entries: pa.Table) -> pa.Table:
+    order = [("bits", "descending"), ("size", "descending"), ("lot", "ascending")]
+    entries = entries.sort_by(order, null_placement="at_start")
+    sizes, counts = (entries[name].to_numpy().astype(float) for name in ("size", "documents"))
+    chances, sure = np.modf(entries["copies"].to_numpy())
+    lots = entries["lot"].drop_null().to_numpy()
+    settle(chances, sizes, counts, len(lots), random.Random(b"settle" + lots.tobytes()))
+    return _with_copies(entries, sure + np.concatenate([np.round(chances[: len(lots)]), chances[len(lots) :]]))
+
+
 def _balance_block(block: pa.Table) -> pa.Table:
     block = block.sort_by([("size", "descending"), ("lot", "ascending")])
     sizes = block["size"].to_numpy().astype(float)
     chances, sure = np.modf(block["copies"].to_numpy())
-    left = fly(chances, sizes, random.Random(block["lot"].to_numpy().tobytes()), BULKY_SHARE * sizes.sum())
+    is_last = block["blocks"][0].as_py() == 1
+    bulky_size = BULKY_SHARE * block["source_size"][0].as_py() if is_last else np.inf
+    left = fly(chances, sizes, random.Random(block["lot"].to_numpy().tobytes()), bulky_size)
     extra = np.round(chances)
-    extra[left] = land(chances[left], sizes[left]) if block["blocks"][0].as_py() == 1 else chances[left]
-    return block.set_column(block.schema.get_field_index("copies"), "copies", pa.array(sure + extra))
+    extra[left] = land(chances[left], sizes[left]) if is_last else chances[left]
+    return _with_copies(block, sure + extra)
+
+
+def _with_copies(rows: pa.Table, copies: np.ndarray) -> pa.Table:
+    return rows.set_column(rows.schema.get_field_index("copies"), "copies", pa.array(copies))

@@ -33,6 +33,41 @@ def test_a_document_too_bulky_to_balance_does_not_spoil_the_target():
         assert chances @ sizes == pytest.approx(0.3 * sizes.sum(), rel=0.04)
 
 
+def test_a_bulky_document_that_its_source_can_balance_keeps_every_inclusion_probability():
+    sizes = np.array([2000, 900, *range(300, 0, -6)])
+    outcomes = np.full((1500, len(sizes)), 0.3)
+    for seed, chances in enumerate(outcomes):
+        fly(chances, sizes, random.Random(seed), bulky_size=250)
+    assert outcomes @ sizes == pytest.approx(0.3 * sizes.sum())
+    assert outcomes.mean(axis=0) == pytest.approx(0.3, abs=0.04)
+
+
+@pytest.mark.parametrize(
+    ("sources", "documents", "long_ones", "length"), [(1, 20_000, 200, 20_000), (150, 640, 1, 30_000)]
+)
+def test_very_long_documents_of_many_blocks_are_taken_at_their_source_s_rate(
+    spark, sources, documents, long_ones, length
+):
+    size = F.when(F.col("doc_id") < sources * long_ones, length).otherwise(1 + F.pmod(F.hash("doc_id"), 800))
+    docs = spark.range(sources * documents).selectExpr("id AS doc_id", f"string(id % {sources}) AS source")
+    plan = plan_mix(docs, (1,), size=size, share=0.2, block_rows=64).toPandas()
+    assert sorted(plan.doc_id) == list(range(sources * documents))
+    assert plan.copies[plan["size"] == length].mean() == pytest.approx(0.2, abs=0.08)
+    assert plan.copies[plan["size"] < length].mean() == pytest.approx(0.2, abs=0.01)
+    taken = (plan.copies * plan["size"]).groupby(plan.source).sum()
+    assert taken.tolist() == pytest.approx(plan.groupby("source").target.first().tolist(), rel=0.01)
+
+
+def test_a_document_that_is_bulky_even_among_the_bulky_is_taken_at_its_source_s_rate(spark):
+    size = F.when(F.col("doc_id") < 100, 7500).when(F.col("doc_id") % 3 == 0, 400).otherwise(1)
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "string(id % 100) AS source")
+    plan = plan_mix(docs, (1,), size=size, share=0.2, block_rows=32).toPandas()
+    assert sorted(plan.doc_id) == list(range(40_000))
+    assert plan.copies[plan["size"] == 7500].mean() == pytest.approx(0.2, abs=0.12)
+    taken = (plan.copies * plan["size"]).groupby(plan.source).sum()
+    assert taken.tolist() == pytest.approx(plan.groupby("source").target.first().tolist(), abs=400)
+
+
 def test_landing_takes_the_rounding_nearest_in_words():
     assert land(np.array([0.6, 0.6]), np.array([100, 10])) == (1, 0)
     assert land(np.array([0.7]), np.array([0])) == (1,)
