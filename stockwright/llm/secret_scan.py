@@ -22,14 +22,20 @@ from stockwright.sources.workspace import materialize
 
 CONTEXT_CHARS = 48
 _TOKEN = "[A-Za-z0-9_+/-]"
-_KEY_BLOCK = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]++(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY-----"
+_UP_TO_KEY_END = rf"(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
+_CUT_OFF_KEY = r"(?:(?:Proc-Type|DEK-Info):\h*+[\w,-]++|[A-Za-z0-9+/=\s\\])++"
+_KEY_BLOCK = f"-----BEGIN {_KEY_LABEL}(?:{_UP_TO_KEY_END}|{_CUT_OFF_KEY})"
 _WEB_TOKEN = r"eyJ[\w-]++\.[\w-]++\.[\w-]++"
 _LONG_TOKEN = rf"(?={_TOKEN}{{16}})(?=A[KS]IA|{_TOKEN}*?(?:[0-9]|[a-z][A-Z])){_TOKEN}++={{0,2}}"
-_URL_PASSWORD = r"(?<=:)(?=[^\s@/:]{3,128}+@)(?<=://[^\s/:@]{1,64}:)[^\s@]++"
-_ASSIGNED_VALUE = (
-    r"""(?<=[=:] ?["']?)(?<=(?i:password|passwd|pwd|secret|token|api_?key)["']? ?[=:] ?["']?)[^\s"',;]{6,}+"""
-)
-CANDIDATE = rf"(?<!{_TOKEN})(?:{_KEY_BLOCK}|{_WEB_TOKEN}|{_URL_PASSWORD}|{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
+_URL_PASSWORD = r"(?<=:)(?=[^\s@/:]{3,128}+@)(?<=://[^\s/:@]{0,64}:)[^\s@]++"
+_SHAPED = f"{_KEY_BLOCK}|{_WEB_TOKEN}|{_URL_PASSWORD}"
+_NAME = "(?i:password|passwd|pwd|secret|token|api_?key)"
+# A name that is itself a long token has taken its "=" along, as padding.
+_ASSIGNMENT = rf"""(?:(?<=\w)(?=["']?\h*+[=:])(?<={_NAME})["']?\h*+[=:]|(?<==)(?<={_NAME}=))\h*+["']?"""
+_ASSIGNED_VALUE = r"""[^\s"',;]{6,}+"""
+# A look-behind cannot span any number of blanks, so an assignment is matched too, as group 1. The value follows it.
+CANDIDATE = rf"({_ASSIGNMENT})(?:{_SHAPED}|{_ASSIGNED_VALUE})|(?<!{_TOKEN})(?:{_SHAPED}|{_LONG_TOKEN})"
 # A repeated character, or three that follow each other in the alphabet or in counting.
 _SUCCESSIONS = [row[at : at + 3] for row in (string.ascii_lowercase, string.digits) for at in range(len(row) - 2)]
 RUN = rf"(.)\1{{2,}}+|(?i:{'|'.join(_SUCCESSIONS)})"
@@ -96,12 +102,18 @@ class SecretScanner:
         document's file path, URL or source; a null path is empty. An empty or null text has no findings and stays as
         it is. Rows are independent, so repeated rows get equal results, and texts of any length are read whole.
         """
-        values, gaps, scores = (unused_name(docs, name) for name in ("values", "gaps", "scores"))
+        values, signs, gaps, scores = (unused_name(docs, name) for name in ("values", "signs", "gaps", "scores"))
         place = text_or_empty(path) if path else F.lit("")
         has_candidates = F.size(values) > 0
 
+        def matched(group: int) -> Column:
+            return F.regexp_extract_all(text_or_empty(text), F.lit(CANDIDATE), group)
+
         def features_of(value: Column, at: Column) -> Column:
-            return F.array(*candidate_features(value, F.col(gaps)[at], F.col(gaps)[at + 1], place, self.dictionary))
+            # The name that a value is assigned to can itself be the candidate before it.
+            name = F.when(F.col(gaps)[at] == F.col(signs)[at], F.get(values, at - 1))
+            before = F.concat_ws("", name, F.col(gaps)[at])
+            return F.array(*candidate_features(value, before, F.col(gaps)[at + 1], place, self.dictionary))
 
         def finding(end: Column, at: Column) -> Column:
             length, score = F.length(F.col(values)[at]), F.col(scores)[at]
@@ -115,12 +127,15 @@ class SecretScanner:
         ends = running_sums(F.transform(values, lambda value, at: F.length(F.col(gaps)[at]) + F.length(value)))
         redacted = F.when(has_candidates, F.array_join(F.transform(gaps, with_next_value), "")).otherwise(F.col(text))
         return (
-            docs.withColumn(values, F.regexp_extract_all(text_or_empty(text), F.lit(CANDIDATE), 0))
+            docs.withColumn(values, matched(0))
+            .withColumn(signs, F.when(has_candidates, matched(1)))
+            .withColumn(values, F.transform(values, lambda match, at: F.substr(match, F.length(F.col(signs)[at]) + 1)))
             .withColumn(gaps, F.when(has_candidates, F.split(text_or_empty(text), CANDIDATE)))
+            .withColumn(gaps, F.zip_with(gaps, signs, lambda gap, sign: F.concat_ws("", gap, sign)))
             .withColumn(scores, F.transform(values, features_of))
             .withColumn(scores, self._scores(scores))
             .withColumns(dict(zip(into, (F.transform(ends, finding), redacted))))
-            .drop(values, gaps, scores)
+            .drop(values, signs, gaps, scores)
         )
 
     def _scores(self, feature_arrays: str) -> Column:
@@ -141,7 +156,7 @@ def candidate_features(
 
     class_runs = F.length(F.regexp_replace(value, "[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+", "."))
     longest_first = "|".join(map(re.escape, sorted(dictionary, key=len, reverse=True)))
-    lead = F.substring_index(F.right(before, F.lit(CONTEXT_CHARS)), "\n", -1)
+    lead = F.substring_index(F.right(F.regexp_replace(before, r"\h{2,}", " "), F.lit(CONTEXT_CHARS)), "\n", -1)
     trail = F.substring_index(F.left(after, F.lit(CONTEXT_CHARS)), "\n", 1)
     last_word, last_words = (F.substring_index(_as_words(lead), " ", -count) for count in (1, 3))
     next_words = F.substring_index(_as_words(trail), " ", 3)
@@ -159,7 +174,7 @@ def candidate_features(
         *[_has_any(near, kind) for near in (last_word, last_words) for kind in cue_kinds],
         *[_has_any(near, words.SAMPLE_CUES) for near in (last_words, next_words)],
         lead.rlike(r"""[=:]\s*["']?$"""),
-        lead.rlike(r"://[^\s/:@]+:$"),
+        lead.rlike(r"://[^\s/:@]*:$"),
     ]
     return [feature.cast("double") for feature in features]
 
