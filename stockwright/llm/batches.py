@@ -38,6 +38,19 @@ def lists_of(values: pa.Array | np.ndarray, lengths: np.ndarray | list[int]) ->
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts without nulls, laid end to end and not copied, and the :func:`offsets_of` the texts."""
+    wide = texts.cast(pa.large_string())
+    _, offsets, content = wide.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[wide.offset :][: len(wide) + 1]
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def strings_of(content: np.ndarray, bounds: np.ndarray) -> pa.LargeStringArray:
+    """The texts between consecutive byte offsets of UTF-8 ``content``, which is not copied."""
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(content))
+
+
 @dataclass(frozen=True)
 class Words:
     """The white-space-separated words of some texts, in order. Each distinct form needs analysing only once."""

@@ -1,5 +1,6 @@
 """Small column expressions that several operators use."""
 
+import string
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,11 @@ def text_or_empty(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def lower_ascii(text: Column) -> Column:
+    """A text with A to Z in lower case, and every other character as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once; Spark would recompute it in every step of an array function."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
