@@ -1,5 +1,6 @@
 """Plain single-machine versions that the operators are compared with."""
 
+import re
 from itertools import combinations
 
 import tiktoken
@@ -30,3 +31,15 @@ def close_pairs(prints, distance=4):
 def library_encoder(tokenizer):
     ranks = tokenizer.ranks.value
     return tiktoken.Encoding("test", pat_str=PRE_TOKEN.pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def plain_rule(url, rules):
+    """A URL's host and path, and the name and verdict of the longest of the (verdict, host, path) rules that fits."""
+    host, slash, rest = re.split("[?#]", (url or "").partition("://")[2])[0].partition("/")
+    host, path = host.encode().lower().decode(), slash + rest
+    fitting = [
+        (len(domain + prefix), len(domain), domain + prefix, verdict)
+        for verdict, written, prefix in rules
+        if f".{host}".endswith(f".{(domain := written.encode().lower().decode())}") and path.startswith(prefix)
+    ]
+    return host, path, *max(fitting, default=(None, None))[-2:]
