@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.llm.bpe import ByteBpe
+from stockwright.llm.fill_in_middle import fill_in_middle, restored
 from stockwright.llm.labelled import is_held_out
+from stockwright.llm.lexical_search import rank_documents
 from stockwright.llm.mixing import plan_mix
 from stockwright.llm.secret_examples import starter_findings
 from stockwright.llm.secret_scan import SecretScanner
@@ -116,3 +118,69 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     plan = plan_mix(read_table(spark, folder, "documents"), SOURCE_WEIGHTS, share=1.0, max_repeats=3)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """For every benchmark item, the ten documents that BM25 ranks highest: where to look for leaked test data."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), 10)
+
+
+BENCHMARK_MATCHES_SQL = r"""
+WITH texts AS (SELECT true AS is_item, item_id AS id, text FROM benchmark
+               UNION ALL SELECT false, doc_id, text FROM documents),
+terms AS (
+    SELECT is_item, id, term, count(*) AS tf
+    FROM (SELECT is_item, id, unnest(regexp_extract_all(
+              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+              '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts)
+    GROUP BY ALL),
+held AS (
+    SELECT id AS doc_id, term, tf, sum(tf) OVER (PARTITION BY id) AS length, count(*) OVER (PARTITION BY term) AS df,
+           (SELECT count(DISTINCT id) FROM terms WHERE NOT is_item) AS documents, sum(tf) OVER () AS all_terms
+    FROM terms WHERE NOT is_item),
+scores AS (
+    SELECT asked.id AS item_id, doc_id,
+           sum(floor(1000 * ln((2 * documents + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * held.tf // (1000 * held.tf + 8 * (10 + 90 * length * documents // all_terms))))::BIGINT
+           AS score
+    FROM terms asked JOIN held USING (term) WHERE is_item GROUP BY ALL)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+
+def infilling_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for infilling, with digests of the output and of the text rebuilt from it."""
+    return fill_in_middle(read_table(spark, folder, "documents"), percent=50, suffix_first_percent=80, seed=42).select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+INFILLING_DIGESTS_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS tokens, len(tokens) AS n,
+           [('0x' || substr(sha256('42:' || doc_id), place, 8))::BIGINT FOR place IN [1, 9, 17, 25]] AS h
+    FROM documents),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           coalesce(array_to_string(tokens[1:low], ''), '') AS front,
+           coalesce(array_to_string(tokens[low + 1:high], ''), '') AS middle,
+           coalesce(array_to_string(tokens[high + 1:], ''), '') AS back,
+           CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+                WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(front)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || front || '<S>' || back || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || back || '<P>' || front || '<M>' || middle ELSE whole END)
+           AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from stockwright.llm import queries
+from stockwright.plans.directory import sql_of
 from tests.comparison import assert_same
 from tests.llm.corpus import frame
 from tests.llm.plain import close_pairs, library_encoder, plain_simhash, roots_of
@@ -29,11 +30,13 @@ def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def test_nearest_vectors_match_their_sql(spark, realistic_folder):
+@pytest.mark.parametrize("query", [queries.nearest_vectors, queries.benchmark_matches, queries.infilling_digests])
+def test_query_matches_its_sql(spark, realistic_folder, query):
     with duckdb.connect() as database:
-        database.read_parquet(f"{realistic_folder}/embeddings.parquet").create_view("embeddings")
-        expected = database.sql(queries.NEAREST_VECTORS_SQL).to_arrow_table()
-    assert_same(queries.nearest_vectors(spark, realistic_folder), expected)
+        for table in ("embeddings", "documents", "benchmark"):
+            database.read_parquet(f"{realistic_folder}/{table}.parquet").create_view(table)
+        expected = database.sql(sql_of(query)).to_arrow_table()
+    assert_same(query(spark, realistic_folder), expected)
 
 
 def test_simhash_groups_match_brute_force(per_document, docs):
