@@ -15,11 +15,10 @@ def is_held_out(key: str) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, *, label: str, key: str, text: str, limit: int) -> DataFrame:
-    """``text``, ``label`` and ``sketch`` of at most ``limit`` labelled documents, chosen by a hash of their ids.
+    """``text``, ``label`` and ``digest`` of at most ``limit`` labelled documents, chosen by a hash of their ids.
 
-    Null labels and labels without a document are ignored; of several labels for one id the highest counts.
-    ``sketch`` is a hash that copies and most near copies share. One text stays per sketch and label, so that a
-    much-copied page does not teach a model its own vocabulary.
+    Null labels and labels without a document are ignored; of several labels for one id the highest counts. Equal
+    texts with equal labels count once, and nothing else reduces the sample.
     """
     texts = docs.select(F.col(key).alias("id"), text_or_empty(text).alias("text"))
     chosen = (
@@ -31,11 +30,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, *, label: str, key: str,
         .orderBy(F.xxhash64("id"), "id")
         .limit(limit)
     )
-    sample = texts.join(F.broadcast(chosen), "id").withColumn("sketch", _least_shingle_hash(F.col("text")))
-    return materialize(sample.groupBy("sketch", "label").agg(F.min("text").alias("text")))
+    sample = texts.join(F.broadcast(chosen), "id")
+    return materialize(sample.groupBy(F.sha2("text", 256).alias("digest"), "label").agg(F.min("text").alias("text")))
 
 
-def _least_shingle_hash(text: Column) -> Column:
+def family_of(text: str) -> Column:
+    """A text's least shingle hash, which most of its near copies share, and some texts with a passage in common."""
+
     def least(words: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - SKETCH_WORDS, F.lit(0)))
         hashes = F.transform(starts, lambda at: F.xxhash64(*[F.get(words, at + n) for n in range(SKETCH_WORDS)]))

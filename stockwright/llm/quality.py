@@ -79,7 +79,8 @@ class QualityModel:
     def score(self, docs: DataFrame, min_grade: int, *, text: str = "text") -> DataFrame:
         """Add ``expected_grade`` and ``tail_probability``, the chance of at least ``min_grade``, from the whole text.
 
-        A text without words, or null, surely has the lowest grade. Equal texts score the same.
+        A text without words, or null, surely has the lowest grade. Equal texts score the same, very long ones are
+        read whole, and an empty table gives an empty result.
         """
         weights = self.weights
 

@@ -3,8 +3,11 @@
 The lexicon behind the main features is learned from the same labels as the trees. Judged by a lexicon that it helped
 to build, a text would look easier than new ones do. So the labelled texts are dealt into folds, and each gets its
 features from the edition of the lexicon that leaves its fold out. One fold is kept from the trees, for calibration.
+A family of near copies shares one fold and one example's weight, and a term counts once in it. So every text takes
+part, but a much-copied page teaches neither its vocabulary nor its length.
 """
 
+import warnings
 from dataclasses import dataclass
 from typing import Self
 
@@ -13,13 +16,14 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.llm.batches import lists_of, text_pieces, to_numpy
 from stockwright.llm.columns import text_or_empty, unused_name
-from stockwright.llm.labelled import labelled_sample
+from stockwright.llm.labelled import family_of, labelled_sample
 from stockwright.llm.toxicity_features import STRENGTHS, Lexicon, dense_features, term_counts
+from stockwright.operators.joins import stack
 from stockwright.sources.workspace import enable_checkpoints, materialize
 
 FOLDS = 5
@@ -31,7 +35,8 @@ CONFIDENCE = 1.645
 MOST_USES_PER_TEXT = 3
 # Isotonic regression gives many texts one value. This share of the trees' own probability keeps them in order.
 TIE_BREAK = 0.01
-BOOSTING = {"stepSize": 0.2, "minInstancesPerNode": 3, "maxBins": 128, "featureSubsetStrategy": "0.5"}
+BOOSTING = {"stepSize": 0.2, "maxBins": 128, "featureSubsetStrategy": "0.5", "weightCol": "weight"}
+FAMILIES_PER_LEAF = 3
 
 
 @dataclass(frozen=True)
@@ -60,22 +65,29 @@ class ToxicityModel:
     ) -> Self:
         """Learn from the whole texts of at most ``max_labelled`` labelled documents; a label above 0 is toxic.
 
-        See :func:`labelled_sample` for nulls and repeats. The lexicon keeps its ``max_terms`` strongest terms.
+        See :func:`labelled_sample` for nulls and repeats; empty tables give a model that scores 0. Every task holds the
+        lexicon, so it keeps its ``max_terms`` strongest terms, with a warning if that leaves any out.
         """
-        sample = labelled_sample(docs, labels, label=label, key=key, text=text, limit=max_labelled).withColumns(
-            {"label": (F.col("label") > 0).cast("double"), "fold": F.pmod(F.hash("sketch"), F.lit(FOLDS))}
+        sample = labelled_sample(docs, labels, label=label, key=key, text=text, limit=max_labelled)
+        sample = materialize(sample.withColumn("family", family_of("text"))).withColumns(
+            {"label": (F.col("label") > 0).cast("double"), "fold": F.pmod(F.hash("family"), F.lit(FOLDS))}
         )
         for_trees = F.col("fold") != CALIBRATION_FOLD
-        base_rate, kinds = sample.agg(F.avg("label"), F.count_distinct(F.when(for_trees, F.col("label")))).first()
-        if kinds < 2:
+        families = F.count_distinct(F.when(for_trees, F.col("family")), "label")
+        both_kinds = F.count_distinct(F.when(for_trees, F.col("label"))) == 2
+        base_rate, family_count, can_learn = sample.agg(F.avg("label"), families, both_kinds).first()
+        if not can_learn:
             return cls(base_rate or 0.0)
 
         lexicon = _learn_lexicon(sample, max_terms)
         featured = materialize(sample.withColumn("features", _features(lexicon, "text", F.col("fold"))).drop("text"))
         # The sample is bounded and now a few numbers per row. In one fixed order, any cluster fits the same trees.
-        rows = featured.coalesce(1).sortWithinPartitions("sketch", "label")
+        weight = 1 / F.count("*").over(Window.partitionBy("family", "label"))
+        rows = featured.coalesce(1).withColumn("weight", weight).sortWithinPartitions("family", "label", "digest")
         enable_checkpoints(docs.sparkSession)
-        trees = GBTClassifier(maxIter=rounds, maxDepth=depth, seed=seed, **BOOSTING).fit(rows.where(for_trees))
+        boosting = GBTClassifier(maxIter=rounds, maxDepth=depth, seed=seed, **BOOSTING)
+        leaf_share = min(FAMILIES_PER_LEAF / (family_count + 1), 0.49)
+        trees = boosting.setMinWeightFractionPerNode(leaf_share).fit(rows.where(for_trees))
 
         held_back = _with_probability(trees, rows.where(~for_trees), "features").select("features", "label")
         # Both ends are pinned, so that the curve is defined even if the fold has labels of one kind.
@@ -85,7 +97,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame, *, text: str = "text", into: str = "toxicity") -> DataFrame:
         """Add the calibrated probability, from 0 to 1, that a row's whole text is toxic.
 
-        It depends on the text alone, so equal texts score the same. Empty and null texts get a score too.
+        It depends on the text alone, so equal texts score the same. Empty and null texts get a score too,
+        very long ones are read whole, and an empty table gives an empty result.
         """
         if self.trees is None:
             return docs.withColumn(into, F.lit(self.base_rate))
@@ -107,15 +120,18 @@ def _learn_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
         bound = _wilson_lower_bound(F.sum(uses * F.col("label")), F.sum(uses))
         return F.when(F.count_if(uses * F.col("label") > 0) > 1, bound).otherwise(0.0)
 
-    strongest = (
-        sample.select("fold", "label", F.inline(terms_of("text")))
+    family, each_term = ["family", "fold", "label"], F.inline(terms_of("text"))
+    shared = F.broadcast(sample.groupBy(*family).count().where("count > 1"))
+    lone, related = (sample.join(shared, family, how).select(*family, each_term) for how in ("left_anti", "left_semi"))
+    strong = materialize(
+        stack([lone, related.groupBy(*family, "term").agg(F.max("uses").alias("uses"))])
         .groupBy("term")
         .agg(F.array(*[strength(edition) for edition in range(FOLDS + 1)]).alias("strengths"))
         .where(F.array_max("strengths") >= STRENGTHS[0])
-        .orderBy(F.array_max("strengths").desc(), "term")
-        .limit(max_terms)
-        .collect()
     )
+    if (found := strong.count()) > max_terms:
+        warnings.warn(f"the lexicon keeps {max_terms} of {found} terms; raise max_terms to keep all", stacklevel=3)
+    strongest = strong.orderBy(F.array_max("strengths").desc(), "term").limit(max_terms).collect()
     strengths = np.array([row.strengths for row in strongest], np.float32).reshape(-1, FOLDS + 1)
     return Lexicon([row.term for row in strongest], strengths)
 

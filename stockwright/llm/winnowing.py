@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from stockwright.llm.columns import let, long_array, text_or_empty, up_to
 
-# Thai, kana and Han are written without spaces, so each of their characters counts as a word.
+# Thai, kana and Han are written without spaces, so each of their characters counts as a word, as do emoji.
 UNSPACED = r"\x{0E00}-\x{0E7F}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
-WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+|[{UNSPACED}]"
+WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+|[{UNSPACED}\p{{So}}]"
 STRETCH = 16
 LOWER_HALF = 2**32 - 1
 
@@ -20,9 +20,9 @@ LOWER_HALF = 2**32 - 1
 def winnow(text: Column | str, *, k: int = 5, window: int = 8) -> Column:
     """A text's fingerprint: an array of ``position`` (the k-gram's first word, from 0) and ``hash``, by position.
 
-    Case, punctuation and spacing are ignored. Of equal least hashes in a window the rightmost is kept. A text of
-    fewer than ``k`` words is one k-gram, and fewer than ``window`` hashes are one window. A text without words, or
-    null, has an empty fingerprint. Time and memory are linear in the text's length.
+    Case, punctuation and spacing are ignored, but in a text without words every sign stands in for one. Of equal least
+    hashes in a window the rightmost is kept. A text of fewer than ``k`` words is one k-gram, and fewer than ``window``
+    hashes are one window. A blank or null text has an empty fingerprint. Time and memory are linear in its length.
     """
     if not (1 <= k < 64 and window >= 1):
         raise ValueError("k must be between 1 and 63, and a window must hold a hash")
@@ -68,14 +68,15 @@ def rolling_hashes(text: Column | str, k: int) -> Column:
         exchanges = F.zip_with(words, _skip(words, F.lit(k)), lambda left, new: _rotated(left, k).bitwiseXOR(new))
         return let(exchanges, lambda bound: roll(words, bound))
 
-    spelled = F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(WORD), 0)
+    words, signs = (F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(unit), 0) for unit in (WORD, r"\S"))
+    spelled = let(words, lambda found: F.when(F.size(found) > 0, found).otherwise(signs))
     return let(F.transform(spelled, lambda word: F.xxhash64(word)), with_exchanges)
 
 
 def fingerprint_documents(
     docs: DataFrame, *, text: str = "text", into: str = "fingerprint", k: int = 5, window: int = 8
 ) -> DataFrame:
-    """Add each row's :func:`winnow` fingerprint. Rows are independent, so repeated rows get equal results."""
+    """Add each row's :func:`winnow` fingerprint. Repeated rows get equal results, and an empty table stays empty."""
     return docs.withColumn(into, winnow(text, k=k, window=window))
 
 

@@ -1,11 +1,16 @@
 """Plain single-machine versions that the operators are compared with."""
 
 import re
-from itertools import combinations
+import string
+from collections import Counter
+from functools import cache, reduce
+from itertools import combinations, pairwise
 
+import regex
 import tiktoken
-from xxhash import xxh64_intdigest
+from xxhash import xxh32_intdigest, xxh64_intdigest
 
+from stockwright.llm import toxicity_features
 from stockwright.llm.pre_tokens import PRE_TOKEN
 
 
@@ -16,6 +21,17 @@ def plain_simhash(text):
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
+def plain_winnow(text, k, window):
+    words = regex.findall(r"\p{Han}|\p{So}|(?:(?!\p{Han})[\p{L}\p{M}\p{N}])+", (text or "").lower())
+    words = words or re.findall(r"\S", text or "", re.ASCII)
+    codes = [xxh64_intdigest(word.encode(), 42) for word in words]
+    grams = [codes[at : at + k] for at in range(max(len(codes) - k + 1, 1))] if codes else []
+    unsigned = [reduce(lambda h, code: (h << 1 | h >> 63) % 2**64 ^ code, gram) for gram in grams]
+    hashes = [h - 2**64 * (h >> 63) for h in unsigned]
+    windows = [range(len(hashes))[at : at + window] for at in range(max(len(hashes) - window + 1, 1))] if hashes else []
+    return sorted({(at, hashes[at]) for seen in windows for at in [min(seen, key=lambda p: (hashes[p], -p))]})
+
+
 def roots_of(nodes, links):
     groups = {node: {node} for node in nodes}
     for one, other in links:
@@ -43,3 +59,54 @@ def plain_rule(url, rules):
         if f".{host}".endswith(f".{(domain := written.encode().lower().decode())}") and path.startswith(prefix)
     ]
     return host, path, *max(fitting, default=(None, None))[-2:]
+
+
+def plain_targets(sizes, weights, most_repeats):
+    """Share the sum of ``sizes`` by weight, and share out again whatever exceeds a source's limit."""
+    full = set()
+    while True:
+        left = sum(sizes) - sum(most_repeats * sizes[n] for n in full)
+        per_weight = left / sum(weight for n, weight in enumerate(weights) if n not in full)
+        targets = [most_repeats * sizes[n] if n in full else weight * per_weight for n, weight in enumerate(weights)]
+        if not (above := {n for n, target in enumerate(targets) if target > most_repeats * sizes[n]}):
+            return targets
+        full |= above
+
+
+def plain_toxicity_features(text, strengths):
+    """Some of a text's dense features, word by word, given the strength of each learned term."""
+    forms, words = text.split(), toxicity_features
+    bare = [form.lower().strip(words.EDGE_PUNCTUATION) for form in forms]
+    undisguised = str.maketrans(dict.fromkeys(string.punctuation) | words.LOOK_ALIKES)
+    plain = [word.translate(undisguised) if any(map(str.isalpha, word)) else "" for word in bare]
+    strength = [max(strengths.get(word, 0), strengths.get(f"{word[:5]}*", 0)) for word in plain]
+    abusive = [level >= 0.6 or word in words.INSULTS for word, level in zip(plain, strength)]
+    addressed = [at for at, word in enumerate(plain) if word in words.SECOND_PERSON]
+    near = {at + gap for at in addressed for gap in range(-4, 5) if gap}
+    counts = {
+        "word_density_0.4": sum(strengths.get(word, 0) >= 0.4 for word in plain),
+        "abuse_density": sum(abusive),
+        "second_person": len(addressed),
+        "abuse_near_second_person": sum(is_abusive for at, is_abusive in enumerate(abusive) if at in near),
+        "capitals": sum(form.isupper() and len(word) > 1 for form, word in zip(forms, bare)),
+        "exclamations": text.count("!"),
+        "punctuation": sum(map(len, forms)) - sum(map(len, bare)),
+        "obfuscation": sum(map(bool, map(regex.compile(words.OBFUSCATED).search, bare))),
+    }
+    return {name: count / max(len(forms), 1) for name, count in counts.items()}
+
+
+@cache
+def _shape_hash(form):
+    for run, sign in (r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "0"):
+        form = regex.sub(run, sign, form)
+    return xxh32_intdigest(form.encode(), 1)
+
+
+def plain_latent_score(text, weights):
+    """The weighted sum of a text's hashed words, word shapes and transitions between shapes."""
+    forms = text.split()
+    hashes = [xxh32_intdigest(form.lower().strip(".,;:").encode(), 2) for form in forms] + [*map(_shape_hash, forms)]
+    hashes += [_shape_hash(a) * 8191 + _shape_hash(b) * 127 + (a == b) for a, b in pairwise(forms)]
+    counts = Counter(value % len(weights) for value in hashes)
+    return sum(weights[bucket] * (count / len(forms)) ** 0.5 for bucket, count in counts.items())

@@ -1,10 +1,12 @@
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
 from stockwright.llm.hashed_text import HashedTexts
 from stockwright.llm.quality import QualityModel, minimize, ordinal_loss
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, with_clashes
+from tests.llm.plain import plain_latent_score
 
 RATINGS = "doc_id long, grade int"
 GRADES = (1, 2, 4, 5)
@@ -67,3 +69,13 @@ def test_with_at_most_one_grade_every_text_gets_it(spark, ratings, expected):
     docs = documents(spark, ["a", None])
     scored = QualityModel.fit(docs, frame(spark, RATINGS, ratings)).score(docs, 2)
     assert [(row.expected_grade, row.tail_probability) for row in scored.collect()] == [expected] * 2
+
+
+def test_grades_of_a_whole_table_match_scoring_word_by_word(spark, realistic_folder):
+    path = f"{realistic_folder}/documents.parquet"
+    model = QualityModel(list(GRADES), np.array([-1.0, 0.2, 1.5]), np.random.default_rng(1).normal(size=4096))
+    found = model.score(spark.read.parquet(path), 4).orderBy("doc_id").toPandas()
+    latent = [plain_latent_score(text, model.weights) for text in pd.read_parquet(path).sort_values("doc_id").text]
+    at_least = 1 / (1 + np.exp(np.array([-np.inf, *model.thresholds, np.inf]) - np.array(latent)[:, None]))
+    assert found.tail_probability.tolist() == pytest.approx(at_least[:, 2], abs=1e-6)
+    assert found.expected_grade.tolist() == pytest.approx(-np.diff(at_least) @ GRADES, abs=1e-5)

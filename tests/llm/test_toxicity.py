@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -10,6 +11,7 @@ from stockwright.llm.labelled import labelled_sample
 from stockwright.llm.toxicity import ToxicityModel
 from stockwright.llm.toxicity_features import Lexicon, dense_features, term_counts
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, with_clashes
+from tests.llm.plain import plain_toxicity_features
 
 LABELS = "doc_id long, toxic int"
 SLURS = ["zorblat", "zorblaten", "quixnor", "wrex", "idiot"]
@@ -46,8 +48,9 @@ def test_unseen_texts_are_told_apart_and_odd_ones_are_scored(spark):
     docs = with_clashes(documents(spark, texts), *clashing)
     odd_labels = [(700, 0), (501, None), (None, 1), (9999, 1)]
     labels = frame(spark, LABELS, [(n, int(n % 4 == 0)) for n in range(500)] + odd_labels)
-    scored = ToxicityModel.fit(docs, labels, rounds=8).score(docs)
-    assert scored.columns == docs.columns
+    model = ToxicityModel.fit(docs, labels, rounds=8)
+    scored = model.score(docs)
+    assert scored.columns == docs.columns and model.score(docs.limit(0)).count() == 0
     scores = np.array([row.toxicity for row in scored.orderBy("doc_id").collect()])
     assert ((0 <= scores) & (scores <= 1)).all()
     assert np.mean(np.abs(scores[500:700] - (np.arange(500, 700) % 4 == 0))) < 0.03
@@ -67,3 +70,28 @@ def test_the_labelled_sample_is_bounded_and_counts_copies_once(spark):
     whole, part = (labelled_sample(docs, labels, label="toxic", key="doc_id", text="text", limit=n) for n in (500, 10))
     assert [row.label for row in whole.collect()] == [1] * 40
     assert 0 < part.count() <= 10
+
+
+def test_different_texts_with_a_common_footer_all_stay_in_the_sample(spark):
+    docs = documents(spark, [f"{prose(n, 30)} {prose(-1, 120)}" for n in range(2, 1002)])
+    labels = frame(spark, LABELS, [(n, n % 2) for n in range(1000)])
+    assert labelled_sample(docs, labels, label="toxic", key="doc_id", text="text", limit=1000).count() == 1000
+
+
+def test_a_cut_of_the_lexicon_is_reported_and_a_much_copied_page_does_not_fill_it(spark):
+    copied = " ".join(f"page{letter}{other}" for letter in "abcdefghij" for other in "klmnopqrst")
+    texts = [*map(text_of, range(200)), *[f"{copied} wrex {n}" for n in range(100)]]
+    labels = frame(spark, LABELS, [(n, int(n % 4 == 0 or n >= 200)) for n in range(300)])
+    with pytest.warns(UserWarning, match=r"keeps 3 of \d+ terms"):
+        model = ToxicityModel.fit(documents(spark, texts), labels, max_terms=3, rounds=1)
+    assert all(term.startswith(("zorbl", "quixn", "wrex", "idiot")) for term in model.lexicon.terms)
+
+
+def test_features_of_a_whole_table_match_counting_word_by_word(realistic_folder):
+    texts = [*pd.read_parquet(f"{realistic_folder}/documents.parquet").text, "YOU a b c 1d10t! a b c d e idiot"]
+    strengths = {"the": 0.5, "der": 0.9, "ation*": 0.7}
+    lexicon = Lexicon(list(strengths), np.array([list(strengths.values())]).T)
+    found = pd.DataFrame(dense_features(pa.array(texts), np.zeros(len(texts), int), lexicon))
+    expected = pd.DataFrame([plain_toxicity_features(text, strengths) for text in texts])
+    pd.testing.assert_frame_equal(found[expected.columns], expected)
+    assert expected.any().all()

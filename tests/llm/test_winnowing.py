@@ -1,5 +1,3 @@
-from functools import reduce
-
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -7,16 +5,7 @@ from xxhash import xxh64_intdigest
 
 from stockwright.llm.winnowing import as_text, fingerprint_documents, likeness, matching_positions, winnow
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, with_clashes
-
-
-def plain_winnow(text, k, window):
-    words = regex.findall(r"\p{Han}|(?:(?!\p{Han})[\p{L}\p{M}\p{N}])+", (text or "").lower())
-    codes = [xxh64_intdigest(word.encode(), 42) for word in words]
-    grams = [codes[at : at + k] for at in range(max(len(codes) - k + 1, 1))] if codes else []
-    unsigned = [reduce(lambda h, code: (h << 1 | h >> 63) % 2**64 ^ code, gram) for gram in grams]
-    hashes = [h - 2**64 * (h >> 63) for h in unsigned]
-    windows = [range(len(hashes))[at : at + window] for at in range(max(len(hashes) - window + 1, 1))] if hashes else []
-    return sorted({(at, hashes[at]) for seen in windows for at in [min(seen, key=lambda p: (hashes[p], -p))]})
+from tests.llm.plain import plain_winnow
 
 
 @pytest.mark.parametrize("k, window", [(5, 8), (1, 1), (2, 4)])
@@ -41,9 +30,10 @@ def test_likeness_follows_the_shared_share(spark):
     page = prose(1, 1500)
     edited = f"{page} {prose(2, 500)}", f"{page} {prose(3, 500)}"
     pairs = [(page, page), edited, (page, prose(4, 900)), (None, ""), ("", page)]
+    pairs += [("😀😀 🎉🎉 !!!", "+-+-+ <<>> ###"), ("😀" * 500, ""), ("!!!", "???"), ("?!", "? !")]
     scores = frame(spark, "a string, b string", pairs).select(winnow("a").alias("a"), winnow("b").alias("b"))
     found = [score for (score,) in scores.select(likeness(F.col("a"), F.col("b"))).collect()]
-    assert found == [1.0, pytest.approx(0.6, abs=0.05), 0.0, 1.0, 0.0]
+    assert found == [1.0, pytest.approx(0.6, abs=0.05), 0.0, 1.0, 0.0, 0.0, 0.0, 0.0, 1.0]
 
 
 def test_other_columns_stay_and_nothing_leaves_the_jvm(spark):
