@@ -16,10 +16,14 @@ from stockwright.sources.workspace import materialize
 SECRET_LEADS = (
     'token = "', "TOKEN=", "api_key: ", 'apiKey: "', "API_KEY = '", '"client_secret": "', "secret_access_key = ",
     "Authorization: Bearer ", "auth_token=", 'password = "', "DB_PASSWORD=", "pwd: ", "my token is ", "the key is ",
+    "SECRET_KEY = '", "signing_key: ",
 )
+PASSWORD_LEADS = ('password = "', "DB_PASSWORD=", "pwd: ", "'passwd' => '", "MAIL_PASS=", '"password": "')
+URL_LEADS = ("postgres://admin:", "https://deploy:", "redis://:", "ftp://anna:")
 HARMLESS_LEADS = (
     "commit ", "sha256: ", 'checksum = "', '"integrity": "', "md5=", "ETag: ", 'request_id = "', "uuid: ", "trace id ",
-    "revision ", 'token_id = "', "key fingerprint: ", "password hash: ", '"digest": "', "orderId=",
+    "revision ", 'token_id = "', "key fingerprint: ", "password hash: ", '"digest": "', "orderId=", "cache_key: ",
+    'public_key = "',
 )
 PLAIN_LEADS = ("", " ", " (", " | ", ": ", ' = "', ", ")
 TRAILS = ('"', '",', "'", "", ".", ");")
@@ -35,29 +39,47 @@ RECIPE_FIELDS = {"is_secret": "boolean", "kind": "string", "leads": "array<strin
 RECIPES = (
     (True, "random", SECRET_LEADS, SETTINGS_PATHS + PLAIN_PATHS),
     (True, "random", SECRET_LEADS, SAMPLE_PATHS + PLAIN_PATHS),
-    (True, "random", ("https://deploy:", "redis://default:"), ANY_PATH),
+    (True, "random", URL_LEADS, ANY_PATH),
     (True, "issued", ANY_LEAD, ANY_PATH),
     (True, "issued", PLAIN_LEADS, PLAIN_PATHS),
-    (True, "password", ('password = "', "DB_PASSWORD=", "pwd: ", "postgres://admin:"), ANY_PATH),
+    (True, "password", PASSWORD_LEADS + URL_LEADS, ANY_PATH),
+    (True, "password", PASSWORD_LEADS, SETTINGS_PATHS + PLAIN_PATHS),
+    (True, "memorable", PASSWORD_LEADS + URL_LEADS, SETTINGS_PATHS + PLAIN_PATHS),
+    (True, "phrase", ('password = "', "passphrase: '"), SETTINGS_PATHS + PLAIN_PATHS),
+    (True, "symbols", SECRET_LEADS + URL_LEADS, ANY_PATH),
+    (True, "private key", ANY_LEAD, ANY_PATH),
     (True, "number", ('password = "', "DB_PASSWORD=", "pwd: ", "secret="), SETTINGS_PATHS + PLAIN_PATHS),
-    (True, "blob", SECRET_LEADS, SETTINGS_PATHS + PLAIN_PATHS),
+    (True, "blob", SECRET_LEADS + URL_LEADS, SETTINGS_PATHS + PLAIN_PATHS),
     (False, "blob", ("data:image/png;base64,", *HARMLESS_LEADS, *PLAIN_LEADS * 3), ANY_PATH),
     (False, "random", HARMLESS_LEADS, ANY_PATH),
     (False, "random", PLAIN_LEADS, GENERATED_PATHS + PLAIN_PATHS),
     (False, "random", ('dummy_token = "', "fakeApiKey: ", "example secret: "), SAMPLE_PATHS),
     (False, "random", ('"key": "', "key: "), GENERATED_PATHS),
     (False, "wordy", ANY_LEAD, ANY_PATH),
-    (False, "wordy", (*SECRET_LEADS, "postgres://user:"), ANY_PATH),
-    (False, "filler", SECRET_LEADS + PLAIN_LEADS, ANY_PATH),
+    (False, "wordy", SECRET_LEADS + PASSWORD_LEADS + URL_LEADS, ANY_PATH),
+    (False, "reference", SECRET_LEADS + PASSWORD_LEADS + URL_LEADS, ANY_PATH),
+    (False, "word", ("the secret: ", "token: ", "Password: ", 'sort_key = "', "primary_key=", "token = '"), ANY_PATH),
+    (False, "phrase", ('her secret: "', "token: '", 'partitionKey = "'), ANY_PATH),
+    (False, "key mention", ANY_LEAD, ANY_PATH),
+    (False, "filler", SECRET_LEADS + PASSWORD_LEADS + PLAIN_LEADS, ANY_PATH),
     (False, "number", HARMLESS_LEADS + PLAIN_LEADS * 3, ANY_PATH),
 )
 # Identifiers, file names and placeholders, as formats of three words and a year.
 WORDY_FORMATS = tuple(
-    "%s%s%s %s%s%sV2 %s_%s_%s_%d %s/%s/v1/%s YOUR_%S_KEY_HERE ${%S_TOKEN} %s.get%s() <%s-%s> %s%s".split()
+    "%s%s%s %s%s%sV2 %s_%s_%s_%d %s/%s/v1/%s YOUR_%S_KEY_HERE ${%S_TOKEN} %s.get%s() <%s-%s> %s%s %s".split()
 )
+REFERENCE_FORMATS = ("${%S_%S}", "$%S", "{{ %s_%s }}", "<%s>", "%s.%s(", "self.%s", "%s[", "%%(%s)s", "your %s here")
+# Everyday words, which people make both sentences and passwords of, and the constants of programs.
+PLAIN_WORDS = tuple(
+    """
+    a about always amber autumn because bridge candle dragon early falcon garden hidden I is it keep little marble never
+    nobody of orange patience purple quiet river shadow silver spring that thunder tiger told under violet was winter
+    """.split()
+)
+CONSTANTS = ("True", "false", "None", "null", "str", "0", "1", "256")
 
 
-def starter_findings(spark: SparkSession, rows: int = 8000, seed: int = 0) -> DataFrame:
+def starter_findings(spark: SparkSession, rows: int = 12_000, seed: int = 0) -> DataFrame:
     """Made-up credentials and their usual look-alikes, as ``SecretScanner.fit`` takes them."""
     recipe_type = f"struct<{', '.join(f'{name}: {kind}' for name, kind in RECIPE_FIELDS.items())}>"
     recipe = _one_of("recipe", [dict(zip(RECIPE_FIELDS, recipe)) for recipe in RECIPES], recipe_type)
@@ -78,8 +100,15 @@ def _values() -> dict[str, Column]:
         F.concat(_one_of("prefix", ISSUER_PREFIXES), mixed),
         F.concat(F.lit("AKIA"), F.upper(_random_text("key id", "[A-Za-z2-7]", 16))),
         F.format_string("eyJ%s.eyJ%s.%s", *[_random_text(part, r"\w", 36) for part in "abc"]),
-        F.concat_ws("\n", F.lit("-----BEGIN PRIVATE KEY-----"), *[_random_text(line, "[^=]", 64) for line in "abc"]),
+        F.concat(_one_of("scheme", ("Bearer ", "use ")), _one_of("prefix", ISSUER_PREFIXES), mixed),
     )
+    label = _one_of("label", ("PRIVATE KEY", "EC PRIVATE KEY", "PGP PRIVATE KEY BLOCK"))
+    key_line = F.concat(_one_of("break", ("\n", "\r\n", "\\n", " ")), _random_text("line", "[^=]", 64))
+    key_lines = F.repeat(key_line, 1 + _number("lines", 6))
+    plain = [_one_of(f"plain {place}", PLAIN_WORDS) for place in range(6)]
+    phrase = F.array_join(F.slice(F.array(*plain), 1, 3 + _number("phrase length", 4)), " ")
+    cased = F.when(_number("case", 2) == 0, plain[0]).otherwise(F.initcap(plain[0]))
+    memorable = F.concat(cased, _pick("more", F.array(F.lit(""), plain[1])), _number("tail", 2100).cast("string"))
     random = F.array(hexadecimal, hexadecimal, F.upper(hexadecimal), mixed, _random_text("base64", "[^=]", 40), uuid)
     words = _one_of("first", DICTIONARY), *[F.initcap(_one_of(place, DICTIONARY)) for place in ("second", "third")]
     filler = F.repeat(_one_of("filler", ("x", "X", "0", "*", "1234567890", "abcdef123456")), 200)
@@ -88,7 +117,14 @@ def _values() -> dict[str, Column]:
         "random": _pick("random", random),
         "blob": F.repeat(_random_text("blob", "[^=]", 80), 1 + _number("blob length", 5)),
         "issued": _pick("issuer", issued),
-        "password": F.translate(_random_text("password", "[^=]", 8 + _number("password length", 10)), "+/aA", "!#$%"),
+        "private key": F.format_string("-----BEGIN %s-----%s\n-----END %1$s-----", label, key_lines),
+        "key mention": F.format_string("-----BEGIN %s----- %s, %2$s -----END %1$s-----", label, phrase),
+        "password": F.translate(_random_text("password", "[^=]", 4 + _number("length", 16)), "+/aAbBc", "!#$%,; "),
+        "memorable": F.concat(memorable, _one_of("mark", ("", "!", "#", "?"))),
+        "symbols": F.translate(_random_text("signs", "[^=]", 20 + _number("length", 50)), "ABCDEFGHIJ", "!@#$%^&*()"),
+        "phrase": phrase,
+        "word": _one_of("word", PLAIN_WORDS + CONSTANTS * 2),
+        "reference": F.printf(_one_of("reference", REFERENCE_FORMATS), *map(F.lower, words)),
         "wordy": F.printf(_one_of("format", WORDY_FORMATS), *words, 2000 + _number("year", 30)),
         "filler": F.concat(_one_of("mask", ("", "", "sk-", "ghp_", "AKIA")), filled),
         "number": F.left(F.regexp_replace(F.sha2(_seed("number"), 512), r"\D", ""), 16 + _number("digits", 5)),

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,20 +22,41 @@ from stockwright.sources.workspace import materialize
 
 CONTEXT_CHARS = 48
 _TOKEN = "[A-Za-z0-9_+/-]"
-_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY-----"
-_UP_TO_KEY_END = rf"(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
-_CUT_OFF_KEY = r"(?:(?:Proc-Type|DEK-Info):\h*+[\w,-]++|[A-Za-z0-9+/=\s\\])++"
-_KEY_BLOCK = f"-----BEGIN {_KEY_LABEL}(?:{_UP_TO_KEY_END}|{_CUT_OFF_KEY})"
+_ISSUED = "|".join(map(re.escape, words.ISSUER_PREFIXES))
+
+# A private key is header lines and long runs of base64, which may be quoted or have their line breaks escaped.
+_KEY_LABEL = "[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_KEY_BREAK = r"""(?:[\s"',>]|\\++[nr]?|\+(?=[\s"']))*+"""
+_KEY_HEADER = r"(?:Proc-Type|DEK-Info):\h*+[\w,-]++|(?:Version|Comment|Hash|Charset):(?:\h++(?![\w+/]{40})[^\s\\]++)*+"
+_KEY_BODY = f"(?:{_KEY_BREAK}(?:{_KEY_HEADER}))*+(?:{_KEY_BREAK}[A-Za-z0-9+/]{{16,}}+=*+)++"
+_KEY_END = f"(?:{_KEY_BREAK}[A-Za-z0-9+/=]++){{0,2}}{_KEY_BREAK}-----END {_KEY_LABEL}"
+_KEY_BLOCK = f"-----BEGIN {_KEY_LABEL}{_KEY_BODY}(?:{_KEY_END})?"
 _WEB_TOKEN = r"eyJ[\w-]++\.[\w-]++\.[\w-]++"
+_SHAPED = f"{_KEY_BLOCK}|{_WEB_TOKEN}"
 _LONG_TOKEN = rf"(?={_TOKEN}{{16}})(?=A[KS]IA|{_TOKEN}*?(?:[0-9]|[a-z][A-Z])){_TOKEN}++={{0,2}}"
-_URL_PASSWORD = r"(?<=:)(?=[^\s@/:]{3,128}+@)(?<=://[^\s/:@]{0,64}:)[^\s@]++"
-_SHAPED = f"{_KEY_BLOCK}|{_WEB_TOKEN}|{_URL_PASSWORD}"
-_NAME = "(?i:password|passwd|pwd|secret|token|api_?key)"
+
+# A URL's user stays in the text, unless it is itself a token.
+_URL_PASSWORD = r"""[^\s/"<>]+(?=@)"""
+_URL_USER = rf"://(?=[^\s/:]*+:{_URL_PASSWORD})(?:(?!{_ISSUED}|[0-9a-f]{{32}})[^\s/:]*+:)?"
+
+_NAME = "(?:(?i:password|passwd|passphrase|pwd|_pass|secret|token|credentials?|apikey|[_.-]key|key_base)|[a-z]Key)"
+_SIGN = "(?:=>|:=|={1,3}+|:(?!:))"
 # A name that is itself a long token has taken its "=" along, as padding.
-_ASSIGNMENT = rf"""(?:(?<=\w)(?=["']?\h*+[=:])(?<={_NAME})["']?\h*+[=:]|(?<==)(?<={_NAME}=))\h*+["']?"""
-_ASSIGNED_VALUE = r"""[^\s"',;]{6,}+"""
-# A look-behind cannot span any number of blanks, so an assignment is matched too, as group 1. The value follows it.
-CANDIDATE = rf"({_ASSIGNMENT})(?:{_SHAPED}|{_ASSIGNED_VALUE})|(?<!{_TOKEN})(?:{_SHAPED}|{_LONG_TOKEN})"
+_ASSIGNMENT = rf"""(?:(?<=\w)(?=["']?\h*+[=:])(?<={_NAME})["']?\h*+{_SIGN}|(?<==)(?<={_NAME}=))\h*+["']?+"""
+_QUOTED = "|".join(rf"(?<={quote})(?:[^{quote}\\\r\n]++|\\.)++(?={quote})" for quote in "\"'")
+_UNQUOTED = r"""(?:[^\s"',;]++|[,;](?=[^\s"'])(?![A-Za-z_ ]++=))++"""
+_ASSIGNED_VALUE = rf"(?![\w+.:-]+://)(?:{_KEY_BLOCK}|{_QUOTED}|{_WEB_TOKEN}|{_UNQUOTED})"
+
+# A look-behind has a bounded length, so what leads up to a value is matched too, as group 1. The empty group "url"
+# takes part only after a URL's user, and so picks the kind of value that follows.
+CANDIDATE = (
+    rf"({_URL_USER}(?<url>)|{_ASSIGNMENT})(?:\k<url>{_URL_PASSWORD}|{_ASSIGNED_VALUE})"
+    f"|(?<!{_TOKEN})(?:{_SHAPED}|{_LONG_TOKEN})"
+)
+# Transitions that written language has and random text lacks: runs of letters in one case, and open syllables.
+WORD_LIKE, SYLLABLE = "[A-Z]?[a-z]{3,}+|[A-Z]{4,}+", "(?i)[b-df-hj-np-tv-z][aeiouy]"
+# How code refers to a value that is kept elsewhere: a variable, a template field, a call or an attribute.
+REFERENCE = r"^(?:[$%][{(]|\{\{|[$%][A-Za-z_]++%?\z|[<\[{][\w -]++[>\]}]\z|[A-Za-z_]{2,}+(?:\.[a-z_]{3}|[(\[]\)?\z))"
 # A repeated character, or three that follow each other in the alphabet or in counting.
 _SUCCESSIONS = [row[at : at + 3] for row in (string.ascii_lowercase, string.digits) for at in range(len(row) - 2)]
 RUN = rf"(.)\1{{2,}}+|(?i:{'|'.join(_SUCCESSIONS)})"
@@ -77,8 +98,7 @@ class SecretScanner:
         if rows.isEmpty():
             return cls("1D", dictionary)
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, **GROWING).fit(rows)
-        votes = [_tree_as_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in forest.trees]
-        return cls(f"({' + '.join(votes)}) / {trees}D", dictionary)
+        return cls(forest_as_sql(forest), dictionary)
 
     def score_findings(self, findings: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, to findings of the kind that :meth:`fit` takes, such as another scanner's."""
@@ -100,7 +120,8 @@ class SecretScanner:
         ``findings`` lists all candidates in order: ``start`` (in code points, from 0), ``length``, ``score`` and
         ``is_secret``, which holds from ``threshold`` up. It never holds their values. ``path`` names a column with the
         document's file path, URL or source; a null path is empty. An empty or null text has no findings and stays as
-        it is. Rows are independent, so repeated rows get equal results, and texts of any length are read whole.
+        it is. Rows are independent, so repeated rows get equal results, and an empty table stays empty. Texts and
+        candidates of any length are read whole: a quoted value reaches to its closing quote, and the forest judges it.
         """
         values, signs, gaps, scores = (unused_name(docs, name) for name in ("values", "signs", "gaps", "scores"))
         place = text_or_empty(path) if path else F.lit("")
@@ -161,24 +182,32 @@ def candidate_features(
     last_word, last_words = (F.substring_index(_as_words(lead), " ", -count) for count in (1, 3))
     next_words = F.substring_index(_as_words(trail), " ", 3)
     path_kinds = words.SAMPLE_PATHS, words.SETTINGS_PATHS, words.GENERATED_PATHS
-    cue_kinds = words.SECRET_CUES, words.HARMLESS_CUES
+    cue_kinds = words.SECRET_CUES, words.PASSWORD_CUES, words.HARMLESS_CUES
     features = [
         length,
         per_char(class_runs - 1),
-        *[covered_by(kind) for kind in ("[0-9]", "[0-9A-Fa-f]", "[^A-Za-z0-9]")],
+        *[covered_by(kind) for kind in ("[0-9]", "[0-9A-Fa-f]", r"[^\w\s]", " ", WORD_LIKE, SYLLABLE)],
         # In whole quarters, because random values hold short runs and words by chance.
         F.floor(4 * covered_by(RUN)),
         F.floor(4 * covered_by(f"(?iu){longest_first}")),
-        value.rlike(f"^(?:{'|'.join(map(re.escape, words.ISSUER_PREFIXES))})"),
+        value.rlike(f"(?:^| )(?:{_ISSUED})"),
+        value.rlike(REFERENCE),
         *[_has_any(_as_words(path), kind) for kind in path_kinds],
         *[_has_any(near, kind) for near in (last_word, last_words) for kind in cue_kinds],
         *[_has_any(near, words.SAMPLE_CUES) for near in (last_words, next_words)],
-        lead.rlike(r"""[=:]\s*["']?$"""),
-        lead.rlike(r"://[^\s/:@]*:$"),
+        lead.rlike(r"""[=:]>?\s*["']?$"""),
+        lead.rlike("""["']$"""),
+        before.rlike(r"://[^\s/:]*+:\z"),
     ]
     return [feature.cast("double") for feature in features]
 
 
+def forest_as_sql(forest: RandomForestClassificationModel) -> str:
+    """The share of a forest's trees that vote for class 1, as SQL over the feature array ``f``."""
+    votes = [_tree_as_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in forest.trees]
+    return f"({' + '.join(votes)}) / {len(votes)}D"
+
+
 def _as_words(text: Column) -> Column:
     """Lower-case words with one space between, also out of snake_case and camelCase."""
     return F.trim(F.lower(F.regexp_replace(text, r"\P{L}+|(?<=[a-z])(?=[A-Z])", " ")))

@@ -1,12 +1,18 @@
 """The word lists that secret scanning draws its features from."""
 
 # Words that tend to stand just before a credential.
-SECRET_CUES = tuple("apikey auth authorization bearer credential key pass passwd password pwd secret token".split())
+SECRET_CUES = tuple(
+    "apikey auth authorization bearer credential key pass passphrase passwd password pwd secret token".split()
+)
+
+# Those of them after which a person chose the value, so that it may be short or made of words.
+PASSWORD_CUES = tuple("pass passphrase passwd password pwd".split())
 
 # Words that tend to stand just before a random-looking but public value.
 HARMLESS_CUES = tuple(
     """
-    cache checksum commit digest etag fingerprint guid hash id integrity md order public revision sha trace uuid
+    cache checksum commit digest etag fingerprint foreign guid hash id integrity md order partition primary public
+    revision sha sort trace uuid
     """.split()
 )
 
