@@ -109,8 +109,10 @@ def read_warc(
     header ``fields`` by lower-case name, the stored ``payload`` (empty for a revisit) and its base32 ``payload_sha1``.
     No files, or empty ones, give no rows.
 
-    Bytes that are not valid records fail the read. With ``report_damage`` each such stretch is one row of type
-    ``damaged`` instead, which reaches up to where 64 KiB of valid records, or all the rest of the file, follow.
+    Bytes that are not valid records fail the read, and so does a member that inflates to over ``max_member_bytes``,
+    the most that a task holds. With ``report_damage`` each such stretch is one row of type ``damaged`` instead, and
+    every valid record around it is returned. Nothing tells where a damaged member ends, so the records of an archive
+    that was stored uncompressed inside it are returned too.
     """
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
     files = materialize(listing.select("path", "length", F.ceil(F.col("length") / split_bytes).alias("ranges")))
@@ -126,7 +128,7 @@ def read_warc(
         with file_system.open_input_file(inner_path) as file:
             for span in Archive(file, max_member_bytes).spans(start, end):
                 if not span.records and not report_damage:
-                    raise ValueError(f"{path} is damaged from byte {span.start} to {span.end}")
+                    raise ValueError(f"{path} is damaged, or over max_member_bytes, at bytes {span.start}-{span.end}")
                 rows += _rows(path, span)
                 held_bytes += span.end - span.start + sum(len(record.block) for record in span.records)
                 if held_bytes >= PIECE_BYTES:

@@ -3,7 +3,7 @@
 import base64
 import hashlib
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,7 +32,7 @@ class Record(NamedTuple):
 
 
 class Span(NamedTuple):
-    """A gzip member's bytes in a file and its records, or a damaged stretch without any."""
+    """A gzip member's bytes in a file and its records, or a damaged or oversized stretch without any."""
 
     start: int
     end: int
@@ -82,23 +82,23 @@ class Archive:
         """What a byte range owns: the members that start inside it, read to their ends.
 
         Precisely, a range reads from its first entry point up to the next range's. So ranges that tile a file give
-        every byte to one span, wherever they are cut, also around damage.
+        every byte to one span, wherever they are cut. After damage, reading resumes at the next valid member.
         """
-        at = self._next_entry_point(start, end) if start else 0
+        at = self._first(self._is_entry_point, start, end) if start else 0
         if at >= end:
             return
         while at < end or not self._is_entry_point(at):
-            span = self._member(at) or Span(at, self._next_entry_point(at + 1, self._size), [])
+            span = self._member(at) or Span(at, self._first(self._member, at + 1, self._size), [])
             yield span
             at = span.end
 
-    def _next_entry_point(self, start: int, end: int) -> int:
-        """The first entry point in a range, found by its gzip magic, or the range's end."""
+    def _first(self, is_valid: Callable[[int], object], start: int, end: int) -> int:
+        """The first gzip magic in a range whose offset is valid, or the range's end."""
         for step in range(start, end, STEP_BYTES):
             content = self._read(step, min(STEP_BYTES, end - step) + len(GZIP_MAGIC) - 1)
             found = -1
             while (found := content.find(GZIP_MAGIC, found + 1)) >= 0:
-                if self._is_entry_point(step + found):
+                if is_valid(step + found):
                     return step + found
         return end
 
@@ -117,16 +117,19 @@ class Archive:
         while not inflater.eof:
             compressed = self._read(at, STEP_BYTES)
             try:
-                content += inflater.decompress(compressed)
+                inflated = inflater.decompress(compressed)
             except zlib.error:
                 return None
+            if len(content) <= self._max_member_bytes:
+                content += inflated
             if not compressed or not VERSION_PREFIX.startswith(content[: len(VERSION_PREFIX)]):
                 return None
-            if len(content) > self._max_member_bytes:
-                raise ValueError(f"the gzip member at byte {start} holds more than max_member_bytes")
             at += len(compressed)
+        end = at - len(inflater.unused_data)
+        if len(content) > self._max_member_bytes:
+            return Span(start, end, [])
         records = parse_records(bytes(content))
-        return Span(start, at - len(inflater.unused_data), records) if records else None
+        return Span(start, end, records) if records else None
 
     def _read(self, start: int, count: int) -> bytes:
         end = min(start + count, self._size)

@@ -49,6 +49,24 @@ def test_damage_is_reported_alike_for_any_ranges(split):
     assert [place for place, span in enumerate(spans) if not span.records] == [20, 59]
 
 
+@pytest.mark.parametrize("split", [257, 4001, 70_000, 10**7])
+def test_every_good_record_between_damaged_ones_is_returned(split):
+    blocks = [random.Random(n).randbytes(1000) for n in range(200)]
+    members = list(map(resource, blocks))
+    # Two members are deliberately corrupted.
+    members[80], members[130] = members[80][:500] + b"broken" + members[80][500:], members[130][:-20]
+    found = [record.block for span in spans_by_ranges(b"".join(members), split) for record in span.records]
+    assert found == blocks[:80] + blocks[81:130] + blocks[131:]
+
+
+def test_an_oversized_member_is_reported_like_damage_and_hides_nothing(spark, tmp_path):
+    (tmp_path / "a.warc.gz").write_bytes(resource(b"one") + resource(bytes(10**6)) + resource(b"two"))
+    found = read_warc(spark, str(tmp_path), split_bytes=900, max_member_bytes=1000, report_damage=True)
+    assert [row.payload for row in found.orderBy("offset").collect()] == [b"one", None, b"two"]
+    with pytest.raises(PythonException, match="max_member_bytes"):
+        read_warc(spark, str(tmp_path), max_member_bytes=1000).collect()
+
+
 def test_pages_come_back_with_revisits_for_repeated_payloads(spread_spark, tmp_path):
     long = prose(1, 300_000)
     rows = [
