@@ -5,18 +5,21 @@ Tossing a coin for each would miss the target by chance. The cube method instead
 along directions that change neither the source's expected words nor its expected documents, until at most two
 documents per source are undecided. Only these are rounded.
 
-Large sources fly in blocks. Documents that are bulky for a block are drawn beforehand, against their whole source.
+The same flight serves documents of every size, from the largest down. It starts on the whole source, with its many
+smaller documents moving together in bands, goes on within blocks of those, and ends on what the blocks leave over.
 """
 
 import random
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockwright.functions.measures import sums
 from stockwright.llm.columns import text_or_empty, unused_name, up_to
 from stockwright.operators.joins import lookup, stack
 from stockwright.operators.ranking import rank_rows
@@ -25,12 +28,41 @@ from stockwright.sources.workspace import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 # A probability this close to 0 or 1 is decided.
 TOLERANCE = 1e-9
-# A document with this share of an average block's words is balanced by its whole source.
-BULKY_SHARE = 0.02
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
 
+@dataclass(frozen=True)
+class Landing:
+    """How small the landing problem must be. A flight may end on a document that its source could not make up for.
+
+    If rounding that would miss the target by more than the share ``tolerance``, the source flies again, up to
+    ``attempts`` times in all, and the closest flight counts. The second half of the attempts balances the words alone.
+    This puts the target before the inclusion probability of such a document; one attempt keeps every probability.
+    """
+
+    tolerance: float = 0.005
+    attempts: int = 24
+
+    def __post_init__(self):
+        if self.tolerance < 0 or self.attempts < 1:
+            raise ValueError("the tolerance must not be negative, and a source needs one attempt")
+
+    def approach(
+        self, chances: np.ndarray, sizes: np.ndarray, counts: np.ndarray, target: float, draws: random.Random
+    ) -> np.ndarray:
+        """The chances after the first flight that can land near enough. See :func:`fly` for the arguments."""
+        flights = []
+        for attempt in range(self.attempts):
+            flown = chances.copy()
+            left = fly(flown, sizes, draws, counts, keep_documents=2 * attempt < self.attempts)
+            stuck = left[np.logical_and.accumulate(counts[left] == 1)]
+            flights.append((abs((land(flown[stuck], sizes[stuck]) - flown[stuck]) @ sizes[stuck]), attempt, flown))
+            if flights[-1][0] <= self.tolerance * target:
+                break
+        return min(flights)[-1]
+
+
 def word_count(text: Column | str) -> Column:
     """The number of runs of characters other than ASCII white space."""
     return F.regexp_count(text_or_empty(text), F.lit(WORD)).cast("long")
@@ -47,6 +79,7 @@ def plan_mix(
     max_repeats: int = 3,
     seed: int = 0,
     block_rows: int = 1024,
+    landing: Landing = Landing(),
 ) -> DataFrame:
     """How often to take each document: its id, source, ``size``, ``source_size``, ``target`` and ``copies``.
 
@@ -57,7 +90,8 @@ def plan_mix(
     ``size`` is the word count of ``text`` by default; null and negative sizes are 0. A null source is a source of
     its own, and one without any size is not taken. Rows with the same id and source are one document with the sum
     of their sizes. An empty table gives an empty plan. The draw depends on the data and ``seed`` alone, and a task
-    holds about ``block_rows`` documents at a time however large a source is.
+    holds about ``block_rows`` documents at a time however large a source is. Documents of equal size fly in the
+    order of a hash of their ids, which favours none.
     """
     if share < 0 or max_repeats < 1 or block_rows < 4:
         raise ValueError("share must not be negative, max_repeats at least 1 and block_rows at least 4")
@@ -69,8 +103,10 @@ def plan_mix(
 
     lot = F.xxhash64("id", "stratum", F.lit(seed))
     expected = F.zeroifnull(F.try_divide("target", "source_size"))
-    waiting = lookup(units, sources.drop("weight"), "stratum").withColumns({"lot": lot, "copies": expected})
-    decided = _draw(materialize(_in_blocks(waiting, F.col("source_size"), 0, block_rows)), block_rows)
+    blocks = F.ceil(F.col("documents") / block_rows)
+    placed = {"lot": lot, "copies": expected, "blocks": blocks, "block": F.pmod(lot, blocks), "documents": F.lit(1)}
+    waiting = lookup(units, sources.drop("weight"), "stratum").withColumns(placed)
+    decided = _fly_blocks(_fly_sources(materialize(waiting), block_rows, landing), block_rows, landing)
     named = F.col("id").alias(key), F.col("stratum.source").alias(source)
     return decided.select(*named, "size", "source_size", "target", F.col("copies").cast("int"))
 
@@ -85,18 +121,25 @@ def apply_mix(docs: DataFrame, plan: DataFrame, *, key: str = "doc_id", source:
     return chosen.withColumn(copies, F.explode(up_to(F.col(copies)))).drop(unit, copies)
 
 
-def fly(chances: np.ndarray, sizes: np.ndarray, draws: random.Random, bulky_size: float = np.inf) -> np.ndarray:
-    """The flight phase: decide all but at most two of ``chances`` in place, and return the places of those left.
+def fly(
+    chances: np.ndarray,
+    sizes: np.ndarray,
+    draws: random.Random,
+    counts: np.ndarray | None = None,
+    *,
+    keep_documents: bool = True,
+) -> np.ndarray:
+    """The flight phase: decide ``chances`` in place while the totals allow it, and return the places of those left.
 
-    ``sizes`` must descend. Each step moves along the null space of the two constraints until a chance reaches 0 or 1,
+    ``sizes`` must descend. Each step moves along the null space of the constraints until a chance reaches 0 or 1,
     forwards or backwards with odds that keep every expected value. Steps are aimed at the largest undecided document,
-    so those left to be rounded are small. If the documents are a whole source, those above ``bulky_size`` can be
-    settled before the flight, by :func:`settle`.
+    so those left to be rounded are small. An entry may stand for ``counts`` documents of a mean size. It makes up for
+    those before it, and the flight pauses when it would be aimed at.
     """
-    settle(chances, sizes, np.ones(len(sizes)), np.count_nonzero(sizes > bulky_size), draws)
-    while len(waiting := np.flatnonzero((chances > TOLERANCE) & (chances < 1 - TOLERANCE))) > 2:
-        chance, size = chances[waiting], sizes[waiting]
-        direction = _null_direction(chance, size)
+    counts = np.ones(len(sizes)) if counts is None else counts
+    while len(waiting := np.flatnonzero(_is_undecided(chances))) > 1 + keep_documents and counts[waiting[0]] == 1:
+        chance = chances[waiting]
+        direction = _null_direction(chance, sizes[waiting], counts[waiting], keep_documents)
         rising = direction > 0
         forwards, backwards = 1 / (direction / (rising - chance)).max(), 1 / (direction / (chance - ~rising)).max()
         odds = backwards / (forwards + backwards)
@@ -104,63 +147,28 @@ def fly(chances: np.ndarray, sizes: np.ndarray, draws: random.Random, bulky_size
     return waiting
 
 
-def settle(chances: np.ndarray, sizes: np.ndarray, counts: np.ndarray, bulky: int, draws: random.Random) -> None:
-    """Decide the first ``bulky`` of a whole source's ``chances`` in place, and shift the later ones to make up for it.
-
-    A later entry may stand for ``counts`` documents with ``sizes`` words in all; words per document must descend.
-    Every expected value is kept, unless no draw could keep both these and the source's words. Such a document lands.
-    """
-    for at in range(bulky):
-        chance, size, rest, words = chances[at], sizes[at], chances[at + 1 :], sizes[at + 1 :]
-        if not TOLERANCE < chance < 1 - TOLERANCE:
-            continue
-        # How far each other chance can move against this one, and with it, whichever way this one is decided.
-        against = np.minimum(rest / (1 - chance), (1 - rest) / chance)
-        along = np.minimum((1 - rest) / (1 - chance), rest / chance)
-        taken = draws.random() < chance
-        if against @ words >= size:
-            rest += (taken - chance) * _counterweight(size, words, counts[at + 1 :], against, along)
-        else:
-            taken = _land_bulky(chance, size, rest, words, taken)
-        chances[at] = taken
-        rest.clip(0, 1, out=rest)
-
-
 def land(chances: np.ndarray, sizes: np.ndarray) -> tuple[int, ...]:
     """The landing phase: the rounding of the last few chances that keeps words, and then documents, closest."""
     roundings = product((0, 1), repeat=len(chances))
     return min(roundings, key=lambda taken: (abs((taken - chances) @ sizes), abs((taken - chances).sum())))
 
 
-def _counterweight(
-    size: float, words: np.ndarray, counts: np.ndarray, against: np.ndarray, along: np.ndarray
-) -> np.ndarray:
-    """A direction from ``-against`` to ``along`` that gives up ``size`` words and, if it can, just one document."""
-    even = -against * size / (against @ words)
-    # Lowering the longest and raising the shortest gives up as few documents as possible.
-    span = (against + along) * words
-    lowered = np.clip(size + along @ words - (span.cumsum() - span), 0, span)
-    steep = along - lowered / np.maximum(words, 1)
-    most, fewest = -even @ counts, -steep @ counts
-    return even + (steep - even) * (most - 1) / (most - fewest) if fewest <= 1 < most else even
-
-
-def _land_bulky(chance: float, size: float, rest: np.ndarray, words: np.ndarray, drawn: bool) -> bool:
-    """Whether to take a document, overruling the draw if the source could not follow both ways. Shifts ``rest``."""
-    room_to_take, room_to_leave = rest @ words / (1 - chance), (1 - rest) @ words / chance
-    taken = drawn if min(room_to_take, room_to_leave) >= size else room_to_take > room_to_leave
-    rest += ((not taken) - rest) * size / max(size, room_to_take if taken else room_to_leave)
-    return taken
-
-
-def _null_direction(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Raises the first chance, keeps both totals, and disturbs the others least, above all the nearly decided."""
-    if sizes[1] == sizes[-1]:
-        return np.pad([0.0, 1.0, -1.0], (0, len(sizes) - 3))
+def _is_undecided(chances: np.ndarray) -> np.ndarray:
+    return (chances > TOLERANCE) & (chances < 1 - TOLERANCE)
+
+
+def _null_direction(chances: np.ndarray, sizes: np.ndarray, counts: np.ndarray, keep_documents: bool) -> np.ndarray:
+    """Raises the first chance, keeps the totals, and disturbs the others least, above all the nearly decided."""
+    if sizes[1] == (sizes[-1] if keep_documents else 0):
+        # The others cannot make up for the first at all, so they only settle among themselves.
+        return np.pad([0.0, 1.0, -1.0], (0, len(sizes)))[: len(sizes)] / counts
     freedom = chances[1:] * (1 - chances[1:])
-    freedom /= freedom.sum()
-    excess = sizes - freedom @ sizes[1:]
-    return np.concatenate([[1.0], -freedom * (1 + excess[0] * excess[1:] / (freedom @ np.square(excess[1:])))])
+    freedom /= freedom @ counts[1:]
+    weights = freedom * counts[1:]
+    if not keep_documents:
+        return np.concatenate([[1.0], -freedom * sizes[0] / (weights @ sizes[1:])])
+    excess = sizes - weights @ sizes[1:]
+    return np.concatenate([[1.0], -freedom * (1 + excess[0] * excess[1:] / (weights @ np.square(excess[1:])))])
 
 
 def _stratum(source: str) -> Column:
@@ -197,94 +205,54 @@ def _with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFra
         per_weight, used_up = (share * total - supplied) / free_weight, count
 
 
-def _in_blocks(waiting: DataFrame, words: Column, tier: int, block_rows: int) -> DataFrame:
-    """Deal out a tier of ``documents`` with ``words`` in all. Fewer than half are bulky, and none in a single block."""
-    blocks = F.ceil(F.col("documents") / block_rows)
-    is_bulky = (blocks > 1) & (F.col("size") > words * F.greatest(BULKY_SHARE / blocks, 2 / F.col("documents")))
-    placed = {"tier": F.lit(tier), "blocks": blocks, "block": F.pmod("lot", blocks), "is_bulky": is_bulky}
-    return waiting.withColumns(placed).drop("documents")
+def _fly_sources(waiting: DataFrame, block_rows: int, landing: Landing) -> DataFrame:
+    """One flight per source, which decides its largest documents and shifts the expected copies of all others.
 
+    Sizes within a factor of two form a band. The top bands enter document by document as long as they fit into a
+    block, and each of the others, at most 64, as one entry. So no document that is left has over about
+    2 / ``block_rows`` of its source's words.
+    """
+    band = ["stratum", "bits"]
+    banded = waiting.withColumn("bits", F.ceil(F.log2(F.col("size") + 1)))
+    shared = [F.max(name).alias(name) for name in ("copies", "target")]
+    fits = F.sum("documents").over(Window.partitionBy("stratum").orderBy(F.desc("bits"))) <= block_rows
+    bands = materialize(banded.groupBy(*band).agg(*sums("size", "documents"), *shared).withColumn("fits", fits))
+    entries = stack([lookup(banded, bands.where("fits"), band, "left_semi"), bands.where("NOT fits").drop("fits")])
 
-def _in_tiers(waiting: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
-    """Move documents up a tier until none is bulky among its peers. Also returns the highest tier."""
-    tier = 0
-    while not (bulky := waiting.where("is_bulky")).isEmpty():
-        tier += 1
-        totals = bulky.groupBy("stratum").agg(F.count("*").alias("documents"), F.sum("size").alias("words"))
-        raised = _in_blocks(lookup(bulky, totals, "stratum"), F.col("words"), tier, block_rows)
-        waiting = materialize(waiting.where("NOT is_bulky").unionByName(raised.drop("words")))
-    return waiting, tier
+    def fly_source(source: pa.Table) -> pa.Table:
+        return _fly_entries(source, landing, lands=False)
 
+    flown = materialize(entries.groupBy("stratum").applyInArrow(fly_source, entries.schema))
+    shifted = lookup(banded.drop("copies"), flown.where("lot IS NULL").select(*band, "copies"), band)
+    return stack([flown.where("lot IS NOT NULL"), shifted]).drop("bits")
 
-def _draw(waiting: DataFrame, block_rows: int) -> DataFrame:
-    """Fly within blocks, then within groups of the blocks' leftovers, until each source is one block and lands.
 
-    The tiers of bulky documents go first, from the top. A tier's documents balance each other until those undecided
-    fit into one block, and these are balanced by all the lower tiers of their source.
-    """
-    waiting, top = _in_tiers(waiting, block_rows)
-    is_split, decided = F.col("blocks") > 1, []
-    for tier in range(top, 0, -1):
-        bulky = waiting.where(F.col("tier") == tier)
-        while not bulky.where(is_split).isEmpty():
-            done, left = _fly_blocks(bulky.where(is_split), block_rows)
-            decided.append(done)
-            bulky = bulky.where(~is_split).unionByName(left)
-        done, waiting = _settle_sources(bulky, waiting.where(F.col("tier") < tier))
-        decided.append(done)
-    while True:
-        done, waiting = _fly_blocks(waiting, block_rows)
-        decided.append(done)
-        if waiting.isEmpty():
-            return stack(decided)
+def _fly_blocks(rows: DataFrame, block_rows: int, landing: Landing) -> DataFrame:
+    """Fly within blocks, then within groups of the blocks' leftovers, until each source is one block and lands."""
 
+    def fly_block(block: pa.Table) -> pa.Table:
+        is_last = block["blocks"][0].as_py() == 1
+        return _fly_entries(block, landing if is_last else Landing(attempts=1), lands=is_last)
 
-def _fly_blocks(waiting: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The documents that one flight per block decides, and the others in merged blocks."""
     is_whole, merged = F.col("copies") == F.floor("copies"), block_rows // 2
-    flown = materialize(waiting.groupBy("stratum", "block").applyInArrow(_balance_block, waiting.schema))
-    return flown.where(is_whole), flown.where(~is_whole).withColumns(
-        {"block": F.floor(F.col("block") / merged), "blocks": F.ceil(F.col("blocks") / merged)}
-    )
-
-
-def _settle_sources(bulky: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``bulky`` documents decided, and the ``others`` with expected copies that make up for them.
-
-    The others move together in bands of like size, so a task sees at most 64 rows for them however many they are.
-    """
-    banded = others.withColumn("band", F.struct("stratum", F.ceil(F.log2(F.col("size") + 1)).alias("bits")))
-    totals = F.sum("size").alias("size"), F.count("*").alias("documents"), F.max("copies").alias("copies")
-    bands = banded.groupBy("stratum", "band").agg(*totals)
-    entries = bulky.withColumn("documents", F.lit(1)).unionByName(bands, allowMissingColumns=True)
-    entries = entries.withColumn("bits", F.col("band.bits")).drop("band")
-    settled = materialize(entries.groupBy("stratum").applyInArrow(_settle_source, entries.schema))
-    shifted = settled.where("bits IS NOT NULL").select(F.struct("stratum", "bits").alias("band"), "copies")
-    waiting = lookup(banded.drop("copies"), shifted, "band")
-    return settled.where("bits IS NULL").select(bulky.columns), waiting.select(others.columns)
-
-
-def _settle_source(entries: pa.Table) -> pa.Table:
-    order = [("bits", "descending"), ("size", "descending"), ("lot", "ascending")]
-    entries = entries.sort_by(order, null_placement="at_start")
-    sizes, counts = (entries[name].to_numpy().astype(float) for name in ("size", "documents"))
+    regrouped = {"block": F.floor(F.col("block") / merged), "blocks": F.ceil(F.col("blocks") / merged)}
+    decided = [rows.where(is_whole)]
+    while not (waiting := rows.where(~is_whole)).isEmpty():
+        flown = waiting.groupBy("stratum", "block").applyInArrow(fly_block, waiting.schema)
+        rows = materialize(flown.withColumns(regrouped))
+        decided.append(rows.where(is_whole))
+    return stack(decided)
+
+
+def _fly_entries(entries: pa.Table, landing: Landing, *, lands: bool) -> pa.Table:
+    """Rows of ``documents`` with ``size`` words in all, with the expected ``copies`` that one flight leaves them."""
+    counts, lots = entries["documents"].to_numpy().astype(float), entries["lot"].fill_null(0).to_numpy()
+    sizes = entries["size"].to_numpy() / counts
+    order = np.lexsort((lots, -sizes))
+    entries, sizes = entries.take(order), sizes[order]
     chances, sure = np.modf(entries["copies"].to_numpy())
-    lots = entries["lot"].drop_null().to_numpy()
-    settle(chances, sizes, counts, len(lots), random.Random(b"settle" + lots.tobytes()))
-    return _with_copies(entries, sure + np.concatenate([np.round(chances[: len(lots)]), chances[len(lots) :]]))
-
-
-def _balance_block(block: pa.Table) -> pa.Table:
-    block = block.sort_by([("size", "descending"), ("lot", "ascending")])
-    sizes = block["size"].to_numpy().astype(float)
-    chances, sure = np.modf(block["copies"].to_numpy())
-    is_last = block["blocks"][0].as_py() == 1
-    bulky_size = BULKY_SHARE * block["source_size"][0].as_py() if is_last else np.inf
-    left = fly(chances, sizes, random.Random(block["lot"].to_numpy().tobytes()), bulky_size)
-    extra = np.round(chances)
-    extra[left] = land(chances[left], sizes[left]) if is_last else chances[left]
-    return _with_copies(block, sure + extra)
-
-
-def _with_copies(rows: pa.Table, copies: np.ndarray) -> pa.Table:
-    return rows.set_column(rows.schema.get_field_index("copies"), "copies", pa.array(copies))
+    draws = random.Random(lots[order].tobytes())
+    chances = landing.approach(chances, sizes, counts[order], entries["target"][0].as_py(), draws)
+    left, extra = _is_undecided(chances), np.round(chances)
+    extra[left] = land(chances[left], sizes[left]) if lands else chances[left]
+    return entries.set_column(entries.schema.get_field_index("copies"), "copies", pa.array(sure + extra))

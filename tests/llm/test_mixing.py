@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stockwright.llm.mixing import apply_mix, fly, land, plan_mix
+from stockwright.llm.mixing import Landing, apply_mix, fly, land, plan_mix
 from tests.llm.corpus import frame, prose, with_clashes
 
 DOCS = "doc_id long, source string, text string"
@@ -27,8 +27,9 @@ def test_the_flight_keeps_both_totals_and_every_inclusion_probability():
 def test_a_document_too_bulky_to_balance_does_not_spoil_the_target():
     sizes = np.array([5000, *range(300, 0, -6)])
     for seed in range(50):
-        chances = np.full(len(sizes), 0.3)
-        left = fly(chances, sizes, random.Random(seed), bulky_size=250)
+        draws = random.Random(seed)
+        chances = Landing().approach(np.full(len(sizes), 0.3), sizes, np.ones(len(sizes)), 0.3 * sizes.sum(), draws)
+        left = fly(chances, sizes, draws)
         chances[left] = land(chances[left], sizes[left])
         assert chances @ sizes == pytest.approx(0.3 * sizes.sum(), rel=0.04)
 
@@ -37,11 +38,26 @@ def test_a_bulky_document_that_its_source_can_balance_keeps_every_inclusion_prob
     sizes = np.array([2000, 900, *range(300, 0, -6)])
     outcomes = np.full((1500, len(sizes)), 0.3)
     for seed, chances in enumerate(outcomes):
-        fly(chances, sizes, random.Random(seed), bulky_size=250)
+        fly(chances, sizes, random.Random(seed))
     assert outcomes @ sizes == pytest.approx(0.3 * sizes.sum())
     assert outcomes.mean(axis=0) == pytest.approx(0.3, abs=0.04)
 
 
+def test_one_attempt_keeps_both_totals_and_the_probability_of_any_document_also_against_bands():
+    sizes, counts = np.array([5000, 290, 180, 90, 20]), np.array([1, 10, 20, 10, 5])
+    start, plain = np.full(5, 0.3), Landing(attempts=1)
+    outcomes = np.array([plain.approach(start, sizes, counts, 3750, random.Random(seed)) for seed in range(3000)])
+    assert outcomes @ (sizes * counts) == pytest.approx(3750) and outcomes @ counts == pytest.approx(0.3 * 46)
+    assert outcomes.mean(axis=0) == pytest.approx(0.3, abs=0.03)
+
+
+def test_words_come_before_documents_where_no_flight_can_keep_both():
+    sizes = np.array([1000] + [50] * 60)
+    for seed in range(20):
+        chances = Landing().approach(np.full(61, 0.5), sizes, np.ones(61), 2000, random.Random(seed))
+        assert np.round(chances) @ sizes == 2000
+
+
 @pytest.mark.parametrize(
     ("sources", "documents", "long_ones", "length"), [(1, 20_000, 200, 20_000), (150, 640, 1, 30_000)]
 )

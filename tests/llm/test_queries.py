@@ -13,7 +13,7 @@ from stockwright.llm import queries
 from stockwright.plans.directory import sql_of
 from tests.comparison import assert_same
 from tests.llm.corpus import frame
-from tests.llm.plain import close_pairs, library_encoder, plain_simhash, roots_of
+from tests.llm.plain import close_pairs, library_encoder, plain_simhash, plain_targets, roots_of
 
 
 @pytest.fixture(scope="module")
@@ -53,16 +53,16 @@ def test_tokens_are_redacted_and_nothing_else(per_document, docs):
     assert 0 < found.n_secrets.sum() < found.n_candidates.sum()
 
 
-def test_archived_pages_trace_each_revisit_to_its_response(spark, tmp_path):
-    pages = [(9, "a", "é"), (2, "b", "é"), (5, "c", "other"), (7, None, None), (8, "a", ""), (11, "b", "é")]
+def test_archived_pages_trace_each_revisit_to_its_response(spark, realistic_folder, tmp_path):
+    pages = [(-9, "a", "é"), (-2, "b", "é"), (-5, "c", "other"), (-7, None, None), (-8, "a", ""), (-11, "b", "é")]
+    pages += pd.read_parquet(f"{realistic_folder}/pages.parquet").itertuples(index=False)
     frame(spark, "page_id long, url string, html string", pages).write.parquet(f"{tmp_path}/pages.parquet")
-    originals = {9: 2, 11: 2, 8: 7}
-    payloads = {page: (html or "").encode() for page, _, html in pages}
-    digests = {page: base64.b32encode(hashlib.sha1(payload).digest()).decode() for page, payload in payloads.items()}
-    assert sorted(map(tuple, queries.archived_pages(spark, str(tmp_path)).collect())) == [
-        (page, len(payloads[page]), digests[page], "revisit" if page in originals else "response", originals.get(page))
-        for page in sorted(payloads)
-    ]
+    firsts, expected = {}, []
+    for page, payload in sorted((page, (html or "").encode()) for page, _, html in pages):
+        traced = ("revisit", firsts[payload]) if firsts.setdefault(payload, page) != page else ("response", None)
+        expected.append((page, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *traced))
+    assert sorted(map(tuple, queries.archived_pages(spark, str(tmp_path)).collect())) == expected
+    assert [refers_to for *_, refers_to in expected[:6]] == [None, -11, None, -8, None, -11]
 
 
 def test_toxicity_is_accurate_on_the_held_out_fifth(per_document, docs, realistic_folder):
@@ -83,6 +83,8 @@ def test_every_source_of_the_mix_is_near_its_target(per_document, docs):
     found = per_document(queries.source_mix)
     assert found["size"].tolist() == [len(re.findall(r"[^\x20\x09-\x0D]+", text)) for text in docs.text]
     assert (found.taken <= 3 * found["size"]).all()
-    sources = found.groupby("source").agg({"target": "first", "taken": "sum"})
-    assert sources.target.sum() == pytest.approx(found["size"].sum())
+    sources = found.groupby("source").agg({"size": "sum", "target": "first", "taken": "sum"})
+    weights = [queries.SOURCE_WEIGHTS[n % 3] for n in range(len(sources))]
+    assert sources.target.tolist() == pytest.approx(plain_targets(sources["size"].tolist(), weights, 3))
+    assert ((found.copies - found.target / found.source_size).abs() < 1).all()
     assert sources.taken.tolist() == pytest.approx(sources.target.tolist(), rel=0.01)
