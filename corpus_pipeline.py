@@ -3,6 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables.
 All but the last return the columns that they were given, whatever their names. A null text counts as empty but stays
 null, a repeated row is a duplicate like any other, and an empty table passes through every stage as an empty table.
+Every stage reads very long texts whole. Equal texts get equal verdicts, of duplicates the least id stays, and the mix
+orders documents of equal size by a hash of their ids. No stage changes the session's settings.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +20,9 @@ from stockwright.llm.simhash import drop_near_duplicates
 from stockwright.llm.toxicity import ToxicityModel
 from stockwright.sources.workspace import materialize
 
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def _keep_batches_small(spark: SparkSession) -> None:
-    """Texts on their way to Python are held twice outside the heap, so hand over fewer at once, unless set already."""
-    spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, "8m"))
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely clean than toxic, by a model of the table ``labels``."""
-    _keep_batches_small(spark)
     model = ToxicityModel.fit(docs, read_table(spark, sf_dir, "labels").where(~is_held_out("doc_id")))
     score = unused_name(docs, "toxicity")
     return model.score(docs, into=score).where(F.col(score) < TOXIC_FROM).drop(score)
@@ -36,7 +30,6 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates. Texts without words are one group."""
-    _keep_batches_small(spark)
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
@@ -55,7 +48,6 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``token_ids`` and ``n_tokens`` for every row of the mix, repeats included."""
-    _keep_batches_small(spark)
     return load_tokenizer(spark).encode(docs).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
