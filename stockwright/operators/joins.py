@@ -13,6 +13,7 @@ from stockwright.sources.workspace import materialize
 HOT_SHARE = 0.001
 # One task merges the sketches of all others, so their number must not grow with the input. All rows are still read.
 MOST_SKETCHES = 8192
+PAIRS_PER_TASK = 2**20
 
 
 def lookup(
@@ -41,6 +42,20 @@ def lookup(
     return hot.unionByName(rows.where(~is_hot).join(table, keys, how))
 
 
+def salted_join(rows: DataFrame, others: DataFrame, on: str, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. Each side is read twice.
+
+    A key with over ``pairs_per_task`` pairs has its ``rows`` dealt into shares, and ``others`` copied to each share.
+    """
+    own, their = (side.groupBy(on).agg(F.count("*").alias(name)) for side, name in ((rows, "own"), (others, "their")))
+    shares = F.least("own", F.ceil(F.col("own") / pairs_per_task * F.col("their")))
+    hot = materialize(own.join(their, on).select(on, shares.alias("_shares")).where("_shares > 1"))
+    dealt, copied = (lookup(side, hot, on, "left").fillna({"_shares": 1}) for side in (rows, others))
+    dealt = dealt.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_shares"))
+    copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
+    return dealt.join(copied, [on, "_shares", "_salt"]).drop("_shares", "_salt")
+
+
 def enrich_with_catalog(
     rows: DataFrame, catalog: DataFrame, *columns: str, how: str = "inner", derived: bool = False
 ) -> DataFrame:

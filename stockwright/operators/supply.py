@@ -1,19 +1,23 @@
 """The sites' supply plan: count what is on order, move spare stock along the carriers' lanes, and buy the rest."""
 
+from collections import Counter
+from collections.abc import Iterator
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.exact import divide_half_up
-from stockwright.operators.joins import enrich_with_catalog, lookup, stack
+from stockwright.operators.joins import enrich_with_catalog, lookup, salted_join, stack
 from stockwright.operators.orders import on_order
 from stockwright.operators.policy import COVER_DAYS, SUPPLY_TERMS, target_hundredths
 from stockwright.operators.transfers import level_to_hold
-from stockwright.sources.schemas import PAIR, RESULTS, conform
+from stockwright.sources.schemas import LONG, PAIR, RESULTS, conform, schema
 from stockwright.sources.workspace import materialize
 
 ROUTE = ["from_fc_id", "to_fc_id"]
+OPTIONS_PER_TASK = 2**20
 
 
 def site_positions(site_points: DataFrame, open_orders: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -22,24 +26,28 @@ def site_positions(site_points: DataFrame, open_orders: DataFrame, catalog: Data
     return materialize(enrich_with_catalog(netted, catalog, *SUPPLY_TERMS, "unit_cost", derived=True))
 
 
-def lane_transfers(positions: DataFrame, lanes: DataFrame, cover_days: int = COVER_DAYS) -> DataFrame:
+def lane_transfers(
+    positions: DataFrame, lanes: DataFrame, cover_days: int = COVER_DAYS, options_per_task: int = OPTIONS_PER_TASK
+) -> DataFrame:
     """Units to move between the sites of :func:`site_positions`, each with its lane, transit days and cost.
 
     A site gives what it has on hand above the level that it should hold. It takes what it lacks of that level if
     stock and open orders together are down to its reorder point. A lane counts if its transit time is known, not
     negative, and no longer than the supplier's lead time.
 
-    Takers ask their fastest, then cheapest, givers for just enough, and givers grant in the same order. Whoever is
-    turned down asks the next, until no lane joins a site that has spare stock to one that lacks it.
+    Lanes are served fastest first, then cheapest, then by id, and each moves as much as its two sites still allow. So
+    in the end no lane joins a site that has spare stock to one that lacks it. A SKU with up to ``options_per_task``
+    useful lanes is settled in one step. A larger one is first worn down in rounds that spread over its sites, with the
+    same result.
     """
-    taker, giver = (Window.partitionBy("sku_id", site) for site in reversed(ROUTE))
-    options = materialize(_transfer_options(positions, lanes, cover_days))
-    granted = [options.withColumn("units", F.lit(0)).limit(0)]
-    while not options.isEmpty():
-        asked = options.withColumn("asked", _share_out("lacking", "spare", taker))
-        granted.append(materialize(asked.withColumn("units", _share_out("spare", "asked", giver))))
-        left = {name: F.col(name) - F.sum("units").over(side) for name, side in (("lacking", taker), ("spare", giver))}
-        options = granted[-1].withColumns(left).where("lacking > 0 AND spare > 0").drop("asked", "units")
+    options, granted = materialize(_transfer_options(positions, lanes, cover_days)), []
+    while True:
+        crowded = materialize(options.groupBy("sku_id").count().where(F.col("count") > options_per_task))
+        granted.append(_serve_in_order(lookup(options, crowded, "sku_id", "left_anti")))
+        if crowded.isEmpty():
+            break
+        granted.append(materialize(_grant_certain(lookup(options, crowded, "sku_id", "left_semi"))))
+        options = granted[-1].where("lacking > 0 AND spare > 0").drop("units")
     moves = stack(granted).where("units > 0").groupBy("sku_id", *ROUTE, "lane_id", "transit_days")
     cost = F.sum(F.col("units") * F.col("cost_per_unit")).alias("transfer_cost")
     return conform(moves.agg(F.sum("units").alias("transfer_units"), cost), RESULTS["stock_transfers"])
@@ -67,11 +75,39 @@ def supply_plan(positions: DataFrame, transfers: DataFrame, as_of: date, cover_d
     return conform(plan, RESULTS["supply_plan"])
 
 
-def _share_out(amount: str, claim: str, among: WindowSpec) -> Column:
-    """A row's part of its group's ``amount`` when each, best lane first, gets its ``claim`` as far as that reaches."""
-    ahead = among.orderBy("transit_days", F.asc_nulls_last("cost_per_unit"), "lane_id")
-    left = F.col(amount) - (F.sum(claim).over(ahead) - F.col(claim))
-    return F.greatest(F.least(claim, left), F.lit(0))
+def _best_first() -> list[Column]:
+    return [F.asc("transit_days"), F.asc_nulls_last("cost_per_unit"), F.asc("lane_id")]
+
+
+def _serve_in_order(options: DataFrame) -> DataFrame:
+    """Add the ``units`` of each option, going through a SKU's options once and holding only its sites' totals."""
+
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, moved = None, Counter()
+        for batch in batches:
+            units, needed = [], batch.select(["sku_id", *ROUTE, "spare", "lacking"]).to_pydict()
+            for sku, giver, taker, spare, lacking in zip(*needed.values(), strict=True):
+                if sku != current:
+                    current, moved = sku, Counter()
+                units.append(min(spare - moved[giver], lacking - moved[taker]))
+                moved[giver] += units[-1]
+                moved[taker] += units[-1]
+            yield batch.append_column("units", pa.array(units, pa.int64()))
+
+    in_order = options.repartition("sku_id").sortWithinPartitions("sku_id", *_best_first())
+    return in_order.mapInArrow(serve, schema(options.schema, units=LONG))
+
+
+def _grant_certain(options: DataFrame) -> DataFrame:
+    """Grant each option the ``units`` that it gets even if all better ones take their most, and book them off.
+
+    A SKU's best option always gets all that it can, so every round makes progress.
+    """
+    sites = {"spare": Window.partitionBy("sku_id", "from_fc_id"), "lacking": Window.partitionBy("sku_id", "to_fc_id")}
+    most = F.least(*sites)
+    unclaimed = [F.col(name) + most - F.sum(most).over(site.orderBy(*_best_first())) for name, site in sites.items()]
+    left = {name: F.col(name) - F.sum("units").over(site) for name, site in sites.items()}
+    return options.withColumn("units", F.greatest(F.least(*unclaimed), F.lit(0))).withColumns(left)
 
 
 def _best_lanes(lanes: DataFrame) -> DataFrame:
@@ -96,7 +132,7 @@ def _transfer_options(positions: DataFrame, lanes: DataFrame, cover_days: int) -
     )
     for side, key, name in (givers, "sku_id", "givers"), (lanes, "to_fc_id", "lanes"):
         takers = materialize(lookup(takers, side.groupBy(key).agg(F.count("*").alias(name)), key))
-    by_giver = lookup(takers.where("givers <= lanes").join(givers, "sku_id"), lanes, ROUTE, derived=True)
-    by_lane = takers.where("givers > lanes").join(lanes, "to_fc_id")
+    by_giver = lookup(salted_join(takers.where("givers <= lanes"), givers, "sku_id"), lanes, ROUTE, derived=True)
+    by_lane = salted_join(takers.where("givers > lanes"), lanes, "to_fc_id")
     by_lane = lookup(by_lane, givers, ["sku_id", "from_fc_id"], derived=True)
     return stack([by_giver, by_lane]).where("transit_days <= supplier_lead_time_days").drop("givers", "lanes")
