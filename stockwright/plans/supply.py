@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.jobs.supply import run_supply_plan
-from stockwright.operators import orders, supply
+from stockwright.operators import orders, outlook, supply
 from stockwright.plans.policy import REORDER_POINTS_SQL, SITE_REORDER_POINTS_SQL, current_policy, site_reorder_points
-from stockwright.plans.sql import DISTINCT_SALES, LAST_DAY, scaled
+from stockwright.plans.sql import DISTINCT_SALES, LAST_DAY, scaled, total
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.results import Results
 from stockwright.sources.schemas import decimals_as_double
@@ -83,6 +83,71 @@ FROM days LEFT JOIN sku_master USING (sku_id) GROUP BY sku_id, cause, unit_price
 """
 
 
+def order_rescheduling(spark: SparkSession, folder: str) -> DataFrame:
+    """The open orders that could be postponed or cancelled because their site is overstocked without them."""
+    inputs, points = Inputs(spark, folder), site_reorder_points(spark, folder)
+    early = outlook.order_rescheduling(inputs.orders, points, inputs.snapshot, inputs.catalog, inputs.as_of)
+    return decimals_as_double(early)
+
+
+ORDER_RESCHEDULING_SQL = f"""
+WITH counts AS (SELECT sku_id, fc_id, sum(on_hand_units) AS counted FROM inventory_snapshot GROUP BY ALL),
+book AS (
+    SELECT *, {LAST_DAY} AS today, if(status IN ('overdue', 'undated'), {LAST_DAY} + 1, due_date) AS expected,
+           coalesce(avg_daily_demand::DECIMAL(18, 2), 0) AS rate,
+           greatest(0, reorder_point_units::DECIMAL(18, 2), 21 * rate + safety_stock_units::DECIMAL(18, 2)) AS target
+    FROM ({OPEN_ORDERS_SQL}) JOIN sku_master USING (sku_id) LEFT JOIN counts USING (sku_id, fc_id)
+    LEFT JOIN ({SITE_REORDER_POINTS_SQL}) USING (sku_id, fc_id)
+    WHERE abc_class IS NULL OR reorder_point_units IS NOT NULL),
+supplied AS MATERIALIZED (
+    SELECT *, coalesce(counted, 0) - ordered_units
+              + sum(ordered_units) OVER (PARTITION BY sku_id, fc_id ORDER BY expected, order_id) AS supply
+    FROM book),
+reached AS (
+    SELECT order_id, min(today + ahead::INT) AS new_due_date
+    FROM (SELECT *, unnest(range(1, 366)) AS ahead FROM supplied)
+    WHERE ahead > expected - today AND supply::BIGINT - rate * (ahead - 1) <= target GROUP BY order_id)
+SELECT order_id, sku_id, fc_id, due_date, ordered_units, target::DOUBLE AS target_units,
+       (supply::BIGINT - rate * (expected - today - 1))::DOUBLE AS cover_units,
+       if(new_due_date IS NULL, 'cancel', 'postpone') AS action, new_due_date,
+       (ordered_units * unit_cost)::DOUBLE AS order_value
+FROM supplied LEFT JOIN reached USING (order_id) WHERE supply::BIGINT - rate * (expected - today - 1) > target
+"""
+
+
+def stock_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Each site's stock three weeks ahead, with open orders and promotions: when it runs out, and when to order."""
+    inputs, points = Inputs(spark, folder), site_reorder_points(spark, folder)
+    return outlook.stock_projection(points, inputs.orders, inputs.catalog, inputs.promotions, inputs.as_of)
+
+
+STOCK_PROJECTION_SQL = f"""
+WITH calendar AS (
+    SELECT day, coalesce(arg_min(multiplier, priority), 1)::DECIMAL(18, 8) AS lift, count(priority) AS promotions
+    FROM (SELECT {LAST_DAY} + unnest(range(1, 22))::INT AS day)
+    LEFT JOIN promo_windows ON day BETWEEN start_date AND end_date GROUP BY day),
+receipts AS (
+    SELECT sku_id, fc_id, due_date AS day, sum(ordered_units)::BIGINT AS received
+    FROM ({OPEN_ORDERS_SQL}) GROUP BY ALL),
+days AS (
+    SELECT *, greatest(on_hand_units, 0) AS opening, greatest(avg_daily_demand::DECIMAL(20, 2) * lift, 0) AS demand
+    FROM (SELECT *, unnest((SELECT list(day) FROM calendar)) AS day FROM ({SITE_REORDER_POINTS_SQL}))
+    JOIN calendar USING (day) LEFT JOIN receipts USING (sku_id, fc_id, day)),
+deficits AS (
+    SELECT *, sum(demand - coalesce(received, 0)) OVER (PARTITION BY sku_id, fc_id ORDER BY day) - opening AS deficit
+    FROM days),
+losses AS (
+    SELECT *, greatest(deficit - greatest(max(deficit) OVER earlier, 0), 0) AS lost FROM deficits
+    WINDOW earlier AS (PARTITION BY sku_id, fc_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT sku_id, fc_id, opening AS opening_stock_units, {total("received")} AS receipt_units,
+       sum(demand)::DOUBLE AS demand_units, sum(lost)::DOUBLE AS lost_units,
+       sum(if(promotions > 0, lost, 0))::DOUBLE AS promo_lost_units,
+       (sum(lost) - arg_max(deficit, day))::DOUBLE AS closing_stock_units, min(day) FILTER (lost > 0) AS stockout_date,
+       if(supplier_lead_time_days >= 0, stockout_date - supplier_lead_time_days, NULL) AS order_by_date
+FROM losses JOIN sku_master USING (sku_id) GROUP BY sku_id, fc_id, opening, supplier_lead_time_days
+"""
+
+
 def stock_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """Units to move along the carriers' lanes from overstocked sites to those that open orders leave short."""
     inputs = Inputs(spark, folder)

@@ -1,12 +1,13 @@
 """Open orders, lead times, causes of lost sales, transfers and the supply plan, worked out by hand."""
 
 import math
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from stockwright.jobs.supply import run_supply_plan
-from stockwright.operators import orders, supply
+from stockwright.operators import joins, orders, outlook, supply
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.results import Results
 from tests.comparison import assert_same, expected_result
@@ -69,6 +70,88 @@ def test_a_site_that_is_turned_down_asks_its_next_best_giver(spread_spark):
     assert found == [(2, 5, 5), (3, 1, None), (4, 6, 18)]
 
 
+def test_two_hundred_givers_with_like_lanes_need_no_more_spark_jobs_than_two(spark):
+    jobs = []
+    for sites in (2, 200):
+        stock = {f"{kind}{n}": (units, 0) for n in range(sites) for kind, units in (("G", 17), ("T", 3))}
+        ends = f"concat('G', id div {sites}) AS from_fc_id", f"concat('T', id % {sites}) AS to_fc_id"
+        lanes = spark.range(sites**2).selectExpr("id AS lane_id", *ends, "1 AS transit_days", "1.00 AS cost_per_unit")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"{sites} givers")
+        moves = supply.lane_transfers(positions(spark, stock), lanes).select(*supply.ROUTE, "transfer_units").collect()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{sites} givers")))
+        assert sorted(moves) == sorted((f"G{n}", f"T{n}", 7) for n in range(sites))
+    assert jobs[1] <= jobs[0] + 3
+
+
+def test_a_sku_too_large_for_one_task_gets_the_same_transfers(spark):
+    draws = random.Random(3)
+    left = {f"{kind}{n}": draws.randint(2, 10) for n in range(12) for kind in "GT"}
+    stock = {site: (10 + units if site[0] == "G" else 10 - units, 0) for site, units in left.items()}
+    routes = draws.sample([(f"G{giver}", f"T{taker}") for giver in range(12) for taker in range(12)], 70)
+    lanes = [(n, *route, draws.randint(0, 3), draws.randint(1, 3)) for n, route in enumerate(routes)]
+    expected = {}
+    for lane, giver, taker, *_ in sorted(lanes, key=lambda lane: lane[3:]):
+        if units := min(left[giver], left[taker]):
+            expected[lane], left[giver], left[taker] = units, left[giver] - units, left[taker] - units
+    for limit in (70, 3):
+        moves = supply.lane_transfers(positions(spark, stock), frame(spark, LANES, lanes), options_per_task=limit)
+        assert dict(moves.select("lane_id", "transfer_units").collect()) == expected
+
+
+def test_a_hub_s_pairs_are_spread_over_several_tasks(spread_spark):
+    takers = spread_spark.range(300).selectExpr("id AS sku", "if(id < 290, 'HUB', string(id)) AS to_fc_id")
+    lanes = spread_spark.range(280, 300).selectExpr("id AS lane", "if(id < 295, 'HUB', string(id)) AS to_fc_id")
+    joined = joins.salted_join(takers, lanes, "to_fc_id", pairs_per_task=200)
+    assert_same(joined, takers.join(lanes, "to_fc_id"))
+    assert max(rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()) < 290 * 15 / 2
+
+
+SITE_POLICY = (
+    "sku_id string, fc_id string, on_hand_units long, avg_daily_demand double, safety_stock_units double, "
+    "reorder_point_units double"
+)
+
+
+def test_stock_is_projected_exactly_through_promotions_and_receipts(spark):
+    sites = [("S", "EXACT", 1, 0.2), ("S", "F", 3, 2.0), ("S", "RETURNS", -4, -1.0), ("NO LEAD", "F", 0, 0.01)]
+    points = frame(spark, SITE_POLICY, [(*site, 0.0, 0.0) for site in sites])
+    placed = [*[order(1, 0, 14, None, 5)] * 2, order(2, 0, 10, None), order(3, 0, None, None), order(4, 0, 15, None)]
+    lead_times = [{"sku_id": sku, "supplier_lead_time_days": days} for sku, days in [("S", 7), ("NO LEAD", -1)]]
+    windows = [(1, day(12), day(12), 1.9), (2, day(12), day(13), 1.1)]
+    promotions = frame(spark, "priority long, start_date date, end_date date, multiplier double", windows)
+    projected = outlook.stock_projection(
+        points, table(spark, "purchase_orders", placed), table(spark, "sku_master", lead_times), promotions, day(10), 4
+    )
+    assert sorted(projected.collect()) == [
+        ("NO LEAD", "F", 0, 0, 0.05, 0.05, 0.03, 0, day(11), None),
+        ("S", "EXACT", 1, 0, 1, 0, 0, 0, None, None),
+        ("S", "F", 3, 5, 10, 5, 5, 3, day(12), day(5)),
+        ("S", "RETURNS", 0, 0, 0, 0, 0, 0, None, None),
+    ]
+
+
+def test_early_orders_are_postponed_until_stock_is_down_to_the_target_or_else_cancelled(spark):
+    points = frame(spark, SITE_POLICY, [("S", "F", 0, 0.1, 0.9, 2.0), ("S", "INCOMPLETE", 0, 1.0, None, None)])
+    stock = [{"sku_id": "S", "fc_id": site, "on_hand_units": 3} for site in ("F", "INCOMPLETE", "IDLE")]
+    placed = [order(9, 0, 5, None, 1), order(70_000, 0, None, None, 2), order(70_001, 0, 11, None, 33)]
+    placed += [*[order(1, 0, 21, None, 1)] * 2, order(2, 0, 21, None, 1), order(3, 0, 400, None)]
+    placed += [order(4, 0, 12, None, site="INCOMPLETE"), order(5, 0, 12, None, site="IDLE")]
+    placed += [order(n, 0, 12, None, sku="UNLISTED") for n in (6, 7)]
+    catalog = table(spark, "sku_master", [{"sku_id": "S", "unit_cost": Decimal("0.50")}])
+    early = outlook.order_rescheduling(
+        table(spark, "purchase_orders", placed), points, table(spark, "inventory_snapshot", stock), catalog, day(10)
+    )
+    judged = "order_id", "target_units", "cover_units", "action", "new_due_date", "order_value"
+    assert values(early, *judged, by="order_id") == [
+        (1, 3, 38, "postpone", day(371), 0.5),
+        (2, 3, 39, "cancel", None, 0.5),
+        (5, 0, 3, "cancel", None, 5),
+        (70_000, 3, 4, "postpone", day(21), 1),
+        (70_001, 3, 6, "postpone", day(41), 16.5),
+    ]
+
+
 def test_sites_buy_what_orders_and_transfers_leave_open(spark):
     stock = {"A": (1, 2), "B": (8, 0), "C": (9, 0), "D": (14, 0)}
     moves = frame(spark, "sku_id string, from_fc_id string, to_fc_id string, transfer_units long", [("S", "D", "A", 2)])
