@@ -39,7 +39,7 @@ def analyze(inputs: Inputs, settings: PolicySettings = PolicySettings()) -> dict
     stats, earned = summary.stats_of(history), summary.revenue_of(history, catalog)
     classified = materialize(classes.abc_classification(earned, settings.cuts))
     points = materialize(policy.reorder_points(stats, classified, catalog, settings.z))
-    actions = policy.reorder_actions(points, inputs.snapshot)
+    actions = policy.reorder_actions(points, inputs.snapshot, settings.cover_days)
     return {
         "daily_demand": demand.daily_demand(sales),
         "demand_stats": stats,

@@ -8,6 +8,7 @@ from stockwright.operators.alerts import alert_message, most_urgent_first, reord
 from stockwright.operators.backtest import backtest_inputs, backtest_reorder_point, recent_series
 from stockwright.operators.demand import weekly_demand
 from stockwright.operators.impact import policy_impact
+from stockwright.operators.policy import PolicySettings
 from stockwright.session import side_by_side
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.results import Results
@@ -23,10 +24,11 @@ def publish_anomalies(inputs: Inputs, results: Results) -> None:
     results.publish(demand_anomalies=anomalies.sort(MOST_ABNORMAL_FIRST), anomaly_rate=anomaly_rate(anomalies, weekly))
 
 
-def publish_alerts(inputs: Inputs, results: Results) -> None:
+def publish_alerts(inputs: Inputs, results: Results, settings: PolicySettings = PolicySettings()) -> None:
     """Publish every SKU's alert with its message, most urgent first, and the count per urgency."""
     points, forecast = results.read("reorder_points"), results.read("next_week_forecast")
-    alerts = materialize(reorder_alerts(points, inputs.snapshot, forecast, inputs.catalog))
+    limits = settings.extra_days, settings.critical_fraction
+    alerts = materialize(reorder_alerts(points, inputs.snapshot, forecast, inputs.catalog, *limits))
     results.publish(
         reorder_alerts=most_urgent_first(alerts).withColumn("alert_message", alert_message()),
         urgency_counts=urgency_counts(alerts),
@@ -40,9 +42,9 @@ def publish_impact(inputs: Inputs, results: Results) -> None:
     results.publish(policy_impact=policy_impact(inputs.sales, replay, as_of=inputs.as_of))
 
 
-def run_automation(inputs: Inputs, results: Results) -> None:
+def run_automation(inputs: Inputs, results: Results, settings: PolicySettings = PolicySettings()) -> None:
     """Run the three independent parts of the stage and log their headline figures."""
-    parts = (publish_anomalies, publish_alerts, publish_impact)
+    parts = (publish_anomalies, partial(publish_alerts, settings=settings), publish_impact)
     side_by_side(inputs.spark, [partial(part, inputs, results) for part in parts])
     log.info("anomalies: %s", results.read("anomaly_rate").first().asDict())
     log.info("SKUs per urgency: %s", {row.urgency: row.sku_count for row in results.read("urgency_counts").collect()})

@@ -1,30 +1,43 @@
 """Trying out a planner's own policy settings next to the default ones."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from stockwright.jobs.analytics import run_analytics
 from stockwright.jobs.automation import publish_alerts
 from stockwright.jobs.forecasting import run_baseline_forecasting
+from stockwright.operators.alerts import order_quantities, reorder_alerts
 from stockwright.operators.policy import PolicySettings, compare_actions, policy_from_sales, reorder_actions
 from stockwright.session import side_by_side
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.results import Results
 
 
-def run_policy_trial(inputs: Inputs, results: Results, settings: PolicySettings) -> DataFrame:
-    """Publish the analytics and alerts under ``settings``, and return the actions next to the default policy's.
+def publish_policy(inputs: Inputs, results: Results, settings: PolicySettings) -> None:
+    """Publish the analytics and alerts under ``settings``. The moving average forecasts, so nothing is trained."""
+    stages = partial(run_analytics, settings=settings), run_baseline_forecasting
+    side_by_side(inputs.spark, [partial(stage, inputs, results) for stage in stages])
+    publish_alerts(inputs, results, settings)
 
-    The alerts use the moving-average forecast, so nothing is trained.
-    """
-    as_of = inputs.as_of
-    default_points, *_ = side_by_side(
-        inputs.spark,
-        [
-            lambda: policy_from_sales(inputs.sales, inputs.catalog, as_of),
-            lambda: run_analytics(inputs, results, settings),
-            lambda: run_baseline_forecasting(inputs, results),
-        ],
-    )
-    publish_alerts(inputs, results)
+
+def run_policy_trial(inputs: Inputs, results: Results, settings: PolicySettings) -> DataFrame:
+    """:func:`publish_policy`, and return the written actions next to the default policy's."""
+    default_policy = partial(policy_from_sales, inputs.sales, inputs.catalog, inputs.as_of)
+    default_points, _ = side_by_side(inputs.spark, [default_policy, partial(publish_policy, inputs, results, settings)])
     defaults = reorder_actions(default_points, inputs.snapshot)
     return compare_actions(results.read("reorder_actions"), results.read("reorder_alerts"), defaults)
+
+
+def run_cover_trial(inputs: Inputs, results: Results, settings: PolicySettings) -> DataFrame:
+    """:func:`publish_policy`, and return the written quantities and urgencies next to those of the default covers.
+
+    Both sides share the reorder points and the forecast, so they differ only by the days of cover, the extra days
+    and the critical fraction, and the comparison costs no pass over the sales.
+    """
+    publish_policy(inputs, results, settings)
+    points, forecast, stock = results.read("reorder_points"), results.read("next_week_forecast"), inputs.snapshot
+    own = order_quantities(results.read("reorder_actions"), results.read("reorder_alerts"))
+    usual = order_quantities(reorder_actions(points, stock), reorder_alerts(points, stock, forecast, inputs.catalog))
+    defaults = [f"{name} AS default_{name}" for name in ("cover_order_qty", "forecast_order_qty", "urgency")]
+    return own.join(usual.selectExpr("sku_id", *defaults), "sku_id")

@@ -18,5 +18,6 @@ def run_supply_plan(inputs: Inputs, results: Results, settings: PolicySettings =
     points = materialize(points)
     book = materialize(open_orders(inputs.orders, points, snapshot, as_of))
     positions = site_positions(points, book, catalog)
-    transfers = materialize(lane_transfers(positions, inputs.read("transfer_lanes")))
-    results.publish(open_orders=book, stock_transfers=transfers, supply_plan=supply_plan(positions, transfers, as_of))
+    transfers = materialize(lane_transfers(positions, inputs.read("transfer_lanes"), settings.cover_days))
+    plan = supply_plan(positions, transfers, as_of, settings.cover_days)
+    results.publish(open_orders=book, stock_transfers=transfers, supply_plan=plan)

@@ -19,12 +19,12 @@ from stockwright.functions.weekdays import per_day
 from stockwright.models.linear import LinearDemand
 from stockwright.models.training import Learner
 from stockwright.operators import replay
-from stockwright.operators.alerts import EXTRA_COVER_DAYS
 from stockwright.operators.baselines import forecast_moving_average
 from stockwright.operators.demand import daily_demand, weekly_demand
 from stockwright.operators.features import FEATURE_TABLE, history_features
 from stockwright.operators.joins import lookup, stack
 from stockwright.operators.periods import latest_date
+from stockwright.operators.policy import EXTRA_COVER_DAYS
 from stockwright.operators.policy_history import reorder_points_on
 from stockwright.operators.promotions import with_planned_promotions
 from stockwright.session import side_by_side

@@ -1,5 +1,6 @@
 """Reorder alerts: how urgent each shortage is, how much to order, and the text that buyers receive."""
 
+from decimal import Decimal
 from string import Formatter
 
 from pyspark.sql import Column, DataFrame
@@ -7,14 +8,12 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.exact import divide_half_even, scaled
 from stockwright.functions.measures import translate
-from stockwright.operators.policy import at_least_minimum_order
+from stockwright.operators.policy import CRITICAL_FRACTION, EXTRA_COVER_DAYS, at_least_minimum_order
 from stockwright.operators.ranking import rank_rows
 from stockwright.operators.stock import network_on_hand
 from stockwright.sources.schemas import RESULTS
 
 SEVERITY = {"CRITICAL": 3, "HIGH": 2, "MEDIUM": 1, "OK": 0}
-CRITICAL_FRACTION = 0.5
-EXTRA_COVER_DAYS = 14
 
 # The wording of an alert, and what it shows for a value that is not known.
 MESSAGE = (
@@ -37,7 +36,7 @@ def urgency_tier(critical_fraction: float = CRITICAL_FRACTION) -> Column:
     cover, lead_time = F.col("days_of_cover"), F.col("supplier_lead_time_days")
     return (
         F.when(~F.col("needs_reorder"), "OK")
-        .when(cover < lead_time * critical_fraction, "CRITICAL")
+        .when(cover < lead_time * Decimal(str(critical_fraction)), "CRITICAL")
         .when(cover < lead_time, "HIGH")
         .otherwise("MEDIUM")
     )
@@ -72,7 +71,14 @@ def alert_message(template: str = MESSAGE) -> Column:
     return F.when(F.col("needs_reorder"), F.concat(*parts)).otherwise("")
 
 
-def reorder_alerts(points: DataFrame, snapshot: DataFrame, forecast: DataFrame, catalog: DataFrame) -> DataFrame:
+def reorder_alerts(
+    points: DataFrame,
+    snapshot: DataFrame,
+    forecast: DataFrame,
+    catalog: DataFrame,
+    extra_days: int = EXTRA_COVER_DAYS,
+    critical_fraction: float = CRITICAL_FRACTION,
+) -> DataFrame:
     """Cover, urgency and order quantity of each SKU that has a policy, a stock row and a forecast."""
     stocked = (
         points.join(network_on_hand(snapshot).fillna({"on_hand_units": 0}), "sku_id")
@@ -80,7 +86,16 @@ def reorder_alerts(points: DataFrame, snapshot: DataFrame, forecast: DataFrame,
         .join(catalog.select("sku_id", "sku_name", "category"), "sku_id")
     )
     columns = [name for name in RESULTS["reorder_alerts"].names if name != "alert_message"]
-    return with_urgency(stocked).withColumn("suggested_order_qty", forecast_order_qty()).select(columns)
+    judged = with_urgency(stocked, critical_fraction)
+    return judged.withColumn("suggested_order_qty", forecast_order_qty(extra_days)).select(columns)
+
+
+def order_quantities(actions: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Each action with its ``cover_order_qty``, next to its alert's ``forecast_order_qty``, urgency and any message."""
+    covered = actions.selectExpr("sku_id", "abc_class", "action", "suggested_order_qty AS cover_order_qty")
+    told = [name for name in ("urgency", "alert_message") if name in alerts.columns]
+    forecast = alerts.selectExpr("sku_id", "suggested_order_qty AS forecast_order_qty", *told)
+    return covered.join(forecast, "sku_id", "left")
 
 
 def most_urgent_first(alerts: DataFrame) -> DataFrame:

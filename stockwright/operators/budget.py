@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.measures import total, translate
-from stockwright.operators.alerts import EXTRA_COVER_DAYS, SEVERITY
+from stockwright.operators.alerts import SEVERITY
 from stockwright.operators.periods import trailing_window
+from stockwright.operators.policy import EXTRA_COVER_DAYS
 from stockwright.operators.ranking import rank_rows
 from stockwright.operators.service import sku_totals
 

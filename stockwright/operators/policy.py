@@ -23,18 +23,29 @@ from stockwright.sources.schemas import PAIR, RESULTS
 SERVICE_TARGET_PCT = {"A": 98, "B": 95, "C": 90}
 SERVICE_Z = {"A": 2.05, "B": 1.65, "C": 1.28}
 COVER_DAYS = 21
+EXTRA_COVER_DAYS = 14
+CRITICAL_FRACTION = 0.5
 REORDER_NOW = "REORDER NOW"
 SUPPLY_TERMS = ("supplier_lead_time_days", "moq_units")
 
 
 @dataclass(frozen=True)
 class PolicySettings:
-    """A planner's choices: the two windows in days, the percentages at which classes A and B end, and z per class."""
+    """A planner's choices.
+
+    The two windows in days, the percentages at which classes A and B end, and z per class decide the reorder points.
+    The others decide what follows from those: an action's quantity covers ``cover_days`` of mean demand, an alert's
+    the forecast for the lead time plus ``extra_days``, and an alert is critical if the stock lasts less than
+    ``critical_fraction`` of the lead time.
+    """
 
     stats_days: int = STATS_DAYS
     revenue_days: int = REVENUE_DAYS
     cuts: tuple[int, int] = CUTS
     z: Mapping[str, float] = field(default_factory=SERVICE_Z.copy)
+    cover_days: int = COVER_DAYS
+    extra_days: int = EXTRA_COVER_DAYS
+    critical_fraction: float = CRITICAL_FRACTION
 
     def __post_init__(self):
         if min(self.stats_days, self.revenue_days) < 1:
@@ -43,6 +54,8 @@ class PolicySettings:
             raise ValueError(f"the class cuts must rise from 0 to at most 100, not {self.cuts}")
         if self.z.keys() != set(CLASSES) or min(self.z.values()) < 0:
             raise ValueError(f"each of the classes {CLASSES} needs a z of at least 0")
+        if min(self.cover_days, self.extra_days) < 0 or not 0 <= self.critical_fraction <= 1:
+            raise ValueError("days to cover must not be negative, and the critical fraction must be between 0 and 1")
 
 
 def with_reorder_levels(df: DataFrame, z: Column, *, stepwise: bool = False) -> DataFrame:

@@ -11,15 +11,21 @@ from stockwright.session import side_by_side
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.schemas import decimals_as_double
 
-URGENCY_COLUMNS = f"""
+
+def urgency_columns_sql(critical_fraction: float = 0.5) -> str:
+    return f"""
 CASE WHEN avg_daily_demand > 0 THEN {half_even("100 * on_hand_units", scaled("avg_daily_demand", 2), 1)} END
     AS days_of_cover,
 coalesce(on_hand_units <= reorder_point_units, false) AS needs_reorder,
-CASE WHEN NOT needs_reorder THEN 'OK' WHEN days_of_cover < supplier_lead_time_days / 2 THEN 'CRITICAL'
+CASE WHEN NOT needs_reorder THEN 'OK'
+     WHEN days_of_cover < supplier_lead_time_days * {critical_fraction} THEN 'CRITICAL'
      WHEN days_of_cover < supplier_lead_time_days THEN 'HIGH' ELSE 'MEDIUM' END AS urgency
 """
 
 
+URGENCY_COLUMNS = urgency_columns_sql()
+
+
 def _current_alerts(inputs: Inputs) -> DataFrame:
     points, forecast = side_by_side(
         inputs.spark, [lambda: current_policy(inputs), lambda: baseline_next_week_forecast(history(inputs))]
@@ -32,17 +38,15 @@ def reorder_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return _current_alerts(Inputs(spark, folder))
 
 
-_SEVENTIETHS_NEEDED = f"""
-{scaled("forecast_demand_units", 1)} * (supplier_lead_time_days + 14)
+def reorder_alerts_sql(points: str, extra_days: int = 14, critical_fraction: float = 0.5) -> str:
+    seventieths_needed = f"""
+{scaled("forecast_demand_units", 1)} * (supplier_lead_time_days + {extra_days})
 - 70 * on_hand_units + 7 * {scaled("safety_stock_units", 1)}
 """
-
-
-def reorder_alerts_sql(points: str) -> str:
     return f"""
 WITH stock AS (SELECT sku_id, {total("on_hand_units")} AS on_hand_units FROM inventory_snapshot GROUP BY sku_id),
 judged AS (
-    SELECT *, {URGENCY_COLUMNS}, {half_even(_SEVENTIETHS_NEEDED, "70", 0)}::BIGINT AS needed
+    SELECT *, {urgency_columns_sql(critical_fraction)}, {half_even(seventieths_needed, "70", 0)}::BIGINT AS needed
     FROM ({points}) JOIN stock USING (sku_id) JOIN ({BASELINE_NEXT_WEEK_FORECAST_SQL}) USING (sku_id))
 SELECT sku_id, sku_name, category, abc_class, on_hand_units, days_of_cover, supplier_lead_time_days, avg_daily_demand,
        forecast_demand_units, reorder_point_units, safety_stock_units, needs_reorder, urgency,
@@ -59,18 +63,21 @@ def open_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.open_alerts(reorder_alerts(spark, folder))
 
 
+ALERT_MESSAGE = f"""
+printf('[%s] %s (%s, %s, Class %s): %d units on hand = %s days of cover vs %d-day lead time. '
+       || 'Forecasted demand next week: %d units. Recommend ordering %s units now.',
+       urgency, sku_id, sku_name, coalesce(category, 'nan'), abc_class, on_hand_units,
+       coalesce(printf('%.1f', days_of_cover), 'nan'), supplier_lead_time_days,
+       {half_even(scaled("forecast_demand_units", 1), "10", 0)}::BIGINT,
+       coalesce(suggested_order_qty::VARCHAR, 'nan'))
+"""
 OPEN_ALERTS_SQL = f"""
 SELECT sku_id,
        row_number() OVER (ORDER BY list_position(['CRITICAL', 'HIGH', 'MEDIUM'], urgency), abc_class, sku_id)
            AS position,
        sku_name, category, abc_class, on_hand_units, days_of_cover, supplier_lead_time_days, forecast_demand_units,
        urgency, suggested_order_qty,
-       printf('[%s] %s (%s, %s, Class %s): %d units on hand = %s days of cover vs %d-day lead time. '
-              || 'Forecasted demand next week: %d units. Recommend ordering %s units now.',
-              urgency, sku_id, sku_name, coalesce(category, 'nan'), abc_class, on_hand_units,
-              coalesce(printf('%.1f', days_of_cover), 'nan'), supplier_lead_time_days,
-              {half_even(scaled("forecast_demand_units", 1), "10", 0)}::BIGINT,
-              coalesce(suggested_order_qty::VARCHAR, 'nan')) AS alert_message
+       {ALERT_MESSAGE} AS alert_message
 FROM ({REORDER_ALERTS_SQL}) WHERE needs_reorder
 """
 

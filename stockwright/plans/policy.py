@@ -60,10 +60,11 @@ def reorder_actions(spark: SparkSession, folder: str) -> DataFrame:
     return policy.reorder_actions(current_policy(inputs), inputs.snapshot)
 
 
-def reorder_actions_sql(points: str) -> str:
+def reorder_actions_sql(points: str, cover_days: int = 21) -> str:
+    target = f"{cover_days} * {scaled('avg_daily_demand', 2)} + {scaled('safety_stock_units', 2)}"
     return f"""
 WITH stocked AS (
-    SELECT *, {half_up(f"{_TARGET_HUNDREDTHS} - 100 * on_hand_units", "100", 0)}::BIGINT AS needed
+    SELECT *, {half_up(f"{target} - 100 * on_hand_units", "100", 0)}::BIGINT AS needed
     FROM ({points}) JOIN ({NETWORK_ON_HAND_SQL}) USING (sku_id))
 SELECT sku_id, abc_class, on_hand_units AS network_on_hand_units, reorder_point_units, safety_stock_units,
        avg_daily_demand, supplier_lead_time_days, {ACTION} AS action,
