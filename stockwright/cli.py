@@ -8,19 +8,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.jobs import analytics, daily_alerts, exchange, merges, report
-from stockwright.jobs.policy_trial import run_policy_trial
+from stockwright.jobs.daily_refresh import DailyRefresh
+from stockwright.jobs.policy_trial import run_cover_trial, run_policy_trial
 from stockwright.jobs.replenishment import STAGES, TABLES, ReplenishmentRun
 from stockwright.jobs.supply import run_supply_plan
 from stockwright.models.selection import CANDIDATES
 from stockwright.operators.alerts import most_urgent_first
 from stockwright.operators.classes import CLASSES
 from stockwright.operators.policy import PolicySettings, due_first, policy_from_sales
+from stockwright.outputs import read_output
 from stockwright.plans.directory import named_queries
 from stockwright.session import build_session
-from stockwright.sources.inputs import FORMATS, Inputs
-from stockwright.sources.landing import watch_landing
+from stockwright.sources.inputs import FORMATS, Inputs, Stored
+from stockwright.sources.landing import read_landing, watch_landing
 from stockwright.sources.results import Results
-from stockwright.sources.stored_table import StoredTable
 from stockwright.streaming.alerts import LiveReorderAlerts
 from stockwright.streaming.demand import TrendMonitor, WeeklyDemandStream
 from stockwright.streaming.intake import CsvIntake, SalesIngest
@@ -32,15 +33,18 @@ REPORT_STREAMS = {
     "site-fill-rate": SiteFillRate,
     "trend-monitor": TrendMonitor,
 }
+TRIALS = {"actions": run_policy_trial, "quantities": run_cover_trial}
 READING_ORDER = {"reorder_actions": due_first, "site_reorder_points": due_first, "reorder_alerts": most_urgent_first}
 
 
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
-    return Inputs(spark, args.input, args.format, dict(args.stored or ())).checked()
+    stored = {table: Stored(path, read_output(spark, path)) for table, path in args.stored or ()}
+    return Inputs(spark, args.input, args.format, stored).checked()
 
 
 def _policy(args: argparse.Namespace) -> PolicySettings:
-    return PolicySettings(args.stats_days, args.revenue_days, tuple(args.cuts), dict(zip(CLASSES, args.z, strict=True)))
+    given = {name: getattr(args, name) for name in vars(PolicySettings())}
+    return PolicySettings(**given | {"cuts": tuple(args.cuts), "z": dict(zip(CLASSES, args.z, strict=True))})
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -54,8 +58,15 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def policy(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish analytics and alerts under your own settings, and show the actions next to the default policy's."""
-    run_policy_trial(_inputs(spark, args), Results(spark, args.output), _policy(args)).show()
+    """Publish analytics and alerts under your own settings, and show them next to those of the defaults."""
+    TRIALS[args.compare](_inputs(spark, args), Results(spark, args.output), _policy(args)).show()
+
+
+def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take in new sales files, corrections and catalog changes, then rebuild stock, policy and reorder alerts."""
+    feeds = _inputs(spark, args)
+    lines = read_landing(spark, args.landing, args.line_end) if args.landing else feeds.read("sales_csv_lines")
+    DailyRefresh(spark, args.output).run(feeds, lines, _policy(args), args.since)
 
 
 def supply(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -112,10 +123,10 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         job, source = CorrectedFillRate(spark, args.output, inputs.sales), inputs.stream("sales_corrections")
     elif args.job == "reorder-alerts":
         points = policy_from_sales(inputs.sales, inputs.catalog, settings=_policy(args))
-        job, source = LiveReorderAlerts(spark, args.output, points), inputs.report_stream()
+        job, source = LiveReorderAlerts(spark, args.output, points, args.critical_fraction), inputs.report_stream()
     else:
         job, source = REPORT_STREAMS[args.job](spark, args.output), inputs.report_stream()
-    job.start(source, args.every, tidy=args.tidy).awaitTermination()
+    job.start(source, args.every).awaitTermination()
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,8 +148,8 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def show(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the first rows of a table that a merge, a stream or the alert job keeps, or write them all as Parquet."""
-    _deliver(StoredTable(spark, args.input).live_rows(), args.output)
+    """Show the first rows of the result in a job's output folder, or write them all as one Parquet table."""
+    _deliver(read_output(spark, args.input), args.output)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -180,6 +191,9 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--revenue-days", type=int, help="days of revenue that decide the classes")
         options.add_argument("--cuts", type=int, nargs=2, metavar=("A", "B"), help="revenue percent that ends a class")
         options.add_argument("--z", type=float, nargs=3, metavar=CLASSES, help="safety factor of each class")
+        options.add_argument("--cover-days", type=int, help="days of mean demand that an action's quantity covers")
+        options.add_argument("--extra-days", type=int, help="days beyond the lead time that an alert's quantity covers")
+        options.add_argument("--critical-fraction", type=float, help="cover under this share of the lead time alarms")
         return options
 
     options = with_policy(command(run))
@@ -192,7 +206,14 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--until", type=date.fromisoformat, help="last run date of a backfill")
     options.add_argument("--redo", action="store_true", help="check finished dates again")
 
-    with_policy(command(policy))
+    options = with_policy(command(refresh))
+    options.add_argument("--landing", help="folder of the sites' CSV files; by default the table sales_csv_lines")
+    options.add_argument("--since", type=date.fromisoformat, help="look for newly reported sales from this date on")
+    allow_crlf(options)
+
+    options = with_policy(command(policy))
+    options.add_argument("--compare", choices=TRIALS, default="actions", help="what to show next to the defaults")
+
     with_policy(command(supply))
     allow_crlf(command(load, any_format=False))
     command(export)
@@ -205,7 +226,6 @@ def build_parser() -> argparse.ArgumentParser:
     options = with_policy(command(stream, any_format=False))
     options.add_argument("job", choices=(*REPORT_STREAMS, "reorder-alerts", "corrected-fill-rate", "csv-intake"))
     options.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'")
-    options.add_argument("--tidy", action="store_true", help="remove files that this run wrote and has compacted")
     allow_crlf(options)
 
     command(query, any_format=False).add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")

@@ -1,28 +1,21 @@
 """The daily reorder check, and the history of its alerts."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwright.operators.past_alerts import urgency_on
+from stockwright.session import side_by_side
+from stockwright.sources.batch_folders import BatchFolders, read_folders
+from stockwright.sources.folders import Folder
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.schemas import DATE, DOUBLE, LONG, TEXT, schema
-from stockwright.sources.stored_table import Layout, StoredTable
-from stockwright.sources.workspace import short_lived_scratch
+from stockwright.sources.workspace import materialize, short_lived_scratch
 
-HISTORY = Layout(
-    schema(
-        run_date=DATE,
-        sku_id=TEXT,
-        abc_class=TEXT,
-        on_hand_units=LONG,
-        reorder_point_units=DOUBLE,
-        days_of_cover=DOUBLE,
-        urgency=TEXT,
-    ),
-    partition="run_date",
-    key=("run_date", "sku_id"),
+ALERT = schema(
+    sku_id=TEXT, abc_class=TEXT, on_hand_units=LONG, reorder_point_units=DOUBLE, days_of_cover=DOUBLE, urgency=TEXT
 )
 DATES_PER_PASS = 7
 
@@ -46,15 +39,18 @@ def run_daily_alerts(
         raise ValueError(f"the last run date, {last}, is before the first, {first}")
     if last > inputs.as_of:
         raise ValueError(f"there are no sales for {last} yet; the latest are for {inputs.as_of}")
-    history = StoredTable(inputs.spark, path, HISTORY)
-    finished = set() if redo else set(history.partitions())
+
+    def store(due: DataFrame, day: date) -> None:
+        BatchFolders(inputs.spark, f"{path}/run_date={day}", ALERT).add(due.where(F.col("run_date") == day))
+
+    finished = {} if redo else _last_checks(inputs.spark, path)
     wanted = (first + timedelta(days=offset) for offset in range((last - first).days + 1))
-    pending = [day for day in wanted if str(day) not in finished]
+    pending = [day for day in wanted if f"run_date={day}" not in finished]
     for start in range(0, len(pending), dates_per_pass):
         dates = pending[start : start + dates_per_pass]
         with short_lived_scratch():
-            due = urgency_on(inputs.sales, inputs.catalog, dates).where("needs_reorder")
-            history.replace(due, [str(day) for day in dates])
+            due = materialize(urgency_on(inputs.sales, inputs.catalog, dates).where("needs_reorder"))
+            side_by_side(inputs.spark, [partial(store, due, day) for day in dates])
     return pending
 
 
@@ -65,4 +61,10 @@ def alert_history(spark: SparkSession, path: str) -> DataFrame:
     """
     previous = F.lag("run_date").over(Window.partitionBy("sku_id").orderBy("run_date"))
     is_new = ~previous.eqNullSafe(F.date_sub("run_date", 1))
-    return StoredTable(spark, path, HISTORY).read().withColumn("is_new", is_new)
+    history = read_folders(spark, path, _last_checks(spark, path).values(), schema(schema(run_date=DATE), ALERT))
+    return history.withColumn("is_new", is_new)
+
+
+def _last_checks(spark: SparkSession, path: str) -> dict[str, str]:
+    """For each date's folder, that of its last finished check."""
+    return {check.partition("/")[0]: check for check in Folder(spark, path).finished("run_date=*/batch=*")}

@@ -1,6 +1,7 @@
 """Taking CSV files in from the sites, and handing tables out as CSV."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -8,63 +9,49 @@ from pyspark.sql import functions as F
 
 from stockwright.operators.csv_lines import counted_lines, settle_lines
 from stockwright.operators.joins import stack
+from stockwright.operators.periods import dates_in, on_dates
 from stockwright.operators.stock import inventory_snapshot
 from stockwright.session import side_by_side
 from stockwright.sources.csv_files import read_csv, write_csv
 from stockwright.sources.folders import Folder
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.landing import read_landing
-from stockwright.sources.schemas import INPUTS, LONG, SALES, SALES_KEY, TEXT, conform, schema
-from stockwright.sources.stored_table import Layout, StoredTable
+from stockwright.sources.loaded_sales import COUNTED_LINE, LoadedSales
+from stockwright.sources.schemas import INPUTS, SALES_KEY, TEXT, conform
 from stockwright.sources.workspace import materialize
 
-LINE = schema(file_name=TEXT, line=TEXT)
-VALID_LINES = Layout(schema(LINE, SALES, copies=LONG), "date", [*LINE.names, *SALES.names], {"copies": "max(copies)"})
-LOADED_SALES = Layout(SALES, "date", SALES_KEY)
-# Conflicts are kept by the date that their line starts with, because each load judges its dates afresh.
-QUARANTINE = Layout(
-    schema(LINE, reason=TEXT, copies=LONG),
-    "if(reason = 'conflict', left(line, 10), reason)",
-    [*LINE.names, "reason"],
-    {"copies": "max(copies)"},
-)
 SOURCE_TABLES = ("daily_sales", "sku_master", "inventory_snapshot", "fulfillment_centers")
 
 
-def quarantine_lines(rejected: DataFrame, path: str) -> DataFrame:
-    """Store rejected lines in place of those of an earlier run, and return them as stored."""
-    quarantine = StoredTable(rejected.sparkSession, path, QUARANTINE)
-    quarantine.replace(rejected)
-    return quarantine.read()
+def load_sales_files(spark: SparkSession, landing: str, output: str, line_end: str = "\n") -> DataFrame:
+    """:func:`load_sales_lines` from a landing folder into ``output``. Returns all the sales loaded there so far."""
+    if Folder(spark, output).holds("daily_sales.parquet"):
+        raise FileExistsError(f"{output} holds plain Parquet sales, which the loaded table would hide")
+    loaded = LoadedSales(spark, output)
+    load_sales_lines(read_landing(spark, landing, line_end), loaded)
+    return loaded.read()
 
 
-def load_sales_files(spark: SparkSession, landing: str, output: str, line_end: str = "\n") -> DataFrame:
-    """Load a landing folder into the stored table ``<output>/daily_sales``, partitioned by date, and return that.
+def load_sales_lines(lines: DataFrame, loaded: LoadedSales) -> None:
+    """Add the rows of valid lines to the ``loaded`` sales, partitioned by date, and quarantine the other lines.
 
     The valid lines of all loads are kept, and each date that gets a new one is judged again from all of them. So
-    the table and ``<output>/quarantine`` do not depend on which files came first or together: a late line that
-    contradicts a loaded row takes it out. A rerun writes no rows, and one after a stop completes the load.
+    the sales and the quarantine do not depend on which files came first or together: a late line that contradicts
+    a loaded row takes it out. A rerun writes no rows, and one after a stop completes the load.
     """
-    if Folder(spark, output).holds("daily_sales.parquet"):
-        raise FileExistsError(f"{output} holds plain Parquet sales, which the loaded table would hide")
-    layouts = {"valid_lines": VALID_LINES, "daily_sales": LOADED_SALES, "quarantine": QUARANTINE}
-    known, sales, quarantine = (StoredTable(spark, f"{output}/{name}", layout) for name, layout in layouts.items())
-
-    def unseen(lines: DataFrame, table: StoredTable) -> DataFrame:
-        if not table.exists():
-            return lines
-        return lines.join(table.read_matching(lines, LINE.names), [*LINE.names, "copies"], "left_anti")
-
-    counted = counted_lines(read_landing(spark, landing, line_end))
-    valid = unseen(counted.where("reason IS NULL"), known)
-    dates = known.partitions_of(valid)
-    claims = materialize(VALID_LINES.combined(stack([known.as_written(dates), valid]))) if known.exists() else valid
+    counted, known = counted_lines(lines), loaded.valid_lines.read()
+    claims = valid = counted.where("reason IS NULL")
+    if loaded.valid_lines.finished():
+        valid = materialize(valid.join(on_dates(known, dates_in(valid)), COUNTED_LINE.names, "left_anti"))
+        claims = stack([on_dates(known, dates_in(valid)), valid])
     accepted, disputed = settle_lines(claims)
-    rejected = stack([disputed, unseen(counted.where("reason IS NOT NULL"), quarantine)])
-    side_by_side(spark, [partial(sales.replace, accepted, dates), partial(quarantine.replace, rejected, dates)])
+    rejected = stack([disputed, counted.where("reason IS NOT NULL")])
+    newly_accepted = accepted.join(on_dates(loaded.accepted.read(), dates_in(valid)), SALES_KEY, "left_anti")
+    newly_rejected = rejected.join(loaded.quarantine.read(), COUNTED_LINE.names, "left_anti")
+    writes = [partial(loaded.accepted.add, newly_accepted), partial(loaded.quarantine.add, newly_rejected)]
+    side_by_side(lines.sparkSession, writes)
     # Lines count as seen only now, so that a load which stopped earlier finds the same dates to judge.
-    known.append(valid)
-    return sales.read()
+    loaded.valid_lines.add(valid)
 
 
 def export_source_tables(inputs: Inputs, folder: str, tables: Sequence[str] = SOURCE_TABLES) -> Inputs:
@@ -74,9 +61,9 @@ def export_source_tables(inputs: Inputs, folder: str, tables: Sequence[str] = SO
     return copies
 
 
-def publish_book_stock(inputs: Inputs, folder: str) -> DataFrame:
+def publish_book_stock(inputs: Inputs, folder: str, as_of: date | None = None) -> DataFrame:
     """Publish the last day's book stock as the CSV table ``inventory_snapshot``, and return it as written."""
-    stock = inventory_snapshot(inputs.sales, inputs.catalog, inputs.as_of)
+    stock = inventory_snapshot(inputs.sales, inputs.catalog, as_of or inputs.as_of)
     path, layout = Inputs(inputs.spark, folder, "csv").path("inventory_snapshot"), INPUTS["inventory_snapshot"]
     write_csv(conform(stock, layout), path)
     return read_csv(inputs.spark, path, layout)

@@ -1,7 +1,8 @@
 """Keeping the stored sales, catalog and weekly demand in step with corrections and updates.
 
-Stored rows remember the version of their last change, and deleted ones stay behind as markers. So changes
-may come in any order and any number of batches, and one that is applied again changes nothing.
+The original rows stay as they were written. A merge adds a folder with the changes that are newer than the stored
+ones, deletes included, and the current table is the originals without the changed keys, plus the winning changes.
+So changes may come in any order and any number of batches, and one that is applied again writes nothing.
 """
 
 from datetime import date, timedelta
@@ -11,105 +12,85 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.dates import week_start
 from stockwright.functions.weekdays import DAYS
-from stockwright.operators.changes import CATALOG_UPDATES, SALES_CORRECTIONS, apply_corrections
+from stockwright.operators.changes import (
+    CATALOG_UPDATES,
+    SALES_CORRECTIONS,
+    ChangeFeed,
+    apply_corrections,
+    unreported,
+    without_days,
+)
 from stockwright.operators.demand import weekly_demand
 from stockwright.operators.joins import lookup, stack
 from stockwright.operators.periods import dates_in, on_dates
-from stockwright.sizes import estimated_bytes
-from stockwright.sources.schemas import CATALOG, FLAG, INPUTS, PAIR, SALES, SALES_KEY, SKU_WEEK, WEEKLY_DEMAND, schema
-from stockwright.sources.stored_table import Layout, StoredTable, by_hash
+from stockwright.sources.batch_folders import BatchFolders
+from stockwright.sources.schemas import CATALOG, INPUTS, SALES, SALES_KEY, SKU_WEEK, WEEKLY_DEMAND
 from stockwright.sources.workspace import materialize
 
-# A date with more stored bytes than this is merged by several tasks, split by SKU and site.
-SLICE_BYTES = 128 * 2**20
-
 
 class CorrectedSales:
-    """The sales table with audit corrections merged in, partitioned by date."""
-
-    LAYOUT = Layout(schema(INPUTS["sales_corrections"], was_reported=FLAG), "date", SALES_CORRECTIONS.key)
+    """The reported sales, partitioned by date, and the audit corrections that apply to them."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, self.LAYOUT)
+        self.reports = BatchFolders(spark, f"{path}/reports", SALES, "date")
+        self.corrections = BatchFolders(spark, f"{path}/corrections", INPUTS["sales_corrections"])
 
     def start_from(self, sales: DataFrame) -> None:
-        """Store the reported rows, once each, unless the table already exists."""
-        if not self.table.exists():
+        """Store the reported rows, once each, unless some are stored already."""
+        if not self.reports.finished():
             self.add_reports(sales)
 
     def add_reports(self, sales: DataFrame) -> None:
         """Store the reported rows that the table lacks. A correction that came before its row still wins."""
-        reported = sales.select(SALES.names).distinct().withColumn("was_reported", F.lit(True))
-        if self.table.exists():
-            reported = materialize(reported)
-            held = self.table.read_around(reported).join(reported, SALES_KEY, "left_semi")
-            self.table.upsert(held.where("NOT was_reported").withColumn("was_reported", F.lit(True)))
-            reported = reported.join(held, SALES_KEY, "left_anti")
-        self.table.append(SALES_CORRECTIONS.unchanged(reported))
+        reported = sales.select(SALES.names).distinct()
+        self.reports.add(unreported(reported, self.reports.read()) if self.reports.finished() else reported)
 
     def merge(self, corrections: DataFrame) -> None:
-        """Apply updates, inserts and deletes. Only dates on which something changes are rewritten, in one shuffle."""
-        winners = SALES_CORRECTIONS.winners(corrections)
-        nearby = self.table.read_around(winners)
-        newer = SALES_CORRECTIONS.not_yet_applied(nearby.where("correction_id IS NOT NULL"), winners)
-        changes = materialize(newer.drop("replaced").withColumn("was_reported", F.lit(False)))
-        if dates := dates_in(changes):
-            slices = estimated_bytes(nearby) // (len(dates) * SLICE_BYTES) + 1
-            values = [name for name in winners.columns if name not in (*SALES_KEY, *SALES_CORRECTIONS.version)]
-            merged = (
-                stack([on_dates(nearby, dates), changes])
-                .withColumn("slice", F.pmod(F.xxhash64(*PAIR), F.lit(slices)))
-                .repartition("date", "slice")
-                .groupBy(*SALES_KEY, "slice")
-                .agg(
-                    F.max(F.struct(*SALES_CORRECTIONS.version, *values)).alias("winner"),
-                    F.bool_or("was_reported").alias("was_reported"),
-                )
-                .select(*SALES_KEY, "winner.*", "was_reported")
-            )
-            self.table.replace(merged, map(str, dates), clustered=True)
+        """Apply updates, inserts and deletes, without reading or rewriting any reported row."""
+        _add_newer(SALES_CORRECTIONS, self.corrections, corrections)
 
     def read(self) -> DataFrame:
         """The current rows, with an ``origin`` of ``original``, ``updated`` or ``inserted``."""
-        origin = F.when(F.isnull("correction_id"), "original").when(F.col("was_reported"), "updated")
-        return self.table.live_rows().select(*SALES.names, origin.otherwise("inserted").alias("origin"))
+        reports, winners = self.reports.read(), SALES_CORRECTIONS.winners(self.corrections.read())
+        standing = winners.where("NOT is_deleted").select(SALES.names)
+        replaced = reports.join(standing, SALES_KEY, "left_semi").selectExpr(*SALES_KEY, "'updated' AS origin")
+        corrected = standing.join(replaced, SALES_KEY, "left").fillna({"origin": "inserted"})
+        return without_days(reports, winners).withColumn("origin", F.lit("original")).unionByName(corrected)
 
 
 class UpdatedCatalog:
-    """The catalog with the merchandising system's changes merged in."""
-
-    LAYOUT = Layout(INPUTS["sku_updates"], by_hash("sku_id"), CATALOG_UPDATES.key)
+    """The catalog, and the merchandising system's changes to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, self.LAYOUT)
+        self.listings = BatchFolders(spark, f"{path}/listings", CATALOG)
+        self.updates = BatchFolders(spark, f"{path}/updates", INPUTS["sku_updates"])
 
     def start_from(self, catalog: DataFrame) -> None:
-        """Store the catalog unless the table already exists."""
-        if not self.table.exists():
-            self.table.replace(CATALOG_UPDATES.unchanged(catalog))
+        """Store the catalog's rows of the SKUs that have none yet. Their updates win, earlier ones too."""
+        unlisted = catalog.join(self.listings.read(), "sku_id", "left_anti")
+        if not unlisted.isEmpty():
+            self.listings.add(unlisted)
 
     def merge(self, updates: DataFrame) -> None:
         """Apply changes, new listings and delistings."""
-        changes = CATALOG_UPDATES.not_yet_applied(self.table.read(), CATALOG_UPDATES.winners(updates))
-        self.table.upsert(changes.drop("replaced"))
+        _add_newer(CATALOG_UPDATES, self.updates, updates)
 
     def read(self) -> DataFrame:
         """The listed SKUs, with the ``last_update_id`` of those that were changed."""
-        return self.table.live_rows().select(*CATALOG.names, F.col("update_id").alias("last_update_id"))
+        current = CATALOG_UPDATES.latest(stack([self.updates.read(), CATALOG_UPDATES.unchanged(self.listings.read())]))
+        return current.where("NOT is_deleted").select(*CATALOG.names, F.col("update_id").alias("last_update_id"))
 
 
 class WeeklyDemandTable:
-    """Weekly demand with re-sent rows counted once, partitioned by week."""
-
-    LAYOUT = Layout(WEEKLY_DEMAND, "week_start", SKU_WEEK)
+    """Weekly demand with re-sent rows counted once, and the SKU-weeks redone since. An emptied one has null demand."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, self.LAYOUT)
+        self.initial = BatchFolders(spark, f"{path}/initial_weeks", WEEKLY_DEMAND)
+        self.redone = BatchFolders(spark, f"{path}/redone_weeks", WEEKLY_DEMAND)
 
     def start_from(self, sales: DataFrame) -> None:
         """Build the table from the sales unless it already exists."""
-        if not self.table.exists():
-            self.table.replace(weekly_demand(sales, count_copies=False))
+        self.initial.add(weekly_demand(sales, count_copies=False), 0)
 
     def refresh(self, sales: DataFrame, corrections: DataFrame, since: date | None = None) -> DataFrame:
         """Redo the SKU-weeks that ``corrections`` or the sales ``since`` a date touch, and drop emptied ones.
@@ -117,15 +98,28 @@ class WeeklyDemandTable:
         ``corrections`` must hold every correction of those SKU-weeks that ``sales`` does not reflect.
         Returns the whole table, with ``previous_demand_units`` and whether a row was ``touched``.
         """
-        before = self.table.read().selectExpr(*SKU_WEEK, "demand_units AS previous_demand_units")
+        before = self.read().selectExpr(*SKU_WEEK, "demand_units AS previous_demand_units")
         changes = stack([corrections, sales.where(F.col("date") >= since)]) if since else corrections
         touched = materialize(changes.select("sku_id", week_start().alias("week_start")).distinct())
         in_reach = on_dates(sales, [week + timedelta(day) for week in dates_in(touched, "week_start") for day in DAYS])
         affected = lookup(in_reach.withColumn("week_start", week_start()), touched, SKU_WEEK, "left_semi")
-        self.table.upsert(weekly_demand(apply_corrections(affected, corrections), count_copies=False), scope=touched)
+        rebuilt = weekly_demand(apply_corrections(affected, corrections), count_copies=False)
+        self.redone.add(touched.join(rebuilt, SKU_WEEK, "left"))
         return (
-            self.table.read()
+            self.read()
             .join(before, SKU_WEEK, "left")
             .join(touched.withColumn("touched", F.lit(True)), SKU_WEEK, "left")
             .fillna({"touched": False})
         )
+
+    def read(self) -> DataFrame:
+        """The current demand and promotion flag of every SKU-week that has rows."""
+        latest = ChangeFeed(SKU_WEEK, ["batch"]).latest(self.redone.read_with_batch()).drop("batch")
+        untouched = self.initial.read().join(self.redone.read(), SKU_WEEK, "left_anti")
+        return untouched.unionByName(latest.where("demand_units IS NOT NULL"))
+
+
+def _add_newer(feed: ChangeFeed, stored: BatchFolders, changes: DataFrame) -> None:
+    newer = materialize(feed.newer_than(stored.read(), feed.winners(changes)))
+    if not newer.isEmpty():
+        stored.add(newer)

@@ -10,7 +10,7 @@ from stockwright.jobs.report import Report, report_datasets
 from stockwright.models.selection import CANDIDATES
 from stockwright.models.trees import TreeLearner
 from stockwright.operators.policy import PolicySettings
-from stockwright.sources.folders import Folder, Journal
+from stockwright.sources.folders import Folder, RunNotes
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.results import Results
 
@@ -38,7 +38,7 @@ class ReplenishmentRun:
         self.settings = settings
         self.results = Results(inputs.spark, f"{output}/results")
         self.report = Report(inputs.spark, f"{output}/report")
-        self._progress = Journal(inputs.spark, f"{output}/progress")
+        self._progress = RunNotes(inputs.spark, f"{output}/progress")
 
     def run(self) -> list[str]:
         """Run the stages that are not yet finished for these inputs and settings, and return their names."""
@@ -89,7 +89,7 @@ class ReplenishmentRun:
         elif stage == "forecasting":
             run_baseline_forecasting(inputs, results)
         elif stage == "automation":
-            run_automation(inputs, results)
+            run_automation(inputs, results, self.settings)
         else:
             accuracy = "model_comparison" if self.candidates else "baseline_accuracy"
             self.report.export(report_datasets(inputs, results, accuracy, self.settings), self.report_format)

@@ -12,7 +12,7 @@ from stockwright.operators.impact import impact_metrics
 from stockwright.operators.policy import PolicySettings, align_to_catalog, reorder_points_stepwise
 from stockwright.session import side_by_side
 from stockwright.sources.csv_files import read_csv, write_csv
-from stockwright.sources.folders import Folder, Journal, replacing
+from stockwright.sources.folders import Folder, RunNotes, replacing
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.results import Results
 from stockwright.sources.workspace import materialize
@@ -38,7 +38,7 @@ class Report:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self._contents = Journal(spark, f"{folder}/_contents")
+        self._contents = RunNotes(spark, f"{folder}/_contents")
 
     def export(self, datasets: dict[str, DataFrame], format: str = "parquet") -> None:
         """Write the datasets in place of an earlier report. Until all are written the report lists none.

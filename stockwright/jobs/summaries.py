@@ -8,27 +8,27 @@ from pyspark.sql.types import BinaryType
 
 from stockwright.functions.dates import week_start
 from stockwright.operators.estimates import stockout_reach, stockout_summaries
+from stockwright.sources.batch_folders import BatchFolders
 from stockwright.sources.schemas import DATE, LONG, TEXT, schema
-from stockwright.sources.stored_table import Layout, StoredTable
 
+SUMMARY = schema(region=TEXT, week_start=DATE, lost_units=LONG, skus=BinaryType())
 
-class StockoutSummaries:
-    """One sketch of at most 16 KB per region and week. A week is always replaced as a whole."""
 
-    LAYOUT = Layout(
-        schema(region=TEXT, week_start=DATE, lost_units=LONG, skus=BinaryType()), "year(week_start)", ["week_start"]
-    )
+class StockoutSummaries:
+    """One sketch of at most 16 KB per region and week. That is so little that every update writes them all."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, self.LAYOUT)
+        self.editions = BatchFolders(spark, path, SUMMARY)
 
     def update(self, sales: DataFrame, sites: DataFrame, since: date | None = None) -> None:
-        """Summarize all weeks, or only those from the week of ``since`` on."""
+        """Summarize all weeks, or only those from the week of ``since`` on and keep the earlier ones."""
         if since is None:
-            self.table.replace(stockout_summaries(sales, sites))
+            self.editions.add(stockout_summaries(sales, sites))
         else:
-            self.table.upsert(stockout_summaries(sales.where(F.col("date") >= week_start(F.lit(since))), sites))
+            first_week = week_start(F.lit(since))
+            kept = self.editions.read_last().where(F.col("week_start") < first_week)
+            self.editions.add(kept.unionByName(stockout_summaries(sales.where(F.col("date") >= first_week), sites)))
 
     def reach(self, weeks: int = 12) -> DataFrame:
         """Estimated distinct SKUs with lost sales per region, in each week and in the ``weeks`` that end with it."""
-        return stockout_reach(self.table.read(), weeks)
+        return stockout_reach(self.editions.read_last(), weeks)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.operators.joins import lookup
+from stockwright.operators.periods import dates_in, is_on, on_dates
 from stockwright.sources.schemas import SALES, SALES_KEY
 from stockwright.sources.workspace import materialize
 
@@ -32,13 +33,13 @@ class ChangeFeed:
         """:meth:`latest`, stored so that a join knows its size and spares the other side a shuffle if it can."""
         return materialize(self.latest(changes))
 
-    def not_yet_applied(self, stored: DataFrame, winners: DataFrame) -> DataFrame:
-        """The :meth:`winners` that are newer than the stored row, with that row in the struct ``replaced``.
+    def newer_than(self, stored: DataFrame, winners: DataFrame) -> DataFrame:
+        """The :meth:`winners` that beat all ``stored`` rows of their key, with the best of those as ``replaced``.
 
-        ``stored`` has one row per key, deleted keys included, and a null version where never changed.
+        ``stored`` includes deletes, and has a null version where a row was never changed.
         """
         key = list(self.key)
-        held = stored.join(winners, key, "left_semi")
+        held = self.latest(stored.join(winners, key, "left_semi"))
         replaced = F.struct(*[name for name in stored.columns if name not in key]).alias("replaced")
         newer = F.struct(*self.version) > F.struct(*[F.col(f"replaced.{name}").alias(name) for name in self.version])
         return winners.join(held.select(*key, replaced), key, "left").where(newer)
@@ -53,3 +54,17 @@ def apply_corrections(sales: DataFrame, corrections: DataFrame) -> DataFrame:
     winners = SALES_CORRECTIONS.latest(corrections)
     untouched = lookup(sales.select(SALES.names), winners.select(*SALES_KEY), SALES_KEY, "left_anti", derived=True)
     return untouched.unionByName(winners.where("NOT is_deleted").select(SALES.names))
+
+
+def unreported(reports: DataFrame, sales: DataFrame) -> DataFrame:
+    """The ``reports`` whose date, SKU and site ``sales`` lacks. Only their dates of the sales are read."""
+    reports = materialize(reports)
+    # Asking first which sales are repeated lets a few reports be broadcast, and spares the sales a shuffle.
+    repeated = on_dates(sales, dates_in(reports)).join(reports, SALES_KEY, "left_semi")
+    return reports.join(repeated, SALES_KEY, "left_anti")
+
+
+def without_days(sales: DataFrame, changed: DataFrame) -> DataFrame:
+    """Distinct ``sales`` but for the dates, SKUs and sites in ``changed``. Dates without a change skip the join."""
+    is_touched = is_on(dates_in(changed))
+    return sales.where(~is_touched).unionByName(sales.where(is_touched).join(changed, SALES_KEY, "left_anti"))

@@ -6,7 +6,7 @@ A window's ends are looked up once and used as literals, so that the filter reac
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import week_start, window_start
@@ -37,10 +37,15 @@ def dates_in(df: DataFrame, column: str = "date") -> list[date]:
     return [day for (day,) in df.select(column).distinct().collect()]
 
 
+def is_on(dates: Iterable[date]) -> Column:
+    """Whether a row's date is one of these."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates))
+    return F.expr(f"date IN ({listed})" if listed else "false")
+
+
 def on_dates(df: DataFrame, dates: Iterable[date]) -> DataFrame:
     """The rows of some dates. Unlike a range, this skips the partitions between dates that lie far apart."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates))
-    return df.where(f"date IN ({listed})" if listed else "false")
+    return df.where(is_on(dates))
 
 
 def calendar_features(df: DataFrame, column: str = "date", first_day: date | None = None) -> DataFrame:

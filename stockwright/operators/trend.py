@@ -45,9 +45,14 @@ def trend_ratio(
     )
 
 
-def trend_signals(weekly: DataFrame, spike_ratio: float = 1.5, drop_ratio: float = 0.5) -> DataFrame:
-    """For each SKU with three weeks or more, whether its latest one is a spike, a drop or normal."""
+def with_signals(weekly: DataFrame, spike_ratio: float = 1.5, drop_ratio: float = 0.5) -> DataFrame:
+    """Add each week's trend, and whether it is a spike, a drop or normal. A SKU's first two weeks have no trend."""
     ratio = F.col("ratio_to_trend")
     signal = F.when(ratio >= spike_ratio, SPIKE).when(ratio <= drop_ratio, DROP).otherwise("NORMAL")
-    latest = latest_per_sku(_with_trend(weekly, TREND_WEEKS, MIN_TREND_WEEKS))
-    return latest.where("trend_units IS NOT NULL").select(*TREND_COLUMNS, signal.alias("signal"))
+    return _with_trend(weekly, TREND_WEEKS, MIN_TREND_WEEKS).drop("weeks", "recent_units").withColumn("signal", signal)
+
+
+def trend_signals(weekly: DataFrame, spike_ratio: float = 1.5, drop_ratio: float = 0.5) -> DataFrame:
+    """For each SKU with three weeks or more, whether its latest one is a spike, a drop or normal."""
+    latest = latest_per_sku(with_signals(weekly, spike_ratio, drop_ratio))
+    return latest.where("trend_units IS NOT NULL").select(*TREND_COLUMNS, "signal")

@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.dates import window_start
 from stockwright.jobs import analytics, automation, daily_alerts, exchange, forecasting, merges, report
-from stockwright.jobs.policy_trial import run_policy_trial
+from stockwright.jobs.daily_refresh import DailyRefresh
+from stockwright.jobs.policy_trial import run_cover_trial, run_policy_trial
 from stockwright.jobs.replenishment import ReplenishmentRun
 from stockwright.operators.baselines import baseline_next_week_forecast
-from stockwright.operators.csv_lines import rejected_lines
 from stockwright.operators.policy import PolicySettings
 from stockwright.operators.quality import control_totals
-from stockwright.plans.alerts import OPEN_ALERTS_SQL, past_checks_sql, reorder_alerts_sql
+from stockwright.plans.alerts import (
+    ALERT_MESSAGE,
+    OPEN_ALERTS_SQL,
+    REORDER_ALERTS_SQL,
+    past_checks_sql,
+    reorder_alerts_sql,
+)
 from stockwright.plans.backtests import IMPACT_METRICS_SQL
 from stockwright.plans.demand import DEMAND_STATS_SQL, weekly_demand_sql
 from stockwright.plans.forecasting import BASELINE_ACCURACY_SQL, TOP_FORECASTS_SQL, history
@@ -36,11 +42,14 @@ from stockwright.plans.service import FILL_RATE_BY_CLASS_SQL, NETWORK_FILL_RATE_
 from stockwright.plans.sql import DISTINCT_SALES, LAST_DAY, SALES_COLUMNS, WEEK_START
 from stockwright.session import side_by_side
 from stockwright.sources.inputs import Inputs
+from stockwright.sources.loaded_sales import LoadedSales
 from stockwright.sources.results import Results
 from stockwright.sources.workspace import scratch_folder
 
 # A policy that follows recent demand more closely, and spends more of its safety stock on fewer SKUs.
 RESPONSIVE_POLICY = PolicySettings(stats_days=56, revenue_days=182, cuts=(70, 90), z={"A": 2.33, "B": 1.88, "C": 1.04})
+# A policy that orders four weeks at a time, looks less far along the forecast, and raises the alarm earlier.
+LONG_COVER_POLICY = PolicySettings(cover_days=28, extra_days=7, critical_fraction=0.75)
 
 CHECKED_LINES = """
 WITH split AS (
@@ -83,8 +92,9 @@ def _control_totals_sql(label: str, datasets: dict[str, tuple[str, str]]) -> str
 
 def sales_csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV lines that the load rejects, with the reason, so that sites can repair and resend them."""
-    rejected = rejected_lines(Inputs(spark, folder).read("sales_csv_lines"))
-    return exchange.quarantine_lines(rejected, f"{scratch_folder(spark)}/quarantine")
+    loaded = LoadedSales(spark, scratch_folder(spark))
+    exchange.load_sales_lines(Inputs(spark, folder).read("sales_csv_lines"), loaded)
+    return loaded.rejected()
 
 
 SALES_CSV_QUARANTINE_SQL = f"""
@@ -154,6 +164,26 @@ LEFT JOIN ({REORDER_ACTIONS_SQL}) usual USING (sku_id)
 """
 
 
+def cover_settings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish actions and alerts under other covers, and return their quantities and urgencies next to the defaults."""
+    return run_cover_trial(Inputs(spark, folder), _scratch_results(spark), LONG_COVER_POLICY)
+
+
+COVER_SETTINGS_JOB_SQL = f"""
+WITH points AS MATERIALIZED ({REORDER_POINTS_SQL}),
+alerts AS (
+    SELECT *, if(needs_reorder, {ALERT_MESSAGE}, '') AS alert_message
+    FROM ({reorder_alerts_sql("FROM points", extra_days=7, critical_fraction=0.75)}))
+SELECT sku_id, actions.abc_class, actions.action, actions.suggested_order_qty AS cover_order_qty,
+       alerts.suggested_order_qty AS forecast_order_qty, alerts.urgency, alert_message,
+       usual_actions.suggested_order_qty AS default_cover_order_qty,
+       usual_alerts.suggested_order_qty AS default_forecast_order_qty, usual_alerts.urgency AS default_urgency
+FROM ({reorder_actions_sql("FROM points", cover_days=28)}) actions
+JOIN ({reorder_actions_sql("FROM points")}) usual_actions USING (sku_id)
+LEFT JOIN alerts USING (sku_id) LEFT JOIN ({reorder_alerts_sql("FROM points")}) usual_alerts USING (sku_id)
+"""
+
+
 def forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the forecasting stage, and return next week's demand per SKU as published."""
     results = _scratch_results(spark)
@@ -291,3 +321,36 @@ FROM ({weekly_demand_sql(f"({MERGE_SALES_CORRECTIONS_SQL})")}) rebuilt
 LEFT JOIN ({weekly_demand_sql(f"({DISTINCT_SALES})")}) stored USING (sku_id, week_start)
 LEFT JOIN corrected USING (sku_id, week_start)
 """
+
+
+def daily_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the sites' files, apply corrections and catalog changes, and return the alerts on the refreshed tables."""
+    feeds = Inputs(spark, folder)
+    return DailyRefresh(spark, scratch_folder(spark)).run(feeds, feeds.read("sales_csv_lines")).select(
+        "sku_id",
+        "as_of_date",
+        "abc_class",
+        "supplier_lead_time_days",
+        "avg_daily_demand",
+        "reorder_point_units",
+        "on_hand_units",
+        "days_of_cover",
+        "forecast_demand_units",
+        "urgency",
+        "suggested_order_qty",
+    )
+
+
+DAILY_REFRESH_JOB_SQL = f"""
+WITH from_files AS MATERIALIZED (SELECT DISTINCT {SALES_COLUMNS} FROM ({JUDGED_LINES}) WHERE reason IS NULL),
+with_files AS MATERIALIZED (
+    FROM ({DISTINCT_SALES}) ANTI JOIN from_files USING (date, sku_id, fc_id) UNION ALL FROM from_files),
+current_facts AS MATERIALIZED (WITH daily_sales AS (FROM with_files) FROM ({MERGE_SALES_CORRECTIONS_SQL})),
+current_skus AS MATERIALIZED ({MERGE_CATALOG_UPDATES_SQL})
+FROM (
+    WITH daily_sales AS (FROM current_facts), sku_master AS (FROM current_skus),
+    inventory_snapshot AS ({BUILD_INVENTORY_SNAPSHOT_SQL})
+    SELECT sku_id, {LAST_DAY} AS as_of_date, abc_class, supplier_lead_time_days, avg_daily_demand,
+           reorder_point_units, on_hand_units, days_of_cover, forecast_demand_units, urgency, suggested_order_qty
+    FROM ({REORDER_ALERTS_SQL}))
+"""

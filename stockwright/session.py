@@ -17,6 +17,11 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # By default each of a table's hundreds of date folders is listed by a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # The streams' keyed state grows with the catalog, so it is kept off the heap and saved as changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Rows on their way to Python are held twice outside the heap, which adds up for long texts.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Recording the Python call site of every column expression costs several JVM calls apiece.

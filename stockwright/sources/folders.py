@@ -2,8 +2,6 @@
 
 import json
 import uuid
-from bisect import bisect_left
-from collections.abc import Collection
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -38,6 +36,12 @@ class Folder:
         names = (status.getPath().getName() for status in matches)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def finished(self, pattern: str) -> list[str]:
+        """The subfolders that match a glob pattern and hold a finished write, as sorted relative paths."""
+        markers = self._files.globStatus(self._child(f"{pattern}/_SUCCESS")) or []
+        steps = (marker.getPath().toString().split("/") for marker in markers)
+        return sorted("/".join(path[-2 - pattern.count("/") : -1]) for path in steps)
+
     def fingerprint(self) -> list[int]:
         """File count, size and modification time, which change when data is added or rewritten."""
         summary = self._files.getContentSummary(self._root)
@@ -70,62 +74,43 @@ class Folder:
         return self._jvm.org.apache.hadoop.fs.Path(self._root, name)
 
 
-def replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier dataset at ``path``. A path that holds anything else is refused.
+def marked_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer that always marks a finished write with ``_SUCCESS``, since readers rely on that."""
+    return df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
 
-    It always marks a finished write with ``_SUCCESS``, since readers rely on that.
-    """
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A :func:`marked_writer` that replaces an earlier dataset at ``path``. One that holds anything else is refused."""
     others = [name for name in Folder(df.sparkSession, path).names() if not name.startswith("part-")]
     if others:
         raise FileExistsError(f"{path} holds {others[0]}, so it is not a dataset that may be replaced")
-    return df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-
-
-class OwnFolder(Folder):
-    """A folder under a fresh name in ``parent``. Only what this run has put in such a folder is ever removed."""
+    return marked_writer(df).mode("overwrite")
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.name = f"{prefix}-{uuid.uuid4().hex}"
-        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
-    def discard(self, but: Collection[str] = ()) -> None:
-        """Remove the folder, or all its entries but the named ones."""
-        for path in [self._child(name) for name in self.names() if name not in but] if but else [self._root]:
-            self._files.delete(path, True)
-            self._files.cancelDeleteOnExit(path)
-
-
-class Scratch(OwnFolder):
-    """A new folder that is removed when the application ends, if not before."""
+class Scratch(Folder):
+    """A folder under a fresh name in ``parent``, which is removed when the application ends, if not before."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, parent, "stockwright")
+        super().__init__(spark, f"{parent.rstrip('/')}/stockwright-{uuid.uuid4().hex}")
         self.create()
         self._files.deleteOnExit(self._root)
 
+    def discard(self) -> None:
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)
+
 
-class Journal:
-    """JSON notes in one folder, numbered from 1 without gaps. The last one holds the current state."""
+class RunNotes:
+    """Numbered JSON notes in one folder, in which a batch job records how far it has come."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
     def latest(self) -> tuple[int, dict]:
-        """The current number and note, or 0 and an empty note before the first write."""
-        # Probing stays cheap where listing the folder of a long-running stream would not.
-        beyond = 1
-        while not self._lacks(beyond):
-            beyond *= 2
-        number = bisect_left(range(beyond), True, beyond // 2 + 1, key=self._lacks) - 1
-        return number, self._folder.read_note(self._name(number)) if number else {}
+        """The last note and its number, or 0 and an empty note before the first."""
+        names = self._folder.names("*.json")
+        return (int(names[-1].removesuffix(".json")), self._folder.read_note(names[-1])) if names else (0, {})
 
     def write(self, number: int, note: dict) -> None:
         """Add note ``number``; fails if someone else has added it in the meantime."""
-        self._folder.add_note(self._name(number), note)
-
-    def _lacks(self, number: int) -> bool:
-        return not self._folder.holds(self._name(number))
-
-    @staticmethod
-    def _name(number: int) -> str:
-        return f"{number:010d}.json"
+        self._folder.add_note(f"{number:010d}.json", note)

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 from stockwright.operators.periods import latest_date, on_dates
 from stockwright.sources.csv_files import read_csv
 from stockwright.sources.folders import Folder
+from stockwright.sources.loaded_sales import LoadedSales
 from stockwright.sources.schemas import INPUTS, SALES_REPORTS, conform
-from stockwright.sources.stored_table import StoredTable
 
 FORMATS = ("parquet", "csv")
 STREAM_OPTIONS = {
@@ -29,35 +29,42 @@ def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
     return spark.readStream.schema(schema).options(**STREAM_OPTIONS)
 
 
+class Stored(NamedTuple):
+    """A job's current ``rows``, and the ``path`` at which it keeps them."""
+
+    path: str
+    rows: DataFrame
+
+
 @dataclass
 class Inputs:
     """Tables named ``<folder>/<table>.<format>``, each one file or a folder of files.
 
-    ``stored`` maps a table's name to a stored table to read in its place, such as the sales with corrections
-    merged in. A stored table at ``<folder>/<table>``, as the CSV load keeps one, needs no such entry.
+    ``stored`` maps a table's name to a job's output to read in its place, such as the sales with corrections
+    merged in. The sales that a CSV load keeps in ``folder`` itself need no such entry.
     """
 
     spark: SparkSession
     folder: str
     format: str = "parquet"
-    stored: Mapping[str, str] = field(default_factory=dict)
+    stored: Mapping[str, Stored] = field(default_factory=dict)
 
     def __post_init__(self):
         if self.format not in FORMATS:
             raise ValueError(f"input format must be one of {FORMATS}, not {self.format!r}")
         if unknown := self.stored.keys() - INPUTS.keys():
             raise ValueError(f"there is no input table named {min(unknown)}")
-        folder = Folder(self.spark, self.folder)
-        found = {table: f"{self.folder}/{table}" for table in INPUTS if folder.holds(f"{table}/journal")}
-        self.stored = found | dict(self.stored)
+        if "daily_sales" not in self.stored and Folder(self.spark, self.folder).holds("valid_lines"):
+            loaded = Stored(f"{self.folder}/daily_sales", LoadedSales(self.spark, self.folder).read())
+            self.stored = {"daily_sales": loaded, **self.stored}
 
     def path(self, table: str) -> str:
-        return self.stored.get(table, f"{self.folder}/{table}.{self.format}")
+        return self.stored[table].path if table in self.stored else f"{self.folder}/{table}.{self.format}"
 
     def read(self, table: str) -> DataFrame:
         """A table under its declared schema."""
         if table in self.stored:
-            return conform(StoredTable(self.spark, self.path(table)).live_rows(), INPUTS[table])
+            return conform(self.stored[table].rows, INPUTS[table])
         if self.format == "csv":
             has_free_text = table != "daily_sales"
             return read_csv(self.spark, self.path(table), INPUTS[table], line_breaks=has_free_text, empty_as_null=True)
@@ -89,7 +96,7 @@ class Inputs:
 
     def _columns(self, table: str) -> list[str]:
         if table in self.stored:
-            return StoredTable(self.spark, self.path(table)).layout.schema.names
+            return self.stored[table].rows.columns
         return self.spark.read.format(self.format).option("header", True).load(self.path(table)).columns
 
     @cached_property

@@ -1 +1 @@
-"""Structured Streaming jobs that keep stored tables current as reports and corrections arrive."""
+"""Structured Streaming jobs that keep their results current as reports and corrections arrive."""

@@ -1,64 +1,87 @@
 """A stream that keeps each SKU's reorder urgency current."""
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from stockwright.operators.alerts import with_urgency
-from stockwright.sources.schemas import DATE, DOUBLE, FLAG, LONG, PAIR, TEXT, schema
-from stockwright.sources.stored_table import Layout, by_hash
+from stockwright.operators.changes import ChangeFeed
+from stockwright.operators.policy import CRITICAL_FRACTION
+from stockwright.sources.schemas import DATE, DOUBLE, FLAG, INT, LONG, PAIR, TEXT, schema
 from stockwright.sources.workspace import materialize
-from stockwright.streaming.job import StreamingJob
-
-SITE_STOCK = Layout(
-    schema(sku_id=TEXT, fc_id=TEXT, date=DATE, closing_stock_units=LONG), by_hash("sku_id"), PAIR
-).latest_by("date")
-ALERTS = Layout(
-    schema(
-        sku_id=TEXT,
-        abc_class=TEXT,
-        reorder_point_units=DOUBLE,
-        on_hand_units=LONG,
-        site_count=LONG,
-        stock_date=DATE,
-        days_of_cover=DOUBLE,
-        needs_reorder=FLAG,
-        urgency=TEXT,
-        batch=LONG,
-    ),
-    by_hash("sku_id"),
-    ["sku_id"],
-).latest_by("batch")
+from stockwright.streaming.job import StreamingJob, thinned
+
+SITE_STOCK = schema(day=INT, units=LONG)
+STOCK_CHANGE = schema(sku_id=TEXT, day=INT, added_units=LONG, added_sites=LONG)
+ALERT = schema(
+    sku_id=TEXT,
+    abc_class=TEXT,
+    reorder_point_units=DOUBLE,
+    on_hand_units=LONG,
+    site_count=LONG,
+    stock_date=DATE,
+    days_of_cover=DOUBLE,
+    needs_reorder=FLAG,
+    urgency=TEXT,
+)
 
 
 class LiveReorderAlerts(StreamingJob):
     """Tracks the latest known stock of each SKU at each site against fixed reorder ``points``.
 
-    The report with the latest date counts, whenever it arrives. Stock is kept per SKU and site, so no
-    single piece of state grows with the number of sites that sell a SKU.
+    The report with the latest date counts, whenever it arrives. The state store has one row per SKU and site, whose
+    changes are summed into one row per SKU. So no piece of state grows with the number of a SKU's sites, and a batch
+    reads and writes only the keys that it has reports for. Reading the result needs no ``points``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, points: DataFrame):
+    keeps_state = True
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        points: DataFrame | None = None,
+        critical_fraction: float = CRITICAL_FRACTION,
+    ):
         super().__init__(spark, folder)
-        self.points = materialize(points)
-        self.site_stock = self.table("site_stock", SITE_STOCK)
-        self.alerts = self.table("alerts", ALERTS)
+        self.points = None if points is None else materialize(points)
+        self.critical_fraction = critical_fraction
+        self.alerts = self.output("alerts", ALERT)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where("closing_stock_units IS NOT NULL").select(SITE_STOCK.schema.names)
+        if self.points is None:
+            raise ValueError("the job needs reorder points to run")
+        return _stock_changes(stream).groupBy("sku_id").agg(
+            F.sum("added_units").alias("on_hand_units"),
+            F.sum("added_sites").alias("site_count"),
+            F.date_from_unix_date(F.max("day")).alias("stock_date"),
+        )
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        reported = materialize(SITE_STOCK.combined(rows))
-        self.site_stock.append(reported, batch)
-        stock = (
-            self.site_stock.read_matching(reported.select("sku_id").distinct(), ["sku_id"])
-            .groupBy("sku_id")
-            .agg(
-                F.sum("closing_stock_units").alias("on_hand_units"),
-                F.count("*").alias("site_count"),
-                F.max("date").alias("stock_date"),
-            )
-        )
-        self.alerts.append(with_urgency(stock.join(self.points, "sku_id")).withColumn("batch", F.lit(batch)), batch)
+        self.alerts.add(with_urgency(rows.join(self.points, "sku_id"), self.critical_fraction), batch)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().drop("batch")
+        return ChangeFeed(["sku_id"], ["batch"]).latest(self.alerts.read_with_batch()).drop("batch")
+
+
+def _stock_changes(reports: DataFrame) -> DataFrame:
+    """For each SKU and site with a newer report than the one in its state, what that adds to the SKU's totals."""
+
+    def newest_per_site(rows: pa.Table) -> pa.Table:
+        return rows.sort_by("day").group_by(PAIR, use_threads=False).aggregate([("day", "last"), ("units", "last")])
+
+    def follow_site(pair: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        day, units = max(report for chunk in chunks for report in zip(chunk["day"].tolist(), chunk["units"].tolist()))
+        is_new = not state.exists
+        known_day, known_units = (day, 0) if is_new else state.get
+        if is_new or day > known_day:
+            state.update((day, units))
+            yield pd.DataFrame([(pair[0], day, units - known_units, int(is_new))], columns=STOCK_CHANGE.names)
+
+    stock = reports.selectExpr(*PAIR, "unix_date(date) AS day", "closing_stock_units AS units").dropna()
+    sites = thinned(stock, newest_per_site).groupBy(*PAIR)
+    return sites.applyInPandasWithState(follow_site, STOCK_CHANGE, SITE_STOCK, "append", "NoTimeout")

@@ -1,52 +1,45 @@
 """Streams that keep weekly demand, and what it says about each SKU's trend, current."""
 
+from collections import Counter
+from collections.abc import Iterator
 from functools import partial
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import ArrayType
 
 from stockwright.functions.dates import last_monday, week_start
 from stockwright.functions.measures import totals
-from stockwright.operators.joins import stack
+from stockwright.operators.changes import ChangeFeed
 from stockwright.operators.periods import latest_date
-from stockwright.operators.trend import TREND_WEEKS, trend_signals
+from stockwright.operators.trend import TREND_WEEKS, with_signals
 from stockwright.session import side_by_side
 from stockwright.sources.schemas import DATE, DOUBLE, INT, LONG, SALES_REPORTS, SKU_WEEK, TEXT, schema
-from stockwright.sources.stored_table import Layout, by_hash, by_month, summed
-from stockwright.sources.workspace import materialize
-from stockwright.streaming.job import StreamingJob
+from stockwright.streaming.job import StreamingJob, thinned
 
 GRACE_DAYS = 14
 
-WEEKS = Layout(
-    schema(sku_id=TEXT, week_start=DATE, row_count=LONG, demand_units=LONG, is_promo_week=INT),
-    by_month("week_start"),
-    SKU_WEEK,
-    summed("row_count", "demand_units") | {"is_promo_week": "max(is_promo_week)"},
-)
-LATE_REPORTS = Layout(SALES_REPORTS, by_month())
-RECENT_WEEKS = Layout(
-    schema(sku_id=TEXT, weeks=ArrayType(schema(week_start=DATE, demand_units=LONG)), last_date=DATE, batch=LONG),
-    by_hash("sku_id"),
-    ["sku_id"],
-).latest_by("batch")
+WEEK = schema(sku_id=TEXT, week_start=DATE, row_count=LONG, demand_units=LONG, is_promo_week=INT)
 SIGNAL = schema(sku_id=TEXT, week_start=DATE, demand_units=LONG, trend_units=DOUBLE, ratio_to_trend=DOUBLE, signal=TEXT)
-SIGNALS = Layout(schema(SIGNAL, judged_up_to=DATE, batch=LONG), by_hash("sku_id"), ["sku_id"]).latest_by("batch")
+TREND_STATE = schema(weeks=ArrayType(INT), demands=ArrayType(LONG), last_day=INT)
+RECENT_WEEK = schema(sku_id=TEXT, weeks_back=INT, week=INT, demand_units=LONG, last_day=INT)
 
 
 class WeeklyDemandStream(StreamingJob):
     """Sums demand per SKU and week. A week closes ``grace_days`` after it ends, and later reports are set aside.
 
     Lateness is judged from each row's own ``reported_at``. A watermark would judge it by the order of
-    arrival, and a replay could then give other totals.
+    arrival, and a replay could then give other totals. A batch writes what it adds to the SKU-weeks that it changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grace_days: int = GRACE_DAYS):
         super().__init__(spark, folder)
         self.grace_days = grace_days
-        self.weeks = self.table("weeks", WEEKS)
-        self.late_reports = self.table("late_reports", LATE_REPORTS)
+        self.weeks = self.output("weeks", WEEK)
+        self.late_reports = self.output("late_reports", SALES_REPORTS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         on_time = F.to_date("reported_at") <= F.date_add(week_start(), 6 + self.grace_days)
@@ -55,48 +48,60 @@ class WeeklyDemandStream(StreamingJob):
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         counted = {"row_count": F.lit(1), "is_promo_week": F.zeroifnull("is_promo_day")}
         writes = [
-            partial(self.weeks.append, rows.where("on_time").withColumns(counted), batch),
-            partial(self.late_reports.append, rows.where("NOT on_time"), batch),
+            partial(self.weeks.add, _per_week(rows.where("on_time").withColumns(counted)), batch),
+            partial(self.late_reports.add, rows.where("NOT on_time"), batch),
         ]
         side_by_side(self.spark, writes)
 
     def result(self) -> DataFrame:
-        return self.weeks.read()
+        return _per_week(self.weeks.read())
 
 
 class TrendMonitor(StreamingJob):
     """Flags SKUs whose latest complete week is far from their trend, and revises that when late rows come.
 
-    Only the weeks of a SKU's trend and the one still running can ever affect its signal again. Nothing older
-    is kept, so the state does not grow with the length of the history. A batch judges only the SKUs that it has
-    rows for, and those whose running week it completes.
+    Only the weeks of a SKU's trend and the one still running can ever affect its signal again, so the state store
+    holds just those. A batch judges the last two weeks of the SKUs that it has rows for. Which of the two is the
+    latest complete one depends on all SKUs, and is settled when the result is read.
     """
 
+    keeps_state = True
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.weeks = self.table("weeks", RECENT_WEEKS)
-        self.signals = self.table("signals", SIGNALS)
+        self.signals = self.output("signals", schema(SIGNAL, last_date=DATE))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("sku_id", week_start().alias("week_start"), "demand_units", stream.date.alias("last_date"))
+        def per_week(rows: pa.Table) -> pa.Table:
+            return rows.group_by(["sku_id", "week"]).aggregate([("demand", "sum"), ("day", "max")])
+
+        def follow_sku(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            weeks, demands, last_day = state.get if state.exists else ([], [], -(2**31))
+            demand = Counter(dict(zip(weeks, demands, strict=True)))
+            for chunk in chunks:
+                last_day = max(last_day, *chunk["day"].tolist())
+                for week, units in zip(chunk["week"].tolist(), chunk["demand"].tolist(), strict=True):
+                    demand[week] += units
+            weeks = sorted(demand, reverse=True)[: TREND_WEEKS + 1]
+            state.update((weeks, [demand[week] for week in weeks], last_day))
+            rows = [(*key, back, week, demand[week], last_day) for back, week in enumerate(weeks)]
+            yield pd.DataFrame(rows, columns=RECENT_WEEK.names)
+
+        days = stream.select("sku_id", F.unix_date(week_start()), F.zeroifnull("demand_units"), F.unix_date("date"))
+        skus = thinned(days.toDF("sku_id", "week", "demand", "day"), per_week).groupBy("sku_id")
+        return skus.applyInPandasWithState(follow_sku, RECENT_WEEK, TREND_STATE, "update", "NoTimeout")
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        last_date, number = F.max("last_date").alias("last_date"), F.lit(batch).alias("batch")
-        reported = materialize(rows.groupBy(*SKU_WEEK).agg(*totals("demand_units"), last_date))
-        skus = reported.select("sku_id")
-        known = self.weeks.read_matching(skus, ["sku_id"]).select("sku_id", F.inline("weeks"), "last_date")
-        latest_first = F.sort_array(F.collect_list(F.struct("week_start", "demand_units")), asc=False)
-        weekly = stack([known, reported]).groupBy(*SKU_WEEK).agg(*totals("demand_units"), last_date)
-        recent = F.slice(latest_first, 1, TREND_WEEKS + 1).alias("weeks")
-        self.weeks.append(weekly.groupBy("sku_id").agg(recent, last_date, number), batch)
-
-        versions = self.weeks.as_written()
-        judged_up_to = latest_date(self.signals.as_written(), "judged_up_to")
-        complete_up_to = last_monday(latest_date(versions, "last_date"))
-        completed = versions.where((versions.last_date > judged_up_to) & (versions.last_date <= complete_up_to))
-        due = self.weeks.read_matching(materialize(skus.union(completed.select("sku_id")).distinct()), ["sku_id"])
-        signals = trend_signals(due.select("sku_id", F.inline("weeks")).where(F.col("week_start") < complete_up_to))
-        self.signals.append(signals.select("*", F.lit(complete_up_to).alias("judged_up_to"), number), batch)
+        dates = {"week_start": F.date_from_unix_date("week"), "last_date": F.date_from_unix_date("last_day")}
+        self.signals.add(with_signals(rows.withColumns(dates)).where("weeks_back < 2"), batch)
 
     def result(self) -> DataFrame:
-        return self.signals.read().select(SIGNAL.names)
+        judged = self.signals.read_with_batch()
+        complete = judged.where(F.col("week_start") < last_monday(latest_date(judged, "last_date")))
+        latest = ChangeFeed(["sku_id"], ["week_start", "batch"]).latest(complete)
+        return latest.where("trend_units IS NOT NULL").select(SIGNAL.names)
+
+
+def _per_week(rows: DataFrame) -> DataFrame:
+    is_promo_week = F.max("is_promo_week").alias("is_promo_week")
+    return rows.groupBy(*SKU_WEEK).agg(*totals("row_count", "demand_units"), is_promo_week)

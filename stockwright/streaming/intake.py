@@ -5,37 +5,28 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.functions.measures import totals
+from stockwright.operators.changes import unreported
 from stockwright.operators.csv_lines import check_lines
 from stockwright.operators.joins import stack
 from stockwright.session import side_by_side
-from stockwright.sources.schemas import DATE, FLAG, INT, LONG, SALES, SALES_KEY, TEXT, schema
-from stockwright.sources.stored_table import Layout, by_hash, by_week, summed
+from stockwright.sources.schemas import DATE, FLAG, INT, LONG, SALES, TEXT, schema
 from stockwright.sources.workspace import materialize
 from stockwright.streaming.job import StreamingJob
 
 USUAL_DELAY_DAYS = 1
-
-FACTS = Layout(schema(SALES, delay_days=INT, is_late=FLAG), by_week(), SALES_KEY)
-STAGING = Layout(schema(SALES, file_name=TEXT), by_week())
-QUARANTINE = Layout(schema(file_name=TEXT, line=TEXT, reason=TEXT), "reason")
-INTAKE_LOG = Layout(
-    schema(file_name=TEXT, valid_lines=LONG, invalid_lines=LONG, demand_units=LONG, first_date=DATE, last_date=DATE),
-    by_hash("file_name"),
-    ["file_name"],
-    summed("valid_lines", "invalid_lines", "demand_units")
-    | {"first_date": "min(first_date)", "last_date": "max(last_date)"},
-)
+LOG = schema(file_name=TEXT, valid_lines=LONG, invalid_lines=LONG, demand_units=LONG, first_date=DATE, last_date=DATE)
 
 
 class SalesIngest(StreamingJob):
     """Appends each report to the fact table once, however far apart its copies arrive, and marks late ones.
 
-    Copies are found in the stored weeks that a batch touches, so no state store has to hold every key.
+    Copies are found on the stored dates that a batch touches, so no state store has to hold every key.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.facts = self.table("facts", FACTS)
+        self.facts = self.output("facts", schema(SALES, delay_days=INT, is_late=FLAG), "date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         delay = F.datediff(F.to_date("reported_at"), "date")
@@ -43,12 +34,7 @@ class SalesIngest(StreamingJob):
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         fresh = rows.distinct()
-        if self.facts.exists():
-            # Asking which stored rows the batch repeats lets a small batch be broadcast and spares them a shuffle.
-            fresh = materialize(fresh)
-            resent = self.facts.read_around(fresh).join(fresh, SALES_KEY, "left_semi")
-            fresh = fresh.join(resent, SALES_KEY, "left_anti")
-        self.facts.append(fresh, batch)
+        self.facts.add(unreported(fresh, self.facts.read()) if self.facts.finished() else fresh, batch)
 
     def result(self) -> DataFrame:
         return self.facts.read()
@@ -62,9 +48,9 @@ class CsvIntake(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.staging = self.table("staging", STAGING)
-        self.quarantine = self.table("quarantine", QUARANTINE)
-        self.log = self.table("log", INTAKE_LOG)
+        self.staging = self.output("staging", schema(SALES, file_name=TEXT), "date")
+        self.quarantine = self.output("quarantine", schema(file_name=TEXT, line=TEXT, reason=TEXT))
+        self.log = self.output("log", LOG)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         checked = materialize(check_lines(rows))
@@ -75,11 +61,16 @@ class CsvIntake(StreamingJob):
             rows.select("file_name"),
         ]
         writes = [
-            partial(self.staging.append, valid, batch),
-            partial(self.quarantine.append, invalid, batch),
-            partial(self.log.append, stack(entries), batch),
+            partial(self.staging.add, valid, batch),
+            partial(self.quarantine.add, invalid, batch),
+            partial(self.log.add, _per_file(stack(entries)), batch),
         ]
         side_by_side(self.spark, writes)
 
     def result(self) -> DataFrame:
-        return self.log.read()
+        return _per_file(self.log.read())
+
+
+def _per_file(entries: DataFrame) -> DataFrame:
+    span = F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+    return entries.groupBy("file_name").agg(*totals("valid_lines", "invalid_lines", "demand_units"), *span)

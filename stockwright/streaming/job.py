@@ -1,34 +1,37 @@
 """What all streaming jobs have in common.
 
-Reports arrive up to months late and must still count, so no watermark can bound a job's state. State
-that grows with the sales is therefore kept in partitioned tables. A micro-batch appends its changes to them,
-and they are compacted now and then. Each table records the last batch that it took, so a batch replayed after
-a stop is applied exactly once.
+Reports arrive up to months late and must still count, so no job has a watermark. State of a fixed size per key, such
+as a site's latest stock, is in Spark's state store. What grows with the sales is written as one plain Parquet folder
+per micro-batch. A batch that is replayed after a stop finds its folders finished, or writes them anew.
 """
 
 import threading
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
+from typing import ClassVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from stockwright.sources.stored_table import Layout, StoredTable
-from stockwright.sources.workspace import short_lived_scratch
+from stockwright.sources.batch_folders import BatchFolders
+from stockwright.sources.workspace import materialize, short_lived_scratch
 
 # PySpark sets up its callback channel on first use, and two jobs that start at once would both try.
 _starting = threading.Lock()
 
 
 class StreamingJob(ABC):
-    """A job that keeps its checkpoint and its tables together in ``folder``."""
+    """A job that keeps its checkpoint and its outputs together in ``folder``."""
+
+    keeps_state: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self.tables: list[StoredTable] = []
 
-    def table(self, name: str, layout: Layout) -> StoredTable:
-        self.tables.append(StoredTable(self.spark, f"{self.folder}/{name}", layout))
-        return self.tables[-1]
+    def output(self, name: str, schema: StructType, partition_by: str | None = None) -> BatchFolders:
+        return BatchFolders(self.spark, f"{self.folder}/{name}", schema, partition_by)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming transformations that come before :meth:`apply_batch`."""
@@ -36,25 +39,22 @@ class StreamingJob(ABC):
 
     @abstractmethod
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        """Bring the tables up to date with one micro-batch, which may have been partly applied before."""
+        """Write one micro-batch to the outputs, some of which may have taken it before a stop."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's answer as of the last finished batch."""
 
-    def start(self, stream: DataFrame, every: str | None = None, *, tidy: bool = False) -> StreamingQuery:
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from where the job last stopped.
 
         The query ends once it has caught up, unless ``every`` gives an interval such as ``"5 minutes"``.
-        With ``tidy``, each batch first removes the files that this run wrote and has since compacted, so a
-        reader must finish within one interval.
         """
 
         @short_lived_scratch()
         def take(rows: DataFrame, batch: int) -> None:
-            for table in self.tables if tidy else ():
-                table.discard_own_unused()
-            self.apply_batch(rows, batch)
+            # State moves on only where a batch is computed, which must also happen if nothing is left to write.
+            self.apply_batch(materialize(rows) if self.keeps_state else rows, batch)
 
         writer = (
             self.prepare(stream)
@@ -69,3 +69,17 @@ class StreamingJob(ABC):
         """Process all input that has arrived and return the :meth:`result`."""
         self.start(stream).awaitTermination()
         return self.result()
+
+
+def thinned(stream: DataFrame, combine: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Combine the rows of each Arrow batch where they are read, into the same columns.
+
+    Unlike an aggregate, a step with its own state has no map side, and would get a hot key's rows one by one.
+    """
+    names = stream.columns
+
+    def combine_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from combine(pa.table(batch)).rename_columns(names).to_batches()
+
+    return stream.mapInArrow(combine_each, stream.schema)

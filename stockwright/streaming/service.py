@@ -11,41 +11,34 @@ from stockwright.operators.joins import lookup
 from stockwright.operators.periods import dates_in, on_dates
 from stockwright.operators.service import with_fill_rate
 from stockwright.sources.schemas import DATE, FLAG, FLOW_UNITS, LONG, PAIR, SALES_KEY, TEXT, TIMESTAMP, schema
-from stockwright.sources.stored_table import Layout, by_hash, by_month, summed
 from stockwright.sources.workspace import materialize
 from stockwright.streaming.job import StreamingJob
 
 UNITS = dict.fromkeys(FLOW_UNITS, LONG)
-SITE_WEEKS = Layout(
-    schema(fc_id=TEXT, week_start=DATE, **UNITS), by_month("week_start"), ["fc_id", "week_start"], summed(*UNITS)
+SITE_WEEK = schema(fc_id=TEXT, week_start=DATE, **UNITS)
+SKU_TOTALS = schema(sku_id=TEXT, row_count=LONG, **UNITS)
+CORRECTION = schema(
+    date=DATE, sku_id=TEXT, fc_id=TEXT, corrected_at=TIMESTAMP, correction_id=LONG, is_deleted=FLAG, **UNITS
 )
-SKU_TOTALS = Layout(
-    schema(sku_id=TEXT, row_count=LONG, **UNITS), by_hash("sku_id"), ["sku_id"], summed("row_count", *UNITS)
-)
-CORRECTED_ROWS = Layout(
-    schema(date=DATE, sku_id=TEXT, fc_id=TEXT, corrected_at=TIMESTAMP, correction_id=LONG, is_deleted=FLAG, **UNITS),
-    by_month(),
-    SALES_KEY,
-).latest_by("(corrected_at, correction_id)")
 
 
 class SiteFillRate(StreamingJob):
     """Each site's fill rate over windows of ``weeks`` weeks, one starting on every Tuesday.
 
     The stream sums each row into a single week. Windows are put together from those sums, which is twelve
-    times less state and shuffle than adding every row to every window that holds it.
+    times less to store and shuffle than adding every row to every window that holds it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, weeks: int = 12):
         super().__init__(spark, folder)
         self.window_weeks = weeks
-        self.site_weeks = self.table("site_weeks", SITE_WEEKS)
+        self.site_weeks = self.output("site_weeks", SITE_WEEK)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("fc_id", week_start().alias("week_start"), *FLOW_UNITS)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        self.site_weeks.append(rows, batch)
+        self.site_weeks.add(rows.groupBy("fc_id", "week_start").agg(*totals(*FLOW_UNITS)), batch)
 
     def result(self) -> DataFrame:
         days = 7 * self.window_weeks
@@ -61,40 +54,46 @@ class SiteFillRate(StreamingJob):
 class CorrectedFillRate(StreamingJob):
     """Keeps each SKU's totals over a fixed ``sales`` table right while audit corrections stream in.
 
-    A correction takes back the row that it replaces and adds its own. Only the winning correction of each
-    corrected key is stored; the sales themselves are never copied.
+    A correction takes back the row that it replaces and adds its own. A batch stores the corrections that won and what
+    they changed per SKU; the sales themselves are never copied. Reading the result needs no ``sales``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, sales: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, sales: DataFrame | None = None):
         super().__init__(spark, folder)
-        self.sales = sales.select(*SALES_KEY, *FLOW_UNITS)
-        self.totals = self.table("totals", SKU_TOTALS)
-        self.corrected = self.table("corrected_rows", CORRECTED_ROWS)
+        self.sales = sales
+        self.reported_totals = self.output("reported_totals", SKU_TOTALS)
+        self.adjustments = self.output("adjustments", SKU_TOTALS)
+        self.applied = self.output("applied_corrections", CORRECTION)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        if not self.totals.exists():
-            site_weeks = self.sales.groupBy(*PAIR, week_start()).agg(
-                days_with(F.lit(True)).alias("row_count"),
-                *[total_without_copies(F.col(name)).alias(name) for name in FLOW_UNITS],
-            )
-            self.totals.replace(site_weeks.groupBy("sku_id").agg(*totals("row_count", *FLOW_UNITS)))
-        return stream.select(CORRECTED_ROWS.schema.names)
+        if self.sales is None:
+            raise ValueError("the job needs the sales to run")
+        site_weeks = self.sales.groupBy(*PAIR, week_start()).agg(
+            days_with(F.lit(True)).alias("row_count"),
+            *[total_without_copies(F.col(name)).alias(name) for name in FLOW_UNITS],
+        )
+        self.reported_totals.add(_per_sku(site_weeks), 0)
+        return stream.select(CORRECTION.names)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         winners = SALES_CORRECTIONS.winners(rows)
-        in_reach = on_dates(self.sales, dates_in(winners))
+        dates = dates_in(winners)
+        in_reach = on_dates(self.sales.select(*SALES_KEY, *FLOW_UNITS), dates)
         reported = SALES_CORRECTIONS.unchanged(lookup(in_reach, winners.select(*SALES_KEY), SALES_KEY, "left_semi"))
-        earlier = self.corrected.read_matching(winners, SALES_KEY)
-        current = SALES_CORRECTIONS.latest(earlier.unionByName(reported))
-        changes = materialize(SALES_CORRECTIONS.not_yet_applied(current, winners))
+        earlier = on_dates(self.applied.read(before=batch), dates)
+        changes = materialize(SALES_CORRECTIONS.newer_than(earlier.unionByName(reported), winners))
 
         added = changes.where("NOT is_deleted").selectExpr("sku_id", "1 AS row_count", *FLOW_UNITS)
         taken_back = changes.where("NOT replaced.is_deleted").selectExpr(
             "sku_id", "-1 AS row_count", *[f"-replaced.{name} AS {name}" for name in FLOW_UNITS]
         )
-        # Totals go first: after a stop between the two writes, the replay still finds the same changes.
-        self.totals.append(added.unionByName(taken_back), batch)
-        self.corrected.append(changes, batch)
+        self.adjustments.add(_per_sku(added.unionByName(taken_back)), batch)
+        self.applied.add(changes.sortWithinPartitions("date"), batch)
 
     def result(self) -> DataFrame:
-        return with_fill_rate(self.totals.read().where("row_count > 0"))
+        current = _per_sku(self.reported_totals.read().union(self.adjustments.read()))
+        return with_fill_rate(current.where("row_count > 0"))
+
+
+def _per_sku(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("sku_id").agg(*totals("row_count", *FLOW_UNITS))

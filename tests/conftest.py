@@ -3,9 +3,10 @@ import os
 import pytest
 
 from stockwright.session import build_session
+from stockwright.sources.batch_folders import BatchFolders
 from stockwright.sources.folders import Folder
 from stockwright.sources.inputs import Inputs
-from tests.stops import add_note_or_stop
+from tests.stops import add_note_or_stop, write_batch_or_stop
 from tests.tables import awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -15,6 +16,7 @@ pytest.register_assert_rewrite("tests.comparison")
 def stoppable_jobs():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "add_note", add_note_or_stop)
+        patch.setattr(BatchFolders, "_write", write_batch_or_stop)
         yield
 
 

@@ -1,28 +1,45 @@
 """Stopping a job at a chosen moment."""
 
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
+from stockwright.sources.batch_folders import BatchFolders
 from stockwright.sources.folders import Folder
 
-_add_note = Folder.add_note
+_add_note, _write_batch = Folder.add_note, BatchFolders._write
 _writes_left: dict[str, int] = {}
 
 
-def add_note_or_stop(folder: Folder, name: str, content: dict) -> None:
-    """Stands in for ``Folder.add_note`` throughout the tests."""
+def _is_stopped(path: str) -> bool:
     for path_part, writes in list(_writes_left.items()):
-        if path_part in folder.path:
+        if path_part in path:
             if not writes:
-                raise InterruptedError("stopped by the test")
+                return True
             _writes_left[path_part] = writes - 1
+    return False
+
+
+def add_note_or_stop(folder: Folder, name: str, content: dict) -> None:
+    """Stands in for ``Folder.add_note`` throughout the tests."""
+    if _is_stopped(folder.path):
+        raise InterruptedError("stopped by the test")
     _add_note(folder, name, content)
 
 
+def write_batch_or_stop(batches: BatchFolders, rows: DataFrame, folder: str) -> None:
+    """Stands in for ``BatchFolders._write``. A stopped write leaves all its files, but not the mark of success."""
+    _write_batch(batches, rows, folder)
+    if _is_stopped(folder):
+        Path(folder, "_SUCCESS").unlink()
+        raise InterruptedError("stopped by the test")
+
+
 @contextmanager
 def stopped_before_commit(path_part: str, after: int = 0):
-    """Expect the block to stop when a table whose path holds ``path_part`` has new files but has not adopted them.
+    """Expect the block to stop just before a write to a path that holds ``path_part`` would count.
 
     The first ``after`` such writes go through.
     """

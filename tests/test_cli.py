@@ -4,8 +4,11 @@ import pytest
 
 from stockwright.cli import main
 from stockwright.jobs.report import Report
+from stockwright.operators.policy import PolicySettings
+from stockwright.plans.alerts import reorder_alerts_sql
+from stockwright.plans.policy import reorder_actions_sql, reorder_points_sql
 from stockwright.sources.results import Results
-from tests.comparison import assert_same, expected_result
+from tests.comparison import assert_same, expected_result, run_sql
 
 
 def test_a_baseline_run_from_csv_tables_gives_the_expected_report(spark, awkward_folder, tmp_path):
@@ -33,12 +36,13 @@ def test_sql_can_join_input_tables_and_views(spark, awkward_folder, tmp_path):
 @pytest.mark.parametrize(
     ("command", "written"),
     [
-        ("alerts --date 2025-01-06 --until 2025-01-07", "data/*/part=2025-01-07"),
+        ("alerts --date 2025-01-06 --until 2025-01-07", "run_date=2025-01-07/batch=*/_SUCCESS"),
         ("supply", "supply_plan/_SUCCESS"),
         ("snapshot", "inventory_snapshot.csv/_SUCCESS"),
-        ("merge sales --since 2025-03-01", "journal/*3.json"),
-        ("merge catalog", "journal/*2.json"),
-        ("stream site-fill-rate", "site_weeks/journal/*1.json"),
+        ("merge sales --since 2025-03-01", "reports/batch=*1-*/_SUCCESS"),
+        ("merge catalog", "updates/batch=*/_SUCCESS"),
+        ("stream site-fill-rate", "site_weeks/batch=*/_SUCCESS"),
+        ("refresh --since 2025-02-01 --extra-days 7", "results/reorder_alerts/_SUCCESS"),
     ],
 )
 def test_command_writes_its_output(spark, awkward_folder, tmp_path, command, written):
@@ -77,3 +81,15 @@ def test_policy_settings_reach_the_published_actions(spark, awkward_folder, tmp_
     decided = ["sku_id", "abc_class", "reorder_point_units", "action"]
     published = Results(spark, str(tmp_path)).read("reorder_actions").select(decided)
     assert_same(published, expected_result(awkward_folder, "policy_settings_job").select(decided))
+
+
+def test_cover_settings_combine_with_the_others_and_replace_earlier_results(spark, awkward_folder, tmp_path, capsys):
+    command = ["policy", "--input", awkward_folder, "--output", str(tmp_path), "--compare", "quantities"]
+    results = Results(spark, str(tmp_path))
+    results.publish(reorder_actions=spark.createDataFrame(expected_result(awkward_folder, "reorder_actions")))
+    main([*command, *"--stats-days 56 --cover-days 35 --extra-days 0 --critical-fraction 0.1".split()])
+    assert "default_cover_order_qty" in capsys.readouterr().out
+    points = reorder_points_sql(settings=PolicySettings(stats_days=56))
+    assert_same(results.read("reorder_actions"), run_sql(awkward_folder, reorder_actions_sql(points, 35)))
+    alerts = results.read("reorder_alerts").drop("alert_message")
+    assert_same(alerts, run_sql(awkward_folder, reorder_alerts_sql(points, 0, 0.1)))

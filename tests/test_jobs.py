@@ -1,22 +1,22 @@
 """Batch jobs publish the right results, and survive reruns and stops."""
 
-import re
 from pathlib import Path
 
 import pandas as pd
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stockwright.jobs import analytics, daily_alerts, merges, report
+from stockwright.jobs.daily_refresh import DailyRefresh
 from stockwright.jobs.replenishment import STAGES, ReplenishmentRun
 from stockwright.models.trees import GradientBoosting, RandomForest
 from stockwright.operators.alerts import SEVERITY
+from stockwright.outputs import read_output
 from stockwright.plans import anomalies, jobs
 from stockwright.sources.inputs import Inputs
 from tests.comparison import assert_same, expected_result
 from tests.stops import stopped_before_commit
-from tests.tables import DAYS, awkward_tables, day, sale, table, write_tables
+from tests.tables import DAYS, awkward_tables, day, sale, table, values, write_tables
 
 TINY = (RandomForest(trees=2, depth=3), GradientBoosting(trees=2))
 
@@ -99,7 +99,7 @@ def test_a_report_in_any_format_replaces_the_one_before(spark, awkward, tmp_path
 def test_alert_history_survives_a_stop_a_backfill_and_a_rerun(spark, awkward, awkward_folder, tmp_path):
     path, days = str(tmp_path), [day(DAYS - back) for back in range(7, 0, -1)]
     assert daily_alerts.run_daily_alerts(awkward, path, days[5]) == [days[5]]
-    with stopped_before_commit("journal", after=1):
+    with stopped_before_commit("run_date=", after=3):
         daily_alerts.run_daily_alerts(awkward, path, days[0], days[-1], dates_per_pass=3)
     assert daily_alerts.run_daily_alerts(awkward, path, days[0], days[-1]) == [days[3], days[4], days[6]]
     assert daily_alerts.run_daily_alerts(awkward, path, days[2], redo=True) == [days[2]]
@@ -128,45 +128,38 @@ def test_a_merge_ignores_order_batches_stops_and_repeats(spark, awkward, tmp_pat
     first, second, third = (changes.where(F.col(changes.columns[0]) % 3 == part) for part in (2, 0, 1))
     stored.start_from(awkward.read(base))
     stored.merge(first)
-    with stopped_before_commit("journal"):
+    with stopped_before_commit("batch="):
         stored.merge(second)
     stored.start_from(awkward.read(base))
     stored.merge(third)
     stored.merge(second)
     assert_same(stored.read(), expected_result(awkward.folder, query))
 
-    files = sorted(stored.read().inputFiles())
+    files = sorted(tmp_path.rglob("*"))
     stored.merge(changes)
-    assert sorted(stored.read().inputFiles()) == files
+    assert sorted(tmp_path.rglob("*")) == files
 
 
-def test_one_correction_rewrites_only_its_date_and_shuffles_it_once(spread_spark, tmp_path, monkeypatch):
+def test_a_merge_writes_only_its_corrections_and_no_reported_row_again(spread_spark, tmp_path):
     stored = merges.CorrectedSales(spread_spark, str(tmp_path))
     stored.start_from(table(spread_spark, "daily_sales", [sale(offset, 1, sku) for offset in range(5) for sku in "AB"]))
-    before, plans, write = set(stored.read().inputFiles()), {}, DataFrameWriter.parquet
-
-    def note_the_plan(writer, path):
-        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", note_the_plan)
+    before = set(tmp_path.rglob("*.parquet"))
     version = {"correction_id": 1, "corrected_at": sale(9, 0)["reported_at"], "is_deleted": False}
     stored.merge(table(spread_spark, "sales_corrections", [sale(2, 50, "A") | version]))
-    assert {Path(file).parent.name for file in before ^ set(stored.read().inputFiles())} == {f"part={day(2)}"}
-    (rewrite,) = [plan for path, plan in plans.items() if path.startswith(str(tmp_path))]
-    assert len(re.findall("Exchange", rewrite)) == 1
+    after = set(tmp_path.rglob("*.parquet"))
+    assert before < after and sum(len(pd.read_parquet(file)) for file in after - before) == 1
     assert sorted(row.demand_units for row in stored.read().collect()) == [1] * 9 + [50]
 
 
 def test_a_repeated_refresh_leaves_the_same_weeks(spark, awkward, tmp_path):
     stored = merges.WeeklyDemandTable(spark, str(tmp_path))
     stored.start_from(awkward.sales)
-    files = set(stored.table.read().inputFiles())
+    files = set(stored.read().inputFiles())
     for _ in range(2):
         refreshed = stored.refresh(awkward.sales, awkward.read("sales_corrections"))
     expected = expected_result(awkward.folder, "refresh_weekly_demand")
     assert_same(refreshed.drop("previous_demand_units"), expected.drop("previous_demand_units"))
-    assert files & set(stored.table.read().inputFiles())
+    assert files & set(stored.read().inputFiles())
 
 
 def test_stored_tables_take_in_reports_that_arrive_after_their_corrections(spark, awkward, tmp_path):
@@ -180,7 +173,7 @@ def test_stored_tables_take_in_reports_that_arrive_after_their_corrections(spark
     weekly.start_from(earlier)
     weekly.refresh(awkward.sales, corrections, since=day(300))
     expected = expected_result(awkward.folder, "refresh_weekly_demand")
-    assert_same(weekly.table.read(), expected.drop(["previous_demand_units", "touched"]))
+    assert_same(read_output(spark, f"{tmp_path}/w"), expected.drop(["previous_demand_units", "touched"]))
 
 
 def test_the_automation_digest_agrees_with_the_results_behind_it(spark, realistic_folder):
@@ -195,3 +188,41 @@ def test_the_automation_digest_agrees_with_the_results_behind_it(spark, realisti
     assert rows.anomaly_weeks.any() and (rows.anomaly_weeks == flagged.reindex(rows.index, fill_value=0)).all()
     (impact,) = expected_result(realistic_folder, "policy_impact").to_pylist()
     assert set(rows.fill_rate_after_pct) == {impact["fill_rate_after_pct"]}
+
+
+def test_the_daily_refresh_ignores_the_split_over_runs_and_survives_a_stop(spark, awkward, tmp_path):
+    halves = [{name: rows[half::2] for name, rows in awkward_tables().items()} for half in (1, 0)]
+    lines = awkward_tables()["sales_csv_lines"]
+    for tables, has_a in zip(halves, (True, False), strict=True):
+        tables["sales_csv_lines"] = [line for line in lines if (line["file_name"] == "a.csv") == has_a]
+    first, second = (Inputs(spark, write_tables(tmp_path / str(n), tables)) for n, tables in enumerate(halves))
+    job = DailyRefresh(spark, f"{tmp_path}/out")
+    job.run(first, first.read("sales_csv_lines"))
+    with stopped_before_commit("valid_lines"):
+        job.run(second, second.read("sales_csv_lines"))
+    alerts = job.run(second, second.read("sales_csv_lines"))
+
+    expected = expected_result(awkward.folder, "daily_refresh_job")
+    assert_same(alerts.select(expected.column_names), expected)
+    assert_same(job.loaded.rejected(), expected_result(awkward.folder, "sales_csv_quarantine"))
+    assert_same(job.catalog.read(), expected_result(awkward.folder, "merge_catalog_updates"))
+
+
+def test_files_beat_reports_and_corrections_beat_both_in_the_daily_refresh(spark, tmp_path):
+    version = {"corrected_at": sale(70, 0)["reported_at"], "is_deleted": False}
+    lines = [f"{day(offset)},S,F,1,0,20,20,0,{offset}" for offset in (61, 62, 63, 64)]
+    tables = {
+        "daily_sales": [sale(offset, 1, sku, closing_stock_units=0) for offset in range(64) for sku in ("S", "GONE")],
+        "sales_csv_lines": [{"file_name": "a.csv", "line": line} for line in lines],
+        "sales_corrections": [
+            sale(62, 300) | version | {"correction_id": 1},
+            sale(64, None) | version | {"correction_id": 2, "is_deleted": True},
+        ],
+        "sku_master": [{"sku_id": sku, "supplier_lead_time_days": 30} for sku in ("S", "GONE")],
+        "sku_updates": [{"update_id": 1, "changed_at": version["corrected_at"], "is_deleted": True, "sku_id": "GONE"}],
+    }
+    feeds = Inputs(spark, write_tables(tmp_path / "feeds", tables))
+    alerts = DailyRefresh(spark, f"{tmp_path}/out").run(feeds, feeds.read("sales_csv_lines"))
+    assert values(alerts, "sku_id", "as_of_date", "on_hand_units", "urgency") == [("S", day(63), 63, "CRITICAL")]
+    facts = read_output(spark, f"{tmp_path}/out").where("sku_id = 'S'")
+    assert values(facts, "demand_units", by="date") == [1] * 61 + [20, 300, 20]

@@ -10,13 +10,14 @@ from stockwright.jobs.exchange import export_source_tables, load_sales_files
 from stockwright.operators.csv_lines import check_lines
 from stockwright.operators.stock import book_stock
 from stockwright.session import side_by_side
+from stockwright.sources.batch_folders import BatchFolders
 from stockwright.sources.csv_files import read_csv, write_csv
-from stockwright.sources.folders import Journal
+from stockwright.sources.folders import RunNotes
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.landing import read_landing
+from stockwright.sources.loaded_sales import LoadedSales
 from stockwright.sources.results import Results
-from stockwright.sources.schemas import CATALOG, INPUTS
-from stockwright.sources.stored_table import StoredTable
+from stockwright.sources.schemas import CATALOG, INPUTS, SALES
 from stockwright.sources.workspace import materialize, scratch_folder, shared_folder, short_lived_scratch
 from tests.comparison import assert_same
 from tests.stops import stopped_before_commit
@@ -105,9 +106,10 @@ def test_loading_again_leaves_the_same_table_and_keeps_other_dates(spark, tmp_pa
     for _ in range(2):
         loaded = load_sales_files(spark, str(tuesday), output)
         assert values(loaded, "sku_id", "demand_units", by="date") == [("S", 1), ("S", 2)]
-        rejected = values(StoredTable(spark, f"{output}/quarantine").read(), "file_name", "reason", "copies", by="line")
+        rejected = values(LoadedSales(spark, output).rejected(), "file_name", "reason", "copies", by="line")
         assert rejected == [("c.csv", "conflict", 1), ("b.csv", "conflict", 1), ("b.csv", "field_count", 2)]
-    assert StoredTable(spark, f"{output}/daily_sales").partitions() == ["2024-01-01", "2024-01-02"]
+    written = sorted(path.name for path in tmp_path.glob("tables/daily_sales/batch=*/date=*"))
+    assert written == ["date=2024-01-01", "date=2024-01-02"]
 
 
 FILES = {
@@ -126,7 +128,7 @@ def load_files(spark, tmp_path, *names):
 
 def assert_both_files_are_settled(spark, tmp_path):
     assert values(Inputs(spark, f"{tmp_path}/tables").sales, "sku_id", "demand_units") == [("A", 1), ("C", 3)]
-    quarantine = StoredTable(spark, f"{tmp_path}/tables/quarantine").read()
+    quarantine = LoadedSales(spark, f"{tmp_path}/tables").rejected()
     in_conflict = [("a.csv", "conflict", 1), ("b.csv", "conflict", 1)] * 2
     assert values(quarantine, "file_name", "reason", "copies", by="line") == [*in_conflict, ("a.csv", "field_count", 1)]
 
@@ -184,12 +186,12 @@ def test_a_half_written_result_is_refused(spark, tmp_path):
         Results(spark, str(tmp_path)).read("urgency_counts")
 
 
-def test_two_writers_cannot_add_the_same_journal_note(spark, tmp_path):
-    journal = Journal(spark, str(tmp_path))
-    journal.write(1, {"writer": "first"})
+def test_two_writers_cannot_add_the_same_run_note(spark, tmp_path):
+    notes = RunNotes(spark, str(tmp_path))
+    notes.write(1, {"writer": "first"})
     with pytest.raises(FileExistsError):
-        journal.write(1, {"writer": "second"})
-    assert journal.latest() == (1, {"writer": "first"})
+        notes.write(1, {"writer": "second"})
+    assert notes.latest() == (1, {"writer": "first"})
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -211,9 +213,27 @@ def test_only_scratch_made_inside_a_short_lived_block_is_removed(spark):
     assert os.path.exists(lasting) and not any(map(os.path.exists, brief))
 
 
-def test_a_journal_finds_its_last_note_at_any_length(spark, tmp_path):
-    journal = Journal(spark, str(tmp_path))
-    assert journal.latest() == (0, {})
+def test_the_last_run_note_is_found_among_any_number(spark, tmp_path):
+    notes = RunNotes(spark, str(tmp_path))
+    assert notes.latest() == (0, {})
     for number in range(1, 19):
-        journal.write(number, {"number": number})
-        assert journal.latest() == (number, {"number": number})
+        notes.write(number, {"number": number})
+        assert notes.latest() == (number, {"number": number})
+
+
+@pytest.mark.parametrize("partition_by", [None, "date"])
+def test_a_batch_counts_once_it_is_finished_and_then_never_again(spark, tmp_path, partition_by):
+    batches = BatchFolders(spark, f"{tmp_path}/sales", SALES, partition_by)
+    first, second = (table(spark, "daily_sales", [sale(offset, offset)]) for offset in (1, 2))
+    assert batches.read().schema == SALES and batches.read().isEmpty()
+    batches.add(first)
+    with stopped_before_commit("sales/batch"):
+        batches.add(second)
+    before = batches.read()
+    for _ in range(2):
+        batches.add(second, 1)
+    assert values(batches.read_last(), "demand_units") == [2]
+    batches.add(first.limit(0))
+    assert list(batches.finished()) == [0, 1, 2] and len(os.listdir(tmp_path / "sales")) == 4
+    assert values(batches.read_with_batch(), "date", "demand_units", by="batch") == [(day(1), 1), (day(2), 2)]
+    assert values(before, "demand_units") == values(batches.read(before=1), "demand_units") == [1]

@@ -7,6 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from stockwright.operators.policy import policy_from_sales
+from stockwright.outputs import read_output
+from stockwright.sources.batch_folders import BatchFolders
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.landing import watch_landing
 from stockwright.streaming.alerts import LiveReorderAlerts
@@ -51,7 +53,7 @@ SCENARIOS = {
     "stream_site_fill_rate": (standalone(SiteFillRate), "daily_sales", "site_weeks"),
     "stream_trend_monitor": (standalone(TrendMonitor), "daily_sales", "signals"),
     "stream_reorder_alerts": (live_alerts, "daily_sales", "alerts"),
-    "stream_corrected_fill_rate": (corrected_fill_rate, "sales_corrections", "corrected_rows"),
+    "stream_corrected_fill_rate": (corrected_fill_rate, "sales_corrections", "applied_corrections"),
 }
 
 
@@ -62,7 +64,14 @@ def run_with_a_stop(inputs, folder, make_job, source, stopped_table):
     with stopped_before_commit(f"{folder}/job/{stopped_table}/"):
         job.catch_up(feed.deliver(rows[1::3]))
     restarted = make_job(inputs.spark, f"{folder}/job", inputs)
-    return restarted.catch_up(feed.deliver(rows[2::3]))
+    restarted.catch_up(feed.deliver(rows[2::6]))
+    # A stop after a batch's last write, but before Spark has noted the batch as done.
+    last_commit = max((folder / "job/checkpoint/commits").glob("[0-9]*"))
+    for note in last_commit, last_commit.with_name(f".{last_commit.name}.crc"):
+        note.unlink()
+    restarted.catch_up(feed.deliver(rows[5::6]))
+    restarted.catch_up(feed.deliver([]))
+    return read_output(inputs.spark, f"{folder}/job")
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +84,7 @@ def final_results(request, spark, awkward_folder, tmp_path_factory):
 
 
 @pytest.mark.parametrize("query", SCENARIOS)
-def test_shuffled_batches_with_a_stop_inside_one(final_results, awkward_folder, query):
+def test_shuffled_batches_with_a_stop_inside_one_and_a_replay_of_another(final_results, awkward_folder, query):
     assert_same(final_results[query].result(), expected_result(awkward_folder, query))
 
 
@@ -103,13 +112,20 @@ def test_the_trend_monitor_forgets_weeks_that_no_signal_can_depend_on(spark, tmp
     job.catch_up(feed.deliver([sale(7 * week, week) for week in range(30)]))
     signals = job.catch_up(feed.deliver([sale(7 * 22, 1000), sale(7 * 23, 3)]))
     assert values(signals, "week_start", "trend_units") == [(day(7 * 28), 26.0)]
-    assert values(job.weeks.read(), "weeks.week_start") == [[day(7 * week) for week in range(29, 22, -1)]]
+    state = spark.read.format("statestore").load(f"{tmp_path}/job/checkpoint")
+    assert state.select("value.groupState.demands").collect() == [([29, 28, 27, 26, 25, 24, 23 + 3],)]
 
 
 @pytest.mark.parametrize(
-    "query", ["stream_site_fill_rate", "stream_trend_monitor", "stream_reorder_alerts", "stream_corrected_fill_rate"]
+    ("query", "written", "updated_keys"),
+    [
+        ("stream_site_fill_rate", [100], []),
+        ("stream_trend_monitor", [200], [100]),
+        ("stream_reorder_alerts", [100], [100, 100]),
+        ("stream_corrected_fill_rate", [0, 100, 100], []),
+    ],
 )
-def test_a_small_batch_writes_little_of_a_large_state(spark, tmp_path, query):
+def test_a_small_batch_writes_little_of_a_large_state(spark, tmp_path, query, written, updated_keys):
     def rows(skus, offsets):
         version = {"correction_id": 10**6 - skus, "corrected_at": sale(0, 0)["reported_at"], "is_deleted": False}
         return [sale(at, 3, f"S{n}", f"F{n}", closing_stock_units=1) | version for n in range(skus) for at in offsets]
@@ -119,12 +135,14 @@ def test_a_small_batch_writes_little_of_a_large_state(spark, tmp_path, query):
     inputs = Inputs(spark, write_tables(tmp_path / "fixed", {"daily_sales": history, "sku_master": catalog}))
     job, feed = make_job(spark, f"{tmp_path}/job", inputs), Feed(spark, tmp_path, source)
     job.catch_up(feed.deliver(history))
-    before = [table.as_written() for table in job.tables]
-    job.start(feed.deliver(rows(100, [22])), tidy=True).awaitTermination()
-    for earlier, table in zip(before, job.tables, strict=True):
-        assert set(earlier.inputFiles()) <= set(table.as_written().inputFiles())
-        assert earlier.count() >= 3000 and table.as_written().count() - earlier.count() == 100
-    assert not (tmp_path / "job/checkpoint/state").exists()
+    outputs = [output for output in vars(job).values() if isinstance(output, BatchFolders)]
+    before = [output.read() for output in outputs]
+    running = job.start(feed.deliver(rows(100, [23])))
+    running.awaitTermination()
+    for earlier, output, added in zip(before, outputs, written, strict=True):
+        assert set(earlier.inputFiles()) <= set(output.read().inputFiles())
+        assert earlier.count() >= 3000 and output.read().count() - earlier.count() == added
+    assert [step.numRowsUpdated for step in running.lastProgress.stateOperators] == updated_keys
 
 
 def test_files_are_picked_up_from_the_landing_folder_once(spark, tmp_path):
