@@ -3,30 +3,40 @@
 The tree's root is a bounded sample of rows, each of which routes to the cell of rows nearest to it. A cell is cut
 by id into shards of bounded size, however many equal vectors it holds, and every shard is a subtree of pages.
 A query first searches one shard of its nearest cell. Its k-th score there rules out whole cells, and most pages
-of the shards that remain.
+of the shards that remain. Shards and blocks of queries are sized in bytes, and vectors travel packed, because every
+block that cannot rule a shard out has to meet it.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stockwright.llm.batches import lists_of, pieces, to_numpy
 from stockwright.llm.columns import long_array, up_to
 from stockwright.llm.mtree import SLACK, BestFirstSearch, Page, TopK, bulk_load, distance_of, on_sphere
+from stockwright.llm.packing import Packing, widest_component
 from stockwright.sources.workspace import materialize
 
 PAGES = (
-    "cell int, shard int, page int, ids array<long>, vectors array<double>, "
+    "cell int, shard int, page int, ids array<long>, vectors binary, "
     "parent_distances array<double>, radii array<double>, children array<int>"
 )
-HITS = "query_id long, vec_id long, score double"
+HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+# What a task holds at a time: a shard as doubles, and a block of packed queries with their hits.
+SHARD_BYTES, BLOCK_BYTES = 32 * 2**20, 64 * 2**20
+HIT_BYTES, ROW_OVERHEAD_BYTES = 24, 64
+# A modest table is cut into a shard per core, but into none smaller than this.
+SMALLEST_SHARD_ROWS = 8192
+# Every query on its way through a tree has a place in its queue for every page.
+QUEUE_PLACES = 2**21
 
 
 @dataclass(frozen=True)
@@ -38,6 +48,7 @@ class MTreeIndex:
     radii: np.ndarray
     shards: np.ndarray
     longest: float
+    packing: Packing
 
     @classmethod
     def build(
@@ -46,42 +57,44 @@ class MTreeIndex:
         *,
         key: str = "vec_id",
         vector: str = "embedding",
-        shard_rows: int = 8192,
+        shard_rows: int | None = None,
         leaf_rows: int = 128,
         max_cells: int = 1024,
     ) -> Self:
         """Index every row that has an id and a vector of finite components; other rows take no part.
 
         Short vectors are padded with zeros, repeated rows are separate entries, and no rows give an empty index.
-        The sizes change the work, never the results: a task holds about ``shard_rows`` vectors, and the root, which
-        is all that leaves the executors, at most ``max_cells``.
+        The sizes change the work, never the results: a task holds about ``shard_rows`` vectors, by default what fits
+        in ``SHARD_BYTES``, and the root, which is all that leaves the executors, at most ``max_cells``.
         """
-        if min(shard_rows, max_cells) < 1 or leaf_rows < 2:
+        if min(shard_rows or 1, max_cells) < 1 or leaf_rows < 2:
             raise ValueError("a shard needs room for a row, a leaf for two, and the root for a cell")
         rows = _usable(rows, key, vector)
         length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-        count, width, longest = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(length)).first()
-        width, longest = width or 1, longest or 1.0
-        rows = rows.withColumn("vector", _fitted("vector", width))
-
-        sample = rows.orderBy(F.xxhash64("id"), "id").limit(min(ceil(count / shard_rows), max_cells)).collect()
-        routers = np.array([row.vector for row in sample] or [[0.0] * width])
-        placed = materialize(rows.withColumn("place", _nearest_router(routers, longest)))
+        extent = F.count("*"), F.max(F.size("vector")), F.max(length), widest_component("vector")
+        count, width, longest, component = rows.agg(*extent).first()
+        packing, longest = Packing(width or 1, component), longest or 1.0
+        per_core = max(ceil(count / rows.sparkSession.sparkContext.defaultParallelism), SMALLEST_SHARD_ROWS)
+        shard_rows = shard_rows or min(per_core, ceil(SHARD_BYTES / (8 * packing.width + ROW_OVERHEAD_BYTES)))
+
+        sample = rows.orderBy(F.xxhash64("id"), "id").limit(min(ceil(count / shard_rows), max_cells))
+        routers = np.array([row[0] for row in sample.select(packing.fitted("vector")).collect()] or [[0.0]])
+        packed = rows.withColumn("vector", packing.packed("vector"))
+        placed = materialize(packed.withColumn("place", _nearest_router(routers, longest, packing)))
         radii, shards = np.zeros(len(routers)), np.zeros(len(routers), int)
         for cell, size, radius in placed.groupBy("place.cell").agg(F.count("*"), F.max("place.distance")).collect():
             radii[cell], shards[cell] = radius, ceil(size / shard_rows)
 
         def load_shard(place: tuple, members: pa.Table) -> pa.Table:
-            pages = bulk_load(members["id"].to_numpy(), _matrix(members["vector"], width), longest, leaf_rows)
+            pages = bulk_load(members["id"].to_numpy(), packing.unpack(members["vector"]), longest, leaf_rows)
             columns = {name: pa.repeat(value, len(pages)) for name, value in zip(("cell", "shard"), place)}
             columns["page"] = np.arange(len(pages), dtype=np.int32)
-            for name, arrays in zip(Page._fields, zip(*pages)):
-                columns[name] = lists_of(np.concatenate(arrays).ravel(), [array.size for array in arrays])
-            return pa.table(columns)
+            stored = [page._replace(vectors=packing.as_bytes(page.vectors)) for page in pages]
+            return pa.table(columns | dict(zip(Page._fields, map(pa.array, zip(*stored)))))
 
         members = placed.select("id", "vector", "place.cell").withColumn("shard", _shard_by_id(shards))
         pages = materialize(members.groupBy("cell", "shard").applyInArrow(load_shard, PAGES))
-        return cls(pages, routers, radii, shards, longest)
+        return cls(pages, routers, radii, shards, longest, packing)
 
     def search(
         self,
@@ -91,24 +104,27 @@ class MTreeIndex:
         key: str = "vec_id",
         vector: str = "embedding",
         skip_own_id: bool = False,
-        block_rows: int = 8192,
+        block_rows: int | None = None,
     ) -> DataFrame:
         """Each query's ``k`` highest inner products, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         Ranks start at 1 and ties go to the smaller id. Scores of whole-number vectors are exact up to 2^53.
         Queries are screened like indexed rows, and of several with one id the least vector counts.
-        A task searches one shard for about ``block_rows`` queries at most.
+        A task searches one shard for about ``block_rows`` queries at most, by default what fits in ``BLOCK_BYTES``.
         """
-        if min(k, block_rows) < 1:
+        if min(k, block_rows or 1) < 1:
             raise ValueError("k and block_rows must be at least 1")
-        distinct = _usable(queries, key, vector).groupBy("id").agg(F.min("vector").alias("vector"))
+        distinct = materialize(_usable(queries, key, vector).groupBy("id").agg(F.min("vector").alias("vector")))
+        packing = Packing(self.packing.width, distinct.agg(widest_component("vector")).first()[0])
+        block_rows = block_rows or ceil(BLOCK_BYTES / (packing.row_bytes + ROW_OVERHEAD_BYTES + k * HIT_BYTES))
+        visit = partial(self._visit, packing=packing, k=k, skip_own_id=skip_own_id, block_rows=block_rows)
         asked = materialize(
-            distinct.withColumn("vector", _fitted("vector", self.routers.shape[1]))
-            .withColumn("cell", F.get(self._cells_in_reach(F.lit(-np.inf)), 0))
+            distinct.withColumn("vector", packing.packed("vector"))
+            .withColumn("cell", F.get(self._cells_in_reach(F.lit(-np.inf), packing), 0))
             .withColumn("shard", _shard_by_id(self.shards))
         )
         no_floor = {"floor_score": F.lit(-np.inf), "floor_id": F.lit(0).cast("long")}
-        at_home = materialize(self._visit(asked.withColumns(no_floor).dropna(), k, skip_own_id, block_rows))
+        at_home = materialize(visit(asked.withColumns(no_floor).dropna()))
 
         last = F.max(F.struct((-F.col("score")).alias("negated"), "vec_id"))
         floors = at_home.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") == k, last).alias("last"))
@@ -116,7 +132,7 @@ class MTreeIndex:
             asked.join(floors, "id", "left")
             .withColumn("floor_score", F.coalesce(-F.col("last.negated"), no_floor["floor_score"]))
             .withColumn("floor_id", F.coalesce("last.vec_id", no_floor["floor_id"]))
-            .withColumn("cells", self._cells_in_reach(F.col("floor_score")))
+            .withColumn("cells", self._cells_in_reach(F.col("floor_score"), packing))
             .select("id", "vector", *no_floor, "cells", F.struct("cell", "shard").alias("home"))
         )
         elsewhere = (
@@ -125,17 +141,17 @@ class MTreeIndex:
             .where(F.struct("cell", "shard") != F.col("home"))
         )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        hits = at_home.unionByName(self._visit(elsewhere, k, skip_own_id, block_rows))
+        hits = at_home.unionByName(visit(elsewhere))
         return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
-    def _cells_in_reach(self, floor_score: Column) -> Column:
+    def _cells_in_reach(self, floor_score: Column, packing: Packing) -> Column:
         """The cells whose covering ball can hold a score of at least the floor, nearest first."""
         routers, radii, filled, longest = self.routers, self.radii, self.shards > 0, self.longest
 
         @F.arrow_udf("array<int>")
         def in_reach(vectors: pa.Array, floors: pa.Array) -> pa.Array:
             found = []
-            for rows, queries in _matrix_pieces(vectors, routers):
+            for rows, queries in _matrix_pieces(vectors, routers, packing):
                 lengths = np.linalg.norm(queries, axis=1, keepdims=True)
                 distances = distance_of(queries @ routers.T, lengths, longest)
                 radius = distance_of(to_numpy(floors[rows])[:, None], lengths, longest) + SLACK
@@ -146,28 +162,32 @@ class MTreeIndex:
 
         return in_reach("vector", floor_score)
 
-    def _visit(self, probes: DataFrame, k: int, skip_own_id: bool, block_rows: int) -> DataFrame:
+    def _visit(self, probes: DataFrame, packing: Packing, k: int, skip_own_id: bool, block_rows: int) -> DataFrame:
         """For every pair of a query and a shard in ``probes``, the shard's best rows above the query's floor."""
-        width, longest = self.routers.shape[1], self.longest
+        page_packing, longest = self.packing, self.longest
         blocks = np.zeros(len(self.routers), int)
         for cell, most in probes.groupBy("cell", "shard").count().groupBy("cell").max("count").collect():
             blocks[cell] = ceil(most / block_rows)
         block_count = long_array(blocks)[F.col("cell")]
 
-        def search_shard(stored: pa.Table, asking: pa.Table) -> pa.Table:
-            ids = asking["id"].to_numpy()
-            top = TopK(asking["floor_score"].to_numpy(), asking["floor_id"].to_numpy(), k)
-            if len(stored) and len(asking):
-                queries, own_ids = _matrix(asking["vector"], width), ids if skip_own_id else None
-                BestFirstSearch(_read_pages(stored, width), longest, queries, own_ids, top).run()
+        def search_together(pages: list[Page], asking: pa.RecordBatch) -> pa.RecordBatch:
+            ids, queries = to_numpy(asking["id"]), packing.unpack(asking["vector"])
+            top = TopK(to_numpy(asking["floor_score"]), to_numpy(asking["floor_id"]), k)
+            BestFirstSearch(pages, longest, queries, ids if skip_own_id else None, top).run()
             numbers, found_ids, scores = top.found()
-            return pa.table({"query_id": ids[numbers], "vec_id": found_ids, "score": scores})
+            return pa.record_batch([ids[numbers], found_ids, scores], HITS)
+
+        def search_shard(stored: pa.Table, asking: pa.Table) -> pa.Table:
+            pages = _read_pages(stored, page_packing)
+            groups = asking.combine_chunks().to_batches(ceil(QUEUE_PLACES / (len(pages) + k))) if pages else []
+            return pa.Table.from_batches([search_together(pages, group) for group in groups if len(group)], HITS)
 
         place = "cell", "shard", "block"
         stored = self.pages.withColumn("block", F.explode(up_to(block_count)))
         block = F.pmod(F.hash("id"), block_count).cast("int").alias("block")
         asking = probes.select("cell", "shard", block, "id", "vector", "floor_score", "floor_id")
-        return stored.groupBy(*place).cogroup(asking.groupBy(*place)).applyInArrow(search_shard, HITS)
+        meetings = stored.groupBy(*place).cogroup(asking.groupBy(*place))
+        return meetings.applyInArrow(search_shard, from_arrow_schema(HITS))
 
 
 def is_finite(vector: Column) -> Column:
@@ -180,22 +200,17 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     return typed.where(F.col("id").isNotNull() & is_finite(F.col("vector")))
 
 
-def _fitted(vector: str, width: int) -> Column:
-    """A vector cut or padded to the index's width, which changes none of its products with indexed rows."""
-    return F.concat(F.slice(vector, 1, width), F.array_repeat(F.lit(0.0), width - F.size(vector)))
-
-
 def _shard_by_id(shards: np.ndarray) -> Column:
     return F.pmod(F.xxhash64("id"), long_array(shards)[F.col("cell")]).cast("int")
 
 
-def _nearest_router(routers: np.ndarray, longest: float) -> Column:
+def _nearest_router(routers: np.ndarray, longest: float, packing: Packing) -> Column:
     centers = on_sphere(routers, longest)
 
     @F.arrow_udf("cell int, distance double")
     def nearest(vectors: pa.Array) -> pa.Array:
         found = []
-        for _, matrix in _matrix_pieces(vectors, routers):
+        for _, matrix in _matrix_pieces(vectors, routers, packing):
             points = on_sphere(matrix, longest)
             cells = (points @ centers.T).argmax(axis=1).astype(np.int32)
             distances = np.linalg.norm(points - centers[cells], axis=1)
@@ -205,17 +220,15 @@ def _nearest_router(routers: np.ndarray, longest: float) -> Column:
     return nearest("vector")
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    return to_numpy(pc.list_flatten(vectors)).reshape(-1, width)
-
-
-def _matrix_pieces(vectors: pa.Array, routers: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+def _matrix_pieces(vectors: pa.Array, routers: np.ndarray, packing: Packing) -> Iterator[tuple[slice, np.ndarray]]:
     """Row ranges and their vectors, few enough at a time to be compared with every router at once."""
     for rows in pieces(np.full(len(vectors), routers.itemsize * len(routers))):
-        yield rows, _matrix(vectors[rows], routers.shape[1])
+        yield rows, packing.unpack(vectors[rows])
+
 
+def _read_pages(stored: pa.Table, packing: Packing) -> list[Page]:
+    def read(entry: pa.Scalar) -> np.ndarray:
+        return to_numpy(entry.values) if isinstance(entry, pa.ListScalar) else packing.from_bytes(entry.as_py())
 
-def _read_pages(stored: pa.Table, width: int) -> list[Page]:
     in_order = stored.sort_by("page")
-    fields = ([to_numpy(entry.values) for entry in in_order[name]] for name in Page._fields)
-    return [page._replace(vectors=page.vectors.reshape(-1, width)) for page in map(Page, *fields)]
+    return list(map(Page, *[map(read, in_order[name]) for name in Page._fields]))

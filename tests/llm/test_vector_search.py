@@ -87,3 +87,11 @@ def test_fewer_rows_than_k_are_all_returned(spark):
 
 def test_an_empty_index_finds_nothing(spark):
     assert MTreeIndex.build(frame(spark, VECTORS, [])).search(frame(spark, VECTORS, [(1, [1.0, 2.0])]), 3).count() == 0
+
+
+@pytest.mark.parametrize("step, component_bytes", [(1.0, 1), (100.0, 2), (0.25, 4), (1 + 2**-30, 8)])
+def test_vectors_are_packed_in_the_narrowest_type_that_loses_nothing(spark, step, component_bytes):
+    rows, queries = [(n, [n * step, -2 * step]) for n in range(9)], [(-1, [0.5, 1024.0])]
+    index = MTreeIndex.build(frame(spark, VECTORS, rows))
+    assert index.packing.component_bytes == component_bytes
+    assert sorted(index.search(frame(spark, VECTORS, queries), 3).collect()) == brute_force(rows, queries, 3)
