@@ -8,11 +8,11 @@ from itertools import batched, combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from stockwright.llm.columns import long_array, text_or_empty, unused_name, up_to
+from stockwright.llm.columns import long_array, text_or_empty, up_to
 from stockwright.llm.components import connected_components
 from stockwright.operators.joins import lookup
 from stockwright.sources.workspace import materialize
@@ -22,6 +22,8 @@ SEED = 42
 MAX_DISTANCE = 8
 SHINGLES_AT_ONCE = 2**16
 COMPARISONS_AT_ONCE = 2**16
+# A sample finds the buckets that are too large for one task. It has about this many members of one that fills a tile.
+SAMPLED_PER_TILE = 32
 ID_AND_PRINT = ["id", "fingerprint"]
 
 
@@ -107,14 +109,20 @@ def close_links(nodes: DataFrame, max_distance: int, *, join_rows: int = 16, til
 
     Buckets of up to ``join_rows`` fingerprints are joined with themselves. A larger one, as a big family of near
     copies makes, is compared in tiles of about twice ``tile_rows``, each of which gives one link per node at most.
+
+    Most buckets hold a single fingerprint, and one shuffle is enough to count and drop those. The very large ones stay
+    out of it, and are cut by their size in a sample. The sample steers only where fingerprints meet, never whether.
     """
     masks = long_array(block_masks(max_distance, nodes.count()))
-    bucket = ["table", "blocks"]
+    bucket, stride = ["table", "blocks"], max(tile_rows // SAMPLED_PER_TILE, 1)
     members = nodes.select("node", "fingerprint", F.posexplode(masks).alias("table", "mask")).select(
         "node", "fingerprint", "table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("blocks")
     )
-    sizes = members.groupBy(*bucket).agg(F.count("*").alias("size")).where("size > 1")
-    shared = materialize(lookup(members, sizes, bucket))
+    sampled = members.where(F.pmod(F.hash("fingerprint"), F.lit(stride)) == 0).groupBy(*bucket)
+    huge = sampled.agg((F.count("*") * stride).alias("size")).where(F.col("size") > max(tile_rows // 2, join_rows))
+    sized = lookup(members, huge, bucket, "left")
+    counted = sized.where("size IS NULL").withColumn("size", F.count("*").over(Window.partitionBy(*bucket)))
+    shared = materialize(counted.where("size > 1").unionByName(sized.where("size IS NOT NULL")))
 
     few = shared.where(F.col("size") <= join_rows)
     differing = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
