@@ -39,21 +39,26 @@ class TrainingSet:
     row_count: int
 
 
-def partition_count(row_count: int) -> int:
+def partition_count(row_count: int, lone_task_rows: int = MOST_ROWS_IN_A_LONE_TASK) -> int:
     """How many tasks share a training set. MLlib seeds each partition, so the cluster must have no say in this.
 
     A task costs a pass over its rows and a summary of fixed size, and the root of the row count balances the two.
+    ``lone_task_rows`` is the number of rows that cost as much as one summary.
     """
-    balanced = math.sqrt(row_count / MOST_ROWS_IN_A_LONE_TASK)
+    balanced = math.sqrt(row_count / lone_task_rows)
     return max(1, math.ceil(balanced), math.ceil(row_count / MOST_ROWS_PER_TASK))
 
 
 def training_set(
-    df: DataFrame, inputs: Sequence[Column | str], label: Column | None, key: Sequence[str]
+    df: DataFrame,
+    inputs: Sequence[Column | str],
+    label: Column | None,
+    key: Sequence[str],
+    lone_task_rows: int = MOST_ROWS_IN_A_LONE_TASK,
 ) -> TrainingSet:
     """Place and order all rows by ``key``, so that equal rows and seeds give an equal model on any cluster."""
     row_count = df.count()
     columns = [as_vector(inputs)] if label is None else [as_vector(inputs), label.cast("double").alias("label")]
     enable_checkpoints(df.sparkSession)
-    rows = df.repartition(partition_count(row_count), *key).sortWithinPartitions(*key).select(*columns)
+    rows = df.repartition(partition_count(row_count, lone_task_rows), *key).sortWithinPartitions(*key).select(*columns)
     return TrainingSet(rows.checkpoint(), row_count)

@@ -15,24 +15,25 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.models.training import TrainingSet, as_vector, partition_count, training_set
+from stockwright.models.training import MOST_ROWS_IN_A_LONE_TASK, TrainingSet, as_vector, partition_count, training_set
 from stockwright.operators.features import FEATURES, LABEL
 from stockwright.session import side_by_side
+from stockwright.sizes import heap_mb_per_task
 from stockwright.sources.schemas import SKU_WEEK
 
-TREES_PER_GROVE = 25
 # MLlib adds the partition number to the seed, so groves with seeds closer than this could share samples.
 SEED_STRIDE = 2**20
-# Several groves grow at once, and all their histograms must fit in a small heap. The trees do not depend on this.
-HISTOGRAM_MB_PER_TASK = 32
-# A forest leaves these free, so that the many short jobs of boosting do not queue behind its long ones.
-SPARE_CORES = 2
+# Histograms are copied on their way through the shuffle, so they get only this share of a task's heap.
+HISTOGRAM_HEAP_SHARE = 1 / 5
+MOST_HISTOGRAM_MB = 256
+# With less heap than this for each task, fewer groves grow at once.
+GROVE_HEAP_MB = 256
 
 
-def forecast_training_set(features: DataFrame) -> TrainingSet:
+def forecast_training_set(features: DataFrame, lone_task_rows: int = MOST_ROWS_IN_A_LONE_TASK) -> TrainingSet:
     """The model inputs and the demand of every given row of the feature table, as they are."""
     # Similar rows reach the same tree nodes, so keeping them together keeps those nodes in the CPU cache.
-    return training_set(features, FEATURES, F.col(LABEL), ["is_promo_week", "roll_mean_8", *SKU_WEEK])
+    return training_set(features, FEATURES, F.col(LABEL), ["is_promo_week", "roll_mean_8", *SKU_WEEK], lone_task_rows)
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,15 @@ class TreeForecaster:
 
 @dataclass(frozen=True)
 class RandomForest:
-    """Deep trees on bootstrap samples, with every input open to every split."""
+    """Deep trees on bootstrap samples, with every input open to every split.
+
+    The forest grows in groves of at most ``grove_trees`` trees, each from all the rows. MLlib caches two numbers per
+    row and tree, which groves keep small. ``histogram_mb`` is a task's memory for the histograms of the nodes that
+    one pass over the rows splits, by default as much as its heap allows. More means fewer passes, never other trees.
+
+    Every task sends a histogram for every node, and a bin costs about as much as a row. With 4,096 nodes of 64 bins in
+    a tree, a second task pays off only beyond ``lone_task_rows``.
+    """
 
     name: ClassVar[str] = "Random Forest"
     trees: int = 300
@@ -69,21 +78,23 @@ class RandomForest:
     min_leaf: int = 3
     bins: int = 64
     seed: int = 42
+    grove_trees: int = 40
+    histogram_mb: int | None = None
+    lone_task_rows: int = 2**18
 
     def fit(self, features: DataFrame) -> TreeForecaster:
-        """Grow the forest in groves of a few trees, each from all the rows.
-
-        MLlib caches a sample count per row and tree, which groves keep small. It also runs just one task per
-        partition, so on a modest training set several groves grow at once.
-        """
-        spark, training = features.sparkSession, forecast_training_set(features)
-        fits = [partial(estimator.fit, training.rows) for estimator in self.estimators()]
-        at_once = max(3, (spark.sparkContext.defaultParallelism - SPARE_CORES) // partition_count(training.row_count))
+        """Grow the groves. MLlib runs one task per partition, so on a modest training set several grow at once."""
+        spark, training = features.sparkSession, forecast_training_set(features, self.lone_task_rows)
+        heap_mb = heap_mb_per_task(spark)
+        groves = self.estimators(min(math.floor(heap_mb * HISTOGRAM_HEAP_SHARE) + 1, MOST_HISTOGRAM_MB))
+        fits = [partial(grove.fit, training.rows) for grove in groves]
+        tasks = spark.sparkContext.defaultParallelism * min(heap_mb / GROVE_HEAP_MB, 1)
+        at_once = max(2, math.ceil(tasks / partition_count(training.row_count, self.lone_task_rows)))
         return TreeForecaster(self.name, side_by_side(spark, fits, at_once))
 
-    def estimators(self) -> list[RandomForestRegressor]:
+    def estimators(self, default_histogram_mb: int = MOST_HISTOGRAM_MB) -> list[RandomForestRegressor]:
         """One for each grove."""
-        groves = math.ceil(self.trees / TREES_PER_GROVE)
+        groves = math.ceil(self.trees / self.grove_trees)
         return [
             RandomForestRegressor(
                 numTrees=len(range(grove, self.trees, groves)),
@@ -92,7 +103,7 @@ class RandomForest:
                 featureSubsetStrategy="all",
                 maxBins=self.bins,
                 cacheNodeIds=True,
-                maxMemoryInMB=HISTOGRAM_MB_PER_TASK,
+                maxMemoryInMB=self.histogram_mb or default_histogram_mb,
                 seed=self.seed + grove * SEED_STRIDE,
                 predictionCol=f"grove_{grove}",
             )
@@ -110,10 +121,12 @@ class GradientBoosting:
     learning_rate: float = 0.05
     bins: int = 256
     seed: int = 42
+    lone_task_rows: int = MOST_ROWS_IN_A_LONE_TASK
 
     def fit(self, features: DataFrame) -> TreeForecaster:
         """Add the trees one after the other."""
-        return TreeForecaster(self.name, [self.estimator().fit(forecast_training_set(features).rows)])
+        training = forecast_training_set(features, self.lone_task_rows)
+        return TreeForecaster(self.name, [self.estimator().fit(training.rows)])
 
     def estimator(self) -> GBTRegressor:
         return GBTRegressor(

@@ -1,6 +1,6 @@
-"""Decisions that depend on how large a frame is."""
+"""Decisions that depend on how large a frame or a task's memory is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 SMALL_BYTES = 32 * 2**20
 
@@ -15,6 +15,15 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def heap_mb_per_task(spark: SparkSession) -> int:
+    """An executor's heap divided by its cores. In a local session the driver is the executor."""
+    context = spark.sparkContext
+    if context._jsc.isLocal():
+        return context._jvm.java.lang.Runtime.getRuntime().maxMemory() // 2**20 // context.defaultParallelism
+    settings = context._jsc.getConf()
+    return settings.getSizeAsMb("spark.executor.memory", "1g") // settings.getInt("spark.executor.cores", 1)
+
+
 def over_all_cores(df: DataFrame, key: str) -> DataFrame:
     """Partition a small frame by ``key`` over every core, ahead of a step that does much work per byte.
 

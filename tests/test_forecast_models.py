@@ -1,5 +1,6 @@
-"""The forecast models, judged on weeks that they were not trained on. Ensembles are small to save time."""
+"""The forecast models, judged on weeks that they were not trained on. Most ensembles are small to save time."""
 
+from dataclasses import replace
 from datetime import timedelta
 from inspect import signature
 
@@ -123,9 +124,9 @@ def test_the_shipped_models_have_the_documented_settings(spark):
     assert signature(horizons.rolling_origin_evaluation).parameters["learner"].default == RandomForest()
 
 
-@pytest.mark.parametrize("learner", [RandomForest(trees=26, depth=2), GradientBoosting(trees=2)])
-def test_forecasts_do_not_depend_on_the_size_of_the_cluster(features, monkeypatch, learner):
-    monkeypatch.setattr(training, "MOST_ROWS_IN_A_LONE_TASK", 500)
+@pytest.mark.parametrize("learner", [RandomForest(trees=26, depth=2, grove_trees=13), GradientBoosting(trees=2)])
+def test_forecasts_do_not_depend_on_the_size_of_the_cluster(features, learner):
+    learner = replace(learner, lone_task_rows=500)
     settings, forecasts = features.sparkSession.sparkContext._jsc.sc().conf(), []
     try:
         for cores in (2, 40):
@@ -137,6 +138,23 @@ def test_forecasts_do_not_depend_on_the_size_of_the_cluster(features, monkeypatc
     assert_same(*forecasts)
 
 
+def test_the_shipped_forest_beats_last_weeks_demand(features):
+    assert features.select("sku_id").distinct().count() >= 100
+    (error,) = forecast_holdout(features, RandomForest()).agg(wmape(LABEL, "forecast_units")).first()
+    assert error < holdout_split(features)[1].agg(wmape(LABEL, "lag_1")).first()[0]
+
+
+def test_histogram_memory_changes_the_passes_and_not_the_forest(spark, features):
+    forecasts, jobs = [], []
+    for megabytes in (1, 64):
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"forest in {megabytes} MB")
+        forecasts.append(forecast_holdout(features, RandomForest(trees=4, depth=7, histogram_mb=megabytes)))
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"forest in {megabytes} MB")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] > jobs[1]
+    assert_same(*forecasts)
+
+
 def test_larger_training_sets_get_more_tasks():
     assert [training.partition_count(rows) for rows in (0, 10**4, 10**5, 10**7, 10**10)] == [1, 1, 3, 23, 5000]
 
