@@ -86,7 +86,7 @@ def starter_findings(spark: SparkSession, rows: int = 12_000, seed: int = 0) ->
     value = F.coalesce(*[F.when(F.col("recipe.kind") == kind, made) for kind, made in _values().items()])
     before = F.concat_ws(" ", _one_of("word before", DICTIONARY), _pick("lead", F.col("recipe.leads")))
     after = F.concat_ws(" ", _one_of("trail", TRAILS), _one_of("word after", DICTIONARY))
-    numbered = spark.range(seed * rows, (seed + 1) * rows, 1, 1).withColumn("recipe", recipe)
+    numbered = spark.range(seed * rows, (seed + 1) * rows).withColumn("recipe", recipe)
     findings = numbered.select(value, before, after, _pick("path", F.col("recipe.paths")), "recipe.is_secret")
     return materialize(findings.toDF("value", "before", "after", "path", "is_secret"))
 

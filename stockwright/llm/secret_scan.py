@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from stockwright.llm import secret_words as words
 from stockwright.llm.columns import running_sums, text_or_empty, unused_name
 from stockwright.models.training import as_vector
+from stockwright.sizes import over_all_cores
 from stockwright.sources.workspace import materialize
 
 CONTEXT_CHARS = 48
@@ -91,10 +92,12 @@ class SecretScanner:
         """
         strings = [text_or_empty(name).alias(name) for name in FINDING_COLUMNS]
         judged = findings.select(*strings, F.col("is_secret").cast("boolean").cast("double").alias("label")).dropna()
-        order = [F.xxhash64(*judged.columns), *judged.columns]
-        sample = judged.distinct().orderBy(*order).limit(max_findings)
-        features = candidate_features(*map(F.col, FINDING_COLUMNS), dictionary)
-        rows = materialize(sample.select(as_vector(features), "label")).coalesce(1)
+        drawn = judged.distinct().withColumn("lot", F.xxhash64(*judged.columns))
+        sample = drawn.orderBy("lot", *judged.columns).limit(max_findings)
+        features = as_vector(candidate_features(*map(F.col, FINDING_COLUMNS), dictionary))
+        # All cores work out the features. In one fixed order, any cluster then fits the same trees.
+        featured = materialize(over_all_cores(sample, "lot").select("lot", features, "label"))
+        rows = featured.coalesce(1).sortWithinPartitions("lot")
         if rows.isEmpty():
             return cls("1D", dictionary)
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, **GROWING).fit(rows)
