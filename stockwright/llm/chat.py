@@ -30,16 +30,18 @@ def format_conversations(
     role: str = "role",
     text: str = "text",
     part_turns: int = 256,
+    part_bytes: int = 64 * 2**20,
 ) -> DataFrame:
     """Each conversation's id, ``part``, formatted ``text`` and ``loss_spans``, in code points from 0, ends excluded.
 
     A conversation of at most ``part_turns`` turns, numbered from 0 to below that, is one row marked ``is_whole``. Any
-    other is spread over the cluster in parts of at most that many; ordered by ``part``, their texts join up.
+    other is spread over the cluster in parts of at most that many; ordered by ``part``, their texts join up. A part
+    also ends with the turn that brings it to ``part_bytes``. No turn is cut, so one must format to under 2 GiB.
 
     Turns are ordered by number, null last, then by role and text. Repeated rows are repeated turns. A null role or
     text is empty, rows without an id are one conversation, and an empty table gives an empty result.
     """
-    if part_turns < 1:
+    if min(part_turns, part_bytes) < 1:
         raise ValueError("a part needs room for a turn")
     rows = turns.select(
         F.col(key).alias("id"),
@@ -51,16 +53,18 @@ def format_conversations(
             text_or_empty(text).alias("text"),
         ).alias("entry"),
     )
-    # Turn numbers may repeat, so a block of numbers is cut again by counting its rows.
-    block = Window.partitionBy("id", "block")
-    piece = F.floor((F.row_number().over(block.orderBy("entry")) - 1) / part_turns)
+    # Turn numbers may repeat, so a block of numbers is cut again by counting its rows and bytes.
+    block, size = Window.partitionBy("id", "block"), F.octet_length("entry.role") + F.octet_length("entry.text")
+    before = block.orderBy("entry").rowsBetween(Window.unboundedPreceding, -1)
+    turns_before, bytes_before = F.count("*").over(before), F.zeroifnull(F.sum(size).over(before))
     overflowing = rows.where("block <> 0").selectExpr("id", "0L AS block", "true AS overflows").distinct()
-    is_whole = F.expr("id IS NOT NULL AND block = 0 AND overflows IS NULL") & (F.count("*").over(block) <= part_turns)
+    is_whole = F.bool_and(F.expr("id IS NOT NULL AND block = 0 AND piece = 0 AND overflows IS NULL")).over(block)
     parts = (
         rows.join(overflowing, ["id", "block"], "left")
-        .withColumns({"piece": piece, "is_whole": is_whole})
+        .withColumn("piece", F.floor(turns_before / part_turns) + F.floor(bytes_before / part_bytes))
+        .withColumn("is_whole", is_whole)
         .groupBy("id", "block", "piece", "is_whole")
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"), F.sum(F.octet_length("entry.text")).alias("bytes"))
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"), F.sum(size).alias("bytes"))
         .select("id", F.struct("block", "piece").alias("part"), "is_whole", "entries", "bytes")
     )
 
@@ -70,7 +74,12 @@ def format_conversations(
             yield some.select(PART).append_column("text", formatted).append_column("loss_spans", spans)
 
     layout = StructType([*parts.select(PART).schema, *StructType.fromDDL(FORMATTED)])
-    return parts.mapInArrow(assemble, layout).withColumnRenamed("id", key)
+    # With a constant flag on each kind of part, a reader that wants only one kind never assembles the other.
+    whole, spread = (
+        parts.where(F.col("is_whole") == flag).mapInArrow(assemble, layout).withColumn("is_whole", F.lit(flag))
+        for flag in (True, False)
+    )
+    return whole.union(spread).withColumnRenamed("id", key)
 
 
 def digest_conversations(

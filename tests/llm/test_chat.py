@@ -72,3 +72,12 @@ def test_odd_rows_and_a_very_long_conversation_are_formatted_in_bounded_parts(sp
 
 def test_an_empty_table_has_no_conversations(spark):
     assert digest_conversations(format_conversations(frame(spark, TURNS, []))).count() == 0
+
+
+def test_long_turns_end_a_part_and_reading_back_assembles_each_part_once(spark):
+    turns = frame(spark, TURNS, [(1, n, "user", "x" * 600) for n in range(6)] + [(2, 0, "user", "x" * 5000)])
+    formatted = format_conversations(turns, part_bytes=1200)
+    parts = [(part.conv_id, part.is_whole, part.text.count("<|turn|>")) for part in formatted.collect()]
+    assert sorted(parts) == [(1, False, 2)] * 3 + [(2, True, 1)]
+    plan = formatted.where("NOT is_whole")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and plan.index("MapInArrow") < plan.index("Filter")
