@@ -4,7 +4,7 @@ Each host's paths form a tree that grows one level at a time, for all hosts at o
 
 1. Variable segments are generalised. Numbers and hexadecimal ids become ``#``, and a name that few paths share ``*``.
 2. Siblings whose labels cannot be told apart merge into one branch, like ``{de,fr}/``, so that their subtrees pool
-   their evidence.
+   their evidence. They must agree in their share of bad labels, and also in which deeper segments are the bad ones.
 3. A branch's purity is its share of bad labels, smoothed towards the share in the rest of its parent. No label counts
    twice, so a long path is not condemned by one bad page.
 
@@ -63,9 +63,10 @@ class TemplateTree:
         """Grow the trees from all rows. Those with a null label count only in finding the variable segments.
 
         A segment keeps its name if ``min_paths`` distinct paths share it. A branch stands out if its labels differ
-        from its siblings' by over ``z`` standard errors, and a prior weighs as much as ``smoothing`` labels. Beyond
-        ``depth`` levels, the whole rest of a path is one segment. Rows with the same host and path count once, as bad
-        if at least half of their labels say so. Without rows or labels the tree is empty and matches nothing.
+        from its siblings' by over ``z`` standard errors, as a whole or at some deeper level. A prior weighs as much as
+        ``smoothing`` labels. Beyond ``depth`` levels, the whole rest of a path is one segment. Rows with the same host
+        and path count once, as bad if at least half of their labels say so. Without rows or labels the tree is empty
+        and matches nothing.
         """
         if min_paths < 1 or depth < 1 or smoothing <= 0 or z < 0:
             raise ValueError("min_paths and depth must be at least 1, smoothing above 0 and z at least 0")
@@ -79,7 +80,12 @@ class TemplateTree:
         roots = materialize(hosts.select("host", _node(F.lit("/"), F.lit((bad + 1) / (labelled + 2)), smoothing)))
         routes, levels = lookup(routes, roots, "host"), []
         for level in range(longest or 0):
-            levels.append(materialize(_merge_siblings(_branches(routes, level, min_paths), z, smoothing)))
+            branches = _branches(routes, level, min_paths)
+            if level + 1 < longest:
+                branches = lookup(branches, _unlike_below(routes, level, z), EDGE, "left", derived=True)
+            else:
+                branches = branches.withColumn("apart", F.lit(None).cast("string"))
+            levels.append(materialize(_merge_siblings(branches.fillna({"apart": ""}), z, smoothing)))
             routes = _descend(routes, levels[-1], level).where("goes_on")
         return cls(roots, levels, depth)
 
@@ -126,23 +132,48 @@ def _branches(routes: DataFrame, level: int, min_paths: int) -> DataFrame:
     segment = F.col("segments")[level].alias("branch")
     named = routes.groupBy("host", "node", _slash(level).alias("slash"), segment).agg(*totals(*COUNTS))
     branch = F.when(F.col("paths") >= min_paths, F.col("branch")).otherwise(F.concat(F.lit("*"), "slash"))
-    return named.withColumn("branch", branch).groupBy("host", "node", "slash", "branch").agg(*totals(*COUNTS))
+    counted = named.withColumn("branch", branch).groupBy("host", "node", "slash", "branch").agg(*totals(*COUNTS))
+    return counted.withColumn("parent", F.col("node.template"))
+
+
+def _squared_errors(whole: Column) -> Column:
+    """The test of two proportions between a part's labels and the rest of a ``whole``; null if they cannot differ."""
+    labelled, usual = F.col("labelled"), F.try_divide(whole["bad"], whole["labelled"])
+    variance = labelled * usual * (1 - usual) * (1 - F.try_divide(labelled, whole["labelled"]))
+    return F.try_divide((F.col("bad") - labelled * usual) ** 2, variance)
+
+
+def _unlike_below(routes: DataFrame, level: int, z: float) -> DataFrame:
+    """The branches that stay ``apart`` because a deeper segment has other labels under them than under their siblings.
+
+    Such differences can cancel out in a branch's share. Each deeper level gets a chi-squared test over its segments.
+    """
+    edge = "host", F.col("node.template").alias("parent"), F.col("segments")[level].alias("branch")
+    deeper = F.posexplode(F.slice("segments", level + 2, F.size("segments"))).alias("below", "segment")
+    cell = ["host", "parent", "below", "segment"]
+    passing = routes.where("labelled > 0").select(*edge, deeper, "labelled", "bad")
+    own = materialize(passing.groupBy(*cell, "branch").agg(*totals("labelled", "bad")))
+    pooled = own.groupBy(*cell).agg(F.struct(*totals("labelled", "bad")).alias("pool"), F.count("*").alias("siblings"))
+    compared = lookup(own, pooled.where("siblings > 1"), cell).withColumn("error", _squared_errors(F.col("pool")))
+
+    # The cube root of a mean of squared errors is nearly normal (Wilson and Hilferty, PNAS 1931).
+    variance = F.try_divide(F.lit(2 / 9), F.count("error"))
+    differs = F.cbrt(F.avg("error")) > 1 - variance + z * F.sqrt(variance)
+    tested = compared.groupBy(*EDGE, "below").agg(differs.alias("differs"))
+    return tested.where("differs").select(*EDGE, F.col("branch").alias("apart")).distinct()
 
 
 def _merge_siblings(branches: DataFrame, z: float, smoothing: float) -> DataFrame:
     """The node that each branch leads to, which it shares with its statistically similar siblings."""
     parent, labelled, bad = F.col("node"), F.col("labelled"), F.col("bad")
-    # The test of two proportions, between a branch and all the rest of its parent.
-    usual = F.try_divide(parent["bad"], parent["labelled"])
-    variance = labelled * usual * (1 - usual) * (1 - F.try_divide(labelled, parent["labelled"]))
-    stands_out = (variance > 0) & ((bad - labelled * usual) ** 2 > z**2 * variance)
+    stands_out = _squared_errors(parent) > z**2
     band = F.when(stands_out, F.least(F.floor(F.try_divide(BANDS * bad, labelled)), F.lit(BANDS - 1))).otherwise(-1)
-    sorted_out = materialize(branches.withColumns({"parent": parent["template"], "band": band}))
+    sorted_out = materialize(branches.withColumn("band", band))
 
     first, last = (F.regexp_replace(pick("branch"), r"/\z", "") for pick in (F.min, F.max))
     listed = F.concat_ws(",", first, F.when(F.count("*") > 2, "…"), last)
     name = F.when(F.count("*") == 1, F.min("branch")).otherwise(F.concat(F.lit("{"), listed, F.lit("}"), "slash"))
-    group = ["host", "parent", "slash", "band"]
+    group = ["host", "parent", "slash", "band", "apart"]
     merged = sorted_out.groupBy(*group, "node").agg(name.alias("name"), *totals(*COUNTS))
     prior = _smoothed(parent["bad"] - bad, parent["labelled"] - labelled, parent["prior"], smoothing)
     children = merged.select(*group, _node(F.concat("parent", "name"), prior, smoothing))

@@ -69,6 +69,24 @@ def test_unseen_urls_follow_their_templates_unless_a_rule_fits(spark, tree):
     assert sorted(kept.collect()) == [row for row in pages.collect() if verdicts[row.url] == "allow"]
 
 
+def test_siblings_with_equal_shares_but_opposite_subtrees_stay_apart_and_held_out_urls_are_judged_right(spark):
+    draws = random.Random(2)
+    sections = {
+        f"http://{host}/{area}/{between}{kind}": (area == "forum") == (kind == "user")
+        for host, between in (("near.example", ""), ("far.example", "2024/"))
+        for area in ("forum", "wiki")
+        for kind in ("user", "talk")
+    }
+    truth = [(f"{section}/{n}", n, is_bad) for section, is_bad in sections.items() for n in range(100)]
+    # One label in twenty is wrong, and the last pages of each section have none.
+    rows = [(url, is_bad != (draws.random() < 0.05) if n < 80 else None) for url, n, is_bad in truth]
+    urls = frame(spark, LABELLED, rows)
+    judged = UrlFilter(listed_rules(spark, []), TemplateTree.fit(urls)).judge(urls.where("is_bad IS NULL")).collect()
+    assert {row.url: row.verdict == "block" for row in judged} == {url: is_bad for url, n, is_bad in truth if n >= 80}
+    blocked = {row.template for row in judged if row.verdict == "block"}
+    assert blocked == {"/forum/user/#", "/wiki/talk/#", "/forum/#/user/#", "/wiki/#/talk/#"}
+
+
 def test_rules_match_brute_force_with_odd_urls_and_a_hot_host(spread_spark):
     draws = random.Random(1)
     hosts = ["net", "a.net", "b.a.net", "xa.net", "A.Net", "a.net:80", "net.", "É.net", "org", "a..org"]
