@@ -11,6 +11,7 @@ from stockwright.jobs import analytics, daily_alerts, exchange, merges, report
 from stockwright.jobs.daily_refresh import DailyRefresh
 from stockwright.jobs.policy_trial import run_cover_trial, run_policy_trial
 from stockwright.jobs.replenishment import STAGES, TABLES, ReplenishmentRun
+from stockwright.jobs.saved_model import SavedModel
 from stockwright.jobs.supply import run_supply_plan
 from stockwright.models.selection import CANDIDATES
 from stockwright.operators.alerts import most_urgent_first
@@ -49,14 +50,20 @@ def _policy(args: argparse.Namespace) -> PolicySettings:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run analytics, forecasting, automation and report, skipping stages that are already finished."""
-    candidates = () if args.baseline else CANDIDATES
-    planning = ReplenishmentRun(_inputs(spark, args), args.output, candidates, args.report_format, _policy(args))
+    candidates = () if args.baseline or args.model else CANDIDATES
+    model = SavedModel(spark, args.model) if args.model else None
+    planning = ReplenishmentRun(_inputs(spark, args), args.output, candidates, args.report_format, _policy(args), model)
     if args.stage:
         planning.run_stage(args.stage)
     else:
         planning.run()
 
 
+def train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train and compare the forecast models, and save the best in a new folder for later runs."""
+    SavedModel(spark, args.output).train(_inputs(spark, args))
+
+
 def policy(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish analytics and alerts under your own settings, and show them next to those of the defaults."""
     TRIALS[args.compare](_inputs(spark, args), Results(spark, args.output), _policy(args)).show()
@@ -198,7 +205,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = with_policy(command(run))
     options.add_argument("--stage", choices=STAGES, help="run only this stage, even if it is finished")
-    options.add_argument("--baseline", action="store_true", help="forecast by moving average and train no model")
+    forecast = options.add_mutually_exclusive_group()
+    forecast.add_argument("--baseline", action="store_true", help="forecast by moving average and train no model")
+    forecast.add_argument("--model", metavar="FOLDER", help="forecast with the model that the train command saved")
     options.add_argument("--report-format", choices=report.FORMATS, default="parquet")
 
     options = command(alerts)
@@ -214,6 +223,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = with_policy(command(policy))
     options.add_argument("--compare", choices=TRIALS, default="actions", help="what to show next to the defaults")
 
+    command(train)
     with_policy(command(supply))
     allow_crlf(command(load, any_format=False))
     command(export)

@@ -15,12 +15,7 @@ from stockwright.sources.workspace import materialize
 def run_forecasting(inputs: Inputs, results: Results, candidates: Sequence[TreeLearner] = CANDIDATES) -> None:
     """Train and compare the models, and publish the forecast of the best one with the evidence for it."""
     selection = select_model(forecast_features(weekly_demand(inputs.sales), inputs.catalog), candidates)
-    results.publish(
-        model_comparison=selection.model_comparison().coalesce(1),
-        feature_importance=selection.feature_importance().coalesce(1),
-        holdout_predictions=selection.holdout_predictions(),
-        next_week_forecast=selection.forecast_next_week(),
-    )
+    results.publish(next_week_forecast=selection.forecast_next_week(), **selection.evidence())
 
 
 def run_baseline_forecasting(inputs: Inputs, results: Results) -> None:

@@ -7,6 +7,7 @@ from stockwright.jobs.analytics import run_analytics
 from stockwright.jobs.automation import run_automation
 from stockwright.jobs.forecasting import run_baseline_forecasting, run_forecasting
 from stockwright.jobs.report import Report, report_datasets
+from stockwright.jobs.saved_model import SavedModel
 from stockwright.models.selection import CANDIDATES
 from stockwright.models.trees import TreeLearner
 from stockwright.operators.policy import PolicySettings
@@ -23,7 +24,7 @@ TABLES = ("daily_sales", "sku_master", "inventory_snapshot")
 class ReplenishmentRun:
     """Stages hand over through ``<output>/results``, and the report goes to ``<output>/report``.
 
-    With no ``candidates`` the moving average makes the forecast and nothing is trained.
+    Nothing is trained if a saved ``model`` makes the forecast or, with no ``candidates`` either, the moving average.
     """
 
     def __init__(
@@ -33,9 +34,10 @@ class ReplenishmentRun:
         candidates: Sequence[TreeLearner] = CANDIDATES,
         report_format: str = "parquet",
         settings: PolicySettings = PolicySettings(),
+        model: SavedModel | None = None,
     ):
         self.inputs, self.candidates, self.report_format = inputs, tuple(candidates), report_format
-        self.settings = settings
+        self.settings, self.model = settings, model
         self.results = Results(inputs.spark, f"{output}/results")
         self.report = Report(inputs.spark, f"{output}/report")
         self._progress = RunNotes(inputs.spark, f"{output}/progress")
@@ -62,6 +64,7 @@ class ReplenishmentRun:
         return {
             "inputs": {path: Folder(self.inputs.spark, path).fingerprint() for path in paths},
             "candidates": repr(self.candidates),
+            "model": self.model and {"path": self.model.path, **self.model.describe()},
             "report_format": self.report_format,
             "settings": repr(self.settings),
         }
@@ -84,6 +87,8 @@ class ReplenishmentRun:
         inputs, results = self.inputs, self.results
         if stage == "analytics":
             run_analytics(inputs, results, self.settings)
+        elif stage == "forecasting" and self.model:
+            self.model.run_forecasting(inputs, results)
         elif stage == "forecasting" and self.candidates:
             run_forecasting(inputs, results, self.candidates)
         elif stage == "forecasting":
@@ -91,5 +96,5 @@ class ReplenishmentRun:
         elif stage == "automation":
             run_automation(inputs, results, self.settings)
         else:
-            accuracy = "model_comparison" if self.candidates else "baseline_accuracy"
+            accuracy = "model_comparison" if self.model or self.candidates else "baseline_accuracy"
             self.report.export(report_datasets(inputs, results, accuracy, self.settings), self.report_format)

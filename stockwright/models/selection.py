@@ -23,6 +23,7 @@ from stockwright.sources.schemas import RESULTS, SKU_WEEK
 from stockwright.sources.workspace import materialize, small_frame
 
 CANDIDATES = (RandomForest(), GradientBoosting())
+EVIDENCE = ("model_comparison", "feature_importance", "holdout_predictions")
 SCORED = [*SKU_WEEK, "category", LABEL, "forecast_units"]
 
 
@@ -71,6 +72,11 @@ class Selection:
         rounded = self.scored.withColumn("forecast_units", reported_units(F.col("forecast_units")))
         return rounded.withColumn("abs_error", F.abs(F.col(LABEL) - F.col("forecast_units")))
 
+    def evidence(self) -> dict[str, DataFrame]:
+        """The results that justify the choice, by their names in ``EVIDENCE``."""
+        results = self.model_comparison().coalesce(1), self.feature_importance().coalesce(1), self.holdout_predictions()
+        return dict(zip(EVIDENCE, results, strict=True))
+
     def forecast_next_week(self, exact_features: bool = False) -> DataFrame:
         """Next week's demand per SKU from the chosen model, which is not refitted."""
         if self.model is None:

@@ -10,7 +10,7 @@ from datetime import date
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import WEEK
@@ -78,14 +78,34 @@ def history_features(weekly: DataFrame, catalog: DataFrame) -> DataFrame:
     return _derived_features(_full_histories(weekly, catalog))
 
 
+def _category_key() -> Column:
+    """The category as a join key, in which null is a value like any other."""
+    return F.struct(F.isnull("category").alias("missing"), F.ifnull("category", F.lit("")).alias("name")).alias("_key")
+
+
 def encode_category(df: DataFrame) -> DataFrame:
     """Add ``category_enc``: the category's place, from 0, among those present in text order, null last."""
-    key = F.struct(F.isnull("category").alias("missing"), F.ifnull("category", F.lit("")).alias("name")).alias("_key")
+    key = _category_key()
     categories = df.select(key).distinct().withColumn("_level", F.lit(0))
     codes = rank_rows(categories, "_level", ["_key"]).selectExpr("_key", "int(position - 1) AS category_enc")
     return lookup(df.select("*", key), codes, "_key").drop("_key")
 
 
+def category_codes(encoded: DataFrame) -> DataFrame:
+    """Each ``category`` of encoded rows with its ``category_enc``."""
+    return encoded.select("category", "category_enc").distinct()
+
+
+def encode_category_as(df: DataFrame, codes: DataFrame) -> DataFrame:
+    """Add ``category_enc`` from earlier :func:`category_codes`, which a new category would otherwise shift.
+
+    All categories that they lack share the next free code.
+    """
+    keyed = codes.select(_category_key(), "category_enc")
+    encoded = lookup(df.select("*", _category_key()), keyed, "_key", "left", derived=True)
+    return encoded.drop("_key").fillna({"category_enc": codes.count()})
+
+
 def forecast_features(weekly: DataFrame, catalog: DataFrame) -> DataFrame:
     """The ``FEATURE_TABLE`` columns and the remaining lags, stored once for the many passes that follow."""
     return _derived_features(encode_category(materialize(_full_histories(weekly, catalog))))
