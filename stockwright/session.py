@@ -15,9 +15,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # MLlib shuffles a histogram for every node of every tree, which Kryo writes faster than Java's serializer.
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
-    "spark.kryoserializer.buffer.max": "512m",
     # By default each of a table's hundreds of date folders is listed by a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # The streams' keyed state grows with the catalog, so it is kept off the heap and saved as changes.
