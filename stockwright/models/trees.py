@@ -25,7 +25,9 @@ from stockwright.sources.schemas import SKU_WEEK
 SEED_STRIDE = 2**20
 # Histograms are copied on their way through the shuffle, so they get only this share of a task's heap.
 HISTOGRAM_HEAP_SHARE = 1 / 5
-MOST_HISTOGRAM_MB = 256
+LEAST_HISTOGRAM_MB, MOST_HISTOGRAM_MB = 16, 256
+# A pass rewrites every row's node ids, and its histograms stay on the heap until it ends. This balances the two costs.
+ROWS_PER_HISTOGRAM_MB = 2**12
 # With less heap than this for each task, fewer groves grow at once.
 GROVE_HEAP_MB = 256
 
@@ -36,6 +38,12 @@ def forecast_training_set(features: DataFrame, lone_task_rows: int = MOST_ROWS_I
     return training_set(features, FEATURES, F.col(LABEL), ["is_promo_week", "roll_mean_8", *SKU_WEEK], lone_task_rows)
 
 
+def histogram_mb_for(task_rows: int, heap_mb: int) -> int:
+    """A task's histogram memory: the more rows a pass costs, the more nodes it splits, as far as the heap allows."""
+    wanted = min(max(task_rows // ROWS_PER_HISTOGRAM_MB, LEAST_HISTOGRAM_MB), MOST_HISTOGRAM_MB)
+    return min(wanted, math.floor(heap_mb * HISTOGRAM_HEAP_SHARE) + 1)
+
+
 @dataclass(frozen=True)
 class TreeForecaster:
     """A fitted ensemble. Its ``members`` are averaged in proportion to their number of trees."""
@@ -66,7 +74,7 @@ class RandomForest:
 
     The forest grows in groves of at most ``grove_trees`` trees, each from all the rows. MLlib caches two numbers per
     row and tree, which groves keep small. ``histogram_mb`` is a task's memory for the histograms of the nodes that
-    one pass over the rows splits, by default as much as its heap allows. More means fewer passes, never other trees.
+    one pass over the rows splits, by default :func:`histogram_mb_for`. More means fewer passes, never other trees.
 
     Every task sends a histogram for every node, and a bin costs about as much as a row. With 4,096 nodes of 64 bins in
     a tree, a second task pays off only beyond ``lone_task_rows``.
@@ -85,11 +93,11 @@ class RandomForest:
     def fit(self, features: DataFrame) -> TreeForecaster:
         """Grow the groves. MLlib runs one task per partition, so on a modest training set several grow at once."""
         spark, training = features.sparkSession, forecast_training_set(features, self.lone_task_rows)
-        heap_mb = heap_mb_per_task(spark)
-        groves = self.estimators(min(math.floor(heap_mb * HISTOGRAM_HEAP_SHARE) + 1, MOST_HISTOGRAM_MB))
+        heap_mb, partitions = heap_mb_per_task(spark), partition_count(training.row_count, self.lone_task_rows)
+        groves = self.estimators(histogram_mb_for(training.row_count // partitions, heap_mb))
         fits = [partial(grove.fit, training.rows) for grove in groves]
         tasks = spark.sparkContext.defaultParallelism * min(heap_mb / GROVE_HEAP_MB, 1)
-        at_once = max(2, math.ceil(tasks / partition_count(training.row_count, self.lone_task_rows)))
+        at_once = max(2, math.ceil(tasks / partitions))
         return TreeForecaster(self.name, side_by_side(spark, fits, at_once))
 
     def estimators(self, default_histogram_mb: int = MOST_HISTOGRAM_MB) -> list[RandomForestRegressor]:

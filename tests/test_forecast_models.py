@@ -12,7 +12,7 @@ from stockwright.functions.measures import wmape
 from stockwright.models import horizons, training
 from stockwright.models.linear import LinearDemand
 from stockwright.models.selection import CANDIDATES, forecast_holdout, select_model
-from stockwright.models.trees import GradientBoosting, RandomForest, forecast_training_set
+from stockwright.models.trees import GradientBoosting, RandomForest, forecast_training_set, histogram_mb_for
 from stockwright.operators.baselines import MOVING_AVERAGE, NAIVE, baseline_accuracy, baseline_next_week_forecast
 from stockwright.operators.demand import weekly_demand
 from stockwright.operators.features import (
@@ -155,6 +155,11 @@ def test_histogram_memory_changes_the_passes_and_not_the_forest(spark, features)
     assert_same(*forecasts)
 
 
+def test_histogram_memory_grows_with_the_rows_as_far_as_the_heap_allows():
+    assert [histogram_mb_for(rows, heap_mb=4096) for rows in (0, 10**5, 10**6, 2 * 10**6)] == [16, 24, 244, 256]
+    assert [histogram_mb_for(10**6, heap_mb) for heap_mb in (0, 128, 1000)] == [1, 26, 201]
+
+
 def test_larger_training_sets_get_more_tasks():
     assert [training.partition_count(rows) for rows in (0, 10**4, 10**5, 10**7, 10**10)] == [1, 1, 3, 23, 5000]
 
