@@ -1,6 +1,6 @@
-"""Tree ensembles that forecast weekly demand, each trained by MLlib over all SKUs together.
+"""Tree ensembles that forecast weekly demand, each trained over all SKUs together.
 
-Trees cannot forecast beyond the demand of the rows that share a leaf, and MLlib splits only at quantiles of an
+Trees cannot forecast beyond the demand of the rows that share a leaf, and they split only at quantiles of an
 input. For a SKU that dwarfs all others, the linear model is the better choice.
 """
 
@@ -15,18 +15,21 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.models.bagging import grow_grove
+from stockwright.models.binning import binned
+from stockwright.models.ensemble import TreeEnsemble
 from stockwright.models.training import MOST_ROWS_IN_A_LONE_TASK, TrainingSet, as_vector, partition_count, training_set
 from stockwright.operators.features import FEATURES, LABEL
 from stockwright.session import side_by_side
 from stockwright.sizes import heap_mb_per_task
 from stockwright.sources.schemas import SKU_WEEK
 
-# MLlib adds the partition number to the seed, so groves with seeds closer than this could share samples.
+# Keeps the groves of forests with nearby seeds apart.
 SEED_STRIDE = 2**20
 # Histograms are copied on their way through the shuffle, so they get only this share of a task's heap.
 HISTOGRAM_HEAP_SHARE = 1 / 5
 LEAST_HISTOGRAM_MB, MOST_HISTOGRAM_MB = 16, 256
-# A pass rewrites every row's node ids, and its histograms stay on the heap until it ends. This balances the two costs.
+# A pass reads every row, and more memory for histograms saves passes. This balances the two costs.
 ROWS_PER_HISTOGRAM_MB = 2**12
 # With less heap than this for each task, fewer groves grow at once.
 GROVE_HEAP_MB = 256
@@ -49,7 +52,7 @@ class TreeForecaster:
     """A fitted ensemble. Its ``members`` are averaged in proportion to their number of trees."""
 
     name: str
-    members: Sequence[RandomForestRegressionModel | GBTRegressionModel]
+    members: Sequence[TreeEnsemble | RandomForestRegressionModel | GBTRegressionModel]
 
     def _weights(self) -> list[float]:
         trees = [member.getNumTrees for member in self.members]
@@ -72,12 +75,10 @@ class TreeForecaster:
 class RandomForest:
     """Deep trees on bootstrap samples, with every input open to every split.
 
-    The forest grows in groves of at most ``grove_trees`` trees, each from all the rows. MLlib caches two numbers per
-    row and tree, which groves keep small. ``histogram_mb`` is a task's memory for the histograms of the nodes that
-    one pass over the rows splits, by default :func:`histogram_mb_for`. More means fewer passes, never other trees.
-
-    Every task sends a histogram for every node, and a bin costs about as much as a row. With 4,096 nodes of 64 bins in
-    a tree, a second task pays off only beyond ``lone_task_rows``.
+    The forest grows in groves of at most ``grove_trees`` trees, each from all the rows; see :mod:`bagging`.
+    ``histogram_mb`` is a task's memory for the histograms of a subtree, by default :func:`histogram_mb_for`. More means
+    fewer passes before the subtrees fit their tasks, never other trees. Rows are spread over several tasks beyond
+    ``lone_task_rows``.
     """
 
     name: ClassVar[str] = "Random Forest"
@@ -91,17 +92,17 @@ class RandomForest:
     lone_task_rows: int = 2**18
 
     def fit(self, features: DataFrame) -> TreeForecaster:
-        """Grow the groves. MLlib runs one task per partition, so on a modest training set several grow at once."""
+        """Grow the groves, several at once, since a pass has only one task per partition."""
         spark, training = features.sparkSession, forecast_training_set(features, self.lone_task_rows)
         heap_mb, partitions = heap_mb_per_task(spark), partition_count(training.row_count, self.lone_task_rows)
         groves = self.estimators(histogram_mb_for(training.row_count // partitions, heap_mb))
-        fits = [partial(grove.fit, training.rows) for grove in groves]
         tasks = spark.sparkContext.defaultParallelism * min(heap_mb / GROVE_HEAP_MB, 1)
-        at_once = max(2, math.ceil(tasks / partitions))
-        return TreeForecaster(self.name, side_by_side(spark, fits, at_once))
+        with binned(training, self.bins) as rows:
+            fits = [partial(grow_grove, grove, rows) for grove in groves]
+            return TreeForecaster(self.name, side_by_side(spark, fits, max(2, math.ceil(tasks))))
 
     def estimators(self, default_histogram_mb: int = MOST_HISTOGRAM_MB) -> list[RandomForestRegressor]:
-        """One for each grove."""
+        """The settings of each grove, as the MLlib estimator that grows the same kind of trees."""
         groves = math.ceil(self.trees / self.grove_trees)
         return [
             RandomForestRegressor(
