@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stockwright.models.bagging import grow_grove
 from stockwright.models.binning import binned
+from stockwright.models.boosting import boost
 from stockwright.models.ensemble import TreeEnsemble
 from stockwright.models.training import MOST_ROWS_IN_A_LONE_TASK, TrainingSet, as_vector, partition_count, training_set
 from stockwright.operators.features import FEATURES, LABEL
@@ -134,10 +135,11 @@ class GradientBoosting:
 
     def fit(self, features: DataFrame) -> TreeForecaster:
         """Add the trees one after the other."""
-        training = forecast_training_set(features, self.lone_task_rows)
-        return TreeForecaster(self.name, [self.estimator().fit(training.rows)])
+        with binned(forecast_training_set(features, self.lone_task_rows), self.bins) as rows:
+            return TreeForecaster(self.name, [boost(self.estimator(), rows)])
 
     def estimator(self) -> GBTRegressor:
+        """The settings, as the MLlib estimator that fits the same model."""
         return GBTRegressor(
             maxIter=self.trees, maxDepth=self.depth, stepSize=self.learning_rate, maxBins=self.bins, seed=self.seed
         )
