@@ -20,8 +20,9 @@ from stockwright.operators.changes import (
     unreported,
     without_days,
 )
+from stockwright.operators.copies import once_by_date
 from stockwright.operators.demand import weekly_demand
-from stockwright.operators.joins import lookup, stack
+from stockwright.operators.joins import lookup, matching, stack
 from stockwright.operators.periods import dates_in, on_dates
 from stockwright.sources.batch_folders import BatchFolders
 from stockwright.sources.schemas import CATALOG, INPUTS, SALES, SALES_KEY, SKU_WEEK, WEEKLY_DEMAND
@@ -42,8 +43,10 @@ class CorrectedSales:
 
     def add_reports(self, sales: DataFrame) -> None:
         """Store the reported rows that the table lacks. A correction that came before its row still wins."""
-        reported = sales.select(SALES.names).distinct()
-        self.reports.add(unreported(reported, self.reports.read()) if self.reports.finished() else reported)
+        reported = sales.select(SALES.names)
+        if self.reports.finished():
+            reported = unreported(reported.distinct(), self.reports.read())
+        self.reports.add(once_by_date(reported), clustered=True)
 
     def merge(self, corrections: DataFrame) -> None:
         """Apply updates, inserts and deletes, without reading or rewriting any reported row."""
@@ -53,7 +56,7 @@ class CorrectedSales:
         """The current rows, with an ``origin`` of ``original``, ``updated`` or ``inserted``."""
         reports, winners = self.reports.read(), SALES_CORRECTIONS.winners(self.corrections.read())
         standing = winners.where("NOT is_deleted").select(SALES.names)
-        replaced = reports.join(standing, SALES_KEY, "left_semi").selectExpr(*SALES_KEY, "'updated' AS origin")
+        replaced = matching(reports, standing, SALES_KEY).selectExpr(*SALES_KEY, "'updated' AS origin")
         corrected = standing.join(replaced, SALES_KEY, "left").fillna({"origin": "inserted"})
         return without_days(reports, winners).withColumn("origin", F.lit("original")).unionByName(corrected)
 

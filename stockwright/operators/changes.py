@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.operators.joins import lookup
+from stockwright.operators.joins import lookup, matching, sift, stack
 from stockwright.operators.periods import dates_in, is_on, on_dates
 from stockwright.sources.schemas import SALES, SALES_KEY
 from stockwright.sources.workspace import materialize
@@ -57,14 +57,15 @@ def apply_corrections(sales: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def unreported(reports: DataFrame, sales: DataFrame) -> DataFrame:
-    """The ``reports`` whose date, SKU and site ``sales`` lacks. Only their dates of the sales are read."""
+    """The ``reports`` whose date, SKU and site ``sales`` lacks, stored. Only their dates of the sales are read."""
     reports = materialize(reports)
     # Asking first which sales are repeated lets a few reports be broadcast, and spares the sales a shuffle.
-    repeated = on_dates(sales, dates_in(reports)).join(reports, SALES_KEY, "left_semi")
-    return reports.join(repeated, SALES_KEY, "left_anti")
+    repeated = matching(on_dates(sales, dates_in(reports)), reports, SALES_KEY)
+    return materialize(reports.join(repeated, SALES_KEY, "left_anti"))
 
 
 def without_days(sales: DataFrame, changed: DataFrame) -> DataFrame:
-    """Distinct ``sales`` but for the dates, SKUs and sites in ``changed``. Dates without a change skip the join."""
+    """Distinct ``sales`` but for the dates, SKUs and sites in ``changed``. Nearly all others skip the join."""
     is_touched = is_on(dates_in(changed))
-    return sales.where(~is_touched).unionByName(sales.where(is_touched).join(changed, SALES_KEY, "left_anti"))
+    in_doubt, unchanged = sift(sales.where(is_touched), changed, SALES_KEY)
+    return stack([sales.where(~is_touched), unchanged, in_doubt.join(changed, SALES_KEY, "left_anti")])

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.sizes import fits_broadcast
@@ -14,6 +14,8 @@ HOT_SHARE = 0.001
 # One task merges the sketches of all others, so their number must not grow with the input. All rows are still read.
 MOST_SKETCHES = 8192
 PAIRS_PER_TASK = 2**20
+# A Bloom filter with four keys to a 64-bit word lets about one other key in 200 through. One that is full lets more.
+KEYS_PER_WORD, MOST_WORDS = 4, 2**21
 
 
 def lookup(
@@ -27,8 +29,7 @@ def lookup(
     compute. ``how`` is an inner or a left join of any kind.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if rows.select(keys).dtypes != table.select(keys).dtypes:
-        raise TypeError(f"the keys {keys} must have the same types on both sides")
+    _require_same_types(rows, table, keys)
     if not fits_broadcast(table):
         table = materialize(table)
     if fits_broadcast(table):
@@ -42,6 +43,38 @@ def lookup(
     return hot.unionByName(rows.where(~is_hot).join(table, keys, how))
 
 
+def _require_same_types(rows: DataFrame, table: DataFrame, keys: list[str]) -> None:
+    if rows.select(keys).dtypes != table.select(keys).dtypes:
+        raise TypeError(f"the keys {keys} must have the same types on both sides")
+
+
+def sift(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may match a stored ``table``, and those that cannot and need not be shuffled for a join.
+
+    The rows stay where they are and meet a broadcast Bloom filter of the table's keys, which misses no match.
+    A table that is small enough to be broadcast itself needs no filter.
+    """
+    _require_same_types(rows, table, list(on))
+    if fits_broadcast(table):
+        return rows, rows.where(F.lit(False))
+    words = min(table.count() // KEYS_PER_WORD + 1, MOST_WORDS)
+    bits = reduce(Column.bitwiseOR, [F.expr(f"shiftleft(1L, int(_hash >> {6 * n} & 63))") for n in range(4)])
+
+    def placed(df: DataFrame) -> DataFrame:
+        hashed = df.withColumn("_hash", F.xxhash64(*on))
+        return hashed.withColumns({"_word": F.pmod(F.shiftright("_hash", 24), words), "_bits": bits})
+
+    bloom = materialize(placed(table).groupBy("_word").agg(F.bit_or("_bits").alias("_set")))
+    probed = placed(rows).join(F.broadcast(bloom), "_word", "left")
+    may_match = F.zeroifnull("_set").bitwiseAND(F.col("_bits")) == F.col("_bits")
+    return probed.where(may_match).select(rows.columns), probed.where(~may_match).select(rows.columns)
+
+
+def matching(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A semi join for a stored ``table`` that matches few of the ``rows``. Hardly any other row is shuffled."""
+    return sift(rows, table, on)[0].join(table, list(on), "left_semi")
+
+
 def salted_join(rows: DataFrame, others: DataFrame, on: str, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """An inner join in which a key may have many rows on both sides. Each side is read twice.
 

@@ -31,12 +31,18 @@ class BatchFolders:
         names = Folder(self.spark, self.path).finished("batch=*")
         return {int(name.removeprefix("batch=").partition("-")[0]): name for name in names}
 
-    def add(self, rows: DataFrame, number: int | None = None) -> None:
-        """Write the next batch, or the one with this ``number`` unless it is finished, as after a replay."""
+    def add(self, rows: DataFrame, number: int | None = None, *, clustered: bool = False) -> None:
+        """Write the next batch, or the one with this ``number`` unless it is finished, as after a replay.
+
+        Rows that are already ``clustered`` by partition are written without a shuffle.
+        """
         finished = self.finished()
         number = max(finished, default=-1) + 1 if number is None else number
         if number not in finished:
-            self._write(conform(rows, self.schema), f"{self.path}/batch={number:010d}-{uuid.uuid4().hex[:8]}")
+            rows = conform(rows, self.schema)
+            if self.partition_by and not clustered:
+                rows = clustered_for_writing(rows, self.partition_by)
+            self._write(rows, f"{self.path}/batch={number:010d}-{uuid.uuid4().hex[:8]}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches that are finished now, or of those ``before`` a number."""
@@ -52,8 +58,6 @@ class BatchFolders:
         return read_folders(self.spark, self.path, [*self.finished().values()][-1:], self.schema)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        if self.partition_by:
-            rows = clustered_for_writing(rows, self.partition_by)
         marked_writer(rows).parquet(folder, partitionBy=self.partition_by)
 
 
