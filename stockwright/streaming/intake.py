@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.measures import totals
 from stockwright.operators.changes import unreported
+from stockwright.operators.copies import once_by_date
 from stockwright.operators.csv_lines import check_lines
 from stockwright.operators.joins import stack
 from stockwright.session import side_by_side
@@ -33,8 +34,8 @@ class SalesIngest(StreamingJob):
         return stream.select(*SALES.names, delay.alias("delay_days"), (delay > USUAL_DELAY_DAYS).alias("is_late"))
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        fresh = rows.distinct()
-        self.facts.add(unreported(fresh, self.facts.read()) if self.facts.finished() else fresh, batch)
+        fresh = unreported(rows.distinct(), self.facts.read()) if self.facts.finished() else rows
+        self.facts.add(once_by_date(fresh), batch, clustered=True)
 
     def result(self) -> DataFrame:
         return self.facts.read()

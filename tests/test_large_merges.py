@@ -30,6 +30,7 @@ def busy_folder(tmp_path_factory):
     "query",
     [
         "merge_sales_corrections",
+        "stream_sales_ingest",
     ],
 )
 def test_the_sales_are_not_shuffled_row_by_row(spread_spark, busy_folder, query):
