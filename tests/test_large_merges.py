@@ -30,6 +30,7 @@ def busy_folder(tmp_path_factory):
     "query",
     [
         "merge_sales_corrections",
+        "daily_refresh_job",
         "stream_sales_ingest",
     ],
 )
