@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.dates import week_start
 from stockwright.functions.measures import totals
-from stockwright.functions.weekdays import days_with, total_without_copies
 from stockwright.operators.changes import SALES_CORRECTIONS
-from stockwright.operators.joins import lookup
+from stockwright.operators.copies import once_by_date
+from stockwright.operators.joins import lookup, sift
 from stockwright.operators.periods import dates_in, on_dates
 from stockwright.operators.service import with_fill_rate
-from stockwright.sources.schemas import DATE, FLAG, FLOW_UNITS, LONG, PAIR, SALES_KEY, TEXT, TIMESTAMP, schema
+from stockwright.sizes import SMALL_BYTES, estimated_bytes
+from stockwright.sources.schemas import DATE, FLAG, FLOW_UNITS, LONG, SALES_KEY, TEXT, TIMESTAMP, schema
 from stockwright.sources.workspace import materialize
 from stockwright.streaming.job import StreamingJob
 
@@ -68,18 +69,19 @@ class CorrectedFillRate(StreamingJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         if self.sales is None:
             raise ValueError("the job needs the sales to run")
-        site_weeks = self.sales.groupBy(*PAIR, week_start()).agg(
-            days_with(F.lit(True)).alias("row_count"),
-            *[total_without_copies(F.col(name)).alias(name) for name in FLOW_UNITS],
-        )
-        self.reported_totals.add(_per_sku(site_weeks), 0)
+        if not self.reported_totals.finished():
+            days = once_by_date(self.sales.select(*SALES_KEY, *FLOW_UNITS), SALES_KEY)
+            # A task that sums several dates sends each SKU's totals once for all of them.
+            tasks = max(self.spark.sparkContext.defaultParallelism, estimated_bytes(self.sales) // SMALL_BYTES)
+            self.reported_totals.add(_per_sku(days.coalesce(min(tasks, 2**30)).withColumn("row_count", F.lit(1))), 0)
         return stream.select(CORRECTION.names)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         winners = SALES_CORRECTIONS.winners(rows)
         dates = dates_in(winners)
-        in_reach = on_dates(self.sales.select(*SALES_KEY, *FLOW_UNITS), dates)
-        reported = SALES_CORRECTIONS.unchanged(lookup(in_reach, winners.select(*SALES_KEY), SALES_KEY, "left_semi"))
+        in_reach, _ = sift(on_dates(self.sales.select(*SALES_KEY, *FLOW_UNITS), dates), winners, SALES_KEY)
+        corrected = lookup(in_reach, winners.select(*SALES_KEY), SALES_KEY, "left_semi", derived=True)
+        reported = SALES_CORRECTIONS.unchanged(corrected)
         earlier = on_dates(self.applied.read(before=batch), dates)
         changes = materialize(SALES_CORRECTIONS.newer_than(earlier.unionByName(reported), winners))
 

@@ -32,6 +32,7 @@ def busy_folder(tmp_path_factory):
         "merge_sales_corrections",
         "daily_refresh_job",
         "stream_sales_ingest",
+        "stream_corrected_fill_rate",
     ],
 )
 def test_the_sales_are_not_shuffled_row_by_row(spread_spark, busy_folder, query):
