@@ -1,7 +1,11 @@
 """A linear demand model, for analyses that refit often or must reach beyond the levels seen in training."""
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +15,22 @@ from stockwright.operators.features import DEMAND_FEATURES, FEATURES, LABEL
 
 # Weekly demand varies like a count, and by about this share of its level on top of that.
 RELATIVE_NOISE = 0.1
+# Equations that magnify rounding errors more than this count as singular.
+WORST_CONDITION = 1e10
 
 
-def _inputs() -> Column:
+def _terms() -> list[Column]:
     """The features, and those that measure demand once more for promotion weeks, since promotions multiply."""
-    return as_vector([*FEATURES, *[F.expr(f"{name} * is_promo_week") for name in DEMAND_FEATURES]])
+    return [*map(F.col, FEATURES), *[F.expr(f"{name} * is_promo_week") for name in DEMAND_FEATURES]]
+
+
+def _inputs() -> Column:
+    return as_vector(_terms())
+
+
+def _weight() -> Column:
+    level = F.abs("roll_mean_8") + 1
+    return 1 / (level + level * level * RELATIVE_NOISE**2)
 
 
 @dataclass(frozen=True)
@@ -28,13 +43,71 @@ class LinearForecaster:
         return scored.select(*features.columns, F.greatest("prediction", F.lit(0.0)).alias("forecast_units"))
 
 
+@dataclass(frozen=True)
+class LinearFormula:
+    """The same model as a :class:`LinearForecaster`, given by its coefficients."""
+
+    intercept: float
+    coefficients: Sequence[float]
+
+    def predict(self, features: DataFrame) -> DataFrame:
+        """Add ``forecast_units``, unrounded and never negative."""
+        forecast = sum(term * factor for term, factor in zip(_terms(), self.coefficients, strict=True))
+        return features.withColumn("forecast_units", F.greatest(forecast + self.intercept, F.lit(0.0)))
+
+
 @dataclass(frozen=True)
 class LinearDemand:
     """Weighted least squares, solved from sums that take a single pass over the rows."""
 
     def fit(self, features: DataFrame) -> LinearForecaster:
         """Noise grows with demand, so rows are weighted down by their level and no huge SKU decides the fit."""
-        level = F.abs("roll_mean_8") + 1
-        weight = 1 / (level + level * level * RELATIVE_NOISE**2)
-        rows = features.select(_inputs(), F.col(LABEL).cast("double").alias("label"), weight.alias("weight"))
+        rows = features.select(_inputs(), F.col(LABEL).cast("double").alias("label"), _weight().alias("weight"))
         return LinearForecaster(LinearRegression(solver="normal", weightCol="weight").fit(rows))
+
+    def fit_before(self, features: DataFrame, weeks: Sequence[date]) -> dict[date, LinearFormula]:
+        """For each of ``weeks``, the :meth:`fit` of all earlier rows, from one pass for all of them.
+
+        A week whose earlier rows do not determine a single best model is left out.
+        """
+        weeks = sorted(weeks)
+        models = map(_least_squares, _sums_of_products(features, weeks).cumsum(axis=0))
+        return {week: model for week, model in zip(weeks, models, strict=True) if model}
+
+
+def _sums_of_products(features: DataFrame, weeks: list[date]) -> np.ndarray:
+    """Weighted products of 1, the terms and the label, summed over the rows that each of ``weeks`` is first to see."""
+    values = [F.lit(1), *_terms(), F.col(LABEL)]
+    shape, stretch = (len(weeks), len(values), len(values)), sum((F.col("week_start") >= w).cast("int") for w in weeks)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            columns = np.array([column.to_numpy() for column in batch.columns])
+            for number in np.unique(columns[0]):
+                rows = columns[:, columns[0] == number]
+                sums[int(number)] += (rows[2:] * rows[1]) @ rows[2:].T
+        yield pa.record_batch({"cell": np.arange(sums.size), "total": sums.ravel()})
+
+    numbers = [value.cast("double").alias(f"_{place}") for place, value in enumerate([stretch, _weight(), *values])]
+    known, totals = features.where(F.col("week_start") < weeks[-1]), np.zeros(shape)
+    parts = known.select(numbers).mapInArrow(summed, "cell long, total double")
+    for cell, total in parts.groupBy("cell").sum("total").collect():
+        totals.flat[cell] = total
+    return totals
+
+
+def _least_squares(sums: np.ndarray) -> LinearFormula | None:
+    """Solve the normal equations, unless they are singular. A term that never varies gets no weight."""
+    if not sums[0, 0]:
+        return None
+    means, products = sums[0, 1:] / sums[0, 0], sums[1:, 1:] / sums[0, 0]
+    covariance = products - np.outer(means, means)
+    varying = np.flatnonzero((covariance.diagonal() > products.diagonal() / WORST_CONDITION)[:-1])
+    spread = np.sqrt(covariance.diagonal()[varying])
+    correlation = covariance[np.ix_(varying, varying)] / np.outer(spread, spread)
+    if not len(varying) or np.linalg.cond(correlation) > WORST_CONDITION:
+        return None
+    coefficients = np.zeros(len(means) - 1)
+    coefficients[varying] = np.linalg.solve(correlation, covariance[varying, -1] / spread) / spread
+    return LinearFormula(float(means[-1] - means[:-1] @ coefficients), coefficients.tolist())

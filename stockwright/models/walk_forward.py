@@ -13,20 +13,21 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwright.functions.dates import WEEK, last_complete_week, week_start
+from stockwright.functions.dates import WEEK, last_complete_week, week_start, window_start
 from stockwright.functions.measures import percent, total, totals, wmape
 from stockwright.functions.weekdays import per_day
 from stockwright.models.linear import LinearDemand
-from stockwright.models.training import Learner
+from stockwright.models.training import Forecaster, Learner
 from stockwright.operators import replay
 from stockwright.operators.baselines import forecast_moving_average
-from stockwright.operators.demand import daily_demand, weekly_demand
+from stockwright.operators.demand import STATS_DAYS, daily_demand, weekly_demand
 from stockwright.operators.features import FEATURE_TABLE, history_features
 from stockwright.operators.joins import lookup, stack
 from stockwright.operators.periods import latest_date
 from stockwright.operators.policy import EXTRA_COVER_DAYS
 from stockwright.operators.policy_history import reorder_points_on
 from stockwright.operators.promotions import with_planned_promotions
+from stockwright.operators.revenue import REVENUE_DAYS
 from stockwright.session import side_by_side
 from stockwright.sources.schemas import PAIR, SKU_WEEK
 from stockwright.sources.workspace import materialize
@@ -76,25 +77,38 @@ def _with_earlier_demand(weeks: DataFrame, name: str, series: list[str]) -> Data
     return weeks.withColumn("first_day", F.unix_date("week_start")).withColumn(name, demand)
 
 
-def _every_day(sales: DataFrame, last_day: date) -> DataFrame:
-    """The SKUs' daily totals, plus a row of zeros for each day from a SKU's first demand or sale to ``last_day``."""
-    moving = sales.where("demand_units <> 0 OR sold_units <> 0").where(F.col("date") <= last_day)
-    daily = materialize(daily_demand(moving))
-    days = daily.groupBy("sku_id").agg(F.explode(F.sequence(F.min("date"), F.lit(last_day))).alias("date"))
-    return stack([daily, days]).fillna(0).withColumn("is_promo_day", F.lit(0))
+def _every_day(sales: DataFrame, eves: list[date], last_day: date) -> DataFrame:
+    """The SKUs' daily totals, plus a row of zeros for each day from a SKU's first demand or sale to ``last_day``.
+
+    Days before the statistics windows of all ``eves`` count only towards their week and the revenue windows. They are
+    summed into their week's first day, except from the day of that week on which such a window opens.
+    """
+    exact_from, day = window_start(min(eves), STATS_DAYS), F.col("date")
+    openings = [window_start(eve, REVENUE_DAYS) for eve in eves]
+    coarse_day = F.greatest(week_start(), *[F.when(day >= opening, F.lit(opening)) for opening in openings])
+    moving = sales.where("demand_units <> 0 OR sold_units <> 0").where(day <= last_day)
+    daily = materialize(daily_demand(moving.withColumn("date", F.when(day >= exact_from, day).otherwise(coarse_day))))
+    first_day, end = F.min("date"), F.lit(last_day)
+    every_week = F.sequence(week_start(first_day), end, F.expr("INTERVAL 7 DAYS"))
+    calendar = F.array_union(every_week, F.sequence(F.greatest(first_day, F.lit(exact_from)), end))
+    starts = daily.groupBy("sku_id").agg(first_day.alias("first_day"), calendar.alias("dates"))
+    days = starts.select("sku_id", "first_day", F.explode("dates").alias("date")).where("date >= first_day")
+    return stack([daily, days.drop("first_day")]).fillna(0).withColumn("is_promo_day", F.lit(0))
 
 
 def weekly_plans(
     sales: DataFrame, catalog: DataFrame, promotions: DataFrame, origins: list[date], learner: Learner
 ) -> DataFrame:
     """Per SKU and week in ``origins``: forecast, class, safety stock and supply terms, from earlier rows only."""
-    daily = _every_day(sales, origins[-1])
+    eves = [origin - timedelta(days=1) for origin in origins]
+    daily = _every_day(sales, eves, origins[-1])
     weekly = materialize(with_planned_promotions(weekly_demand(daily), promotions))
     # Numbering the categories in order would let one that only appears later shift the codes of the others.
     coded = history_features(weekly, catalog).withColumn("category_enc", F.hash("category") % CATEGORY_CODES)
     features = materialize(coded.select(FEATURE_TABLE))
-    eves = [origin - timedelta(days=1) for origin in origins]
-    refits = [partial(_forecast_week, features, origin, learner) for origin in origins]
+    recent = materialize(features.where(F.col("week_start") >= min(origins)))
+    fitted = learner.fit_before(features, origins) if isinstance(learner, LinearDemand) else {}
+    refits = [partial(_forecast_week, features, recent, origin, learner, fitted.get(origin)) for origin in origins]
     points, *forecasts = side_by_side(sales.sparkSession, [partial(reorder_points_on, daily, catalog, eves), *refits])
     return materialize(
         points.withColumn("week_start", F.date_add("as_of", 1))
@@ -104,12 +118,14 @@ def weekly_plans(
     ).where("safety_stock_units IS NOT NULL")
 
 
-def _forecast_week(features: DataFrame, origin: date, learner: Learner) -> DataFrame:
+def _forecast_week(
+    features: DataFrame, recent: DataFrame, origin: date, learner: Learner, fitted: Forecaster | None
+) -> DataFrame:
     """One week's forecast from a model of the weeks before it, or the moving average if there are none."""
-    known, week = features.where(F.col("week_start") < origin), features.where(F.col("week_start") == origin)
-    if known.isEmpty():
+    known, week = features.where(F.col("week_start") < origin), recent.where(F.col("week_start") == origin)
+    if not fitted and known.isEmpty():
         return week.select(*SKU_WEEK, F.greatest(forecast_moving_average(), F.lit(0.0)).alias("forecast_units"))
-    return learner.fit(known).predict(week).select(*SKU_WEEK, "forecast_units")
+    return (fitted or learner.fit(known)).predict(week).select(*SKU_WEEK, "forecast_units")
 
 
 def site_weeks(sales: DataFrame, origins: list[date]) -> DataFrame:
