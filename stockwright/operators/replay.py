@@ -9,7 +9,9 @@ Unmet demand is lost, not back-ordered.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NEVER = np.iinfo(np.int64).max
 TOTALS = "sold long, stock long, orders long"
 WEEKLY = "array<struct<sold: long, ordered: long, stock: long>>"
+# A replay holds several numbers per pair and day, so it takes on only about so many days at a time.
+DAYS_AT_ONCE = 2**20
 
 
 class DemandBatch:
@@ -44,6 +48,19 @@ def _fields(plan: pa.StructArray, *names: str) -> list[np.ndarray]:
     return [plan.field(name).to_numpy() for name in names]
 
 
+def _in_slices(policy: Callable) -> Callable:
+    """Replay a batch a few pairs at a time, so that the working memory does not grow with the batch or the history."""
+
+    @wraps(policy)
+    def sliced(series: pa.Array, plan: pa.Array) -> pa.Array:
+        part = np.cumsum(series.value_lengths().to_numpy()) // DAYS_AT_ONCE
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(series)]
+        return pa.concat_arrays([policy(series[start:end], plan[start:end]) for start, end in pairwise(edges)])
+
+    return sliced
+
+
+@_in_slices
 def reorder_point(series: pa.Array, plan: pa.Array) -> pa.Array:
     """``TOTALS`` when a ``lot`` is ordered on any recorded day with stock at most ``trigger`` and no open order.
 
@@ -62,6 +79,7 @@ def reorder_point(series: pa.Array, plan: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([sold, stock, orders], ["sold", "stock", "orders"])
 
 
+@_in_slices
 def periodic_review(series: pa.Array, plan: pa.Array) -> pa.Array:
     """``TOTALS`` when, every ``period`` days from ``first_review``, stock and open orders are lifted to ``target``.
 
