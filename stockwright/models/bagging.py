@@ -66,7 +66,8 @@ def _assembled(parts: list[np.ndarray]) -> np.ndarray:
 def _split_large_nodes(rows: BinnedRows, seeds: list, limits: Limits, histogram_mb: int) -> tuple[list, list[Node]]:
     """Split the roots and all nodes too large for a task, a level per pass. Returns the splits and the nodes left."""
     partitions = rows.blocks.getNumPartitions()
-    task_rows, task_nodes = rows.row_count / partitions, histogram_mb * 2**20 / (2 * rows.edges.nbytes)
+    # A histogram has two numbers per edge, and choosing its split takes as much memory again.
+    task_rows, task_nodes = rows.row_count / partitions, histogram_mb * 2**20 / (4 * rows.edges.nbytes)
     min_leaf = limits.min_leaf if limits.depth else math.inf
 
     def is_large(node: Node) -> bool:
