@@ -19,7 +19,7 @@ from pyspark.ml.regression import RandomForestRegressor
 
 from stockwright.models.binning import BinnedRows
 from stockwright.models.ensemble import TreeEnsemble
-from stockwright.models.histograms import Block, Limits, Path, amounts, best_splits, bootstrap_draws, count, subtree
+from stockwright.models.histograms import Block, Layout, Limits, Path, amounts, best_splits, bootstrap_draws, subtree
 
 # This code travels with its tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,12 +44,12 @@ class Node(NamedTuple):
 
 def grow_grove(settings: RandomForestRegressor, rows: BinnedRows) -> TreeEnsemble:
     """The forest with the number of trees, limits, seed and histogram memory of ``settings``."""
-    limits = Limits(settings.getMaxDepth(), settings.getMinInstancesPerNode(), settings.getMaxBins())
+    limits = Limits(settings.getMaxDepth(), settings.getMinInstancesPerNode())
     seeds = [(settings.getSeed(), tree) if settings.getBootstrap() else None for tree in range(settings.getNumTrees())]
     found, small = _split_large_nodes(rows, seeds, limits, settings.getMaxMemoryInMB())
     if tasks := share_out(small, 2 * rows.blocks.getNumPartitions()):
-        gathered = rows.blocks.flatMap(partial(_rows_per_task, tasks)).partitionBy(len(tasks), int)
-        found += gathered.mapPartitionsWithIndex(partial(_subtrees, tasks, seeds, limits)).collect()
+        gathered = rows.blocks.flatMap(partial(_rows_per_task, tasks, rows.layout)).partitionBy(len(tasks), int)
+        found += gathered.mapPartitionsWithIndex(partial(_subtrees, tasks, seeds, limits, rows.layout)).collect()
     trees = [_assembled([splits for owner, splits in found if owner == tree]) for tree in range(len(seeds))]
     return rows.ensemble(trees, 1 / len(trees), settings.getPredictionCol())
 
@@ -80,7 +80,7 @@ def _split_large_nodes(rows: BinnedRows, seeds: list, limits: Limits, histogram_
     large = [Node(tree, 1, frozenset(), rows.row_count, 0.0) for tree in range(len(seeds))]
     terms, inherited, found, small = {node: [(node.number, 1)] for node in large}, None, [], []
     while large:
-        counted = rows.blocks.flatMap(partial(_histograms, terms, seeds, limits.bins))
+        counted = rows.blocks.flatMap(partial(_histograms, terms, seeds, rows.layout))
         level = (counted if inherited is None else counted.union(inherited)).reduceByKey(add, math.ceil(partitions / 4))
         splits, parents, large, terms, heirs = level.map(best_split).collectAsMap(), large, [], {}, {}
         for parent in parents:
@@ -110,13 +110,13 @@ def _by_path(nodes: Iterable[Node]) -> dict[Path, list[Node]]:
     return alike
 
 
-def _histograms(terms: dict[Node, list[tuple[int, int]]], seeds: list, width: int, block: Block) -> Iterator[tuple]:
+def _histograms(terms: dict[Node, list[tuple]], seeds: list, layout: Layout, block: Block) -> Iterator[tuple]:
     """Each node's histogram, addressed to the nodes of its tree that it is added to or taken from."""
     for path, nodes in _by_path(terms).items():
-        reached = block.where(block.reaching(path))
+        reached = block.where(layout.reaching(block.bins, path))
         for node in nodes:
             draws = bootstrap_draws(reached, seeds[node.tree])
-            histogram = count(reached.bins, amounts(reached.labels, draws), width)
+            (histogram,) = layout.count([(reached.bins, amounts(reached.labels, draws))])
             yield from (((node.tree, number), sign * histogram) for number, sign in terms[node])
 
 
@@ -132,17 +132,19 @@ def share_out(nodes: list[Node], least_tasks: int) -> list[dict[Path, list[Node]
     return tasks
 
 
-def _rows_per_task(tasks: list[dict], block: Block) -> Iterator[tuple[int, tuple]]:
+def _rows_per_task(tasks: list[dict], layout: Layout, block: Block) -> Iterator[tuple[int, tuple]]:
     for task, paths in enumerate(tasks):
         wanted = np.zeros(len(block.labels), bool)
         for path in paths:
-            wanted |= block.reaching(path)
+            wanted |= layout.reaching(block.bins, path)
         yield task, tuple(block.where(wanted))
 
 
-def _subtrees(tasks: list[dict], seeds: list, limits: Limits, task: int, pieces: Iterator[tuple]) -> Iterator[tuple]:
+def _subtrees(
+    tasks: list[dict], seeds: list, limits: Limits, layout: Layout, task: int, pieces: Iterator[tuple]
+) -> Iterator[tuple]:
     block = Block(*map(np.hstack, zip(*[piece for _, piece in pieces], strict=True)))
     for path, nodes in tasks[task].items():
-        reached = block.where(block.reaching(path))
+        reached = block.where(layout.reaching(block.bins, path))
         for node in nodes:
-            yield node.tree, subtree(reached, bootstrap_draws(reached, seeds[node.tree]), node.number, limits)
+            yield node.tree, subtree(reached, bootstrap_draws(reached, seeds[node.tree]), node.number, limits, layout)

@@ -14,7 +14,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from stockwright.models.ensemble import Tree, TreeEnsemble
-from stockwright.models.histograms import Block, child_places
+from stockwright.models.histograms import Block, Layout, child_places
 from stockwright.models.training import TrainingSet
 
 # This code travels with its tasks, so executors need no copy of the package.
@@ -30,6 +30,7 @@ class BinnedRows:
 
     blocks: RDD
     edges: np.ndarray
+    layout: Layout
     row_count: int
 
     def ensemble(self, trees: Sequence[np.ndarray], weight: float, prediction: str) -> TreeEnsemble:
@@ -52,11 +53,12 @@ def binned(training: TrainingSet, bins: int) -> Iterator[BinnedRows]:
     stride = -(-training.row_count // QUANTILES)
     quantiles = _matrix(rows.mapInArrow(partial(_quantiles, stride), "inputs array<double>").toArrow())
     edges = np.array([_edges(values, bins) for values in quantiles.T])
+    layout = Layout.of(np.isfinite(edges).sum(axis=1).tolist(), bins)
     packed = rows.mapInArrow(partial(_packed, edges), "bins binary, labels binary")
-    blocks = packed.rdd.mapPartitionsWithIndex(partial(_block, edges.shape)).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = packed.rdd.mapPartitionsWithIndex(partial(_block, layout)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         blocks.count()
-        yield BinnedRows(blocks, edges, training.row_count)
+        yield BinnedRows(blocks, edges, layout, training.row_count)
     finally:
         blocks.unpersist()
 
@@ -90,11 +92,11 @@ def _packed(edges: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield pa.record_batch({"bins": [bins.tobytes()], "labels": [batch["label"].to_numpy().tobytes()]})
 
 
-def _block(shape: tuple[int, int], partition: int, packed: Iterator[Row]) -> Iterator[Block]:
-    (inputs, width), packed = shape, list(packed)
+def _block(layout: Layout, partition: int, packed: Iterator[Row]) -> Iterator[Block]:
+    inputs, width, packed = len(layout.places), layout.width, list(packed)
     if packed:
         bins = np.hstack([np.frombuffer(row.bins, np.min_scalar_type(width - 1)).reshape(inputs, -1) for row in packed])
         labels = np.concatenate([np.frombuffer(row.labels) for row in packed])
         short = labels.astype(np.float32)
         tickets = np.random.default_rng(partition).integers(2**32, size=len(labels), dtype=np.uint32)
-        yield Block(bins, short if np.array_equal(short, labels) else labels, tickets)
+        yield Block(layout.pack(bins), short if np.array_equal(short, labels) else labels, tickets)

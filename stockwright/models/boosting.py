@@ -17,7 +17,7 @@ from pyspark.ml.regression import GBTRegressor
 from stockwright.models.bagging import Node
 from stockwright.models.binning import BinnedRows
 from stockwright.models.ensemble import TreeEnsemble
-from stockwright.models.histograms import CHUNK_ROWS, Block, Limits, Path, amounts, best_splits, child_places, count
+from stockwright.models.histograms import CHUNK_ROWS, Block, Layout, Limits, Path, amounts, best_splits, child_places
 
 # This code travels with its tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,7 +29,7 @@ MOST_RESULTS = 128
 
 def boost(settings: GBTRegressor, rows: BinnedRows) -> TreeEnsemble:
     """The model of ``settings``: a tree fitted to the labels, then steps along the gradient of the squared error."""
-    limits = Limits(settings.getMaxDepth(), settings.getMinInstancesPerNode(), settings.getMaxBins())
+    limits = Limits(settings.getMaxDepth(), settings.getMinInstancesPerNode())
     # Leaves are multiples of a tiny unit in which sums of errors are exact, and so the same on any cluster.
     squares = rows.blocks.map(lambda block: math.ceil(np.square(block.labels, dtype=float).sum())).sum()
     unit = 2.0 ** (math.isqrt(squares * rows.row_count).bit_length() - 50)
@@ -39,14 +39,14 @@ def boost(settings: GBTRegressor, rows: BinnedRows) -> TreeEnsemble:
     try:
         for number in range(settings.getMaxIter()):
             if len(pending) == ROUNDS_PER_CACHE:
-                outdated, errors = errors, errors.map(partial(_remaining, pending))
+                outdated, errors = errors, errors.map(partial(_remaining, pending, rows.layout))
                 errors.persist(StorageLevel.MEMORY_AND_DISK)
                 if number % ROUNDS_PER_CHECKPOINT == 0:
                     errors.checkpoint()
                 errors.count()
                 outdated.unpersist()
                 pending = []
-            splits = _fit_tree(errors, pending, limits)
+            splits = _fit_tree(errors, pending, limits, rows.layout)
             step = 2 * settings.getStepSize() if trees else 1
             splits["means"] = np.rint(splits["means"] * step / unit) * unit
             # The gradient is twice the error, so its squares are four times as large.
@@ -57,9 +57,9 @@ def boost(settings: GBTRegressor, rows: BinnedRows) -> TreeEnsemble:
     return rows.ensemble(trees, 1.0, settings.getPredictionCol())
 
 
-def _fit_tree(errors: RDD, pending: list[np.ndarray], limits: Limits) -> np.ndarray:
+def _fit_tree(errors: RDD, pending: list[np.ndarray], limits: Limits, layout: Layout) -> np.ndarray:
     def histograms_of(nodes: list[Node]) -> np.ndarray:
-        counted = errors.mapPartitions(partial(_histograms, pending, [node.path for node in nodes], limits.bins))
+        counted = errors.mapPartitions(partial(_histograms, pending, [node.path for node in nodes], layout))
         return counted.treeReduce(add) if counted.getNumPartitions() > MOST_RESULTS else sum(counted.collect())
 
     nodes, found = [Node(0, 1, frozenset(), 0, 0)], []
@@ -81,21 +81,21 @@ def _chunks(block: Block) -> Iterator[tuple]:
         yield bins.copy(), labels.astype(float)
 
 
-def _remaining(trees: list[np.ndarray], chunk: tuple) -> tuple:
+def _remaining(trees: list[np.ndarray], layout: Layout, chunk: tuple) -> tuple:
     """Bins and errors, with what some shallow trees predict taken off the errors."""
     bins, errors = chunk
     for splits in trees:
         place = np.zeros(len(errors), np.min_scalar_type(2 * len(splits)))
         steps = zip(child_places(splits).tolist(), splits["input"].tolist(), splits["cut"].tolist(), strict=True)
         for number, (at, column, cut) in enumerate(steps):
-            place += (place == at) * (place.dtype.type(2 * number + 1 - at) + (bins[column] > cut))
+            place += (place == at) * (place.dtype.type(2 * number + 1 - at) + layout.on_side(bins, column, cut, 1))
         errors = errors - np.append(0, splits["means"]).take(place, mode="clip")
     return bins, errors
 
 
-def _histograms(trees: list[np.ndarray], paths: list[Path], width: int, chunks: Iterator[tuple]) -> list:
+def _histograms(trees: list[np.ndarray], paths: list[Path], layout: Layout, chunks: Iterator[tuple]) -> list:
     def counted(block: Block) -> np.ndarray:
-        reached = (block.where(block.reaching(path)) for path in paths)
-        return np.array([count(rows.bins, amounts(rows.labels), width) for rows in reached])
+        reached = (block.where(layout.reaching(block.bins, path)) for path in paths)
+        return layout.count([(rows.bins, amounts(rows.labels)) for rows in reached])
 
-    return [sum(counted(Block(*_remaining(trees, chunk))) for chunk in chunks)]
+    return [sum(counted(Block(*_remaining(trees, layout, chunk))) for chunk in chunks)]

@@ -3,10 +3,12 @@
 Nodes are numbered from 1, and the children of node n are 2n and 2n + 1. A histogram holds a node's number of rows and
 its sum of labels for every input and bin, as the two parts of a complex number, which NumPy adds in one step.
 Only the smaller of two children is counted; the other is what remains of their parent.
+The bins of several inputs share a word, so that one addition counts a row for all of them.
 """
 
 import math
 import sys
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,26 +21,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SPLIT = [("node", "i8"), ("input", "i2"), ("cut", "i4"), ("gain", "f8"), ("rows", "f8", 2), ("means", "f8", 2)]
 # The chance that a bootstrap sample draws a row at most 0, 1, 2... times.
 _CHANCES = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)])
-# So many rows are worked on at a time, which keeps them in the CPU cache.
-CHUNK_ROWS = 2**15
+# So many rows or nodes are worked on at a time, which keeps them in the CPU cache.
+CHUNK_ROWS, CHUNK_NODES = 2**15, 32
+# Counting a row by word saves as much as it costs to take so many cells of the words' tables apart again.
+CELLS_PER_ROW = 6
 
 # The input, cut and side of each split on the way to a node.
 Path = frozenset[tuple[int, int, int]]
 
 
 class Block(NamedTuple):
-    """Training rows: their bins, input by input, their labels, and a random number that decides their draws."""
+    """Training rows: their bins, word by word, their labels, and a random number that decides their draws."""
 
     bins: np.ndarray
     labels: np.ndarray
     tickets: np.ndarray | None = None
 
-    def reaching(self, path: Path) -> np.ndarray:
-        reached = np.ones(len(self.labels), bool)
-        for column, cut, side in path:
-            reached &= self.bins[column] > cut if side else self.bins[column] <= cut
-        return reached
-
     def where(self, wanted: np.ndarray) -> "Block":
         if wanted.all():
             return self
@@ -49,7 +47,75 @@ class Block(NamedTuple):
 class Limits(NamedTuple):
     depth: int
     min_leaf: int
-    bins: int
+
+
+class Layout(NamedTuple):
+    """Per input, the word that holds its bin, its lowest bit there and its number of bits. ``width`` bins at most."""
+
+    places: list[tuple[int, int, int]]
+    width: int
+
+    @classmethod
+    def of(cls, highest_bins: Sequence[int], width: int) -> "Layout":
+        """Fill each word with inputs, up to the bits of two full ones and what the CPU cache can count."""
+        places, word, shift = [], 0, 0
+        for bits in map(int.bit_length, highest_bins):
+            if shift and shift + bits > min(2 * (width - 1).bit_length(), 16):
+                word, shift = word + 1, 0
+            places.append((word, shift, bits))
+            shift += bits
+        return cls(places, width)
+
+    def pack(self, bins: Sequence[np.ndarray]) -> np.ndarray:
+        """The words of rows, from their bins input by input."""
+        words = np.zeros((self.places[-1][0] + 1, len(bins[0])), np.min_scalar_type(max(self.width, 2**16) - 1))
+        for values, (word, shift, _) in zip(bins, self.places, strict=True):
+            words[word] |= values.astype(words.dtype) << shift
+        return words
+
+    def on_side(self, words: np.ndarray, column: int, cut: int, side: int) -> np.ndarray:
+        word, shift, bits = self.places[column]
+        values = words[word] & (2**bits - 1 << shift)
+        return values > cut << shift if side else values <= cut << shift
+
+    def reaching(self, words: np.ndarray, path: Path) -> np.ndarray:
+        reached = np.ones(words.shape[1], bool)
+        for split in path:
+            reached &= self.on_side(words, *split)
+        return reached
+
+    def count(self, nodes: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The histograms of nodes, each given as the words and the :func:`amounts` of its rows."""
+        histograms = np.zeros((len(nodes), len(self.places), self.width), complex)
+        cells = {word: 2 ** (shift + bits) for word, shift, bits in self.places}
+        sizes = np.array([len(added) for _, added in nodes])
+        is_large = sizes * CELLS_PER_ROW >= sum(cells.values())
+        for node in np.flatnonzero(is_large):
+            self._count_by_word(histograms[node], cells, *nodes[node])
+        if len(small := np.flatnonzero(~is_large)):
+            words, added = (np.concatenate(parts, -1) for parts in zip(*[nodes[node] for node in small], strict=True))
+            self._count_by_input(histograms.ravel(), (small * histograms[0].size).repeat(sizes[small]), words, added)
+        return histograms
+
+    def _count_by_word(self, histogram: np.ndarray, cells: dict, words: np.ndarray, added: np.ndarray) -> None:
+        counted = None
+        for sums, (word, _, bits) in zip(histogram, self.places, strict=True):
+            if word != counted:
+                counted, joint = word, np.zeros(cells[word], complex)
+                for rows in _chunks(len(added)):
+                    np.add.at(joint, words[word, rows], added[rows])
+            joint = joint.reshape(-1, 2**bits)
+            sums[: 2**bits], joint = joint.sum(axis=0)[: self.width], joint.sum(axis=1)
+
+    def _count_by_input(self, cells: np.ndarray, first_cell: np.ndarray, words: np.ndarray, added: np.ndarray) -> None:
+        for rows in _chunks(len(added)):
+            for column, (word, shift, bits) in enumerate(self.places):
+                bins = words[word, rows] >> shift & 2**bits - 1
+                np.add.at(cells[column * self.width :], first_cell[rows] + bins, added[rows])
+
+
+def _chunks(length: int, size: int = CHUNK_ROWS) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, length, size)]
 
 
 def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -74,70 +140,61 @@ def amounts(labels: np.ndarray, draws: np.ndarray | int = 1) -> np.ndarray:
     return added
 
 
-def count(bins: np.ndarray, added: np.ndarray, width: int) -> np.ndarray:
-    """The histogram of some rows, from their :func:`amounts`."""
-    histogram = np.zeros((len(bins), width), complex)
-    for cells, values in zip(histogram, bins, strict=True):
-        np.add.at(cells, values, added)
-    return histogram
-
-
 def best_splits(nodes: np.ndarray, histograms: np.ndarray, min_leaf: float) -> np.ndarray:
     """Each node's ``SPLIT`` that removes most squared error. If none does, the gain is 0 and both means are its own."""
-    (_, inputs, width), whole = histograms.shape, histograms[:, 0].sum(axis=1)
+    left = histograms.cumsum(axis=2).reshape(len(nodes), -1)
+    whole, left_rows = left[:, -1], left.real.copy()
     splits = np.zeros(len(nodes), SPLIT)
     splits["node"], splits["means"] = nodes, (whole.imag / np.maximum(whole.real, 1))[:, None]
 
-    # Most bins of a deep node are empty, and only the others are tried.
-    cells = np.flatnonzero(histograms.real > 0)
-    line, totals = cells // width, whole.repeat(inputs)
-    left, both = _at(histograms.ravel(), cells).cumsum() - _at(totals.cumsum() - totals, line), _at(totals, line)
-    right_rows = both.real - left.real
-    gain = np.square(left.imag * both.real - both.imag * left.real) / np.maximum(left.real * right_rows, 1)
-    gains = np.zeros((len(nodes), inputs * width))
-    gains.put(cells, gain * (np.minimum(left.real, right_rows) >= min_leaf))
-
-    best = gains.argmax(axis=1) + np.arange(len(nodes)) * inputs * width
-    split = gains.take(best) > 0
-    chosen = np.searchsorted(cells, best[split])
-    sides = np.stack([left[chosen], both[chosen] - left[chosen]], axis=-1)
-    splits["input"][split], splits["cut"][split] = line[chosen] % inputs, cells[chosen] % width
+    right_rows, gains = whole.real[:, None] - left_rows, left.imag * whole.real[:, None]
+    gains -= whole.imag[:, None] * left_rows
+    gains *= gains
+    gains *= (left_rows >= min_leaf) & (right_rows >= min_leaf)
+    left_rows *= right_rows
+    gains /= np.maximum(left_rows, 1, out=left_rows)
+
+    split = np.flatnonzero(gains.max(axis=1) > 0)
+    best = gains.argmax(axis=1)[split]
+    sides = np.stack([left[split, best], whole[split] - left[split, best]], axis=-1)
+    splits["input"][split], splits["cut"][split] = np.divmod(best, histograms.shape[2])
     splits["rows"][split], splits["means"][split] = sides.real, sides.imag / sides.real
-    splits["gain"][split] = gain[chosen] / both.real[chosen]
+    splits["gain"][split] = gains[split, best] / whole.real[split]
     return splits
 
 
-def subtree(block: Block, draws: np.ndarray, root: int, limits: Limits) -> np.ndarray:
-    """The splits at and below ``root``, from all the rows that reach it."""
+def subtree(block: Block, draws: np.ndarray, root: int, limits: Limits, layout: Layout) -> np.ndarray:
+    """The splits at and below ``root``, from all the rows that reach it.
+
+    Only a smaller child's rows are copied. The larger child keeps those of its parent, and marks its own among them.
+    """
     drawn = np.flatnonzero(draws > 0)
-    chunks = [
-        (_at(block.bins, rows), amounts(_at(block.labels, rows), _at(draws, rows)), np.zeros(len(rows), np.intp))
-        for rows in np.array_split(drawn, len(drawn) // CHUNK_ROWS + 1)
-    ]
-    nodes, found, row = np.array([root]), [], np.arange(CHUNK_ROWS)
-    histograms = sum(count(bins, added, limits.bins) for bins, added, _ in chunks)[None]
-    for level in range(root.bit_length(), limits.depth + 1):
+    held = [(_at(block.bins, drawn), amounts(_at(block.labels, drawn), _at(draws, drawn)))]
+    waiting, found = [(np.array([root]), layout.count(held), held, [np.ones(len(drawn), bool)])], []
+    while waiting:
+        nodes, histograms, held, marks = waiting.pop()
         splits = best_splits(nodes, histograms, limits.min_leaf)
         found.append(splits)
-        parents = np.flatnonzero(splits["gain"] > 0)
-        if level == limits.depth or not len(parents):
-            break
-        # The next level lists the smaller children, then the larger ones, then one place for the rows of all leaves.
-        splits, pairs = splits[parents], len(parents)
-        smaller, goes_to = splits["rows"].argmin(axis=1), np.full(2 * len(nodes) + 2, 2 * pairs)
-        goes_to[np.append(2 * parents + smaller, 2 * parents + 1 - smaller)] = np.arange(2 * pairs)
-        column, cut = np.zeros(len(nodes) + 1, np.intp), np.zeros(len(nodes) + 1, block.bins.dtype)
-        column[parents], cut[parents] = splits["input"], splits["cut"]
-        children = np.zeros((2 * pairs, *histograms.shape[1:]), complex)
-        for bins, added, place in chunks:
-            is_right = _at(bins.ravel(), _at(column * len(place), place) + row[: len(place)]) > _at(cut, place)
-            place[:] = _at(goes_to, place + place + is_right)
-            few = np.flatnonzero(place < pairs)
-            first_cell, few_added = _at(place, few) * children[0].size, _at(added, few)
-            for number, values in enumerate(_at(bins, few)):
-                np.add.at(children.ravel()[number * limits.bins :], first_cell + values, few_added)
-        np.subtract(histograms[parents], children[:pairs], out=children[pairs:])
-        nodes, histograms = np.append(2 * splits["node"] + smaller, 2 * splits["node"] + 1 - smaller), children
+        parents = np.flatnonzero(splits["gain"] > 0).tolist()
+        if int(nodes[0]).bit_length() >= limits.depth or not parents:
+            continue
+        splits, held, marks = splits[parents], [held[node] for node in parents], [marks[node] for node in parents]
+        smaller, copied = splits["rows"].argmin(axis=1), []
+        sides = zip(splits["input"].tolist(), splits["cut"].tolist(), smaller.tolist(), strict=True)
+        for (words, added), marked, side in zip(held, marks, sides, strict=True):
+            leaving = layout.on_side(words, *side) & marked
+            marked ^= leaving
+            (rows,) = leaving.nonzero()
+            copied.append((_at(words, rows), _at(added, rows)))
+        # The smaller children are listed first, then the larger ones.
+        counted = layout.count(copied)
+        children = (
+            np.append(2 * splits["node"] + smaller, 2 * splits["node"] + 1 - smaller),
+            np.concatenate([counted, histograms[parents] - counted]),
+            copied + held,
+            [np.ones(len(added), bool) for _, added in copied] + marks,
+        )
+        waiting += [[part[some] for part in children] for some in _chunks(2 * len(parents), CHUNK_NODES)]
     return np.concatenate(found)
 
 

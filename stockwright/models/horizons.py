@@ -1,6 +1,7 @@
 """Forecasts beyond next week, and forecast accuracy over more than one holdout."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from stockwright.operators.features import HOLDOUT_WEEKS, LABEL, advance_week, h
 from stockwright.operators.joins import stack
 from stockwright.operators.periods import latest_date
 from stockwright.operators.promotions import with_planned_promotions
+from stockwright.session import side_by_side
 from stockwright.sources.schemas import DATE, DOUBLE, INT, LONG, TEXT, conform, schema
 from stockwright.sources.workspace import materialize, small_frame
 
@@ -29,6 +31,8 @@ FOLD = schema(
     moving_average_wmape_pct=DOUBLE,
     model_wmape_pct=DOUBLE,
 )
+# One fold's short stages leave room for another. Each holds its model in the Spark driver.
+FOLDS_AT_ONCE = 2
 
 
 def multi_week_forecast(
@@ -61,10 +65,11 @@ def rolling_origin_evaluation(
     """
     latest_week = latest_date(features, "week_start")
     evaluations = [
-        _evaluate_fold(features, fold, latest_week - fold * weeks * WEEK, weeks, learner)
+        partial(_evaluate_fold, features, fold, latest_week - fold * weeks * WEEK, weeks, learner)
         for fold in range(1, folds + 1)
     ]
-    return small_frame(features.sparkSession, filter(None, evaluations), FOLD)
+    evaluated = side_by_side(features.sparkSession, evaluations, FOLDS_AT_ONCE)
+    return small_frame(features.sparkSession, filter(None, evaluated), FOLD)
 
 
 def _evaluate_fold(features: DataFrame, fold: int, cutoff: date, weeks: int, learner: Learner) -> dict | None:
