@@ -1,4 +1,4 @@
-"""Training rows as cached blocks of one byte per input, and the way back from splits on bins to a model."""
+"""Training rows as cached blocks of about a byte per input, and the way back from splits on bins to a model."""
 
 import sys
 from collections.abc import Iterator, Sequence
@@ -9,9 +9,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Row
-from pyspark.sql import functions as F
 
 from stockwright.models.ensemble import Tree, TreeEnsemble
 from stockwright.models.histograms import Block, Layout, child_places
@@ -49,30 +47,35 @@ class BinnedRows:
 @contextmanager
 def binned(training: TrainingSet, bins: int) -> Iterator[BinnedRows]:
     """Every training row, with each input in one of ``bins`` about equally full bins, cached while in use."""
-    rows = training.rows.select(vector_to_array(F.col("features")), "label")
-    stride = -(-training.row_count // QUANTILES)
-    quantiles = _matrix(rows.mapInArrow(partial(_quantiles, stride), "inputs array<double>").toArrow())
-    edges = np.array([_edges(values, bins) for values in quantiles.T])
-    layout = Layout.of(np.isfinite(edges).sum(axis=1).tolist(), bins)
-    packed = rows.mapInArrow(partial(_packed, edges), "bins binary, labels binary")
-    blocks = packed.rdd.mapPartitionsWithIndex(partial(_block, layout)).persist(StorageLevel.MEMORY_AND_DISK)
+    batches = training.numbers().mapInArrow(_packed, "numbers binary, rows int").rdd
+    blocks = batches.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        quantiles = batches.mapPartitions(partial(_quantiles, -(-training.row_count // QUANTILES))).collect()
+        edges = np.array([_edges(values, bins) for values in np.hstack(quantiles)])
+        layout = Layout.of(np.isfinite(edges).sum(axis=1).tolist(), bins)
+        blocks = batches.mapPartitionsWithIndex(partial(_block, edges, layout)).persist(StorageLevel.MEMORY_AND_DISK)
         blocks.count()
+        batches.unpersist()
         yield BinnedRows(blocks, edges, layout, training.row_count)
     finally:
+        batches.unpersist()
         blocks.unpersist()
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows[0].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        numbers = b"".join(column.to_numpy().tobytes() for column in batch.columns)
+        yield pa.record_batch({"numbers": [numbers], "rows": pa.array([len(batch)], pa.int32())})
+
 
+def _columns(batch: Row) -> np.ndarray:
+    return np.frombuffer(batch.numbers).reshape(-1, batch.rows)
 
-def _quantiles(stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _quantiles(stride: int, batches: Iterator[Row]) -> Iterator[np.ndarray]:
     """Every ``stride``-th value of each input in a partition, in ascending order."""
-    parts = [_matrix(pa.table(batch)).T for batch in batches if len(batch)]
-    if parts:
-        kept = [np.sort(np.concatenate(values))[stride // 2 :: stride].copy() for values in zip(*parts, strict=True)]
-        yield pa.record_batch({"inputs": pa.array(np.transpose(kept).tolist(), pa.list_(pa.float64()))})
+    if inputs := list(zip(*[_columns(batch)[:-1] for batch in batches], strict=True)):
+        yield np.array([np.sort(np.concatenate(parts))[stride // 2 :: stride].copy() for parts in inputs])
 
 
 def _edges(quantiles: np.ndarray, bins: int) -> np.ndarray:
@@ -85,18 +88,13 @@ def _edges(quantiles: np.ndarray, bins: int) -> np.ndarray:
     return np.append(edges, [np.inf] * (bins - len(edges)))
 
 
-def _packed(edges: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        places = map(np.searchsorted, edges, _matrix(pa.table(batch)).T)
-        bins = np.array(list(places), np.min_scalar_type(edges.shape[1] - 1))
-        yield pa.record_batch({"bins": [bins.tobytes()], "labels": [batch["label"].to_numpy().tobytes()]})
-
-
-def _block(layout: Layout, partition: int, packed: Iterator[Row]) -> Iterator[Block]:
-    inputs, width, packed = len(layout.places), layout.width, list(packed)
-    if packed:
-        bins = np.hstack([np.frombuffer(row.bins, np.min_scalar_type(width - 1)).reshape(inputs, -1) for row in packed])
-        labels = np.concatenate([np.frombuffer(row.labels) for row in packed])
+def _block(edges: np.ndarray, layout: Layout, partition: int, batches: Iterator[Row]) -> Iterator[Block]:
+    parts = [
+        (layout.pack(list(map(np.searchsorted, edges, inputs))), labels.copy())
+        for *inputs, labels in map(_columns, batches)
+    ]
+    if parts:
+        words, labels = map(np.hstack, zip(*parts, strict=True))
         short = labels.astype(np.float32)
         tickets = np.random.default_rng(partition).integers(2**32, size=len(labels), dtype=np.uint32)
-        yield Block(layout.pack(bins), short if np.array_equal(short, labels) else labels, tickets)
+        yield Block(words, short if np.array_equal(short, labels) else labels, tickets)

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.ml.functions import array_to_vector
@@ -33,11 +34,24 @@ def as_vector(inputs: Sequence[Column | str]) -> Column:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Every training row as ``features`` and ``label``, checkpointed for the many passes of a fit."""
+    """Every training row in its fixed place, with the expressions for its inputs and its label."""
 
-    rows: DataFrame
+    placed: DataFrame
+    inputs: Sequence[Column | str]
+    label: Column | None
     row_count: int
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows as MLlib's ``features`` and ``label``, checkpointed for the many passes of a fit."""
+        labels = [] if self.label is None else [self.label.cast("double").alias("label")]
+        return self.placed.select(as_vector(self.inputs), *labels).checkpoint()
+
+    def numbers(self) -> DataFrame:
+        """The inputs and then the label as plain columns, which cost far less than vectors."""
+        columns = [F.col(column) if isinstance(column, str) else column for column in [*self.inputs, self.label]]
+        return self.placed.select([column.cast("double").alias(f"_{place}") for place, column in enumerate(columns)])
+
 
 def partition_count(row_count: int, lone_task_rows: int = MOST_ROWS_IN_A_LONE_TASK) -> int:
     """How many tasks share a training set. MLlib seeds each partition, so the cluster must have no say in this.
@@ -58,7 +72,6 @@ def training_set(
 ) -> TrainingSet:
     """Place and order all rows by ``key``, so that equal rows and seeds give an equal model on any cluster."""
     row_count = df.count()
-    columns = [as_vector(inputs)] if label is None else [as_vector(inputs), label.cast("double").alias("label")]
     enable_checkpoints(df.sparkSession)
-    rows = df.repartition(partition_count(row_count, lone_task_rows), *key).sortWithinPartitions(*key).select(*columns)
-    return TrainingSet(rows.checkpoint(), row_count)
+    placed = df.repartition(partition_count(row_count, lone_task_rows), *key).sortWithinPartitions(*key)
+    return TrainingSet(placed, inputs, label, row_count)

@@ -5,6 +5,7 @@ import threading
 import numpy as np
 import pytest
 
+from stockwright.models import training
 from stockwright.models.histograms import Layout, amounts
 from stockwright.models.horizons import rolling_origin_evaluation
 from stockwright.models.trees import RandomForest
@@ -38,3 +39,9 @@ def test_folds_train_side_by_side_each_on_its_own_rows(weeks):
     folds = rolling_origin_evaluation(weeks, folds=2, learner=Paired()).collect()
     assert [(fold.fold, fold.train_rows, fold.test_rows) for fold in folds] == [(1, 2520, 480), (2, 2040, 480)]
     assert sorted(trained_on) == [2040, 2520]
+
+
+def test_trees_learn_what_matters_without_a_stored_copy_of_the_rows_as_vectors(weeks, monkeypatch):
+    monkeypatch.setattr(training, "as_vector", lambda inputs: pytest.fail("the rows were made into vectors"))
+    shares = RandomForest(trees=2, depth=3).fit(weeks).importances()
+    assert max(shares, key=shares.get) == "lag_1" and sum(shares.values()) == pytest.approx(1)
