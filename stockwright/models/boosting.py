@@ -2,8 +2,11 @@
 
 A pass reads a byte per input and one error per row. The errors are cached anew only every few rounds, and in between
 a pass takes the latest trees off them itself.
+The pass for a root also counts the children of its likeliest splits. If the best split is among them, the second level
+needs no pass. A wrong guess costs that pass, and never changes a tree.
 """
 
+import gc
 import math
 import sys
 from collections.abc import Iterator
@@ -17,7 +20,7 @@ from pyspark.ml.regression import GBTRegressor
 from stockwright.models.bagging import Node
 from stockwright.models.binning import BinnedRows
 from stockwright.models.ensemble import TreeEnsemble
-from stockwright.models.histograms import CHUNK_ROWS, Block, Layout, Limits, Path, amounts, best_splits, child_places
+from stockwright.models.histograms import Block, Layout, Limits, Path, amounts, best_splits, child_places
 
 # This code travels with its tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,6 +28,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ROUNDS_PER_CACHE, ROUNDS_PER_CHECKPOINT = 5, 50
 # Beyond so many tasks, their histograms are added up on the executors first.
 MOST_RESULTS = 128
+GUESSED_SPLITS = 4
+MOST_SEARCHED_OBJECTS = 20_000
+CHUNK_ROWS = 2**17
+# Any other level would have every pass decompress the errors again.
+CACHED = StorageLevel.MEMORY_AND_DISK_DESER
 
 
 def boost(settings: GBTRegressor, rows: BinnedRows) -> TreeEnsemble:
@@ -35,46 +43,75 @@ def boost(settings: GBTRegressor, rows: BinnedRows) -> TreeEnsemble:
     unit = 2.0 ** (math.isqrt(squares * rows.row_count).bit_length() - 50)
     tasks = min(rows.blocks.getNumPartitions(), rows.blocks.context.defaultParallelism)
     chunks = rows.blocks.flatMap(_chunks).zipWithIndex().map(lambda numbered: numbered[::-1])
-    errors, trees, pending = chunks.partitionBy(tasks, int).values().persist(StorageLevel.MEMORY_AND_DISK), [], []
+    errors = cached = chunks.partitionBy(tasks, int).values().persist(CACHED)
+    trees, pending, guesses = [], [], []
     try:
         for number in range(settings.getMaxIter()):
             if len(pending) == ROUNDS_PER_CACHE:
-                outdated, errors = errors, errors.map(partial(_remaining, pending, rows.layout))
-                errors.persist(StorageLevel.MEMORY_AND_DISK)
+                errors, pending = errors.map(partial(_remaining, pending, rows.layout)).persist(CACHED), []
                 if number % ROUNDS_PER_CHECKPOINT == 0:
                     errors.checkpoint()
-                errors.count()
-                outdated.unpersist()
-                pending = []
-            splits = _fit_tree(errors, pending, limits, rows.layout)
+            splits, root, fitted = _fit_tree(errors, pending, guesses, limits, rows.layout)
+            if cached is not errors:
+                cached.unpersist()
+                cached = errors
             step = 2 * settings.getStepSize() if trees else 1
+            guesses = _likely_children(root - 1j * step * fitted, limits) if limits.depth > 1 else []
             splits["means"] = np.rint(splits["means"] * step / unit) * unit
             # The gradient is twice the error, so its squares are four times as large.
             splits["gain"] *= 4 if trees else 1
             trees, pending = [*trees, splits], [*pending, splits]
     finally:
+        cached.unpersist()
         errors.unpersist()
     return rows.ensemble(trees, 1.0, settings.getPredictionCol())
 
 
-def _fit_tree(errors: RDD, pending: list[np.ndarray], limits: Limits, layout: Layout) -> np.ndarray:
-    def histograms_of(nodes: list[Node]) -> np.ndarray:
-        counted = errors.mapPartitions(partial(_histograms, pending, [node.path for node in nodes], layout))
-        return counted.treeReduce(add) if counted.getNumPartitions() > MOST_RESULTS else sum(counted.collect())
+def _fit_tree(errors: RDD, pending: list[np.ndarray], guesses: list[Path], limits: Limits, layout: Layout) -> tuple:
+    """A tree's splits, the histogram of its root, and about what the tree predicts in sum for each bin of that."""
+    known = {}
 
-    nodes, found = [Node(0, 1, frozenset(), 0, 0)], []
-    histograms, min_leaf = histograms_of(nodes), limits.min_leaf if limits.depth else math.inf
+    def histograms_of(paths: list[Path]) -> np.ndarray:
+        if wanted := [path for path in paths if path not in known]:
+            counted = errors.mapPartitions(partial(_histograms, pending, wanted, layout))
+            summed = counted.treeReduce(add) if counted.getNumPartitions() > MOST_RESULTS else sum(counted.collect())
+            known.update(zip(wanted, summed, strict=True))
+        return np.array([known[path] for path in paths])
+
+    nodes, found, fitted = [Node(0, 1, frozenset(), 0, 0)], [], 0
+    histograms, min_leaf = histograms_of([frozenset(), *guesses])[:1], limits.min_leaf if limits.depth else math.inf
     while True:
         splits = best_splits(np.array([node.number for node in nodes]), histograms, min_leaf)
         parents = np.flatnonzero(splits["gain"] > 0)
         found.append(splits[parents] if found else splits)
         if len(found) >= limits.depth or not len(parents):
-            return np.sort(np.concatenate(found), order="node")
+            fitted += _fitted(splits, histograms)
+            return np.sort(np.concatenate(found), order="node"), known[frozenset()], fitted
+        fitted += _fitted(np.delete(splits, parents), np.delete(histograms, parents, axis=0))
         smaller, larger = zip(*[nodes[parent].children(splits[parent]) for parent in parents], strict=True)
-        counted = histograms_of(smaller)
+        counted = histograms_of([node.path for node in smaller])
         nodes, histograms = smaller + larger, np.concatenate([counted, histograms[parents] - counted])
 
 
+def _fitted(splits: np.ndarray, histograms: np.ndarray) -> np.ndarray:
+    """The sum of what some last splits predict, per input and bin, as if no input told anything about another."""
+    fitted = np.zeros(histograms.shape[1:])
+    for split, histogram in zip(splits, histograms, strict=True):
+        whole = histogram[0].sum()
+        means = np.full(histogram.shape, whole.imag / whole.real)
+        means[split["input"]] = np.where(np.arange(histogram.shape[1]) <= split["cut"], *split["means"])
+        fitted += means * histogram.real
+    return fitted
+
+
+def _likely_children(expected: np.ndarray, limits: Limits) -> list[Path]:
+    """The smaller child of the best split on each of the inputs that promise most in an ``expected`` histogram."""
+    splits = best_splits(np.ones(len(expected), int), expected[:, None], limits.min_leaf)
+    splits["input"] = np.arange(len(expected))
+    best = splits[np.argsort(-splits["gain"])[:GUESSED_SPLITS]]
+    return [Node(0, 1, frozenset(), 0, 0).children(split)[0].path for split in best if split["gain"] > 0]
+
+
 def _chunks(block: Block) -> Iterator[tuple]:
     pieces = len(block.labels) // CHUNK_ROWS + 1
     for bins, labels in zip(*[np.array_split(part, pieces, axis=-1) for part in block[:2]], strict=True):
@@ -93,7 +130,16 @@ def _remaining(trees: list[np.ndarray], layout: Layout, chunk: tuple) -> tuple:
     return bins, errors
 
 
+def _freeze_imports() -> None:
+    """A worker collects garbage after every task, and searching its imported modules takes as long as a short pass."""
+    if len(gc.get_objects()) > MOST_SEARCHED_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
 def _histograms(trees: list[np.ndarray], paths: list[Path], layout: Layout, chunks: Iterator[tuple]) -> list:
+    _freeze_imports()
+
     def counted(block: Block) -> np.ndarray:
         reached = (block.where(layout.reaching(block.bins, path)) for path in paths)
         return layout.count([(rows.bins, amounts(rows.labels)) for rows in reached])

@@ -8,8 +8,9 @@ import pytest
 from stockwright.models import training
 from stockwright.models.histograms import Layout, amounts
 from stockwright.models.horizons import rolling_origin_evaluation
-from stockwright.models.trees import RandomForest
+from stockwright.models.trees import GradientBoosting, RandomForest
 from tests import test_tree_growth
+from tests.costs import costs
 
 weeks = test_tree_growth.weeks
 
@@ -45,3 +46,8 @@ def test_trees_learn_what_matters_without_a_stored_copy_of_the_rows_as_vectors(w
     monkeypatch.setattr(training, "as_vector", lambda inputs: pytest.fail("the rows were made into vectors"))
     shares = RandomForest(trees=2, depth=3).fit(weeks).importances()
     assert max(shares, key=shares.get) == "lag_1" and sum(shares.values()) == pytest.approx(1)
+
+
+def test_boosting_needs_fewer_passes_than_its_trees_have_levels(spark, weeks):
+    few, many = (costs(spark, GradientBoosting(trees=trees).fit, weeks).jobs for trees in (1, 21))
+    assert many - few < 20 * 2.5
