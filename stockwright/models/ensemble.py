@@ -13,12 +13,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseVector
 from pyspark.ml.param.shared import HasPredictionCol
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # This code travels with its tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# So many rows go down a tree together, which keeps both in the CPU cache.
+SCORED_ROWS = 2**12
+
 
 class Tree(NamedTuple):
     """Per node, root first: a row goes to ``left``, or to the node after it if its ``input`` is above ``threshold``.
@@ -31,15 +34,26 @@ class Tree(NamedTuple):
     left: np.ndarray
     value: np.ndarray
 
+    def depth(self) -> int:
+        """The most splits on the way to a leaf."""
+        depth, nodes = 0, np.zeros(1, np.intp)
+        while len(nodes := self.left[nodes][self.left[nodes] != nodes]):
+            depth, nodes = depth + 1, np.append(nodes, nodes + 1)
+        return depth
+
 
 def _sum_of_trees(trees: Sequence[tuple], vectors: pa.Array) -> pa.Array:
     values, lengths = vectors.flatten().to_numpy(), vectors.value_lengths().to_numpy()
     start, total = np.cumsum(lengths) - lengths, np.zeros(len(vectors))
-    for column, threshold, left, value in trees:
-        left, before, at = left.astype(np.intp), None, np.zeros(len(vectors), np.intp)
-        while not np.array_equal(before, at):
-            before, at = at, left.take(at) + (values.take(start + column.take(at)) > threshold.take(at))
-        total += value.take(at)
+    for column, threshold, left, value, depth in trees:
+        column, left = column.astype(np.intp), left.astype(np.intp)
+        for first in range(0, len(total), SCORED_ROWS):
+            rows = slice(first, first + SCORED_ROWS)
+            at = left[0] + (values.take(start[rows] + column[0]) > threshold[0])
+            for _ in range(depth - 1):
+                inputs = values.take(start[rows] + column.take(at, mode="clip"))
+                at = left.take(at, mode="clip") + (inputs > threshold.take(at, mode="clip"))
+            total[rows] += value.take(at, mode="clip")
     return pa.array(total)
 
 
@@ -53,15 +67,19 @@ class TreeEnsemble(Model, HasPredictionCol, MLReadable, MLWritable):
 
     @cached_property
     def _shared_trees(self) -> Broadcast:
-        return SparkSession.active().sparkContext.broadcast([tuple(tree) for tree in self.trees])
+        return SparkSession.active().sparkContext.broadcast([(*tree, tree.depth()) for tree in self.trees])
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        trees, inputs = self._shared_trees, vector_to_array(F.col("features"))
+    def predictions(self, inputs: Column) -> Column:
+        """The prediction for an array of inputs, which unlike a vector needs no conversion row by row."""
+        trees = self._shared_trees
 
         def predict(vectors: pa.Array) -> pa.Array:
             return _sum_of_trees(trees.value, vectors)
 
-        return dataset.withColumn(self.getPredictionCol(), F.arrow_udf(predict, "double")(inputs))
+        return F.arrow_udf(predict, "double")(inputs.cast("array<double>"))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn(self.getPredictionCol(), self.predictions(vector_to_array(F.col("features"))))
 
     def write(self) -> MLWriter:
         return _Writer(self)

@@ -61,9 +61,13 @@ class TreeForecaster:
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``forecast_units`` to rows of the feature table, unrounded and never negative, in one pass."""
-        scored, forecast = features.select("*", as_vector(FEATURES)), F.lit(0.0)
+        scored, forecast = features, F.lit(0.0)
         for member, weight in zip(self.members, self._weights(), strict=True):
-            scored, forecast = member.transform(scored), forecast + F.col(member.getPredictionCol()) * weight
+            if isinstance(member, TreeEnsemble):
+                forecast += member.predictions(F.array(*FEATURES)) * weight
+            else:
+                scored = member.transform(scored.withColumn("features", as_vector(FEATURES)))
+                forecast += F.col(member.getPredictionCol()) * weight
         return scored.select(*features.columns, F.greatest(forecast, F.lit(0.0)).alias("forecast_units"))
 
     def importances(self) -> dict[str, float]:

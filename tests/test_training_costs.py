@@ -5,10 +5,12 @@ import threading
 import numpy as np
 import pytest
 
-from stockwright.models import training
+from stockwright.models import training, trees
 from stockwright.models.histograms import Layout, amounts
 from stockwright.models.horizons import rolling_origin_evaluation
+from stockwright.models.selection import select_model
 from stockwright.models.trees import GradientBoosting, RandomForest
+from stockwright.operators.features import FEATURES, holdout_split
 from tests import test_tree_growth
 from tests.costs import costs
 
@@ -51,3 +53,12 @@ def test_trees_learn_what_matters_without_a_stored_copy_of_the_rows_as_vectors(w
 def test_boosting_needs_fewer_passes_than_its_trees_have_levels(spark, weeks):
     few, many = (costs(spark, GradientBoosting(trees=trees).fit, weeks).jobs for trees in (1, 21))
     assert many - few < 20 * 2.5
+
+
+def test_the_holdout_is_scored_from_plain_inputs_as_it_is_from_vectors(weeks, monkeypatch):
+    monkeypatch.setattr(trees, "as_vector", lambda inputs: pytest.fail("the rows were made into vectors"))
+    selection = select_model(weeks, [RandomForest(trees=3, depth=9)])
+    (grove,), test = selection.model.members, holdout_split(weeks)[1]
+    expected = grove.transform(test.select("sku_id", "week_start", training.as_vector(FEATURES))).collect()
+    found = {row[:2]: row.forecast_units for row in selection.scored.collect()}
+    assert len(found) == 480 and found == {row[:2]: max(row[-1], 0) for row in expected}
