@@ -17,8 +17,9 @@ from stockwright.operators.baselines import (
     reported_units,
 )
 from stockwright.operators.features import LABEL, holdout_split, next_week_features
-from stockwright.operators.joins import stack
+from stockwright.operators.joins import matching, stack
 from stockwright.session import side_by_side
+from stockwright.sizes import over_all_cores
 from stockwright.sources.schemas import RESULTS, SKU_WEEK
 from stockwright.sources.workspace import materialize, small_frame
 
@@ -81,7 +82,10 @@ class Selection:
         """Next week's demand per SKU from the chosen model, which is not refitted."""
         if self.model is None:
             return self._result("next_week_forecast", [])
-        return as_next_week_forecast(self.model.predict(next_week_features(self.features, exact_features)))
+        # Finding each SKU's last week first spares all its earlier rows a shuffle and a sort.
+        last_weeks = materialize(self.features.groupBy("sku_id").agg(F.max("week_start").alias("week_start")))
+        latest = over_all_cores(materialize(matching(self.features, last_weeks, SKU_WEEK)), "sku_id")
+        return as_next_week_forecast(self.model.predict(next_week_features(latest, exact_features)))
 
 
 def select_model(features: DataFrame, candidates: Sequence[TreeLearner] = CANDIDATES) -> Selection:

@@ -10,8 +10,10 @@ from stockwright.models.histograms import Layout, amounts
 from stockwright.models.horizons import rolling_origin_evaluation
 from stockwright.models.selection import select_model
 from stockwright.models.trees import GradientBoosting, RandomForest
-from stockwright.operators.features import FEATURES, holdout_split
+from stockwright.operators.baselines import as_next_week_forecast
+from stockwright.operators.features import FEATURES, holdout_split, next_week_features
 from tests import test_tree_growth
+from tests.comparison import assert_same
 from tests.costs import costs
 
 weeks = test_tree_growth.weeks
@@ -62,3 +64,11 @@ def test_the_holdout_is_scored_from_plain_inputs_as_it_is_from_vectors(weeks, mo
     expected = grove.transform(test.select("sku_id", "week_start", training.as_vector(FEATURES))).collect()
     found = {row[:2]: row.forecast_units for row in selection.scored.collect()}
     assert len(found) == 480 and found == {row[:2]: max(row[-1], 0) for row in expected}
+
+
+def test_next_week_is_forecast_without_shuffling_the_whole_history(spark, weeks):
+    rows = weeks.where("sku_id != 'S7'").union(weeks.where("sku_id = 'S7'").orderBy("week_start").limit(3))
+    selection = select_model(rows, [RandomForest(trees=2, depth=3)])
+    spent = costs(spark, lambda: selection.forecast_next_week().toArrow())
+    assert_same(spent.result, as_next_week_forecast(selection.model.predict(next_week_features(rows))))
+    assert len(spent.result) == 60 and spent.shuffled_rows < rows.count() / 2
