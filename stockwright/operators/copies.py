@@ -12,6 +12,7 @@ from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,12 +26,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TASK_ROWS = 2**19
 PACKED_ROWS = 2**18
+# Parquet's dictionaries halve a piece of so many rows. In a much smaller one its footer would outweigh them.
+LEAST_PARQUET_ROWS = 2**10
 
 
 def once_by_date(rows: DataFrame, key: Sequence[str] | None = None, task_rows: int = TASK_ROWS) -> DataFrame:
     """One row per ``key``, by default all columns, with the greatest value of any other. The key includes ``date``.
 
     Partitions follow the calendar and hold about ``task_rows`` rows at most, so a large date is spread over several.
+    Their rows are in the order of the key, in which they take least room when stored.
     """
     key, counts = list(key or rows.columns), rows.groupBy("date").count().collect()
     counts.sort(key=lambda day: str(day.date))
@@ -81,14 +85,21 @@ def _pack(key: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _compressed(rows: pa.RecordBatch) -> bytes:
+    if len(rows) >= LEAST_PARQUET_ROWS:
+        packed = pa.BufferOutputStream()
+        pq.write_table(pa.table(rows), packed, compression="zstd", write_statistics=False, store_schema=False)
+        return packed.getvalue().to_pybytes()
     plain = rows.serialize()
     return len(plain).to_bytes(8) + pa.compress(plain, "zstd", asbytes=True)
 
 
+def _restored(packed: bytes, layout: pa.Schema) -> pa.Table:
+    if packed.startswith(b"PAR1"):
+        return pq.ParquetFile(pa.BufferReader(packed)).read(use_threads=False).cast(layout)
+    return pa.table(pa.ipc.read_record_batch(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd"), layout))
+
+
 def _unpack(key: list[str], layout: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = [
-        pa.ipc.read_record_batch(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd"), layout)
-        for batch in batches
-        for packed in batch["rows"].to_pylist()
-    ]
-    yield from _once(pa.Table.from_batches(pieces, layout).combine_chunks(), key).to_batches(2**14)
+    if pieces := [_restored(packed, layout) for batch in batches for packed in batch["rows"].to_pylist()]:
+        rows = _once(pa.concat_tables(pieces).combine_chunks(), key).combine_chunks()
+        yield from rows.sort_by([(name, "ascending") for name in key]).to_batches(2**14)

@@ -58,7 +58,7 @@ class BatchFolders:
         return read_folders(self.spark, self.path, [*self.finished().values()][-1:], self.schema)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        marked_writer(rows).parquet(folder, partitionBy=self.partition_by)
+        marked_writer(rows).parquet(folder, partitionBy=self.partition_by, compression="zstd")
 
 
 def read_folders(spark: SparkSession, base: str, names: Iterable[str], layout: StructType) -> DataFrame:

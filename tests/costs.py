@@ -10,6 +10,8 @@ class Costs(NamedTuple):
     shuffled_rows: int
     read_rows: int
     read_bytes: int
+    shuffled_bytes: int
+    written_bytes: int
 
 
 def costs(spark, action, *arguments) -> Costs:
@@ -25,5 +27,8 @@ def costs(spark, action, *arguments) -> Costs:
     jobs = list(scala.statusTracker().getJobIdsForTag(tag))
     numbers = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
     stages = [scala.statusStore().lastStageAttempt(n) for n in numbers if context.statusTracker().getStageInfo(n)]
-    counts = [(stage.shuffleWriteRecords(), stage.inputRecords(), stage.inputBytes()) for stage in stages]
+    counts = [
+        (one.shuffleWriteRecords(), one.inputRecords(), one.inputBytes(), one.shuffleWriteBytes(), one.outputBytes())
+        for one in stages
+    ]
     return Costs(result, len(jobs), *map(sum, zip(*counts, strict=True)))

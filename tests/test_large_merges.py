@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from stockwright.jobs.daily_refresh import DailyRefresh
 from stockwright.operators.copies import once_by_date
 from stockwright.operators.joins import sift
 from stockwright.plans.directory import named_queries
-from stockwright.sources.schemas import SALES, SALES_KEY
+from stockwright.sources.schemas import SALES, SALES_KEY, conform
 from tests.comparison import assert_same, expected_result
 from tests.costs import costs
 from tests.tables import frame, sale, table, write_tables
@@ -57,3 +58,16 @@ def test_sifting_loses_no_row_and_clears_none_that_matches(spread_spark):
     in_doubt, cleared = sift(rows, keys, ["key"])
     assert_same(in_doubt.union(cleared), rows)
     assert cleared.join(keys, "key").isEmpty() and cleared.count() > 4200
+
+
+def test_the_daily_refresh_stores_its_facts_whole_for_a_few_bytes_a_row(spark, tmp_path):
+    made_up = spark.range(0, 100_000, 1, 2).selectExpr(
+        "date_add(DATE '2020-01-01', int(id DIV 50000)) AS date",
+        "concat('SKU', pmod(id * 37, 1000)) AS sku_id",
+        "concat('SITE', id DIV 1000 % 50) AS fc_id",
+        *[f"nullif(pmod(hash(id, '{name}'), 16), 0) AS {name}" for name in SALES.names[3:]],
+    )
+    sales, refresh = conform(made_up, SALES), DailyRefresh(spark, str(tmp_path))
+    spent = costs(spark, refresh.sales.add_reports, sales.union(sales.where("sku_id = 'SKU7'")))
+    assert refresh.facts().count() == 100_000 and sales.subtract(refresh.facts()).isEmpty()
+    assert spent.shuffled_bytes + spent.written_bytes < 9 * 100_000
