@@ -1,10 +1,11 @@
-"""The shortcuts that make training and scoring cheap change no result. All rows are made up for the tests."""
+"""The shortcuts that make training and scoring cheap change no result. The weekly rows are made up for the tests."""
 
 import threading
 
 import numpy as np
 import pytest
 
+from stockwright.jobs.replenishment import ReplenishmentRun
 from stockwright.models import training, trees
 from stockwright.models.histograms import Layout, amounts
 from stockwright.models.horizons import rolling_origin_evaluation
@@ -72,3 +73,13 @@ def test_next_week_is_forecast_without_shuffling_the_whole_history(spark, weeks)
     spent = costs(spark, lambda: selection.forecast_next_week().toArrow())
     assert_same(spent.result, as_next_week_forecast(selection.model.predict(next_week_features(rows))))
     assert len(spent.result) == 60 and spent.shuffled_rows < rows.count() / 2
+
+
+def test_the_replenishment_run_trains_and_forecasts_from_plain_columns(retailer, tmp_path, monkeypatch):
+    for module in training, trees:
+        monkeypatch.setattr(module, "as_vector", lambda inputs: pytest.fail("the rows were made into vectors"))
+    run = ReplenishmentRun(retailer, str(tmp_path), [RandomForest(trees=2, depth=3), GradientBoosting(trees=2)])
+    run.run_stage("forecasting")
+    forecast = run.results.read("next_week_forecast").toPandas()
+    assert len(forecast) >= 100 and forecast.sku_id.is_unique and (forecast.forecast_demand_units >= 0).all()
+    assert run.results.read("model_comparison").count() == 4
