@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from stockwright.jobs.analytics import run_analytics
 from stockwright.jobs.automation import run_automation
@@ -10,10 +11,13 @@ from stockwright.jobs.report import Report, report_datasets
 from stockwright.jobs.saved_model import SavedModel
 from stockwright.models.selection import CANDIDATES
 from stockwright.models.trees import TreeLearner
+from stockwright.operators.demand import weekly_demand
 from stockwright.operators.policy import PolicySettings
+from stockwright.session import many_groups
 from stockwright.sources.folders import Folder, RunNotes
 from stockwright.sources.inputs import Inputs
 from stockwright.sources.results import Results
+from stockwright.sources.workspace import computed_once
 
 log = logging.getLogger(__name__)
 
@@ -47,8 +51,11 @@ class ReplenishmentRun:
         self.inputs.require(*TABLES)
         setup = self._setup()
         pending = list(STAGES[len(self._finished(setup)) :])
-        for stage in pending:
-            self._run_stage(stage, setup)
+        # The forecast and the search for anomalies both start from the weekly demand.
+        shared_weeks = computed_once(weekly_demand(self.inputs.sales)) if "forecasting" in pending else nullcontext()
+        with many_groups(self.inputs.spark), shared_weeks:
+            for stage in pending:
+                self._run_stage(stage, setup)
         return pending
 
     def run_stage(self, stage: str) -> None:
@@ -56,7 +63,8 @@ class ReplenishmentRun:
         if stage not in STAGES:
             raise ValueError(f"stage must be one of {STAGES}, not {stage!r}")
         self.inputs.require(*TABLES)
-        self._run_stage(stage, self._setup())
+        with many_groups(self.inputs.spark):
+            self._run_stage(stage, self._setup())
 
     def _setup(self) -> dict:
         """What the results depend on. Progress made under another setup does not count."""

@@ -25,7 +25,7 @@ def isolation_scores(ratios: DataFrame, trees: int = 200, contamination: float =
 
     @F.pandas_udf("array<double>")
     def margins(series: pd.Series) -> pd.Series:
-        return series.map(lambda values: isolation.outlier_margin(values, trees, contamination, seed))
+        return pd.Series(isolation.outlier_margins(series.tolist(), trees, contamination, seed), dtype=object)
 
     weeks = F.sort_array(F.collect_list(F.struct("ratio_to_trend", "week_start", "demand_units")))
     return (

@@ -1,17 +1,20 @@
 """Boosting shallow trees on all training rows, which stay where they are: each pass sums a level's histograms.
 
-A pass reads a byte per input and one error per row. The errors are cached anew only every few rounds, and in between
-a pass takes the latest trees off them itself.
-The pass for a root also counts the children of its likeliest splits. If the best split is among them, the second level
-needs no pass. A wrong guess costs that pass, and never changes a tree.
+The root is counted once. After that, each tree's leaves tell what it takes off the root's histogram. Only the smaller
+of two children is ever counted, so a pass works on just the rows that reach one of those.
+The errors are cached anew only every few rounds, and in between a pass takes the latest trees off these rows itself.
+The pass for a tree's leaves also counts the children of the next root's likeliest splits. If the best split is among
+them, the second level needs no pass. A wrong guess costs that pass, and never changes a tree.
 """
 
 import gc
 import math
 import sys
-from collections.abc import Iterator
-from functools import partial
-from operator import add
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from operator import add, or_
+from pickle import loads
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD, StorageLevel, cloudpickle
@@ -28,11 +31,23 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ROUNDS_PER_CACHE, ROUNDS_PER_CHECKPOINT = 5, 50
 # Beyond so many tasks, their histograms are added up on the executors first.
 MOST_RESULTS = 128
-GUESSED_SPLITS = 4
+# A guess is worth counting if its share of the rows, times the number of likelier guesses, is at most this.
+GUESSED_SPLITS, GUESSED_SHARE = 4, 0.2
 MOST_SEARCHED_OBJECTS = 20_000
 CHUNK_ROWS = 2**17
 # Any other level would have every pass decompress the errors again.
 CACHED = StorageLevel.MEMORY_AND_DISK_DESER
+ROOT = Node(0, 1, frozenset(), 0, 0)
+
+Count = Callable[[list[Path]], np.ndarray]
+
+
+class Twig(NamedTuple):
+    """A node that is a leaf or splits into two, with its split and its histogram."""
+
+    node: Node
+    split: np.void
+    histogram: np.ndarray
 
 
 def boost(settings: GBTRegressor, rows: BinnedRows) -> TreeEnsemble:
@@ -44,20 +59,24 @@ def boost(settings: GBTRegressor, rows: BinnedRows) -> TreeEnsemble:
     tasks = min(rows.blocks.getNumPartitions(), rows.blocks.context.defaultParallelism)
     chunks = rows.blocks.flatMap(_chunks).zipWithIndex().map(lambda numbered: numbered[::-1])
     errors = cached = chunks.partitionBy(tasks, int).values().persist(CACHED)
-    trees, pending, guesses = [], [], []
+    # Pickling the code anew for each of hundreds of passes would keep all tasks waiting.
+    code = cloudpickle.dumps(partial(_histograms, rows.layout))
+    trees, pending, twigs, guesses, step = [], [], [], [], 1
     try:
         for number in range(settings.getMaxIter()):
             if len(pending) == ROUNDS_PER_CACHE:
-                errors, pending = errors.map(partial(_remaining, pending, rows.layout)).persist(CACHED), []
+                errors, pending = errors.mapPartitions(partial(_updated, pending, rows.layout)).persist(CACHED), []
                 if number % ROUNDS_PER_CHECKPOINT == 0:
                     errors.checkpoint()
-            splits, root, fitted = _fit_tree(errors, pending, guesses, limits, rows.layout)
+            count = _counter(errors, pending, code)
+            root = _next_root(count, twigs, guesses, step, unit) if trees else count([ROOT.path])[0]
+            splits, twigs = _fit_tree(count, root, limits)
             if cached is not errors:
                 cached.unpersist()
                 cached = errors
             step = 2 * settings.getStepSize() if trees else 1
-            guesses = _likely_children(root - 1j * step * fitted, limits) if limits.depth > 1 else []
-            splits["means"] = np.rint(splits["means"] * step / unit) * unit
+            guesses = _likely_children(root - 1j * step * sum(map(_fitted, twigs)), limits) if limits.depth > 1 else []
+            splits["means"] = _leaf_values(splits["means"], step, unit)
             # The gradient is twice the error, so its squares are four times as large.
             splits["gain"] *= 4 if trees else 1
             trees, pending = [*trees, splits], [*pending, splits]
@@ -67,41 +86,64 @@ def boost(settings: GBTRegressor, rows: BinnedRows) -> TreeEnsemble:
     return rows.ensemble(trees, 1.0, settings.getPredictionCol())
 
 
-def _fit_tree(errors: RDD, pending: list[np.ndarray], guesses: list[Path], limits: Limits, layout: Layout) -> tuple:
-    """A tree's splits, the histogram of its root, and about what the tree predicts in sum for each bin of that."""
+def _leaf_values(means: np.ndarray, step: float, unit: float) -> np.ndarray:
+    return np.rint(means * step / unit) * unit
+
+
+def _counter(errors: RDD, pending: list[np.ndarray], code: bytes) -> Count:
+    """Gives the histograms at the ends of some paths, in one pass for all that it has not counted yet."""
     known = {}
 
-    def histograms_of(paths: list[Path]) -> np.ndarray:
+    def count(paths: list[Path]) -> np.ndarray:
         if wanted := [path for path in paths if path not in known]:
-            counted = errors.mapPartitions(partial(_histograms, pending, wanted, layout))
+            counted = errors.mapPartitions(lambda chunks: loads(code)(pending, wanted, chunks))
             summed = counted.treeReduce(add) if counted.getNumPartitions() > MOST_RESULTS else sum(counted.collect())
             known.update(zip(wanted, summed, strict=True))
         return np.array([known[path] for path in paths])
 
-    nodes, found, fitted = [Node(0, 1, frozenset(), 0, 0)], [], 0
-    histograms, min_leaf = histograms_of([frozenset(), *guesses])[:1], limits.min_leaf if limits.depth else math.inf
+    return count
+
+
+def _next_root(count: Count, twigs: list[Twig], guesses: list[Path], step: float, unit: float) -> np.ndarray:
+    """The histogram of the errors that a tree leaves. This always takes one pass, which also fills a new cache."""
+    leaves = {node: node.children(split) for node, split, _ in twigs if split["gain"] > 0}
+    count([smaller.path for smaller, _ in leaves.values()] + guesses or [ROOT.path])
+    root = sum(twig.histogram for twig in twigs)
+    for node, split, histogram in twigs:
+        if node in leaves:
+            smaller, larger = leaves[node]
+            rows = count([smaller.path])[0].real
+            root.imag -= _leaf_values(smaller.mean, step, unit) * rows
+            root.imag -= _leaf_values(larger.mean, step, unit) * (histogram.real - rows)
+        else:
+            root.imag -= _leaf_values(split["means"][0], step, unit) * histogram.real
+    return root
+
+
+def _fit_tree(count: Count, root: np.ndarray, limits: Limits) -> tuple[np.ndarray, list[Twig]]:
+    """A tree's splits, and the nodes in which it ends."""
+    nodes, found, twigs = [ROOT], [], []
+    histograms, min_leaf = root[None], limits.min_leaf if limits.depth else math.inf
     while True:
         splits = best_splits(np.array([node.number for node in nodes]), histograms, min_leaf)
         parents = np.flatnonzero(splits["gain"] > 0)
         found.append(splits[parents] if found else splits)
-        if len(found) >= limits.depth or not len(parents):
-            fitted += _fitted(splits, histograms)
-            return np.sort(np.concatenate(found), order="node"), known[frozenset()], fitted
-        fitted += _fitted(np.delete(splits, parents), np.delete(histograms, parents, axis=0))
+        is_last = len(found) >= limits.depth or not len(parents)
+        twigs += [twig for twig in map(Twig, nodes, splits, histograms) if is_last or not twig.split["gain"] > 0]
+        if is_last:
+            return np.sort(np.concatenate(found), order="node"), twigs
         smaller, larger = zip(*[nodes[parent].children(splits[parent]) for parent in parents], strict=True)
-        counted = histograms_of([node.path for node in smaller])
+        counted = count([node.path for node in smaller])
         nodes, histograms = smaller + larger, np.concatenate([counted, histograms[parents] - counted])
 
 
-def _fitted(splits: np.ndarray, histograms: np.ndarray) -> np.ndarray:
-    """The sum of what some last splits predict, per input and bin, as if no input told anything about another."""
-    fitted = np.zeros(histograms.shape[1:])
-    for split, histogram in zip(splits, histograms, strict=True):
-        whole = histogram[0].sum()
-        means = np.full(histogram.shape, whole.imag / whole.real)
-        means[split["input"]] = np.where(np.arange(histogram.shape[1]) <= split["cut"], *split["means"])
-        fitted += means * histogram.real
-    return fitted
+def _fitted(twig: Twig) -> np.ndarray:
+    """The sum of what a twig predicts, per input and bin, as if no input told anything about another."""
+    _, split, histogram = twig
+    whole = histogram[0].sum()
+    means = np.full(histogram.shape, whole.imag / whole.real)
+    means[split["input"]] = np.where(np.arange(histogram.shape[1]) <= split["cut"], *split["means"])
+    return means * histogram.real
 
 
 def _likely_children(expected: np.ndarray, limits: Limits) -> list[Path]:
@@ -109,13 +151,16 @@ def _likely_children(expected: np.ndarray, limits: Limits) -> list[Path]:
     splits = best_splits(np.ones(len(expected), int), expected[:, None], limits.min_leaf)
     splits["input"] = np.arange(len(expected))
     best = splits[np.argsort(-splits["gain"])[:GUESSED_SPLITS]]
-    return [Node(0, 1, frozenset(), 0, 0).children(split)[0].path for split in best if split["gain"] > 0]
+    children = [ROOT.children(split)[0] for split in best if split["gain"] > 0]
+    most_rows = GUESSED_SHARE * expected[0].real.sum()
+    return [child.path for likelier, child in enumerate(children) if child.rows * likelier <= most_rows]
 
 
 def _chunks(block: Block) -> Iterator[tuple]:
+    """Rows are dealt out in turn. A block is sorted, so slices of it would leave all of a node to a few tasks."""
     pieces = len(block.labels) // CHUNK_ROWS + 1
-    for bins, labels in zip(*[np.array_split(part, pieces, axis=-1) for part in block[:2]], strict=True):
-        yield bins.copy(), labels.astype(float)
+    for first in range(pieces):
+        yield block.bins[:, first::pieces].copy(), block.labels[first::pieces].astype(float)
 
 
 def _remaining(trees: list[np.ndarray], layout: Layout, chunk: tuple) -> tuple:
@@ -137,11 +182,32 @@ def _freeze_imports() -> None:
         gc.freeze()
 
 
-def _histograms(trees: list[np.ndarray], paths: list[Path], layout: Layout, chunks: Iterator[tuple]) -> list:
+def _updated(trees: list[np.ndarray], layout: Layout, chunks: Iterator[tuple]) -> Iterator[tuple]:
+    _freeze_imports()
+    return (_remaining(trees, layout, chunk) for chunk in chunks)
+
+
+def _reached(paths: list[Path], layout: Layout, chunks: Iterator[tuple]) -> Iterator[tuple]:
+    """The bins and errors of the rows at the end of any of the paths, put together into full chunks again."""
+    held = []
+    for bins, errors in chunks:
+        if sum(len(block.labels) for block in held) >= CHUNK_ROWS:
+            yield _joined(held)
+            held = []
+        held.append(Block(bins, errors).where(reduce(or_, (layout.reaching(bins, path) for path in paths))))
+    if held:
+        yield _joined(held)
+
+
+def _joined(blocks: list[Block]) -> tuple:
+    return np.hstack([block.bins for block in blocks]), np.hstack([block.labels for block in blocks])
+
+
+def _histograms(layout: Layout, trees: list[np.ndarray], paths: list[Path], chunks: Iterator[tuple]) -> list:
     _freeze_imports()
 
     def counted(block: Block) -> np.ndarray:
         reached = (block.where(layout.reaching(block.bins, path)) for path in paths)
         return layout.count([(rows.bins, amounts(rows.labels)) for rows in reached])
 
-    return [sum(counted(Block(*_remaining(trees, layout, chunk))) for chunk in chunks)]
+    return [sum(counted(Block(*_remaining(trees, layout, chunk))) for chunk in _reached(paths, layout, chunks))]

@@ -1,10 +1,12 @@
-"""The isolation score of one short series (Liu, Ting and Zhou, "Isolation Forest", ICDM 2008).
+"""The isolation score of short series (Liu, Ting and Zhou, "Isolation Forest", ICDM 2008).
 
-MLlib has no isolation forest. This runs inside Spark tasks, once per SKU.
+MLlib has no isolation forest. This runs inside Spark tasks, and grows a forest for each SKU.
 """
 
 import math
 import sys
+from collections.abc import Sequence
+from itertools import batched, groupby
 
 import numpy as np
 from pyspark import cloudpickle
@@ -13,6 +15,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_SAMPLE = 256
+# Series are scored together up to so many values, which keeps their nodes in the CPU cache.
+VALUES_AT_ONCE = 2**11
 
 
 def _expected_depth(size: np.ndarray) -> np.ndarray:
@@ -22,50 +26,80 @@ def _expected_depth(size: np.ndarray) -> np.ndarray:
     return np.where(size > 2, estimate, size == 2)
 
 
+def _first_above(values: np.ndarray, start: np.ndarray, width: int, threshold: np.ndarray) -> np.ndarray:
+    """A binary search for each threshold in its own stretch of sorted values. ``width`` is a power of two."""
+    while width := width // 2:
+        start = start + (values[width - 1 :].take(start) <= threshold) * width
+    return start
+
+
 def isolation_score(values: np.ndarray, trees: int, seed: int) -> np.ndarray:
     """Scores between 0 and 1 for values in ascending order, higher where fewer random splits isolate one.
 
+    ``values`` is a series, or has one in each row. Every series gets the scores that it would get alone.
     With a single feature a tree node is just a range of the sorted values. No tree is stored: all nodes of
-    one depth, over all trees, are split in a few array operations.
+    one depth, over all trees and series, are split in a few array operations.
     """
-    count = len(values)
+    count = values.shape[-1]
     size = min(count, MAX_SAMPLE)
     if size < 2:
-        return np.full(count, 0.5)
+        return np.full(values.shape, 0.5)
     random = np.random.default_rng(seed)
-    in_sample = np.ones((1, count), dtype=bool)
+    series, width = values.size // count, 2 ** count.bit_length()
+    padded, in_sample = np.full((series, width), np.inf), np.zeros((trees if count > size else 1, series, width), bool)
+    padded[:, :count], in_sample[..., :size] = values, True
     if count > size:
-        in_sample = random.permuted(np.tile(np.arange(count) < size, (trees, 1)), axis=1)
-    # Samples are laid end to end; `sampled_before` turns a place among the values into a place among these.
-    samples = np.broadcast_to(values, in_sample.shape)[in_sample]
-    sampled_before = np.concatenate([[0], np.cumsum(in_sample)])
+        in_sample[..., :count] = random.permuted(in_sample[:, 0, :count], axis=1)[:, None]
+    # The series are laid end to end, once per sample. `sampled_before` turns a place there into one among the samples.
+    origin = np.tile(np.arange(padded.size), len(in_sample))
+    laid_out, in_sample = padded.take(origin), in_sample.ravel()
+    samples, sampled_before = laid_out[in_sample], np.cumsum(in_sample) - in_sample
     remaining_depth = _expected_depth(np.arange(size + 1))
 
-    tree_start = np.arange(trees) % len(in_sample) * count
-    low, high = np.zeros(trees, dtype=np.int64), np.full(trees, count)
-    path_steps = np.zeros(count + 1)
+    # The nodes of a series lie between its `bounds`. Each series takes the same `draws` in turn.
+    low = np.add.outer(np.arange(series) * width, np.arange(trees) * padded.size % len(origin)).ravel()
+    high, bounds = low + count, np.arange(series + 1) * trees
+    draws, drawn, path_steps = np.zeros(0), np.zeros(series, int), np.zeros(padded.size)
     max_depth = math.ceil(math.log2(size))
     for depth in range(max_depth + 1):
-        first, end = sampled_before[tree_start + low], sampled_before[tree_start + high]
-        smallest, largest = samples[first], samples[end - 1]
+        first, end = sampled_before.take(low), sampled_before.take(high)
+        sampled = end - first
         # Any split parts two samples, and their expected depth already counts that one step.
-        splits = np.flatnonzero((smallest < largest) & (end - first > 2) & (depth < max_depth))
-        leaf_path = depth + remaining_depth[end - first]
+        splits = np.flatnonzero(sampled > (2 if depth < max_depth else size))
+        smallest, largest = samples.take(first.take(splits)), samples.take(end.take(splits) - 1)
+        if not (differ := smallest < largest).all():
+            splits, smallest, largest = splits[differ], smallest[differ], largest[differ]
+        leaf_path = (depth + remaining_depth).take(sampled)
         leaf_path[splits] = 0.0
-        path_steps += np.bincount(low, leaf_path, count + 1) - np.bincount(high, leaf_path, count + 1)
+        rises, falls = (np.bincount(origin.take(places), leaf_path, padded.size) for places in (low, high))
+        path_steps += rises - falls
 
-        smallest, largest = smallest[splits], largest[splits]
-        threshold = smallest + random.random(len(splits)) * (largest - smallest)
-        threshold = np.where(threshold < largest, threshold, smallest)
-        cut = np.searchsorted(values, threshold, side="right")
-        tree_start = np.tile(tree_start[splits], 2)
-        low, high = np.concatenate([low[splits], cut]), np.concatenate([cut, high[splits]])
+        low, high, bounds = low.take(splits), high.take(splits), splits.searchsorted(bounds)
+        number, per_series = np.arange(len(splits)), np.diff(bounds)
+        drawn += per_series
+        draws = np.append(draws, random.random(drawn.max() - len(draws)))
+        threshold = smallest + draws.take(number + (drawn - bounds[1:]).repeat(per_series)) * (largest - smallest)
+        cut = _first_above(laid_out, low & -width, width, np.where(threshold < largest, threshold, smallest))
+        left, right = number + bounds[:-1].repeat(per_series), number + bounds[1:].repeat(per_series)
+        next_low, next_high = np.empty((2, 2 * len(splits)), int)
+        next_low[left], next_high[left], next_low[right], next_high[right] = low, cut, cut, high
+        low, high, bounds = next_low, next_high, 2 * bounds
 
-    mean_path = np.cumsum(path_steps[:-1]) / trees
-    return np.exp2(-mean_path / remaining_depth[size])
+    mean_path = np.cumsum(path_steps.reshape(series, width)[:, :count], axis=1) / trees
+    return np.exp2(-mean_path / remaining_depth[size]).reshape(values.shape)
 
 
 def outlier_margin(values: np.ndarray, trees: int, contamination: float, seed: int) -> np.ndarray:
-    """How far each value's score lies below the one that only a ``contamination`` share of them exceed."""
+    """How far each value's score lies below the one that only a ``contamination`` share of its series exceed."""
     normality = -isolation_score(values, trees, seed)
-    return normality - np.quantile(normality, contamination)
+    return normality - np.quantile(normality, contamination, axis=-1, keepdims=True)
+
+
+def outlier_margins(series: Sequence[np.ndarray], trees: int, contamination: float, seed: int) -> list[np.ndarray]:
+    """The :func:`outlier_margin` of each series. Those of equal length are scored together."""
+    lengths, margins = list(map(len, series)), {}
+    for length, alike in groupby(np.argsort(lengths).tolist(), lengths.__getitem__):
+        for places in batched(alike, VALUES_AT_ONCE // length + 1):
+            found = outlier_margin(np.stack([series[place] for place in places]), trees, contamination, seed)
+            margins.update(zip(places, found, strict=True))
+    return [margins[place] for place in range(len(series))]

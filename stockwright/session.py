@@ -1,7 +1,8 @@
 """Building a Spark session, and submitting independent work to it side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -27,6 +28,7 @@ DEFAULT_SETTINGS = {
     # Recording the Python call site of every column expression costs several JVM calls apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+TWO_LEVEL_AGGREGATION = "spark.sql.codegen.aggregate.map.twolevel.enabled"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -35,6 +37,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def many_groups(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, aggregations skip the small hash table that Spark tries first. No result depends on it.
+
+    With a group per SKU and day or week that table is full at once, and nearly every row searches it in vain.
+    A session that has made its own choice keeps it.
+    """
+    if spark.conf.get(TWO_LEVEL_AGGREGATION, None) is not None:
+        yield
+        return
+    spark.conf.set(TWO_LEVEL_AGGREGATION, "false")
+    try:
+        yield
+    finally:
+        spark.conf.unset(TWO_LEVEL_AGGREGATION)
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 12) -> list[T]:
     """Run independent Spark actions at once, so that one's small stages do not idle the cluster.
 

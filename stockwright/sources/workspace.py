@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -66,6 +67,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def computed_once(df: DataFrame) -> Iterator[None]:
+    """Inside the block, all steps that derive the same frame share its rows, which are computed when first needed.
+
+    They wait on the executors' disks and take no memory from the steps in between. A caller's own cache is kept.
+    """
+    if df.storageLevel != StorageLevel.NONE:
+        yield
+        return
+    df.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        df.unpersist()
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:
     """A handful of rows as a frame that lives in the plan itself and needs no Python worker."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
